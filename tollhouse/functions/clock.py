@@ -1,0 +1,23 @@
+"""Calendar and wall-clock arithmetic that gives the same result in every session time zone."""
+
+
+def elapsed_seconds(start: str, end: str) -> str:
+    """Whole seconds between two wall-clock times, cut toward zero.
+
+    ``timestampdiff`` would pass both through the session time zone, which moves any time that falls
+    into the hour skipped by daylight saving. Subtraction doesn't.
+    """
+    return f"CAST({end} - {start} AS BIGINT)"
+
+
+def month_of(moment: str) -> str:
+    """The month of a date or wall-clock time, as 'yyyy-MM'."""
+    return f"date_format(CAST({moment} AS DATE), 'yyyy-MM')"
+
+
+def year_windows(first: str, last: str) -> str:
+    """The range between two dates cut at year ends: an array of (year, window_start, window_end)."""
+    return f"""transform(sequence(year({first}), year({last})), y -> named_struct(
+        'year', y,
+        'window_start', greatest({first}, make_date(y, 1, 1)),
+        'window_end', least({last}, make_date(y, 12, 31))))"""
