@@ -1,0 +1,5 @@
+-- All valid waits of each week and month, in order.
+SELECT grain, date_trunc(grain, pickup_date)::DATE AS period_start, platform_code, crz_segment,
+       list(wait_min ORDER BY wait_min) AS waits
+FROM (SELECT *, unnest(['week', 'month']) AS grain FROM ride_hail_waits WHERE wait_min >= 0)
+GROUP BY 1, 2, 3, 4

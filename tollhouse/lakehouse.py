@@ -74,9 +74,15 @@ class Lakehouse:
     def stream_table(self, name: str) -> StreamTable:
         return StreamTable(self.location(name), **STREAM_TABLES[name])
 
+    def table_names(self, pattern: str = "*") -> list[str]:
+        return [table.name for table in (self.folder / "tables").glob(pattern)]
+
+    def exists(self, name: str) -> bool:
+        return self._any_table(name).exists()
+
     def read(self, name: str) -> DataFrame:
         """A whole table, unfiltered and unmasked. People read through ``governance.policies.read_as``."""
-        return (self.stream_table(name) if name in STREAM_TABLES else self.table(name)).read()
+        return self._any_table(name).read()
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
@@ -91,3 +97,6 @@ class Lakehouse:
         """Start operations tables from their copies in the extract. Tables that exist are left alone."""
         missing = [name for name in names if not self.table(name).exists()]
         run_together(self.spark, [partial(self.table(name).replace, self.extract.read(name)) for name in missing])
+
+    def _any_table(self, name: str) -> Table | StreamTable:
+        return self.stream_table(name) if name in STREAM_TABLES else self.table(name)

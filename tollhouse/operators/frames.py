@@ -1,11 +1,12 @@
 """Small helpers for putting DataFrames together."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 MAX_BROADCAST_ROWS = 100_000
 
@@ -25,6 +26,13 @@ def one_row(spark: SparkSession, **values: object) -> DataFrame:
     return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A few rows of text and numbers as one literal. Unlike ``createDataFrame`` it needs no Python workers."""
+    columns = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(columns))))
+
+
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether the frame has no more than ``limit`` rows. Reads no further than it must."""
     return len(rows.select().take(limit + 1)) <= limit

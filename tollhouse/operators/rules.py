@@ -55,7 +55,7 @@ class RuleSet:
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows that break no 'drop' rule, for analyses that load nothing."""
-        return rows.where(f"NOT {self.rejected}")
+        return rows.where(" AND ".join(f"({rule.condition})" for rule in self._dropping) or "true")
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows that break no 'drop' rule. Any row that breaks a 'fail' rule raises an error."""

@@ -14,12 +14,19 @@ from pyspark.sql import functions as F
 from tollhouse.functions import money_ratio, named, share
 from tollhouse.operators.quantiles import quantile, with_ranks
 from tollhouse.plans.trips import CHARGED, IS_RIDE_HAIL
+from tollhouse.plans.zones import TOUCHES_ZONE
 from tollhouse.study import STUDY, Study
 
 DAY = ["service_date", "period", "fee_era"]
 PLATFORM_SEGMENT = ["platform_code", "platform", "crz_segment"]
 DAILY_GRAIN = [*DAY, "service", *PLATFORM_SEGMENT]
 
+# All that the summaries read of a trip.
+TRIP_COLUMNS = [
+    *["pickup_date", "period", "fee_era", "pickup_hour", "service", *PLATFORM_SEGMENT],
+    *["passenger_fare", "tips", "driver_pay", "cbd_congestion_fee", "wait_min"],
+]
+
 VALID_WAIT = "wait_min >= 0"
 
 # Sums and counts only, so that any coarser grain is a plain sum. Means are taken last.
@@ -51,9 +58,9 @@ def daily_totals(segments: DataFrame) -> DataFrame:
     return _by_day(segments).groupBy(*DAILY_GRAIN).agg(*named(**TOTALS))
 
 
-def daily_trips(segments: DataFrame) -> DataFrame:
-    """Only the trip counts per day, service and zone segment, which the trips' keys are enough for."""
-    return _by_day(segments).groupBy(*DAY, "service", "crz_segment").agg(*named(trips="count(*)"))
+def daily_trips(trips: DataFrame, *by: str) -> DataFrame:
+    """Only the trip counts per day, service and further columns, which the trips' keys are enough for."""
+    return _by_day(trips).groupBy(*DAY, "service", *by).agg(*named(trips="count(*)"))
 
 
 def wait_histogram(segments: DataFrame, calendar: Sequence[str] = tuple(DAY)) -> DataFrame:
@@ -103,22 +110,41 @@ def wait_era(histogram: DataFrame) -> DataFrame:
 
 
 def weather_demand(daily: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Daily trips per service beside the study station's weather. Days without weather stay."""
+    """Daily trips per service beside the study station's weather."""
+    per_service = daily.groupBy(*DAY, "service").agg(*named(trips="sum(trips)"))
+    return with_weather(per_service, "service_date", weather, study)
+
+
+def with_weather(rows: DataFrame, day: str, weather: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Add the study station's readings and ``weather_class`` for the date in ``day``. Days without weather stay."""
     at_station = weather.where(F.col("station_id") == study.weather_station).where(study.window.holds("obs_date"))
     readings = at_station.select(
-        *named(service_date="obs_date", prcp_mm="prcp", snow_mm="snow", tmax_c="tmax", tmin_c="tmin")
+        *named(**{day: "obs_date"}, prcp_mm="prcp", snow_mm="snow", tmax_c="tmax", tmin_c="tmin")
     )
     weather_class = f"""CASE
         WHEN snow_mm > 0 THEN 'snow'
         WHEN prcp_mm >= {study.wet_day_mm} THEN 'wet'
         WHEN prcp_mm < {study.wet_day_mm} THEN 'dry'
         ELSE 'no_data' END"""
-    return (
-        daily.groupBy(*DAY, "service")
-        .agg(*named(trips="sum(trips)"))
-        .join(readings, "service_date", "left")
-        .select("*", *named(weather_class=weather_class))
-    )
+    # One station has at most one row per day of the study.
+    return rows.join(F.broadcast(readings), day, "left").select("*", *named(weather_class=weather_class))
+
+
+def restatement(
+    daily_before: DataFrame, zones_before: DataFrame, daily_after: DataFrame, zones_after: DataFrame
+) -> DataFrame:
+    """Two versions of the daily table side by side, to show what late files and a new toll zone changed."""
+    versions = daily_before.selectExpr("*", "'before' AS version").union(daily_after.selectExpr("*", "'after'"))
+    counts = {
+        f"{measure}_{version}": f"sum(if(version = '{version}' AND {condition}, trips, 0))"
+        for measure, condition in (("trips", "true"), ("touching", TOUCHES_ZONE))
+        for version in ("before", "after")
+    }
+    sizes = {
+        name: zones.agg(F.count_if("in_crz")).scalar()
+        for name, zones in (("zones_before", zones_before), ("zones_after", zones_after))
+    }
+    return versions.groupBy("service_date", "service").agg(*named(**counts)).where("trips_after > 0").withColumns(sizes)
 
 
 def _by_day(segments: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ TRIP_RULES = RuleSet(
     Rule("fare_non_negative", "warn", "passenger_fare >= 0"),
     Rule("wait_non_negative", "warn", "pickup_ts >= request_ts"),
 )
+RULE_COLUMNS = [name for name in TRIP_TYPES if any(name in rule.condition.split() for rule in TRIP_RULES.rules)]
 
 # Where each service's files keep the common columns. What a service doesn't report is null.
 ORIGINS = {

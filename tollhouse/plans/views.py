@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tollhouse.operators.layout import use_all_cores
 from tollhouse.plans import gold, trips, weather, zones
 from tollhouse.sources.extract import Extract
+from tollhouse.sources.scratch import materialize
 from tollhouse.sources.services import Service
-from tollhouse.study import STUDY, Study
+from tollhouse.study import STUDY, DateRange, Study
 
 
 class Views:
@@ -38,6 +39,9 @@ class Views:
         """The same trips as ``trips``, without the columns in which copies may differ."""
         return trips.distinct_keys(self.clean, self.study)
 
+    def keys_within(self, dates: DateRange) -> DataFrame:
+        return self.trip_keys.where(dates.holds("pickup_date"))
+
     @cached_property
     def zones(self) -> DataFrame:
         return self.extract.read("zone_lookup").toDF("zone_id", "borough", "zone", "service_zone")
@@ -50,13 +54,24 @@ class Views:
     def segments(self) -> DataFrame:
         return zones.segment_trips(self.trips, self.crz_zones, self.study, self.zones)
 
+    def stored_segments(self) -> DataFrame:
+        """The columns of ``segments`` that gold is made from, computed once for callers that make several passes."""
+        return materialize(self.segments.selectExpr(*gold.TRIP_COLUMNS))
+
     @cached_property
     def daily_totals(self) -> DataFrame:
         return gold.daily_totals(self.segments)
 
     @cached_property
     def daily_trips(self) -> DataFrame:
-        return gold.daily_trips(zones.segment_trips(self.trip_keys, self.crz_zones, self.study, self.zones))
+        """Trips per day, service and zone segment."""
+        segments = zones.segment_trips(self.trip_keys, self.crz_zones, self.study, self.zones)
+        return gold.daily_trips(segments, "crz_segment")
+
+    @cached_property
+    def service_days(self) -> DataFrame:
+        """Trips per day and service, in which the toll zone plays no part."""
+        return gold.daily_trips(self.keys_within(self.study.window))
 
     @cached_property
     def fee_summary(self) -> DataFrame:
@@ -77,15 +92,9 @@ class Views:
         nearby = _observations(weather.mentioning(self.extract.read("weather_docs"), station))
         return weather.daily_weather(nearby.where(nearby.station_id == station))
 
-    @cached_property
-    def study_keys(self) -> DataFrame:
-        """The keys of the study period's trips, for questions in which the toll zone plays no part."""
-        return self.trip_keys.where(self.study.window.holds("pickup_date"))
-
     @cached_property
     def weather_demand(self) -> DataFrame:
-        each_trip = self.study_keys.selectExpr("*", "pickup_date AS service_date", "1L AS trips")
-        return gold.weather_demand(each_trip, self.station_weather, self.study)
+        return gold.weather_demand(self.service_days, self.station_weather, self.study)
 
 
 def _observations(documents: DataFrame) -> DataFrame:

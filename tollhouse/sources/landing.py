@@ -7,6 +7,7 @@
     reference/taxi_zone_lookup*.csv    the zone list
     weather/*.json                     one document per file, which may span lines
     weather/fetch-*/                   a whole fetch, one document per line
+    weather/*.parquet                  a bundle of documents, as ``source_file`` and ``doc_text``
 
 The tables of an attached extract count as landed too, and are read where they lie.
 """
@@ -77,8 +78,11 @@ class Landing:
             self._stream_reader().text(self.weather_folder.pattern("*.json"), wholetext=True),
             self._stream_reader().text(self.weather_folder.pattern("fetch-*")),
         ]
-        extracted = [self.extract.stream("weather_docs")] if self.extract else []
-        return union_all([*map(as_documents, texts), *extracted])
+        bundles = [
+            self._stream_reader().schema(INPUTS["weather_docs"]).parquet(pattern)
+            for pattern in (self.weather_folder.pattern("*.parquet"), *self._extract_patterns("weather_docs"))
+        ]
+        return union_all([*map(as_documents, texts), *bundles])
 
     def zone_files(self) -> list[Location]:
         return [*self._extracted("zone_lookup"), *self.zones_folder.glob("taxi_zone_lookup*.csv")]

@@ -87,6 +87,13 @@ class Table:
     def properties(self) -> dict[str, Any]:
         return Version.latest(self.location).properties
 
+    def schema(self) -> StructType:
+        return Version.latest(self.location).schema
+
+    def writes(self) -> int:
+        """How many writes the current rows are spread over."""
+        return len(Version.latest(self.location).folders)
+
     def read(self, with_files: bool = False) -> DataFrame:
         """The current rows; ``with_files`` adds the ``file_path`` and ``file_size`` of each row's file."""
         version = Version.latest(self.location)
@@ -110,10 +117,10 @@ class Table:
             scans.append(scan.selectExpr(*columns))
         return union_all(scans)
 
-    def create_if_missing(self, schema: str) -> None:
+    def create_if_missing(self, schema: StructType) -> None:
         current = Version.latest(self.location)
         if current.columns is None:
-            current.commit_next(self.location, columns=StructType.fromDDL(schema).jsonValue())
+            current.commit_next(self.location, columns=schema.jsonValue())
 
     def set_properties(self, **properties: Any) -> None:
         Version.latest(self.location).commit_next(self.location, properties)
