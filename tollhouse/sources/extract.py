@@ -6,14 +6,11 @@ Trip and weather tables of an extract hold many delivered files at once. Each ro
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollhouse.sources.files import Location
+from tollhouse.sources.files import Location, stream_reader
 from tollhouse.sources.schemas import INPUTS, OPERATIONS
 
 SCHEMAS = INPUTS | OPERATIONS
 
-# By default a file stream silently skips files stamped over a week before its newest one.
-NEVER_TOO_OLD = {"maxFileAge": "36500d"}
-
 
 class Extract:
     """Reads the tables by their known schemas. A table is a file or a folder named ``<table>.parquet``."""
@@ -33,7 +30,7 @@ class Extract:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).literal)
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = self.spark.readStream.schema(SCHEMAS[table])
+        reader = stream_reader(self.spark).schema(SCHEMAS[table])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.options(**NEVER_TOO_OLD).parquet(self.pattern(table))
+        return reader.parquet(self.pattern(table))

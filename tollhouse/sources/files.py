@@ -2,11 +2,18 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader for files of any age. By default a stream skips those stamped a week before its newest."""
+    return spark.readStream.option("maxFileAge", "36500d")
 
 
 @dataclass(frozen=True)
@@ -42,10 +49,21 @@ class Location:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
+    def has(self, names: str) -> bool:
+        """Whether any entry of this folder matches."""
+        return bool(self._matches(names))
+
     def glob(self, names: str) -> list["Location"]:
         """The entries of this folder whose names match, in order. A missing folder has none."""
-        found = self.file_system.globStatus(Location(self.spark, self.pattern(names)).hadoop_path) or []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in found)]
+        return [self / name for name in sorted(entry.getPath().getName() for entry in self._matches(names))]
+
+    def last(self, names: str) -> "Location | None":
+        """The last entry that ``glob`` would give, without fetching the others from the JVM."""
+        found = self._matches(names)
+        return self / found[len(found) - 1].getPath().getName() if found else None
+
+    def _matches(self, names: str) -> Sequence[JavaObject]:
+        return self.file_system.globStatus(Location(self.spark, self.pattern(names)).hadoop_path) or []
 
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)

@@ -9,22 +9,22 @@
     weather/fetch-*/                   a whole fetch, one document per line
     weather/*.parquet                  a bundle of documents, as ``source_file`` and ``doc_text``
 
-The tables of an attached extract count as landed too, and are read where they lie.
+A row's lineage is the name of its file, unless the row brings a ``source_file`` of its own. The tables of
+an attached extract count as landed too, and are read where they lie.
 """
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from tollhouse.operators.frames import no_rows, union_all
-from tollhouse.sources.extract import NEVER_TOO_OLD, Extract
-from tollhouse.sources.files import Location
-from tollhouse.sources.schemas import INPUTS, ZONE_FILE, column_types
+from tollhouse.sources.extract import Extract
+from tollhouse.sources.files import Location, stream_reader
+from tollhouse.sources.schemas import INPUTS, ZONE_FILE, SchemaConflict, column_types, widen
 from tollhouse.sources.services import Service
-from tollhouse.sources.tables import SchemaConflict, widen
 
 LINEAGE = StructType().add("source_file", StringType())
 
@@ -33,7 +33,11 @@ CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "encoding":
 
 
 class Landing:
-    """Reads what has landed, as a batch or as a stream, with the name of the delivered file on each row."""
+    """Reads what has landed, as a batch or as a stream.
+
+    A checkpoint is tied to its stream's list of sources. Streams therefore watch every pattern even while
+    nothing matches it, and an environment keeps the extract it was first loaded with.
+    """
 
     def __init__(self, folder: Location, extract: Extract | None = None) -> None:
         self.spark = folder.spark
@@ -46,11 +50,14 @@ class Landing:
         for folder in (self.trips_folder, self.zones_folder, self.weather_folder):
             folder.make_folder()
 
-    def trip_schema(self, service: Service) -> StructType | None:
-        """All columns of the service's landed files, from their footers; None if nothing has landed."""
-        patterns = self._landed_trip_patterns(service)
+    def has_trips(self, service: Service) -> bool:
+        return bool(self._delivered(service) or self._extracted(service.extract_table))
+
+    def trip_schema(self, service: Service) -> StructType:
+        """All columns of the service's landed files, from their footers; the usual ones if there are no files."""
+        patterns = self._delivered(service) + self._extracted(service.extract_table)
         if not patterns:
-            return None
+            return StructType.fromDDL(INPUTS[service.extract_table])
         try:
             return widen(self.spark.read.parquet(*patterns, mergeSchema=True).schema, LINEAGE)
         except (Py4JJavaError, PySparkException) as error:
@@ -60,60 +67,54 @@ class Landing:
 
     def trips(self, service: Service, schema: StructType | None = None) -> DataFrame:
         """Every landed row of the service. A ``schema`` picks columns and saves reading the footers first."""
-        patterns = self._landed_trip_patterns(service)
-        if not patterns:
-            return no_rows(self.spark, schema or StructType.fromDDL(INPUTS[service.extract_table]))
-        reader = self.spark.read.schema(schema or self.trip_schema(service))
-        return union_all(self._with_lineage(reader.parquet(pattern), pattern, service) for pattern in patterns)
+        schema = schema or self.trip_schema(service)
+        parts = _trip_parts(
+            self.spark.read.schema(schema), self._delivered(service), self._extracted(service.extract_table)
+        )
+        return union_all(parts) if parts else no_rows(self.spark, schema)
 
-    def stream_trips(self, service: Service, schema: StructType) -> DataFrame:
-        # A checkpoint is tied to its list of sources, so the folder is watched even while it is empty.
-        patterns = [self._own_trip_pattern(service), *self._extract_patterns(service.extract_table)]
-        reader = self._stream_reader().schema(schema)
-        return union_all(self._with_lineage(reader.parquet(pattern), pattern, service) for pattern in patterns)
+    def stream_trips(self, service: Service, schema: StructType | None = None) -> DataFrame:
+        reader = stream_reader(self.spark).schema(schema or self.trip_schema(service))
+        delivered = [self.trips_folder.pattern(service.file_pattern)]
+        return union_all(_trip_parts(reader, delivered, self._extracted(service.extract_table, even_if_absent=True)))
 
     def stream_weather(self) -> DataFrame:
         """``source_file`` and ``doc_text`` of every weather document."""
         texts = [
-            self._stream_reader().text(self.weather_folder.pattern("*.json"), wholetext=True),
-            self._stream_reader().text(self.weather_folder.pattern("fetch-*")),
+            stream_reader(self.spark).text(self.weather_folder.pattern("*.json"), wholetext=True),
+            stream_reader(self.spark).text(self.weather_folder.pattern("fetch-*")),
         ]
-        bundles = [
-            self._stream_reader().schema(INPUTS["weather_docs"]).parquet(pattern)
-            for pattern in (self.weather_folder.pattern("*.parquet"), *self._extract_patterns("weather_docs"))
-        ]
-        return union_all([*map(as_documents, texts), *bundles])
+        bundles = [self.weather_folder.pattern("*.parquet"), *self._extracted("weather_docs", even_if_absent=True)]
+        reader = stream_reader(self.spark).schema(INPUTS["weather_docs"])
+        return union_all([*map(as_documents, texts), *map(reader.parquet, bundles)])
 
     def zone_files(self) -> list[Location]:
-        return [*self._extracted("zone_lookup"), *self.zones_folder.glob("taxi_zone_lookup*.csv")]
+        extracted = [self.extract.location("zone_lookup")] if self._extracted("zone_lookup") else []
+        return extracted + self.zones_folder.glob("taxi_zone_lookup*.csv")
 
     def read_zone_file(self, file: Location) -> DataFrame:
         """The file's rows under its own header. Only the id is typed, so names survive unchanged."""
-        if file.name.endswith(".parquet"):
+        if not file.name.endswith(".csv"):
             return self.extract.read("zone_lookup").toDF(*column_types(ZONE_FILE))
         rows = self.spark.read.options(**CSV_DIALECT).csv(file.literal, mode="FAILFAST")
         return rows.withColumn("LocationID", F.col("LocationID").cast("bigint"))
 
-    def _stream_reader(self) -> DataStreamReader:
-        return self.spark.readStream.options(**NEVER_TOO_OLD)
-
-    def _extracted(self, table: str) -> list[Location]:
-        return self.extract.folder.glob(f"{table}.parquet") if self.extract else []
-
-    def _extract_patterns(self, table: str) -> list[str]:
-        return [self.extract.pattern(table)] if self.extract else []
+    def _delivered(self, service: Service) -> list[str]:
+        """The pattern of the service's files in the landing folder, if there are any."""
+        return [self.trips_folder.pattern(service.file_pattern)] if self.trips_folder.has(service.file_pattern) else []
 
-    def _own_trip_pattern(self, service: Service) -> str:
-        return self.trips_folder.pattern(f"{service.file_prefix}*.parquet")
+    def _extracted(self, table: str, even_if_absent: bool = False) -> list[str]:
+        """The pattern of a table in the extract, if there is one."""
+        present = self.extract and (even_if_absent or self.extract.location(table).exists())
+        return [self.extract.pattern(table)] if present else []
 
-    def _landed_trip_patterns(self, service: Service) -> list[str]:
-        own = [self._own_trip_pattern(service)] if self.trips_folder.glob(f"{service.file_prefix}*.parquet") else []
-        return own + [table.literal for table in self._extracted(service.extract_table)]
 
-    def _with_lineage(self, rows: DataFrame, pattern: str, service: Service) -> DataFrame:
-        if pattern != self._own_trip_pattern(service):
-            return rows
-        return rows.withColumn("source_file", F.expr("coalesce(source_file, _metadata.file_name)"))
+def _trip_parts(
+    reader: DataFrameReader | DataStreamReader, delivered: list[str], extracted: list[str]
+) -> list[DataFrame]:
+    lineage = F.expr("coalesce(source_file, _metadata.file_name)")
+    named_by_file = [reader.parquet(pattern).withColumn("source_file", lineage) for pattern in delivered]
+    return [*named_by_file, *map(reader.parquet, extracted)]
 
 
 def as_documents(texts: DataFrame) -> DataFrame:

@@ -1,4 +1,6 @@
-"""The fixed schemas of inputs, conformed trips and operations tables."""
+"""The fixed schemas of inputs, conformed trips and operations tables, and how a schema may grow."""
+
+from pyspark.sql.types import StructType
 
 INPUTS = {
     "hvfhv_trips": """
@@ -53,6 +55,20 @@ CONFORMED_TRIP = """
 QUARANTINED_TRIP = f"{CONFORMED_TRIP}, quarantine_reasons array<string>"
 
 
+class SchemaConflict(ValueError):
+    """A column arrived with another type than the one it is stored with."""
+
+
+def widen(known: StructType, seen: StructType) -> StructType:
+    """The known columns followed by the new ones. Names match whatever their case; types must not change."""
+    types = {column.name.lower(): column.dataType.simpleString() for column in known}
+    for column in seen:
+        found = column.dataType.simpleString()
+        if types.get(column.name.lower(), found) != found:
+            raise SchemaConflict(f"column {column.name} changed from {types[column.name.lower()]} to {found}")
+    return StructType([*known, *[column for column in seen if column.name.lower() not in types]])
+
+
 def column_types(schema: str) -> dict[str, str]:
     """Name to type, in order, for one of the flat schemas above."""
     return dict(column.split() for column in schema.split(","))

@@ -15,6 +15,10 @@ class Service:
     def file_prefix(self) -> str:
         return f"{self.dataset}_tripdata_"
 
+    @property
+    def file_pattern(self) -> str:
+        return f"{self.file_prefix}*.parquet"
+
     @property
     def extract_table(self) -> str:
         return f"{self.name}_trips"

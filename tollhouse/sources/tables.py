@@ -19,28 +19,14 @@ from pyspark.sql.types import StructType
 
 from tollhouse.operators.frames import no_rows, union_all
 from tollhouse.operators.layout import arrange
-from tollhouse.sources.extract import NEVER_TOO_OLD
-from tollhouse.sources.files import Location
-
-
-class SchemaConflict(ValueError):
-    """A column arrived with another type than the one it is stored with."""
+from tollhouse.sources.files import Location, stream_reader
+from tollhouse.sources.schemas import widen
 
 
 class MissingTable(LookupError):
     """A table was read before any job created it."""
 
 
-def widen(known: StructType, seen: StructType) -> StructType:
-    """The known columns followed by the new ones. Names match whatever their case; types must not change."""
-    types = {column.name.lower(): column.dataType.simpleString() for column in known}
-    for column in seen:
-        found = column.dataType.simpleString()
-        if types.get(column.name.lower(), found) != found:
-            raise SchemaConflict(f"column {column.name} changed from {types[column.name.lower()]} to {found}")
-    return StructType([*known, *[column for column in seen if column.name.lower() not in types]])
-
-
 @dataclass(frozen=True)
 class Version:
     """What a table consists of at one moment. Version 0 is the table before its first write."""
@@ -58,8 +44,8 @@ class Version:
 
     @classmethod
     def latest(cls, table: Location) -> "Version":
-        files = (table / "versions").glob("*.json")
-        return cls(**json.loads(files[-1].read_text())) if files else cls()
+        file = (table / "versions").last("*.json")
+        return cls(**json.loads(file.read_text())) if file else cls()
 
     def commit_next(self, table: Location, properties: dict[str, Any] | None = None, **changes: Any) -> None:
         """Publish the version after this one. Fails if another writer has published one meanwhile."""
@@ -194,7 +180,7 @@ class StreamTable:
 
     def stream(self) -> DataFrame:
         """The committed rows as a stream, for the next table downstream."""
-        return self.spark.readStream.schema(self.recorded_schema()).options(**NEVER_TOO_OLD).parquet(self._data.literal)
+        return stream_reader(self.spark).schema(self.recorded_schema()).parquet(self._data.literal)
 
     def load(self, stream: DataFrame) -> None:
         """Append whatever the stream holds beyond the stored progress, then stop."""

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans.weather import parse_documents
+from tollhouse.sources.schemas import widen
 from tollhouse.sources.services import Service
-from tollhouse.sources.tables import widen
 
 
 def ingest_trips(lake: Lakehouse, service: Service, run_id: str) -> None:
@@ -15,11 +15,10 @@ def ingest_trips(lake: Lakehouse, service: Service, run_id: str) -> None:
     A file stream keeps the schema it starts with, so the landed footers are read first. A new column
     widens the table without reloading older files; a changed type raises ``SchemaConflict``.
     """
-    landed = lake.landing.trip_schema(service)
-    if landed is None:
+    if not lake.landing.has_trips(service):
         return
     bronze = lake.stream_table(service.bronze_table)
-    schema = widen(bronze.recorded_schema(), landed)
+    schema = widen(bronze.recorded_schema(), lake.landing.trip_schema(service))
     bronze.load(_stamped(lake.landing.stream_trips(service, schema), run_id))
 
 

@@ -6,6 +6,7 @@ to hold all history. What must be remembered lies in stored tables, and a batch
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,26 @@ from tollhouse.functions import month_of, named, percent
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import no_rows
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
-from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES
+from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, conform_both
 from tollhouse.plans.weather import latest_readings, observations, parse_documents
+from tollhouse.session import run_together
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import Progress, fold_into
 
 
+def refresh_live_tables(lake: Lakehouse) -> None:
+    """Bring all three live tables up to date, straight from the landing area."""
+    trips = conform_both(lake.landing.stream_trips, lake.study)
+    run_together(
+        lake.spark,
+        [
+            partial(keep_daily_trips, lake, trips),
+            partial(watch_quarantine, lake, trips),
+            partial(keep_latest_weather, lake, lake.landing.stream_weather()),
+        ],
+    )
+
+
 def keep_latest_weather(lake: Lakehouse, documents: DataFrame) -> DataFrame:
     """Upsert a stream of weather documents into ``live_weather``, and return that table."""
     table = lake.table("live_weather")
