@@ -12,7 +12,7 @@ def elapsed_seconds(start: str, end: str) -> str:
 
 def month_of(moment: str) -> str:
     """The month of a date or wall-clock time, as 'yyyy-MM'."""
-    return f"date_format(CAST({moment} AS DATE), 'yyyy-MM')"
+    return f"left(CAST(CAST({moment} AS DATE) AS STRING), 7)"
 
 
 def year_windows(first: str, last: str) -> str:

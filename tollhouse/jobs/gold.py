@@ -80,7 +80,7 @@ def publish_gold(
         rewritten[name] = _store(lake, name, wanted[name].plan(summary), basis if wanted[name].daily else None)
 
     def publish(summary: str) -> None:
-        _store(lake, summary, SUMMARIES[summary](segments), basis)
+        _store(lake, summary, SUMMARIES[summary](segments, lake.study), basis)
         stored = lake.read(summary)
         run_together(lake.spark, [partial(roll_up, name, stored) for name in wanted if wanted[name].summary == summary])
 

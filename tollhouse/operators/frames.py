@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_LISTED_VALUES = 1_000
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -38,9 +39,15 @@ def has_at_most(rows: DataFrame, limit: int) -> bool:
     return len(rows.select().take(limit + 1)) <= limit
 
 
-def broadcast_if_small(lookup: DataFrame, bound: DataFrame | None = None, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it has at most ``limit`` rows; otherwise leave it to a shuffle.
+def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a join side for broadcast if it has at most ``limit`` rows; otherwise leave it to a shuffle."""
+    return F.broadcast(lookup) if has_at_most(lookup, limit) else lookup
 
-    Where the lookup is costly to compute, pass as ``bound`` a cheap frame with at least as many rows.
+
+def listed_if_few(values: DataFrame, limit: int = MAX_LISTED_VALUES) -> list[object] | DataFrame:
+    """A one-column frame for ``Column.isin``: its values if there are at most ``limit``, otherwise itself.
+
+    Spark tests a list inside the scan's own stage, and turns a frame into a join.
     """
-    return F.broadcast(lookup) if has_at_most(lookup if bound is None else bound, limit) else lookup
+    found = values.take(limit + 1)
+    return [value for (value,) in found] if len(found) <= limit else values

@@ -49,4 +49,5 @@ def with_ranks_in_bands(histogram: DataFrame, group: Sequence[str], value: str,
 
 def quantile(value: str, p: Decimal) -> str:
     """SQL aggregate over a ranked histogram: the value at rank ``ceil(p * n)``, never interpolated."""
-    return f"min({value}) FILTER (WHERE last_rank > 0 AND last_rank >= {p:f}BD * n_values)"
+    parts, whole = p.as_integer_ratio()
+    return f"min({value}) FILTER (WHERE last_rank > 0 AND last_rank * {whole} >= n_values * {parts})"

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tollhouse.functions import money_ratio, named, share
 from tollhouse.operators.quantiles import quantile, with_ranks
-from tollhouse.plans.trips import CHARGED, IS_RIDE_HAIL
+from tollhouse.plans.trips import CHARGED, IS_RIDE_HAIL, labels
 from tollhouse.plans.zones import TOUCHES_ZONE
 from tollhouse.study import STUDY, Study
 
@@ -23,8 +23,16 @@ DAILY_GRAIN = [*DAY, "service", *PLATFORM_SEGMENT]
 
 # All that the summaries read of a trip.
 TRIP_COLUMNS = [
-    *["pickup_date", "period", "fee_era", "pickup_hour", "service", *PLATFORM_SEGMENT],
-    *["passenger_fare", "tips", "driver_pay", "cbd_congestion_fee", "wait_min"],
+    "pickup_date",
+    "pickup_hour",
+    "service",
+    "platform_code",
+    "crz_segment",
+    "passenger_fare",
+    "tips",
+    "driver_pay",
+    "cbd_congestion_fee",
+    "wait_min",
 ]
 
 VALID_WAIT = "wait_min >= 0"
@@ -53,23 +61,25 @@ RATIOS = {
 }
 
 
-def daily_totals(segments: DataFrame) -> DataFrame:
+def daily_totals(segments: DataFrame, study: Study = STUDY) -> DataFrame:
     """Additive totals per day, service, platform and zone segment."""
-    return _by_day(segments).groupBy(*DAILY_GRAIN).agg(*named(**TOTALS))
+    return _summary(segments, DAILY_GRAIN, TOTALS, study)
 
 
-def daily_trips(trips: DataFrame, *by: str) -> DataFrame:
+def daily_trips(trips: DataFrame, study: Study = STUDY, by: Sequence[str] = ()) -> DataFrame:
     """Only the trip counts per day, service and further columns, which the trips' keys are enough for."""
-    return _by_day(trips).groupBy(*DAY, "service", *by).agg(*named(trips="count(*)"))
+    return _summary(trips, [*DAY, "service", *by], {"trips": "count(*)"}, study)
 
 
-def wait_histogram(segments: DataFrame, calendar: Sequence[str] = tuple(DAY)) -> DataFrame:
-    """Ride-hail trips per wait, hour, platform and zone segment, on each day or a coarser ``calendar``."""
-    return (
-        _by_day(segments.where(IS_RIDE_HAIL))
-        .groupBy(*calendar, "pickup_hour", *PLATFORM_SEGMENT, "wait_min")
-        .agg(*named(trips="count(*)"))
-    )
+def wait_histogram(segments: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Ride-hail trips per day, hour, platform, zone segment and wait. Waits are whole seconds."""
+    grain = [*DAY, "pickup_hour", "service", *PLATFORM_SEGMENT, "wait_min"]
+    return _summary(segments.where(IS_RIDE_HAIL), grain, {"trips": "count(*)"}, study)
+
+
+def single_waits(segments: DataFrame) -> DataFrame:
+    """Each ride-hail trip as a histogram row of its own, which spares ``wait_era`` the daily grain."""
+    return segments.where(IS_RIDE_HAIL).select("*", *named(trips="1L"))
 
 
 def platform_daily(totals: DataFrame) -> DataFrame:
@@ -147,8 +157,15 @@ def restatement(
     return versions.groupBy("service_date", "service").agg(*named(**counts)).where("trips_after > 0").withColumns(sizes)
 
 
-def _by_day(segments: DataFrame) -> DataFrame:
-    return segments.withColumnRenamed("pickup_date", "service_date")
+def _summary(trips: DataFrame, grain: Sequence[str], measures: dict[str, str], study: Study) -> DataFrame:
+    """Aggregate to a grain. Its labels are added afterwards, which keeps them out of every trip's hash key."""
+    derived = labels("service_date", study)
+    return (
+        trips.withColumnRenamed("pickup_date", "service_date")
+        .groupBy(*[column for column in grain if column not in derived])
+        .agg(*named(**measures))
+        .selectExpr(*[f"{derived.get(column, column)} AS {column}" for column in grain], *measures)
+    )
 
 
 def _report(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

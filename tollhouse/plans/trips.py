@@ -114,17 +114,21 @@ def distinct_keys(clean: DataFrame, study: Study = STUDY) -> DataFrame:
     return clean.selectExpr(*TRIP_KEY).distinct().select("*", *named(**_derived_from_key(study)))
 
 
-def _derived_from_key(study: Study) -> dict[str, str]:
+def labels(day: str, study: Study) -> dict[str, str]:
+    """SQL for the columns that follow from a trip's service, its platform code and its pickup ``day``."""
     names = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in PLATFORMS.items())
     return {
         "platform": f"if({IS_RIDE_HAIL}, CASE platform_code {names} END, 'Yellow taxi')",
-        "pickup_date": "CAST(pickup_ts AS DATE)",
-        "pickup_hour": "hour(pickup_ts)",
-        "period": month_of("pickup_ts"),
-        "fee_era": f"if(pickup_ts >= TIMESTAMP_NTZ '{study.toll_start}', 'toll', 'pre_toll')",
+        "period": month_of(day),
+        "fee_era": f"if({day} >= DATE '{study.toll_start}', 'toll', 'pre_toll')",
     }
 
 
+def _derived_from_key(study: Study) -> dict[str, str]:
+    day = "CAST(pickup_ts AS DATE)"
+    return {"pickup_date": day, "pickup_hour": "hour(pickup_ts)", **labels(day, study)}
+
+
 def _complete(delivered: DataFrame, study: Study) -> DataFrame:
     derived = _derived_from_key(study) | {"wait_min": f"{elapsed_seconds('request_ts', 'pickup_ts')} / 60D"}
     return delivered.selectExpr(*[f"{derived[name]} AS {name}" if name in derived else name for name in TRIP_TYPES])

@@ -52,7 +52,7 @@ class Views:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return zones.segment_trips(self.trips, self.crz_zones, self.study, self.zones)
+        return zones.segment_trips(self.trips, self.crz_zones, self.study)
 
     def stored_segments(self) -> DataFrame:
         """The columns of ``segments`` that gold is made from, computed once for callers that make several passes."""
@@ -60,18 +60,18 @@ class Views:
 
     @cached_property
     def daily_totals(self) -> DataFrame:
-        return gold.daily_totals(self.segments)
+        return gold.daily_totals(self.segments, self.study)
 
     @cached_property
     def daily_trips(self) -> DataFrame:
         """Trips per day, service and zone segment."""
-        segments = zones.segment_trips(self.trip_keys, self.crz_zones, self.study, self.zones)
-        return gold.daily_trips(segments, "crz_segment")
+        segments = zones.segment_trips(self.trip_keys, self.crz_zones, self.study)
+        return gold.daily_trips(segments, self.study, by=["crz_segment"])
 
     @cached_property
     def service_days(self) -> DataFrame:
         """Trips per day and service, in which the toll zone plays no part."""
-        return gold.daily_trips(self.keys_within(self.study.window))
+        return gold.daily_trips(self.keys_within(self.study.window), self.study)
 
     @cached_property
     def fee_summary(self) -> DataFrame:
@@ -79,7 +79,7 @@ class Views:
 
     @cached_property
     def wait_era(self) -> DataFrame:
-        return gold.wait_era(gold.wait_histogram(self.segments, calendar=["fee_era"]))
+        return gold.wait_era(gold.single_waits(self.segments))
 
     @cached_property
     def observations(self) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.functions import named, share
-from tollhouse.operators.frames import broadcast_if_small
+from tollhouse.operators.frames import MAX_LISTED_VALUES, broadcast_if_small, listed_if_few
 from tollhouse.operators.ranking import first_rows
 from tollhouse.plans.trips import CHARGED
 from tollhouse.study import STUDY, Study
@@ -48,15 +48,13 @@ def outside_toll_borough(study: Study) -> Column:
 
 
 def segment_trips(
-    trips: DataFrame, crz_zones: DataFrame, study: Study = STUDY, zones: DataFrame | None = None
+    trips: DataFrame, crz_zones: DataFrame, study: Study = STUDY, max_listed_zones: int = MAX_LISTED_VALUES
 ) -> DataFrame:
-    """The study period's trips, with ``crz_segment`` saying whether either end lies in the toll zone.
-
-    If ``crz_zones`` isn't stored yet, pass the ``zones`` it was derived from, which bound its size.
-    """
-    tolled = broadcast_if_small(crz_zones.where("in_crz").select("zone_id", "in_crz"), bound=zones)
-    ends = _at_both_ends(trips.where(study.window.holds("pickup_date")), tolled)
-    return ends.selectExpr(*trips.columns, "if(at_pickup OR at_dropoff, 'touches_zone', 'outside') AS crz_segment")
+    """The study period's trips, with ``crz_segment`` saying whether either end lies in the toll zone."""
+    tolled = listed_if_few(crz_zones.where("in_crz").select("zone_id"), max_listed_zones)
+    touches = F.col("pu_zone_id").isin(tolled) | F.col("do_zone_id").isin(tolled)
+    segment = F.when(touches, "touches_zone").otherwise("outside")
+    return trips.where(study.window.holds("pickup_date")).withColumn("crz_segment", segment)
 
 
 def threshold_sensitivity(
@@ -66,7 +64,9 @@ def threshold_sensitivity(
     candidates = crz_zones.where(f"fee_share >= {study.zone_min_fee_share}")
     pickups = broadcast_if_small(candidates.select("zone_id", "pickups_2025"))
     reach = (
-        _at_both_ends(trips.where(study.window.holds("pickup_date")), pickups)
+        trips.where(study.window.holds("pickup_date"))
+        .join(pickups.toDF("pu_zone_id", "at_pickup"), "pu_zone_id", "left")
+        .join(pickups.toDF("do_zone_id", "at_dropoff"), "do_zone_id", "left")
         .groupBy(*named(pickups_2025="greatest(at_pickup, at_dropoff)"))
         .agg(*named(trips="count(*)"))
     )
@@ -81,10 +81,3 @@ def threshold_sensitivity(
     )
     both = listed.unionByName(reach, allowMissingColumns=True)
     return both.agg(*named(thresholds=f"array({rows})")).selectExpr("inline(thresholds)")
-
-
-def _at_both_ends(trips: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Look up a (zone id, value) frame at both ends of each trip, as ``at_pickup`` and ``at_dropoff``."""
-    return trips.join(lookup.toDF("pu_zone_id", "at_pickup"), "pu_zone_id", "left").join(
-        lookup.toDF("do_zone_id", "at_dropoff"), "do_zone_id", "left"
-    )
