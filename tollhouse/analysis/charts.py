@@ -3,32 +3,34 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tollhouse.analysis.demand import DAYS_AND_MEAN
-from tollhouse.analysis.fees import DRIVER_SHARE
-from tollhouse.analysis.waits import ERA_LABEL
-from tollhouse.functions import named
-from tollhouse.plans.trips import IS_RIDE_HAIL
+from tollhouse.analysis.demand import days_and_mean
+from tollhouse.analysis.fees import overall_driver_share
+from tollhouse.analysis.waits import era_label
+from tollhouse.functions import summed
+from tollhouse.plans.trips import is_ride_hail, is_toll_era
 from tollhouse.study import STUDY, Study
 
 
 def daily_series(daily: DataFrame, study: Study = STUDY, by: Sequence[str] = ()) -> DataFrame:
     """Trips per service and day. Each zone segment has a series before the toll and another under it."""
     start = f"{study.toll_start.day} {study.toll_start:%b}"
-    label = f"concat(crz_segment, if(fee_era = 'toll', ' - from {start} (toll)', ' - before {start}'))"
-    return daily.groupBy(*by, "service", "service_date", *named(series=label)).agg(*named(trips="sum(trips)"))
+    era = F.when(is_toll_era(), f" - from {start} (toll)").otherwise(f" - before {start}")
+    series = F.concat("crz_segment", era).alias("series")
+    return daily.groupBy(*by, "service", "service_date", series).agg(*summed("trips"))
 
 
 def driver_share(fee_summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The drivers' share of fares before and after, with one pair of bars per platform and zone segment."""
-    bars = named(platform_segment="concat(platform, ' - ', crz_segment)", era=ERA_LABEL)
-    return fee_summary.where(IS_RIDE_HAIL).groupBy(*by, *bars).agg(*named(driver_share=DRIVER_SHARE))
+    bar = F.concat("platform", F.lit(" - "), "crz_segment").alias("platform_segment")
+    return fee_summary.where(is_ride_hail()).groupBy(*by, bar, era_label().alias("era")).agg(overall_driver_share())
 
 
 def weather_bars(weather_demand: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Trips per day for each month, service and known weather class."""
     return (
-        weather_demand.where("weather_class <> 'no_data'")
-        .groupBy(*by, *named(month_service="concat_ws(' ', period, service)"), "weather_class")
-        .agg(*named(**DAYS_AND_MEAN))
+        weather_demand.where(F.col("weather_class") != "no_data")
+        .groupBy(*by, F.concat_ws(" ", "period", "service").alias("month_service"), "weather_class")
+        .agg(*days_and_mean())
     )

@@ -2,30 +2,27 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from tollhouse.functions import change_in_mean, named
-from tollhouse.plans.zones import TOUCHES_ZONE
+from tollhouse.functions import change_in_mean, count_rows, max_if, percent, sum_if, summed
+from tollhouse.plans.zones import touches_zone
 from tollhouse.study import Comparison
 
-CHANGE = change_in_mean("trips_before", "days_before", "trips_after", "days_after")
 WEATHER_GRAIN = ["period", "service", "weather_class"]
-DAYS_AND_MEAN = {"days": "count(*)", "trips_per_day": "round(sum(trips) / count(*))"}
 
 
 def before_after(daily: DataFrame, comparison: Comparison, by: Sequence[str] = ()) -> DataFrame:
     """Trips per day in both windows, by service and zone segment. Days without trips aren't counted."""
     keys = [*by, "service", "crz_segment"]
     return (
-        _window_totals(daily, comparison, keys)
+        _compare_windows(daily, comparison, keys)
         .where("days_before + days_after > 0")
         .select(
             *keys,
-            *named(
-                trips_per_day_before="round(try_divide(trips_before, days_before))",
-                trips_per_day_after="round(try_divide(trips_after, days_after))",
-                pct_change=f"round({CHANGE}, 1)",
-            ),
+            F.round(F.try_divide("trips_before", "days_before")).alias("trips_per_day_before"),
+            F.round(F.try_divide("trips_after", "days_after")).alias("trips_per_day_after"),
+            F.round("change", 1).alias("pct_change"),
             "days_before",
             "days_after",
         )
@@ -38,48 +35,81 @@ def gap(daily: DataFrame, comparison: Comparison) -> DataFrame:
 
     Season and holidays move both segments and the toll only one, so the gap is what points at the toll.
     """
-    touching = f"max({CHANGE}) FILTER (WHERE {TOUCHES_ZONE})"
-    outside = f"max({CHANGE}) FILTER (WHERE NOT {TOUCHES_ZONE})"
+    touching, outside = max_if("change", touches_zone()), max_if("change", ~touches_zone())
     # The first rounding removes the error of subtracting doubles, which could tip an exact half.
-    difference = f"round(round({touching} - {outside}, 10), 1)"
+    difference = F.round(F.round(touching - outside, 10), 1)
     return (
-        _window_totals(daily, comparison, ["service", "crz_segment"])
+        _compare_windows(daily, comparison, ["service", "crz_segment"])
         .groupBy("service")
         .agg(
-            *named(
-                touches_zone_pct=f"round({touching}, 1)", outside_pct=f"round({outside}, 1)", gap_pct_points=difference
-            )
+            F.round(touching, 1).alias("touches_zone_pct"),
+            F.round(outside, 1).alias("outside_pct"),
+            difference.alias("gap_pct_points"),
         )
         .orderBy("service")
     )
 
 
+def weekly_zone_share(daily: DataFrame, comparison: Comparison) -> DataFrame:
+    """Week by week, the share of trips that touch the toll zone, and how far it is from the share before the toll.
+
+    The demand gap assumes that both segments moved together until the toll began. A share that drifts in
+    the earlier weeks speaks against that; a step in the toll's first week speaks for it.
+    """
+    touching, before = touches_zone(), comparison.before.contains("service_date")
+    weeks = daily.groupBy("service", F.trunc("service_date", "week").alias("week_start")).agg(
+        *summed("trips"),
+        F.zeroifnull(sum_if("trips", touching)).alias("touching_trips"),
+        sum_if("trips", before).alias("trips_before"),
+        F.zeroifnull(sum_if("trips", before & touching)).alias("touching_before"),
+    )
+    all_weeks = Window.partitionBy("service")
+    weekly_pct = percent("touching_trips", "trips")
+    baseline_pct = percent(F.sum("touching_before").over(all_weeks), F.sum("trips_before").over(all_weeks))
+    return (
+        weeks.withColumns({"pct_touching": weekly_pct, "points_from_baseline": weekly_pct - baseline_pct})
+        .drop("trips_before", "touching_before")
+        .orderBy("service", "week_start")
+    )
+
+
 def by_weather(weather_demand: DataFrame) -> DataFrame:
     """Days and trips per day by month, service and weather class."""
-    return weather_demand.groupBy(*WEATHER_GRAIN).agg(*named(**DAYS_AND_MEAN)).orderBy(*WEATHER_GRAIN)
+    return weather_demand.groupBy(*WEATHER_GRAIN).agg(*days_and_mean()).orderBy(*WEATHER_GRAIN)
 
 
 def versus_dry_days(weather_demand: DataFrame) -> DataFrame:
     """Each other weather class against the dry days of the same month, which keeps the season out of it."""
-    month = "OVER (PARTITION BY period, service)"
+    dry = F.col("weather_class") == "dry"
+    month = Window.partitionBy("period", "service")
+    change = change_in_mean("dry_trips", "dry_days", "trips", "days")
     return (
         weather_demand.groupBy(*WEATHER_GRAIN)
-        .agg(*named(days="count(*)", trips="sum(trips)", dry="weather_class = 'dry'"))
-        .select("*", *named(dry_days=f"sum(if(dry, days, 0)) {month}", dry_trips=f"sum(if(dry, trips, 0)) {month}"))
-        .where("dry_days > 0 AND NOT dry")
-        .select(
-            *WEATHER_GRAIN,
-            "days",
-            *named(pct_vs_dry_days_same_month=f"round({change_in_mean('dry_trips', 'dry_days', 'trips', 'days')}, 1)"),
-        )
+        .agg(count_rows("days"), *summed("trips"))
+        .withColumns({"dry_days": sum_if("days", dry).over(month), "dry_trips": sum_if("trips", dry).over(month)})
+        .where(~dry & F.isnotnull("dry_days"))
+        .select(*WEATHER_GRAIN, "days", F.round(change, 1).alias("pct_vs_dry_days_same_month"))
         .orderBy(*WEATHER_GRAIN)
     )
 
 
-def _window_totals(daily: DataFrame, comparison: Comparison, keys: Sequence[str]) -> DataFrame:
-    measures = {}
-    for name, window in (("before", comparison.before), ("after", comparison.after)):
-        measures[f"trips_{name}"] = f"sum(trips) FILTER (WHERE {window.holds('service_date')})"
-        measures[f"days_{name}"] = f"count_if({window.holds('service_date')})"
-    days = daily.groupBy(*keys, "service_date").agg(*named(trips="sum(trips)"))
-    return days.groupBy(*keys).agg(*named(**measures))
+def days_and_mean() -> list[Column]:
+    """Aggregates over daily rows: their number, and their mean trips as a whole number."""
+    return [count_rows("days"), F.round(F.sum("trips") / F.count("*")).alias("trips_per_day")]
+
+
+def _compare_windows(daily: DataFrame, comparison: Comparison, keys: Sequence[str]) -> DataFrame:
+    """Per key, the trips and days in each window, and the unrounded ``change`` in trips per day."""
+    before, after = comparison.before.contains("service_date"), comparison.after.contains("service_date")
+    return (
+        daily.groupBy(*keys, "service_date")
+        .agg(*summed("trips"))
+        .groupBy(*keys)
+        .agg(
+            sum_if("trips", before).alias("trips_before"),
+            F.count_if(before).alias("days_before"),
+            sum_if("trips", after).alias("trips_after"),
+            F.count_if(after).alias("days_after"),
+        )
+        .withColumn("change", change_in_mean("trips_before", "days_before", "trips_after", "days_after"))
+    )

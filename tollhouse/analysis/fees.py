@@ -2,27 +2,23 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import money_ratio, named, percent
-from tollhouse.plans.trips import IS_RIDE_HAIL
-
-# Pay over base fare. The toll is passed through and tips go straight to drivers, so neither is in it.
-DRIVER_SHARE = f"round({money_ratio('sum(total_driver_pay)', 'sum(total_passenger_fare)')}, 3)"
+from tollhouse.functions import money_ratio, percent, summed
+from tollhouse.plans.trips import is_ride_hail, is_toll_era
 
 
 def incidence(fee_summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Under the toll, the share of each platform's trips that were charged and the mean fee, busiest first."""
+    charged_trips = F.sum("trips_with_fee")
     return (
-        fee_summary.where(f"{IS_RIDE_HAIL} AND fee_era = 'toll'")
+        fee_summary.where(is_ride_hail() & is_toll_era())
         .groupBy(*by, "platform")
         .agg(
-            *named(
-                trips="sum(trips)",
-                pct_trips_with_fee=percent("sum(trips_with_fee)", "sum(trips)", 1),
-                avg_fee_when_charged="round(try_divide(sum(total_cbd_fee), sum(trips_with_fee)), 2)",
-            )
+            *summed("trips"),
+            F.round(percent(charged_trips, F.sum("trips")), 1).alias("pct_trips_with_fee"),
+            F.round(F.try_divide(F.sum("total_cbd_fee"), charged_trips), 2).alias("avg_fee_when_charged"),
         )
         .orderBy(*by, F.desc("trips"))
     )
@@ -31,14 +27,17 @@ def incidence(fee_summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def driver_share_by_era(fee_summary: DataFrame) -> DataFrame:
     """Fare and pay per trip, and the drivers' share of fares, before and under the toll."""
     return (
-        fee_summary.where(IS_RIDE_HAIL)
+        fee_summary.where(is_ride_hail())
         .groupBy("platform", "crz_segment", "fee_era")
         .agg(
-            *named(
-                trips="sum(trips)",
-                avg_passenger_fare="sum(total_passenger_fare) / sum(trips)",
-                avg_driver_pay="sum(total_driver_pay) / sum(trips)",
-                driver_share=DRIVER_SHARE,
-            )
+            *summed("trips"),
+            (F.sum("total_passenger_fare") / F.sum("trips")).alias("avg_passenger_fare"),
+            (F.sum("total_driver_pay") / F.sum("trips")).alias("avg_driver_pay"),
+            overall_driver_share(),
         )
     )
+
+
+def overall_driver_share() -> Column:
+    """Aggregate: pay over base fare. The toll is passed through and tips go to drivers, so neither is in it."""
+    return F.round(money_ratio(F.sum("total_driver_pay"), F.sum("total_passenger_fare")), 3).alias("driver_share")

@@ -1,36 +1,45 @@
 """Profiles of raw trips: the evidence for setting quality thresholds and for spotting bad deliveries."""
 
+from collections.abc import Iterable
 from decimal import Decimal
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import elapsed_seconds, month_of, named, percent
+from tollhouse.functions import count_rows, month_of, percent
 from tollhouse.operators.quantiles import quantile, with_ranks_in_bands
-from tollhouse.plans.trips import TRIP_KEY
-from tollhouse.sources.services import Service
-
-# The two ids that the zone list reserves for unknown places.
-UNKNOWN_ZONES = "(264, 265)"
-
-# Each symptom's condition, and the decimals of its percentage. Rare ones get four.
-RIDE_HAIL_SYMPTOMS = {
-    "null_request": ("request_datetime IS NULL", 3),
-    "null_on_scene": ("on_scene_datetime IS NULL", 3),
-    "under_60s": ("trip_time < 60", 3),
-    "over_6h": ("trip_time > 21600", 4),
-    "over_200mi": ("trip_miles > 200", 4),
-    "dropoff_not_after_pickup": ("dropoff_datetime <= pickup_datetime", 4),
-    "negative_fare": ("base_passenger_fare < 0", 4),
-    "negative_wait": ("pickup_datetime < request_datetime", 4),
-    "unknown_zone": (f"pulocationid IN {UNKNOWN_ZONES} OR dolocationid IN {UNKNOWN_ZONES}", 3),
-}
-STREET_HAIL_SYMPTOMS = {
-    "negative_fare": ("fare_amount < 0", 3),
-    "zero_distance": ("trip_distance = 0", 3),
-    "under_60s": (f"{elapsed_seconds('tpep_pickup_datetime', 'tpep_dropoff_datetime')} < 60", 3),
-    "unknown_pu_zone": (f"pulocationid IN {UNKNOWN_ZONES}", 3),
-    "null_passengers": ("passenger_count IS NULL", 3),
+from tollhouse.sources.services import RIDE_HAIL, STREET_HAIL, Service
+
+
+class Symptom(NamedTuple):
+    """Something suspect about a raw row, as a SQL condition, and the decimals of the percentage reported for it."""
+
+    name: str
+    condition: str
+    decimals: int = 3
+
+
+# Zone ids 264 and 265 stand for unknown places. Rare symptoms get a fourth decimal.
+SYMPTOMS = {
+    RIDE_HAIL: (
+        Symptom("null_request", "request_datetime IS NULL"),
+        Symptom("null_on_scene", "on_scene_datetime IS NULL"),
+        Symptom("under_60s", "trip_time < 60"),
+        Symptom("over_6h", "trip_time > 21600", 4),
+        Symptom("over_200mi", "trip_miles > 200", 4),
+        Symptom("dropoff_not_after_pickup", "dropoff_datetime <= pickup_datetime", 4),
+        Symptom("negative_fare", "base_passenger_fare < 0", 4),
+        Symptom("negative_wait", "pickup_datetime < request_datetime", 4),
+        Symptom("unknown_zone", "pulocationid IN (264, 265) OR dolocationid IN (264, 265)"),
+    ),
+    STREET_HAIL: (
+        Symptom("negative_fare", "fare_amount < 0"),
+        Symptom("zero_distance", "trip_distance = 0"),
+        Symptom("under_60s", "tpep_dropoff_datetime - tpep_pickup_datetime < INTERVAL 1 MINUTE"),
+        Symptom("unknown_pu_zone", "pulocationid IN (264, 265)"),
+        Symptom("null_passengers", "passenger_count IS NULL"),
+    ),
 }
 
 # The middle and the far tails of what the drop rules limit.
@@ -39,106 +48,68 @@ TAILS = {
     "trip_miles": ("0.001", "0.5", "0.99", "0.9999"),
 }
 
-# 2^16 registers keep a distinct count within about 0.4%, one standard error, in at most 64 KB.
-SKETCH_BITS = 16
-
 
-def symptom_rates(raw: DataFrame, symptoms: dict[str, tuple[str, int]]) -> DataFrame:
+def symptom_rates(raw: DataFrame, symptoms: Iterable[Symptom]) -> DataFrame:
     """One row: the number of rows, and the percentage of them that show each symptom."""
-    rates = {
-        f"pct_{name}": percent(f"count_if({condition})", "count(*)", digits)
-        for name, (condition, digits) in symptoms.items()
-    }
-    return raw.agg(*named(total_rows="count(*)", **rates))
+
+    def rate(symptom: Symptom) -> Column:
+        exact = percent(F.count_if(F.expr(symptom.condition)), F.count("*"))
+        return F.round(exact, symptom.decimals).alias(f"pct_{symptom.name}")
+
+    return raw.agg(count_rows("total_rows"), *map(rate, symptoms))
 
 
 def platform_codes(ride_hail: DataFrame) -> DataFrame:
     """Every licence code as delivered, most frequent first, so that misspelt ones stand out."""
-    return ride_hail.groupBy("hvfhs_license_num").agg(*named(trips="count(*)")).orderBy(F.desc("trips"))
+    return ride_hail.groupBy("hvfhs_license_num").agg(count_rows("trips")).orderBy(F.desc("trips"))
 
 
 def tail_quantiles(ride_hail: DataFrame) -> DataFrame:
     """Exact quantiles of duration and distance, one row per measure and quantile, from one scan."""
     histogram = (
-        ride_hail.select(*named(**{metric: f"CAST({metric} AS DOUBLE)" for metric in TAILS}))
+        ride_hail.select(*[F.col(metric).cast("double") for metric in TAILS])
         .unpivot([], list(TAILS), "metric", "value")
-        .where("value IS NOT NULL")
+        .where(F.isnotnull("value"))
         .groupBy("metric", "value")
-        .agg(*named(occurrences="count(*)"))
+        .agg(count_rows("occurrences"))
     )
-    rows = []
-    for metric, levels in TAILS.items():
-        own_value, own_size = (f"if(metric = '{metric}', {column}, NULL)" for column in ("value", "n_values"))
-        rows += [
-            f"""named_struct('metric', '{metric}', 'quantile_p', CAST({p} AS DECIMAL(5, 4)),
-                'n_values', coalesce(max({own_size}), 0), 'quantile_value', {quantile(own_value, Decimal(p))})"""
-            for p in levels
-        ]
+
+    def estimate(metric: str, p: Decimal) -> Column:
+        is_metric = F.col("metric") == metric
+        return F.struct(
+            F.lit(metric).alias("metric"),
+            F.lit(p).cast("decimal(5, 4)").alias("quantile_p"),
+            F.zeroifnull(F.max(F.when(is_metric, F.col("n_values")))).alias("n_values"),
+            quantile(F.when(is_metric, F.col("value")), p).alias("quantile_value"),
+        )
+
+    estimates = [estimate(metric, Decimal(p)) for metric, levels in TAILS.items() for p in levels]
     ranked = with_ranks_in_bands(histogram, ["metric"], "value", "occurrences")
-    return ranked.agg(*named(quantiles=f"array({', '.join(rows)})")).selectExpr("inline(quantiles)")
+    return ranked.agg(F.array(*estimates).alias("estimates")).select(F.inline("estimates"))
 
 
 def out_of_period(raw: DataFrame, service: Service) -> DataFrame:
     """Trips dated in another month than the one their file is named for."""
-    file_month = f"substr(source_file, {len(service.file_prefix) + 1}, {len('yyyy-MM')})"
+    file_month = F.substring("source_file", len(service.file_prefix) + 1, len("yyyy-MM"))
+    pickup_month = month_of(F.col(service.pickup_column).cast("date"))
     return (
-        raw.select(*named(service=f"'{service.name}'"), "source_file", *named(pickup_month=month_of(service.pickup_column)))
-        .where(f"pickup_month <> {file_month}")
-        .groupBy("service", "source_file", "pickup_month")
-        .agg(*named(trips="count(*)"))
+        raw.where(pickup_month != file_month)
+        .groupBy(F.lit(service.name).alias("service"), "source_file", pickup_month.alias("pickup_month"))
+        .agg(count_rows("trips"))
     )
 
 
 def file_counts(landed: DataFrame, bronze: DataFrame, service: Service) -> DataFrame:
     """Each file's rows in the landing area beside its rows in the raw table, counted separately."""
-    pickup = service.pickup_column
     delivered = landed.groupBy("source_file").agg(
-        *named(file_rows="count(*)", first_pickup=f"min({pickup})", last_pickup=f"max({pickup})")
+        count_rows("file_rows"),
+        F.min(service.pickup_column).alias("first_pickup"),
+        F.max(service.pickup_column).alias("last_pickup"),
     )
-    loaded = bronze.groupBy("source_file").agg(*named(bronze_rows="count(*)"))
-    return delivered.join(loaded, "source_file", "full").selectExpr(
-        f"'{service.name}' AS service",
-        "source_file",
-        "coalesce(file_rows, 0) AS file_rows",
-        "coalesce(bronze_rows, 0) AS bronze_rows",
-        "first_pickup",
-        "last_pickup",
-    )
-
-
-def duplicate_candidates(conformed: DataFrame) -> DataFrame:
-    """One row: how many rows repeat a business key, or can't be told apart because their key has a null."""
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in TRIP_KEY)
-    return (
-        conformed.groupBy(*TRIP_KEY)
-        .agg(*named(copies="count(*)", complete=complete))
-        .agg(
-            *named(
-                total_rows="coalesce(sum(copies), 0)",
-                null_key_rows="coalesce(sum(copies) FILTER (WHERE NOT complete), 0)",
-                distinct_keys="count_if(complete)",
-            )
-        )
-        .select("*", *named(duplicate_rows="total_rows - distinct_keys"))
-    )
-
-
-def distinct_trip_estimates(conformed: DataFrame) -> DataFrame:
-    """Rows and estimated distinct trips per file, and per service with a null file, without shuffling any key.
-
-    The service's estimate merges the sketches of its files. Spark's hash skips nulls, so each column's
-    nullness is hashed too.
-    """
-    key = ", ".join(f"{column}, {column} IS NULL" for column in TRIP_KEY)
-    file = ["service", "source_file"]
+    loaded = bronze.groupBy("source_file").agg(count_rows("bronze_rows"))
+    counts = ["file_rows", "bronze_rows"]
     return (
-        conformed.groupBy(*file)
-        .agg(*named(file_rows="count(*)", sketch=f"hll_sketch_agg(xxhash64({key}), {SKETCH_BITS})"))
-        .groupingSets([file, ["service"]], *file)
-        .agg(
-            *named(
-                bronze_rows="sum(file_rows)",
-                distinct_trips="least(hll_sketch_estimate(hll_union_agg(sketch)), sum(file_rows))",
-            )
-        )
+        delivered.join(loaded, "source_file", "full")
+        .fillna(0, counts)
+        .select(F.lit(service.name).alias("service"), "source_file", *counts, "first_pickup", "last_pickup")
     )

@@ -1,39 +1,42 @@
 """The study's answers and the profiles, each computed from the extract in ``data_dir``."""
 
 from collections.abc import Sequence
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tollhouse.analysis import charts, demand, fees, profiles, trips, waits
-from tollhouse.governance.policies import read_for
-from tollhouse.governance.queries import READERS, governed_lakehouse
+from tollhouse.analysis import charts, deliveries, demand, fees, profiles, trips, waits
+from tollhouse.governance.queries import READERS, governed_table
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
-from tollhouse.plans.trips import conform
+from tollhouse.plans.gold import single_waits
+from tollhouse.plans.trips import TRIP_RULES, has_valid_wait, standardize
 from tollhouse.plans.views import Views
-from tollhouse.session import run_together
-from tollhouse.sources.services import RIDE_HAIL, SERVICES, STREET_HAIL
+from tollhouse.session import map_concurrently
+from tollhouse.sources.extract import Extract
+from tollhouse.sources.services import RIDE_HAIL, SERVICES, STREET_HAIL, Service
 from tollhouse.streaming.ingest import ingest_trips
 from tollhouse.study import STUDY, DateRange
 
-FIRST_TOLL_MONTH = DateRange(date(2025, 1, 1), date(2025, 1, 31))
-
 
 def demand_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Did trips fall after the toll began? Trips per day before and after, by service and zone segment."""
-    return demand.before_after(Views(spark, data_dir).daily_trips, STUDY.comparison)
+    return demand.before_after(Views(spark, data_dir).segment_days, STUDY.comparison)
 
 
 def demand_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more demand changed for trips that touch the toll zone than for other trips."""
-    return demand.gap(Views(spark, data_dir).daily_trips, STUDY.comparison)
+    return demand.gap(Views(spark, data_dir).segment_days, STUDY.comparison)
 
 
 def demand_gap_without_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand gap with the holiday fortnight left out of both windows."""
-    return demand.gap(Views(spark, data_dir).daily_trips, STUDY.comparison_without_holidays)
+    return demand.gap(Views(spark, data_dir).segment_days, STUDY.comparison_without_holidays)
+
+
+def weekly_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of trips that touch the toll zone, week by week, against its level before the toll."""
+    return demand.weekly_zone_share(Views(spark, data_dir).segment_days, STUDY.comparison)
 
 
 def crz_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +66,14 @@ def wait_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negative_waits(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ride-hail trips a negative wait kept out of the percentiles."""
-    return waits.excluded(Views(spark, data_dir).wait_era)
+    each_trip = single_waits(Views(spark, data_dir).trips_within(STUDY.window))
+    return waits.excluded(each_trip.withColumn("negative_waits_excluded", F.when(~has_valid_wait(), 1).otherwise(0)))
 
 
 def wait_quantile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly wait percentiles, merged from stored daily summaries."""
-    sketches = waits.daily_sketches(Views(spark, data_dir).segments)
-    return waits.roll_up_sketches(Lakehouse.temporary(spark).publish("summary_wait_sketches", sketches))
+    histograms = waits.daily_histograms(Views(spark, data_dir).segments)
+    return waits.by_week_and_month(Lakehouse.temporary(spark).publish("summary_daily_waits", histograms))
 
 
 def demand_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +88,12 @@ def demand_vs_dry_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dashboard's line charts: daily trips per service, zone segment and era."""
-    return charts.daily_series(Views(spark, data_dir).daily_trips)
+    return charts.daily_series(Views(spark, data_dir).segment_days)
 
 
 def dashboard_driver_share(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """The dashboard's driver share chart, as each viewer sees it."""
-    lake = governed_lakehouse(spark, data_dir, "gold_fee_summary")
-    return charts.driver_share(read_for(lake, "gold_fee_summary", readers), by=["reader"])
+    return charts.driver_share(governed_table(spark, data_dir, "gold_fee_summary", readers), by=["reader"])
 
 
 def dashboard_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,47 +104,63 @@ def dashboard_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each landed file's own row count beside the rows that the raw table holds for it after a load."""
     lake = Lakehouse.temporary(spark, data_dir)
-    run_together(spark, [partial(ingest_trips, lake, service, "run_1") for service in SERVICES])
-    return union_all(
-        profiles.file_counts(lake.extract.read(service.extract_table), lake.read(service.bronze_table), service)
-        for service in SERVICES
-    )
+
+    def load_and_count(service: Service) -> DataFrame:
+        ingest_trips(lake, service, "run_1")
+        return profiles.file_counts(lake.extract.trips(service), lake.read(service.bronze_table), service)
+
+    return union_all(map_concurrently(spark, load_and_count, SERVICES))
 
 
 def profile_hvfhv(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often raw ride-hail trips have nulls and implausible values."""
-    return profiles.symptom_rates(Views(spark, data_dir).raw(RIDE_HAIL), profiles.RIDE_HAIL_SYMPTOMS)
+    return profiles.symptom_rates(Extract(spark, data_dir).trips(RIDE_HAIL), profiles.SYMPTOMS[RIDE_HAIL])
 
 
 def profile_yellow(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often raw street-hail trips are refunds, have no distance, are very short or lack fields."""
-    return profiles.symptom_rates(Views(spark, data_dir).raw(STREET_HAIL), profiles.STREET_HAIL_SYMPTOMS)
+    return profiles.symptom_rates(Extract(spark, data_dir).trips(STREET_HAIL), profiles.SYMPTOMS[STREET_HAIL])
 
 
 def profile_platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The platform codes in raw ride-hail trips, most frequent first."""
-    return profiles.platform_codes(Views(spark, data_dir).raw(RIDE_HAIL))
+    return profiles.platform_codes(Extract(spark, data_dir).trips(RIDE_HAIL))
 
 
 def profile_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The middle and far tails of raw ride-hail duration and distance."""
-    return profiles.tail_quantiles(Views(spark, data_dir).raw(RIDE_HAIL))
+    return profiles.tail_quantiles(Extract(spark, data_dir).trips(RIDE_HAIL))
 
 
 def profile_out_of_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw trips dated outside the month that their file names."""
-    views = Views(spark, data_dir)
-    return union_all(profiles.out_of_period(views.raw(service), service) for service in SERVICES)
+    extract = Extract(spark, data_dir)
+    return union_all(profiles.out_of_period(extract.trips(service), service) for service in SERVICES)
 
 
 def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate duplicates among raw ride-hail trips."""
-    return profiles.duplicate_candidates(conform(Views(spark, data_dir).raw(RIDE_HAIL), RIDE_HAIL))
+    return deliveries.duplicate_candidates(standardize(Extract(spark, data_dir).trips(RIDE_HAIL), RIDE_HAIL))
 
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct trips per file and service, as a quick check for redelivered data."""
-    return profiles.distinct_trip_estimates(Views(spark, data_dir).conformed)
+    return deliveries.distinct_trip_estimates(Views(spark, data_dir).delivered)
+
+
+def copy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the copies of a trip disagree, and how much money depends on which one is kept."""
+    return deliveries.copy_conflicts(Views(spark, data_dir).valid)
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their pickup valid rows are delivered."""
+    return deliveries.lateness(Views(spark, data_dir).valid)
+
+
+def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined rows and their fares per combination of broken rules."""
+    return deliveries.quarantine_breakdown(TRIP_RULES.quarantine(Views(spark, data_dir).delivered))
 
 
 def zone_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,22 +168,28 @@ def zone_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return trips.per_zone_and_day(Views(spark, data_dir).trip_keys)
 
 
-def trips_with_zone(spark: SparkSession, data_dir: str, month: DateRange = FIRST_TOLL_MONTH) -> DataFrame:
+def trips_with_zone(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """One month's trips with the name, borough and service area of their pickup zone."""
     views = Views(spark, data_dir)
     return trips.with_pickup_zone(views.keys_within(month), views.zones)
 
 
-def platform_trip_sequence(spark: SparkSession, data_dir: str, month: DateRange = FIRST_TOLL_MONTH) -> DataFrame:
+def trips_with_zone_merge_join(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
+    """The same as ``trips_with_zone`` without a broadcast, balanced although one zone has many of the trips."""
+    views = Views(spark, data_dir)
+    return trips.with_pickup_zone(views.keys_within(month), views.zones, broadcast=False)
+
+
+def platform_trip_sequence(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """Each platform's trips of one month, numbered in pickup order."""
     return trips.numbered_by_platform(Views(spark, data_dir).keys_within(month))
 
 
-def platform_day_sequence(spark: SparkSession, data_dir: str, month: DateRange = FIRST_TOLL_MONTH) -> DataFrame:
+def platform_day_sequence(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """Each platform's trips of one month, numbered in pickup order within each day."""
     return trips.numbered_by_platform_and_day(Views(spark, data_dir).keys_within(month))
 
 
-def platform_miles(spark: SparkSession, data_dir: str, month: DateRange = FIRST_TOLL_MONTH) -> DataFrame:
+def platform_miles(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """One month's trips and distance per platform and in total."""
     return trips.miles_by_platform(Views(spark, data_dir).keys_within(month))

@@ -1,28 +1,57 @@
-"""All of the study's questions, answered from a lakehouse's stored gold tables."""
-
-from functools import partial
+"""The study's questions and the profiles of raw data, answered from a lakehouse's stored tables."""
 
 from pyspark.sql import DataFrame
 
-from tollhouse.analysis import demand, fees, trips, waits
-from tollhouse.governance.policies import read_as
+from tollhouse.analysis import deliveries, demand, fees, profiles, trips, waits
+from tollhouse.governance.policies import Audience
 from tollhouse.lakehouse import Lakehouse
+from tollhouse.operators.frames import union_all
+from tollhouse.plans.trips import standardize
+from tollhouse.sources.services import RIDE_HAIL, SERVICES
 
 
 def answers(lake: Lakehouse, reader: str) -> dict[str, DataFrame]:
-    """Each question with its answer, from what the reader may see. No trip is read."""
-    gold = partial(read_as, lake, reader=reader)
-    daily, summary = gold("gold_daily_segment"), gold("gold_fee_summary")
+    """Each question with its answer, from what the reader may see of the gold tables. No trip is read."""
+    audience = Audience(lake, [reader])
+
+    def gold(table: str) -> DataFrame:
+        return audience.read(table).drop("reader")
+
+    daily, fee_summary = gold("gold_daily_segment"), gold("gold_fee_summary")
     wait_era, weather = gold("gold_wait_era"), gold("gold_weather_demand")
     return {
         "Which zones make up the toll zone?": trips.toll_zone_list(gold("gold_crz_zones")),
         "Did trips fall after the toll began?": demand.before_after(daily, lake.study.comparison),
         "Did they fall more around the toll zone?": demand.gap(daily, lake.study.comparison),
         "Does that hold without the holidays?": demand.gap(daily, lake.study.comparison_without_holidays),
-        "Who pays the toll?": fees.incidence(summary),
-        "What happened to driver pay?": fees.driver_share_by_era(summary),
+        "Did both segments move together before?": demand.weekly_zone_share(daily, lake.study.comparison),
+        "Who pays the toll?": fees.incidence(fee_summary),
+        "What happened to driver pay?": fees.driver_share_by_era(fee_summary),
         "Did waits change?": waits.before_after(wait_era),
-        "How many negative waits were left out?": waits.excluded(wait_era),
+        "At which hours?": waits.by_hour(wait_era),
+        "How many negative waits were left out?": waits.excluded(waits.all_hours(wait_era)),
         "How much does weather move demand?": demand.by_weather(weather),
         "How do wet and snowy days compare with dry ones?": demand.versus_dry_days(weather),
     }
+
+
+def data_profiles(lake: Lakehouse) -> dict[str, DataFrame]:
+    """Profiles of the raw, clean and quarantine tables, for the team that sets the quality rules."""
+    found = {}
+    for service in SERVICES:
+        bronze = lake.read(service.bronze_table)
+        found |= {
+            f"{service.name}: rows per file": profiles.file_counts(lake.landing.trips(service), bronze, service),
+            f"{service.name}: symptoms": profiles.symptom_rates(bronze, profiles.SYMPTOMS[service]),
+            f"{service.name}: outside the file's month": profiles.out_of_period(bronze, service),
+            f"{service.name}: duplicates": deliveries.duplicate_candidates(standardize(bronze, service)),
+        }
+    ride_hail = lake.read(RIDE_HAIL.bronze_table)
+    quarantined = union_all(lake.read(service.quarantine_table) for service in SERVICES)
+    return found | {
+        "platform codes": profiles.platform_codes(ride_hail),
+        "duration and distance": profiles.tail_quantiles(ride_hail),
+        "quarantine": deliveries.quarantine_breakdown(quarantined),
+        "conflicting copies": deliveries.copy_conflicts(lake.clean_trips()),
+        "late rows": deliveries.lateness(lake.clean_trips()),
+    }

@@ -1,9 +1,10 @@
 """Questions asked of single trips and zones rather than of gold totals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tollhouse.functions import named
-from tollhouse.operators.frames import broadcast_if_small
+from tollhouse.functions import count_rows
+from tollhouse.operators.joins import broadcast_if_small, salted_merge_join
 from tollhouse.operators.ranking import number_rows
 from tollhouse.plans.trips import TRIP_KEY
 
@@ -13,37 +14,40 @@ PICKUP_ORDER = ["pickup_ts", "dropoff_ts", "pu_zone_id", "do_zone_id", "trip_mil
 
 def per_zone_and_day(trips: DataFrame) -> DataFrame:
     """Trips per pickup zone and day."""
-    return trips.groupBy("pu_zone_id", "pickup_date").agg(*named(trips="count(*)"))
+    return trips.groupBy("pu_zone_id", "pickup_date").agg(count_rows("trips"))
 
 
-def with_pickup_zone(trips: DataFrame, zones: DataFrame, join_hint: str | None = None) -> DataFrame:
-    """Trips from listed zones with their zone's names. ``join_hint``, such as 'merge', overrides the broadcast."""
-    zones = zones.hint(join_hint) if join_hint else broadcast_if_small(zones)
-    return trips.join(zones, trips.pu_zone_id == zones.zone_id).selectExpr(
-        *TRIP_KEY, "pickup_date", "borough", "zone", "service_zone"
-    )
+def with_pickup_zone(trips: DataFrame, zones: DataFrame, broadcast: bool = True) -> DataFrame:
+    """Trips from listed zones with their zone's names. Without ``broadcast`` it is a salted sort-merge join."""
+    lookup = zones.withColumnRenamed("zone_id", "pu_zone_id")
+    keys = trips.select(*TRIP_KEY, "pickup_date")
+    if broadcast:
+        joined = keys.join(broadcast_if_small(lookup), "pu_zone_id")
+    else:
+        joined = salted_merge_join(keys, lookup, "pu_zone_id")
+    return joined.select(*keys.columns, "borough", "zone", "service_zone")
 
 
 def numbered_by_platform(trips: DataFrame) -> DataFrame:
     """Each platform's trips numbered in pickup order, although one platform has most of them."""
-    return number_rows(trips.selectExpr(*TRIP_KEY), ["platform_code"], PICKUP_ORDER, "rn")
+    return number_rows(trips.select(*TRIP_KEY), ["platform_code"], PICKUP_ORDER, "rn")
 
 
 def numbered_by_platform_and_day(trips: DataFrame) -> DataFrame:
     """Each platform's trips numbered in pickup order, starting again every day."""
-    return number_rows(trips.selectExpr(*TRIP_KEY, "pickup_date"), ["pickup_date", "platform_code"], PICKUP_ORDER, "rn")
+    return number_rows(trips.select(*TRIP_KEY, "pickup_date"), ["pickup_date", "platform_code"], PICKUP_ORDER, "rn")
 
 
 def miles_by_platform(trips: DataFrame) -> DataFrame:
     """Trips and distance per platform, each row with the distance of all platforms as ``month_miles``."""
-    return (
-        trips.groupBy("platform_code")
-        .agg(*named(trips="count(*)", avg_miles="avg(trip_miles)", total_miles="sum(trip_miles)"))
-        .select("*", *named(month_miles="sum(total_miles) OVER ()"))
+    platforms = trips.groupBy("platform_code").agg(
+        count_rows("trips"), F.avg("trip_miles").alias("avg_miles"), F.sum("trip_miles").alias("total_miles")
     )
+    # The window spans one row per platform.
+    return platforms.withColumn("month_miles", F.sum("total_miles").over(Window.partitionBy()))
 
 
 def toll_zone_list(crz_zones: DataFrame) -> DataFrame:
     """The zones that make up the toll zone, by name, for a person to check against a map."""
-    listed = crz_zones.where("in_crz").orderBy("zone")
-    return listed.selectExpr("zone_id", "zone", "borough", "pickups_2025", "CAST(fee_share AS DECIMAL(5, 3))")
+    tolled = crz_zones.where("in_crz").drop("in_crz")
+    return tolled.withColumn("fee_share", F.col("fee_share").cast("decimal(5, 3)")).orderBy("zone")

@@ -2,73 +2,86 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tollhouse.functions import named, percent
-from tollhouse.plans.gold import PLATFORM_SEGMENT, VALID_WAIT
-from tollhouse.plans.trips import IS_RIDE_HAIL
-from tollhouse.plans.zones import TOUCHES_ZONE
+from tollhouse.functions import count_rows, percent, summed
+from tollhouse.plans.gold import PLATFORM_SEGMENT, wait_percentiles
+from tollhouse.plans.trips import has_valid_wait, is_ride_hail, is_toll_era
+from tollhouse.plans.zones import touches_zone
 
-ALL_HOURS = "hour_scope = 'all_hours'"
-ERA_LABEL = "if(fee_era = 'toll', 'after', 'before')"
+ROLLUP_GRAINS = ("week", "month")
 
-# A KLL sketch of this size takes about 50 KB and misplaces a rank by about 0.15% of the waits at most.
-SKETCH_SIZE = 2048
+
+def era_label() -> Column:
+    return F.when(is_toll_era(), "after").otherwise("before")
 
 
 def before_after(wait_era: DataFrame) -> DataFrame:
     """Median and 90th percentile wait per platform, zone segment and era."""
-    return wait_era.where(ALL_HOURS).select(
+    return all_hours(wait_era).select(
         *PLATFORM_SEGMENT,
         "fee_era",
         "trips",
         "negative_waits_excluded",
-        *named(p50_wait_min="round(p50_wait_min, 2)", p90_wait_min="round(p90_wait_min, 2)"),
+        _rounded("p50_wait_min"),
+        _rounded("p90_wait_min"),
     )
 
 
 def by_hour(wait_era: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The 90th percentile wait by hour of day for trips that touch the toll zone, one series per platform and era."""
-    return wait_era.where(f"NOT {ALL_HOURS} AND {TOUCHES_ZONE}").select(
+    return wait_era.where((F.col("hour_scope") == "by_hour") & touches_zone()).select(
         *by,
         "pickup_hour",
         "platform_code",
         "platform",
         "fee_era",
-        *named(series=f"concat(platform, ' - ', {ERA_LABEL})", p90_wait_min="round(p90_wait_min, 2)"),
+        F.concat("platform", F.lit(" - "), era_label()).alias("series"),
+        _rounded("p90_wait_min"),
     )
 
 
-def excluded(wait_era: DataFrame) -> DataFrame:
-    """How many trips were left out of the percentiles because they were picked up before the request."""
-    totals = wait_era.where(ALL_HOURS).agg(
-        *named(negative_waits_excluded="sum(negative_waits_excluded)", trips="sum(trips)")
-    )
-    return totals.select("*", *named(pct=percent("negative_waits_excluded", "trips", 3)))
+def all_hours(wait_era: DataFrame) -> DataFrame:
+    """The rows of the era table in which every trip counts once."""
+    return wait_era.where(F.col("hour_scope") == "all_hours")
+
+
+def excluded(counts: DataFrame) -> DataFrame:
+    """How many trips were left out of the percentiles because they were picked up before the request.
+
+    ``counts`` has ``trips`` and ``negative_waits_excluded`` at any grain that counts each trip once.
+    """
+    totals = counts.agg(*summed("negative_waits_excluded", "trips"))
+    return totals.withColumn("pct", F.round(percent("negative_waits_excluded", "trips"), 3))
 
 
-def daily_sketches(segments: DataFrame) -> DataFrame:
-    """One mergeable summary of fixed size for the valid waits of each day, platform and zone segment."""
+def daily_histograms(segments: DataFrame) -> DataFrame:
+    """The summary of each day, platform and zone segment: how many ride-hail trips had each valid wait."""
     return (
-        segments.where(f"{IS_RIDE_HAIL} AND {VALID_WAIT}")
-        .groupBy("pickup_date", "platform_code", "crz_segment")
-        .agg(*named(valid_waits="count(*)", sketch=f"kll_sketch_agg_double(wait_min, {SKETCH_SIZE})"))
+        segments.where(is_ride_hail() & has_valid_wait())
+        .groupBy(F.col("pickup_date").alias("service_date"), "platform_code", "crz_segment", "wait_min")
+        .agg(count_rows("trips"))
     )
 
 
-def roll_up_sketches(sketches: DataFrame) -> DataFrame:
-    """Weekly and monthly percentiles from the daily summaries alone. Weeks start on Monday."""
-    grains = ", ".join(f"'{grain}', trunc(pickup_date, '{grain}')" for grain in ("week", "month"))
-    return (
-        sketches.selectExpr("*", f"stack(2, {grains}) AS (grain, period_start)")
-        .groupBy("grain", "period_start", "platform_code", "crz_segment")
-        .agg(*named(valid_waits="sum(valid_waits)", sketch=f"kll_merge_agg_double(sketch, {SKETCH_SIZE})"))
-        .select(
-            "*",
-            *named(
-                p50_wait_min="kll_sketch_get_quantile_double(sketch, 0.5D)",
-                p90_wait_min="kll_sketch_get_quantile_double(sketch, 0.9D)",
-            ),
-        )
-        .drop("sketch")
+def by_week_and_month(histograms: DataFrame) -> DataFrame:
+    """Exact weekly and monthly percentiles from daily histograms, without a trip being read. Weeks start on Monday."""
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), F.trunc("service_date", grain).alias("period_start"))
+        for grain in ROLLUP_GRAINS
+    ]
+    keys = ["grain", "period_start", "platform_code", "crz_segment"]
+    merged = (
+        histograms.where(has_valid_wait())
+        .select("*", F.inline(F.array(*periods)))
+        .groupBy(*keys, "wait_min")
+        .agg(*summed("trips"))
+    )
+    return wait_percentiles(merged, keys).select(
+        *keys, F.col("trips").alias("valid_waits"), "p50_wait_min", "p90_wait_min"
     )
+
+
+def _rounded(minutes: str) -> Column:
+    return F.round(minutes, 2).alias(minutes)

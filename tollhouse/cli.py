@@ -3,18 +3,19 @@
 A command exits with 1 when a quality gate, a rule or a health check fails, so that a scheduler can alert.
 """
 
-import argparse
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tollhouse.analysis.report import answers
+from tollhouse.analysis.report import answers, data_profiles
 from tollhouse.governance import entitlements, tags
+from tollhouse.governance.policies import session_user
 from tollhouse.governance.sql_access import open_gold
-from tollhouse.jobs import inventory, maintenance
+from tollhouse.jobs import inventory, maintenance, tuning
 from tollhouse.jobs.build import QualityGateFailed, run_build
 from tollhouse.jobs.dashboard import refresh_dashboard
 from tollhouse.jobs.dev_slice import ROWS_PER_FILE, land_slices
@@ -33,179 +34,212 @@ from tollhouse.sources.tables import MissingTable
 from tollhouse.streaming.live import refresh_live_tables
 from tollhouse.study import STUDY, DateRange
 
-Command = Callable[[Lakehouse, argparse.Namespace], None]
-
 EXPECTED_FAILURES = (QualityGateFailed, SlaBreach, RuleViolation, SchemaConflict, MissingTable, tags.TagRefused)
 SHOWN_ROWS = 200
 
 
-def setup(lake: Lakehouse, args: argparse.Namespace) -> None:
+def setup(lake: Lakehouse, args: Namespace) -> None:
     """Create whatever the environment lacks and load the zone list."""
-    print(run_setup(lake, args.user))
+    zones = run_setup(lake, args.user or session_user(lake.spark))
+    print(f"{zones.inserted_rows} zones loaded, {zones.distinct_ids} known")
 
 
-def build(lake: Lakehouse, args: argparse.Namespace) -> None:
+def build(lake: Lakehouse, args: Namespace) -> None:
     """Take newly landed trip files to a certified release."""
     run = run_build(lake, args.run_id, args.max_quarantine_pct)
     print(f"run {run.run_id}: {run.outcome}; {run.files_registered} files registered, months {run.periods}")
 
 
-def refresh(lake: Lakehouse, args: argparse.Namespace) -> None:
+def refresh(lake: Lakehouse, args: Namespace) -> None:
     """Bring every table up to date without certifying a release, as after a weather fetch."""
     refresh_lakehouse(lake, args.run_id)
-    _show(inventory.table_sizes(lake, inventory.published_tables(lake)))
+    _show(inventory.published_sizes(lake).orderBy("table_name"))
 
 
-def live(lake: Lakehouse, args: argparse.Namespace) -> None:
+def live(lake: Lakehouse, args: Namespace) -> None:
     """Update the live tables, and list the files whose quarantine rate is over the limit."""
     refresh_live_tables(lake)
     _show(lake.read("live_quarantine_rates").where("over_limit"))
 
 
-def release(lake: Lakehouse, args: argparse.Namespace) -> None:
+def release(lake: Lakehouse, args: Namespace) -> None:
     """Rebuild the release status from the release log."""
     _show(refresh_release_status(lake, args.source, args.target))
 
 
-def sla(lake: Lakehouse, args: argparse.Namespace) -> None:
+def sla(lake: Lakehouse, args: Namespace) -> None:
     """Fail if registered files have waited over two hours for a release."""
     print(check_sla(lake, args.at).state)
 
 
-def weather(lake: Lakehouse, args: argparse.Namespace) -> None:
+def weather(lake: Lakehouse, args: Namespace) -> None:
     """Land wide daily weather records as a new fetch of JSON documents."""
     records = Extract(lake.spark, args.source).read("weather_wide")
     print(land_fetch(lake, records, DateRange(args.start, args.end), args.fetched_at).path)
 
 
-def dev_slice(lake: Lakehouse, args: argparse.Namespace) -> None:
+def dev_slice(lake: Lakehouse, args: Namespace) -> None:
     """Land a small copy of each of this environment's trip files in another one."""
     target = Lakehouse(lake.spark, args.root, args.into)
     for service in SERVICES:
         land_slices(target, lake.landing.trips(service), service, args.rows)
 
 
-def dashboard(lake: Lakehouse, args: argparse.Namespace) -> None:
+def dashboard(lake: Lakehouse, args: Namespace) -> None:
     """Store the dashboard's data sets for each viewer."""
-    print(*refresh_dashboard(lake, args.readers))
+    _show(refresh_dashboard(lake, args.readers).orderBy("reader", "data_set"))
 
 
-def report(lake: Lakehouse, args: argparse.Namespace) -> None:
+def report(lake: Lakehouse, args: Namespace) -> None:
     """Answer the study's questions from the gold tables, as one reader may see them."""
-    for question, answer in answers(lake, args.reader).items():
-        print(question)
-        _show(answer)
+    _show_all(answers(lake, args.reader or session_user(lake.spark)))
+
+
+def profile(lake: Lakehouse, args: Namespace) -> None:
+    """Profile the raw, clean and quarantine tables."""
+    _show_all(data_profiles(lake))
 
 
-def sql(lake: Lakehouse, args: argparse.Namespace) -> None:
+def sql(lake: Lakehouse, args: Namespace) -> None:
     """Run a SQL statement on the gold tables, as one reader may see them."""
-    open_gold(lake, args.reader)
+    open_gold(lake, args.reader or session_user(lake.spark))
     expose_release_status(lake)
     _show(lake.spark.sql(args.statement))
 
 
-def entitle(lake: Lakehouse, args: argparse.Namespace) -> None:
+def entitle(lake: Lakehouse, args: Namespace) -> None:
     """Add an entitlement, or with --update set all those a user has."""
     edit = entitlements.set_access if args.update else entitlements.add_entitlement
     edit(lake.table("entitlements"), args.user, args.scope, args.pay)
 
 
-def apply_changes(lake: Lakehouse, args: argparse.Namespace) -> None:
+def apply_changes(lake: Lakehouse, args: Namespace) -> None:
     """Apply the entitlement changes that have arrived since the last run."""
     entitlements.follow_changes(lake, Extract(lake.spark, args.source).stream("entitlement_changes"))
 
 
-def tag(lake: Lakehouse, args: argparse.Namespace) -> None:
+def tag(lake: Lakehouse, args: Namespace) -> None:
     """Tag a column, then list the tags of all gold tables."""
     tags.set_tag(lake, args.table, args.column, tags.Tag(args.name, args.value))
     _show(tags.list_tags(lake, lake.table_names("gold_*")))
 
 
-def compact(lake: Lakehouse, args: argparse.Namespace) -> None:
+def compact(lake: Lakehouse, args: Namespace) -> None:
     """Rewrite a fragmented table, and list the folders that its current version no longer uses."""
     table = lake.table(args.table)
     maintenance.compact(table)
     _show(maintenance.file_summary(table))
-    for folder in table.superseded_folders():
+    for folder in table.unused_folders():
         print(folder.path)
 
 
+def tune(lake: Lakehouse, args: Namespace) -> None:
+    """Time typical reads of the trips under different shuffle widths, split sizes and join strategies."""
+    for timing in tuning.run_trials(lake, args.shuffle_partitions, args.split_sizes):
+        print(f"{timing.question}, {timing.choice}: {timing.seconds:.2f} s")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _show_all(results: Mapping[str, DataFrame]) -> None:
+    for title, rows in results.items():
+        print(title)
+        _show(rows)
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tollhouse", description="Jobs of the trip lakehouse.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tollhouse", description="Jobs of the trip lakehouse.")
     parser.add_argument("--root", required=True, help="folder or URI that holds all environments")
     parser.add_argument("--env", default="dev", help="the environment to work in (default: dev)")
     parser.add_argument("--extract", help="folder of Parquet tables that count as landed; the same in every run")
-    commands = parser.add_subparsers(required=True, metavar="command")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+
+    def add_command(job: Callable[[Lakehouse, Namespace], None]) -> ArgumentParser:
+        command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.set_defaults(job=job)
+        return command
+
+    _add_load_commands(add_command)
+    _add_read_commands(add_command)
+    _add_admin_commands(add_command)
+    return parser
+
+
+def _add_load_commands(add_command: Callable[..., ArgumentParser]) -> None:
     now = datetime.now(UTC)
+    run_id = {"default": f"{now:%Y%m%dT%H%M%S%fZ}", "help": "a new id for every run (default: the time)"}
+
+    command = add_command(setup)
+    command.add_argument("--user", help="gets full access if they have no entitlement (default: the session's user)")
 
-    def add(command: Command, with_run_id: bool = False) -> Callable[..., object]:
-        options = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
-        options.set_defaults(command=command)
-        if with_run_id:
-            options.add_argument("--run-id", default=f"{now:%Y%m%dT%H%M%S%fZ}", help="a new id for every run")
-        return options.add_argument
+    command = add_command(build)
+    command.add_argument("--run-id", **run_id)
+    command.add_argument("--max-quarantine-pct", type=float, default=MAX_QUARANTINE_PCT)
 
-    option = add(setup)
-    option("--user", required=True, help="gets full access if they have no entitlement yet")
+    command = add_command(refresh)
+    command.add_argument("--run-id", **run_id)
 
-    option = add(build, with_run_id=True)
-    option("--max-quarantine-pct", type=float, default=MAX_QUARANTINE_PCT)
+    add_command(live)
 
-    add(refresh, with_run_id=True)
-    add(live)
+    command = add_command(release)
+    command.add_argument("--source", default="release_log")
+    command.add_argument("--target", default="release_status")
 
-    option = add(release)
-    option("--source", default="release_log")
-    option("--target", default="release_status")
+    command = add_command(sla)
+    command.add_argument("--at", type=_instant, default=now, help="ISO time, UTC unless stated (default: now)")
 
-    option = add(sla)
-    option("--at", type=_instant, default=now, help="ISO time, UTC unless it says otherwise (default: now)")
+    command = add_command(weather)
+    command.add_argument("source", help="folder that holds weather_wide.parquet")
+    command.add_argument("--start", type=date.fromisoformat, default=STUDY.window.first)
+    command.add_argument("--end", type=date.fromisoformat, default=STUDY.window.last)
+    command.add_argument("--fetched-at", type=_instant, default=now)
 
-    option = add(weather)
-    option("source", help="folder that holds weather_wide.parquet")
-    option("--start", type=date.fromisoformat, default=STUDY.window.first)
-    option("--end", type=date.fromisoformat, default=STUDY.window.last)
-    option("--fetched-at", type=_instant, default=now)
+    command = add_command(dev_slice)
+    command.add_argument("--into", required=True, help="the environment that receives the slices")
+    command.add_argument("--rows", type=int, default=ROWS_PER_FILE, help="rows per file")
 
-    option = add(dev_slice)
-    option("--into", required=True, help="the environment that receives the slices")
-    option("--rows", type=int, default=ROWS_PER_FILE, help="rows per file")
 
-    option = add(dashboard)
-    option("readers", nargs="+")
+def _add_read_commands(add_command: Callable[..., ArgumentParser]) -> None:
+    command = add_command(dashboard)
+    command.add_argument("readers", nargs="+")
 
-    option = add(report)
-    option("--reader", required=True)
+    command = add_command(report)
+    command.add_argument("--reader", help="default: the session's user")
 
-    option = add(sql)
-    option("--reader", required=True)
-    option("statement")
+    add_command(profile)
 
-    option = add(entitle)
-    option("user")
-    option("scope", help="a platform code, or * for all")
-    option("--pay", action="store_true", help="the user may see driver pay")
-    option("--update", action="store_true")
+    command = add_command(sql)
+    command.add_argument("--reader", help="default: the session's user")
+    command.add_argument("statement")
 
-    option = add(apply_changes)
-    option("source", help="folder that holds entitlement_changes.parquet")
 
-    option = add(tag)
+def _add_admin_commands(add_command: Callable[..., ArgumentParser]) -> None:
+    command = add_command(entitle)
+    command.add_argument("user")
+    command.add_argument("scope", help="a platform code, or * for all")
+    command.add_argument("--pay", action="store_true", help="the user may see driver pay")
+    command.add_argument("--update", action="store_true")
+
+    command = add_command(apply_changes)
+    command.add_argument("source", help="folder that holds entitlement_changes.parquet")
+
+    command = add_command(tag)
     for name in ("table", "column", "name", "value"):
-        option(name)
+        command.add_argument(name)
 
-    option = add(compact)
-    option("table")
-    return parser
+    command = add_command(compact)
+    command.add_argument("table")
+
+    command = add_command(tune)
+    command.add_argument("--shuffle-partitions", nargs="+", default=tuning.SHUFFLE_PARTITIONS)
+    command.add_argument("--split-sizes", nargs="+", default=tuning.SPLIT_SIZES)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -214,7 +248,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tollhouse").setLevel(logging.INFO)
     try:
-        args.command(Lakehouse(spark or start_session(), args.root, args.env, args.extract), args)
+        args.job(Lakehouse(spark or start_session(), args.root, args.env, args.extract), args)
     except EXPECTED_FAILURES as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -1,23 +1,28 @@
-"""Reusable expressions. Each function takes and returns Spark SQL text, so they nest freely.
+"""Reusable column expressions. All are built from Spark's own functions, so they run in generated code."""
 
-Only column names and typed settings go into that text. Free-form values, such as user names and run
-ids, always enter a plan as literals.
-"""
-
-from tollhouse.functions.clock import elapsed_seconds, month_of, year_windows
-from tollhouse.functions.columns import named
+from tollhouse.functions.aggregates import count_rows, max_if, sum_if, summed
+from tollhouse.functions.columns import ColumnOrName, aliased, as_column, present
+from tollhouse.functions.dates import elapsed_seconds, month_of, year_windows
 from tollhouse.functions.ratios import change_in_mean, money_ratio, percent, share
-from tollhouse.functions.text import strict_date, strict_number
+from tollhouse.functions.text import strict_date, strict_number, without_prefix
 
 __all__ = [
+    "ColumnOrName",
+    "aliased",
+    "as_column",
     "change_in_mean",
+    "count_rows",
     "elapsed_seconds",
+    "max_if",
     "money_ratio",
     "month_of",
-    "named",
     "percent",
+    "present",
     "share",
     "strict_date",
     "strict_number",
+    "sum_if",
+    "summed",
+    "without_prefix",
     "year_windows",
 ]

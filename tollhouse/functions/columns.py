@@ -1,9 +1,22 @@
-"""From SQL text to named columns."""
+"""Naming and listing columns."""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ColumnOrName = Column | str
+
+
+def as_column(column: ColumnOrName) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key as its name, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
 
-def named(**expressions: str) -> list[Column]:
-    """Columns for ``select`` or ``agg``, written as ``name="SQL expression"``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def present(values: Iterable[Column]) -> Column:
+    """An array of those values that aren't null, in the given order."""
+    return F.array_compact(F.array(*values))

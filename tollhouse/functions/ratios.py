@@ -4,28 +4,34 @@ Each ratio of counts is a single division of whole numbers. An exact half theref
 half, and rounds away from zero as it would on paper.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tollhouse.functions.columns import ColumnOrName, as_column
+
 # Amounts that cancel, such as fares and their refunds, leave less than this in a sum of doubles.
 ROUNDING_RESIDUE = 1e-9
 
 
-def percent(part: str, whole: str, digits: int | None = None) -> str:
-    """``part`` as a percentage of ``whole``, rounded if ``digits`` is given."""
-    exact = f"try_divide(100D * ({part}), {whole})"
-    return exact if digits is None else f"round({exact}, {digits})"
+def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """``part`` as a percentage of ``whole``, unrounded."""
+    return F.try_divide(as_column(part) * 100.0, whole)
 
 
-def share(part: str, whole: str) -> str:
+def share(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``part`` as a fraction of ``whole``, rounded half up to a decimal of five places."""
-    return f"CAST(try_divide({part}, {whole}) AS DECIMAL(6, 5))"
+    return F.try_divide(part, whole).cast("decimal(6, 5)")
 
 
-def change_in_mean(total_before: str, count_before: str, total_after: str, count_after: str) -> str:
+def change_in_mean(
+    total_before: ColumnOrName, count_before: ColumnOrName, total_after: ColumnOrName, count_after: ColumnOrName
+) -> Column:
     """By how many percent one mean differs from an earlier one, each given as a total and a count."""
-    return percent(
-        f"{total_after} * {count_before} - {total_before} * {count_after}", f"{total_before} * {count_after}"
-    )
+    before = as_column(total_before) * as_column(count_after)
+    after = as_column(total_after) * as_column(count_before)
+    return percent(after - before, before)
 
 
-def money_ratio(amount: str, base: str) -> str:
+def money_ratio(amount: ColumnOrName, base: ColumnOrName) -> Column:
     """One sum of money over another; null if the second adds up to nothing."""
-    return f"CASE WHEN abs({base}) > {ROUNDING_RESIDUE} THEN {amount} / {base} END"
+    return F.when(F.abs(base) > ROUNDING_RESIDUE, F.try_divide(amount, base))

@@ -1,14 +1,27 @@
 """Strict parsers for text cells. Spark's casts also take 'NaN', '1e3' or '2024-1-5 noon'; these don't."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tollhouse.functions.columns import ColumnOrName, as_column
+
 DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 NUMBER_PATTERN = r"\A *[+-]?[0-9]+(\.[0-9]+)? *\z"
 
 
-def strict_date(text: str) -> str:
+def strict_date(text: ColumnOrName) -> Column:
     """The date if the text is exactly a valid 'yyyy-MM-dd', else null."""
-    return f"CASE WHEN {text} RLIKE r'{DATE_PATTERN}' THEN try_cast({text} AS DATE) END"
+    text = as_column(text)
+    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
-def strict_number(text: str) -> str:
+def strict_number(text: ColumnOrName) -> Column:
     """The number if the text is a plain decimal, possibly signed or padded with spaces, else null."""
-    return f"CASE WHEN {text} RLIKE r'{NUMBER_PATTERN}' THEN try_cast({text} AS DOUBLE) END"
+    text = as_column(text)
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+
+
+def without_prefix(text: ColumnOrName, prefix: str) -> Column:
+    """The text without one leading ``prefix``, if it has one. Case matters."""
+    text = as_column(text)
+    return F.when(text.startswith(prefix), F.substr(text, F.lit(len(prefix) + 1))).otherwise(text)

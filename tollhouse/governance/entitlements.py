@@ -7,42 +7,41 @@ user, so no task ever has to hold or sort all changes of a busy user.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
 from tollhouse.governance.policies import ALL_SCOPES
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import one_row
+from tollhouse.operators.frames import literal_rows
+from tollhouse.sources.schemas import OPERATIONS
 from tollhouse.sources.tables import Table
-from tollhouse.streaming.batches import Progress, fold_into, has_absorbed
+from tollhouse.streaming.batches import apply_new_batches, has_batch
 
 ACCESS = ["scope_value", "can_see_sensitive"]
-FULL_ACCESS = {"scope_value": f"'{ALL_SCOPES}'", "can_see_sensitive": "true"}
-POSITION = "struct(changed_at, change_id)"
 
 
 def add_entitlement(table: Table, user: str, scope: str, can_see_sensitive: bool) -> None:
     """Add one row, whatever the user holds already."""
-    table.append(one_row(table.spark, user_email=user, scope_value=scope, can_see_sensitive=can_see_sensitive))
+    table.append(literal_rows(table.spark, [(user, scope, can_see_sensitive)], OPERATIONS["entitlements"]))
 
 
 def set_access(table: Table, user: str, scope: str, can_see_sensitive: bool) -> None:
     """Set all of one user's existing rows. A user without rows gets none."""
     theirs = F.col("user_email") == user
-    values = dict(zip(ACCESS, (scope, can_see_sensitive), strict=True))
-    table.replace(
-        table.read().withColumns({name: F.when(theirs, new).otherwise(F.col(name)) for name, new in values.items()})
-    )
+    values = zip(ACCESS, (scope, can_see_sensitive), strict=True)
+    table.replace(table.read().withColumns({name: F.when(theirs, new).otherwise(F.col(name)) for name, new in values}))
 
 
-def grant_if_absent(table: Table, users: DataFrame) -> None:
-    """Give full access to each ``user_email`` that has no row. Narrow access is never widened."""
-    absent = users.select("user_email").dropna().subtract(table.read().select("user_email"))
-    if not absent.isEmpty():
-        table.append(absent.select("user_email", *named(**FULL_ACCESS)))
+def grant_if_absent(table: Table, users: DataFrame) -> DataFrame:
+    """Give full access to each ``user_email`` that has no row, and return the added rows. No access is widened."""
+    absent = _with_full_access(users.select("user_email").dropna().subtract(table.read().select("user_email")))
+    return absent if absent.isEmpty() else table.append(absent)
 
 
 def apply_updates(table: Table, changes: DataFrame) -> None:
     """Set each user's rows to the latest of their 'update' changes, all at once for readers."""
-    table.replace(replay(table.read(), changes.where("change_kind = 'update'")))
+    table.replace(replay(table.read(), of_kind(changes, "update")))
+
+
+def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
+    return changes.where(F.col("change_kind").isin(*kinds))
 
 
 def replay(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
@@ -52,26 +51,27 @@ def replay(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
     first of their changes that could add any, and each row ends up with the user's last update if that
     came after the row was added.
     """
-    changes = changes.where("user_email IS NOT NULL").select("*", *named(position=POSITION))
-    inserted = changes.where("change_kind = 'insert'").select("user_email", *ACCESS, "position")
-    ensured = (
-        changes.where("change_kind IN ('ensure', 'insert')")
+    changes = changes.where(F.isnotnull("user_email")).withColumn("position", F.struct("changed_at", "change_id"))
+    inserted = of_kind(changes, "insert").select("user_email", "position", *ACCESS)
+    ensured = _with_full_access(
+        of_kind(changes, "ensure", "insert")
         .groupBy("user_email")
-        .agg(*named(earliest="min(struct(position, change_kind))"))
-        .where("earliest.change_kind = 'ensure'")
+        .agg(F.min(F.struct("position", "change_kind")).alias("first"))
+        .where(F.col("first.change_kind") == "ensure")
         .join(entitlements.select("user_email").distinct(), "user_email", "left_anti")
-        .select("user_email", *named(**FULL_ACCESS), "earliest.position")
+        .select("user_email", "first.position")
     )
     last_updates = (
-        changes.where("change_kind = 'update'")
-        .groupBy("user_email")
-        .agg(*named(latest=f"max(struct(position, {', '.join(ACCESS)}))"))
+        of_kind(changes, "update").groupBy("user_email").agg(F.max(F.struct("position", *ACCESS)).alias("last_update"))
     )
-    updated = "latest IS NOT NULL AND (position IS NULL OR latest.position > position)"
+
+    came_later = F.isnull("position") | (F.col("last_update.position") > F.col("position"))
+    is_updated = F.isnotnull("last_update") & came_later
+    access = [F.when(is_updated, F.col(f"last_update.{name}")).otherwise(F.col(name)).alias(name) for name in ACCESS]
     return (
         entitlements.unionByName(inserted.unionByName(ensured), allowMissingColumns=True)
         .join(last_updates, "user_email", "left")
-        .select("user_email", *named(**{name: f"if({updated}, latest.{name}, {name})" for name in ACCESS}))
+        .select("user_email", *access)
     )
 
 
@@ -79,17 +79,27 @@ def follow_changes(lake: Lakehouse, changes: DataFrame) -> None:
     """Keep ``entitlements`` current from a stream of changes.
 
     A change may arrive after later ones, so all are logged, and the users that a batch names are worked
-    out again from the entitlements as they were when the stream began. Other users' rows stay as they are.
+    out again from a baseline and the log. Other users' rows stay as they are. The baseline is the table as
+    the stream first found it, and is taken anew after any direct edit, so that a replay never undoes one.
     """
-    table, origin, log = (lake.table(name) for name in ("entitlements", "entitlements_origin", "entitlement_log"))
-    if not origin.exists():
-        origin.replace(table.read())
+    table = lake.table("entitlements")
+    baseline, change_log = lake.table("entitlements_baseline"), lake.table("entitlement_change_log")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        current = table.version()
+        if current.properties.get("streamed_version") != current.number:
+            baseline.replace(table.read(), first_batch=batch_id)
+        if not has_batch(change_log, batch_id):
+            change_log.append(batch.withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
 
-    def absorb(batch: DataFrame, progress: Progress) -> None:
-        if not has_absorbed(log, progress["last_batch"]):
-            log.append(batch, **progress)
+        logged = change_log.read().where(F.col("batch_id") >= baseline.get_property("first_batch"))
         users = batch.select("user_email").distinct()
-        theirs = replay(*[stored.read().join(users, "user_email", "left_semi") for stored in (origin, log)])
-        table.replace(table.read().join(users, "user_email", "left_anti").unionByName(theirs), **progress)
+        replayed = replay(*[rows.join(users, "user_email", "left_semi") for rows in (baseline.read(), logged)])
+        untouched = table.read().join(users, "user_email", "left_anti")
+        table.replace(untouched.unionByName(replayed), last_batch=batch_id, streamed_version=current.number + 1)
+
+    apply_new_batches(changes, table, apply)
+
 
-    fold_into(table, changes, absorb)
+def _with_full_access(users: DataFrame) -> DataFrame:
+    return users.withColumns({"scope_value": F.lit(ALL_SCOPES), "can_see_sensitive": F.lit(True)})

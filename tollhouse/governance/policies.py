@@ -2,65 +2,65 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
-from tollhouse.governance.tags import FINANCIAL, OWN_RULES, PARTNER, tags_of
+from tollhouse.functions import count_rows, sum_if, summed
+from tollhouse.governance.tags import FINANCIAL, PARTNER, governed_columns
 from tollhouse.lakehouse import Lakehouse
+from tollhouse.operators.joins import broadcast_if_small
 
 ALL_SCOPES = "*"
 
 
-def read_as(lake: Lakehouse, table: str, reader: str) -> DataFrame:
-    """A table as one reader may see it."""
-    return read_for(lake, table, [reader]).drop("reader")
+class Audience:
+    """Some readers, with their entitlements as they are when the audience is formed.
 
+    A reader sees a row if they are entitled to all scopes, or to the row's value in each scope column.
+    They see a masked column if any of their entitlements, whatever its scope, allows sensitive values.
+    Addresses and scopes are compared exactly, and a reader without entitlements sees no scoped row.
+    """
 
-def read_for(lake: Lakehouse, table: str, readers: Sequence[str]) -> DataFrame:
-    """A table once per reader, as each may see it, with the reader's address as the first column.
+    def __init__(self, lake: Lakehouse, readers: Sequence[str]) -> None:
+        self.lake = lake
+        self.readers = list(dict.fromkeys(readers))
+        held = lake.read("entitlements").where(F.col("user_email").isin(self.readers))
+        self._grants = broadcast_if_small(held.distinct(), bounded_by=held)
 
-    Governed columns are found by their tags, so a new table is covered as soon as it is tagged.
-    """
-    rules = [*OWN_RULES.get(table, {}).items(), *tags_of(lake, table)]
-    return govern(
-        lake.read(table),
-        lake.read("entitlements"),
-        readers,
-        scoped=[column for column, tag in rules if tag == PARTNER],
-        masked=[column for column, tag in rules if tag == FINANCIAL],
-    )
+    def read(self, table: str) -> DataFrame:
+        """A table once per reader, as each may see it, with their address as the first column, ``reader``.
 
+        Governed columns are found by their tags, so a new table is covered as soon as it is tagged.
+        """
+        governed = governed_columns(self.lake, table)
+        return self.govern(self.lake.read(table), scoped=governed[PARTNER], masked=governed[FINANCIAL])
 
-def govern(
-    rows: DataFrame, entitlements: DataFrame, readers: Sequence[str], scoped: Collection[str], masked: Collection[str]
-) -> DataFrame:
-    """Filter and mask rows for each reader.
+    def govern(self, rows: DataFrame, scoped: Collection[str], masked: Collection[str]) -> DataFrame:
+        """As ``read``, for any rows. A governed column that is missing is an error, never a reason to show more."""
+        missing = {*scoped, *masked} - set(rows.columns)
+        if missing:
+            raise ValueError(f"governed columns are missing from the table: {sorted(missing)}")
 
-    A row is visible if the reader is entitled to all scopes, or to its value in each ``scoped`` column.
-    ``masked`` columns are null unless one of the reader's entitlements allows sensitive values.
-    """
-    missing = {*scoped, *masked} - set(rows.columns)
-    if missing:
-        raise ValueError(f"governed columns are missing from the table: {sorted(missing)}")
-    readers = list(dict.fromkeys(readers))
-    held = entitlements.where(F.col("user_email").isin(readers))
-    seen = rows.withColumn("reader", F.explode(F.lit(readers).cast("array<string>")))
-    if scoped or masked:
-        # At most one row per reader named in the call.
-        seen = seen.join(F.broadcast(user_rights(held).withColumnRenamed("user_email", "reader")), "reader", "left")
-    for column in scoped:
-        granted = held.select("user_email", "scope_value", F.lit(True)).distinct().toDF("reader", column, "granted")
-        seen = seen.join(granted, ["reader", column], "left").where("sees_all OR granted").drop("granted")
-    shown = [f"if(sees_pay, `{name}`, NULL) AS `{name}`" if name in masked else f"`{name}`" for name in rows.columns]
-    return seen.selectExpr("reader", *shown)
-
-
-def user_rights(entitlements: DataFrame) -> DataFrame:
-    """One row per user: whether any of their entitlements opens all scopes, and whether any opens pay."""
-    return entitlements.groupBy("user_email").agg(
-        *named(sees_all=f"bool_or(scope_value <=> '{ALL_SCOPES}')", sees_pay="bool_or(can_see_sensitive <=> true)")
-    )
+        grants = self._grants.toDF("_user", "_scope", "_unmasked")
+        is_own = F.col("_user") == F.col("reader")
+        seen = rows.select(F.explode(F.lit(self.readers).cast("array<string>")).alias("reader"), "*")
+        for column in scoped:
+            seen = seen.join(grants, is_own & F.col("_scope").isin(ALL_SCOPES, F.col(column)), "left_semi")
+        if masked:
+            # At most one row per reader, which bounds the broadcast.
+            unmasked = F.broadcast(grants.where("_unmasked").select("_user", "_unmasked").distinct())
+            masks = {column: F.when(F.col("_unmasked"), F.col(column)) for column in masked}
+            seen = seen.join(unmasked, is_own, "left").withColumns(masks).drop("_user", "_unmasked")
+        return seen
+
+
+def read_as(lake: Lakehouse, table: str, reader: str | None = None) -> DataFrame:
+    """A table as one reader may see it; by default, the user who runs the session."""
+    return Audience(lake, [session_user(lake.spark) if reader is None else reader]).read(table).drop("reader")
+
+
+def session_user(spark: SparkSession) -> str:
+    return spark.range(1, numPartitions=1).select(F.session_user()).first()[0]
 
 
 def audit_access(daily_segment: DataFrame, entitlements: DataFrame) -> DataFrame:
@@ -68,29 +68,30 @@ def audit_access(daily_segment: DataFrame, entitlements: DataFrame) -> DataFrame
 
     The table is totalled per scope first, so the work grows with users plus rows, not with their product.
     """
-    code_or_all = f"if(grouping(platform_code) = 1, '{ALL_SCOPES}', nullif(platform_code, '{ALL_SCOPES}'))"
+    # The grand total stands under '*'. A platform code that happens to be '*' must not pass for it.
+    scope = F.when(F.grouping("platform_code") == 1, ALL_SCOPES).otherwise(F.nullif("platform_code", F.lit(ALL_SCOPES)))
     per_scope = daily_segment.rollup("platform_code").agg(
-        *named(scope_value=code_or_all, gold_rows="count(*)", trips="sum(trips)", pay="sum(total_driver_pay)")
+        scope.alias("scope_value"), count_rows("gold_rows"), *summed("trips", "total_driver_pay")
     )
-    held = (
-        entitlements.where("user_email IS NOT NULL")
+    scopes_held = (
+        entitlements.where(F.isnotnull("user_email"))
         .groupBy("user_email", "scope_value")
-        .agg(*named(opens_all=f"scope_value <=> '{ALL_SCOPES}'", opens_pay="bool_or(can_see_sensitive <=> true)"))
+        .agg(F.bool_or(F.col("can_see_sensitive").eqNullSafe(True)).alias("opens_pay"))
     )
+    opens_all = F.col("scope_value").eqNullSafe(ALL_SCOPES)
+    sees_all, sees_pay = F.bool_or(opens_all), F.bool_or("opens_pay")
 
-    def visible(measure: str) -> str:
-        return f"if(bool_or(opens_all), sum({measure}) FILTER (WHERE opens_all), sum({measure}))"
+    def visible(measure: str) -> Column:
+        return F.when(sees_all, sum_if(measure, opens_all)).otherwise(F.sum(measure))
 
     return (
-        held.join(per_scope, "scope_value", "left")
+        scopes_held.join(per_scope, "scope_value", "left")
         .groupBy("user_email")
         .agg(
-            *named(
-                sees_all="bool_or(opens_all)",
-                sees_pay="bool_or(opens_pay)",
-                visible_rows=f"coalesce({visible('gold_rows')}, 0)",
-                visible_trips=f"coalesce({visible('trips')}, 0)",
-                visible_driver_pay=f"if(bool_or(opens_pay), {visible('pay')}, NULL)",
-            )
+            sees_all.alias("sees_all"),
+            sees_pay.alias("sees_pay"),
+            F.zeroifnull(visible("gold_rows")).alias("visible_rows"),
+            F.zeroifnull(visible("trips")).alias("visible_trips"),
+            F.when(sees_pay, visible("total_driver_pay")).alias("visible_driver_pay"),
         )
     )

@@ -2,20 +2,20 @@
 
 from collections.abc import Sequence
 from contextlib import suppress
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
+from tollhouse.functions import count_rows, summed
 from tollhouse.governance import entitlements, tags
-from tollhouse.governance.policies import audit_access, read_for
-from tollhouse.jobs.gold import publish_gold
+from tollhouse.governance.policies import Audience, audit_access
+from tollhouse.governance.sql_access import define_access_functions
+from tollhouse.jobs.gold import publish_gold, roll_up
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
 from tollhouse.plans import gold
 from tollhouse.plans.views import Views
-from tollhouse.session import run_together
+from tollhouse.session import run_concurrently
 
 # One reader of each kind: full access, one platform without pay, two platforms with pay, and no access.
 READERS = ("owner@lake.example", "analyst@lake.example", "both@lake.example", "nobody@lake.example")
@@ -24,12 +24,10 @@ READERS = ("owner@lake.example", "analyst@lake.example", "both@lake.example", "n
 def governed_lakehouse(spark: SparkSession, data_dir: str, *tables: str) -> Lakehouse:
     """A temporary lakehouse with the named gold tables, the standard tags and a copy of the entitlements."""
     lake = Lakehouse.temporary(spark, data_dir)
-    run_together(
+    run_concurrently(
         spark,
-        [
-            lambda: publish_gold(lake, Views(spark, data_dir).segments, tables),
-            partial(lake.restore, "entitlements"),
-        ],
+        lambda: publish_gold(lake, Views(spark, data_dir).segments, tables),
+        lambda: lake.restore("entitlements"),
     )
     tags.apply_standard_tags(lake)
     return lake
@@ -37,33 +35,53 @@ def governed_lakehouse(spark: SparkSession, data_dir: str, *tables: str) -> Lake
 
 def governed_platform_daily(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """The daily platform figures as each reader sees them."""
-    return read_for(governed_lakehouse(spark, data_dir, "gold_platform_daily"), "gold_platform_daily", readers)
+    return governed_table(spark, data_dir, "gold_platform_daily", readers)
+
+
+def governed_table(spark: SparkSession, data_dir: str, table: str, readers: Sequence[str]) -> DataFrame:
+    """One gold table, stored whole and then read under each reader's entitlements."""
+    return Audience(governed_lakehouse(spark, data_dir, table), readers).read(table)
 
 
 def tag_policy_daily_segment(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """Trips and driver pay per platform, from the rows and values that each reader may see."""
-    seen = read_for(governed_lakehouse(spark, data_dir, "gold_daily_segment"), "gold_daily_segment", readers)
-    return seen.groupBy("reader", "platform_code").agg(*named(trips="sum(trips)", driver_pay="sum(total_driver_pay)"))
+    seen = governed_table(spark, data_dir, "gold_daily_segment", readers)
+    return seen.groupBy("reader", "platform_code").agg(*summed("trips"), F.sum("total_driver_pay").alias("driver_pay"))
 
 
 def tag_policy_fee_summary(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """Trips, pay and the highest driver share per platform and era, as each reader may see them."""
-    seen = read_for(governed_lakehouse(spark, data_dir, "gold_fee_summary"), "gold_fee_summary", readers)
+    seen = governed_table(spark, data_dir, "gold_fee_summary", readers)
     return seen.groupBy("reader", "platform_code", "fee_era").agg(
-        *named(trips="sum(trips)", driver_pay="sum(total_driver_pay)", max_share="max(avg_driver_share)")
+        *summed("trips"), F.sum("total_driver_pay").alias("driver_pay"), F.max("avg_driver_share").alias("max_share")
     )
 
 
 def tag_policy_wait_tables(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """How much of both wait tables each reader sees through the one tag-driven row filter."""
     tables = ("gold_wait_times", "gold_wait_era")
-    lake = governed_lakehouse(spark, data_dir, *tables)
+    audience = Audience(governed_lakehouse(spark, data_dir, *tables), readers)
     seen = union_all(
-        read_for(lake, table, readers).select("reader", F.lit(table).alias("table_name"), "platform_code", "trips")
+        audience.read(table).select("reader", F.lit(table).alias("table_name"), "platform_code", "trips")
         for table in tables
     )
-    return seen.groupBy("reader", "table_name", "platform_code").agg(
-        *named(rows_visible="count(*)", trips="sum(trips)")
+    return seen.groupBy("reader", "table_name", "platform_code").agg(count_rows("rows_visible"), *summed("trips"))
+
+
+def sql_policy_platform_totals(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
+    """Trips and pay per platform and era, an untagged result that the SQL access functions govern for each reader."""
+    lake, views = _with_entitlements(spark, data_dir), Views(spark, data_dir)
+    define_access_functions(lake)
+    totals = (
+        views.trips_within(lake.study.window)
+        .groupBy("platform_code", "fee_era")
+        .agg(count_rows("trips"), F.sum("driver_pay").alias("pay"))
+        .withColumn("reader", F.explode(F.lit(list(readers))))
+    )
+    return spark.sql(
+        f"""SELECT reader, platform_code, fee_era, trips, {lake.environment}_mask_pay(reader, pay) AS driver_pay
+        FROM {{totals}} WHERE {lake.environment}_may_see(reader, platform_code)""",
+        totals=totals,
     )
 
 
@@ -71,12 +89,11 @@ def column_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tags on the gold tables after a refresh. One on a column with a mask of its own is refused."""
     tables = [*tags.STANDARD_TAGS, *tags.OWN_RULES]
     lake = Lakehouse.temporary(spark)
-    segments = Views(spark, data_dir).stored_segments()
-    publish_gold(lake, segments, tables)
+    publish_gold(lake, Views(spark, data_dir).stored_segments(), tables)
     tags.apply_standard_tags(lake)
     with suppress(tags.TagRefused):
         tags.set_tag(lake, "gold_platform_daily", "total_driver_pay", tags.FINANCIAL)
-    publish_gold(lake, segments, tables)
+    roll_up(lake, tables)
     return tags.list_tags(lake, tables)
 
 
@@ -89,11 +106,9 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def entitlement_grant_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entitlements after the pending 'ensure' changes, with the added rows marked."""
     lake = _with_entitlements(spark, data_dir)
-    before = lake.read("entitlements")
-    requests = lake.extract.read("entitlement_changes").where("change_kind = 'ensure'")
-    entitlements.grant_if_absent(lake.table("entitlements"), requests)
-    after = _flag_users(lake.read("entitlements"), before, "known")
-    return after.select(*before.columns, *named(inserted="user_email IS NOT NULL AND NOT known"))
+    requests = entitlements.of_kind(lake.extract.read("entitlement_changes"), "ensure")
+    added = entitlements.grant_if_absent(lake.table("entitlements"), requests)
+    return _mark_users(lake.read("entitlements"), added, "inserted")
 
 
 def entitlement_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +116,7 @@ def entitlement_update(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _with_entitlements(spark, data_dir)
     changes = lake.extract.read("entitlement_changes")
     entitlements.apply_updates(lake.table("entitlements"), changes)
-    return _flag_users(lake.read("entitlements"), changes.where("change_kind = 'update'"), "updated")
+    return _mark_users(lake.read("entitlements"), entitlements.of_kind(changes, "update"), "updated")
 
 
 def stream_entitlement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +132,6 @@ def _with_entitlements(spark: SparkSession, data_dir: str) -> Lakehouse:
     return lake
 
 
-def _flag_users(rows: DataFrame, among: DataFrame, flag: str) -> DataFrame:
-    users = among.select("user_email", F.lit(True).alias(flag)).distinct()
-    return rows.join(users, "user_email", "left").fillna(False, flag)
+def _mark_users(rows: DataFrame, among: DataFrame, mark: str) -> DataFrame:
+    users = among.select("user_email", F.lit(True).alias(mark)).distinct()
+    return rows.join(users, "user_email", "left").fillna(False, mark)

@@ -1,14 +1,24 @@
 """The gold tables and their access rules for people who write SQL."""
 
-from tollhouse.governance.policies import ALL_SCOPES, read_as
+from tollhouse.governance.policies import ALL_SCOPES, Audience
 from tollhouse.lakehouse import Lakehouse
 
+# Each subquery is correlated by equalities alone, so Spark runs it as a hash join.
+ROW_FILTER = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {environment}_may_see(reader STRING, scope STRING) RETURNS BOOLEAN
+    RETURN (SELECT count(*) > 0 FROM {entitlements} WHERE user_email = reader AND scope_value = '{all_scopes}')
+        OR (SELECT count(*) > 0 FROM {entitlements} WHERE user_email = reader AND scope_value = scope)"""
+PAY_MASK = """
+    CREATE OR REPLACE TEMPORARY FUNCTION {environment}_mask_pay(reader STRING, amount DOUBLE) RETURNS DOUBLE
+    RETURN if((SELECT bool_or(can_see_sensitive) FROM {entitlements} WHERE user_email = reader), amount, NULL)"""
+
 
 def open_gold(lake: Lakehouse, reader: str) -> list[str]:
     """Create a session view for each built gold table, as the reader may see it now. Returns their names."""
+    audience = Audience(lake, [reader])
     names = [name for name in lake.table_names("gold_*") if lake.exists(name)]
     for name in names:
-        read_as(lake, name, reader).createOrReplaceTempView(name)
+        audience.read(name).drop("reader").createOrReplaceTempView(name)
     return names
 
 
@@ -20,14 +30,5 @@ def define_access_functions(lake: Lakehouse) -> None:
     """
     view = f"{lake.environment}_entitlements"
     lake.read("entitlements").createOrReplaceTempView(view)
-    lake.spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {lake.environment}_may_see(reader STRING, scope STRING)
-        RETURNS BOOLEAN
-        RETURN (SELECT count(*) > 0 FROM {view} WHERE user_email = reader AND scope_value = '{ALL_SCOPES}')
-            OR (SELECT count(*) > 0 FROM {view} WHERE user_email = reader AND scope_value = scope)"""
-    )
-    lake.spark.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION {lake.environment}_mask_pay(reader STRING, amount DOUBLE)
-        RETURNS DOUBLE
-        RETURN if((SELECT bool_or(can_see_sensitive) FROM {view} WHERE user_email = reader), amount, NULL)"""
-    )
+    for definition in (ROW_FILTER, PAY_MASK):
+        lake.spark.sql(definition.format(environment=lake.environment, entitlements=view, all_scopes=ALL_SCOPES))

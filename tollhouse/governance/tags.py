@@ -1,5 +1,6 @@
 """Column tags. A tag says what a column is; the policies decide who sees columns with that tag."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -43,12 +44,15 @@ def set_tag(lake: Lakehouse, table: str, column: str, tag: Tag) -> None:
         raise TagRefused(f"{tag.name}={tag.value} is not a known tag")
     if column in OWN_RULES.get(table, {}):
         raise TagRefused(f"{table}.{column} has a rule of its own")
-    stored = lake.table(table)
-    if stored.exists() and column not in stored.schema().names:
+    version = lake.table(table).version()
+    if version.columns and column not in version.schema.names:
         raise TagRefused(f"{table} has no column {column}")
-    tags = stored.properties().get("tags", {})
-    if tags.get(column, {}).get(tag.name) != tag.value:
-        stored.set_properties(tags=tags | {column: tags.get(column, {}) | {tag.name: tag.value}})
+
+    tags = version.properties.get("tags", {})
+    on_column = tags.setdefault(column, {})
+    if on_column.get(tag.name) != tag.value:
+        on_column[tag.name] = tag.value
+        lake.table(table).set_properties(tags=tags)
 
 
 def apply_standard_tags(lake: Lakehouse) -> None:
@@ -59,11 +63,19 @@ def apply_standard_tags(lake: Lakehouse) -> None:
 
 def tags_of(lake: Lakehouse, table: str) -> list[tuple[str, Tag]]:
     """The (column, tag) pairs stored with a table."""
-    stored = lake.table(table).properties().get("tags", {})
-    return [(column, Tag(*tag)) for column, tags in stored.items() for tag in tags.items()]
+    stored = lake.table(table).get_property("tags", {})
+    return [(column, Tag(name, value)) for column, tags in stored.items() for name, value in tags.items()]
+
+
+def governed_columns(lake: Lakehouse, table: str) -> defaultdict[Tag, list[str]]:
+    """The table's columns under each tag, whether stored or part of the table's own rules."""
+    columns = defaultdict(list)
+    for column, tag in [*OWN_RULES.get(table, {}).items(), *tags_of(lake, table)]:
+        columns[tag].append(column)
+    return columns
 
 
 def list_tags(lake: Lakehouse, tables: Iterable[str]) -> DataFrame:
     """One row per table, column and tag, in that order."""
-    found = sorted([table, column, *tag] for table in tables for column, tag in tags_of(lake, table))
+    found = sorted((table, column, *tag) for table in tables for column, tag in tags_of(lake, table))
     return literal_rows(lake.spark, found, "table_name string, column_name string, tag_name string, tag_value string")

@@ -6,37 +6,47 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.release import refresh_release_status
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import one_row
+from tollhouse.operators.frames import literal_rows
 from tollhouse.plans import reconciliation
-from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT, rows_per_file
+from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
 from tollhouse.sources.landing import LINEAGE
-from tollhouse.sources.schemas import OPERATIONS, column_types
+from tollhouse.sources.schemas import OPERATIONS
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Verdict:
+    """What the quality gate found for one run."""
+
+    checks: int
+    mismatches: int
+    quarantine_pct: float
+    bad_zones: int
+    gate: str
+    reasons: str
+
+
 @dataclass(frozen=True)
 class Build:
-    """What one run did. ``verdict`` is its row of the quality gate, or None if no month needed work."""
+    """What one run did. It has no row checks and no verdict if no month needed work."""
 
     run_id: str
     files_registered: int
     periods: list[str]
-    verdict: Row | None = None
+    row_checks: DataFrame | None = None
+    verdict: Verdict | None = None
 
     @property
     def outcome(self) -> str:
         """'pass', 'fail' or 'skipped'."""
         return self.verdict.gate if self.verdict else "skipped"
 
-    @property
-    def checks(self) -> int:
-        return self.verdict.checks if self.verdict else 0
-
 
 class QualityGateFailed(RuntimeError):
     """The run's tables were refreshed but not certified. The message is that of the recorded incident."""
@@ -47,29 +57,25 @@ class QualityGateFailed(RuntimeError):
 
 
 def run_build(lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_QUARANTINE_PCT) -> Build:
-    """Register, load, aggregate, reconcile, gate and certify. Raises ``QualityGateFailed`` on a failing gate.
+    """Register, load, aggregate, reconcile, gate and certify. A run in which no month needs work writes nothing.
 
-    A run in which no month needs work writes nothing.
+    Raises:
+        QualityGateFailed: The gate failed. An incident has been recorded instead of a release.
     """
     build = prepare(lake, run_id)
     if not build.periods:
         return build
 
     refresh_lakehouse(lake, run_id)
-    checks = reconcile(lake, run_id, build.periods)
-    this_run = one_row(lake.spark, run_id=run_id)
-    verdict = reconciliation.gate(this_run, checks, lake.read("gold_crz_zones"), max_quarantine_pct, lake.study)
-    build = replace(build, verdict=verdict.first())
+    row_checks = reconcile(lake, run_id, build.periods)
+    build = replace(build, row_checks=row_checks, verdict=judge(lake, run_id, row_checks, max_quarantine_pct))
+    log.info("run %s: %s", run_id, build.verdict)
 
-    now = F.current_timestamp()
     if build.outcome == "fail":
         failure = QualityGateFailed(build)
-        lake.table("incidents").append(one_row(lake.spark, run_id=run_id, reason=str(failure), raised_at=now))
+        _append(lake, "incidents", [(run_id, str(failure), F.current_timestamp())])
         raise failure
-    periods = json.dumps(build.periods)
-    lake.table("release_log").append(
-        one_row(lake.spark, run_id=run_id, periods=periods, certified_at=now, notes="passed quality gate")
-    )
+    _append(lake, "release_log", [(run_id, json.dumps(build.periods), F.current_timestamp(), "passed quality gate")])
     refresh_release_status(lake)
     return build
 
@@ -79,51 +85,51 @@ def attempt_build(lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_
     try:
         return run_build(lake, run_id, max_quarantine_pct)
     except QualityGateFailed as failure:
-        log.info("run %s: %s", run_id, failure)
         return failure.build
 
 
 def prepare(lake: Lakehouse, run_id: str) -> Build:
     """Register new files and choose the months to work on: theirs, and those that never reconciled."""
-    registered = register_files(lake)
-    manifest = lake.read("file_manifest")
-    new = manifest.where(F.col("landed_file").isin(registered))
-    pending = reconciliation.pending_periods(new, manifest, lake.read("reconciliation_log"))
-    periods = [row.file_period for row in pending.collect()]
-    log.info("run %s: %d new files, months %s", run_id, len(registered), periods)
-    return Build(run_id, len(registered), periods)
+    new_files = register_files(lake)
+    unproven = reconciliation.unproven_periods(lake.read("file_manifest"), lake.read("reconciliation_log"))
+    periods = sorted({row.file_period for row in [*new_files, *unproven.distinct().collect()]})
+    log.info("run %s: %d new files, months %s", run_id, len(new_files), periods)
+    return Build(run_id, len(new_files), periods)
 
 
-def register_files(lake: Lakehouse) -> list[str]:
-    """Add unregistered monthly files to the manifest, each with the rows it holds. Returns their names.
+def register_files(lake: Lakehouse) -> list[Row]:
+    """Add unregistered monthly files to the manifest, each with the rows it holds, and return their entries.
 
-    There is at most one such file per service and month.
+    The name of a file allows at most one entry per service and month.
     """
-    manifest = lake.table("file_manifest")
-    landed = rows_per_file(lambda service: lake.landing.trips(service, LINEAGE))
-    new = reconciliation.unregistered_files(landed, manifest.read()).persist()
-    try:
-        names = sorted(row.landed_file for row in new.select("landed_file").collect())
-        if names:
-            manifest.append(new.withColumn("registered_at", F.current_timestamp()).coalesce(1))
-    finally:
-        new.unpersist()
-    return names
+    entries = reconciliation.unregistered_files(
+        lambda service: lake.landing.trips(service, LINEAGE), lake.read("file_manifest")
+    ).collect()
+    if entries:
+        now = F.current_timestamp()
+        _append(lake, "file_manifest", [(*entry, now) for entry in entries])
+    return entries
 
 
 def reconcile(lake: Lakehouse, run_id: str, periods: list[str] | None = None) -> DataFrame:
-    """Count the stored tables against the manifest, log the checks and return those of this run.
-
-    All months, or the given ones, are checked in one job that reads only the lineage column.
-    """
+    """Count the stored tables against the manifest for the given months, or all; log the checks and return them."""
     manifest = lake.read("file_manifest")
     checks = reconciliation.balance(
         manifest if periods is None else manifest.where(F.col("file_period").isin(periods)),
-        bronze=rows_per_file(lambda service: lake.read(service.bronze_table)),
-        clean=rows_per_file(lambda service: lake.read(service.clean_table)),
-        quarantined=rows_per_file(lambda service: lake.read(service.quarantine_table)),
+        bronze=lambda service: lake.read(service.bronze_table),
+        clean=lambda service: lake.read(service.clean_table),
+        quarantined=lambda service: lake.read(service.quarantine_table),
     )
     stamped = checks.withColumns({"run_id": F.lit(run_id), "checked_at": F.current_timestamp()})
-    table = lake.table("reconciliation_log")
-    table.append(stamped.selectExpr(*column_types(OPERATIONS["reconciliation_log"])))
-    return table.read().where(F.col("run_id") == run_id)
+    return lake.table("reconciliation_log").append(stamped.to(StructType.fromDDL(OPERATIONS["reconciliation_log"])))
+
+
+def judge(lake: Lakehouse, run_id: str, row_checks: DataFrame, max_quarantine_pct: float) -> Verdict:
+    """Put one run's row checks and the current toll zone through the quality gate."""
+    run = literal_rows(lake.spark, [(run_id,)], "run_id string")
+    verdict = reconciliation.gate(run, row_checks, lake.read("gold_crz_zones"), max_quarantine_pct, lake.study)
+    return Verdict(**verdict.drop("run_id").first().asDict())
+
+
+def _append(lake: Lakehouse, table: str, rows: list[tuple]) -> None:
+    lake.table(table).append(literal_rows(lake.spark, rows, OPERATIONS[table]))

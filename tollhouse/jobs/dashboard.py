@@ -1,31 +1,42 @@
 """Storing the dashboard's data sets, for each viewer under their own entitlements."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.analysis import charts, demand, fees, waits
-from tollhouse.governance.policies import read_for
+from tollhouse.governance.policies import Audience
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.session import run_together
+from tollhouse.operators.frames import literal_rows, union_all
+from tollhouse.operators.layout import Layout
+from tollhouse.session import map_concurrently
 from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import Table
 
-PER_READER = ["reader"]
+PER_READER = ("reader",)
 
 
-def refresh_dashboard(lake: Lakehouse, readers: Sequence[str]) -> dict[str, Table]:
-    """Replace every data set and return the tables by name. Each reader's rows lie in a folder of their own.
+def refresh_dashboard(lake: Lakehouse, readers: Sequence[str]) -> DataFrame:
+    """Replace every data set, and return the ``row_count`` stored for each ``reader`` and ``data_set``.
 
-    A data set is one Spark job for all readers. It is computed from what each may see, so nothing hidden
-    or masked is ever stored for them.
+    A data set is one Spark job for all readers, whose rows each go to a folder of their own. It is computed
+    from what each may see, so nothing hidden or masked is ever stored for them.
     """
-    sets = _data_sets(lake, readers)
-    tables = {name: _table(lake, name) for name in sets}
-    run_together(lake.spark, [partial(tables[name].replace, rows) for name, rows in sets.items()])
-    return tables
+    data_sets = _data_sets(lake, Audience(lake, readers))
+
+    def store(name: str) -> DataFrame:
+        table = _table(lake, name)
+        table.replace(data_sets[name])
+        return table.read().select("reader", F.lit(name).alias("data_set"), F.lit(True).alias("is_stored"))
+
+    stored = map_concurrently(lake.spark, store, data_sets)
+    every_pair = literal_rows(
+        lake.spark,
+        [(reader, name, False) for reader in readers for name in data_sets],
+        "reader string, data_set string, is_stored boolean",
+    )
+    return union_all([every_pair, *stored]).groupBy("reader", "data_set").agg(F.count_if("is_stored").alias("row_count"))
 
 
 def read_data_set(lake: Lakehouse, name: str, reader: str) -> DataFrame:
@@ -34,19 +45,18 @@ def read_data_set(lake: Lakehouse, name: str, reader: str) -> DataFrame:
 
 
 def _table(lake: Lakehouse, name: str) -> Table:
-    return Table(lake.location(f"dashboard_{name}"), partition_by=PER_READER)
+    return Table(lake.location(f"dashboard_{name}"), Layout(partition_by=PER_READER))
 
 
-def _data_sets(lake: Lakehouse, readers: Sequence[str]) -> dict[str, DataFrame]:
-    daily = read_for(lake, "gold_daily_segment", readers)
-    summary = read_for(lake, "gold_fee_summary", readers)
+def _data_sets(lake: Lakehouse, audience: Audience) -> dict[str, DataFrame]:
+    daily, fee_summary = audience.read("gold_daily_segment"), audience.read("gold_fee_summary")
     series = charts.daily_series(daily, lake.study, by=PER_READER)
     return {
-        "status": read_for(lake, "release_status", readers),
-        **{f"daily_{service.name}": series.where(series.service == service.name) for service in SERVICES},
+        "status": audience.read("release_status"),
+        **{f"daily_{service.name}": series.where(F.col("service") == service.name) for service in SERVICES},
         "before_after": demand.before_after(daily, lake.study.comparison, by=PER_READER),
-        "fee_toll": fees.incidence(summary, by=PER_READER),
-        "driver_share": charts.driver_share(summary, by=PER_READER),
-        "wait": waits.by_hour(read_for(lake, "gold_wait_era", readers), by=PER_READER),
-        "weather": charts.weather_bars(read_for(lake, "gold_weather_demand", readers), by=PER_READER),
+        "fee_toll": fees.incidence(fee_summary, by=PER_READER),
+        "driver_share": charts.driver_share(fee_summary, by=PER_READER),
+        "wait": waits.by_hour(audience.read("gold_wait_era"), by=PER_READER),
+        "weather": charts.weather_bars(audience.read("gold_weather_demand"), by=PER_READER),
     }

@@ -1,37 +1,42 @@
 """Small copies of trip files, for a development environment that behaves like production."""
 
-import uuid
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from tollhouse.functions import named
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import no_rows
 from tollhouse.operators.ranking import first_rows
+from tollhouse.sources.scratch import temporary_folder
 from tollhouse.sources.services import Service
 
 ROWS_PER_FILE = 500
 
 
 def land_slices(target: Lakehouse, trips: DataFrame, service: Service, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Land the earliest rows of each source file in ``target``, under the file's name. Returns them as landed.
+    """Land the earliest rows of each source file in ``target``, under the file's name, and return them as landed.
 
-    File names come from the data. One that could leave the folder, or pass for another service's, is
-    replaced by its hash; the rows keep their ``source_file`` either way. No landed file is overwritten.
+    A file that has landed there before is left as it is, so the job can be run again as new months arrive.
     """
-    plain = rf"source_file RLIKE r'\A{service.dataset}_[A-Za-z0-9_.-]{{0,200}}\z'"
-    name = f"if({plain}, source_file, concat('{service.file_prefix}', sha1(source_file), '.parquet'))"
-    slices = first_rows(trips, ["source_file"], [service.pickup_column], rows_per_file).select("*", *named(slice=name))
+    slices = first_rows(trips, ["source_file"], [service.pickup_column], rows_per_file)
+
+    # The ranking leaves each slice in one task, so each folder gets one file, which then takes the folder's name.
+    draft = temporary_folder(target.folder / "drafts") / "slices"
+    writer = slices.withColumn("slice", _file_name(service)).write.option("maxRecordsPerFile", 0)
+    writer.partitionBy("slice").parquet(draft.path)
 
-    # The ranking leaves each slice in one task, so each folder gets one file, which then takes its name.
-    draft = target.folder / "drafts" / uuid.uuid4().hex
-    slices.write.partitionBy("slice").option("maxRecordsPerFile", 0).parquet(draft.path)
     target.landing.make_folders()
     landed = []
     for folder in draft.glob("slice=*"):
         (file,) = folder.glob("part-*")
-        landed.append(target.landing.trips_folder / folder.name.removeprefix("slice="))
-        file.move_to(landed[-1])
-    if not landed:
-        return no_rows(target.spark, trips.schema)
-    return target.spark.read.schema(trips.schema).parquet(*[file.literal for file in landed])
+        destination = target.landing.trips_folder / folder.name.removeprefix("slice=")
+        if not destination.exists():
+            file.move_to(destination)
+        landed.append(destination.escaped)
+    return target.spark.read.schema(trips.schema).parquet(*landed) if landed else no_rows(target.spark, trips.schema)
+
+
+def _file_name(service: Service) -> Column:
+    """Names come from the data. One that could leave the folder, or pass for another service's, becomes a hash."""
+    name = F.col("source_file")
+    hashed = F.concat(F.lit(service.file_prefix), F.sha1(name), F.lit(".parquet"))
+    return F.when(name.rlike(rf"\A{service.dataset}_[A-Za-z0-9_.-]{{0,200}}\z"), name).otherwise(hashed)

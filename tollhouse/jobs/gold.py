@@ -1,105 +1,112 @@
 """Keeping the gold tables in step with silver, rewriting only the days that changed."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.jobs.silver import changed
+from tollhouse.jobs.silver import changed_keys
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans import gold
 from tollhouse.plans.zones import derive_toll_zone, segment_trips
-from tollhouse.session import run_together
+from tollhouse.session import map_concurrently
+from tollhouse.study import DateRange
 
 log = logging.getLogger(__name__)
 
+# The two passes over the trips.
 SUMMARIES = {"summary_daily_totals": gold.daily_totals, "summary_waits": gold.wait_histogram}
 
+# Each gold table but the toll zone itself, with the summary that it is a roll-up of.
+GOLD_TABLES = {
+    "gold_platform_daily": "summary_daily_totals",
+    "gold_daily_segment": "summary_daily_totals",
+    "gold_fee_summary": "summary_daily_totals",
+    "gold_weather_demand": "summary_daily_totals",
+    "gold_wait_times": "summary_waits",
+    "gold_wait_era": "summary_waits",
+}
 
-@dataclass(frozen=True)
-class GoldTable:
-    """A gold table as a roll-up of one summary. A ``daily`` one depends on nothing but its own day's trips."""
-
-    summary: str
-    plan: Callable[[DataFrame], DataFrame]
-    daily: bool = False
-
-
-def gold_tables(lake: Lakehouse) -> dict[str, GoldTable]:
-    def weather_demand(totals: DataFrame) -> DataFrame:
-        return gold.weather_demand(totals, lake.read("silver_weather_daily"), lake.study)
-
-    return {
-        "gold_platform_daily": GoldTable("summary_daily_totals", gold.platform_daily, daily=True),
-        "gold_daily_segment": GoldTable("summary_daily_totals", gold.daily_segment, daily=True),
-        "gold_fee_summary": GoldTable("summary_daily_totals", gold.fee_summary),
-        "gold_weather_demand": GoldTable("summary_daily_totals", weather_demand),
-        "gold_wait_times": GoldTable("summary_waits", gold.wait_times, daily=True),
-        "gold_wait_era": GoldTable("summary_waits", gold.wait_era),
-    }
+# The tables in which a day's rows depend on nothing but that day's trips and the toll zone.
+REFRESHED_BY_DAY = {*SUMMARIES, "gold_platform_daily", "gold_daily_segment", "gold_wait_times"}
 
 
 @dataclass(frozen=True)
-class Basis:
-    """What a daily table was computed from. It is committed with the table, so a refresh can resume.
+class SourceState:
+    """What a table was computed from. It is committed with the table, so a refresh can resume after a stop.
 
-    A change in ``rules``, which stands for the study's settings and the toll zone, restates every day.
+    Attributes:
+        definition: Stands for the study's settings and the toll zone. A change restates every day.
+        clean_rows_by_day: A change restates that day.
     """
 
-    rules: str
+    definition: str
     clean_rows_by_day: dict[str, int]
 
 
-def refresh_gold(lake: Lakehouse, names: Collection[str] | None = None) -> dict[str, list[str]]:
-    """Derive the toll zone from ``silver_trips``, then refresh the named gold tables, or all of them.
+def refresh_gold(lake: Lakehouse, names: Collection[str] = tuple(GOLD_TABLES)) -> dict[str, list[str]]:
+    """Derive the toll zone from ``silver_trips``, then refresh the named gold tables.
 
     Returns the days that were rewritten in each.
     """
-    silver = lake.table("silver_trips")
+    silver, zones, study = lake.table("silver_trips"), lake.read("dim_zone"), lake.study
     trips = silver.read()
-    zone_trips = trips.where(F.col("period").isin(lake.study.zone_window.months()))
-    crz_zones = lake.publish("gold_crz_zones", derive_toll_zone(zone_trips, lake.read("dim_zone"), lake.study))
-    fingerprint = crz_zones.where("in_crz").agg(F.bit_xor(F.xxhash64("zone_id"))).first()[0]
-    basis = Basis(f"{lake.study!r}, toll zone {fingerprint}", silver.properties().get("clean_rows_by_day", {}))
-    study_trips = trips.where(F.col("period").isin(lake.study.window.months()))
-    return publish_gold(lake, segment_trips(study_trips, crz_zones, lake.study), names, basis)
+
+    def months_of(dates: DateRange) -> DataFrame:
+        return trips.where(F.col("period").isin(dates.months()))
+
+    crz_zones = lake.publish("gold_crz_zones", derive_toll_zone(months_of(study.zone_window), zones, study))
+    (zone_fingerprint,) = crz_zones.where("in_crz").agg(F.bit_xor(F.xxhash64("zone_id"))).first()
+    state = SourceState(f"{study!r}, toll zone {zone_fingerprint}", silver.get_property("clean_rows_by_day", {}))
+    return publish_gold(lake, segment_trips(months_of(study.window), crz_zones, zones, study), names, state)
 
 
 def publish_gold(
-    lake: Lakehouse, segments: DataFrame, names: Collection[str] | None = None, basis: Basis | None = None
+    lake: Lakehouse, segments: DataFrame, names: Collection[str], state: SourceState | None = None
 ) -> dict[str, list[str]]:
-    """Store gold tables with one pass over the trips per summary. Without a ``basis`` all days are rebuilt."""
-    known = gold_tables(lake)
-    wanted = {name: known[name] for name in names or known}
-    rewritten = {}
+    """Store the named gold tables, with one pass over the trips per summary. Without a state, all days are rebuilt."""
+
+    def publish(summary: str) -> dict[str, list[str]]:
+        _store(lake, summary, SUMMARIES[summary](segments, lake.study), state)
+        return roll_up(lake, [name for name in names if GOLD_TABLES[name] == summary], state)
+
+    per_summary = map_concurrently(lake.spark, publish, {GOLD_TABLES[name] for name in names})
+    return {name: days for rewritten in per_summary for name, days in rewritten.items()}
 
-    def roll_up(name: str, summary: DataFrame) -> None:
-        rewritten[name] = _store(lake, name, wanted[name].plan(summary), basis if wanted[name].daily else None)
 
-    def publish(summary: str) -> None:
-        _store(lake, summary, SUMMARIES[summary](segments, lake.study), basis)
-        stored = lake.read(summary)
-        run_together(lake.spark, [partial(roll_up, name, stored) for name in wanted if wanted[name].summary == summary])
+def roll_up(lake: Lakehouse, names: Collection[str], state: SourceState | None = None) -> dict[str, list[str]]:
+    """Store the named gold tables from the stored summaries. No trip is read."""
+    rewritten = map_concurrently(lake.spark, lambda name: _store(lake, name, _plan(lake, name), state), names)
+    return dict(zip(names, rewritten, strict=True))
 
-    run_together(lake.spark, [partial(publish, summary) for summary in {table.summary for table in wanted.values()}])
-    return rewritten
 
+def _plan(lake: Lakehouse, name: str) -> DataFrame:
+    def weather_demand(totals: DataFrame) -> DataFrame:
+        return gold.weather_demand(totals, lake.read("silver_weather_daily"), lake.study)
 
-def _store(lake: Lakehouse, name: str, rows: DataFrame, basis: Basis | None) -> list[str]:
+    plans = {
+        "gold_platform_daily": gold.platform_daily,
+        "gold_daily_segment": gold.daily_segment,
+        "gold_fee_summary": gold.fee_summary,
+        "gold_weather_demand": weather_demand,
+        "gold_wait_times": gold.wait_times,
+        "gold_wait_era": gold.wait_era,
+    }
+    return plans[name](lake.read(GOLD_TABLES[name]))
+
+
+def _store(lake: Lakehouse, name: str, rows: DataFrame, state: SourceState | None) -> list[str]:
+    """Write the days of ``rows`` that are out of date in the table, and return them."""
     table = lake.table(name)
-    before = table.properties().get("basis")
-    if not basis or not before or before["rules"] != basis.rules:
-        table.replace(rows, basis=basis and asdict(basis))
+    stored = table.get_property("source_state")
+    if not (state and stored and name in REFRESHED_BY_DAY and stored["definition"] == state.definition):
+        table.replace(rows, source_state=asdict(state) if state else None)
         return [str(day) for day in lake.study.window.days()]
-    days = changed(basis.clean_rows_by_day, before["clean_rows_by_day"])
-    if not days:
-        return days
-    if "period" in rows.columns:
-        # Naming the months lets Spark leave the other folders of silver_trips unopened.
-        rows = rows.where(F.col("period").isin(sorted({day[:7] for day in days})))
-    table.replace_where(rows, "service_date", days, basis=asdict(basis))
+
+    days = changed_keys(state.clean_rows_by_day, stored["clean_rows_by_day"])
+    if days:
+        table.replace_slices(rows, "service_date", days, source_state=asdict(state))
     log.info("%s: rewrote %d days", name, len(days))
     return days

@@ -1,56 +1,75 @@
 """What a lakehouse holds. Each report keeps the table versions of the moment it was asked for."""
 
-from collections.abc import Iterable
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
-from tollhouse.jobs.gold import gold_tables
+from tollhouse.functions import summed
+from tollhouse.jobs.gold import GOLD_TABLES
 from tollhouse.lakehouse import STREAM_TABLES, Lakehouse
 from tollhouse.operators.frames import literal_rows, union_all
 from tollhouse.sources.services import SERVICES
 
+# The tables that a refresh maintains for readers, as opposed to its own summaries and metrics.
+PUBLISHED_TABLES = [
+    *STREAM_TABLES,
+    "bronze_weather",
+    "dim_zone",
+    "silver_trips",
+    "silver_weather_daily",
+    "gold_crz_zones",
+    *GOLD_TABLES,
+]
 
-def published_tables(lake: Lakehouse) -> list[str]:
-    """The tables that a refresh maintains for readers, as opposed to its own summaries and metrics."""
-    return [*STREAM_TABLES, "dim_zone", "silver_trips", "silver_weather_daily", "gold_crz_zones", *gold_tables(lake)]
 
+def published_sizes(lake: Lakehouse) -> DataFrame:
+    """``table_sizes`` of every published table."""
+    return table_sizes(lake, {name: lake.read(name) for name in PUBLISHED_TABLES})
 
-def table_sizes(lake: Lakehouse, names: Iterable[str]) -> DataFrame:
-    """Each table's stored rows, and the trips they stand for where the table has such a column."""
 
-    def size(name: str) -> DataFrame:
-        rows = lake.read(name)
-        trips = "sum(trips)" if "trips" in rows.columns else "CAST(NULL AS BIGINT)"
-        return rows.agg(F.lit(name).alias("table_name"), *named(row_count="count(*)", trips=trips))
+def table_sizes(lake: Lakehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each table's ``row_count``, and the ``trips`` its rows stand for where it has such a column."""
 
-    return union_all(map(size, names))
+    def single_rows(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(name), F.lit(1), "trips" if "trips" in rows.columns else F.lit(None))
+
+    counted = literal_rows(
+        lake.spark, [(name, 0, None) for name in tables], "table_name string, row_count int, trips bigint"
+    )
+    for name, rows in tables.items():
+        counted = counted.union(single_rows(name, rows))
+    return counted.groupBy("table_name").agg(*summed("row_count", "trips"))
 
 
 def service_totals(lake: Lakehouse) -> DataFrame:
     """Per service, the rows at each stage from raw to de-duplicated, and the fares of the last."""
     every_service = literal_rows(lake.spark, [(service.name,) for service in SERVICES], "service string")
-    counts = _counts("bronze_rows", "clean_rows", "quarantined_rows", "silver_trips")
     return (
-        union_all([_staged_trips(lake), every_service], fill_missing=True)
+        _trips_by_stage(lake)
+        .unionByName(every_service, allowMissingColumns=True)
         .groupBy("service")
-        .agg(*named(**counts, total_passenger_fare="sum(fare)"))
+        .agg(
+            *_count_stages("bronze_rows", "clean_rows", "quarantined_rows", "silver_trips"),
+            F.sum("passenger_fare").alias("total_passenger_fare"),
+        )
     )
 
 
 def lakehouse_totals(lake: Lakehouse) -> DataFrame:
     """One row: raw, quarantined and de-duplicated trips, and tolled zones. Tables not built yet count 0."""
-    rows = [_staged_trips(lake)]
+    trip_stages = ["bronze_rows", "quarantined_rows", "silver_trips"]
+    rows = _trips_by_stage(lake).where(F.col("stage").isin(trip_stages)).select("stage")
     if lake.exists("gold_crz_zones"):
-        rows.append(lake.read("gold_crz_zones").where("in_crz").selectExpr("'crz_zones' AS stage"))
-    counts = _counts("bronze_rows", "quarantined_rows", "silver_trips", "crz_zones")
-    return union_all(rows, fill_missing=True).agg(*named(**counts))
+        rows = rows.union(lake.read("gold_crz_zones").where("in_crz").select(F.lit("crz_zones")))
+    return rows.agg(*_count_stages(*trip_stages, "crz_zones"))
 
 
-def _staged_trips(lake: Lakehouse) -> DataFrame:
+def _trips_by_stage(lake: Lakehouse) -> DataFrame:
+    """``service`` and ``stage`` of every stored trip row; de-duplicated ones also bring their ``passenger_fare``."""
+    no_fare = F.lit(None).cast("double").alias("passenger_fare")
     stages = [
-        lake.read(table).select(*named(service=f"'{service.name}'", stage=f"'{stage}'", fare="CAST(NULL AS DOUBLE)"))
+        lake.read(table).select(F.lit(service.name).alias("service"), F.lit(stage).alias("stage"), no_fare)
         for service in SERVICES
         for stage, table in (
             ("bronze_rows", service.bronze_table),
@@ -60,9 +79,9 @@ def _staged_trips(lake: Lakehouse) -> DataFrame:
     ]
     if lake.exists("silver_trips"):
         trips = lake.read("silver_trips")
-        stages.append(trips.select("service", *named(stage="'silver_trips'", fare="passenger_fare")))
+        stages.append(trips.select("service", F.lit("silver_trips").alias("stage"), "passenger_fare"))
     return union_all(stages)
 
 
-def _counts(*stages: str) -> dict[str, str]:
-    return {stage: f"count_if(stage = '{stage}')" for stage in stages}
+def _count_stages(*stages: str) -> list[Column]:
+    return [F.count_if(F.col("stage") == stage).alias(stage) for stage in stages]

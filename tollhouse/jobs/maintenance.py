@@ -1,27 +1,28 @@
 """Looking after a table's files: how many there are, what a read has to open, and compaction."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named, percent
+from tollhouse.functions import count_rows, percent, sum_if, summed
 from tollhouse.sources.tables import Table
 
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
+# The least and the greatest value that a read asks for, per column.
 Bounds = Mapping[str, tuple[int, int] | tuple[date, date]]
 
 
 def file_summary(table: Table) -> DataFrame:
     """One row with ``table_files`` and ``table_bytes`` of the table's current data files."""
     files = table.read(with_files=True).select("file_path", "file_size").distinct()
-    return files.agg(*named(table_files="count(*)", table_bytes="coalesce(sum(file_size), 0)"))
+    return files.agg(count_rows("table_files"), F.zeroifnull(F.sum("file_size")).alias("table_bytes"))
 
 
 def compact(table: Table) -> bool:
@@ -31,41 +32,46 @@ def compact(table: Table) -> bool:
     writes is always rewritten, because their key ranges overlap and they may hold replaced rows.
     """
     files, size = file_summary(table).first()
-    per_core = size / table.spark.sparkContext.defaultParallelism
-    wanted = max(1, math.ceil(size / min(max(per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)))
-    fragmented = table.writes() > 1 or (files > wanted and not table.partition_by)
+    bytes_per_core = size / table.spark.sparkContext.defaultParallelism
+    wanted_files = max(1, math.ceil(size / min(max(bytes_per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)))
+    fragmented = len(table.version().writes) > 1 or (files > wanted_files and not table.layout.partition_by)
     if fragmented:
-        table.replace(table.read(), files=wanted)
+        table.replace(table.read(), files=wanted_files)
     return fragmented
 
 
-def within(rows: DataFrame, bounds: Bounds) -> DataFrame:
-    """The rows that lie between the least and greatest value given for each column."""
-    return rows.where(reduce(and_, [F.col(column).between(*ends) for column, ends in bounds.items()]))
+def is_within(bounds: Bounds) -> Column:
+    return _all_of(F.col(name).between(low, high) for name, (low, high) in bounds.items())
 
 
 def read_cost(table: Table, bounds: Bounds) -> DataFrame:
-    """One row that says how many files, bytes and rows a read ``within`` the bounds cannot skip.
+    """One row that says how many files, bytes and rows a read within the bounds cannot skip.
 
     A file is skipped if its range of some column misses the bounds, which Spark learns from the folder
     name or the Parquet footer. Skipping row groups inside a file can only lower these figures.
     """
-    rows = table.read(with_files=True)
-    matches = reduce(and_, [F.col(column).between(*ends) for column, ends in bounds.items()])
-    overlaps = reduce(and_, [(F.min(name) <= high) & (F.max(name) >= low) for name, (low, high) in bounds.items()])
-    files = rows.groupBy("file_path", "file_size").agg(
-        F.count("*").alias("file_rows"), F.count_if(matches).alias("matches"), overlaps.alias("opened")
-    )
-    bytes_read = "coalesce(sum(file_size) FILTER (WHERE opened), 0)"
-    return files.agg(
-        *named(
-            table_files="count(*)",
-            files_read="count_if(opened)",
-            files_skipped="count(*) - count_if(opened)",
-            table_bytes="coalesce(sum(file_size), 0)",
-            bytes_read=bytes_read,
-            pct_bytes_read=percent(bytes_read, "sum(file_size)", 1),
-            rows_read="coalesce(sum(file_rows) FILTER (WHERE opened), 0)",
-            rows_matched="coalesce(sum(matches), 0)",
+    overlaps = _all_of((F.min(name) <= high) & (F.max(name) >= low) for name, (low, high) in bounds.items())
+    files = (
+        table.read(with_files=True)
+        .groupBy("file_path", "file_size")
+        .agg(
+            count_rows("file_rows"),
+            F.count_if(is_within(bounds)).alias("rows_matched"),
+            overlaps.eqNullSafe(True).alias("opened"),
         )
     )
+    opened = F.col("opened")
+    return files.agg(
+        count_rows("table_files"),
+        F.count_if(opened).alias("files_read"),
+        F.count_if(~opened).alias("files_skipped"),
+        F.sum("file_size").alias("table_bytes"),
+        sum_if("file_size", opened).alias("bytes_read"),
+        F.round(percent(sum_if("file_size", opened), F.sum("file_size")), 1).alias("pct_bytes_read"),
+        sum_if("file_rows", opened).alias("rows_read"),
+        *summed("rows_matched"),
+    ).fillna(0)
+
+
+def _all_of(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)

@@ -4,33 +4,31 @@ Every function returns a report on what the job left in storage.
 """
 
 from collections.abc import Sequence
-from datetime import UTC, date, datetime, timedelta
-from functools import partial
+from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tollhouse.analysis.queries import FIRST_TOLL_MONTH
-from tollhouse.functions import named
+from tollhouse.functions import count_rows, summed
 from tollhouse.governance.queries import READERS
 from tollhouse.governance.tags import apply_standard_tags
-from tollhouse.jobs import build, maintenance
+from tollhouse.jobs import build, inventory, maintenance
 from tollhouse.jobs.dashboard import refresh_dashboard
 from tollhouse.jobs.dev_slice import ROWS_PER_FILE, land_slices
 from tollhouse.jobs.gold import publish_gold
-from tollhouse.jobs.inventory import lakehouse_totals, published_tables, table_sizes
 from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.release import STATUS_VIEW, refresh_release_status
 from tollhouse.jobs.setup import create_operations_tables, run_setup
 from tollhouse.jobs.silver import load_trips, refresh_weather
 from tollhouse.jobs.weather_fetch import describe_fetch, land_fetch
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import literal_rows, union_all
+from tollhouse.operators.frames import literal_rows, no_rows, union_all
 from tollhouse.operators.ranking import row_number
 from tollhouse.plans import gold, releases
 from tollhouse.plans.reconciliation import CHECK_COLUMNS
 from tollhouse.plans.views import Views
-from tollhouse.session import run_together
+from tollhouse.session import map_concurrently, run_concurrently
+from tollhouse.sources.extract import Extract
 from tollhouse.sources.schemas import OPERATIONS
 from tollhouse.sources.services import RIDE_HAIL, SERVICES, Service
 from tollhouse.sources.tables import Table
@@ -41,7 +39,7 @@ from tollhouse.study import STUDY, DateRange
 DRILL_LIMIT = -1.0
 
 HEALTH_CHECK_DATES = DateRange(date(2022, 1, 1), date(2025, 2, 28))
-HEALTH_CHECK_TIME = timedelta(hours=23, minutes=30)
+HEALTH_CHECK_TIME = time(23, 30)
 
 FALLBACK_FETCHED_AT = datetime(2025, 4, 1, tzinfo=UTC)
 
@@ -49,40 +47,35 @@ FALLBACK_FETCHED_AT = datetime(2025, 4, 1, tzinfo=UTC)
 ONE_ZONE_ONE_WEEK = {"pickup_date": (date(2025, 1, 13), date(2025, 1, 19)), "pu_zone_id": (132, 132)}
 
 
-def _in_operation(spark: SparkSession, data_dir: str) -> Lakehouse:
-    """Empty lakehouse tables, with the manifest and logs of earlier runs."""
-    lake = Lakehouse.temporary(spark, data_dir)
-    lake.restore("file_manifest", "reconciliation_log", "release_log")
-    create_operations_tables(lake)
-    return lake
-
-
 def build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One build. Returns its row checks, with its gate and the number of releases afterwards."""
-    lake = _in_operation(spark, data_dir)
+    lake = _lakehouse_with_history(spark, data_dir)
     run = build.attempt_build(lake, "run_1")
-    checks = lake.read("reconciliation_log").where(F.col("run_id") == run.run_id)
+    checks = no_rows(spark, OPERATIONS["reconciliation_log"]) if run.row_checks is None else run.row_checks
     return checks.select("run_id", *CHECK_COLUMNS, F.lit(run.outcome).alias("gate"), _certified_releases(lake))
 
 
 def build_job_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     """A build whose gate is made to fail. Returns the incident that it records."""
-    lake = _in_operation(spark, data_dir)
+    lake = _lakehouse_with_history(spark, data_dir)
     run = build.attempt_build(lake, "run_1", DRILL_LIMIT)
-    figures = [(run.run_id, run.checks, run.verdict.mismatches, run.verdict.quarantine_pct)] if run.verdict else []
-    verdicts = literal_rows(spark, figures, "run_id string, checks bigint, mismatches bigint, quarantine_pct double")
-    return verdicts.join(lake.read("incidents"), "run_id").select(
-        *verdicts.columns, _certified_releases(lake), "reason"
+    verdict = run.verdict
+    figures = literal_rows(
+        spark,
+        [(run.run_id, verdict.checks, verdict.mismatches, verdict.quarantine_pct)] if verdict else [],
+        "run_id string, checks bigint, mismatches bigint, quarantine_pct double",
     )
+    return figures.join(lake.read("incidents"), "run_id").select(*figures.columns, _certified_releases(lake), "reason")
 
 
 def build_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A build that stops after its first raw load, then two ordinary ones. Returns what each run did."""
-    lake = _in_operation(spark, data_dir)
+    lake = _lakehouse_with_history(spark, data_dir)
 
     def report(run: build.Build, outcome: str) -> tuple:
-        stored = lakehouse_totals(lake).select("bronze_rows", "silver_trips").first()
-        return run.run_id, run.files_registered, len(run.periods), run.checks, *stored, outcome
+        stored = inventory.lakehouse_totals(lake).select("bronze_rows", "silver_trips").first()
+        checks = run.verdict.checks if run.verdict else 0
+        return run.run_id, run.files_registered, len(run.periods), checks, *stored, outcome
 
     stopped = build.prepare(lake, "run_1")
     ingest_trips(lake, RIDE_HAIL, stopped.run_id)
@@ -98,15 +91,11 @@ def build_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _certified_releases(lake: Lakehouse) -> Column:
-    return lake.read("release_log").agg(F.count("*")).scalar().alias("certified_releases")
-
-
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refresh of every raw, validated and aggregate table. Returns the size of each."""
     lake = Lakehouse.temporary(spark, data_dir)
     refresh_lakehouse(lake, "run_1")
-    return table_sizes(lake, published_tables(lake))
+    return inventory.published_sizes(lake)
 
 
 def setup_job(spark: SparkSession, data_dir: str, user: str = "deployer@lake.example") -> DataFrame:
@@ -115,23 +104,24 @@ def setup_job(spark: SparkSession, data_dir: str, user: str = "deployer@lake.exa
     lake.restore("file_manifest", "reconciliation_log", "release_log", "entitlements")
     run_setup(lake, user)
     run_setup(lake, user)
-    tables = table_sizes(lake, [*OPERATIONS, "ref_taxi_zone"]).selectExpr("table_name AS object_name", "row_count")
-    return tables.union(spark.table(STATUS_VIEW).agg(F.lit(STATUS_VIEW), F.count("*")))
+    objects = {name: lake.read(name) for name in [*OPERATIONS, "ref_taxi_zone"]}
+    sizes = inventory.table_sizes(lake, objects | {STATUS_VIEW: spark.table(STATUS_VIEW)})
+    return sizes.select(F.col("table_name").alias("object_name"), "row_count")
 
 
 def register_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest entries that registering the landed files adds."""
     lake = Lakehouse.temporary(spark, data_dir)
     lake.restore("file_manifest")
-    registered = build.register_files(lake)
-    return lake.read("file_manifest").where(F.col("landed_file").isin(registered)).drop("registered_at")
+    names = [entry.landed_file for entry in build.register_files(lake)]
+    return lake.read("file_manifest").where(F.col("landed_file").isin(names)).drop("registered_at")
 
 
 def reconcile_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row checks of every registered dataset and month, after registering and loading what has landed."""
     lake = Lakehouse.temporary(spark, data_dir)
     lake.restore("file_manifest", "reconciliation_log")
-    run_together(spark, [partial(build.register_files, lake), partial(load_trips, lake, "run_1")])
+    run_concurrently(spark, lambda: build.register_files(lake), lambda: load_trips(lake, "run_1"))
     return build.reconcile(lake, "run_1").select(*CHECK_COLUMNS)
 
 
@@ -144,10 +134,8 @@ def release_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sla_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the nightly health check would have said on every date of the logs' history."""
-    extract = Views(spark, data_dir).extract
-    return releases.health_history(
-        extract.read("file_manifest"), extract.read("release_log"), HEALTH_CHECK_DATES, HEALTH_CHECK_TIME
-    )
+    read = Extract(spark, data_dir).read
+    return releases.health_history(read("file_manifest"), read("release_log"), HEALTH_CHECK_DATES, HEALTH_CHECK_TIME)
 
 
 def weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,36 +147,31 @@ def weather_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_revision_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's weather in the demand table before and after the fallback source lands as a new fetch."""
     lake = Lakehouse.temporary(spark, data_dir)
-    daily, _ = run_together(
+    service_days, _ = run_concurrently(
         spark,
-        [
-            lambda: lake.publish("summary_service_days", Views(spark, data_dir).service_days),
-            partial(refresh_weather, lake, "run_1"),
-        ],
+        lambda: lake.publish("summary_service_days", Views(spark, data_dir).service_days),
+        lambda: refresh_weather(lake, "run_1"),
     )
 
-    def demand_version(suffix: str) -> DataFrame:
-        stored = lake.publish("gold_weather_demand", gold.weather_demand(daily, lake.read("silver_weather_daily")))
-        weather = {f"prcp_{suffix}": "prcp_mm", f"snow_{suffix}": "snow_mm", f"class_{suffix}": "weather_class"}
-        return stored.select("service_date", "service", "trips", *named(**weather))
+    def publish_demand() -> DataFrame:
+        return lake.publish("gold_weather_demand", gold.weather_demand(service_days, lake.read("silver_weather_daily")))
 
-    before = demand_version("before")
+    before = publish_demand()
     land_fetch(lake, lake.extract.read("weather_wide"), STUDY.window, FALLBACK_FETCHED_AT)
     refresh_weather(lake, "run_2")
-    both = before.join(demand_version("after").drop("trips"), ["service_date", "service"])
-    return both.select("*", *named(class_changed="class_before <> class_after"))
+    return gold.revised_weather(before, publish_demand())
 
 
 def dev_slice(spark: SparkSession, data_dir: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """A small copy of every trip file, landed in a development environment. Returns its rows in order."""
-    lake, views = Lakehouse.temporary(spark), Views(spark, data_dir)
+    development, extract = Lakehouse.temporary(spark), Extract(spark, data_dir)
+    file = ["service", "source_file"]
 
     def cut(service: Service) -> DataFrame:
-        landed = land_slices(lake, views.raw(service), service, rows_per_file)
-        return landed.select(*named(service=f"'{service.name}'", pickup_ts=service.pickup_column), "source_file")
+        landed = land_slices(development, extract.trips(service), service, rows_per_file)
+        return landed.select(F.lit(service.name), "source_file", service.pickup_column).toDF(*file, "pickup_ts")
 
-    file = ["service", "source_file"]
-    slices = union_all(run_together(spark, [partial(cut, service) for service in SERVICES]))
+    slices = union_all(map_concurrently(spark, cut, SERVICES))
     return slices.select(*file, row_number(file, ["pickup_ts"]).alias("slice_row"), "pickup_ts")
 
 
@@ -196,54 +179,48 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, readers: Sequence[str]
     """The dashboard's data sets, stored for each viewer. Returns how many rows each viewer got of each."""
     lake, views = Lakehouse.temporary(spark, data_dir), Views(spark, data_dir)
 
-    def operations() -> None:
+    def prepare_access_and_status() -> None:
         lake.restore("entitlements", "release_log")
+        apply_standard_tags(lake)
         refresh_release_status(lake)
 
-    segments, *_ = run_together(
-        spark, [views.stored_segments, lambda: lake.publish("silver_weather_daily", views.station_weather), operations]
+    segments, *_ = run_concurrently(
+        spark,
+        views.stored_segments,
+        lambda: lake.publish("silver_weather_daily", views.station_weather),
+        prepare_access_and_status,
     )
-    apply_standard_tags(lake)
     publish_gold(lake, segments, ["gold_daily_segment", "gold_fee_summary", "gold_wait_era", "gold_weather_demand"])
-    tables = refresh_dashboard(lake, readers)
-    stored = union_all(
-        table.read().select("reader", *named(data_set=f"'{name}'", row_count="1L")) for name, table in tables.items()
-    )
-    expected = [(reader, name, 0) for reader in readers for name in tables]
-    return (
-        literal_rows(spark, expected, "reader string, data_set string, row_count bigint")
-        .union(stored)
-        .groupBy("reader", "data_set")
-        .agg(*named(row_count="sum(row_count)"))
-    )
+    return refresh_dashboard(lake, readers)
 
 
 def layout_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """One month of trips stored in a folder per day, then replaced. Returns each day's trips and files."""
     table = Lakehouse.temporary(spark).table("trips_partitioned")
-    table.replace(_month_of_trips(spark, data_dir))
+    table.replace(Views(spark, data_dir).trips_within(STUDY.focus_month))
     table.replace(table.read())
     files = table.read(with_files=True).groupBy("pickup_date", "file_path", "file_size").agg(*_trips_and_miles())
     return files.groupBy("pickup_date").agg(
-        *named(trips="sum(trips)", total_miles="sum(total_miles)", n_files="count(*)", size_bytes="sum(file_size)")
+        *summed("trips", "total_miles"), count_rows("n_files"), F.sum("file_size").alias("size_bytes")
     )
 
 
 def layout_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     """One month of trips clustered by day and zone, then compacted. Returns each cell's trips, and the table's size."""
     table = Lakehouse.temporary(spark).table("trips_clustered")
-    table.replace(_month_of_trips(spark, data_dir))
+    table.replace(Views(spark, data_dir).trips_within(STUDY.focus_month))
     maintenance.compact(table)
-    size = {name: F.lit(value).cast("bigint") for name, value in maintenance.file_summary(table).first().asDict().items()}
-    return table.read().groupBy("pickup_date", "pu_zone_id").agg(*_trips_and_miles()).withColumns(size)
+    size = maintenance.file_summary(table).first().asDict()
+    cells = table.read().groupBy("pickup_date", "pu_zone_id").agg(*_trips_and_miles())
+    return cells.withColumns({name: F.lit(value).cast("bigint") for name, value in size.items()})
 
 
 def selective_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One zone's trips of one week, answered from each stored layout."""
     return union_all(
-        maintenance.within(table.read(), ONE_ZONE_ONE_WEEK).agg(
-            F.lit(layout).alias("layout"), *named(trips="count(*)", avg_miles="avg(trip_miles)")
-        )
+        table.read()
+        .where(maintenance.is_within(ONE_ZONE_ONE_WEEK))
+        .agg(F.lit(layout).alias("layout"), count_rows("trips"), F.avg("trip_miles").alias("avg_miles"))
         for layout, table in _both_layouts(spark, data_dir).items()
     )
 
@@ -254,21 +231,29 @@ def layout_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         maintenance.read_cost(table, ONE_ZONE_ONE_WEEK).select(F.lit(layout).alias("layout"), "*")
         for layout, table in _both_layouts(spark, data_dir).items()
     )
-    return costs.select("*", *named(chosen="row_number() OVER (ORDER BY bytes_read, files_read, layout) = 1"))
+    return costs.withColumn("chosen", F.row_number().over(Window.orderBy("bytes_read", "files_read", "layout")) == 1)
 
 
-def _month_of_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Views(spark, data_dir).trips.where(FIRST_TOLL_MONTH.holds("pickup_date"))
+def _lakehouse_with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
+    """Empty lakehouse tables, with the manifest and logs of earlier runs."""
+    lake = Lakehouse.temporary(spark, data_dir)
+    lake.restore("file_manifest", "reconciliation_log", "release_log")
+    create_operations_tables(lake)
+    return lake
+
+
+def _certified_releases(lake: Lakehouse) -> Column:
+    return lake.read("release_log").agg(F.count("*")).scalar().alias("certified_releases")
 
 
 def _trips_and_miles() -> list[Column]:
-    return named(trips="count(*)", total_miles="sum(trip_miles)")
+    return [count_rows("trips"), F.sum("trip_miles").alias("total_miles")]
 
 
 def _both_layouts(spark: SparkSession, data_dir: str) -> dict[str, Table]:
     """The same trips in the same number of files, so that the tables differ in nothing but their layout."""
     lake = Lakehouse.temporary(spark)
     partitioned, clustered = lake.table("trips_partitioned"), lake.table("trips_clustered")
-    partitioned.replace(_month_of_trips(spark, data_dir))
+    partitioned.replace(Views(spark, data_dir).trips_within(STUDY.focus_month))
     clustered.replace(partitioned.read(), files=maintenance.file_summary(partitioned).first().table_files)
     return {"partitioned": partitioned, "clustered": clustered}

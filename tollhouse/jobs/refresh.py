@@ -1,20 +1,18 @@
 """Refreshing the whole lakehouse in dependency order."""
 
-from functools import partial
-
 from tollhouse.jobs.gold import refresh_gold
 from tollhouse.jobs.silver import load_trips, refresh_trips, refresh_weather
 from tollhouse.jobs.zone_load import load_zones
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.session import run_together
+from tollhouse.session import run_concurrently
 
 
 def refresh_lakehouse(lake: Lakehouse, run_id: str) -> None:
     """Take everything that has landed to gold. Every step keeps its own progress, so this can be repeated."""
 
-    def trips() -> None:
+    def trips_to_silver() -> None:
         load_trips(lake, run_id)
         refresh_trips(lake, lake.clean_trips())
 
-    run_together(lake.spark, [trips, partial(refresh_weather, lake, run_id), partial(load_zones, lake)])
+    run_concurrently(lake.spark, trips_to_silver, lambda: refresh_weather(lake, run_id), lambda: load_zones(lake))
     refresh_gold(lake)

@@ -1,14 +1,12 @@
 """Preparing an environment. Only what is missing is created, so setup can run on every deployment."""
 
-from pyspark.sql.types import StructType
-
 from tollhouse.governance.entitlements import grant_if_absent
 from tollhouse.governance.sql_access import define_access_functions
 from tollhouse.governance.tags import apply_standard_tags
 from tollhouse.jobs.release import expose_release_status
 from tollhouse.jobs.zone_load import ZoneLoad, load_zones
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import one_row
+from tollhouse.operators.frames import literal_rows
 from tollhouse.sources.schemas import OPERATIONS
 
 
@@ -20,7 +18,7 @@ def run_setup(lake: Lakehouse, user: str) -> ZoneLoad:
     lake.landing.make_folders()
     create_operations_tables(lake)
     expose_release_status(lake)
-    grant_if_absent(lake.table("entitlements"), one_row(lake.spark, user_email=user))
+    grant_if_absent(lake.table("entitlements"), literal_rows(lake.spark, [(user,)], "user_email string"))
     apply_standard_tags(lake)
     define_access_functions(lake)
     return load_zones(lake)
@@ -28,4 +26,4 @@ def run_setup(lake: Lakehouse, user: str) -> ZoneLoad:
 
 def create_operations_tables(lake: Lakehouse) -> None:
     for name, schema in OPERATIONS.items():
-        lake.table(name).create_if_missing(StructType.fromDDL(schema))
+        lake.table(name).create_if_missing(schema)

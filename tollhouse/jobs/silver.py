@@ -2,19 +2,20 @@
 
 import logging
 from collections import Counter
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans.trips import deduplicate
-from tollhouse.plans.weather import daily_weather, observations
-from tollhouse.session import run_together
+from tollhouse.plans.weather import daily_weather, stored_observations
+from tollhouse.session import map_concurrently
+from tollhouse.sources.schemas import CONFORMED_TRIP
 from tollhouse.sources.services import SERVICES, Service
 from tollhouse.streaming.ingest import ingest_trips, ingest_weather
 from tollhouse.streaming.validate import validate_trips
+from tollhouse.study import Study
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def load_trips(lake: Lakehouse, run_id: str) -> None:
         ingest_trips(lake, service, run_id)
         validate_trips(lake, service)
 
-    run_together(lake.spark, [partial(load, service) for service in SERVICES])
+    map_concurrently(lake.spark, load, SERVICES)
 
 
 def refresh_trips(lake: Lakehouse, clean: DataFrame) -> list[str]:
@@ -36,29 +37,40 @@ def refresh_trips(lake: Lakehouse, clean: DataFrame) -> list[str]:
     are only ever appended, so a month has changed exactly if its row count has. The counts are committed
     with the trips; those per day tell the gold refresh what is left for it to do.
     """
-    study_day = f"CASE WHEN {lake.study.window.holds('pickup_date')} THEN pickup_date END"
-    by_month, by_day = Counter(), {}
-    for month, day, rows in clean.groupBy("period", *named(day=study_day)).count().collect():
-        by_month[month] += rows
-        if day:
-            by_day[str(day)] = rows
-
     table = lake.table("silver_trips")
-    table.create_if_missing(clean.schema)
-    months = changed(by_month, table.properties().get("clean_rows_by_month", {}))
+    table.create_if_missing(CONFORMED_TRIP)
+    by_month, by_day = _row_counts(clean, lake.study)
+    same_study = table.get_property("study") == repr(lake.study)
+    months = changed_keys(by_month, table.get_property("clean_rows_by_month") if same_study else {})
     if months:
         trips = deduplicate(clean.where(F.col("period").isin(months)), lake.study)
-        table.replace_where(trips, "period", months, clean_rows_by_month=dict(by_month), clean_rows_by_day=by_day)
+        table.replace_slices(
+            trips, "period", months, study=repr(lake.study), clean_rows_by_month=by_month, clean_rows_by_day=by_day
+        )
     log.info("silver_trips: rewrote months %s", months)
     return months
 
 
-def changed(now: dict[str, int], before: dict[str, int]) -> list[str]:
+def refresh_weather(lake: Lakehouse, run_id: str) -> None:
+    """Load new weather documents and, if there are any, recompute ``silver_weather_daily``: they may revise any day."""
+    ingest_weather(lake, run_id)
+    bronze, daily = lake.table("bronze_weather"), lake.table("silver_weather_daily")
+    loaded = bronze.version().number
+    if daily.get_property("bronze_version") != loaded:
+        daily.replace(daily_weather(stored_observations(bronze.read())), bronze_version=loaded)
+
+
+def changed_keys(now: Mapping[str, int], before: Mapping[str, int]) -> list[str]:
     """The keys whose count differs."""
     return sorted(key for key in now.keys() | before.keys() if now.get(key) != before.get(key))
 
 
-def refresh_weather(lake: Lakehouse, run_id: str) -> None:
-    """Load new weather documents and recompute ``silver_weather_daily``, since they may revise any day."""
-    ingest_weather(lake, run_id)
-    lake.table("silver_weather_daily").replace(daily_weather(observations(lake.read("bronze_weather"))))
+def _row_counts(clean: DataFrame, study: Study) -> tuple[dict[str, int], dict[str, int]]:
+    """Rows per calendar month, and per day of the study, from a scan of the date column alone."""
+    study_day = F.when(study.window.contains("pickup_date"), F.col("pickup_date"))
+    by_month, by_day = Counter(), {}
+    for month, day, rows in clean.groupBy("period", study_day).count().collect():
+        by_month[month] += rows
+        if day:
+            by_day[str(day)] = rows
+    return dict(by_month), by_day

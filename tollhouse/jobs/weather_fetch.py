@@ -4,11 +4,11 @@ import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tollhouse.functions import named
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans.fallback_weather import fetch_documents
-from tollhouse.plans.weather import TYPED_RESULTS, parse_documents
+from tollhouse.plans.weather import typed_documents
 from tollhouse.sources.files import Location
 from tollhouse.sources.landing import as_documents
 from tollhouse.study import DateRange
@@ -26,8 +26,13 @@ def land_fetch(lake: Lakehouse, records: DataFrame, dates: DateRange, fetched_at
 
 
 def describe_fetch(folder: Location) -> DataFrame:
-    """Read a landed fetch back: each document's header, and the range of its values."""
-    documents = parse_documents(as_documents(folder.spark.read.text(folder.literal)))
-    header = ["station", "start_date", "end_date", "fetched_at", "n_results"]
-    values = documents.select(*header, *named(readings=f"({TYPED_RESULTS}).value"))
-    return values.select(*header, *named(min_value="array_min(readings)", max_value="array_max(readings)"))
+    """Read a landed fetch back: each document's header, and the number and range of its values."""
+    return typed_documents(as_documents(folder.spark.read.text(folder.escaped))).select(
+        "doc.station",
+        F.col("doc.start").alias("start_date"),
+        F.col("doc.end").alias("end_date"),
+        "doc.fetched_at",
+        F.array_size("doc.results").cast("bigint").alias("n_results"),
+        F.array_min("doc.results.value").alias("min_value"),
+        F.array_max("doc.results.value").alias("max_value"),
+    )

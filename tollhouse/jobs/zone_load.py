@@ -4,9 +4,8 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tollhouse.functions import named
+from tollhouse.functions import count_rows
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
 from tollhouse.plans.zones import zone_dimension
@@ -25,30 +24,30 @@ class ZoneLoad:
 
 
 def load_zones(lake: Lakehouse) -> ZoneLoad:
-    """Append unseen zone files to ``ref_taxi_zone`` and publish ``dim_zone``.
+    """Append unseen zone files to ``ref_taxi_zone`` and publish ``dim_zone``. Without new files, nothing changes.
 
     The names of the loaded files are committed together with their rows, so no file is loaded twice.
     """
     table, dimension = lake.table("ref_taxi_zone"), lake.table("dim_zone")
-    table.create_if_missing(StructType.fromDDL(f"{ZONE_FILE}, file_number int"))
-    known = table.properties().get("loaded_files", [])
-    new = [file for file in lake.landing.zone_files() if file.name not in known]
-    loaded = known + [file.name for file in new]
-    if new:
+    table.create_if_missing(f"{ZONE_FILE}, file_number int")
+    known = table.get_property("loaded_files", [])
+    new_files = [file for file in lake.landing.zone_files() if file.name not in known]
+    loaded = known + [file.name for file in new_files]
+    if new_files:
         rows = (
             lake.landing.read_zone_file(file).withColumn("file_number", F.lit(number))
-            for number, file in enumerate(new, start=len(known) + 1)
+            for number, file in enumerate(new_files, start=len(known) + 1)
         )
         table.append(union_all(rows, fill_missing=True), loaded_files=loaded)
-    if dimension.properties().get("loaded_files") != loaded:
-        dimension.replace(zone_dimension(table.read()), loaded_files=loaded)
-
-    counts = table.read().agg(
-        *named(
-            inserted_rows=f"count_if(file_number > {len(known)})",
-            stored_rows="count(*)",
-            distinct_ids="count(DISTINCT LocationID)",
-        )
+
+    stored = table.read()
+    if dimension.get_property("loaded_files") != loaded:
+        dimension.replace(zone_dimension(stored), loaded_files=loaded)
+
+    counts = stored.agg(
+        F.count_if(F.col("file_number") > len(known)).alias("inserted_rows"),
+        count_rows("stored_rows"),
+        F.count_distinct("LocationID").alias("distinct_ids"),
     )
     load = ZoneLoad(**counts.first().asDict())
     if load.stored_rows != load.distinct_ids:

@@ -1,12 +1,12 @@
 """One environment of the lakehouse: its landing area and its tables by name."""
 
 import re
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tollhouse.operators.frames import union_all
-from tollhouse.session import run_together
+from tollhouse.operators.layout import Layout
+from tollhouse.session import map_concurrently
 from tollhouse.sources import schemas
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.files import Location
@@ -16,30 +16,35 @@ from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import StreamTable, Table
 from tollhouse.study import STUDY, Study
 
+# The tables that Spark's file sink fills: the schema of each while it is empty, and its partition columns.
 STREAM_TABLES = {
-    **{service.bronze_table: {"initial_schema": schemas.INPUTS[service.extract_table]} for service in SERVICES},
-    "bronze_weather": {"initial_schema": schemas.WEATHER_DOCUMENT},
-    **{
-        service.clean_table: {"initial_schema": schemas.CONFORMED_TRIP, "partition_by": ["period"]}
-        for service in SERVICES
-    },
-    **{service.quarantine_table: {"initial_schema": schemas.QUARANTINED_TRIP} for service in SERVICES},
+    **{service.bronze_table: (schemas.INPUTS[service.extract_table], ()) for service in SERVICES},
+    **{service.clean_table: (schemas.CONFORMED_TRIP, ("period",)) for service in SERVICES},
+    **{service.quarantine_table: (schemas.QUARANTINED_TRIP, ()) for service in SERVICES},
 }
 
 # Tables that aren't listed are written as they come.
 LAYOUTS = {
-    "silver_trips": {"partition_by": ["period"], "cluster_by": ["pickup_date", "pu_zone_id"]},
-    "gold_platform_daily": {"cluster_by": ["service_date"]},
-    "gold_daily_segment": {"cluster_by": ["service_date"]},
-    "gold_wait_times": {"cluster_by": ["service_date"]},
-    "live_trip_keys": {"partition_by": ["period"]},
-    "trips_partitioned": {"partition_by": ["pickup_date"]},
-    "trips_clustered": {"cluster_by": ["pickup_date", "pu_zone_id"]},
+    "silver_trips": Layout(partition_by=("period",), sort_by=("pickup_date", "pu_zone_id")),
+    "gold_platform_daily": Layout(sort_by=("service_date",)),
+    "gold_daily_segment": Layout(sort_by=("service_date",)),
+    "gold_wait_times": Layout(sort_by=("service_date",)),
+    "live_trip_keys": Layout(partition_by=("period",), sort_by=("pickup_date",)),
+    "trips_partitioned": Layout(partition_by=("pickup_date",)),
+    "trips_clustered": Layout(sort_by=("pickup_date", "pu_zone_id"), clustered=True),
 }
 
 
 class Lakehouse:
-    """Everything under ``<root>/<environment>``. All state is in files, so any session can carry on."""
+    """Everything under ``<root>/<environment>``. All state is in files, so any session can carry on.
+
+    Args:
+        spark: The session that runs its jobs.
+        root: A folder or URI that all executors can reach.
+        environment: A name such as 'dev' or 'prod'. Environments share nothing.
+        extract: A folder of Parquet tables that count as landed. It is read where it lies.
+        study: The dates and thresholds of the toll under study.
+    """
 
     def __init__(
         self,
@@ -49,10 +54,8 @@ class Lakehouse:
         extract: str | None = None,
         study: Study = STUDY,
     ) -> None:
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", environment):
-            raise ValueError(f"an environment is named with letters, digits and underscores, not {environment!r}")
         self.spark = spark
-        self.environment = environment
+        self.environment = _checked_name(environment)
         self.study = study
         self.folder = Location(spark, str(root)) / environment
         self.extract = Extract(spark, extract) if extract else None
@@ -64,15 +67,15 @@ class Lakehouse:
         return cls(spark, scratch_folder(spark).path, extract=extract)
 
     def location(self, name: str) -> Location:
-        return self.folder / "tables" / name
+        return self.folder / "tables" / _checked_name(name)
 
     def table(self, name: str) -> Table:
         if name in STREAM_TABLES:
             raise ValueError(f"{name} is filled by a stream; batch jobs only read it")
-        return Table(self.location(name), **LAYOUTS.get(name, {}))
+        return Table(self.location(name), LAYOUTS.get(name))
 
     def stream_table(self, name: str) -> StreamTable:
-        return StreamTable(self.location(name), **STREAM_TABLES[name])
+        return StreamTable(self.location(name), *STREAM_TABLES[name])
 
     def table_names(self, pattern: str = "*") -> list[str]:
         return [table.name for table in (self.folder / "tables").glob(pattern)]
@@ -86,8 +89,9 @@ class Lakehouse:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
-        self.table(name).replace(rows)
-        return self.read(name)
+        table = self.table(name)
+        table.replace(rows)
+        return table.read()
 
     def clean_trips(self) -> DataFrame:
         """The valid trips of both services, before de-duplication."""
@@ -95,8 +99,15 @@ class Lakehouse:
 
     def restore(self, *names: str) -> None:
         """Start operations tables from their copies in the extract. Tables that exist are left alone."""
-        missing = [name for name in names if not self.table(name).exists()]
-        run_together(self.spark, [partial(self.table(name).replace, self.extract.read(name)) for name in missing])
+        missing = [name for name in names if not self.exists(name)]
+        map_concurrently(self.spark, lambda name: self.table(name).replace(self.extract.read(name)), missing)
 
     def _any_table(self, name: str) -> Table | StreamTable:
         return self.stream_table(name) if name in STREAM_TABLES else self.table(name)
+
+
+def _checked_name(name: str) -> str:
+    """Names of environments and tables become folder names and SQL identifiers."""
+    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+        raise ValueError(f"a name consists of letters, digits and underscores, unlike {name!r}")
+    return name

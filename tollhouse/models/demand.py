@@ -2,14 +2,15 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tollhouse.functions import change_in_mean, named
+from tollhouse.functions import change_in_mean, max_if, sum_if
 from tollhouse.models.solvers import coefficient
-from tollhouse.plans.zones import TOUCHES_ZONE
+from tollhouse.plans.trips import is_toll_era
+from tollhouse.plans.zones import touches_zone
 from tollhouse.study import Comparison
 
-PCT_EFFECT = "100 * expm1(effect) AS pct_effect"
 BAD_WEATHER = ("wet", "snow")
 
 # With this many resamples, each end of a 95% interval varies by about a hundredth of its width.
@@ -30,15 +31,17 @@ def toll_effect(daily: DataFrame, comparison: Comparison) -> DataFrame:
         effect, error = coefficient(np.log(days["trips"]), days["touches"] & days["after"], controls)
         return pd.DataFrame([(*key, len(days), effect, error)])
 
-    compared = f"{comparison.before.holds('service_date')} OR {comparison.after.holds('service_date')}"
+    predictors = {
+        "touches": touches_zone(),
+        "after": is_toll_era(),
+        "weekday": F.weekday("service_date"),
+        "compared": comparison.before.contains("service_date") | comparison.after.contains("service_date"),
+    }
     return (
-        daily.select(
-            "*",
-            *named(touches=TOUCHES_ZONE, after="fee_era = 'toll'", weekday="weekday(service_date)", compared=compared),
-        )
+        daily.withColumns(predictors)
         .groupBy("service")
         .applyInPandas(fit, "service string, observations bigint, effect double, std_error double")
-        .selectExpr("service", "observations", "effect", PCT_EFFECT, "std_error")
+        .select("service", "observations", "effect", _pct_effect(), "std_error")
     )
 
 
@@ -58,10 +61,10 @@ def weather_effect(weather_demand: DataFrame) -> DataFrame:
         return pd.DataFrame(rows)
 
     return (
-        weather_demand.select("*", *named(weekday="weekday(service_date)"))
+        weather_demand.withColumn("weekday", F.weekday("service_date"))
         .groupBy("service")
         .applyInPandas(fit, "service string, weather_class string, days bigint, effect double")
-        .selectExpr("*", PCT_EFFECT)
+        .select("*", _pct_effect())
     )
 
 
@@ -71,40 +74,41 @@ def gap_interval(daily: DataFrame, comparison: Comparison, resamples: int = RESA
     A drawn day brings both segments' counts. Draws are hashes of their own coordinates, so the result
     doesn't depend on partitioning or retries. Resample 0 draws every day once, which gives the gap itself.
     """
-    window = f"""CASE WHEN {comparison.before.holds("service_date")} THEN 'before'
-                      WHEN {comparison.after.holds("service_date")} THEN 'after' END"""
-    segments = {"touching": TOUCHES_ZONE, "outside": f"NOT {TOUCHES_ZONE}"}
+    in_before, in_after = comparison.before.contains("service_date"), comparison.after.contains("service_date")
     windows = (
         daily.groupBy("service", "service_date")
-        .agg(*named(**{name: f"sum(trips) FILTER (WHERE {condition})" for name, condition in segments.items()}))
-        .groupBy("service", *named(side=window))
-        .agg(*named(days="sort_array(collect_list(struct(service_date, touching, outside)))"))
+        .agg(sum_if("trips", touches_zone()).alias("touching"), sum_if("trips", ~touches_zone()).alias("outside"))
+        .groupBy("service", F.when(in_before | in_after, in_after).alias("is_after"))
+        # One entry per day of the window.
+        .agg(F.sort_array(F.collect_list(F.struct("service_date", "touching", "outside"))).alias("days"))
     )
-    pick = "if(resample = 0, draw, CAST(pmod(xxhash64(service, side, resample, draw), size(days)) AS INT))"
+
+    is_original = F.col("resample") == 0
+    random_day = F.pmod(F.xxhash64("service", "is_after", "resample", "draw"), F.size("days")).cast("int")
     drawn = (
-        windows.selectExpr("*", f"explode(sequence(0, {resamples:d})) AS resample")
-        .selectExpr("*", "explode(sequence(0, size(days) - 1)) AS draw")
-        .selectExpr("service", "side", "resample", f"days[{pick}] AS day")
+        windows.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("draw", F.explode(F.sequence(F.lit(0), F.size("days") - 1)))
+        .withColumn("day", F.get("days", F.when(is_original, F.col("draw")).otherwise(random_day)))
     )
 
-    def change(segment: str) -> str:
-        return change_in_mean(
-            *[
-                f"{total}(day.{segment}) FILTER (WHERE side = '{side}')"
-                for side in ("before", "after")
-                for total in ("sum", "count")
-            ]
-        )
-
+    resampled_gap = F.when(~is_original, F.col("gap"))
     return (
         drawn.groupBy("service", "resample")
-        .agg(*named(gap=f"{change('touching')} - {change('outside')}"))
+        .agg((_change_between_windows("day.touching") - _change_between_windows("day.outside")).alias("gap"))
         .groupBy("service")
         .agg(
-            *named(
-                gap_pct_points="max(gap) FILTER (WHERE resample = 0)",
-                ci_low="percentile(gap, 0.025) FILTER (WHERE resample > 0)",
-                ci_high="percentile(gap, 0.975) FILTER (WHERE resample > 0)",
-            )
+            max_if("gap", is_original).alias("gap_pct_points"),
+            F.percentile(resampled_gap, 0.025).alias("ci_low"),
+            F.percentile(resampled_gap, 0.975).alias("ci_high"),
         )
     )
+
+
+def _change_between_windows(trips: str) -> Column:
+    before, after = F.when(~F.col("is_after"), F.col(trips)), F.when(F.col("is_after"), F.col(trips))
+    return change_in_mean(F.sum(before), F.count(before), F.sum(after), F.count(after))
+
+
+def _pct_effect() -> Column:
+    """An effect on the logarithm of demand, as a percentage of demand."""
+    return (F.expm1("effect") * 100).alias("pct_effect")

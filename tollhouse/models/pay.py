@@ -1,22 +1,10 @@
 """Did drivers earn less for the same work? A pay formula per platform, learned before the toll."""
 
-from pyspark.sql import DataFrame
-
-from tollhouse.functions import named
-from tollhouse.plans.trips import IS_RIDE_HAIL
-
-# Least squares on two predictors needs only these moments, which Spark merges stably in one pass.
-MOMENTS = {
-    "trips": "count(*)",
-    "mean_pay": "avg(driver_pay)",
-    "mean_miles": "avg(trip_miles)",
-    "mean_minutes": "avg(minutes)",
-    "var_miles": "var_pop(trip_miles)",
-    "var_minutes": "var_pop(minutes)",
-    "miles_minutes": "covar_pop(trip_miles, minutes)",
-    "miles_pay": "covar_pop(trip_miles, driver_pay)",
-    "minutes_pay": "covar_pop(minutes, driver_pay)",
-}
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tollhouse.functions import count_rows, max_if
+from tollhouse.plans.trips import is_ride_hail, is_toll_era
 
 # Miles and minutes count as collinear if less than this part of their variance is independent.
 COLLINEAR = 1e-12
@@ -25,37 +13,56 @@ COLLINEAR = 1e-12
 def pay_under_toll(segments: DataFrame) -> DataFrame:
     """Per platform and zone segment, mean pay under the toll beside what equal trips earned before it.
 
-    The formula is base pay plus a rate per mile and per minute. It is null if the platform's trips from
-    before the toll don't determine it.
+    The formula is base pay plus a rate per mile and per minute. It is linear, so the mean of its predictions
+    is its prediction for the mean trip, and one pass over the trips serves both fitting and scoring.
     """
-    paid = segments.where(f"{IS_RIDE_HAIL} AND platform IS NOT NULL AND driver_pay IS NOT NULL")
+    paid = segments.where(is_ride_hail()).dropna(subset=["platform", "driver_pay"])
     # The training trips of both segments form each platform's one group without a segment.
     groups = (
-        paid.select("*", *named(minutes="trip_time_s / 60D"))
-        .groupBy("platform", *named(crz_segment="if(fee_era = 'toll', crz_segment, NULL)"))
-        .agg(*named(**MOMENTS))
-    )
-    determinant = "(var_miles * var_minutes - miles_minutes * miles_minutes)"
-    divisor = f"CASE WHEN {determinant} > {COLLINEAR} * var_miles * var_minutes THEN {determinant} END"
-    rates = named(
-        per_mile=f"(miles_pay * var_minutes - minutes_pay * miles_minutes) / {divisor}",
-        per_minute=f"(minutes_pay * var_miles - miles_pay * miles_minutes) / {divisor}",
+        paid.withColumn("minutes", F.col("trip_time_s") / 60)
+        .groupBy("platform", F.when(is_toll_era(), F.col("crz_segment")).alias("crz_segment"))
+        .agg(
+            _least_squares().alias("own_fit"),
+            count_rows("toll_trips"),
+            F.avg("driver_pay").alias("avg_actual_pay"),
+            F.avg("trip_miles").alias("miles"),
+            F.avg("minutes").alias("minutes"),
+        )
     )
-    formula = """struct(trips AS train_trips, mean_pay - per_mile * mean_miles - per_minute * mean_minutes AS base_pay,
-        per_mile, per_minute)"""
+    is_training = F.isnull("crz_segment")
     return (
-        groups.select("*", *rates)
-        .select("*", *named(fit=f"max(if(crz_segment IS NULL, {formula}, NULL)) OVER (PARTITION BY platform)"))
-        .where("crz_segment IS NOT NULL")
+        groups.withColumn("fit", max_if("own_fit", is_training).over(Window.partitionBy("platform")))
+        .where(~is_training)
         .selectExpr(
             "platform",
             "crz_segment",
-            "coalesce(fit.train_trips, 0) AS train_trips",
-            "fit.base_pay",
-            "fit.per_mile",
-            "fit.per_minute",
-            "trips AS toll_trips",
-            "mean_pay AS avg_actual_pay",
-            "fit.base_pay + fit.per_mile * mean_miles + fit.per_minute * mean_minutes AS avg_expected_pay",
+            "fit.*",
+            "toll_trips",
+            "avg_actual_pay",
+            "fit.base_pay + fit.per_mile * miles + fit.per_minute * minutes AS avg_expected_pay",
         )
+        .fillna(0, "train_trips")
+    )
+
+
+def _least_squares() -> Column:
+    """Aggregate: the fit of pay on miles and minutes, with null coefficients if the trips don't determine them.
+
+    With two predictors, the normal equations are solved from variances and covariances, which Spark merges
+    across tasks without losing precision.
+    """
+    var_miles, var_minutes = F.var_pop("trip_miles"), F.var_pop("minutes")
+    shared = F.covar_pop("trip_miles", "minutes")
+    miles_pay, minutes_pay = F.covar_pop("trip_miles", "driver_pay"), F.covar_pop("minutes", "driver_pay")
+
+    determinant = var_miles * var_minutes - shared * shared
+    divisor = F.when(determinant > var_miles * var_minutes * COLLINEAR, determinant)
+    per_mile = (miles_pay * var_minutes - minutes_pay * shared) / divisor
+    per_minute = (minutes_pay * var_miles - miles_pay * shared) / divisor
+    base_pay = F.avg("driver_pay") - per_mile * F.avg("trip_miles") - per_minute * F.avg("minutes")
+    return F.struct(
+        count_rows("train_trips"),
+        base_pay.alias("base_pay"),
+        per_mile.alias("per_mile"),
+        per_minute.alias("per_minute"),
     )

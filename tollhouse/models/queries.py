@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tollhouse.models import demand, pay, zones
 from tollhouse.models.waits import WaitModel, with_factors
-from tollhouse.plans.gold import VALID_WAIT, with_weather
-from tollhouse.plans.trips import IS_RIDE_HAIL, TRIP_KEY
+from tollhouse.plans.gold import with_weather
+from tollhouse.plans.trips import TRIP_KEY, has_valid_wait, is_ride_hail
 from tollhouse.plans.views import Views
 from tollhouse.sources.scratch import materialize
 from tollhouse.study import STUDY
@@ -18,13 +18,14 @@ FIRST_SCORED_DAY = date(2025, 2, 1)
 
 def demand_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand gap with a 95% interval from resampling days."""
-    return demand.gap_interval(Views(spark, data_dir).daily_trips, STUDY.comparison)
+    return demand.gap_interval(Views(spark, data_dir).segment_days, STUDY.comparison)
 
 
 def toll_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toll's effect on demand as a difference in differences, allowing for weekday and weather."""
     views = Views(spark, data_dir)
-    return demand.toll_effect(with_weather(views.daily_trips, "service_date", views.station_weather), STUDY.comparison)
+    days = with_weather(views.segment_days, "service_date", views.station_weather)
+    return demand.toll_effect(days, STUDY.comparison)
 
 
 def weather_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +41,17 @@ def driver_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def wait_time_model(spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
     """The study's last ride-hail trips, each with the wait predicted by a model of the earlier ones."""
     views = Views(spark, data_dir)
-    waited = views.trips.where(f"{IS_RIDE_HAIL} AND {VALID_WAIT} AND {STUDY.window.holds('pickup_date')}")
+    waited = views.trips_within(STUDY.window).where(is_ride_hail() & has_valid_wait())
     trips = with_factors(waited, views.zones, materialize(views.station_weather))
     scored = F.col("pickup_date") >= first_scored_day
     model = WaitModel.fit(trips.where(~scored))
-    return model.predict(trips.where(scored)).selectExpr(*TRIP_KEY, "wait_min", "predicted_wait_min")
+    return model.predict(trips.where(scored)).select(*TRIP_KEY, "wait_min", "predicted_wait_min")
 
 
 def zone_inside_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each zone lies inside the tolled area."""
     views = Views(spark, data_dir)
-    return zones.inside_shares(views.trips.where(STUDY.zone_window.holds("pickup_date")), views.zones)
+    return zones.inside_shares(views.trips_within(STUDY.zone_window), views.zones)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

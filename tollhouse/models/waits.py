@@ -8,19 +8,20 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
-from tollhouse.operators.frames import broadcast_if_small
+from tollhouse.functions import count_rows
+from tollhouse.operators.joins import broadcast_if_small
 from tollhouse.plans.gold import with_weather
 from tollhouse.sources.scratch import materialize
 from tollhouse.study import STUDY, Study
 
-# Unnamed platforms and unlisted zones fall together, so the number of levels doesn't grow with the trips.
+# Each factor and the column it comes from. Unnamed platforms fall together, as do unlisted zones, so the
+# number of levels doesn't grow with the trips.
 FACTORS = {
     "x_platform": "platform",
     "x_zone": "zone_id",
     "x_borough": "borough",
     "x_hour": "pickup_hour",
-    "x_weekday": "weekday(pickup_date)",
+    "x_weekday": "weekday",
     "x_era": "fee_era",
     "x_weather": "weather_class",
 }
@@ -44,38 +45,35 @@ class WaitModel:
 
         Trips that agree in all factors are merged into one weighted row first, which gives the same fit.
         """
-        cells = materialize(
-            trips.groupBy(*FACTORS).agg(
-                *named(
-                    trips="count(*)",
-                    label=f"sum(CAST(log1p(wait_min) * {FIXED_POINT} AS BIGINT)) / {FIXED_POINT} / count(*)",
-                )
-            )
-        )
-        total = cells.agg(F.sum("trips")).first()[0]
-        if not total:
+        log_wait = (F.log1p("wait_min") * FIXED_POINT).cast("bigint")
+        mean_log_wait = F.sum(log_wait) / F.count("*") / FIXED_POINT
+        cells = materialize(trips.groupBy(*FACTORS).agg(count_rows("trips"), mean_log_wait.alias("label")))
+        (total_trips,) = cells.agg(F.sum("trips")).first()
+        if not total_trips:
             return cls(regression=None)
-        levels, indicators = ([f"{factor}_{suffix}" for factor in FACTORS] for suffix in ("level", "indicator"))
-        steps = [
-            StringIndexer(inputCols=list(FACTORS), outputCols=levels, handleInvalid="keep", stringOrderType="alphabetAsc"),
+
+        levels = [f"{factor}_level" for factor in FACTORS]
+        indicators = [f"{factor}_indicator" for factor in FACTORS]
+        stages = [
+            StringIndexer(inputCols=[*FACTORS], outputCols=levels, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=levels, outputCols=indicators),
             VectorAssembler(inputCols=indicators, outputCol="features"),
-            LinearRegression(weightCol="trips", regParam=PRIOR_TRIPS / total, standardization=False),
+            LinearRegression(weightCol="trips", regParam=PRIOR_TRIPS / total_trips, standardization=False),
         ]
-        return cls(Pipeline(stages=steps).fit(cells))
+        return cls(Pipeline(stages=stages).fit(cells))
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add ``predicted_wait_min``. A level that training never saw has no effect."""
+        """Add ``predicted_wait_min``. A level that training never saw has no effect; an untrained model gives null."""
         if self.regression is None:
-            return trips.select("*", *named(predicted_wait_min="CAST(NULL AS DOUBLE)"))
-        return self.regression.transform(trips).select(
-            *trips.columns, *named(predicted_wait_min="round(greatest(expm1(prediction), 0), 2)")
-        )
+            return trips.withColumn("predicted_wait_min", F.lit(None).cast("double"))
+        minutes = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 2)
+        return self.regression.transform(trips).select(*trips.columns, minutes.alias("predicted_wait_min"))
 
 
 def with_factors(trips: DataFrame, zones: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add what the model may know about each trip of the study period, as text that is never null."""
     boroughs = broadcast_if_small(zones.select("zone_id", "borough"))
-    placed = trips.join(boroughs, trips.pu_zone_id == boroughs.zone_id, "left")
-    factors = {name: f"coalesce(CAST({source} AS STRING), 'unknown')" for name, source in FACTORS.items()}
-    return with_weather(placed, "pickup_date", weather, study).select(*trips.columns, *named(**factors))
+    placed = trips.join(boroughs, F.col("pu_zone_id") == F.col("zone_id"), "left")
+    known = with_weather(placed, "pickup_date", weather, study).withColumn("weekday", F.weekday("pickup_date"))
+    factors = [F.col(source).cast("string").alias(factor) for factor, source in FACTORS.items()]
+    return known.select(*trips.columns, *factors).fillna("unknown", [*FACTORS])

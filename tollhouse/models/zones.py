@@ -5,10 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
+from tollhouse.functions import count_rows, sum_if
 from tollhouse.models.solvers import k_means, noisy_or_shares, page_rank
 from tollhouse.operators.frames import has_at_most
-from tollhouse.plans.trips import CHARGED, KNOWN_ZONES
+from tollhouse.plans.trips import KNOWN_ZONES, is_charged
 from tollhouse.sources.scratch import materialize
 
 ITERATIONS = 20
@@ -20,25 +20,27 @@ MAX_ZONES_IN_ONE_TASK = 1000
 
 RHYTHM_CLUSTERS = 4
 RHYTHM_MIN_TRIPS = 200
+HOURS = [str(hour) for hour in range(24)]
 
 
 def inside_shares(trips: DataFrame, zones: DataFrame, max_zones_in_one_task: int = MAX_ZONES_IN_ONE_TASK) -> DataFrame:
     """How much of each zone lies in the tolled area, from trips under the toll.
 
     A trip is charged if either end is inside, so a zone's raw fee rate also reflects where its trips go.
-    Each iteration splits the charges between the two ends by their current shares.
+    Each iteration splits the charges between the two ends by their current shares. The iterations run on
+    counts per route: in one task for a city's list of zones, as joins for a longer one.
     """
-    routes = trips.groupBy("pu_zone_id", "do_zone_id").agg(*named(trips="count(*)", charged=f"count_if({CHARGED})"))
+    routes = trips.groupBy("pu_zone_id", "do_zone_id").agg(count_rows("trips"), F.count_if(is_charged()).alias("charged"))
     for end in ("pu_zone_id", "do_zone_id"):
         routes = routes.join(zones.select(F.col("zone_id").alias(end)), end)
-    both_ways = "stack(2, pu_zone_id, do_zone_id, do_zone_id, pu_zone_id) AS (zone_id, other_id)"
-    ends = routes.selectExpr(both_ways, "trips", "charged")
+    both_ways = F.stack(F.lit(2), "pu_zone_id", "do_zone_id", "do_zone_id", "pu_zone_id").alias("zone_id", "other_id")
+    ends = routes.select(both_ways, "trips", "charged")
     return _shares_in_one_task(ends) if has_at_most(zones, max_zones_in_one_task) else _shares_by_joins(ends)
 
 
 def _shares_in_one_task(ends: DataFrame) -> DataFrame:
     def iterate(pairs: pd.DataFrame) -> pd.DataFrame:
-        pairs = pairs.sort_values(["zone_id", "other_id"])
+        pairs = pairs.sort_values(["zone_id", "other_id", "charged"])
         totals = pairs.groupby("zone_id").agg(trip_ends=("trips", "sum"), charged_ends=("charged", "sum"))
         here, there = (totals.index.get_indexer(pairs[end]) for end in ("zone_id", "other_id"))
         shares = noisy_or_shares(
@@ -53,8 +55,9 @@ def _shares_in_one_task(ends: DataFrame) -> DataFrame:
 
 def _shares_by_joins(ends: DataFrame) -> DataFrame:
     ends = materialize(ends)
+    charged, own, other = F.col("charged"), F.col("own"), F.col("other")
+    credits = F.zeroifnull(sum_if(charged * own / (own + other - own * other), charged > 0))
     shares = ends.select("zone_id", F.lit(STARTING_SHARE).alias("inside_share")).distinct()
-    credit = "if(charged > 0, charged * own / (own + other - own * other), 0)"
     for _ in range(ITERATIONS):
         current = shares.select("zone_id", "inside_share")
         shares = materialize(
@@ -62,11 +65,9 @@ def _shares_by_joins(ends: DataFrame) -> DataFrame:
             .join(current.toDF("zone_id", "own"), "zone_id")
             .groupBy("zone_id")
             .agg(
-                *named(
-                    trip_ends="sum(trips)",
-                    charged_ends="sum(charged)",
-                    inside_share=f"least(sum({credit}) / sum(trips), 1)",
-                )
+                F.sum("trips").alias("trip_ends"),
+                F.sum("charged").alias("charged_ends"),
+                F.least(credits / F.sum("trips"), F.lit(1.0)).alias("inside_share"),
             )
         )
     return shares
@@ -75,7 +76,7 @@ def _shares_by_joins(ends: DataFrame) -> DataFrame:
 def flow_rank(trips: DataFrame) -> DataFrame:
     """Per era, the zones ranked by where trips carry vehicles: PageRank over the routes between known zones.
 
-    The range of known zone ids bounds the routes of an era at under 70,000.
+    The range of known zone ids bounds the routes of an era at under 70,000, however many trips there are.
     """
 
     def rank(key: tuple[str], routes: pd.DataFrame) -> pd.DataFrame:
@@ -96,7 +97,7 @@ def flow_rank(trips: DataFrame) -> DataFrame:
     return (
         trips.where(KNOWN_ZONES)
         .groupBy("fee_era", "pu_zone_id", "do_zone_id")
-        .agg(*named(trips="count(*)"))
+        .agg(count_rows("trips"))
         .groupBy("fee_era")
         .applyInPandas(rank, "fee_era string, zone_id bigint, pickups bigint, dropoffs bigint, score double")
     )
@@ -115,21 +116,23 @@ def rhythm_clusters(
     """
 
     def cluster(busy: pd.DataFrame) -> pd.DataFrame:
-        hourly = np.stack(busy["hourly"])
+        hourly = busy[HOURS].to_numpy()
         labels, distances = k_means(hourly / hourly.sum(axis=1, keepdims=True), clusters)
         names = busy["zone_id"].groupby(labels).transform("min")
         return busy[["zone_id", "trips"]].assign(peak_hour=hourly.argmax(axis=1), cluster_id=names, distance=distances)
 
-    by_hour = ", ".join(f"sum(if(pickup_hour = {hour}, trips, 0))" for hour in range(24))
     return (
-        trips.groupBy(*named(zone_id="pu_zone_id"), "pickup_hour")
-        .agg(*named(trips="count(*)"))
+        trips.withColumnRenamed("pu_zone_id", "zone_id")
         .groupBy("zone_id")
-        .agg(*named(trips="sum(trips)", hourly=f"array({by_hour})"))
-        .where(f"trips >= {min_trips:d}")
+        .pivot("pickup_hour", HOURS)
+        .count()
+        .fillna(0, HOURS)
+        .withColumn("trips", F.aggregate(F.array(*HOURS), F.lit(0).cast("bigint"), lambda total, more: total + more))
+        .where(F.col("trips") >= min_trips)
         .join(zones.select("zone_id"), "zone_id")
         .groupBy()
         .applyInPandas(cluster, "zone_id bigint, trips bigint, peak_hour int, cluster_id bigint, distance double")
         .join(crz_zones.select("zone_id", "in_crz"), "zone_id", "left")
-        .selectExpr("zone_id", "trips", "peak_hour", "in_crz <=> true AS in_crz", "cluster_id", "distance")
+        .fillna(False, "in_crz")
+        .select("zone_id", "trips", "peak_hour", "in_crz", "cluster_id", "distance")
     )

@@ -1,6 +1,5 @@
-"""Small helpers for putting DataFrames together."""
+"""Putting DataFrames together."""
 
-import json
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -8,46 +7,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-MAX_BROADCAST_ROWS = 100_000
-MAX_LISTED_VALUES = 1_000
-
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name. ``fill_missing`` makes absent columns null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), frames)
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: StructType | str) -> DataFrame:
+    """A few rows of Python values or columns. Unlike ``createDataFrame`` this starts no Python workers."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(ArrayType(row_type))))
 
-def one_row(spark: SparkSession, **values: object) -> DataFrame:
-    """A single row of literals or columns."""
-    return spark.range(1, numPartitions=1).select(*[F.lit(value).alias(name) for name, value in values.items()])
 
-
-def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
-    """A few rows of text and numbers as one literal. Unlike ``createDataFrame`` it needs no Python workers."""
-    columns = StructType.fromDDL(schema)
-    text = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(columns))))
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that it drops joins and unions with it."""
+    return literal_rows(spark, [], schema).limit(0)
 
 
 def has_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether the frame has no more than ``limit`` rows. Reads no further than it must."""
+    """Whether the frame has no more than ``limit`` rows. Reads no columns, and no further than it must."""
     return len(rows.select().take(limit + 1)) <= limit
-
-
-def broadcast_if_small(lookup: DataFrame, limit: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a join side for broadcast if it has at most ``limit`` rows; otherwise leave it to a shuffle."""
-    return F.broadcast(lookup) if has_at_most(lookup, limit) else lookup
-
-
-def listed_if_few(values: DataFrame, limit: int = MAX_LISTED_VALUES) -> list[object] | DataFrame:
-    """A one-column frame for ``Column.isin``: its values if there are at most ``limit``, otherwise itself.
-
-    Spark tests a list inside the scan's own stage, and turns a frame into a join.
-    """
-    found = values.take(limit + 1)
-    return [value for (value,) in found] if len(found) <= limit else values

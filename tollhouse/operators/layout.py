@@ -1,33 +1,47 @@
 """Arranging rows over tasks and files."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def arrange(
-    rows: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str], files: int | None = None
-) -> DataFrame:
-    """Order rows for writing, so that folders hold few files and files hold narrow key ranges.
+@dataclass(frozen=True)
+class Layout:
+    """How a table's rows lie in storage, which decides what a selective read can skip.
 
-    Clustered files overlap only at their ends, which lets readers skip them by their Parquet statistics.
-    A hash of the row comes last in the range key, so that a hot key is cut into several files. Without
-    clustering, adaptive execution splits large folders and merges small ones.
+    Attributes:
+        partition_by: Columns whose values each get a folder.
+        sort_by: Columns that order the rows inside each file, so that Parquet statistics rule out most pages.
+            Rows with the same value of the first one are also written by the same tasks.
+        clustered: Cut the files at ranges of all ``sort_by`` columns, so that they overlap only at their ends.
+            This costs one more pass over the rows, in which Spark samples the ranges.
     """
-    if cluster_by:
-        keys = [*partition_by, *cluster_by]
-        count = [files] if files else []
-        return rows.repartitionByRange(*count, *keys, F.hash(*rows.columns)).sortWithinPartitions(*keys)
-    if partition_by:
-        return rows.hint("rebalance", *partition_by)
-    return rows.repartition(files) if files else rows
 
+    partition_by: tuple[str, ...] = ()
+    sort_by: tuple[str, ...] = ()
+    clustered: bool = False
 
-def use_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
+        """Distribute and order rows for writing. A hot key is cut into several files, never left to one task.
+
+        ``files`` fixes the number of files of a clustered or an unordered table. Otherwise adaptive execution
+        splits large pieces and merges small ones.
+        """
+        keys = [*self.partition_by, *self.sort_by]
+        if self.clustered:
+            ranges = [*keys, F.hash(*rows.columns)]
+            ranged = rows.repartitionByRange(files, *ranges) if files else rows.repartitionByRange(*ranges)
+            return ranged.sortWithinPartitions(*keys)
+        if keys:
+            return rows.hint("rebalance", *self.partition_by, *self.sort_by[:1]).sortWithinPartitions(*keys)
+        return rows.repartition(files) if files else rows
+
+
+def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that has fewer splits than the cluster has cores; leave a larger one unshuffled.
 
     Splits are cut by compressed size, so a few megabytes of repetitive text can be one long task.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *rows.columns) if rows.rdd.getNumPartitions() < cores else rows

@@ -8,46 +8,49 @@ added up to any coarser grain.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tollhouse.functions import ColumnOrName, as_column
+
 # Bands per factor of e in magnitude, which makes each about 1.6% wide.
 BANDS_PER_LOG_UNIT = 64
 
 
-def with_ranks(histogram: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
+def with_ranks(histogram: DataFrame, group: Sequence[str], value: str, weight: ColumnOrName) -> DataFrame:
     """Add ``last_rank``, the highest rank that each value takes, and the group's ``n_values``.
 
-    ``weight`` is an SQL expression for the number of times a row's value occurred. Each group's
-    histogram is sorted by one task, which suits values of a coarse resolution.
+    ``weight`` is the number of times that a row's value occurred. One task sorts each group's histogram,
+    which suits values of a coarse resolution.
     """
-    whole = Window.partitionBy(*group).orderBy(value)
-    occurrences = F.sum(F.expr(weight))
-    return histogram.select(
-        "*",
-        occurrences.over(whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("last_rank"),
-        occurrences.over(whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("n_values"),
-    )
+    ascending = Window.partitionBy(*group).orderBy(value)
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return histogram.withColumns({"last_rank": F.sum(weight).over(so_far), "n_values": F.sum(weight).over(whole)})
 
 
-def with_ranks_in_bands(histogram: DataFrame, group: Sequence[str], value: str, weight: str) -> DataFrame:
+def with_ranks_in_bands(histogram: DataFrame, group: Sequence[str], value: str, weight: ColumnOrName) -> DataFrame:
     """As ``with_ranks``, for groups with any number of different values.
 
     Values are ranked within narrow bands of magnitude, then shifted by the weight of the lower bands.
     """
-    band = F.expr(f"floor(signum({value}) * log1p(abs({value})) * {BANDS_PER_LOG_UNIT})")
-    banded = histogram.withColumn("_band", F.struct(*group, band.alias("_level")))
-    sizes = banded.groupBy("_band").agg(F.sum(F.expr(weight)).alias("_size")).select("*", "_band.*")
-    offsets = with_ranks(sizes, group, "_level", "_size").selectExpr("_band", "last_rank - _size AS _below", "n_values")
+    level = F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+    banded = histogram.withColumn("_band", F.struct(*group, level.alias("_level")))
+    sizes = banded.groupBy("_band").agg(F.sum(weight).alias("_size")).select("*", "_band.*")
+    offsets = with_ranks(sizes, group, "_level", "_size").select(
+        "_band", (F.col("last_rank") - F.col("_size")).alias("_below"), "n_values"
+    )
     return (
         with_ranks(banded, ["_band"], value, weight)
         .drop("n_values")
         .join(offsets, "_band")
-        .selectExpr(*histogram.columns, "last_rank + _below AS last_rank", "n_values")
+        .select(*histogram.columns, (F.col("last_rank") + F.col("_below")).alias("last_rank"), "n_values")
     )
 
 
-def quantile(value: str, p: Decimal) -> str:
-    """SQL aggregate over a ranked histogram: the value at rank ``ceil(p * n)``, never interpolated."""
+def quantile(value: ColumnOrName, p: Decimal) -> Column:
+    """Aggregate over a ranked histogram: the value at rank ``ceil(p * n)``, never interpolated."""
     parts, whole = p.as_integer_ratio()
-    return f"min({value}) FILTER (WHERE last_rank > 0 AND last_rank * {whole} >= n_values * {parts})"
+    rank = F.col("last_rank")
+    reaches_p = (rank > 0) & (rank * whole >= F.col("n_values") * parts)
+    return F.min(F.when(reaches_p, as_column(value)))

@@ -5,31 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
-from tollhouse.operators.frames import broadcast_if_small
+from tollhouse.functions import ColumnOrName, count_rows
+from tollhouse.operators.joins import broadcast_if_small
 from tollhouse.sources.scratch import materialize
 
 
-def row_number(group: Sequence[str], order: Sequence[str]) -> Column:
-    """1, 2, 3 and so on within each group, ascending with nulls last. For groups known to be small."""
-    ordering = ", ".join(f"{column} NULLS LAST" for column in order)
-    return F.expr(f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {ordering})")
+def row_number(group: Sequence[str], order: Sequence[ColumnOrName]) -> Column:
+    """1, 2, 3 and so on within each group. Columns given by name sort ascending with nulls last.
+
+    One task numbers a whole group, so this is for groups known to be small. See ``number_rows`` for others.
+    """
+    ordering = [F.asc_nulls_last(column) if isinstance(column, str) else column for column in order]
+    return F.row_number().over(Window.partitionBy(*group).orderBy(*ordering))
 
 
-def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int = 1) -> DataFrame:
-    """The first ``count`` whole rows of each group, ascending with nulls last.
+def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int = 1) -> DataFrame:
+    """The first ``count`` whole rows of each group, however large the group is.
 
     Spark applies a small rank limit on the map side, so a group sends at most ``count`` rows per input
     partition into the shuffle. For limits above its threshold, that first cut is spelled out here.
     """
     if count > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        split = rows.withColumn("_split", F.spark_partition_id())
-        rows = _up_to_rank(split, [*group, "_split"], order, count).drop("_split")
+        by_split = rows.withColumn("_split", F.spark_partition_id())
+        rows = _up_to_rank(by_split, [*group, "_split"], order, count).drop("_split")
     return _up_to_rank(rows, group, order, count)
 
 
-def _up_to_rank(rows: DataFrame, group: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    return rows.withColumn("_rank", row_number(group, order)).where(f"_rank <= {count:d}").drop("_rank")
+def _up_to_rank(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
+    return rows.withColumn("_rank", row_number(group, order)).where(F.col("_rank") <= count).drop("_rank")
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -43,14 +46,16 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     placed = materialize(
         rows.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
-        .select("*", *named(_piece="spark_partition_id()", _place="monotonically_increasing_id()"))
+        .withColumns({"_partition": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
     )
-    pieces = placed.groupBy("_piece", *group).agg(*named(_size="count(*)", _last_place="max(_place)"))
-    last_number = F.sum("_size").over(Window.partitionBy(*group).orderBy("_piece"))
-    piece = F.struct("_piece", *group)
-    shifts = materialize(pieces.select(piece.alias("_key"), (last_number - F.col("_last_place")).alias("_shift")))
+
+    # A struct as the join key lets null groups match too.
+    piece = F.struct("_partition", *group)
+    pieces = placed.groupBy("_partition", *group).agg(count_rows("_size"), F.max("_place").alias("_last_place"))
+    last_number = F.sum("_size").over(Window.partitionBy(*group).orderBy("_partition"))
+    shifts = materialize(pieces.select(piece.alias("_piece"), (last_number - F.col("_last_place")).alias("_shift")))
     return (
-        placed.withColumn("_key", piece)
-        .join(broadcast_if_small(shifts), "_key")
-        .select(*rows.columns, *named(**{name: "_place + _shift"}))
+        placed.withColumn("_piece", piece)
+        .join(broadcast_if_small(shifts), "_piece")
+        .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
     )

@@ -6,14 +6,15 @@ from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tollhouse.functions import named
+from tollhouse.functions import count_rows, present
 
 
 @dataclass(frozen=True)
 class Rule:
-    """A condition that rows should meet, and what happens to one that doesn't.
+    """A SQL condition that rows should meet, and what happens to one that doesn't.
 
     'fail' stops the load, 'drop' sends the row to quarantine and 'warn' only counts it.
     """
@@ -22,13 +23,13 @@ class Rule:
     action: Literal["fail", "drop", "warn"]
     condition: str
 
-    @property
-    def broken(self) -> str:
-        """SQL condition, never null. An unknown outcome breaks every rule but a warning."""
-        return f"(({self.condition}) IS {'FALSE' if self.action == 'warn' else 'NOT TRUE'})"
+    def is_broken(self) -> Column:
+        """Never null: an unknown outcome breaks every rule but a warning."""
+        outcome = F.expr(self.condition)
+        return outcome.eqNullSafe(False) if self.action == "warn" else ~outcome.eqNullSafe(True)
 
     @property
-    def complaint(self) -> str:
+    def error_message(self) -> str:
         return f"a row breaks the rule {self.name}."
 
 
@@ -36,7 +37,7 @@ class RuleViolation(RuntimeError):
     """A load met a row that breaks a 'fail' rule."""
 
     def __init__(self, rule: Rule) -> None:
-        super().__init__(f"Load stopped: {rule.complaint}")
+        super().__init__(f"Load stopped: {rule.error_message}")
         self.rule = rule
 
 
@@ -45,55 +46,71 @@ class RuleSet:
 
     def __init__(self, *rules: Rule) -> None:
         self.rules = rules
-        self._fatal = [rule for rule in rules if rule.action == "fail"]
-        self._dropping = [rule for rule in rules if rule.action == "drop"]
+        self._fail_rules = [rule for rule in rules if rule.action == "fail"]
+        self._drop_rules = [rule for rule in rules if rule.action == "drop"]
 
-    @property
-    def rejected(self) -> str:
-        """SQL condition, never null: the row breaks some 'drop' rule."""
-        return f"({' OR '.join(rule.broken for rule in self._dropping) or 'false'})"
+    def is_rejected(self) -> Column:
+        """Never null: the row breaks some 'drop' rule."""
+        return ~self._meets_drop_rules().eqNullSafe(True)
 
     def passing(self, rows: DataFrame) -> DataFrame:
-        """The rows that break no 'drop' rule, for analyses that load nothing."""
-        return rows.where(" AND ".join(f"({rule.condition})" for rule in self._dropping) or "true")
+        """The rows that break no 'drop' rule, as a plain filter that reaches the scan. For analyses, not loads."""
+        return rows.where(self._meets_drop_rules())
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows that break no 'drop' rule. Any row that breaks a 'fail' rule raises an error."""
-        return rows.where(self._unless_fatal(f"NOT {self.rejected}"))
+        return rows.where(self._unless_fatal(~self.is_rejected()))
 
     def quarantine(self, rows: DataFrame) -> DataFrame:
         """The rows that ``clean`` leaves out, with the rules they broke as ``quarantine_reasons``."""
-        names = ", ".join(f"CASE WHEN {rule.broken} THEN '{rule.name}' END" for rule in self._dropping)
-        rejected = rows.where(self._unless_fatal(self.rejected))
-        return rejected.select("*", *named(quarantine_reasons=f"array_compact(array({names}))"))
+        reasons = present(F.when(rule.is_broken(), rule.name) for rule in self._drop_rules)
+        return rows.where(self._unless_fatal(self.is_rejected())).withColumn("quarantine_reasons", reasons)
 
     def metrics(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Passed and failed rows per group and rule, from one pass over the rows."""
-        failures = ", ".join(
-            f"named_struct('rule_name', '{rule.name}', 'rule_action', '{rule.action}', "
-            f"'failed_rows', count_if({rule.broken}))"
+        return self.count_outcomes(self.outcomes(rows, keep=by), by)
+
+    def outcomes(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns of each row and, under each rule's name, whether the row breaks it."""
+        return rows.select(*keep, *[rule.is_broken().alias(rule.name) for rule in self.rules])
+
+    def count_outcomes(self, outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
+        """``metrics`` from ``outcomes``. Only the counts are unfolded into one row per rule, not the rows."""
+        failures = [
+            F.struct(
+                F.lit(rule.name).alias("rule_name"),
+                F.lit(rule.action).alias("rule_action"),
+                F.count_if(rule.name).alias("failed_rows"),
+            )
             for rule in self.rules
-        )
+        ]
+        passed = F.col("tested_rows") - F.col("failed_rows")
         return (
-            rows.groupBy(*by)
-            .agg(*named(tested_rows="count(*)", failures=f"array({failures})"))
-            .selectExpr("*", "inline(failures)")
-            .selectExpr(*by, "rule_name", "rule_action", "tested_rows - failed_rows AS passed_rows", "failed_rows")
+            outcomes.groupBy(*by)
+            .agg(count_rows("tested_rows"), F.array(*failures).alias("failures"))
+            .select(*by, "tested_rows", F.inline("failures"))
+            .select(*by, "rule_name", "rule_action", passed.alias("passed_rows"), "failed_rows")
         )
 
     @contextmanager
-    def enforced(self) -> Iterator[None]:
-        """Report a Spark job that a 'fail' rule stopped as a ``RuleViolation``."""
+    def reporting_violations(self) -> Iterator[None]:
+        """Turn the failure of a Spark job that a 'fail' rule stopped into a ``RuleViolation``."""
         try:
             yield
         except PySparkException as error:
-            for rule in self._fatal:
-                if f"[USER_RAISED_EXCEPTION] {rule.complaint}" in str(error):
+            for rule in self._fail_rules:
+                if f"[USER_RAISED_EXCEPTION] {rule.error_message}" in str(error):
                     raise RuleViolation(rule) from error
             raise
 
-    def _unless_fatal(self, condition: str) -> str:
+    def _meets_drop_rules(self) -> Column:
+        met = F.lit(True)
+        for rule in self._drop_rules:
+            met &= F.expr(rule.condition)
+        return met
+
+    def _unless_fatal(self, condition: Column) -> Column:
         # One expression, not two filters: the optimizer could otherwise drop a row before testing it.
-        for rule in reversed(self._fatal):
-            condition = f"if({rule.broken}, raise_error('{rule.complaint}'), {condition})"
+        for rule in reversed(self._fail_rules):
+            condition = F.when(rule.is_broken(), F.raise_error(rule.error_message)).otherwise(condition)
         return condition

@@ -1,9 +1,9 @@
 """The fallback weather source: wide daily records in which every cell is text."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named, strict_date, strict_number, year_windows
+from tollhouse.functions import aliased, present, strict_date, strict_number, year_windows
 from tollhouse.plans.weather import ELEMENTS, STATION_PREFIX
 from tollhouse.study import DateRange
 
@@ -13,12 +13,13 @@ CELLS = [element.lower() for element in ELEMENTS]
 def typed_records(records: DataFrame) -> DataFrame:
     """Records with typed cells. Text that doesn't fit its type is kept in ``rescued_data``, not lost."""
     typed = {"obs_date": strict_date("obs_date"), **{cell: strict_number(cell) for cell in CELLS}}
-    misfits = ", ".join(
-        f"CASE WHEN typed_{name} IS NULL AND trim({name}) <> '' THEN concat('{name}=', {name}) END" for name in typed
-    )
-    return records.select("*", *named(**{f"typed_{name}": sql for name, sql in typed.items()})).select(
-        "station",
-        *named(**{name: f"typed_{name}" for name in typed}, rescued_data=f"array_compact(array({misfits}))"),
+
+    def rescued(name: str) -> Column:
+        misfit = F.isnull(f"typed.{name}") & (F.trim(name) != "")
+        return F.when(misfit, F.concat(F.lit(f"{name}="), name))
+
+    return records.withColumn("typed", F.struct(*aliased(typed))).select(
+        "station", "typed.*", present(map(rescued, typed)).alias("rescued_data")
     )
 
 
@@ -27,38 +28,34 @@ def unpivot(records: DataFrame, *keep: str) -> DataFrame:
     return (
         records.unpivot(["station", "obs_date", *keep], CELLS, "cell", "text")
         .select(
-            *named(
-                obs_time="concat(obs_date, 'T00:00:00')",
-                datatype="upper(cell)",
-                station=f"concat('{STATION_PREFIX}', station)",
-                attributes="''",
-                value=strict_number("text"),
-            ),
+            F.concat("obs_date", F.lit("T00:00:00")).alias("obs_time"),
+            F.upper("cell").alias("datatype"),
+            _prefixed_station(),
+            F.lit("").alias("attributes"),
+            strict_number("text").alias("value"),
             *keep,
         )
-        .where("value IS NOT NULL")
+        .where(F.isnotnull("value"))
     )
 
 
 def backfill_windows(records: DataFrame) -> DataFrame:
     """Each station's range of dates cut at year ends, with the number of days reported in each piece."""
-    days = records.select("station", *named(day=strict_date("obs_date"))).dropna()
-    years = days.groupBy("station", *named(year="year(day)")).agg(
-        *named(first_day="min(day)", last_day="max(day)", days="count(DISTINCT day)")
+    days = records.select("station", strict_date("obs_date").alias("day")).distinct().dropna()
+    years = days.groupBy("station", F.year("day").alias("year")).agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("day").alias("days")
     )
     stations = years.groupBy("station").agg(
-        *named(
-            first_day="min(first_day)",
-            last_day="max(last_day)",
-            days_by_year="map_from_entries(collect_list(struct(year, days)))",
-        )
+        year_windows(F.min("first_day"), F.max("last_day")).alias("windows"),
+        # One entry per calendar year.
+        F.map_from_entries(F.collect_list(F.struct("year", "days"))).alias("days_by_year"),
     )
-    return stations.selectExpr("*", f"inline({year_windows('first_day', 'last_day')})").selectExpr(
+    return stations.select("station", "days_by_year", F.inline("windows")).select(
         "station",
         "window_start",
         "window_end",
-        "datediff(window_end, window_start) + 1L AS window_days",
-        "coalesce(try_element_at(days_by_year, year), 0) AS days_reported",
+        (F.datediff("window_end", "window_start") + 1).cast("bigint").alias("window_days"),
+        F.zeroifnull(F.try_element_at("days_by_year", "year")).alias("days_reported"),
     )
 
 
@@ -67,34 +64,29 @@ def fetch_documents(records: DataFrame, dates: DateRange, fetched_at: str) -> Da
 
     Repeated records cross the shuffles as one row with a count, and unfold only in the finished document.
     """
-    records = records.where("station IS NOT NULL")
+    records = records.where(F.isnotnull("station"))
     in_range = (
-        records.where(dates.holds(strict_date("obs_date")))
-        .groupBy(*records.columns)
-        .agg(*named(copies="CAST(count(*) AS INT)"))
+        records.where(dates.contains(strict_date("obs_date")))
+        .groupBy("station", "obs_date", *CELLS)
+        .agg(F.count("*").cast("int").alias("copies"))
     )
-    results = (
+    result = F.struct(F.col("obs_time").alias("date"), "datatype", "station", "attributes", "value")
+    counted_results = (
         unpivot(in_range, "copies")
-        .select(
-            "station",
-            "copies",
-            *named(
-                year="CAST(left(obs_time, 4) AS INT)",
-                result="struct(obs_time AS date, datatype, station, attributes, value)",
-            ),
-        )
-        .groupBy("station", "year")
-        .agg(*named(counted="sort_array(collect_list(struct(result, copies)))"))
-    )
-    windows = year_windows(f"DATE '{dates.first}'", f"DATE '{dates.last}'")
-    wanted = (
-        records.select("station")
-        .distinct()
-        .selectExpr(f"concat('{STATION_PREFIX}', station) AS station", f"inline({windows})")
+        .groupBy("station", F.substring("obs_time", 1, len("yyyy")).cast("int").alias("year"))
+        .agg(F.sort_array(F.collect_list(F.struct(result.alias("result"), "copies"))).alias("counted"))
     )
-    return wanted.join(results, ["station", "year"], "left").select(
+    windows = year_windows(F.lit(dates.first), F.lit(dates.last))
+    wanted = records.select(_prefixed_station()).distinct().select("station", F.inline(windows))
+    unfolded = F.flatten(F.transform("counted", lambda item: F.array_repeat(item["result"], item["copies"])))
+    return wanted.join(counted_results, ["station", "year"], "left").select(
         "station",
-        *named(start="CAST(window_start AS STRING)", end="CAST(window_end AS STRING)"),
+        F.col("window_start").cast("string").alias("start"),
+        F.col("window_end").cast("string").alias("end"),
         F.lit(fetched_at).alias("fetched_at"),
-        *named(results="coalesce(flatten(transform(counted, c -> array_repeat(c.result, c.copies))), array())"),
+        F.coalesce(unfolded, F.array()).alias("results"),
     )
+
+
+def _prefixed_station() -> Column:
+    return F.concat(F.lit(STATION_PREFIX), "station").alias("station")

@@ -8,182 +8,205 @@ and both can be refreshed a day at a time.
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import money_ratio, named, share
+from tollhouse.functions import count_rows, money_ratio, share, sum_if, summed
 from tollhouse.operators.quantiles import quantile, with_ranks
-from tollhouse.plans.trips import CHARGED, IS_RIDE_HAIL, labels
-from tollhouse.plans.zones import TOUCHES_ZONE
+from tollhouse.plans.trips import has_valid_wait, is_charged, is_ride_hail, labels
+from tollhouse.plans.zones import touches_zone
 from tollhouse.study import STUDY, Study
 
 DAY = ["service_date", "period", "fee_era"]
 PLATFORM_SEGMENT = ["platform_code", "platform", "crz_segment"]
-DAILY_GRAIN = [*DAY, "service", *PLATFORM_SEGMENT]
-
-# All that the summaries read of a trip.
-TRIP_COLUMNS = [
-    "pickup_date",
-    "pickup_hour",
-    "service",
-    "platform_code",
-    "crz_segment",
-    "passenger_fare",
-    "tips",
-    "driver_pay",
-    "cbd_congestion_fee",
-    "wait_min",
-]
-
-VALID_WAIT = "wait_min >= 0"
-
-# Sums and counts only, so that any coarser grain is a plain sum. Means are taken last.
-TOTALS = {
-    "trips": "count(*)",
-    "trips_with_fare": "count(passenger_fare)",
-    "total_passenger_fare": "sum(passenger_fare)",
-    "trips_with_tips": "count(tips)",
-    "total_tips": "sum(tips)",
-    "total_driver_pay": "sum(driver_pay)",
-    "trips_with_fee": f"count_if({CHARGED})",
-    "total_fee_charged": f"sum(cbd_congestion_fee) FILTER (WHERE {CHARGED})",
-    "total_cbd_fee": "sum(cbd_congestion_fee)",
-    "trips_with_valid_wait": f"count_if({VALID_WAIT})",
-    "total_valid_wait": f"sum(wait_min) FILTER (WHERE {VALID_WAIT})",
-}
-RATIOS = {
-    "avg_passenger_fare": "try_divide(total_passenger_fare, trips_with_fare)",
-    "avg_tips": "try_divide(total_tips, trips_with_tips)",
-    "avg_wait_min": "try_divide(total_valid_wait, trips_with_valid_wait)",
-    "avg_fee_when_charged": "try_divide(total_fee_charged, trips_with_fee)",
-    "share_with_fee": share("trips_with_fee", "trips"),
-    "avg_driver_share": money_ratio("total_driver_pay", "total_passenger_fare"),
-}
 
 
 def daily_totals(segments: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Additive totals per day, service, platform and zone segment."""
-    return _summary(segments, DAILY_GRAIN, TOTALS, study)
+    """Totals per day, service, platform and zone segment.
+
+    They are sums and counts only, so that any coarser grain is a plain sum. Means are taken last.
+    """
+    charged, valid_wait = is_charged(), has_valid_wait()
+    return _per_day(
+        segments,
+        ["platform_code", "crz_segment"],
+        study,
+        count_rows("trips"),
+        F.count("passenger_fare").alias("trips_with_fare"),
+        F.sum("passenger_fare").alias("total_passenger_fare"),
+        F.count("tips").alias("trips_with_tips"),
+        F.sum("tips").alias("total_tips"),
+        F.sum("driver_pay").alias("total_driver_pay"),
+        F.count_if(charged).alias("trips_with_fee"),
+        sum_if("cbd_congestion_fee", charged).alias("total_fee_charged"),
+        F.sum("cbd_congestion_fee").alias("total_cbd_fee"),
+        F.count_if(valid_wait).alias("trips_with_valid_wait"),
+        sum_if("wait_min", valid_wait).alias("total_valid_wait"),
+    )
 
 
 def daily_trips(trips: DataFrame, study: Study = STUDY, by: Sequence[str] = ()) -> DataFrame:
     """Only the trip counts per day, service and further columns, which the trips' keys are enough for."""
-    return _summary(trips, [*DAY, "service", *by], {"trips": "count(*)"}, study)
+    return _per_day(trips, by, study, count_rows("trips"))
 
 
 def wait_histogram(segments: DataFrame, study: Study = STUDY) -> DataFrame:
     """Ride-hail trips per day, hour, platform, zone segment and wait. Waits are whole seconds."""
-    grain = [*DAY, "pickup_hour", "service", *PLATFORM_SEGMENT, "wait_min"]
-    return _summary(segments.where(IS_RIDE_HAIL), grain, {"trips": "count(*)"}, study)
+    grain = ["pickup_hour", "platform_code", "crz_segment", "wait_min"]
+    return _per_day(segments.where(is_ride_hail()), grain, study, count_rows("trips"))
 
 
 def single_waits(segments: DataFrame) -> DataFrame:
     """Each ride-hail trip as a histogram row of its own, which spares ``wait_era`` the daily grain."""
-    return segments.where(IS_RIDE_HAIL).select("*", *named(trips="1L"))
+    return segments.where(is_ride_hail()).withColumn("trips", F.lit(1))
+
+
+def _per_day(trips: DataFrame, by: Sequence[str], study: Study, *measures: Column) -> DataFrame:
+    """Aggregate per day, service and ``by``. Labels are added afterwards, which keeps them out of the hash key."""
+    day_labels = labels(F.col("service_date"), study)
+    if "platform_code" not in by:
+        del day_labels["platform"]
+    days = trips.groupBy(F.col("pickup_date").alias("service_date"), "service", *by).agg(*measures)
+    return days.withColumns(day_labels)
 
 
 def platform_daily(totals: DataFrame) -> DataFrame:
     """Daily ride-hail trips, fares, waits and driver pay by platform and zone segment."""
-    keys = ["service_date", *PLATFORM_SEGMENT, "fee_era"]
-    measures = ["trips", "avg_passenger_fare", "avg_wait_min", "total_driver_pay", "avg_driver_share"]
-    return _report(totals.where(IS_RIDE_HAIL), keys, measures)
+    return totals.where(is_ride_hail()).select(
+        "service_date",
+        *PLATFORM_SEGMENT,
+        "fee_era",
+        "trips",
+        _avg_passenger_fare(),
+        F.try_divide("total_valid_wait", "trips_with_valid_wait").alias("avg_wait_min"),
+        "total_driver_pay",
+        _avg_driver_share(),
+    )
 
 
 def daily_segment(totals: DataFrame) -> DataFrame:
     """Daily trips, fares, tips, driver pay and toll fees by service, platform and zone segment."""
-    fares = ["total_passenger_fare", "avg_tips", "avg_passenger_fare", "total_driver_pay"]
-    return _report(totals, DAILY_GRAIN, ["trips", *fares, "trips_with_fee", "total_cbd_fee"])
+    return totals.select(
+        *DAY,
+        "service",
+        *PLATFORM_SEGMENT,
+        "trips",
+        "total_passenger_fare",
+        F.try_divide("total_tips", "trips_with_tips").alias("avg_tips"),
+        _avg_passenger_fare(),
+        "total_driver_pay",
+        "trips_with_fee",
+        "total_cbd_fee",
+    )
 
 
 def fee_summary(totals: DataFrame) -> DataFrame:
     """Toll incidence, fares and driver share by month and era. The toll's first month has both eras."""
-    keys = ["period", "fee_era", "service", *PLATFORM_SEGMENT]
-    fees = ["trips_with_fee", "share_with_fee", "total_cbd_fee", "avg_fee_when_charged"]
-    fares = ["total_passenger_fare", "avg_passenger_fare", "total_driver_pay", "avg_driver_share"]
-    monthly = totals.groupBy(*keys).agg(*named(**{name: f"sum({name})" for name in TOTALS}))
-    return _report(monthly, keys, ["trips", *fees, *fares])
+    grain = ["period", "fee_era", "service", *PLATFORM_SEGMENT]
+    monthly = totals.groupBy(*grain).agg(
+        *summed("trips", "trips_with_fee", "total_fee_charged", "total_cbd_fee"),
+        *summed("trips_with_fare", "total_passenger_fare", "total_driver_pay"),
+    )
+    return monthly.select(
+        *grain,
+        "trips",
+        "trips_with_fee",
+        share("trips_with_fee", "trips").alias("share_with_fee"),
+        "total_cbd_fee",
+        F.try_divide("total_fee_charged", "trips_with_fee").alias("avg_fee_when_charged"),
+        "total_passenger_fare",
+        _avg_passenger_fare(),
+        "total_driver_pay",
+        _avg_driver_share(),
+    )
+
+
+def _avg_passenger_fare() -> Column:
+    return F.try_divide("total_passenger_fare", "trips_with_fare").alias("avg_passenger_fare")
+
+
+def _avg_driver_share() -> Column:
+    return money_ratio("total_driver_pay", "total_passenger_fare").alias("avg_driver_share")
 
 
 def wait_times(histogram: DataFrame) -> DataFrame:
     """Median and 90th percentile wait per day, hour, platform and zone segment."""
-    return _wait_percentiles(histogram, ["service_date", "pickup_hour", "fee_era", *PLATFORM_SEGMENT])
+    return wait_percentiles(histogram, ["service_date", "pickup_hour", "fee_era", *PLATFORM_SEGMENT])
 
 
 def wait_era(histogram: DataFrame) -> DataFrame:
     """Wait percentiles over each whole era, by hour and for all hours, each from its own waits."""
     all_hours = ["fee_era", *PLATFORM_SEGMENT, "wait_min"]
     by_hour = [*all_hours, "pickup_hour"]
+    hour_scope = F.when(F.grouping("pickup_hour") == 0, "by_hour").otherwise("all_hours")
     merged = histogram.groupingSets([by_hour, all_hours], *by_hour).agg(
-        *named(trips="sum(trips)", hour_scope="if(grouping(pickup_hour) = 0, 'by_hour', 'all_hours')")
+        *summed("trips"), hour_scope.alias("hour_scope")
+    )
+    return wait_percentiles(merged, ["fee_era", "hour_scope", "pickup_hour", *PLATFORM_SEGMENT])
+
+
+def wait_percentiles(histogram: DataFrame, grain: Sequence[str]) -> DataFrame:
+    """Exact percentiles of the valid waits. Negative waits are counted beside them, not hidden."""
+    valid = has_valid_wait()
+    return (
+        with_ranks(histogram, grain, "wait_min", weight=F.when(valid, F.col("trips")).otherwise(0))
+        .groupBy(*grain)
+        .agg(
+            *summed("trips"),
+            F.max("n_values").alias("trips_with_valid_wait"),
+            F.zeroifnull(sum_if("trips", ~valid)).alias("negative_waits_excluded"),
+            quantile("wait_min", Decimal("0.5")).alias("p50_wait_min"),
+            quantile("wait_min", Decimal("0.9")).alias("p90_wait_min"),
+        )
     )
-    return _wait_percentiles(merged, ["fee_era", "hour_scope", "pickup_hour", *PLATFORM_SEGMENT])
 
 
 def weather_demand(daily: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
     """Daily trips per service beside the study station's weather."""
-    per_service = daily.groupBy(*DAY, "service").agg(*named(trips="sum(trips)"))
+    per_service = daily.groupBy(*DAY, "service").agg(*summed("trips"))
     return with_weather(per_service, "service_date", weather, study)
 
 
 def with_weather(rows: DataFrame, day: str, weather: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add the study station's readings and ``weather_class`` for the date in ``day``. Days without weather stay."""
-    at_station = weather.where(F.col("station_id") == study.weather_station).where(study.window.holds("obs_date"))
-    readings = at_station.select(
-        *named(**{day: "obs_date"}, prcp_mm="prcp", snow_mm="snow", tmax_c="tmax", tmin_c="tmin")
+    readings = (
+        weather.where((F.col("station_id") == study.weather_station) & study.window.contains("obs_date"))
+        .select("obs_date", "prcp", "snow", "tmax", "tmin")
+        .toDF(day, "prcp_mm", "snow_mm", "tmax_c", "tmin_c")
     )
-    weather_class = f"""CASE
-        WHEN snow_mm > 0 THEN 'snow'
-        WHEN prcp_mm >= {study.wet_day_mm} THEN 'wet'
-        WHEN prcp_mm < {study.wet_day_mm} THEN 'dry'
-        ELSE 'no_data' END"""
-    # One station has at most one row per day of the study.
-    return rows.join(F.broadcast(readings), day, "left").select("*", *named(weather_class=weather_class))
+    is_wet = F.col("prcp_mm") >= study.wet_day_mm
+    weather_class = F.when(F.col("snow_mm") > 0, "snow").when(is_wet, "wet").when(~is_wet, "dry").otherwise("no_data")
+    # One station has at most one row per day of the study, which bounds the broadcast.
+    return rows.join(F.broadcast(readings), day, "left").withColumn("weather_class", weather_class)
 
 
-def restatement(
+def restated_days(
     daily_before: DataFrame, zones_before: DataFrame, daily_after: DataFrame, zones_after: DataFrame
 ) -> DataFrame:
     """Two versions of the daily table side by side, to show what late files and a new toll zone changed."""
-    versions = daily_before.selectExpr("*", "'before' AS version").union(daily_after.selectExpr("*", "'after'"))
-    counts = {
-        f"{measure}_{version}": f"sum(if(version = '{version}' AND {condition}, trips, 0))"
-        for measure, condition in (("trips", "true"), ("touching", TOUCHES_ZONE))
-        for version in ("before", "after")
-    }
-    sizes = {
-        name: zones.agg(F.count_if("in_crz")).scalar()
-        for name, zones in (("zones_before", zones_before), ("zones_after", zones_after))
-    }
-    return versions.groupBy("service_date", "service").agg(*named(**counts)).where("trips_after > 0").withColumns(sizes)
-
-
-def _summary(trips: DataFrame, grain: Sequence[str], measures: dict[str, str], study: Study) -> DataFrame:
-    """Aggregate to a grain. Its labels are added afterwards, which keeps them out of every trip's hash key."""
-    derived = labels("service_date", study)
+    versions = daily_before.withColumn("is_new", F.lit(False)).union(daily_after.withColumn("is_new", F.lit(True)))
+    new = F.col("is_new")
     return (
-        trips.withColumnRenamed("pickup_date", "service_date")
-        .groupBy(*[column for column in grain if column not in derived])
-        .agg(*named(**measures))
-        .selectExpr(*[f"{derived.get(column, column)} AS {column}" for column in grain], *measures)
+        versions.groupBy("service_date", "service")
+        .agg(
+            sum_if("trips", ~new).alias("trips_before"),
+            sum_if("trips", new).alias("trips_after"),
+            sum_if("trips", ~new & touches_zone()).alias("touching_before"),
+            sum_if("trips", new & touches_zone()).alias("touching_after"),
+        )
+        .where(F.isnotnull("trips_after"))
+        .fillna(0)
+        .withColumn("zones_before", zones_before.agg(F.count_if("in_crz")).scalar())
+        .withColumn("zones_after", zones_after.agg(F.count_if("in_crz")).scalar())
     )
 
 
-def _report(totals: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    return totals.selectExpr(*keys, *[f"{RATIOS.get(name, name)} AS {name}" for name in measures])
-
-
-def _wait_percentiles(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact percentiles of the valid waits. Negative waits are counted beside them, not hidden."""
-    return (
-        with_ranks(histogram, keys, "wait_min", weight=f"if({VALID_WAIT}, trips, 0)")
-        .groupBy(*keys)
-        .agg(
-            *named(
-                trips="sum(trips)",
-                trips_with_valid_wait="max(n_values)",
-                negative_waits_excluded="sum(if(wait_min < 0, trips, 0))",
-                p50_wait_min=quantile("wait_min", Decimal("0.5")),
-                p90_wait_min=quantile("wait_min", Decimal("0.9")),
-            )
-        )
+def revised_weather(demand_before: DataFrame, demand_after: DataFrame) -> DataFrame:
+    """Two versions of the weather demand table side by side, to show which days a new fetch reclassified."""
+    day = ["service_date", "service"]
+    weather = ["prcp_mm", "snow_mm", "weather_class"]
+    before = demand_before.select(*day, "trips", *weather).toDF(
+        *day, "trips", "prcp_before", "snow_before", "class_before"
     )
+    after = demand_after.select(*day, *weather).toDF(*day, "prcp_after", "snow_after", "class_after")
+    return before.join(after, day).withColumn("class_changed", F.col("class_before") != F.col("class_after"))

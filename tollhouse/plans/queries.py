@@ -6,7 +6,7 @@ Those that the lakehouse stores are written to a temporary one and returned as r
 from pyspark.sql import DataFrame, SparkSession
 
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.plans import fallback_weather, gold, reconciliation, trips, weather, zones
+from tollhouse.plans import fallback_weather, gold, reconciliation, releases, trips, weather, zones
 from tollhouse.plans.views import Views
 from tollhouse.sources.extract import Extract
 
@@ -24,12 +24,12 @@ def conform_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each file pass and fail each quality rule."""
-    return trips.TRIP_RULES.metrics(Views(spark, data_dir).conformed, by=["service", "source_file"])
+    return trips.TRIP_RULES.metrics(Views(spark, data_dir).delivered, by=["service", "source_file"])
 
 
 def trip_row_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """A hash for each business key, and how often it was delivered."""
-    return trips.delivery_counts(Views(spark, data_dir).conformed)
+    return trips.delivery_counts(Views(spark, data_dir).delivered)
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def trip_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_row_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each file's rows."""
     views = Views(spark, data_dir)
-    return trips.row_accounting(views.conformed, views.trips)
+    return trips.row_accounting(views.delivered, views.trips)
 
 
 def gold_crz_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,13 +119,17 @@ def periods_to_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that the next build would work on, and why."""
     views = Views(spark, data_dir)
     manifest = views.extract.read("file_manifest")
-    new_files = reconciliation.unregistered_files(reconciliation.rows_per_file(views.raw), manifest)
+    new_files = reconciliation.unregistered_files(views.extract.trips, manifest)
     return reconciliation.pending_periods(new_files, manifest, views.extract.read("reconciliation_log"))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every run that left a row check or a release."""
     views = Views(spark, data_dir)
-    checks = views.extract.read("reconciliation_log")
-    runs = checks.select("run_id").union(views.extract.read("release_log").select("run_id"))
-    return reconciliation.gate(runs, checks, views.crz_zones)
+    read = views.extract.read
+    return reconciliation.gate(read("release_log"), read("reconciliation_log"), views.crz_zones)
+
+
+def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs that were certified without earning it, more than once, or not at all although they passed."""
+    return releases.audit(quality_gate(spark, data_dir), Extract(spark, data_dir).read("release_log"))

@@ -2,47 +2,46 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named, percent
+from tollhouse.functions import count_rows, percent, summed
 from tollhouse.operators.frames import union_all
-from tollhouse.plans.zones import outside_toll_borough
+from tollhouse.plans.zones import is_misplaced
 from tollhouse.sources.services import SERVICES, Service
 from tollhouse.study import STUDY, Study
 
 MAX_QUARANTINE_PCT = 2.0
 
-MONTH = ["dataset", "file_period"]
+DATASET_MONTH = ["dataset", "file_period"]
 STAGES = ["bronze_rows", "silver_rows", "quarantined_rows"]
-CHECK_COLUMNS = [*MONTH, "expected_rows", *STAGES, "status"]
+CHECK_COLUMNS = [*DATASET_MONTH, "expected_rows", *STAGES, "status"]
 
+RowsOf = Callable[[Service], DataFrame]
 
-def rows_per_file(rows: Callable[[Service], DataFrame]) -> DataFrame:
-    """``dataset``, ``source_file`` and ``row_count`` of the rows that ``rows`` gives for each service."""
-    return union_all(
-        rows(service).groupBy("source_file").agg(*named(dataset=f"'{service.dataset}'", row_count="count(*)"))
-        for service in SERVICES
-    )
 
+def unregistered_files(landed: RowsOf, manifest: DataFrame) -> DataFrame:
+    """A manifest entry, without its time, for each landed monthly file that has none. Other files are ignored."""
 
-def unregistered_files(landed: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Manifest entries for the monthly files among ``landed``, from ``rows_per_file``, that have none."""
-    month = " ".join(
-        rf"WHEN '{service.dataset}' THEN regexp_extract(source_file, "
-        rf"r'\A{service.file_prefix}([0-9]{{4}}-[0-9]{{2}})\.parquet\z')"
-        for service in SERVICES
-    )
-    entries = landed.select(
-        "dataset",
-        *named(
-            landed_file="source_file",
-            unpacked_file="CAST(NULL AS STRING)",
-            file_period=f"CASE dataset {month} END",
-            expected_rows="row_count",
-        ),
+    def monthly_files(service: Service) -> DataFrame:
+        name = rf"\A{service.file_prefix}([0-9]{{4}}-[0-9]{{2}})\.parquet\z"
+        files = landed(service).groupBy(F.col("source_file").alias("landed_file")).agg(count_rows("expected_rows"))
+        # Not a filter, which Spark would push below the count and match against every row.
+        month_if_any = F.explode(F.regexp_extract_all("landed_file", F.lit(name)))
+        return files.select("*", month_if_any.alias("file_period"), F.lit(service.dataset).alias("dataset"))
+
+    no_archive = F.lit(None).cast("string").alias("unpacked_file")
+    return (
+        union_all(map(monthly_files, SERVICES))
+        .join(manifest.select("landed_file"), "landed_file", "left_anti")
+        .select("dataset", "landed_file", no_archive, "file_period", "expected_rows")
     )
-    return entries.where("file_period <> ''").join(manifest, "landed_file", "left_anti").select(*entries.columns)
+
+
+def unproven_periods(manifest: DataFrame, checks: DataFrame) -> DataFrame:
+    """The registered months in which some dataset has never reconciled."""
+    proven = checks.where(F.col("status") == "OK").select(*DATASET_MONTH)
+    return manifest.join(proven, DATASET_MONTH, "left_anti").select("file_period")
 
 
 def pending_periods(new_files: DataFrame, manifest: DataFrame, checks: DataFrame) -> DataFrame:
@@ -50,33 +49,43 @@ def pending_periods(new_files: DataFrame, manifest: DataFrame, checks: DataFrame
 
     Carrying the second kind over lets an ordinary run finish the work of one that broke off.
     """
-    unproven = manifest.join(checks.where("status = 'OK'").select(*MONTH).distinct(), MONTH, "left_anti")
-    return (
-        new_files.selectExpr("file_period", "true AS is_new")
-        .union(unproven.selectExpr("file_period", "false AS is_new"))
+    new = new_files.select("file_period", F.lit(True).alias("is_new"))
+    carried_over = unproven_periods(manifest, checks).withColumn("is_new", F.lit(False))
+    months = (
+        new.union(carried_over)
         .groupBy("file_period")
-        .agg(*named(reason="if(bool_or(is_new), 'new', 'carried_over')"))
-        .select("*", *named(n_new="count(*) OVER ()"))
-        .orderBy("file_period")
+        .agg(F.when(F.bool_or("is_new"), "new").otherwise("carried_over").alias("reason"))
     )
+    # The window spans one row per month.
+    return months.withColumn("n_new", F.count("*").over(Window.partitionBy())).orderBy("file_period")
 
 
-def balance(manifest: DataFrame, bronze: DataFrame, clean: DataFrame, quarantined: DataFrame) -> DataFrame:
+def balance(manifest: DataFrame, bronze: RowsOf, clean: RowsOf, quarantined: RowsOf) -> DataFrame:
     """Per dataset and month, whether registered, loaded and validated rows agree.
 
-    The three counts come from ``rows_per_file``. A row belongs to the month of its file, whatever its date.
+    A row belongs to the month of its file, whatever its date. Only the lineage column is read, in one pass
+    for all months.
     """
-    manifest = manifest.where(F.col("dataset").isin([service.dataset for service in SERVICES]))
-    files = manifest.groupBy(*MONTH, *named(source_file="coalesce(unpacked_file, landed_file)")).agg(
-        *named(expected_rows="sum(expected_rows)")
+    staged = union_all(
+        rows(service).select("source_file", F.lit(service.dataset).alias("dataset"), F.lit(stage).alias("stage"))
+        for stage, rows in zip(STAGES, (bronze, clean, quarantined), strict=True)
+        for service in SERVICES
+    )
+    found = staged.groupBy("dataset", "source_file").agg(
+        *[F.count_if(F.col("stage") == stage).alias(stage) for stage in STAGES]
+    )
+    expected = (
+        manifest.where(F.col("dataset").isin([service.dataset for service in SERVICES]))
+        .groupBy(*DATASET_MONTH, F.coalesce("unpacked_file", "landed_file").alias("source_file"))
+        .agg(*summed("expected_rows"))
     )
-    for stage, counts in zip(STAGES, (bronze, clean, quarantined), strict=True):
-        files = files.join(counts.withColumnRenamed("row_count", stage), ["dataset", "source_file"], "left")
-    balanced = "bronze_rows = expected_rows AND bronze_rows = silver_rows + quarantined_rows"
+    balanced = F.expr("bronze_rows = expected_rows AND bronze_rows = silver_rows + quarantined_rows")
     return (
-        files.groupBy(*MONTH)
-        .agg(*named(**{count: f"coalesce(sum({count}), 0)" for count in ("expected_rows", *STAGES)}))
-        .select("*", *named(status=f"if({balanced}, 'OK', 'MISMATCH')"))
+        expected.join(found, ["dataset", "source_file"], "left")
+        .groupBy(*DATASET_MONTH)
+        .agg(*summed("expected_rows", *STAGES))
+        .fillna(0, STAGES)
+        .withColumn("status", F.when(balanced, "OK").otherwise("MISMATCH"))
     )
 
 
@@ -87,37 +96,37 @@ def gate(
     max_quarantine_pct: float = MAX_QUARANTINE_PCT,
     study: Study = STUDY,
 ) -> DataFrame:
-    """For each ``run_id`` of ``runs``, whether it may be published and, if not, every reason why."""
-    tallies = checks.groupBy("run_id").agg(
-        *named(
-            checks="count(*)",
-            mismatches="count_if(status IS DISTINCT FROM 'OK')",
-            exact_pct=percent("sum(quarantined_rows)", "greatest(sum(bronze_rows), 1)"),
+    """For each ``run_id`` of ``runs`` or of ``checks``, whether it may be published and, if not, every reason why."""
+    quarantine_pct = F.zeroifnull(percent(F.sum("quarantined_rows"), F.greatest(F.sum("bronze_rows"), F.lit(1))))
+    misplaced_zones = crz_zones.agg(F.count_if(F.col("in_crz") & is_misplaced(study)))
+    figures = (
+        checks.unionByName(runs.select("run_id"), allowMissingColumns=True)
+        .groupBy("run_id")
+        .agg(
+            F.count("status").alias("checks"),
+            F.count_if(F.col("status") != "OK").alias("mismatches"),
+            F.round(quarantine_pct, 3).alias("quarantine_pct"),
+            (quarantine_pct > max_quarantine_pct).alias("over_limit"),
         )
+        .withColumn("bad_zones", misplaced_zones.scalar())
     )
-    bad_zones = crz_zones.where("in_crz").where(outside_toll_borough(study)).agg(F.count("*")).scalar()
-    limit = f"CAST('{float(max_quarantine_pct)}' AS DOUBLE)"
-    objections = {
-        "checks = 0": "'the run has no row checks'",
-        "mismatches > 0": "concat('row checks that do not balance: ', mismatches)",
-        f"exact_pct > {limit}": f"concat('quarantine of ', round(exact_pct, 3), '% exceeds ', {limit}, '%')",
-        "bad_zones > 0": "concat('tolled zones outside the toll borough: ', bad_zones)",
-    }
-    raised = ", ".join(f"CASE WHEN {condition} THEN {text} END" for condition, text in objections.items())
-    return (
-        runs.select("run_id")
-        .distinct()
-        .join(tallies, "run_id", "left")
-        .fillna(0)
-        .withColumn("bad_zones", bad_zones)
-        .select("*", *named(objections=f"concat_ws('; ', {raised})"))
-        .selectExpr(
-            "run_id",
-            "checks",
-            "mismatches",
-            "round(exact_pct, 3) AS quarantine_pct",
-            "bad_zones",
-            "if(objections = '', 'pass', 'fail') AS gate",
-            "if(objections = '', 'none', objections) AS reasons",
-        )
+    objections = _objections(max_quarantine_pct, study)
+    passed = objections == ""
+    return figures.withColumns(
+        {"gate": F.when(passed, "pass").otherwise("fail"), "reasons": F.when(passed, "none").otherwise(objections)}
+    ).drop("over_limit")
+
+
+def _objections(max_quarantine_pct: float, study: Study) -> Column:
+    """Every failed condition of the gate in words; empty text if there is none."""
+
+    def because(failed: Column, text: str, figure: str) -> Column:
+        return F.when(failed, F.concat(F.lit(f"{text}: "), F.col(figure).cast("string")))
+
+    return F.concat_ws(
+        "; ",
+        F.when(F.col("checks") == 0, "the run has no row checks"),
+        because(F.col("mismatches") > 0, "row checks with a mismatch", "mismatches"),
+        because(F.col("over_limit"), f"quarantine percentage above {max_quarantine_pct}", "quarantine_pct"),
+        because(F.col("bad_zones") > 0, f"tolled zones outside {study.toll_borough}", "bad_zones"),
     )

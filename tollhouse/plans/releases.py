@@ -1,72 +1,102 @@
-"""The state of releases, and whether they keep up with deliveries."""
+"""The state of releases: the latest one, whether they keep up with deliveries, and whether each was earned."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named
+from tollhouse.functions import count_rows
 from tollhouse.study import DateRange
 
 # How long a registered file may wait for a certified release.
 GRACE = timedelta(hours=2)
 
 MICROSECOND = timedelta(microseconds=1)
-DAY_MICROS = timedelta(days=1) // MICROSECOND
-LATEST = {"last_registered_at": "max(registered_at)", "last_certified_at": "max(certified_at)"}
+MICROS_PER_DAY = timedelta(days=1) // MICROSECOND
+LAST_EVENTS = ["last_registered_at", "last_certified_at"]
 
 
 def release_status(releases: DataFrame) -> DataFrame:
     """One row, even without releases: the last certification, its periods and the number of releases."""
+    latest = F.max(F.struct("certified_at", "periods"))
     return releases.agg(
-        *named(
-            last_certified_at="max(certified_at)",
-            certified_releases="count(*)",
-            last_periods="max(struct(certified_at, periods)).periods",
-        )
+        latest["certified_at"].alias("last_certified_at"),
+        count_rows("certified_releases"),
+        latest["periods"].alias("last_periods"),
+    )
+
+
+def audit(verdicts: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each run's gate beside its releases, with a ``finding`` where the two logs disagree.
+
+    ``verdicts`` comes from ``reconciliation.gate``. A run that stops between its checks and its release is
+    never carried over, because its months did reconcile; this is where it shows.
+    """
+    certified = releases.groupBy("run_id").agg(count_rows("releases"), F.max("certified_at").alias("certified_at"))
+    passed, times = F.col("gate") == "pass", F.col("releases")
+    finding = (
+        F.when(passed & (times == 0), "never_certified")
+        .when((times > 0) & (F.col("checks") == 0), "certified_without_checks")
+        .when((times > 0) & ~passed, "certified_despite_gate")
+        .when(times > 1, "certified_repeatedly")
+        .otherwise("consistent")
+    )
+    return (
+        verdicts.select("run_id", "checks", "gate")
+        .join(certified, "run_id", "left")
+        .fillna(0, "releases")
+        .withColumn("finding", finding)
     )
 
 
 def health_at(manifest: DataFrame, releases: DataFrame, moment: datetime) -> DataFrame:
     """One row that says whether, at that moment, a registered file had waited too long for a release."""
     seen = _events(manifest, releases).where(F.col("happened_at") <= moment)
-    return _judged(seen.agg(*named(**LATEST)).withColumn("checked_at", F.lit(moment)))
+    latest = seen.agg(*[F.max(event).alias(event) for event in LAST_EVENTS])
+    return _with_state(latest.withColumn("checked_at", F.lit(moment)))
 
 
-def health_history(manifest: DataFrame, releases: DataFrame, dates: DateRange, utc_time: timedelta) -> DataFrame:
-    """What ``health_at`` would have said on each of the dates, at ``utc_time`` after midnight UTC.
+def health_history(manifest: DataFrame, releases: DataFrame, dates: DateRange, utc_time: time) -> DataFrame:
+    """What ``health_at`` would have said on each of the dates at ``utc_time``.
 
     Each event goes to the first check that sees it, and is carried forward from there. The running
     maximum therefore spans one row per date, however long the logs are.
     """
-    first, last = (f"unix_date(DATE '{day}')" for day in (dates.first, dates.last))
-    offset = utc_time // MICROSECOND
-    first_seen = f"(unix_micros(happened_at) - {offset} + {DAY_MICROS - 1}) div {DAY_MICROS}"
-    events = _events(manifest, releases).select("*", *named(day=f"greatest({first_seen}, {first})"))
-    calendar = manifest.sparkSession.sql(f"SELECT explode(sequence({first}, {last})) AS day")
-    so_far = Window.orderBy("day")
-    checks = (
-        events.where(f"day <= {last}")
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("day")
-        .agg(*named(**LATEST))
+    first_check = F.unix_micros(F.lit(datetime.combine(dates.first, utc_time, UTC)))
+    check_no = F.col("check_no")
+    checks = manifest.sparkSession.range(len(dates.days()), numPartitions=1).toDF("check_no")
+    first_to_see = F.greatest(F.ceil((F.unix_micros("happened_at") - first_check) / MICROS_PER_DAY), F.lit(0))
+    so_far = Window.orderBy("check_no")
+    history = (
+        _events(manifest, releases)
+        .withColumn("check_no", first_to_see)
+        .where(check_no < len(dates.days()))
+        .unionByName(checks, allowMissingColumns=True)
+        .groupBy("check_no")
+        .agg(*[F.max(event).alias(event) for event in LAST_EVENTS])
         .select(
-            *named(check_date="date_from_unix_date(day)", checked_at=f"timestamp_micros(day * {DAY_MICROS} + {offset})"),
-            *[F.max(name).over(so_far).alias(name) for name in LATEST],
+            F.date_add(F.lit(dates.first), check_no.cast("int")).alias("check_date"),
+            F.timestamp_micros(first_check + check_no * MICROS_PER_DAY).alias("checked_at"),
+            *[F.max(event).over(so_far).alias(event) for event in LAST_EVENTS],
         )
     )
-    return _judged(checks).drop("checked_at")
+    return _with_state(history).drop("checked_at")
 
 
 def _events(manifest: DataFrame, releases: DataFrame) -> DataFrame:
-    both = manifest.select("registered_at").unionByName(releases.select("certified_at"), allowMissingColumns=True)
-    return both.select("*", *named(happened_at="coalesce(registered_at, certified_at)"))
-
-
-def _judged(checks: DataFrame) -> DataFrame:
-    state = f"""CASE
-        WHEN last_registered_at IS NULL THEN 'no_files'
-        WHEN unix_micros(checked_at) - unix_micros(last_registered_at) < {GRACE // MICROSECOND} THEN 'recent'
-        WHEN last_certified_at >= last_registered_at THEN 'certified'
-        ELSE 'breach' END"""
-    return checks.select("*", *named(state=state)).select("*", *named(keeping_up="state <> 'breach'"))
+    registrations = manifest.select(F.col("registered_at").alias("last_registered_at"))
+    certifications = releases.select(F.col("certified_at").alias("last_certified_at"))
+    events = registrations.unionByName(certifications, allowMissingColumns=True)
+    return events.withColumn("happened_at", F.coalesce(*LAST_EVENTS))
+
+
+def _with_state(checks: DataFrame) -> DataFrame:
+    # In microseconds, because intervals between timestamps follow the session's daylight saving.
+    waited = F.unix_micros("checked_at") - F.unix_micros("last_registered_at")
+    state = (
+        F.when(F.isnull("last_registered_at"), "no_files")
+        .when(waited < GRACE // MICROSECOND, "recent")
+        .when(F.col("last_certified_at") >= F.col("last_registered_at"), "certified")
+        .otherwise("breach")
+    )
+    return checks.withColumns({"state": state, "keeping_up": state != "breach"})

@@ -2,24 +2,44 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tollhouse.functions import elapsed_seconds, month_of, named
+from tollhouse.functions import count_rows, elapsed_seconds, month_of
 from tollhouse.operators.frames import union_all
 from tollhouse.operators.ranking import first_rows
 from tollhouse.operators.rules import Rule, RuleSet
-from tollhouse.sources.schemas import CONFORMED_TRIP, column_types
+from tollhouse.sources.schemas import CONFORMED_TRIP, DELIVERED_TRIP
 from tollhouse.sources.services import RIDE_HAIL, SERVICES, STREET_HAIL, Service
 from tollhouse.study import STUDY, Study
 
-TRIP_TYPES = column_types(CONFORMED_TRIP)
-
-# Licence codes of the ride-hail platforms.
+# Licence codes of the ride-hail platforms, and the code and name that all street-hail trips go by.
 PLATFORMS = {"HV0002": "Juno", "HV0003": "Uber", "HV0004": "Via", "HV0005": "Lyft"}
+STREET_HAIL_CODE, STREET_HAIL_PLATFORM = "YELLOW", "Yellow taxi"
 
-# Zone ids above this one stand for "unknown".
-LAST_KNOWN_ZONE = 263
+# The common name of each delivered column that doesn't have it already.
+COMMON_NAMES = {
+    RIDE_HAIL: {
+        "hvfhs_license_num": "platform_code",
+        "request_datetime": "request_ts",
+        "pickup_datetime": "pickup_ts",
+        "dropoff_datetime": "dropoff_ts",
+        "pulocationid": "pu_zone_id",
+        "dolocationid": "do_zone_id",
+        "trip_time": "trip_time_s",
+        "base_passenger_fare": "passenger_fare",
+    },
+    STREET_HAIL: {
+        "tpep_pickup_datetime": "pickup_ts",
+        "tpep_dropoff_datetime": "dropoff_ts",
+        "trip_distance": "trip_miles",
+        "pulocationid": "pu_zone_id",
+        "dolocationid": "do_zone_id",
+        "fare_amount": "passenger_fare",
+        "tip_amount": "tips",
+    },
+}
 
 # Trips have no id. Rows that agree on these columns are copies of one trip.
 TRIP_KEY = [
@@ -36,9 +56,8 @@ TRIP_KEY = [
 # Of a trip's copies, the first in this order is kept.
 COPY_ORDER = ["source_file", "request_ts", "trip_time_s", "tips", "driver_pay", "cbd_congestion_fee"]
 
-KNOWN_ZONES = f"pu_zone_id BETWEEN 1 AND {LAST_KNOWN_ZONE} AND do_zone_id BETWEEN 1 AND {LAST_KNOWN_ZONE}"
-CHARGED = "cbd_congestion_fee > 0"
-IS_RIDE_HAIL = f"service = '{RIDE_HAIL.name}'"
+# Zone ids above 263 stand for "unknown".
+KNOWN_ZONES = "pu_zone_id BETWEEN 1 AND 263 AND do_zone_id BETWEEN 1 AND 263"
 
 # The quality rules and their limits. Refunds, unknown zones and clock glitches are real trips, so they only warn.
 TRIP_RULES = RuleSet(
@@ -50,117 +69,124 @@ TRIP_RULES = RuleSet(
     Rule("fare_non_negative", "warn", "passenger_fare >= 0"),
     Rule("wait_non_negative", "warn", "pickup_ts >= request_ts"),
 )
-RULE_COLUMNS = [name for name in TRIP_TYPES if any(name in rule.condition.split() for rule in TRIP_RULES.rules)]
 
-# Where each service's files keep the common columns. What a service doesn't report is null.
-ORIGINS = {
-    RIDE_HAIL: {
-        "platform_code": "hvfhs_license_num",
-        "request_ts": "request_datetime",
-        "pickup_ts": "pickup_datetime",
-        "dropoff_ts": "dropoff_datetime",
-        "trip_miles": "trip_miles",
-        "trip_time_s": "trip_time",
-        "passenger_fare": "base_passenger_fare",
-        "tips": "tips",
-        "driver_pay": "driver_pay",
-    },
-    STREET_HAIL: {
-        "platform_code": "'YELLOW'",
-        "pickup_ts": "tpep_pickup_datetime",
-        "dropoff_ts": "tpep_dropoff_datetime",
-        "trip_miles": "trip_distance",
-        "trip_time_s": elapsed_seconds("tpep_pickup_datetime", "tpep_dropoff_datetime"),
-        "passenger_fare": "fare_amount",
-        "tips": "tip_amount",
-    },
-}
 
+def is_ride_hail() -> Column:
+    return F.col("service") == RIDE_HAIL.name
 
-def conform(raw: DataFrame, service: Service, study: Study = STUDY) -> DataFrame:
-    """One service's rows in the common trip schema. Files from before the toll lack its column: fee 0."""
-    has_toll = "cbd_congestion_fee" in map(str.lower, raw.columns)
-    origins = ORIGINS[service] | {
-        "service": f"'{service.name}'",
-        "pu_zone_id": "pulocationid",
-        "do_zone_id": "dolocationid",
-        "cbd_congestion_fee": "coalesce(cbd_congestion_fee, 0)" if has_toll else "0",
-        "source_file": "source_file",
-    }
-    delivered = [f"CAST({origins.get(name, 'NULL')} AS {TRIP_TYPES[name]}) AS {name}" for name in TRIP_KEY + COPY_ORDER]
-    return _complete(raw.selectExpr(*delivered), study)
 
+def is_charged() -> Column:
+    """The trip paid the toll. A refund, whose fee is negative, doesn't count."""
+    return F.col("cbd_congestion_fee") > 0
 
-def conform_both(raw: Callable[[Service], DataFrame], study: Study = STUDY) -> DataFrame:
-    """The rows that ``raw`` gives for each service, together in the common schema."""
-    return union_all(conform(raw(service), service, study) for service in SERVICES)
 
+def is_toll_era() -> Column:
+    return F.col("fee_era") == "toll"
 
-def deduplicate(clean: DataFrame, study: Study = STUDY) -> DataFrame:
-    """One whole row per trip, the same one whatever order its copies arrive in.
 
-    Only the delivered columns are shuffled; the derived ones are cheaper to compute again. Pickup time
-    leads the sort because it tells nearly all trips apart at the first comparison.
-    """
-    key = ["pickup_ts", *[column for column in TRIP_KEY if column != "pickup_ts"]]
-    return _complete(first_rows(clean.selectExpr(*TRIP_KEY, *COPY_ORDER), key, COPY_ORDER), study)
+def has_valid_wait() -> Column:
+    return F.col("wait_min") >= 0
 
 
-def distinct_keys(clean: DataFrame, study: Study = STUDY) -> DataFrame:
-    """One row per trip with only the columns on which all its copies agree.
+def standardize(raw: DataFrame, service: Service) -> DataFrame:
+    """One service's delivered columns under their common names and types.
 
-    It needn't choose between copies, so it reads and shuffles half as much as ``deduplicate``.
+    What a service doesn't report is null. Files from before the toll lack its column, and get a fee of 0.
     """
-    return clean.selectExpr(*TRIP_KEY).distinct().select("*", *named(**_derived_from_key(study)))
+    has_toll = "cbd_congestion_fee" in map(str.lower, raw.columns)
+    filled = {
+        "service": F.lit(service.name),
+        "cbd_congestion_fee": F.zeroifnull("cbd_congestion_fee") if has_toll else F.lit(0.0),
+    }
+    if service == STREET_HAIL:
+        filled |= {
+            "platform_code": F.lit(STREET_HAIL_CODE),
+            "trip_time_s": elapsed_seconds("pickup_ts", "dropoff_ts"),
+            "request_ts": F.lit(None),
+            "driver_pay": F.lit(None),
+        }
+    return raw.withColumnsRenamed(COMMON_NAMES[service]).withColumns(filled).to(StructType.fromDDL(DELIVERED_TRIP))
+
 
+def standardize_all(raw: Callable[[Service], DataFrame]) -> DataFrame:
+    """The rows that ``raw`` gives for each service, standardized and put together."""
+    return union_all(standardize(raw(service), service) for service in SERVICES)
+
+
+def conform(raw: DataFrame, service: Service, study: Study = STUDY) -> DataFrame:
+    """One service's raw rows in the schema of the silver tables. Works on batches and on streams."""
+    return with_derived_columns(standardize(raw, service), study)
 
-def labels(day: str, study: Study) -> dict[str, str]:
-    """SQL for the columns that follow from a trip's service, its platform code and its pickup ``day``."""
-    names = " ".join(f"WHEN '{code}' THEN '{name}'" for code, name in PLATFORMS.items())
+
+def with_derived_columns(standardized: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Add each trip's platform name, date, hour, month, toll era and wait."""
+    wait = elapsed_seconds("request_ts", "pickup_ts") / 60
+    derived = standardized.withColumns(_derived_from_key(study) | {"wait_min": wait})
+    return derived.to(StructType.fromDDL(CONFORMED_TRIP))
+
+
+def labels(day: Column, study: Study) -> dict[str, Column]:
+    """The columns that follow from a row's service, its platform code and its pickup ``day``."""
+    platform = F.when(~is_ride_hail(), STREET_HAIL_PLATFORM)
+    platform_code = F.col("platform_code")
+    for code, name in PLATFORMS.items():
+        platform = platform.when(platform_code == code, name)
     return {
-        "platform": f"if({IS_RIDE_HAIL}, CASE platform_code {names} END, 'Yellow taxi')",
+        "platform": platform,
         "period": month_of(day),
-        "fee_era": f"if({day} >= DATE '{study.toll_start}', 'toll', 'pre_toll')",
+        "fee_era": F.when(day >= study.toll_start, "toll").otherwise("pre_toll"),
     }
 
 
-def _derived_from_key(study: Study) -> dict[str, str]:
-    day = "CAST(pickup_ts AS DATE)"
-    return {"pickup_date": day, "pickup_hour": "hour(pickup_ts)", **labels(day, study)}
+def _derived_from_key(study: Study) -> dict[str, Column]:
+    day = F.col("pickup_ts").cast("date")
+    return {"pickup_date": day, "pickup_hour": F.hour("pickup_ts"), **labels(day, study)}
 
 
-def _complete(delivered: DataFrame, study: Study) -> DataFrame:
-    derived = _derived_from_key(study) | {"wait_min": f"{elapsed_seconds('request_ts', 'pickup_ts')} / 60D"}
-    return delivered.selectExpr(*[f"{derived[name]} AS {name}" if name in derived else name for name in TRIP_TYPES])
+def deduplicate(clean: DataFrame, study: Study = STUDY) -> DataFrame:
+    """One whole conformed row per trip, the same one whatever order its copies arrive in.
+
+    Only the delivered columns are shuffled; the derived ones are cheaper to compute afterwards. Pickup time
+    leads the sort because it tells nearly all trips apart at the first comparison.
+    """
+    key = ["pickup_ts", *[column for column in TRIP_KEY if column != "pickup_ts"]]
+    return with_derived_columns(first_rows(clean.select(*TRIP_KEY, *COPY_ORDER), key, COPY_ORDER), study)
+
+
+def distinct_keys(clean: DataFrame, study: Study = STUDY) -> DataFrame:
+    """One row per trip with only the columns on which all its copies agree.
+
+    It needn't choose between copies, so it reads and shuffles half as much as ``deduplicate``.
+    """
+    return clean.select(*TRIP_KEY).distinct().withColumns(_derived_from_key(study))
 
 
-def delivery_counts(conformed: DataFrame) -> DataFrame:
+def delivery_counts(delivered: DataFrame) -> DataFrame:
     """A stable SHA-256 of each business key, with how often and in how many files it was delivered.
 
     Nulls are skipped in the hashed text, so keys that differ only in which column is null share a hash.
     That is why de-duplication compares the columns themselves.
     """
-    text = ", ".join(f"CAST({column} AS STRING)" for column in TRIP_KEY)
+    key_text = F.concat_ws("|", *[F.col(column).cast("string") for column in TRIP_KEY])
     return (
-        conformed.select("source_file", *named(row_key=f"sha2(concat_ws('|', {text}), 256)"))
-        .groupBy("row_key", "source_file")
-        .count()
+        delivered.groupBy(F.sha2(key_text, 256).alias("row_key"), "source_file")
+        .agg(count_rows("copies"))
         .groupBy("row_key")
-        .agg(*named(copies="sum(count)", n_files="count(*)", first_file="min(source_file)"))
+        .agg(F.sum("copies").alias("copies"), count_rows("n_files"), F.min("source_file").alias("first_file"))
     )
 
 
-def row_accounting(conformed: DataFrame, trips: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Where each file's rows went: quarantine, duplicates, outside the study, or into gold."""
+def row_accounting(delivered: DataFrame, trips: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Where each file's rows went: into quarantine, away as duplicates, outside the study, or into gold."""
     file = ["service", "source_file"]
-    delivered = conformed.groupBy(*file).agg(
-        *named(bronze_rows="count(*)", quarantined_rows=f"count_if({TRIP_RULES.rejected})")
+    received = delivered.groupBy(*file).agg(
+        count_rows("bronze_rows"), F.count_if(TRIP_RULES.is_rejected()).alias("quarantined_rows")
     )
     kept = trips.groupBy(*file).agg(
-        *named(kept_rows="count(*)", study_rows=f"count_if({study.window.holds('pickup_date')})")
+        count_rows("kept_rows"), F.count_if(study.window.contains("pickup_date")).alias("study_rows")
     )
     return (
-        delivered.join(kept, file, "left")
+        received.join(kept, file, "left")
         .fillna(0, ["kept_rows", "study_rows"])
         .selectExpr(
             *file,

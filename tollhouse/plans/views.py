@@ -3,14 +3,31 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tollhouse.operators.layout import use_all_cores
-from tollhouse.plans import gold, trips, weather, zones
+from tollhouse.operators.layout import spread_over_cores
+from tollhouse.plans import gold, weather
+from tollhouse.plans.trips import TRIP_RULES, deduplicate, distinct_keys, standardize_all, with_derived_columns
+from tollhouse.plans.zones import derive_toll_zone, segment_trips
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.scratch import materialize
-from tollhouse.sources.services import Service
 from tollhouse.study import STUDY, DateRange, Study
 
+# All that the toll zone and the gold tables read of a trip.
+GOLD_INPUT_COLUMNS = [
+    "service",
+    "platform_code",
+    "pickup_date",
+    "pickup_hour",
+    "pu_zone_id",
+    "do_zone_id",
+    "passenger_fare",
+    "tips",
+    "driver_pay",
+    "cbd_congestion_fee",
+    "wait_min",
+]
+
 
 class Views:
     """Each view is the same plan that the jobs store, so Spark reads only what a question needs."""
@@ -19,28 +36,35 @@ class Views:
         self.extract = Extract(spark, data_dir)
         self.study = study
 
-    def raw(self, service: Service) -> DataFrame:
-        return self.extract.read(service.extract_table)
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """Every row of both services, valid or not, under the common column names."""
+        return standardize_all(self.extract.trips)
 
     @cached_property
     def conformed(self) -> DataFrame:
-        return trips.conform_both(self.raw, self.study)
+        return with_derived_columns(self.delivered, self.study)
 
     @cached_property
-    def clean(self) -> DataFrame:
-        return trips.TRIP_RULES.passing(self.conformed)
+    def valid(self) -> DataFrame:
+        """The delivered rows that pass every drop rule, copies included."""
+        return TRIP_RULES.passing(self.delivered)
 
     @cached_property
     def trips(self) -> DataFrame:
-        return trips.deduplicate(self.clean, self.study)
+        """Every valid trip once."""
+        return deduplicate(self.valid, self.study)
 
     @cached_property
     def trip_keys(self) -> DataFrame:
         """The same trips as ``trips``, without the columns in which copies may differ."""
-        return trips.distinct_keys(self.clean, self.study)
+        return distinct_keys(self.valid, self.study)
+
+    def trips_within(self, dates: DateRange) -> DataFrame:
+        return self.trips.where(dates.contains("pickup_date"))
 
     def keys_within(self, dates: DateRange) -> DataFrame:
-        return self.trip_keys.where(dates.holds("pickup_date"))
+        return self.trip_keys.where(dates.contains("pickup_date"))
 
     @cached_property
     def zones(self) -> DataFrame:
@@ -48,24 +72,25 @@ class Views:
 
     @cached_property
     def crz_zones(self) -> DataFrame:
-        return zones.derive_toll_zone(self.trips, self.zones, self.study)
+        return derive_toll_zone(self.trips, self.zones, self.study)
 
     @cached_property
     def segments(self) -> DataFrame:
-        return zones.segment_trips(self.trips, self.crz_zones, self.study)
+        return segment_trips(self.trips, self.crz_zones, self.zones, self.study)
 
     def stored_segments(self) -> DataFrame:
-        """The columns of ``segments`` that gold is made from, computed once for callers that make several passes."""
-        return materialize(self.segments.selectExpr(*gold.TRIP_COLUMNS))
+        """What gold needs of ``segments``, de-duplicated once, for callers that make several passes."""
+        trips = materialize(self.trips_within(self.study.window).select(*GOLD_INPUT_COLUMNS))
+        return segment_trips(trips, derive_toll_zone(trips, self.zones, self.study), self.zones, self.study)
 
     @cached_property
     def daily_totals(self) -> DataFrame:
         return gold.daily_totals(self.segments, self.study)
 
     @cached_property
-    def daily_trips(self) -> DataFrame:
+    def segment_days(self) -> DataFrame:
         """Trips per day, service and zone segment."""
-        segments = zones.segment_trips(self.trip_keys, self.crz_zones, self.study)
+        segments = segment_trips(self.trip_keys, self.crz_zones, self.zones, self.study)
         return gold.daily_trips(segments, self.study, by=["crz_segment"])
 
     @cached_property
@@ -83,19 +108,15 @@ class Views:
 
     @cached_property
     def observations(self) -> DataFrame:
-        return _observations(self.extract.read("weather_docs"))
+        return weather.observations(spread_over_cores(self.extract.read("weather_docs")))
 
     @cached_property
     def station_weather(self) -> DataFrame:
         """Daily weather of the study station, without parsing the documents of other stations."""
         station = self.study.weather_station
-        nearby = _observations(weather.mentioning(self.extract.read("weather_docs"), station))
-        return weather.daily_weather(nearby.where(nearby.station_id == station))
+        documents = spread_over_cores(weather.mentioning(self.extract.read("weather_docs"), station))
+        return weather.daily_weather(weather.observations(documents).where(F.col("station_id") == station))
 
     @cached_property
     def weather_demand(self) -> DataFrame:
         return gold.weather_demand(self.service_days, self.station_weather, self.study)
-
-
-def _observations(documents: DataFrame) -> DataFrame:
-    return weather.observations(weather.parse_documents(use_all_cores(documents, "source_file")))

@@ -1,9 +1,9 @@
 """From JSON weather documents to one row of weather per station and day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named, strict_date
+from tollhouse.functions import count_rows, max_if, strict_date, summed, without_prefix
 
 # The readings that the study uses: precipitation and snowfall in mm, temperatures in degrees Celsius.
 ELEMENTS = ["PRCP", "SNOW", "TMAX", "TMIN"]
@@ -11,84 +11,125 @@ STATION_PREFIX = "GHCND:"
 
 READING_KEY = ["obs_date", "station_id", "datatype"]
 
-STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-HEADER = "struct<station: string, start: string, end: string, fetched_at: string, results: string>"
 RESULT = "struct<date: string, datatype: string, station: string, value: double>"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARKER = "end of document"
 
-# One element that is no object would void a whole typed array, so such arrays are parsed piece by piece.
-TYPED_RESULTS = f"""CASE WHEN n_results > 0 THEN coalesce(
-    from_json(results, 'array<{RESULT}>', {STRICT_JSON}),
-    transform(from_json(results, 'array<string>'), item -> from_json(item, '{RESULT}', {STRICT_JSON}))) END"""
-
 
 def parse_documents(documents: DataFrame) -> DataFrame:
-    """The header of each document, with ``results`` still as JSON text. Unreadable ones keep their row.
+    """The header of each document, with ``results`` still as JSON text. Unreadable ones keep their row."""
+    doc = F.col("doc")
+    # As text, an array and a string that spells one look alike, so the elements are counted in the document.
+    elements = F.from_json("doc_text", "results array<string>")["results"]
+    return documents.withColumn("doc", _document(results_type="string")).select(
+        "source_file",
+        doc.isNotNull().alias("readable"),
+        "doc.station",
+        doc["start"].alias("start_date"),
+        doc["end"].alias("end_date"),
+        "doc.fetched_at",
+        F.when(doc["results"].isNotNull(), F.array_size(elements)).cast("bigint").alias("n_results"),
+        "doc.results",
+    )
 
-    Spark's parser stops after the first JSON value and ignores what follows. Each text is therefore
-    parsed as the first item of an array, and is complete only if a marker comes out as the second.
+
+def stored_observations(parsed: DataFrame) -> DataFrame:
+    """``observations`` of documents that ``parse_documents`` has been over, such as those of the raw table."""
+    results = F.coalesce(
+        F.from_json("results", f"array<{RESULT}>", STRICT_JSON),
+        _typed_one_by_one(F.from_json("results", "array<string>")),
+    )
+    return _one_row_per_result(parsed.where(F.col("n_results") > 0), F.col("fetched_at"), results)
+
+
+def typed_documents(documents: DataFrame) -> DataFrame:
+    """``source_file`` and ``doc``, the document with typed results; null where it is unreadable.
+
+    One parse serves nearly all documents. A result that is no object voids the whole typed array, so
+    documents without one are read again element by element.
     """
-    with_marker = f"""concat('[', doc_text, ', {{"station": "{END_MARKER}"}}]')"""
+    at_once = F.col("at_once")
+    untyped = F.col("untyped")
     return (
-        documents.select("*", *named(items=f"from_json({with_marker}, 'array<{HEADER}>', {STRICT_JSON})"))
-        .select("*", *named(doc=f"CASE WHEN get(items, 1).station = '{END_MARKER}' THEN get(items, 0) END"))
+        documents.withColumn("at_once", _document(results_type=f"array<{RESULT}>"))
+        .withColumn("untyped", F.when(at_once["results"].isNull(), _document(results_type="array<string>")))
         .select(
             "source_file",
-            *named(
-                readable="doc IS NOT NULL",
-                station="doc.station",
-                start_date="doc.start",
-                end_date="doc.end",
-                fetched_at="doc.fetched_at",
-                n_results="""CASE WHEN doc.results IS NOT NULL
-                    THEN CAST(array_size(from_json(doc_text, 'results array<string>').results) AS BIGINT) END""",
-                results="doc.results",
-            ),
+            F.when(at_once["results"].isNotNull(), at_once)
+            .otherwise(untyped.withField("results", _typed_one_by_one(untyped["results"])))
+            .alias("doc"),
         )
     )
 
 
+def observations(documents: DataFrame) -> DataFrame:
+    """One typed row per element of each document's results, repeats and revisions included."""
+    return _one_row_per_result(typed_documents(documents), F.col("doc.fetched_at"), F.col("doc.results"))
+
+
 def mentioning(documents: DataFrame, station: str) -> DataFrame:
     """The documents that can hold readings of a station, found without parsing any.
 
     The id either stands in the text or is hidden behind a JSON escape.
     """
-    return documents.where(F.col("doc_text").contains(station) | F.col("doc_text").contains("\\"))
+    text = F.col("doc_text")
+    return documents.where(text.contains(station) | text.contains("\\"))
 
 
-def observations(parsed: DataFrame) -> DataFrame:
-    """One typed row per element of each document's results, repeats and revisions included."""
-    return parsed.selectExpr("source_file", "fetched_at", f"explode({TYPED_RESULTS}) AS item").select(
+def latest_readings(observed: DataFrame) -> DataFrame:
+    """Per reading, the value of the latest fetch and the number of ``versions`` seen.
+
+    Among the values of equally late fetches the greatest wins. Null is lowest, as a fetch time and as a value.
+    """
+    return _latest(observed, count_rows("versions"))
+
+
+def merge_readings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Two results of ``latest_readings`` as one, equal to that of all their observations together."""
+    return _latest(stored.unionByName(arrived), *summed("versions"))
+
+
+def daily_weather(readings: DataFrame) -> DataFrame:
+    """One row per station and day with the latest value of each element. A latest null withdraws it."""
+    fetch, datatype = F.struct("fetched_at", "value"), F.col("datatype")
+    latest = [max_if(fetch, datatype == element)["value"].alias(element.lower()) for element in ELEMENTS]
+    return readings.groupBy("obs_date", "station_id").agg(*latest)
+
+
+def _document(results_type: str) -> Column:
+    """``doc_text`` as a struct, or null unless it is exactly one well-formed JSON object.
+
+    Spark's parser stops after the first JSON value and ignores what follows. The text is therefore parsed
+    as the first item of an array, and is complete only if a marker comes out as the second.
+    """
+    schema = f"array<struct<station: string, start: string, end: string, fetched_at: string, results: {results_type}>>"
+    marked = F.concat(F.lit("["), "doc_text", F.lit(f', {{"station": "{END_MARKER}"}}]'))
+
+    def first_if_marked(items: Column) -> Column:
+        return F.when(F.get(items, 1)["station"] == END_MARKER, F.get(items, 0))
+
+    # As the argument of a lambda, the parse runs once although its result is used twice.
+    return F.transform(F.array(F.from_json(marked, schema, STRICT_JSON)), first_if_marked)[0]
+
+
+def _typed_one_by_one(elements: Column) -> Column:
+    return F.transform(elements, lambda element: F.from_json(element, RESULT, STRICT_JSON))
+
+
+def _one_row_per_result(documents: DataFrame, fetched_at: Column, results: Column) -> DataFrame:
+    return documents.select("source_file", fetched_at.alias("fetched_at"), F.explode(results).alias("result")).select(
         "source_file",
         "fetched_at",
-        *named(
-            obs_date=strict_date("left(item.date, 10)"),
-            station_id=f"""if(startswith(item.station, '{STATION_PREFIX}'),
-                substr(item.station, {len(STATION_PREFIX) + 1}), item.station)""",
-            datatype="item.datatype",
-            value="item.value",
-        ),
+        strict_date(F.substring("result.date", 1, len("yyyy-MM-dd"))).alias("obs_date"),
+        without_prefix("result.station", STATION_PREFIX).alias("station_id"),
+        "result.datatype",
+        "result.value",
     )
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """Per reading, the value of the latest fetch; among ties the greatest, with null lowest in both.
-
-    The input is observations, or earlier results of this function, or a mix in which observations have
-    a null ``versions``. The outcome is the same however they were grouped on the way.
-    """
-    versions = "sum(coalesce(versions, 1))" if "versions" in readings.columns else "count(*)"
+def _latest(readings: DataFrame, versions: Column) -> DataFrame:
     return (
         readings.groupBy(*READING_KEY)
-        .agg(*named(latest="max(struct(fetched_at, value))", versions=versions))
+        .agg(F.max(F.struct("fetched_at", "value")).alias("latest"), versions)
         .select(*READING_KEY, "latest.*", "versions")
     )
-
-
-def daily_weather(readings: DataFrame) -> DataFrame:
-    """One row per station and day with the latest value of each element. A latest null withdraws it."""
-    latest = {
-        element.lower(): f"max(CASE WHEN datatype = '{element}' THEN struct(fetched_at, value) END).value"
-        for element in ELEMENTS
-    }
-    return readings.groupBy("obs_date", "station_id").agg(*named(**latest))

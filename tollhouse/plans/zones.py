@@ -1,83 +1,105 @@
-"""The zone dimension, the toll zone derived from fees, and each trip's relation to it."""
+"""The zone dimension, the toll zone derived from fees, and each trip's relation to it.
+
+In table and column names, 'crz' is the congestion relief zone: the tolled area.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import named, share
-from tollhouse.operators.frames import MAX_LISTED_VALUES, broadcast_if_small, listed_if_few
+from tollhouse.functions import count_rows, share, sum_if
+from tollhouse.operators.joins import broadcast_if_small
 from tollhouse.operators.ranking import first_rows
-from tollhouse.plans.trips import CHARGED
+from tollhouse.plans.trips import is_charged
 from tollhouse.study import STUDY, Study
 
-TOUCHES_ZONE = "crz_segment = 'touches_zone'"
+
+def touches_zone() -> Column:
+    return F.col("crz_segment") == "touches_zone"
+
+
+def is_misplaced(study: Study) -> Column:
+    """A tolled zone in another borough means the derivation was fooled. Null where the borough is unknown."""
+    return F.col("borough") != study.toll_borough
 
 
 def zone_dimension(loaded: DataFrame) -> DataFrame:
     """One row per zone id of the loaded zone files. Where a file lists an id again, the newest wins."""
-    zones = loaded.selectExpr(
-        "LocationID AS zone_id", "Borough AS borough", "Zone AS zone", "service_zone", "file_number"
+    zones = loaded.select("LocationID", "Borough", "Zone", "service_zone", "file_number").toDF(
+        "zone_id", "borough", "zone", "service_zone", "file_number"
     )
-    return first_rows(zones, ["zone_id"], ["-file_number", "borough", "zone", "service_zone"]).drop("file_number")
+    newest_first = [F.desc("file_number"), "borough", "zone", "service_zone"]
+    return first_rows(zones, ["zone_id"], newest_first).drop("file_number")
 
 
 def derive_toll_zone(trips: DataFrame, zones: DataFrame, study: Study = STUDY) -> DataFrame:
     """Fee incidence per pickup zone, and whether it is high enough to count the zone as tolled.
 
-    The tolled area has no published list of zones, but every trip that starts in it pays the fee.
+    The tolled area has no published list of zones, but every trip that starts in it pays the fee. Trips are
+    counted before the zones are joined, so the join sees one row per zone.
     """
     incidence = (
-        trips.where(study.zone_window.holds("pickup_date"))
-        .groupBy(*named(zone_id="pu_zone_id"))
-        .agg(*named(pickups_2025="count(*)", fee_share=share(f"count_if({CHARGED})", "count(*)")))
+        trips.where(study.zone_window.contains("pickup_date"))
+        .groupBy(F.col("pu_zone_id").alias("zone_id"))
+        .agg(count_rows("pickups_2025"), share(F.count_if(is_charged()), F.count("*")).alias("fee_share"))
     )
+    tolled = (F.col("pickups_2025") >= study.zone_min_pickups) & _nearly_all_charged(study)
     return incidence.join(zones, "zone_id").select(
-        "zone_id",
-        "zone",
-        "borough",
-        "pickups_2025",
-        "fee_share",
-        *named(in_crz=f"pickups_2025 >= {study.zone_min_pickups} AND fee_share >= {study.zone_min_fee_share}"),
+        "zone_id", "zone", "borough", "pickups_2025", "fee_share", tolled.alias("in_crz")
     )
 
 
-def outside_toll_borough(study: Study) -> Column:
-    """A tolled zone in another borough means the derivation was fooled. Null where the borough is unknown."""
-    return F.col("borough") != study.toll_borough
+def segment_trips(trips: DataFrame, crz_zones: DataFrame, zones: DataFrame, study: Study = STUDY) -> DataFrame:
+    """The study period's trips, with ``crz_segment`` saying whether either end lies in the toll zone.
 
-
-def segment_trips(
-    trips: DataFrame, crz_zones: DataFrame, study: Study = STUDY, max_listed_zones: int = MAX_LISTED_VALUES
-) -> DataFrame:
-    """The study period's trips, with ``crz_segment`` saying whether either end lies in the toll zone."""
-    tolled = listed_if_few(crz_zones.where("in_crz").select("zone_id"), max_listed_zones)
-    touches = F.col("pu_zone_id").isin(tolled) | F.col("do_zone_id").isin(tolled)
-    segment = F.when(touches, "touches_zone").otherwise("outside")
-    return trips.where(study.window.holds("pickup_date")).withColumn("crz_segment", segment)
+    The tolled zones are among ``zones``, so the size of that list decides whether they are broadcast.
+    """
+    tolled = broadcast_if_small(crz_zones.where("in_crz").select("zone_id", F.lit("touches_zone")), bounded_by=zones)
+    in_study = trips.where(study.window.contains("pickup_date"))
+    segment = F.coalesce("at_pickup", "at_dropoff", F.lit("outside"))
+    return _look_up_both_ends(in_study, tolled).withColumn("crz_segment", segment).drop("at_pickup", "at_dropoff")
 
 
 def threshold_sensitivity(
     trips: DataFrame, crz_zones: DataFrame, thresholds: Sequence[int], study: Study = STUDY
 ) -> DataFrame:
-    """The size and reach of the toll zone under each minimum of pickups, from one pass over the trips."""
-    candidates = crz_zones.where(f"fee_share >= {study.zone_min_fee_share}")
-    pickups = broadcast_if_small(candidates.select("zone_id", "pickups_2025"))
-    reach = (
-        trips.where(study.window.holds("pickup_date"))
-        .join(pickups.toDF("pu_zone_id", "at_pickup"), "pu_zone_id", "left")
-        .join(pickups.toDF("do_zone_id", "at_dropoff"), "do_zone_id", "left")
-        .groupBy(*named(pickups_2025="greatest(at_pickup, at_dropoff)"))
-        .agg(*named(trips="count(*)"))
+    """The size and reach of the toll zone under each minimum of pickups, from one pass over the trips.
+
+    A trip touches the zone under every minimum that the busier of its two ends reaches. So zones and trips
+    can both be filed under a number of pickups, and each minimum sums what is filed at or above it.
+    """
+    candidates = crz_zones.where(_nearly_all_charged(study))
+    in_study = trips.where(study.window.contains("pickup_date"))
+    trips_by_pickups = (
+        _look_up_both_ends(in_study, broadcast_if_small(candidates.select("zone_id", "pickups_2025")))
+        .groupBy(F.greatest("at_pickup", "at_dropoff").alias("pickups_2025"))
+        .agg(count_rows("trips"))
     )
-    listed = candidates.select("pickups_2025", "zone_id", outside_toll_borough(study).alias("misplaced"))
-    rows = ", ".join(
-        f"""named_struct(
-            'min_pickups', {least:d},
-            'zones', count(zone_id) FILTER (WHERE pickups_2025 >= {least:d}),
-            'bad_zones', count_if(misplaced AND pickups_2025 >= {least:d}),
-            'touching_trips', coalesce(sum(trips) FILTER (WHERE pickups_2025 >= {least:d}), 0))"""
-        for least in thresholds
+    zones_by_pickups = candidates.select("pickups_2025", "zone_id", is_misplaced(study).alias("misplaced"))
+
+    def outcome(minimum: int) -> Column:
+        reached = F.col("pickups_2025") >= minimum
+        return F.struct(
+            F.lit(minimum).alias("min_pickups"),
+            F.count_if(reached & F.isnotnull("zone_id")).alias("zones"),
+            F.count_if(reached & F.col("misplaced")).alias("bad_zones"),
+            F.zeroifnull(sum_if("trips", reached)).alias("touching_trips"),
+        )
+
+    return (
+        zones_by_pickups.unionByName(trips_by_pickups, allowMissingColumns=True)
+        .agg(F.array(*map(outcome, thresholds)).alias("outcomes"))
+        .select(F.inline("outcomes"))
     )
-    both = listed.unionByName(reach, allowMissingColumns=True)
-    return both.agg(*named(thresholds=f"array({rows})")).selectExpr("inline(thresholds)")
+
+
+def _nearly_all_charged(study: Study) -> Column:
+    return F.col("fee_share") >= study.zone_min_fee_share
+
+
+def _look_up_both_ends(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Add ``at_pickup`` and ``at_dropoff`` from a lookup of (zone id, value); null for zones that it lacks."""
+    for end, value in (("pu_zone_id", "at_pickup"), ("do_zone_id", "at_dropoff")):
+        trips = trips.join(lookup.toDF("_zone_id", value), F.col(end) == F.col("_zone_id"), "left").drop("_zone_id")
+    return trips

@@ -1,36 +1,55 @@
 """Starting a Spark session, and running independent Spark jobs side by side in one."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from contextlib import contextmanager
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-T = TypeVar("T")
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+}
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. The library itself works in any session."""
-    builder = SparkSession.builder.appName("tollhouse").config(
-        map={
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
-            **(settings or {}),
-        }
-    )
+    builder = SparkSession.builder.appName("tollhouse").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+@contextmanager
+def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a ``with`` block."""
+    previous = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
+def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one job's tail doesn't leave the cluster idle.
 
-    Every step runs to its end before the first error, if any, is raised.
+    Returns their results in order. Every step runs to its end before the first error, if any, is raised.
     """
-    steps = list(steps)
     if len(steps) < 2:
         return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in futures]
+
+
+def map_concurrently(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``run_concurrently`` for one step over a few items, such as services or tables."""
+    return run_concurrently(spark, *[partial(step, item) for item in items])

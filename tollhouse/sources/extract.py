@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollhouse.sources.files import Location, stream_reader
 from tollhouse.sources.schemas import INPUTS, OPERATIONS
+from tollhouse.sources.services import Service
 
 SCHEMAS = INPUTS | OPERATIONS
 
@@ -27,10 +28,13 @@ class Extract:
         return self.folder.pattern(f"{{{table}.parquet}}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).literal)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).escaped)
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        reader = stream_reader(self.spark).schema(SCHEMAS[table])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.pattern(table))
+    def stream(self, table: str) -> DataFrame:
+        return stream_reader(self.spark).schema(SCHEMAS[table]).parquet(self.pattern(table))
+
+    def trips(self, service: Service) -> DataFrame:
+        return self.read(service.extract_table)
+
+    def stream_trips(self, service: Service) -> DataFrame:
+        return self.stream(service.extract_table)

@@ -35,13 +35,13 @@ class Location:
         return Location(self.spark, self.path.rpartition("/")[0])
 
     @property
-    def literal(self) -> str:
+    def escaped(self) -> str:
         """The path for Spark's readers, which would take brackets or stars in it for a pattern."""
         return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
 
     def pattern(self, names: str) -> str:
         """A glob for the entries of this folder whose names match."""
-        return f"{self.literal.rstrip('/')}/{names}"
+        return f"{self.escaped.rstrip('/')}/{names}"
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)

@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructType
 from tollhouse.operators.frames import no_rows, union_all
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.files import Location, stream_reader
-from tollhouse.sources.schemas import INPUTS, ZONE_FILE, SchemaConflict, column_types, widen
+from tollhouse.sources.schemas import INPUTS, ZONE_FILE, SchemaConflict, widen
 from tollhouse.sources.services import Service
 
 LINEAGE = StructType().add("source_file", StringType())
@@ -95,8 +95,8 @@ class Landing:
     def read_zone_file(self, file: Location) -> DataFrame:
         """The file's rows under its own header. Only the id is typed, so names survive unchanged."""
         if not file.name.endswith(".csv"):
-            return self.extract.read("zone_lookup").toDF(*column_types(ZONE_FILE))
-        rows = self.spark.read.options(**CSV_DIALECT).csv(file.literal, mode="FAILFAST")
+            return self.extract.read("zone_lookup").toDF(*StructType.fromDDL(ZONE_FILE).names)
+        rows = self.spark.read.options(**CSV_DIALECT).csv(file.escaped, mode="FAILFAST")
         return rows.withColumn("LocationID", F.col("LocationID").cast("bigint"))
 
     def _delivered(self, service: Service) -> list[str]:
@@ -112,11 +112,11 @@ class Landing:
 def _trip_parts(
     reader: DataFrameReader | DataStreamReader, delivered: list[str], extracted: list[str]
 ) -> list[DataFrame]:
-    lineage = F.expr("coalesce(source_file, _metadata.file_name)")
+    lineage = F.coalesce("source_file", "_metadata.file_name")
     named_by_file = [reader.parquet(pattern).withColumn("source_file", lineage) for pattern in delivered]
     return [*named_by_file, *map(reader.parquet, extracted)]
 
 
 def as_documents(texts: DataFrame) -> DataFrame:
     """Rows of Spark's text source as ``source_file`` and ``doc_text``."""
-    return texts.selectExpr("_metadata.file_name AS source_file", "value AS doc_text")
+    return texts.select("_metadata.file_name", "value").toDF("source_file", "doc_text")

@@ -41,10 +41,18 @@ OPERATIONS = {
 
 ZONE_FILE = "LocationID bigint, Borough string, Zone string, service_zone string"
 
-WEATHER_DOCUMENT = """
+BRONZE_WEATHER = """
     source_file string, readable boolean, station string, start_date string, end_date string,
-    fetched_at string, n_results bigint, results string"""
+    fetched_at string, n_results bigint, results string, ingested_at timestamp, ingest_run_id string"""
 
+# What both services deliver, under common names.
+DELIVERED_TRIP = """
+    service string, platform_code string,
+    request_ts timestamp_ntz, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz,
+    pu_zone_id bigint, do_zone_id bigint, trip_miles double, trip_time_s bigint,
+    passenger_fare double, tips double, driver_pay double, cbd_congestion_fee double, source_file string"""
+
+# The same with the columns derived from them.
 CONFORMED_TRIP = """
     service string, platform_code string, platform string,
     request_ts timestamp_ntz, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz,
@@ -67,8 +75,3 @@ def widen(known: StructType, seen: StructType) -> StructType:
         if types.get(column.name.lower(), found) != found:
             raise SchemaConflict(f"column {column.name} changed from {types[column.name.lower()]} to {found}")
     return StructType([*known, *[column for column in seen if column.name.lower() not in types]])
-
-
-def column_types(schema: str) -> dict[str, str]:
-    """Name to type, in order, for one of the flat schemas above."""
-    return dict(column.split() for column in schema.split(","))

@@ -9,8 +9,13 @@ from tollhouse.sources.files import Location
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """A new, empty folder that every executor can reach. It goes away when the application ends."""
-    folder = Location(spark, _shared_root(spark)) / f"tollhouse-{uuid.uuid4().hex}"
+    """A new, empty folder that every executor can reach."""
+    return temporary_folder(Location(spark, _shared_root(spark)))
+
+
+def temporary_folder(parent: Location) -> Location:
+    """A new, empty folder inside ``parent``. It alone is removed when the application ends."""
+    folder = parent / f"tollhouse-{uuid.uuid4().hex}"
     folder.make_folder()
     folder.file_system.deleteOnExit(folder.hadoop_path)
     return folder
@@ -20,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they outlive any executor."""
     table = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.literal)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.escaped)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -1,40 +1,69 @@
 """Stored Parquet tables that readers never see half written.
 
-A ``StreamTable`` is filled by Spark's file sink, which commits each batch exactly once. A ``Table`` is
-written by batch jobs: each write goes to a new folder and becomes visible when a small numbered JSON
-file names it. Nothing is overwritten, so a query that is under way keeps its version and a failed write
-changes nothing. Each table has one writer at a time.
+A ``StreamTable`` is filled by Spark's file sink, which commits each batch exactly once. Spark has nothing
+like that for batch writes to plain Parquet: an overwrite deletes the old files first. So each write to a
+``Table`` goes to a new folder, and becomes visible when a small numbered JSON file names it::
+
+    <table>/data/_write=<id>/...
+    <table>/versions/0000000003.json
+
+A query that is under way keeps its version, and a failed write changes nothing. Each table has one writer
+at a time.
 """
 
+import dataclasses
 import json
 import uuid
-from collections import defaultdict
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollhouse.operators.frames import no_rows, union_all
-from tollhouse.operators.layout import arrange
+from tollhouse.operators.frames import no_rows
+from tollhouse.operators.layout import Layout
 from tollhouse.sources.files import Location, stream_reader
 from tollhouse.sources.schemas import widen
 
+FILE_COLUMNS = "file_path string, file_size bigint"
+
 
 class MissingTable(LookupError):
     """A table was read before any job created it."""
 
 
+@dataclass(frozen=True)
+class Write:
+    """One data folder of a table.
+
+    Attributes:
+        id: The name of the folder.
+        slices: The values of the table's slice column that it was written for, if only some.
+        replaced: The values of that column whose rows a later write has replaced.
+    """
+
+    id: str
+    slices: list[str] | None = None
+    replaced: list[str] = field(default_factory=list)
+
+    def without(self, slices: Collection[str]) -> "Write":
+        hit = set(slices) if self.slices is None else set(slices) & set(self.slices)
+        return dataclasses.replace(self, replaced=sorted(hit | set(self.replaced)))
+
+    @property
+    def is_live(self) -> bool:
+        return self.slices is None or self.slices != self.replaced
+
+
 @dataclass(frozen=True)
 class Version:
     """What a table consists of at one moment. Version 0 is the table before its first write."""
 
     number: int = 0
     columns: dict[str, Any] | None = None
-    # Each data folder, with the values of ``slice_column`` that later writes have replaced in it.
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    writes: list[Write] = field(default_factory=list)
     slice_column: str | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -45,12 +74,15 @@ class Version:
     @classmethod
     def latest(cls, table: Location) -> "Version":
         file = (table / "versions").last("*.json")
-        return cls(**json.loads(file.read_text())) if file else cls()
+        if file is None:
+            return cls()
+        stored = json.loads(file.read_text())
+        return cls(**stored | {"writes": [Write(**write) for write in stored["writes"]]})
 
-    def commit_next(self, table: Location, properties: dict[str, Any] | None = None, **changes: Any) -> None:
+    def commit_next(self, table: Location, properties: dict[str, Any], **changes: Any) -> None:
         """Publish the version after this one. Fails if another writer has published one meanwhile."""
-        following = replace(self, number=self.number + 1, properties=self.properties | (properties or {}), **changes)
-        (table / "versions" / f"{following.number:010d}.json").create_text(json.dumps(asdict(following)))
+        version = dataclasses.replace(self, number=self.number + 1, properties=self.properties | properties, **changes)
+        (table / "versions" / f"{version.number:010d}.json").create_text(json.dumps(dataclasses.asdict(version)))
 
 
 class Table:
@@ -60,98 +92,95 @@ class Table:
     jobs remember their progress. Properties outlive later writes.
     """
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> None:
+    def __init__(self, location: Location, layout: Layout | None = None) -> None:
         self.spark = location.spark
         self.location = location
-        self.partition_by = partition_by
-        self.cluster_by = cluster_by
+        self.layout = layout or Layout()
         self._data = location / "data"
 
+    def version(self) -> Version:
+        return Version.latest(self.location)
+
     def exists(self) -> bool:
-        return Version.latest(self.location).columns is not None
+        return self.version().columns is not None
 
-    def properties(self) -> dict[str, Any]:
-        return Version.latest(self.location).properties
+    def get_property(self, name: str, default: Any = None) -> Any:
+        return self.version().properties.get(name, default)
 
-    def schema(self) -> StructType:
-        return Version.latest(self.location).schema
+    def set_properties(self, **properties: Any) -> None:
+        self.version().commit_next(self.location, properties)
 
-    def writes(self) -> int:
-        """How many writes the current rows are spread over."""
-        return len(Version.latest(self.location).folders)
+    def create_if_missing(self, schema: StructType | str) -> None:
+        current = self.version()
+        if current.columns is None:
+            columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+            current.commit_next(self.location, {}, columns=columns.jsonValue())
 
     def read(self, with_files: bool = False) -> DataFrame:
         """The current rows; ``with_files`` adds the ``file_path`` and ``file_size`` of each row's file."""
-        version = Version.latest(self.location)
+        version = self.version()
         if version.columns is None:
             raise MissingTable(f"there is no table at {self.location.path}")
-        extra = "file_path string, file_size bigint" if with_files else None
-        if not version.folders:
-            return no_rows(self.spark, widen(version.schema, StructType.fromDDL(extra)) if extra else version.schema)
-
-        columns = [f"`{name}`" for name in version.schema.names]
+        schema = widen(version.schema, StructType.fromDDL(FILE_COLUMNS)) if with_files else version.schema
+        if not version.writes:
+            return no_rows(self.spark, schema)
+
+        rows = self._scan(version.schema, version.writes)
+        for write in version.writes:
+            if write.replaced:
+                stale = (F.col("_write") == write.id) & F.col(version.slice_column).isin(write.replaced)
+                rows = rows.where(~stale.eqNullSafe(True))
         if with_files:
-            columns += ["_metadata.file_path", "_metadata.file_size"]
-        alike = defaultdict(list)
-        for folder, replaced in version.folders.items():
-            alike[tuple(replaced)].append((self._data / folder).literal)
-        scans = []
-        for replaced, paths in alike.items():
-            scan = self.spark.read.schema(version.schema).option("basePath", self._data.path).parquet(*paths)
-            if replaced:
-                scan = scan.where(~_among(scan, version.slice_column, replaced) | F.isnull(version.slice_column))
-            scans.append(scan.selectExpr(*columns))
-        return union_all(scans)
-
-    def create_if_missing(self, schema: StructType) -> None:
-        current = Version.latest(self.location)
-        if current.columns is None:
-            current.commit_next(self.location, columns=schema.jsonValue())
-
-    def set_properties(self, **properties: Any) -> None:
-        Version.latest(self.location).commit_next(self.location, properties)
+            rows = rows.select("*", "_metadata.file_path", "_metadata.file_size")
+        return rows.to(schema.toNullable())
 
     def replace(self, rows: DataFrame, files: int | None = None, **properties: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        current = Version.latest(self.location)
-        folders = {self._write(rows, files): []}
+        current = self.version()
+        writes = [self._write(rows, files)]
         current.commit_next(
-            self.location, properties, columns=rows.schema.jsonValue(), folders=folders, slice_column=None
+            self.location, properties, columns=rows.schema.jsonValue(), writes=writes, slice_column=None
         )
 
-    def append(self, rows: DataFrame, **properties: Any) -> None:
-        """Add rows. New columns are accepted, and are null in the older rows."""
-        current = Version.latest(self.location)
-        columns = widen(current.schema, rows.schema).jsonValue()
-        folders = current.folders | {self._write(rows): []}
-        current.commit_next(self.location, properties, columns=columns, folders=folders)
+    def append(self, rows: DataFrame, **properties: Any) -> DataFrame:
+        """Add rows, and return just those as stored. New columns are accepted, and are null in the older rows."""
+        current = self.version()
+        schema = widen(current.schema, rows.schema)
+        write = self._write(rows)
+        current.commit_next(self.location, properties, columns=schema.jsonValue(), writes=[*current.writes, write])
+        return self._scan(schema, [write]).to(schema.toNullable())
 
-    def replace_where(self, rows: DataFrame, column: str, values: Collection[str], **properties: Any) -> None:
-        """Replace only the rows whose ``column`` is among ``values``. No other row is computed or written."""
-        current = Version.latest(self.location)
-        if current.slice_column not in (None, column):
-            raise ValueError(f"the table is being replaced by {current.slice_column}, not by {column}")
-        columns = widen(current.schema, rows.schema).jsonValue()
-        folders = {folder: sorted({*replaced, *values}) for folder, replaced in current.folders.items()}
-        folders[self._write(rows.where(_among(rows, column, values)))] = []
-        current.commit_next(self.location, properties, columns=columns, folders=folders, slice_column=column)
+    def replace_slices(self, rows: DataFrame, column: str, values: Collection[str], **properties: Any) -> None:
+        """Replace only the rows whose ``column`` is among ``values``. No other row is computed or written.
 
-    def superseded_folders(self) -> list[Location]:
+        The values are given as text, such as ISO dates. Spark casts them to the column's type.
+        """
+        current = self.version()
+        if current.slice_column not in (None, column):
+            raise ValueError(f"the table is sliced by {current.slice_column}, not by {column}")
+        schema = widen(current.schema, rows.schema)
+        slices = sorted(set(values))
+        new = dataclasses.replace(self._write(rows.where(F.col(column).isin(slices))), slices=slices)
+        writes = [write for write in (*[old.without(slices) for old in current.writes], new) if write.is_live]
+        current.commit_next(self.location, properties, columns=schema.jsonValue(), writes=writes, slice_column=column)
+
+    def unused_folders(self) -> list[Location]:
         """Data folders that the current version doesn't use, for a retention policy to act on."""
-        current = Version.latest(self.location).folders
-        return [folder for folder in self._data.glob("_write=*") if folder.name not in current]
+        used = [self._folder(write) for write in self.version().writes]
+        return [folder for folder in self._data.glob("_write=*") if folder not in used]
 
-    def _write(self, rows: DataFrame, files: int | None = None) -> str:
-        # Named like a partition, so that Spark can read many writes in one scan.
-        folder = f"_write=w{uuid.uuid4().hex}"
-        arranged = arrange(rows, self.partition_by, self.cluster_by, files)
-        arranged.write.partitionBy(*self.partition_by).parquet((self._data / folder).path)
-        return folder
+    def _folder(self, write: Write) -> Location:
+        # Named like a partition, so that Spark reads many writes in one scan.
+        return self._data / f"_write={write.id}"
 
+    def _scan(self, schema: StructType, writes: Sequence[Write]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
+        return reader.parquet(*[self._folder(write).escaped for write in writes])
 
-def _among(rows: DataFrame, column: str, values: Collection[str]) -> Column:
-    """Spark casts the text values to the column's type, so the test reaches the Parquet scan."""
-    return rows[column].isin(sorted(values))
+    def _write(self, rows: DataFrame, files: int | None = None) -> Write:
+        write = Write(f"w{uuid.uuid4().hex}")
+        self.layout.arrange(rows, files).write.partitionBy(*self.layout.partition_by).parquet(self._folder(write).path)
+        return write
 
 
 class StreamTable:
@@ -174,19 +203,25 @@ class StreamTable:
     def read(self) -> DataFrame:
         """The rows of all committed batches. Columns that a row's batch lacked are null."""
         if not self.exists():
-            return no_rows(self.spark, StructType.fromDDL(self.initial_schema))
+            return no_rows(self.spark, self.initial_schema)
         schema = self.recorded_schema()
-        return self.spark.read.schema(schema).parquet(self._data.literal).to(schema)
+        return self.spark.read.schema(schema).parquet(self._data.escaped).to(schema)
 
-    def stream(self) -> DataFrame:
+    def read_stream(self) -> DataFrame:
         """The committed rows as a stream, for the next table downstream."""
-        return stream_reader(self.spark).schema(self.recorded_schema()).parquet(self._data.literal)
+        return stream_reader(self.spark).schema(self.recorded_schema()).parquet(self._data.escaped)
 
     def load(self, stream: DataFrame) -> None:
-        """Append whatever the stream holds beyond the stored progress, then stop."""
+        """Append whatever the stream holds beyond the stored progress, then stop. New columns are recorded first."""
         current = Version.latest(self.location)
         schema = widen(current.schema, stream.schema.toNullable())
         if schema != current.schema:
-            current.commit_next(self.location, columns=schema.jsonValue())
-        writer = stream.writeStream.format("parquet").partitionBy(*self.partition_by).trigger(availableNow=True)
-        writer.start(self._data.path, checkpointLocation=(self.location / "checkpoint").path).awaitTermination()
+            current.commit_next(self.location, {}, columns=schema.jsonValue())
+        (
+            stream.writeStream.format("parquet")
+            .partitionBy(*self.partition_by)
+            .option("checkpointLocation", (self.location / "checkpoint").path)
+            .trigger(availableNow=True)
+            .start(self._data.path)
+            .awaitTermination()
+        )

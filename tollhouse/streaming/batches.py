@@ -1,4 +1,4 @@
-"""Folding a stream into batch tables, so that each batch takes effect exactly once."""
+"""Applying a stream to batch tables, so that each micro-batch takes effect exactly once."""
 
 import threading
 from collections.abc import Callable
@@ -7,29 +7,27 @@ from pyspark.sql import DataFrame
 
 from tollhouse.sources.tables import Table
 
-Progress = dict[str, int]
-
 # PySpark sets up its channel for batch callbacks on first use, without guarding against other threads.
 _callback_setup = threading.Lock()
 
 
-def fold_into(table: Table, stream: DataFrame, absorb: Callable[[DataFrame, Progress], None]) -> None:
-    """Pass each new batch to ``absorb``, then stop.
+def apply_new_batches(stream: DataFrame, table: Table, apply: Callable[[DataFrame, int], None]) -> None:
+    """Call ``apply(batch, batch_id)`` for whatever the stream holds beyond the table's progress, then stop.
 
-    ``absorb`` must end with a write to ``table`` that stores the progress it was given as properties.
-    Spark replays a batch if a run stops between that write and the checkpoint; the stored progress is
-    how the replay is recognised and skipped.
+    ``apply`` must end with a write to ``table`` that passes ``last_batch=batch_id``. Spark replays a batch
+    if a run stops between that write and the checkpoint; the stored id is how the replay is recognised.
     """
 
-    def once(batch: DataFrame, batch_id: int) -> None:
-        if not has_absorbed(table, batch_id):
-            absorb(batch, {"last_batch": batch_id})
+    def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if not has_batch(table, batch_id):
+            apply(batch, batch_id)
 
     with _callback_setup:
-        writer = stream.writeStream.foreachBatch(once)
+        writer = stream.writeStream.foreachBatch(apply_once)
     checkpoint = table.location / "checkpoint"
-    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint.path).awaitTermination()
+    writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
 
 
-def has_absorbed(table: Table, batch_id: int) -> bool:
-    return batch_id <= table.properties().get("last_batch", -1)
+def has_batch(table: Table, batch_id: int) -> bool:
+    """Whether the table already reflects this batch."""
+    return batch_id <= table.get_property("last_batch", -1)

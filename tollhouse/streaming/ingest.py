@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.lakehouse import Lakehouse
+from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans.weather import parse_documents
-from tollhouse.sources.schemas import widen
+from tollhouse.sources.schemas import BRONZE_WEATHER, widen
 from tollhouse.sources.services import Service
+from tollhouse.streaming.batches import apply_new_batches
+
+INGEST_COLUMNS = ["ingested_at", "ingest_run_id"]
 
 
 def ingest_trips(lake: Lakehouse, service: Service, run_id: str) -> None:
@@ -24,7 +28,13 @@ def ingest_trips(lake: Lakehouse, service: Service, run_id: str) -> None:
 
 def ingest_weather(lake: Lakehouse, run_id: str) -> None:
     """Append one row per new weather document to the raw table, whether or not it is readable."""
-    lake.stream_table("bronze_weather").load(_stamped(parse_documents(lake.landing.stream_weather()), run_id))
+    bronze = lake.table("bronze_weather")
+    bronze.create_if_missing(BRONZE_WEATHER)
+
+    def append(documents: DataFrame, batch_id: int) -> None:
+        bronze.append(_stamped(parse_documents(spread_over_cores(documents)), run_id), last_batch=batch_id)
+
+    apply_new_batches(lake.landing.stream_weather(), bronze, append)
 
 
 def _stamped(rows: DataFrame, run_id: str) -> DataFrame:

@@ -4,128 +4,124 @@ None of them uses a watermark, which would drop late rows, or Spark's state stor
 to hold all history. What must be remembered lies in stored tables, and a batch touches only its months.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import month_of, named, percent
+from tollhouse.functions import month_of, percent, summed
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import no_rows
+from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
-from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, conform_both
-from tollhouse.plans.weather import latest_readings, observations, parse_documents
-from tollhouse.session import run_together
+from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, standardize_all
+from tollhouse.plans.weather import latest_readings, merge_readings, observations
+from tollhouse.session import run_concurrently
 from tollhouse.sources.tables import Table
-from tollhouse.streaming.batches import Progress, fold_into
+from tollhouse.streaming.batches import apply_new_batches, has_batch
+
+LIVE_WEATHER = """
+    obs_date date, station_id string, datatype string, fetched_at string, value double, versions bigint,
+    period string"""
+LIVE_DAILY_TRIPS = """
+    pickup_date date, service string, platform_code string, trips bigint, total_miles double,
+    total_passenger_fare double"""
+LIVE_QUARANTINE_RATES = """
+    service string, source_file string, bronze_rows bigint, quarantined_rows bigint, quarantine_pct double,
+    over_limit boolean, latest_valid_pickup timestamp_ntz"""
 
 
 def refresh_live_tables(lake: Lakehouse) -> None:
     """Bring all three live tables up to date, straight from the landing area."""
-    trips = conform_both(lake.landing.stream_trips, lake.study)
-    run_together(
+    trips = standardize_all(lake.landing.stream_trips)
+    run_concurrently(
         lake.spark,
-        [
-            partial(keep_daily_trips, lake, trips),
-            partial(watch_quarantine, lake, trips),
-            partial(keep_latest_weather, lake, lake.landing.stream_weather()),
-        ],
+        lambda: update_daily_trips(lake, trips),
+        lambda: update_quarantine_rates(lake, trips),
+        lambda: update_latest_weather(lake, lake.landing.stream_weather()),
     )
 
 
-def keep_latest_weather(lake: Lakehouse, documents: DataFrame) -> DataFrame:
-    """Upsert a stream of weather documents into ``live_weather``, and return that table."""
+def update_latest_weather(lake: Lakehouse, documents: DataFrame) -> DataFrame:
+    """Upsert a stream of weather documents into ``live_weather`` by reading, and return that table."""
     table = lake.table("live_weather")
-    readings = observations(parse_documents(documents)).drop("source_file")
-    _start_empty(table, _with_month(latest_readings(no_rows(lake.spark, readings.schema))))
-
-    def absorb(batch: DataFrame, progress: Progress) -> None:
-        with _held(_with_month(latest_readings(batch))) as (arrived, months):
-            stored = table.read().where(F.col("period").isin(months))
-            merged = _with_month(latest_readings(stored.unionByName(arrived)))
-            table.replace_where(merged, "period", months, **progress)
-
-    fold_into(table, readings, absorb)
+    table.create_if_missing(LIVE_WEATHER)
+    period = F.coalesce(month_of("obs_date"), F.lit("undated"))
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        arrived = latest_readings(observations(spread_over_cores(batch))).persist()
+        try:
+            months = _months(arrived.withColumn("period", period))
+            stored = table.read().where(F.col("period").isin(months)).drop("period")
+            merged = merge_readings(stored, arrived).withColumn("period", period)
+            table.replace_slices(merged, "period", months, last_batch=batch_id)
+        finally:
+            arrived.unpersist()
+
+    apply_new_batches(documents, table, upsert)
     return table.read().drop("period")
 
 
-def keep_daily_trips(lake: Lakehouse, conformed: DataFrame) -> DataFrame:
+def update_daily_trips(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
     """Count each distinct valid trip of a stream once in ``live_daily_trips``, and return that table.
 
-    The keys seen so far are in ``live_trip_keys``. Adding only unseen keys and recounting from the stored
-    ones can both be repeated safely, so a stop between the two writes loses and doubles nothing.
+    ``live_trip_keys`` holds every trip seen so far, with the batch that brought it first. A batch adds its
+    unseen trips there, then adds their totals to the daily table. Each table records the batch on its own,
+    so a stop between the two writes loses and doubles nothing.
     """
     seen, daily = lake.table("live_trip_keys"), lake.table("live_daily_trips")
-    keys = TRIP_RULES.passing(conformed).selectExpr(*TRIP_KEY, "period")
-    _start_empty(seen, keys)
-    _start_empty(daily, _daily_totals(seen.read()))
+    daily.create_if_missing(LIVE_DAILY_TRIPS)
+    day = ["pickup_date", "service", "platform_code"]
+    totals = ["trips", "total_miles", "total_passenger_fare"]
 
-    def absorb(batch: DataFrame, progress: Progress) -> None:
-        with _held(batch.distinct()) as (arrived, months):
-            known = seen.read().where(F.col("period").isin(months)).alias("known")
-            same_trip = F.expr(" AND ".join(f"arrived.{column} <=> known.{column}" for column in TRIP_KEY))
-            seen.append(arrived.alias("arrived").join(known, same_trip, "left_anti"))
-        daily.replace_where(_daily_totals(seen.read()), "period", months, **progress)
+    def count_new_trips(keys: DataFrame, batch_id: int) -> None:
+        if not has_batch(seen, batch_id):
+            seen.append(_unseen(keys, seen).withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
+        new = seen.read().where(F.col("batch_id") == batch_id)
+        added = new.select(*day, F.lit(1), "trip_miles", "passenger_fare").toDF(*day, *totals)
+        daily.replace(daily.read().union(added).groupBy(*day).agg(*summed(*totals)), last_batch=batch_id)
 
-    fold_into(daily, keys, absorb)
-    return daily.read().drop("period")
+    apply_new_batches(TRIP_RULES.passing(delivered).select(*TRIP_KEY), daily, count_new_trips)
+    return daily.read()
 
 
-def watch_quarantine(lake: Lakehouse, conformed: DataFrame, max_pct: float = MAX_QUARANTINE_PCT) -> DataFrame:
+def update_quarantine_rates(lake: Lakehouse, delivered: DataFrame, max_pct: float = MAX_QUARANTINE_PCT) -> DataFrame:
     """Keep each file's quarantine rate in ``live_quarantine_rates``, and return that table."""
     table = lake.table("live_quarantine_rates")
-    outcomes = conformed.select(
+    table.create_if_missing(LIVE_QUARANTINE_RATES)
+    rejected = TRIP_RULES.is_rejected()
+    single_rows = delivered.select(
         "service",
         "source_file",
-        *named(
-            bronze_rows="1L",
-            quarantined_rows=f"CAST({TRIP_RULES.rejected} AS BIGINT)",
-            latest_valid_pickup=f"if({TRIP_RULES.rejected}, NULL, pickup_ts)",
-        ),
+        F.lit(1).alias("bronze_rows"),
+        rejected.cast("int").alias("quarantined_rows"),
+        F.when(~rejected, F.col("pickup_ts")).alias("latest_valid_pickup"),
     )
-    _start_empty(table, _quarantine_rates(no_rows(lake.spark, outcomes.schema), max_pct))
-
-    def absorb(batch: DataFrame, progress: Progress) -> None:
-        table.replace(_quarantine_rates(table.read().select(*batch.columns).union(batch), max_pct), **progress)
+    rate = percent(F.sum("quarantined_rows"), F.sum("bronze_rows"))
+
+    def add_to_rates(batch: DataFrame, batch_id: int) -> None:
+        so_far = table.read().select(*batch.columns).union(batch)
+        rates = so_far.groupBy("service", "source_file").agg(
+            *summed("bronze_rows", "quarantined_rows"),
+            rate.alias("quarantine_pct"),
+            (rate > max_pct).alias("over_limit"),
+            F.max("latest_valid_pickup").alias("latest_valid_pickup"),
+        )
+        table.replace(rates, last_batch=batch_id)
 
-    fold_into(table, outcomes, absorb)
+    apply_new_batches(single_rows, table, add_to_rates)
     return table.read()
 
 
-def _with_month(readings: DataFrame) -> DataFrame:
-    return readings.select("*", *named(period=f"coalesce({month_of('obs_date')}, 'undated')"))
-
-
-def _daily_totals(keys: DataFrame) -> DataFrame:
-    return keys.groupBy("period", *named(pickup_date="CAST(pickup_ts AS DATE)"), "service", "platform_code").agg(
-        *named(trips="count(*)", total_miles="sum(trip_miles)", total_passenger_fare="sum(passenger_fare)")
-    )
-
-
-def _quarantine_rates(outcomes: DataFrame, max_pct: float) -> DataFrame:
-    rate = percent("sum(quarantined_rows)", "sum(bronze_rows)")
-    return outcomes.groupBy("service", "source_file").agg(
-        *named(
-            bronze_rows="sum(bronze_rows)",
-            quarantined_rows="sum(quarantined_rows)",
-            quarantine_pct=rate,
-            over_limit=f"{rate} > {float(max_pct)}D",
-            latest_valid_pickup="max(latest_valid_pickup)",
-        )
-    )
-
-
-def _start_empty(table: Table, like: DataFrame) -> None:
-    table.create_if_missing(like.schema)
+def _unseen(keys: DataFrame, seen: Table) -> DataFrame:
+    """The distinct trips among ``keys`` that the table lacks. Only the table's months that they fall into are read."""
+    pickup_date = F.col("pickup_ts").cast("date")
+    calendar = {"pickup_date": pickup_date, "period": month_of(pickup_date)}
+    arrived = keys.distinct().alias("arrived")
+    if seen.exists():
+        known = seen.read().where(F.col("period").isin(_months(keys.withColumns(calendar)))).alias("known")
+        same_trip = [F.col(f"arrived.{column}").eqNullSafe(F.col(f"known.{column}")) for column in TRIP_KEY]
+        arrived = arrived.join(known, same_trip, "left_anti")
+    return arrived.withColumns(calendar)
 
 
-@contextmanager
-def _held(rows: DataFrame) -> Iterator[tuple[DataFrame, list[str]]]:
-    """A batch's rows, cached while they are in use, and the months they fall into."""
-    rows.persist()
-    try:
-        yield rows, [row.period for row in rows.select("period").distinct().collect()]
-    finally:
-        rows.unpersist()
+def _months(rows: DataFrame) -> list[str]:
+    """The distinct values of ``period``, of which there is at most one per calendar month."""
+    return [row.period for row in rows.select("period").distinct().collect()]

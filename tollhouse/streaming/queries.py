@@ -1,75 +1,74 @@
 """The streaming loads, each run on the extract in ``data_dir`` and returned as stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
-from tollhouse.plans.trips import conform
-from tollhouse.session import run_together
+from tollhouse.plans.trips import conform, standardize_all
+from tollhouse.session import map_concurrently, run_concurrently
 from tollhouse.sources.services import RIDE_HAIL, SERVICES, Service
-from tollhouse.streaming import ingest, live, validate
-
-INGEST_STAMPS = ["ingested_at", "ingest_run_id"]
-
-
-def _trip_stream(lake: Lakehouse, *services: Service) -> DataFrame:
-    return union_all(conform(lake.extract.stream(service.extract_table), service) for service in services)
+from tollhouse.streaming import live
+from tollhouse.streaming.ingest import INGEST_COLUMNS, ingest_trips, ingest_weather
+from tollhouse.streaming.validate import load_clean, load_quarantine, record_rule_metrics
 
 
 def bronze_hvfhv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw ride-hail table after two loads, of which the second finds nothing new."""
     lake = Lakehouse.temporary(spark, data_dir)
     for run_id in ("run_1", "run_2"):
-        ingest.ingest_trips(lake, RIDE_HAIL, run_id)
-    return lake.read(RIDE_HAIL.bronze_table).drop(*INGEST_STAMPS)
+        ingest_trips(lake, RIDE_HAIL, run_id)
+    return lake.read(RIDE_HAIL.bronze_table).drop(*INGEST_COLUMNS)
 
 
 def bronze_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header of each weather document after two loads, of which the second finds nothing new."""
     lake = Lakehouse.temporary(spark, data_dir)
     for run_id in ("run_1", "run_2"):
-        ingest.ingest_weather(lake, run_id)
-    return lake.read("bronze_weather").drop("results", *INGEST_STAMPS)
+        ingest_weather(lake, run_id)
+    return lake.read("bronze_weather").drop("results", *INGEST_COLUMNS)
 
 
 def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of both services that pass every drop rule. Rule metrics are recorded on the way."""
     lake = Lakehouse.temporary(spark, data_dir)
-    loads = []
-    for service in SERVICES:
-        trips = _trip_stream(lake, service)
-        loads.append(partial(validate.load_clean, trips, lake.stream_table(service.clean_table)))
-        loads.append(partial(validate.record_rule_metrics, trips, lake.table(service.metrics_table)))
-    run_together(spark, loads)
+
+    def load(service: Service) -> None:
+        trips = conform(lake.extract.stream_trips(service), service)
+        run_concurrently(
+            spark,
+            lambda: load_clean(trips, lake.stream_table(service.clean_table)),
+            lambda: record_rule_metrics(trips, lake.table(service.metrics_table)),
+        )
+
+    map_concurrently(spark, load, SERVICES)
     return lake.clean_trips()
 
 
 def silver_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of both services that break a drop rule, each with its reasons."""
     lake = Lakehouse.temporary(spark, data_dir)
-    tables = {service: lake.stream_table(service.quarantine_table) for service in SERVICES}
-    run_together(
-        spark,
-        [partial(validate.load_quarantine, _trip_stream(lake, service), table) for service, table in tables.items()],
-    )
-    return union_all(table.read() for table in tables.values())
+
+    def load(service: Service) -> DataFrame:
+        table = lake.stream_table(service.quarantine_table)
+        load_quarantine(conform(lake.extract.stream_trips(service), service), table)
+        return table.read()
+
+    return union_all(map_concurrently(spark, load, SERVICES))
 
 
 def stream_latest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest value of every weather reading, kept current from the stream of documents."""
     lake = Lakehouse.temporary(spark, data_dir)
-    return live.keep_latest_weather(lake, lake.extract.stream("weather_docs"))
+    return live.update_latest_weather(lake, lake.extract.stream("weather_docs"))
 
 
 def stream_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid trips per day and platform, kept current from the streams of both services."""
     lake = Lakehouse.temporary(spark, data_dir)
-    return live.keep_daily_trips(lake, _trip_stream(lake, *SERVICES))
+    return live.update_daily_trips(lake, standardize_all(lake.extract.stream_trips))
 
 
 def stream_quarantine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's quarantine rate and whether it is over the gate's limit, kept current while trips stream in."""
     lake = Lakehouse.temporary(spark, data_dir)
-    return live.watch_quarantine(lake, _trip_stream(lake, *SERVICES))
+    return live.update_quarantine_rates(lake, standardize_all(lake.extract.stream_trips))

@@ -1,15 +1,13 @@
 """Bronze into silver: each new raw row goes to the clean table or to quarantine, and is counted."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.plans.trips import RULE_COLUMNS, TRIP_RULES, conform
-from tollhouse.session import run_together
+from tollhouse.plans.trips import TRIP_RULES, conform
+from tollhouse.session import run_concurrently
 from tollhouse.sources.services import Service
 from tollhouse.sources.tables import StreamTable, Table
-from tollhouse.streaming.batches import Progress, fold_into
+from tollhouse.streaming.batches import apply_new_batches
 
 
 def validate_trips(lake: Lakehouse, service: Service) -> None:
@@ -17,34 +15,33 @@ def validate_trips(lake: Lakehouse, service: Service) -> None:
     bronze = lake.stream_table(service.bronze_table)
     if not bronze.exists():
         return
-    trips = conform(bronze.stream(), service, lake.study)
-    run_together(
+    trips = conform(bronze.read_stream(), service, lake.study)
+    run_concurrently(
         lake.spark,
-        [
-            partial(load_clean, trips, lake.stream_table(service.clean_table)),
-            partial(load_quarantine, trips, lake.stream_table(service.quarantine_table)),
-            partial(record_rule_metrics, trips, lake.table(service.metrics_table)),
-        ],
+        lambda: load_clean(trips, lake.stream_table(service.clean_table)),
+        lambda: load_quarantine(trips, lake.stream_table(service.quarantine_table)),
+        lambda: record_rule_metrics(trips, lake.table(service.metrics_table)),
     )
 
 
 def load_clean(trips: DataFrame, table: StreamTable) -> None:
     """Append the valid trips. A row without lineage raises ``RuleViolation`` and voids its whole batch."""
-    with TRIP_RULES.enforced():
+    with TRIP_RULES.reporting_violations():
         table.load(TRIP_RULES.clean(trips))
 
 
 def load_quarantine(trips: DataFrame, table: StreamTable) -> None:
     """Append the invalid trips, each with the rules it broke."""
-    with TRIP_RULES.enforced():
+    with TRIP_RULES.reporting_violations():
         table.load(TRIP_RULES.quarantine(trips))
 
 
 def record_rule_metrics(trips: DataFrame, table: Table) -> None:
     """Append each batch's passed and failed rows per file and rule."""
+    file = ["service", "source_file"]
 
-    def absorb(batch: DataFrame, progress: Progress) -> None:
-        table.append(TRIP_RULES.metrics(batch, by=["service", "source_file"]), **progress)
+    def append(outcomes: DataFrame, batch_id: int) -> None:
+        table.append(TRIP_RULES.count_outcomes(outcomes, by=file), last_batch=batch_id)
 
-    # Spark doesn't prune columns across a batch callback.
-    fold_into(table, trips.selectExpr("service", *RULE_COLUMNS), absorb)
+    # The rules are tested in the stream, because Spark doesn't prune columns across a batch callback.
+    apply_new_batches(TRIP_RULES.outcomes(trips, keep=file), table, append)

@@ -3,6 +3,10 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from pyspark.sql import Column
+
+from tollhouse.functions import ColumnOrName, as_column
+
 
 @dataclass(frozen=True)
 class DateRange:
@@ -15,9 +19,9 @@ class DateRange:
         if self.last < self.first:
             raise ValueError(f"the range ends on {self.last}, before it starts on {self.first}")
 
-    def holds(self, day: str) -> str:
-        """SQL condition: the date expression ``day`` lies in the range."""
-        return f"{day} BETWEEN DATE '{self.first}' AND DATE '{self.last}'"
+    def contains(self, day: ColumnOrName) -> Column:
+        """Whether a date column lies in the range."""
+        return as_column(day).between(self.first, self.last)
 
     def days(self) -> list[date]:
         return [self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1)]
@@ -42,6 +46,8 @@ class Study:
     toll_start: date = date(2025, 1, 5)
     # Trips dated outside this window stay in silver and are left out of gold.
     window: DateRange = DateRange(date(2024, 11, 1), date(2025, 2, 28))
+    # The month that trip-level reports and layout trials look at.
+    focus_month: DateRange = DateRange(date(2025, 1, 1), date(2025, 1, 31))
     comparison: Comparison = Comparison(
         before=DateRange(date(2024, 11, 1), date(2024, 12, 31)),
         after=DateRange(date(2025, 1, 5), date(2025, 2, 28)),
