@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows, sum_if
+from tollhouse.functions import count_rows, sum_if, summed
 from tollhouse.models.solvers import k_means, noisy_or_shares, page_rank
 from tollhouse.operators.frames import has_at_most
 from tollhouse.plans.trips import KNOWN_ZONES, is_charged
@@ -20,7 +20,6 @@ MAX_ZONES_IN_ONE_TASK = 1000
 
 RHYTHM_CLUSTERS = 4
 RHYTHM_MIN_TRIPS = 200
-HOURS = [str(hour) for hour in range(24)]
 
 
 def inside_shares(trips: DataFrame, zones: DataFrame, max_zones_in_one_task: int = MAX_ZONES_IN_ONE_TASK) -> DataFrame:
@@ -116,18 +115,17 @@ def rhythm_clusters(
     """
 
     def cluster(busy: pd.DataFrame) -> pd.DataFrame:
-        hourly = busy[HOURS].to_numpy()
+        hourly = np.stack(busy["hourly"])
         labels, distances = k_means(hourly / hourly.sum(axis=1, keepdims=True), clusters)
         names = busy["zone_id"].groupby(labels).transform("min")
         return busy[["zone_id", "trips"]].assign(peak_hour=hourly.argmax(axis=1), cluster_id=names, distance=distances)
 
+    pickups_by_hour = F.array(*[F.zeroifnull(sum_if("trips", F.col("pickup_hour") == hour)) for hour in range(24)])
     return (
-        trips.withColumnRenamed("pu_zone_id", "zone_id")
+        trips.groupBy(F.col("pu_zone_id").alias("zone_id"), "pickup_hour")
+        .agg(count_rows("trips"))
         .groupBy("zone_id")
-        .pivot("pickup_hour", HOURS)
-        .count()
-        .fillna(0, HOURS)
-        .withColumn("trips", F.aggregate(F.array(*HOURS), F.lit(0).cast("bigint"), lambda total, more: total + more))
+        .agg(*summed("trips"), pickups_by_hour.alias("hourly"))
         .where(F.col("trips") >= min_trips)
         .join(zones.select("zone_id"), "zone_id")
         .groupBy()
