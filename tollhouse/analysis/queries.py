@@ -165,31 +165,31 @@ def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup zone and day over all history."""
-    return trips.per_zone_and_day(Views(spark, data_dir).trip_keys)
+    return trips.per_zone_and_day(Views(spark, data_dir).trips)
 
 
 def trips_with_zone(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """One month's trips with the name, borough and service area of their pickup zone."""
     views = Views(spark, data_dir)
-    return trips.with_pickup_zone(views.keys_within(month), views.zones)
+    return trips.with_pickup_zone(views.trips_within(month), views.zones)
 
 
 def trips_with_zone_merge_join(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """The same as ``trips_with_zone`` without a broadcast, balanced although one zone has many of the trips."""
     views = Views(spark, data_dir)
-    return trips.with_pickup_zone(views.keys_within(month), views.zones, broadcast=False)
+    return trips.with_pickup_zone(views.trips_within(month), views.zones, broadcast=False)
 
 
 def platform_trip_sequence(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """Each platform's trips of one month, numbered in pickup order."""
-    return trips.numbered_by_platform(Views(spark, data_dir).keys_within(month))
+    return trips.numbered_by_platform(Views(spark, data_dir).trips_within(month))
 
 
 def platform_day_sequence(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """Each platform's trips of one month, numbered in pickup order within each day."""
-    return trips.numbered_by_platform_and_day(Views(spark, data_dir).keys_within(month))
+    return trips.numbered_by_platform_and_day(Views(spark, data_dir).trips_within(month))
 
 
 def platform_miles(spark: SparkSession, data_dir: str, month: DateRange = STUDY.focus_month) -> DataFrame:
     """One month's trips and distance per platform and in total."""
-    return trips.miles_by_platform(Views(spark, data_dir).keys_within(month))
+    return trips.miles_by_platform(Views(spark, data_dir).trips_within(month))

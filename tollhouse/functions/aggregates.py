@@ -8,12 +8,12 @@ from tollhouse.functions.columns import ColumnOrName, as_column
 
 def count_rows(name: str) -> Column:
     """The group's number of rows, under the given name."""
-    return F.count("*").alias(name)
+    return F.expr(f"count(*) AS {name}")
 
 
 def summed(*names: str) -> list[Column]:
     """The sum of each column under its own name, which rolls additive measures up to a coarser grain."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def sum_if(value: ColumnOrName, condition: Column) -> Column:

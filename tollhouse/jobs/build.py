@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.release import refresh_release_status
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import literal_rows
+from tollhouse.operators.frames import distinct_values, literal_rows
 from tollhouse.plans import reconciliation
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
 from tollhouse.sources.landing import LINEAGE
@@ -92,7 +92,7 @@ def prepare(lake: Lakehouse, run_id: str) -> Build:
     """Register new files and choose the months to work on: theirs, and those that never reconciled."""
     new_files = register_files(lake)
     unproven = reconciliation.unproven_periods(lake.read("file_manifest"), lake.read("reconciliation_log"))
-    periods = sorted({row.file_period for row in [*new_files, *unproven.distinct().collect()]})
+    periods = sorted({file.file_period for file in new_files}.union(distinct_values(unproven, "file_period")))
     log.info("run %s: %d new files, months %s", run_id, len(new_files), periods)
     return Build(run_id, len(new_files), periods)
 
@@ -100,10 +100,13 @@ def prepare(lake: Lakehouse, run_id: str) -> Build:
 def register_files(lake: Lakehouse) -> list[Row]:
     """Add unregistered monthly files to the manifest, each with the rows it holds, and return their entries.
 
-    The name of a file allows at most one entry per service and month.
+    The name of a file allows one entry per service and month, so the manifest grows with the calendar and
+    not with the trips. Deliveries that it lists already aren't opened again.
     """
+    manifest = lake.read("file_manifest")
+    registered = distinct_values(manifest, "landed_file")
     entries = reconciliation.unregistered_files(
-        lambda service: lake.landing.trips(service, LINEAGE), lake.read("file_manifest")
+        lambda service: lake.landing.trips(service, LINEAGE, skip=registered), manifest
     ).collect()
     if entries:
         now = F.current_timestamp()
@@ -112,13 +115,19 @@ def register_files(lake: Lakehouse) -> list[Row]:
 
 
 def reconcile(lake: Lakehouse, run_id: str, periods: list[str] | None = None) -> DataFrame:
-    """Count the stored tables against the manifest for the given months, or all; log the checks and return them."""
+    """Count the stored tables against the manifest for the given months, or all; log the checks and return them.
+
+    The names of those months' files reach the scans, where Parquet statistics rule out the rest of the history.
+    """
     manifest = lake.read("file_manifest")
+    if periods is not None:
+        manifest = manifest.where(F.col("file_period").isin(periods))
+    is_checked = F.col("source_file").isin(distinct_values(manifest, reconciliation.registered_file()))
     checks = reconciliation.balance(
-        manifest if periods is None else manifest.where(F.col("file_period").isin(periods)),
-        bronze=lambda service: lake.read(service.bronze_table),
-        clean=lambda service: lake.read(service.clean_table),
-        quarantined=lambda service: lake.read(service.quarantine_table),
+        manifest,
+        bronze=lambda service: lake.read(service.bronze_table).where(is_checked),
+        clean=lambda service: lake.read(service.clean_table).where(is_checked),
+        quarantined=lambda service: lake.read(service.quarantine_table).where(is_checked),
     )
     stamped = checks.withColumns({"run_id": F.lit(run_id), "checked_at": F.current_timestamp()})
     return lake.table("reconciliation_log").append(stamped.to(StructType.fromDDL(OPERATIONS["reconciliation_log"])))

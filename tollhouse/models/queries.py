@@ -56,10 +56,10 @@ def zone_inside_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones ranked by where the flow of trips carries vehicles, before and under the toll."""
-    return zones.flow_rank(Views(spark, data_dir).keys_within(STUDY.window))
+    return zones.flow_rank(Views(spark, data_dir).trips_within(STUDY.window))
 
 
 def zone_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pickup zones grouped by their daily rhythm of demand."""
     views = Views(spark, data_dir)
-    return zones.rhythm_clusters(views.keys_within(STUDY.window), views.zones, views.crz_zones)
+    return zones.rhythm_clusters(views.trips_within(STUDY.window), views.zones, views.crz_zones)

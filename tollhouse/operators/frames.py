@@ -1,4 +1,4 @@
-"""Putting DataFrames together."""
+"""Putting DataFrames together, and asking them small questions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tollhouse.functions import ColumnOrName
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of all frames, matched by column name. ``fill_missing`` makes absent columns null."""
@@ -28,3 +30,8 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 def has_at_most(rows: DataFrame, limit: int) -> bool:
     """Whether the frame has no more than ``limit`` rows. Reads no columns, and no further than it must."""
     return len(rows.select().take(limit + 1)) <= limit
+
+
+def distinct_values(rows: DataFrame, column: ColumnOrName) -> list:
+    """The different values of a column that the calendar bounds, such as months, for use in a filter."""
+    return [value for (value,) in rows.select(column).distinct().collect()]

@@ -25,8 +25,7 @@ class Rule:
 
     def is_broken(self) -> Column:
         """Never null: an unknown outcome breaks every rule but a warning."""
-        outcome = F.expr(self.condition)
-        return outcome.eqNullSafe(False) if self.action == "warn" else ~outcome.eqNullSafe(True)
+        return F.expr(f"({self.condition}) IS {'FALSE' if self.action == 'warn' else 'NOT TRUE'}")
 
     @property
     def error_message(self) -> str:
@@ -48,14 +47,15 @@ class RuleSet:
         self.rules = rules
         self._fail_rules = [rule for rule in rules if rule.action == "fail"]
         self._drop_rules = [rule for rule in rules if rule.action == "drop"]
+        self._meets_drop_rules = " AND ".join(f"({rule.condition})" for rule in self._drop_rules) or "true"
 
     def is_rejected(self) -> Column:
         """Never null: the row breaks some 'drop' rule."""
-        return ~self._meets_drop_rules().eqNullSafe(True)
+        return F.expr(f"({self._meets_drop_rules}) IS NOT TRUE")
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows that break no 'drop' rule, as a plain filter that reaches the scan. For analyses, not loads."""
-        return rows.where(self._meets_drop_rules())
+        return rows.where(self._meets_drop_rules)
 
     def clean(self, rows: DataFrame) -> DataFrame:
         """The rows that break no 'drop' rule. Any row that breaks a 'fail' rule raises an error."""
@@ -103,12 +103,6 @@ class RuleSet:
                     raise RuleViolation(rule) from error
             raise
 
-    def _meets_drop_rules(self) -> Column:
-        met = F.lit(True)
-        for rule in self._drop_rules:
-            met &= F.expr(rule.condition)
-        return met
-
     def _unless_fatal(self, condition: Column) -> Column:
         # One expression, not two filters: the optimizer could otherwise drop a row before testing it.
         for rule in reversed(self._fail_rules):

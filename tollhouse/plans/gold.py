@@ -13,47 +13,44 @@ from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows, money_ratio, share, sum_if, summed
 from tollhouse.operators.quantiles import quantile, with_ranks
-from tollhouse.plans.trips import has_valid_wait, is_charged, is_ride_hail, labels
+from tollhouse.plans.trips import PLATFORM_NAME, day_labels, has_valid_wait, is_charged, is_ride_hail
 from tollhouse.plans.zones import touches_zone
 from tollhouse.study import STUDY, Study
 
 DAY = ["service_date", "period", "fee_era"]
 PLATFORM_SEGMENT = ["platform_code", "platform", "crz_segment"]
 
+# Sums and counts only, so that any coarser grain is a plain sum. Means are taken last.
+TOTALS = [
+    "count(*) AS trips",
+    "count(passenger_fare) AS trips_with_fare",
+    "sum(passenger_fare) AS total_passenger_fare",
+    "count(tips) AS trips_with_tips",
+    "sum(tips) AS total_tips",
+    "sum(driver_pay) AS total_driver_pay",
+    "count(*) FILTER (WHERE charged) AS trips_with_fee",
+    "sum(cbd_congestion_fee) FILTER (WHERE charged) AS total_fee_charged",
+    "sum(cbd_congestion_fee) AS total_cbd_fee",
+    "count(*) FILTER (WHERE valid_wait) AS trips_with_valid_wait",
+    "sum(wait_min) FILTER (WHERE valid_wait) AS total_valid_wait",
+]
+
 
 def daily_totals(segments: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Totals per day, service, platform and zone segment.
-
-    They are sums and counts only, so that any coarser grain is a plain sum. Means are taken last.
-    """
-    charged, valid_wait = is_charged(), has_valid_wait()
-    return _per_day(
-        segments,
-        ["platform_code", "crz_segment"],
-        study,
-        count_rows("trips"),
-        F.count("passenger_fare").alias("trips_with_fare"),
-        F.sum("passenger_fare").alias("total_passenger_fare"),
-        F.count("tips").alias("trips_with_tips"),
-        F.sum("tips").alias("total_tips"),
-        F.sum("driver_pay").alias("total_driver_pay"),
-        F.count_if(charged).alias("trips_with_fee"),
-        sum_if("cbd_congestion_fee", charged).alias("total_fee_charged"),
-        F.sum("cbd_congestion_fee").alias("total_cbd_fee"),
-        F.count_if(valid_wait).alias("trips_with_valid_wait"),
-        sum_if("wait_min", valid_wait).alias("total_valid_wait"),
-    )
+    """The additive ``TOTALS`` per day, service, platform and zone segment."""
+    flagged = segments.withColumns({"charged": is_charged(), "valid_wait": has_valid_wait()})
+    return _per_day(flagged, ["platform_code", "crz_segment"], study, *map(F.expr, TOTALS))
 
 
 def daily_trips(trips: DataFrame, study: Study = STUDY, by: Sequence[str] = ()) -> DataFrame:
-    """Only the trip counts per day, service and further columns, which the trips' keys are enough for."""
+    """Only the trip counts per day, service and further columns."""
     return _per_day(trips, by, study, count_rows("trips"))
 
 
 def wait_histogram(segments: DataFrame, study: Study = STUDY) -> DataFrame:
     """Ride-hail trips per day, hour, platform, zone segment and wait. Waits are whole seconds."""
     grain = ["pickup_hour", "platform_code", "crz_segment", "wait_min"]
-    return _per_day(segments.where(is_ride_hail()), grain, study, count_rows("trips"))
+    return daily_trips(segments.where(is_ride_hail()), study, by=grain)
 
 
 def single_waits(segments: DataFrame) -> DataFrame:
@@ -63,11 +60,10 @@ def single_waits(segments: DataFrame) -> DataFrame:
 
 def _per_day(trips: DataFrame, by: Sequence[str], study: Study, *measures: Column) -> DataFrame:
     """Aggregate per day, service and ``by``. Labels are added afterwards, which keeps them out of the hash key."""
-    day_labels = labels(F.col("service_date"), study)
-    if "platform_code" not in by:
-        del day_labels["platform"]
-    days = trips.groupBy(F.col("pickup_date").alias("service_date"), "service", *by).agg(*measures)
-    return days.withColumns(day_labels)
+    labels = day_labels(F.col("service_date"), study)
+    if "platform_code" in by:
+        labels["platform"] = F.expr(PLATFORM_NAME)
+    return trips.groupBy(F.expr("pickup_date AS service_date"), "service", *by).agg(*measures).withColumns(labels)
 
 
 def platform_daily(totals: DataFrame) -> DataFrame:

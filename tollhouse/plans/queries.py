@@ -55,9 +55,7 @@ def gold_crz_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crz_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the toll zone and its reach depend on the minimum number of pickups."""
-    return zones.threshold_sensitivity(
-        Views(spark, data_dir).trip_keys, gold_crz_zones(spark, data_dir), PICKUP_THRESHOLDS
-    )
+    return zones.threshold_sensitivity(Views(spark, data_dir).trips, gold_crz_zones(spark, data_dir), PICKUP_THRESHOLDS)
 
 
 def gold_platform_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,11 @@ CHECK_COLUMNS = [*DATASET_MONTH, "expected_rows", *STAGES, "status"]
 RowsOf = Callable[[Service], DataFrame]
 
 
+def registered_file() -> Column:
+    """The ``source_file`` that a manifest entry stands for: what came out of an archive, else the landed file."""
+    return F.coalesce("unpacked_file", "landed_file").alias("source_file")
+
+
 def unregistered_files(landed: RowsOf, manifest: DataFrame) -> DataFrame:
     """A manifest entry, without its time, for each landed monthly file that has none. Other files are ignored."""
 
@@ -76,7 +81,7 @@ def balance(manifest: DataFrame, bronze: RowsOf, clean: RowsOf, quarantined: Row
     )
     expected = (
         manifest.where(F.col("dataset").isin([service.dataset for service in SERVICES]))
-        .groupBy(*DATASET_MONTH, F.coalesce("unpacked_file", "landed_file").alias("source_file"))
+        .groupBy(*DATASET_MONTH, registered_file())
         .agg(*summed("expected_rows"))
     )
     balanced = F.expr("bronze_rows = expected_rows AND bronze_rows = silver_rows + quarantined_rows")

@@ -6,17 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollhouse.functions import count_rows, elapsed_seconds, month_of
+from tollhouse.functions import count_rows, elapsed_seconds, month_of, summed
 from tollhouse.operators.frames import union_all
-from tollhouse.operators.ranking import first_rows
 from tollhouse.operators.rules import Rule, RuleSet
 from tollhouse.sources.schemas import CONFORMED_TRIP, DELIVERED_TRIP
 from tollhouse.sources.services import RIDE_HAIL, SERVICES, STREET_HAIL, Service
 from tollhouse.study import STUDY, Study
 
-# Licence codes of the ride-hail platforms, and the code and name that all street-hail trips go by.
-PLATFORMS = {"HV0002": "Juno", "HV0003": "Uber", "HV0004": "Via", "HV0005": "Lyft"}
-STREET_HAIL_CODE, STREET_HAIL_PLATFORM = "YELLOW", "Yellow taxi"
+# The code that all street-hail trips go by, and the name of each platform. Other licence codes have none.
+STREET_HAIL_CODE = "YELLOW"
+PLATFORM_NAME = """
+    CASE WHEN service = 'yellow' THEN 'Yellow taxi'
+         WHEN platform_code = 'HV0002' THEN 'Juno'
+         WHEN platform_code = 'HV0003' THEN 'Uber'
+         WHEN platform_code = 'HV0004' THEN 'Via'
+         WHEN platform_code = 'HV0005' THEN 'Lyft'
+    END"""
 
 # The common name of each delivered column that doesn't have it already.
 COMMON_NAMES = {
@@ -53,8 +58,11 @@ TRIP_KEY = [
     "passenger_fare",
 ]
 
-# Of a trip's copies, the first in this order is kept.
-COPY_ORDER = ["source_file", "request_ts", "trip_time_s", "tips", "driver_pay", "cbd_congestion_fee"]
+# All that copies can differ in, in the order that decides which one is kept. Where a valid row can have a null,
+# a flag sorts it last.
+COPY = """
+    struct(source_file, isnull(request_ts), request_ts, trip_time_s, isnull(tips), tips,
+           isnull(driver_pay), driver_pay, cbd_congestion_fee)"""
 
 # Zone ids above 263 stand for "unknown".
 KNOWN_ZONES = "pu_zone_id BETWEEN 1 AND 263 AND do_zone_id BETWEEN 1 AND 263"
@@ -72,20 +80,20 @@ TRIP_RULES = RuleSet(
 
 
 def is_ride_hail() -> Column:
-    return F.col("service") == RIDE_HAIL.name
+    return F.expr(f"service = '{RIDE_HAIL.name}'")
 
 
 def is_charged() -> Column:
     """The trip paid the toll. A refund, whose fee is negative, doesn't count."""
-    return F.col("cbd_congestion_fee") > 0
+    return F.expr("cbd_congestion_fee > 0")
 
 
 def is_toll_era() -> Column:
-    return F.col("fee_era") == "toll"
+    return F.expr("fee_era = 'toll'")
 
 
 def has_valid_wait() -> Column:
-    return F.col("wait_min") >= 0
+    return F.expr("wait_min >= 0")
 
 
 def standardize(raw: DataFrame, service: Service) -> DataFrame:
@@ -120,59 +128,47 @@ def conform(raw: DataFrame, service: Service, study: Study = STUDY) -> DataFrame
 
 def with_derived_columns(standardized: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add each trip's platform name, date, hour, month, toll era and wait."""
-    wait = elapsed_seconds("request_ts", "pickup_ts") / 60
-    derived = standardized.withColumns(_derived_from_key(study) | {"wait_min": wait})
-    return derived.to(StructType.fromDDL(CONFORMED_TRIP))
-
-
-def labels(day: Column, study: Study) -> dict[str, Column]:
-    """The columns that follow from a row's service, its platform code and its pickup ``day``."""
-    platform = F.when(~is_ride_hail(), STREET_HAIL_PLATFORM)
-    platform_code = F.col("platform_code")
-    for code, name in PLATFORMS.items():
-        platform = platform.when(platform_code == code, name)
-    return {
-        "platform": platform,
-        "period": month_of(day),
-        "fee_era": F.when(day >= study.toll_start, "toll").otherwise("pre_toll"),
+    day = F.expr("date(pickup_ts)")
+    derived = {
+        "platform": F.expr(PLATFORM_NAME),
+        "pickup_date": day,
+        "pickup_hour": F.hour("pickup_ts"),
+        **day_labels(day, study),
+        "wait_min": elapsed_seconds("request_ts", "pickup_ts") / 60,
     }
+    return standardized.withColumns(derived).to(StructType.fromDDL(CONFORMED_TRIP))
 
 
-def _derived_from_key(study: Study) -> dict[str, Column]:
-    day = F.col("pickup_ts").cast("date")
-    return {"pickup_date": day, "pickup_hour": F.hour("pickup_ts"), **labels(day, study)}
+def day_labels(day: Column, study: Study) -> dict[str, Column]:
+    """The month and the toll era of a pickup date. An unknown date counts as before the toll."""
+    return {"period": month_of(day), "fee_era": F.when(day >= study.toll_start, "toll").otherwise("pre_toll")}
 
 
 def deduplicate(clean: DataFrame, study: Study = STUDY) -> DataFrame:
     """One whole conformed row per trip, the same one whatever order its copies arrive in.
 
-    Only the delivered columns are shuffled; the derived ones are cheaper to compute afterwards. Pickup time
-    leads the sort because it tells nearly all trips apart at the first comparison.
+    As an aggregate, this merges each task's copies before the shuffle, however many there are. It also lets
+    Spark skip choosing a copy when a reader wants only key columns. Derived columns are cheaper to compute
+    afterwards than to shuffle. Pickup time leads the key because it tells nearly all trips apart at once.
     """
     key = ["pickup_ts", *[column for column in TRIP_KEY if column != "pickup_ts"]]
-    return with_derived_columns(first_rows(clean.select(*TRIP_KEY, *COPY_ORDER), key, COPY_ORDER), study)
-
-
-def distinct_keys(clean: DataFrame, study: Study = STUDY) -> DataFrame:
-    """One row per trip with only the columns on which all its copies agree.
-
-    It needn't choose between copies, so it reads and shuffles half as much as ``deduplicate``.
-    """
-    return clean.select(*TRIP_KEY).distinct().withColumns(_derived_from_key(study))
+    trips = clean.groupBy(*key).agg(F.expr(f"min({COPY}) AS kept")).select("*", "kept.*")
+    return with_derived_columns(trips, study)
 
 
 def delivery_counts(delivered: DataFrame) -> DataFrame:
     """A stable SHA-256 of each business key, with how often and in how many files it was delivered.
 
     Nulls are skipped in the hashed text, so keys that differ only in which column is null share a hash.
-    That is why de-duplication compares the columns themselves.
+    That is why de-duplication compares the columns themselves. Hashes are shuffled as bytes, at half the size.
     """
-    key_text = F.concat_ws("|", *[F.col(column).cast("string") for column in TRIP_KEY])
+    key_text = F.concat_ws("|", *[F.expr(f"string({column})") for column in TRIP_KEY])
     return (
-        delivered.groupBy(F.sha2(key_text, 256).alias("row_key"), "source_file")
+        delivered.groupBy(F.unhex(F.sha2(key_text, 256)).alias("row_key"), "source_file")
         .agg(count_rows("copies"))
         .groupBy("row_key")
-        .agg(F.sum("copies").alias("copies"), count_rows("n_files"), F.min("source_file").alias("first_file"))
+        .agg(*summed("copies"), count_rows("n_files"), F.min("source_file").alias("first_file"))
+        .withColumn("row_key", F.lower(F.hex("row_key")))
     )
 
 

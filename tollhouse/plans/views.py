@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans import gold, weather
-from tollhouse.plans.trips import TRIP_RULES, deduplicate, distinct_keys, standardize_all, with_derived_columns
+from tollhouse.plans.trips import TRIP_RULES, deduplicate, standardize_all, with_derived_columns
 from tollhouse.plans.zones import derive_toll_zone, segment_trips
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.scratch import materialize
@@ -55,17 +55,9 @@ class Views:
         """Every valid trip once."""
         return deduplicate(self.valid, self.study)
 
-    @cached_property
-    def trip_keys(self) -> DataFrame:
-        """The same trips as ``trips``, without the columns in which copies may differ."""
-        return distinct_keys(self.valid, self.study)
-
     def trips_within(self, dates: DateRange) -> DataFrame:
         return self.trips.where(dates.contains("pickup_date"))
 
-    def keys_within(self, dates: DateRange) -> DataFrame:
-        return self.trip_keys.where(dates.contains("pickup_date"))
-
     @cached_property
     def zones(self) -> DataFrame:
         return self.extract.read("zone_lookup").toDF("zone_id", "borough", "zone", "service_zone")
@@ -90,13 +82,12 @@ class Views:
     @cached_property
     def segment_days(self) -> DataFrame:
         """Trips per day, service and zone segment."""
-        segments = segment_trips(self.trip_keys, self.crz_zones, self.zones, self.study)
-        return gold.daily_trips(segments, self.study, by=["crz_segment"])
+        return gold.daily_trips(self.segments, self.study, by=["crz_segment"])
 
     @cached_property
     def service_days(self) -> DataFrame:
         """Trips per day and service, in which the toll zone plays no part."""
-        return gold.daily_trips(self.keys_within(self.study.window), self.study)
+        return gold.daily_trips(self.trips_within(self.study.window), self.study)
 
     @cached_property
     def fee_summary(self) -> DataFrame:

@@ -106,7 +106,7 @@ def _document(results_type: str) -> Column:
     marked = F.concat(F.lit("["), "doc_text", F.lit(f', {{"station": "{END_MARKER}"}}]'))
 
     def first_if_marked(items: Column) -> Column:
-        return F.when(F.get(items, 1)["station"] == END_MARKER, F.get(items, 0))
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["station"] == END_MARKER), F.get(items, 0))
 
     # As the argument of a lambda, the parse runs once although its result is used twice.
     return F.transform(F.array(F.from_json(marked, schema, STRICT_JSON)), first_if_marked)[0]

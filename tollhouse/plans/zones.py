@@ -16,7 +16,7 @@ from tollhouse.study import STUDY, Study
 
 
 def touches_zone() -> Column:
-    return F.col("crz_segment") == "touches_zone"
+    return F.expr("crz_segment = 'touches_zone'")
 
 
 def is_misplaced(study: Study) -> Column:
@@ -41,7 +41,7 @@ def derive_toll_zone(trips: DataFrame, zones: DataFrame, study: Study = STUDY) -
     """
     incidence = (
         trips.where(study.zone_window.contains("pickup_date"))
-        .groupBy(F.col("pu_zone_id").alias("zone_id"))
+        .groupBy(F.expr("pu_zone_id AS zone_id"))
         .agg(count_rows("pickups_2025"), share(F.count_if(is_charged()), F.count("*")).alias("fee_share"))
     )
     tolled = (F.col("pickups_2025") >= study.zone_min_pickups) & _nearly_all_charged(study)
@@ -101,5 +101,5 @@ def _nearly_all_charged(study: Study) -> Column:
 def _look_up_both_ends(trips: DataFrame, lookup: DataFrame) -> DataFrame:
     """Add ``at_pickup`` and ``at_dropoff`` from a lookup of (zone id, value); null for zones that it lacks."""
     for end, value in (("pu_zone_id", "at_pickup"), ("do_zone_id", "at_dropoff")):
-        trips = trips.join(lookup.toDF("_zone_id", value), F.col(end) == F.col("_zone_id"), "left").drop("_zone_id")
+        trips = trips.join(lookup.toDF("_zone_id", value), F.expr(f"{end} = _zone_id"), "left").drop("_zone_id")
     return trips

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # One build generates several hundred classes. With the default of 100 they are compiled over and over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python line behind every column expression takes about a third of the time to declare a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

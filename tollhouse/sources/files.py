@@ -10,10 +10,15 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A number of bytes here cuts a large backlog into batches that each commit, so that a stop loses only one of them.
+BATCH_SIZE_SETTING = "spark.tollhouse.maxBytesPerBatch"
+
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for files of any age. By default a stream skips those stamped a week before its newest."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    batch_size = spark.conf.get(BATCH_SIZE_SETTING, None)
+    return reader.option("maxBytesPerTrigger", batch_size) if batch_size else reader
 
 
 @dataclass(frozen=True)

@@ -9,15 +9,17 @@
     weather/fetch-*/                   a whole fetch, one document per line
     weather/*.parquet                  a bundle of documents, as ``source_file`` and ``doc_text``
 
-A row's lineage is the name of its file, unless the row brings a ``source_file`` of its own. The tables of
-an attached extract count as landed too, and are read where they lie.
+A delivery of trips is one Parquet file or a folder of part files. A row's lineage is the name of its delivery,
+unless the row brings a ``source_file`` of its own. The tables of an attached extract count as landed too, and
+are read where they lie.
 """
 
+from collections.abc import Collection
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from tollhouse.operators.frames import no_rows, union_all
@@ -65,18 +67,22 @@ class Landing:
                 raise SchemaConflict(f"landed {service.dataset} files disagree on the type of a column") from error
             raise
 
-    def trips(self, service: Service, schema: StructType | None = None) -> DataFrame:
-        """Every landed row of the service. A ``schema`` picks columns and saves reading the footers first."""
+    def trips(self, service: Service, schema: StructType | None = None, skip: Collection[str] = ()) -> DataFrame:
+        """Every landed row of the service. A ``schema`` picks columns and saves reading the footers first.
+
+        Deliveries named in ``skip`` are left out of the file listing, so they are never opened.
+        """
         schema = schema or self.trip_schema(service)
-        parts = _trip_parts(
-            self.spark.read.schema(schema), self._delivered(service), self._extracted(service.extract_table)
-        )
+        reader = self.spark.read.schema(schema)
+        wanted = ~_delivery_name(service).isin(list(skip))
+        delivered = [_with_lineage(reader.parquet(files).where(wanted), service) for files in self._delivered(service)]
+        parts = [*delivered, *map(reader.parquet, self._extracted(service.extract_table))]
         return union_all(parts) if parts else no_rows(self.spark, schema)
 
     def stream_trips(self, service: Service, schema: StructType | None = None) -> DataFrame:
         reader = stream_reader(self.spark).schema(schema or self.trip_schema(service))
-        delivered = [self.trips_folder.pattern(service.file_pattern)]
-        return union_all(_trip_parts(reader, delivered, self._extracted(service.extract_table, even_if_absent=True)))
+        delivered = _with_lineage(reader.parquet(self.trips_folder.pattern(service.file_pattern)), service)
+        return union_all([delivered, *map(reader.parquet, self._extracted(service.extract_table, even_if_absent=True))])
 
     def stream_weather(self) -> DataFrame:
         """``source_file`` and ``doc_text`` of every weather document."""
@@ -109,12 +115,15 @@ class Landing:
         return [self.extract.pattern(table)] if present else []
 
 
-def _trip_parts(
-    reader: DataFrameReader | DataStreamReader, delivered: list[str], extracted: list[str]
-) -> list[DataFrame]:
-    lineage = F.coalesce("source_file", "_metadata.file_name")
-    named_by_file = [reader.parquet(pattern).withColumn("source_file", lineage) for pattern in delivered]
-    return [*named_by_file, *map(reader.parquet, extracted)]
+def _delivery_name(service: Service) -> Column:
+    """The name of a row's file or, for a part file, of its folder."""
+    file = F.col("_metadata.file_name")
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(file.startswith(service.file_prefix), file).otherwise(folder)
+
+
+def _with_lineage(delivered: DataFrame, service: Service) -> DataFrame:
+    return delivered.withColumn("source_file", F.coalesce("source_file", _delivery_name(service)))
 
 
 def as_documents(texts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tollhouse.functions import month_of, percent, summed
 from tollhouse.lakehouse import Lakehouse
+from tollhouse.operators.frames import distinct_values
 from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
 from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, standardize_all
@@ -48,7 +49,7 @@ def update_latest_weather(lake: Lakehouse, documents: DataFrame) -> DataFrame:
     def upsert(batch: DataFrame, batch_id: int) -> None:
         arrived = latest_readings(observations(spread_over_cores(batch))).persist()
         try:
-            months = _months(arrived.withColumn("period", period))
+            months = distinct_values(arrived, period)
             stored = table.read().where(F.col("period").isin(months)).drop("period")
             merged = merge_readings(stored, arrived).withColumn("period", period)
             table.replace_slices(merged, "period", months, last_batch=batch_id)
@@ -116,12 +117,7 @@ def _unseen(keys: DataFrame, seen: Table) -> DataFrame:
     calendar = {"pickup_date": pickup_date, "period": month_of(pickup_date)}
     arrived = keys.distinct().alias("arrived")
     if seen.exists():
-        known = seen.read().where(F.col("period").isin(_months(keys.withColumns(calendar)))).alias("known")
+        known = seen.read().where(F.col("period").isin(distinct_values(keys, calendar["period"]))).alias("known")
         same_trip = [F.col(f"arrived.{column}").eqNullSafe(F.col(f"known.{column}")) for column in TRIP_KEY]
         arrived = arrived.join(known, same_trip, "left_anti")
     return arrived.withColumns(calendar)
-
-
-def _months(rows: DataFrame) -> list[str]:
-    """The distinct values of ``period``, of which there is at most one per calendar month."""
-    return [row.period for row in rows.select("period").distinct().collect()]
