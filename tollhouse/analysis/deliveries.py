@@ -1,10 +1,12 @@
-"""How rows arrive: repeated, contradicting each other, late or broken. All inputs have the common column names."""
+"""How rows arrive: repeated, contradicting each other, late, broken or not at all."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows, sum_if
 from tollhouse.plans.trips import TRIP_KEY
+from tollhouse.plans.weather import READING_KEY
+from tollhouse.study import DateRange
 
 # 2^16 registers keep a distinct count within about 0.4%, one standard error, in at most 64 KB.
 SKETCH_BITS = 16
@@ -12,6 +14,9 @@ SKETCH_BITS = 16
 # The amounts in which copies of one trip may differ.
 AMOUNTS = ["tips", "driver_pay", "cbd_congestion_fee"]
 
+# A day with less than this part of its weekday's usual trips is reported as a gap.
+GAP_SHARE = 0.5
+
 
 def duplicate_candidates(delivered: DataFrame) -> DataFrame:
     """One row: how many rows repeat a business key, or can't be told apart because their key has a null."""
@@ -86,3 +91,42 @@ def quarantine_breakdown(quarantined: DataFrame) -> DataFrame:
         F.count_distinct("source_file").alias("files"),
         F.sum("passenger_fare").alias("total_passenger_fare"),
     )
+
+
+def feed_gaps(trips: DataFrame, dates: DateRange, gap_share: float = GAP_SHARE) -> DataFrame:
+    """Each named platform's trips on every one of the dates, beside the median of the same weekday.
+
+    Row checks prove that a file was loaded whole, not that its sender included every day. A missing or thin
+    day shows here as ``is_gap``.
+    """
+    counts = (
+        trips.where(dates.contains("pickup_date") & F.isnotnull("platform"))
+        .groupBy("platform", "pickup_date")
+        .agg(count_rows("trips"))
+        .groupBy("platform")
+        # One entry per date.
+        .agg(F.map_from_entries(F.collect_list(F.struct("pickup_date", "trips"))).alias("trips_by_day"))
+    )
+    same_weekday = Window.partitionBy("platform", F.weekday("service_date"))
+    return (
+        counts.withColumn("service_date", F.explode(F.sequence(F.lit(dates.first), F.lit(dates.last))))
+        .select("platform", "service_date", F.zeroifnull(F.expr("trips_by_day[service_date]")).alias("trips"))
+        .withColumn("usual_trips", F.median("trips").over(same_weekday))
+        .withColumn("is_gap", F.col("trips") < F.col("usual_trips") * gap_share)
+    )
+
+
+def weather_revisions(observations: DataFrame) -> DataFrame:
+    """Per element, how many readings came more than once, changed their value, or were withdrawn in the end."""
+    readings = observations.groupBy(*READING_KEY).agg(
+        count_rows("versions"),
+        (F.max("value") - F.min("value")).alias("spread"),
+        F.max(F.struct("fetched_at", "value"))["value"].alias("latest"),
+    )
+    return readings.groupBy("datatype").agg(
+        count_rows("readings"),
+        F.count_if(F.col("versions") > 1).alias("repeated"),
+        F.count_if(F.col("spread") > 0).alias("revised"),
+        F.count_if(F.isnotnull("spread") & F.isnull("latest")).alias("withdrawn"),
+        F.max("spread").alias("largest_revision"),
+    )

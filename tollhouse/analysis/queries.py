@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollhouse.analysis import charts, deliveries, demand, fees, profiles, trips, waits
-from tollhouse.governance.queries import READERS, governed_table
+from tollhouse.governance.preview import READERS, governed_table
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
 from tollhouse.plans.gold import single_waits
@@ -39,6 +39,17 @@ def weekly_zone_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.weekly_zone_share(Views(spark, data_dir).segment_days, STUDY.comparison)
 
 
+def zone_demand_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where did demand go? Pickups per day before and after for each zone, inside the toll zone or not."""
+    views = Views(spark, data_dir)
+    return trips.change_by_zone(views.trips_within(STUDY.window), views.zones, views.crz_zones, STUDY.comparison)
+
+
+def speed_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did traffic get faster? Miles per hour before and after, by zone segment and hour of day."""
+    return trips.speed_by_hour(Views(spark, data_dir).segments, STUDY.comparison)
+
+
 def crz_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones that make up the derived toll zone."""
     return trips.toll_zone_list(Views(spark, data_dir).crz_zones)
@@ -163,6 +174,16 @@ def quarantine_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.quarantine_breakdown(TRIP_RULES.quarantine(Views(spark, data_dir).delivered))
 
 
+def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each platform's trips on every day of the study, with days far below the weekday's usual level marked."""
+    return deliveries.feed_gaps(Views(spark, data_dir).trips, STUDY.window)
+
+
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how far later fetches change the weather readings of earlier ones."""
+    return deliveries.weather_revisions(Views(spark, data_dir).observations)
+
+
 def zone_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup zone and day over all history."""
     return trips.per_zone_and_day(Views(spark, data_dir).trips)

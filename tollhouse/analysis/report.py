@@ -7,6 +7,7 @@ from tollhouse.governance.policies import Audience
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
 from tollhouse.plans.trips import standardize
+from tollhouse.plans.weather import stored_observations
 from tollhouse.sources.services import RIDE_HAIL, SERVICES
 
 
@@ -46,7 +47,7 @@ def data_profiles(lake: Lakehouse) -> dict[str, DataFrame]:
             f"{service.name}: outside the file's month": profiles.out_of_period(bronze, service),
             f"{service.name}: duplicates": deliveries.duplicate_candidates(standardize(bronze, service)),
         }
-    ride_hail = lake.read(RIDE_HAIL.bronze_table)
+    ride_hail, window = lake.read(RIDE_HAIL.bronze_table), lake.study.window
     quarantined = union_all(lake.read(service.quarantine_table) for service in SERVICES)
     return found | {
         "platform codes": profiles.platform_codes(ride_hail),
@@ -54,4 +55,6 @@ def data_profiles(lake: Lakehouse) -> dict[str, DataFrame]:
         "quarantine": deliveries.quarantine_breakdown(quarantined),
         "conflicting copies": deliveries.copy_conflicts(lake.clean_trips()),
         "late rows": deliveries.lateness(lake.clean_trips()),
+        "gaps in the feeds": deliveries.feed_gaps(lake.trips_within(window), window).where("is_gap"),
+        "weather revisions": deliveries.weather_revisions(stored_observations(lake.read("bronze_weather"))),
     }

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows
+from tollhouse.functions import change_in_mean, count_rows, sum_if
 from tollhouse.operators.joins import broadcast_if_small, salted_merge_join
 from tollhouse.operators.ranking import number_rows
 from tollhouse.plans.trips import TRIP_KEY
+from tollhouse.study import Comparison
 
 # The rest of the key, so that no two trips of a platform tie.
 PICKUP_ORDER = ["pickup_ts", "dropoff_ts", "pu_zone_id", "do_zone_id", "trip_miles", "passenger_fare", "service"]
@@ -47,6 +48,58 @@ def miles_by_platform(trips: DataFrame) -> DataFrame:
     return platforms.withColumn("month_miles", F.sum("total_miles").over(Window.partitionBy()))
 
 
+def change_by_zone(trips: DataFrame, zones: DataFrame, crz_zones: DataFrame, comparison: Comparison) -> DataFrame:
+    """Pickups per day in both windows for each listed zone, to map where demand went, such as just over the boundary.
+
+    Many zones have days without pickups, so every day of a window counts.
+    """
+    before, after = comparison.before, comparison.after
+    days_before, days_after = F.lit(len(before.days())), F.lit(len(after.days()))
+    pickups = trips.groupBy(F.col("pu_zone_id").alias("zone_id")).agg(
+        F.count_if(before.contains("pickup_date")).alias("before"),
+        F.count_if(after.contains("pickup_date")).alias("after"),
+    )
+    return (
+        pickups.where("before + after > 0")
+        .join(zones, "zone_id")
+        .join(crz_zones.select("zone_id", "in_crz"), "zone_id", "left")
+        .fillna(False, "in_crz")
+        .select(
+            "zone_id",
+            "zone",
+            "borough",
+            "in_crz",
+            (F.col("before") / days_before).alias("pickups_per_day_before"),
+            (F.col("after") / days_after).alias("pickups_per_day_after"),
+            change_in_mean("before", days_before, "after", days_after).alias("pct_change"),
+        )
+    )
+
+
+def speed_by_hour(segments: DataFrame, comparison: Comparison) -> DataFrame:
+    """Did traffic get faster? Miles per hour in both windows, by zone segment and hour of day.
+
+    Speed is total distance over total time, so short trips can't dominate it. Trips that never moved are left out.
+    """
+    windows = {"before": comparison.before, "after": comparison.after}
+    totals = [
+        sum_if(measure, dates.contains("pickup_date")).alias(f"{name}_{window}")
+        for window, dates in windows.items()
+        for name, measure in (("miles", "trip_miles"), ("seconds", "trip_time_s"))
+    ]
+    return (
+        segments.where("trip_miles > 0")
+        .groupBy("crz_segment", "pickup_hour")
+        .agg(*totals)
+        .select(
+            "crz_segment",
+            "pickup_hour",
+            *[F.expr(f"3600 * miles_{window} / seconds_{window} AS mph_{window}") for window in windows],
+            change_in_mean("miles_before", "seconds_before", "miles_after", "seconds_after").alias("pct_change"),
+        )
+    )
+
+
 def toll_zone_list(crz_zones: DataFrame) -> DataFrame:
     """The zones that make up the toll zone, by name, for a person to check against a map."""
     tolled = crz_zones.where("in_crz").drop("in_crz")

@@ -15,7 +15,7 @@ from tollhouse.analysis.report import answers, data_profiles
 from tollhouse.governance import entitlements, tags
 from tollhouse.governance.policies import session_user
 from tollhouse.governance.sql_access import open_gold
-from tollhouse.jobs import inventory, maintenance, tuning
+from tollhouse.jobs import inventory, layouts, maintenance, tuning
 from tollhouse.jobs.build import QualityGateFailed, run_build
 from tollhouse.jobs.dashboard import refresh_dashboard
 from tollhouse.jobs.dev_slice import ROWS_PER_FILE, land_slices
@@ -24,17 +24,27 @@ from tollhouse.jobs.release import SlaBreach, check_sla, expose_release_status,
 from tollhouse.jobs.setup import run_setup
 from tollhouse.jobs.weather_fetch import land_fetch
 from tollhouse.lakehouse import Lakehouse
+from tollhouse.models.report import estimates
 from tollhouse.operators.rules import RuleViolation
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
 from tollhouse.session import start_session
 from tollhouse.sources.extract import Extract
+from tollhouse.sources.files import UnreadablePath
 from tollhouse.sources.schemas import SchemaConflict
 from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import MissingTable
 from tollhouse.streaming.live import refresh_live_tables
 from tollhouse.study import STUDY, DateRange
 
-EXPECTED_FAILURES = (QualityGateFailed, SlaBreach, RuleViolation, SchemaConflict, MissingTable, tags.TagRefused)
+EXPECTED_FAILURES = (
+    QualityGateFailed,
+    SlaBreach,
+    RuleViolation,
+    SchemaConflict,
+    MissingTable,
+    UnreadablePath,
+    tags.TagRefused,
+)
 SHOWN_ROWS = 200
 
 
@@ -100,6 +110,11 @@ def profile(lake: Lakehouse, args: Namespace) -> None:
     _show_all(data_profiles(lake))
 
 
+def estimate(lake: Lakehouse, args: Namespace) -> None:
+    """Fit the models of the toll's effects to the stored trips. No reader's policies apply."""
+    _show_all(estimates(lake))
+
+
 def sql(lake: Lakehouse, args: Namespace) -> None:
     """Run a SQL statement on the gold tables, as one reader may see them."""
     open_gold(lake, args.reader or session_user(lake.spark))
@@ -139,6 +154,12 @@ def tune(lake: Lakehouse, args: Namespace) -> None:
         print(f"{timing.question}, {timing.choice}: {timing.seconds:.2f} s")
 
 
+def compare_layouts(lake: Lakehouse, args: Namespace) -> None:
+    """Store one month of trips partitioned and clustered, and show what a selective read costs under each."""
+    tables = layouts.store_both(lake, lake.trips_within(lake.study.focus_month))
+    _show(layouts.compare_costs(tables, layouts.pickups(args.zone, DateRange(args.start, args.end))))
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -214,6 +235,7 @@ def _add_read_commands(add_command: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--reader", help="default: the session's user")
 
     add_command(profile)
+    add_command(estimate)
 
     command = add_command(sql)
     command.add_argument("--reader", help="default: the session's user")
@@ -241,6 +263,11 @@ def _add_admin_commands(add_command: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--shuffle-partitions", nargs="+", default=tuning.SHUFFLE_PARTITIONS)
     command.add_argument("--split-sizes", nargs="+", default=tuning.SPLIT_SIZES)
 
+    command = add_command(compare_layouts)
+    command.add_argument("--zone", type=int, default=layouts.SAMPLE_ZONE)
+    command.add_argument("--start", type=date.fromisoformat, default=layouts.SAMPLE_WEEK.first)
+    command.add_argument("--end", type=date.fromisoformat, default=layouts.SAMPLE_WEEK.last)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return its exit code."""

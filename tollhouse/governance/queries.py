@@ -9,28 +9,13 @@ from pyspark.sql import functions as F
 from tollhouse.functions import count_rows, summed
 from tollhouse.governance import entitlements, tags
 from tollhouse.governance.policies import Audience, audit_access
+from tollhouse.governance.preview import READERS, governed_lakehouse, governed_table
 from tollhouse.governance.sql_access import define_access_functions
 from tollhouse.jobs.gold import publish_gold, roll_up
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
 from tollhouse.plans import gold
 from tollhouse.plans.views import Views
-from tollhouse.session import run_concurrently
-
-# One reader of each kind: full access, one platform without pay, two platforms with pay, and no access.
-READERS = ("owner@lake.example", "analyst@lake.example", "both@lake.example", "nobody@lake.example")
-
-
-def governed_lakehouse(spark: SparkSession, data_dir: str, *tables: str) -> Lakehouse:
-    """A temporary lakehouse with the named gold tables, the standard tags and a copy of the entitlements."""
-    lake = Lakehouse.temporary(spark, data_dir)
-    run_concurrently(
-        spark,
-        lambda: publish_gold(lake, Views(spark, data_dir).segments, tables),
-        lambda: lake.restore("entitlements"),
-    )
-    tags.apply_standard_tags(lake)
-    return lake
 
 
 def governed_platform_daily(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
@@ -38,11 +23,6 @@ def governed_platform_daily(spark: SparkSession, data_dir: str, readers: Sequenc
     return governed_table(spark, data_dir, "gold_platform_daily", readers)
 
 
-def governed_table(spark: SparkSession, data_dir: str, table: str, readers: Sequence[str]) -> DataFrame:
-    """One gold table, stored whole and then read under each reader's entitlements."""
-    return Audience(governed_lakehouse(spark, data_dir, table), readers).read(table)
-
-
 def tag_policy_daily_segment(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
     """Trips and driver pay per platform, from the rows and values that each reader may see."""
     seen = governed_table(spark, data_dir, "gold_daily_segment", readers)

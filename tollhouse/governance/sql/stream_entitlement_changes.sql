@@ -1,6 +1,7 @@
 -- Every row that ever exists, under the last update that follows its creation.
 WITH steps AS (
-    SELECT *, row_number() OVER history AS step, count(*) FILTER (change_kind IN ('ensure', 'insert')) OVER history AS adds
+    SELECT *, row_number() OVER history AS step,
+           count(*) FILTER (change_kind IN ('ensure', 'insert')) OVER history AS adds
     FROM entitlement_changes
     WHERE user_email IS NOT NULL
     WINDOW history AS (PARTITION BY user_email ORDER BY changed_at, change_id)

@@ -36,7 +36,8 @@ def refresh_dashboard(lake: Lakehouse, readers: Sequence[str]) -> DataFrame:
         [(reader, name, False) for reader in readers for name in data_sets],
         "reader string, data_set string, is_stored boolean",
     )
-    return union_all([every_pair, *stored]).groupBy("reader", "data_set").agg(F.count_if("is_stored").alias("row_count"))
+    row_count = F.count_if("is_stored").alias("row_count")
+    return union_all([every_pair, *stored]).groupBy("reader", "data_set").agg(row_count)
 
 
 def read_data_set(lake: Lakehouse, name: str, reader: str) -> DataFrame:

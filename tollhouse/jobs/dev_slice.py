@@ -31,7 +31,7 @@ def land_slices(target: Lakehouse, trips: DataFrame, service: Service, rows_per_
         destination = target.landing.trips_folder / folder.name.removeprefix("slice=")
         if not destination.exists():
             file.move_to(destination)
-        landed.append(destination.escaped)
+        landed.append(destination.path)
     return target.spark.read.schema(trips.schema).parquet(*landed) if landed else no_rows(target.spark, trips.schema)
 
 

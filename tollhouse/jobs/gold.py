@@ -12,7 +12,6 @@ from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans import gold
 from tollhouse.plans.zones import derive_toll_zone, segment_trips
 from tollhouse.session import map_concurrently
-from tollhouse.study import DateRange
 
 log = logging.getLogger(__name__)
 
@@ -51,16 +50,12 @@ def refresh_gold(lake: Lakehouse, names: Collection[str] = tuple(GOLD_TABLES)) -
 
     Returns the days that were rewritten in each.
     """
-    silver, zones, study = lake.table("silver_trips"), lake.read("dim_zone"), lake.study
-    trips = silver.read()
-
-    def months_of(dates: DateRange) -> DataFrame:
-        return trips.where(F.col("period").isin(dates.months()))
-
-    crz_zones = lake.publish("gold_crz_zones", derive_toll_zone(months_of(study.zone_window), zones, study))
+    zones, study = lake.read("dim_zone"), lake.study
+    clean_rows_by_day = lake.table("silver_trips").get_property("clean_rows_by_day", {})
+    crz_zones = lake.publish("gold_crz_zones", derive_toll_zone(lake.trips_within(study.zone_window), zones, study))
     (zone_fingerprint,) = crz_zones.where("in_crz").agg(F.bit_xor(F.xxhash64("zone_id"))).first()
-    state = SourceState(f"{study!r}, toll zone {zone_fingerprint}", silver.get_property("clean_rows_by_day", {}))
-    return publish_gold(lake, segment_trips(months_of(study.window), crz_zones, zones, study), names, state)
+    state = SourceState(f"{study!r}, toll zone {zone_fingerprint}", clean_rows_by_day)
+    return publish_gold(lake, segment_trips(lake.trips_within(study.window), crz_zones, zones, study), names, state)
 
 
 def publish_gold(

@@ -1,23 +1,16 @@
-"""Looking after a table's files: how many there are, what a read has to open, and compaction."""
+"""Looking after a table's files: how many there are, and compaction."""
 
 import math
-from collections.abc import Iterable, Mapping
-from datetime import date
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows, percent, sum_if, summed
+from tollhouse.functions import count_rows
 from tollhouse.sources.tables import Table
 
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
-# The least and the greatest value that a read asks for, per column.
-Bounds = Mapping[str, tuple[int, int] | tuple[date, date]]
-
 
 def file_summary(table: Table) -> DataFrame:
     """One row with ``table_files`` and ``table_bytes`` of the table's current data files."""
@@ -38,40 +31,3 @@ def compact(table: Table) -> bool:
     if fragmented:
         table.replace(table.read(), files=wanted_files)
     return fragmented
-
-
-def is_within(bounds: Bounds) -> Column:
-    return _all_of(F.col(name).between(low, high) for name, (low, high) in bounds.items())
-
-
-def read_cost(table: Table, bounds: Bounds) -> DataFrame:
-    """One row that says how many files, bytes and rows a read within the bounds cannot skip.
-
-    A file is skipped if its range of some column misses the bounds, which Spark learns from the folder
-    name or the Parquet footer. Skipping row groups inside a file can only lower these figures.
-    """
-    overlaps = _all_of((F.min(name) <= high) & (F.max(name) >= low) for name, (low, high) in bounds.items())
-    files = (
-        table.read(with_files=True)
-        .groupBy("file_path", "file_size")
-        .agg(
-            count_rows("file_rows"),
-            F.count_if(is_within(bounds)).alias("rows_matched"),
-            overlaps.eqNullSafe(True).alias("opened"),
-        )
-    )
-    opened = F.col("opened")
-    return files.agg(
-        count_rows("table_files"),
-        F.count_if(opened).alias("files_read"),
-        F.count_if(~opened).alias("files_skipped"),
-        F.sum("file_size").alias("table_bytes"),
-        sum_if("file_size", opened).alias("bytes_read"),
-        F.round(percent(sum_if("file_size", opened), F.sum("file_size")), 1).alias("pct_bytes_read"),
-        sum_if("file_rows", opened).alias("rows_read"),
-        *summed("rows_matched"),
-    ).fillna(0)
-
-
-def _all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)

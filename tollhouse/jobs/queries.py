@@ -6,18 +6,18 @@ Every function returns a report on what the job left in storage.
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows, summed
-from tollhouse.governance.queries import READERS
+from tollhouse.governance.preview import READERS
 from tollhouse.governance.tags import apply_standard_tags
-from tollhouse.jobs import build, inventory, maintenance
+from tollhouse.jobs import build, inventory, layouts, maintenance
 from tollhouse.jobs.dashboard import refresh_dashboard
 from tollhouse.jobs.dev_slice import ROWS_PER_FILE, land_slices
 from tollhouse.jobs.gold import publish_gold
 from tollhouse.jobs.refresh import refresh_lakehouse
-from tollhouse.jobs.release import STATUS_VIEW, refresh_release_status
+from tollhouse.jobs.release import STATUS_VIEW, expose_release_status, refresh_release_status
 from tollhouse.jobs.setup import create_operations_tables, run_setup
 from tollhouse.jobs.silver import load_trips, refresh_weather
 from tollhouse.jobs.weather_fetch import describe_fetch, land_fetch
@@ -43,9 +43,6 @@ HEALTH_CHECK_TIME = time(23, 30)
 
 FALLBACK_FETCHED_AT = datetime(2025, 4, 1, tzinfo=UTC)
 
-# A typical selective read: one zone for one week.
-ONE_ZONE_ONE_WEEK = {"pickup_date": (date(2025, 1, 13), date(2025, 1, 19)), "pu_zone_id": (132, 132)}
-
 
 def build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One build. Returns its row checks, with its gate and the number of releases afterwards."""
@@ -105,7 +102,7 @@ def setup_job(spark: SparkSession, data_dir: str, user: str = "deployer@lake.exa
     run_setup(lake, user)
     run_setup(lake, user)
     objects = {name: lake.read(name) for name in [*OPERATIONS, "ref_taxi_zone"]}
-    sizes = inventory.table_sizes(lake, objects | {STATUS_VIEW: spark.table(STATUS_VIEW)})
+    sizes = inventory.table_sizes(lake, objects | {STATUS_VIEW: expose_release_status(lake)})
     return sizes.select(F.col("table_name").alias("object_name"), "row_count")
 
 
@@ -217,21 +214,12 @@ def layout_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def selective_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One zone's trips of one week, answered from each stored layout."""
-    return union_all(
-        table.read()
-        .where(maintenance.is_within(ONE_ZONE_ONE_WEEK))
-        .agg(F.lit(layout).alias("layout"), count_rows("trips"), F.avg("trip_miles").alias("avg_miles"))
-        for layout, table in _both_layouts(spark, data_dir).items()
-    )
+    return layouts.answer_from_each(_month_in_both_layouts(spark, data_dir), layouts.pickups())
 
 
 def layout_read_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """What reading one zone for one week costs under each layout. The one with fewer bytes is ``chosen``."""
-    costs = union_all(
-        maintenance.read_cost(table, ONE_ZONE_ONE_WEEK).select(F.lit(layout).alias("layout"), "*")
-        for layout, table in _both_layouts(spark, data_dir).items()
-    )
-    return costs.withColumn("chosen", F.row_number().over(Window.orderBy("bytes_read", "files_read", "layout")) == 1)
+    return layouts.compare_costs(_month_in_both_layouts(spark, data_dir), layouts.pickups())
 
 
 def _lakehouse_with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
@@ -250,10 +238,5 @@ def _trips_and_miles() -> list[Column]:
     return [count_rows("trips"), F.sum("trip_miles").alias("total_miles")]
 
 
-def _both_layouts(spark: SparkSession, data_dir: str) -> dict[str, Table]:
-    """The same trips in the same number of files, so that the tables differ in nothing but their layout."""
-    lake = Lakehouse.temporary(spark)
-    partitioned, clustered = lake.table("trips_partitioned"), lake.table("trips_clustered")
-    partitioned.replace(Views(spark, data_dir).trips_within(STUDY.focus_month))
-    clustered.replace(partitioned.read(), files=maintenance.file_summary(partitioned).first().table_files)
-    return {"partitioned": partitioned, "clustered": clustered}
+def _month_in_both_layouts(spark: SparkSession, data_dir: str) -> dict[str, Table]:
+    return layouts.store_both(Lakehouse.temporary(spark), Views(spark, data_dir).trips_within(STUDY.focus_month))

@@ -27,7 +27,7 @@ def land_fetch(lake: Lakehouse, records: DataFrame, dates: DateRange, fetched_at
 
 def describe_fetch(folder: Location) -> DataFrame:
     """Read a landed fetch back: each document's header, and the number and range of its values."""
-    return typed_documents(as_documents(folder.spark.read.text(folder.escaped))).select(
+    return typed_documents(as_documents(folder.spark.read.text(folder.path))).select(
         "doc.station",
         F.col("doc.start").alias("start_date"),
         F.col("doc.end").alias("end_date"),

@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollhouse.operators.frames import union_all
 from tollhouse.operators.layout import Layout
@@ -14,7 +15,7 @@ from tollhouse.sources.landing import Landing
 from tollhouse.sources.scratch import scratch_folder
 from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import StreamTable, Table
-from tollhouse.study import STUDY, Study
+from tollhouse.study import STUDY, DateRange, Study
 
 # The tables that Spark's file sink fills: the schema of each while it is empty, and its partition columns.
 STREAM_TABLES = {
@@ -97,6 +98,10 @@ class Lakehouse:
         """The valid trips of both services, before de-duplication."""
         return union_all(self.read(service.clean_table) for service in SERVICES)
 
+    def trips_within(self, dates: DateRange) -> DataFrame:
+        """The de-duplicated trips picked up on these dates. Only the folders of their months are read."""
+        return self.read("silver_trips").where(F.col("period").isin(dates.months()) & dates.contains("pickup_date"))
+
     def restore(self, *names: str) -> None:
         """Start operations tables from their copies in the extract. Tables that exist are left alone."""
         missing = [name for name in names if not self.exists(name)]

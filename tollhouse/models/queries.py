@@ -1,20 +1,13 @@
 """The models, each fitted to the extract in ``data_dir``."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tollhouse.models import demand, pay, zones
-from tollhouse.models.waits import WaitModel, with_factors
+from tollhouse.models import demand, pay, waits, zones
 from tollhouse.plans.gold import with_weather
-from tollhouse.plans.trips import TRIP_KEY, has_valid_wait, is_ride_hail
 from tollhouse.plans.views import Views
 from tollhouse.sources.scratch import materialize
 from tollhouse.study import STUDY
 
-FIRST_SCORED_DAY = date(2025, 2, 1)
-
 
 def demand_gap_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand gap with a 95% interval from resampling days."""
@@ -38,14 +31,10 @@ def driver_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return pay.pay_under_toll(Views(spark, data_dir).segments)
 
 
-def wait_time_model(spark: SparkSession, data_dir: str, first_scored_day: date = FIRST_SCORED_DAY) -> DataFrame:
-    """The study's last ride-hail trips, each with the wait predicted by a model of the earlier ones."""
+def wait_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last month's ride-hail trips, each with the wait predicted by a model of the earlier ones."""
     views = Views(spark, data_dir)
-    waited = views.trips_within(STUDY.window).where(is_ride_hail() & has_valid_wait())
-    trips = with_factors(waited, views.zones, materialize(views.station_weather))
-    scored = F.col("pickup_date") >= first_scored_day
-    model = WaitModel.fit(trips.where(~scored))
-    return model.predict(trips.where(scored)).select(*TRIP_KEY, "wait_min", "predicted_wait_min")
+    return waits.score_last_month(views.trips, views.zones, materialize(views.station_weather))
 
 
 def zone_inside_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tollhouse.functions import count_rows
 from tollhouse.operators.joins import broadcast_if_small
 from tollhouse.plans.gold import with_weather
+from tollhouse.plans.trips import TRIP_KEY, has_valid_wait, is_ride_hail
 from tollhouse.sources.scratch import materialize
 from tollhouse.study import STUDY, Study
 
@@ -70,6 +71,15 @@ class WaitModel:
         return self.regression.transform(trips).select(*trips.columns, minutes.alias("predicted_wait_min"))
 
 
+def score_last_month(trips: DataFrame, zones: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
+    """The ride-hail trips of the study's last month, each with the wait that a model of the earlier months predicts."""
+    waited = trips.where(study.window.contains("pickup_date") & is_ride_hail() & has_valid_wait())
+    known = with_factors(waited, zones, weather, study)
+    held_out = F.col("pickup_date") >= study.window.last.replace(day=1)
+    model = WaitModel.fit(known.where(~held_out))
+    return model.predict(known.where(held_out)).select(*TRIP_KEY, "wait_min", "predicted_wait_min")
+
+
 def with_factors(trips: DataFrame, zones: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add what the model may know about each trip of the study period, as text that is never null."""
     boroughs = broadcast_if_small(zones.select("zone_id", "borough"))

@@ -29,7 +29,9 @@ def inside_shares(trips: DataFrame, zones: DataFrame, max_zones_in_one_task: int
     Each iteration splits the charges between the two ends by their current shares. The iterations run on
     counts per route: in one task for a city's list of zones, as joins for a longer one.
     """
-    routes = trips.groupBy("pu_zone_id", "do_zone_id").agg(count_rows("trips"), F.count_if(is_charged()).alias("charged"))
+    routes = trips.groupBy("pu_zone_id", "do_zone_id").agg(
+        count_rows("trips"), F.count_if(is_charged()).alias("charged")
+    )
     for end in ("pu_zone_id", "do_zone_id"):
         routes = routes.join(zones.select(F.col("zone_id").alias(end)), end)
     both_ways = F.stack(F.lit(2), "pu_zone_id", "do_zone_id", "do_zone_id", "pu_zone_id").alias("zone_id", "other_id")

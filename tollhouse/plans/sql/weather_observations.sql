@@ -6,5 +6,7 @@ SELECT source_file, fetched_at,
        if(json_type(item, 'value') IN ('DOUBLE', 'BIGINT', 'UBIGINT'), item ->> 'value', NULL)::DOUBLE AS value
 FROM (
     SELECT source_file, fetched_at, unnest(items) AS item
-    FROM (SELECT source_file, doc ->> 'fetched_at' AS fetched_at, doc -> '$.results[*]' AS items FROM readable_documents)
+    FROM (
+        SELECT source_file, doc ->> 'fetched_at' AS fetched_at, doc -> '$.results[*]' AS items FROM readable_documents
+    )
 )

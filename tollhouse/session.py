@@ -32,14 +32,17 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change SQL settings of the session for the length of a ``with`` block."""
-    previous = {name: spark.conf.get(name) for name in settings}
+    previous = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in previous.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -28,7 +28,7 @@ class Extract:
         return self.folder.pattern(f"{{{table}.parquet}}")
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).escaped)
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self.location(table).path)
 
     def stream(self, table: str) -> DataFrame:
         return stream_reader(self.spark).schema(SCHEMAS[table]).parquet(self.pattern(table))

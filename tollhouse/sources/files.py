@@ -1,6 +1,5 @@
 """Paths on any file system that Spark can reach. Nothing here overwrites or deletes."""
 
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -13,6 +12,13 @@ from pyspark.sql.streaming import DataStreamReader
 # A number of bytes here cuts a large backlog into batches that each commit, so that a stop loses only one of them.
 BATCH_SIZE_SETTING = "spark.tollhouse.maxBytesPerBatch"
 
+# Spark's readers take a path with one of these for a pattern. In a stream, one such file repeats its whole batch.
+PATTERN_CHARACTERS = "*?[]{}\\"
+
+
+class UnreadablePath(ValueError):
+    """A path holds a character that Spark would take for part of a pattern."""
+
 
 def stream_reader(spark: SparkSession) -> DataStreamReader:
     """A reader for files of any age. By default a stream skips those stamped a week before its newest."""
@@ -28,6 +34,10 @@ class Location:
     spark: SparkSession = field(repr=False, compare=False)
     path: str
 
+    def __post_init__(self) -> None:
+        if set(self.path) & set(PATTERN_CHARACTERS):
+            raise UnreadablePath(f"rename {self.path}: Spark misreads paths that hold any of {PATTERN_CHARACTERS}")
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -39,14 +49,14 @@ class Location:
     def parent(self) -> "Location":
         return Location(self.spark, self.path.rpartition("/")[0])
 
-    @property
-    def escaped(self) -> str:
-        """The path for Spark's readers, which would take brackets or stars in it for a pattern."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
-
     def pattern(self, names: str) -> str:
         """A glob for the entries of this folder whose names match."""
-        return f"{self.escaped.rstrip('/')}/{names}"
+        return f"{self.path.rstrip('/')}/{names}"
+
+    def check_entry_names(self) -> None:
+        """Raise ``UnreadablePath`` if Spark would misread the name of an entry of this folder."""
+        escaped = "".join(f"\\{character}" for character in PATTERN_CHARACTERS)
+        self.glob(f"*[{escaped}]*")
 
     def exists(self) -> bool:
         return self.file_system.exists(self.hadoop_path)
@@ -67,9 +77,6 @@ class Location:
         found = self._matches(names)
         return self / found[len(found) - 1].getPath().getName() if found else None
 
-    def _matches(self, names: str) -> Sequence[JavaObject]:
-        return self.file_system.globStatus(Location(self.spark, self.pattern(names)).hadoop_path) or []
-
     def read_text(self) -> str:
         stream = self.file_system.open(self.hadoop_path)
         try:
@@ -95,8 +102,14 @@ class Location:
 
     @cached_property
     def hadoop_path(self) -> JavaObject:
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._as_hadoop_path(self.path)
 
     @cached_property
     def file_system(self) -> JavaObject:
         return self.hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _matches(self, names: str) -> Sequence[JavaObject]:
+        return self.file_system.globStatus(self._as_hadoop_path(self.pattern(names))) or []
+
+    def _as_hadoop_path(self, text: str) -> JavaObject:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(text)

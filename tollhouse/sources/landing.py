@@ -80,12 +80,14 @@ class Landing:
         return union_all(parts) if parts else no_rows(self.spark, schema)
 
     def stream_trips(self, service: Service, schema: StructType | None = None) -> DataFrame:
+        self.trips_folder.check_entry_names()
         reader = stream_reader(self.spark).schema(schema or self.trip_schema(service))
         delivered = _with_lineage(reader.parquet(self.trips_folder.pattern(service.file_pattern)), service)
         return union_all([delivered, *map(reader.parquet, self._extracted(service.extract_table, even_if_absent=True))])
 
     def stream_weather(self) -> DataFrame:
         """``source_file`` and ``doc_text`` of every weather document."""
+        self.weather_folder.check_entry_names()
         texts = [
             stream_reader(self.spark).text(self.weather_folder.pattern("*.json"), wholetext=True),
             stream_reader(self.spark).text(self.weather_folder.pattern("fetch-*")),
@@ -102,7 +104,7 @@ class Landing:
         """The file's rows under its own header. Only the id is typed, so names survive unchanged."""
         if not file.name.endswith(".csv"):
             return self.extract.read("zone_lookup").toDF(*StructType.fromDDL(ZONE_FILE).names)
-        rows = self.spark.read.options(**CSV_DIALECT).csv(file.escaped, mode="FAILFAST")
+        rows = self.spark.read.options(**CSV_DIALECT).csv(file.path, mode="FAILFAST")
         return rows.withColumn("LocationID", F.col("LocationID").cast("bigint"))
 
     def _delivered(self, service: Service) -> list[str]:

@@ -25,7 +25,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from shared storage, where they outlive any executor."""
     table = scratch_folder(rows.sparkSession) / "rows"
     rows.write.parquet(table.path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(table.escaped)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table.path)
 
 
 def _shared_root(spark: SparkSession) -> str:

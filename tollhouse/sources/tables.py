@@ -175,7 +175,7 @@ class Table:
 
     def _scan(self, schema: StructType, writes: Sequence[Write]) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*[self._folder(write).escaped for write in writes])
+        return reader.parquet(*[self._folder(write).path for write in writes])
 
     def _write(self, rows: DataFrame, files: int | None = None) -> Write:
         write = Write(f"w{uuid.uuid4().hex}")
@@ -205,11 +205,11 @@ class StreamTable:
         if not self.exists():
             return no_rows(self.spark, self.initial_schema)
         schema = self.recorded_schema()
-        return self.spark.read.schema(schema).parquet(self._data.escaped).to(schema)
+        return self.spark.read.schema(schema).parquet(self._data.path).to(schema)
 
     def read_stream(self) -> DataFrame:
         """The committed rows as a stream, for the next table downstream."""
-        return stream_reader(self.spark).schema(self.recorded_schema()).parquet(self._data.escaped)
+        return stream_reader(self.spark).schema(self.recorded_schema()).parquet(self._data.path)
 
     def load(self, stream: DataFrame) -> None:
         """Append whatever the stream holds beyond the stored progress, then stop. New columns are recorded first."""
