@@ -1,6 +1,9 @@
-"""Comparing a Spark result with the same statement in DuckDB."""
+"""Comparing a Spark result with expected rows, or with the same statement in DuckDB."""
 
+import io
 import math
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -8,9 +11,31 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tollhouse.session import using_settings
 from tollhouse.sql_library import SqlLibrary
 
 SQL = SqlLibrary()
+WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
+
+
+def rows_of(result: DataFrame, *columns: str) -> list:
+    """The result's rows as sorted tuples with nulls last, or as plain values if there is one column."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    rows = zip(*[column.to_pylist() for column in table.columns], strict=True)
+    ordered = sorted(rows, key=nulls_last)
+    return [row[0] for row in ordered] if table.num_columns == 1 else ordered
+
+
+def nulls_last(row: Iterable) -> list[tuple]:
+    """A sort key for rows that may hold nulls."""
+    return [(value is None, value) for value in row]
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan that Spark starts the result's job with, one operator per line."""
+    with redirect_stdout(io.StringIO()) as text, using_settings(result.sparkSession, WHOLE_PLAN_TEXT):
+        result.explain()
+    return text.getvalue()
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -50,7 +75,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Exact columns order the rows first, so that summation error can't reorder them."""
     order = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.schema[place].type))
     rows = zip(*[map(_plain, column.to_pylist()) for column in table.columns], strict=True)
-    return sorted(rows, key=lambda row: [(row[place] is None, row[place]) for place in order])
+    return sorted(rows, key=lambda row: nulls_last(row[place] for place in order))
 
 
 def _plain(value: object) -> object:
