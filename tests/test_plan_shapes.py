@@ -57,6 +57,17 @@ def test_trips_are_not_shuffled_by_zone_to_find_their_segment(spark, awkward):
     assert len(re.findall(r"BroadcastHashJoin \[(?:pu|do)_zone_id", plan)) == 2
 
 
+def test_the_toll_zone_and_the_daily_totals_share_one_scan_of_the_trips(spark, awkward):
+    totals = Views(spark, awkward).daily_totals
+    totals.collect()
+    as_executed, _ = physical_plan(totals).split("== Initial Plan ==")
+    assert as_executed.count("FileScan parquet [hvfhs_license_num") == 1
+
+
+def test_no_filter_parses_the_weather_documents_again(spark, awkward):
+    assert not re.findall(r"Filter.*from_json", physical_plan(plans.weather_observations(spark, awkward)))
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -9,7 +9,7 @@ from tollhouse.analysis import charts, deliveries, demand, fees, profiles, trips
 from tollhouse.governance.preview import READERS, governed_table
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
-from tollhouse.plans.gold import single_waits
+from tollhouse.plans.gold import fee_summary, single_waits
 from tollhouse.plans.trips import TRIP_RULES, has_valid_wait, standardize
 from tollhouse.plans.views import Views
 from tollhouse.session import map_concurrently
@@ -47,7 +47,7 @@ def zone_demand_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def speed_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """Did traffic get faster? Miles per hour before and after, by zone segment and hour of day."""
-    return trips.speed_by_hour(Views(spark, data_dir).segments, STUDY.comparison)
+    return trips.speed_by_hour(Views(spark, data_dir).partial_segments, STUDY.comparison)
 
 
 def crz_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +57,12 @@ def crz_zone_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fee_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who pays the toll? The share of ride-hail trips charged and the mean fee, per platform."""
-    return fees.incidence(Views(spark, data_dir).fee_summary)
+    return fees.incidence(fee_summary(Views(spark, data_dir).ride_hail_totals))
 
 
 def driver_share_by_era(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened to driver pay? Fare, pay and driver share before and under the toll."""
-    return fees.driver_share_by_era(Views(spark, data_dir).fee_summary)
+    return fees.driver_share_by_era(fee_summary(Views(spark, data_dir).ride_hail_totals))
 
 
 def wait_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def negative_waits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wait_quantile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly and monthly wait percentiles, merged from stored daily summaries."""
-    histograms = waits.daily_histograms(Views(spark, data_dir).segments)
+    histograms = waits.daily_histograms(Views(spark, data_dir).partial_segments)
     return waits.by_week_and_month(Lakehouse.temporary(spark).publish("summary_daily_waits", histograms))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollhouse.governance.policies import Audience
 from tollhouse.governance.tags import apply_standard_tags
-from tollhouse.jobs.gold import publish_gold
+from tollhouse.jobs.gold import GOLD_TABLES, publish_gold
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans.views import Views
 from tollhouse.session import run_concurrently
@@ -17,12 +17,10 @@ READERS = ("owner@lake.example", "analyst@lake.example", "both@lake.example", "n
 
 def governed_lakehouse(spark: SparkSession, data_dir: str, *tables: str) -> Lakehouse:
     """A temporary lakehouse with the named gold tables, the standard tags and a copy of the entitlements."""
-    lake = Lakehouse.temporary(spark, data_dir)
-    run_concurrently(
-        spark,
-        lambda: publish_gold(lake, Views(spark, data_dir).segments, tables),
-        lambda: lake.restore("entitlements"),
-    )
+    lake, views = Lakehouse.temporary(spark, data_dir), Views(spark, data_dir)
+    only_ride_hail = all(GOLD_TABLES[table] == "summary_waits" for table in tables)
+    segments = views.partial_segments if only_ride_hail else views.segments
+    run_concurrently(spark, lambda: publish_gold(lake, segments, tables), lambda: lake.restore("entitlements"))
     apply_standard_tags(lake)
     return lake
 

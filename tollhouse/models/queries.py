@@ -28,7 +28,7 @@ def weather_effect_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pay under the toll against what equal trips earned before it."""
-    return pay.pay_under_toll(Views(spark, data_dir).segments)
+    return pay.pay_under_toll(Views(spark, data_dir).partial_segments)
 
 
 def wait_time_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -135,8 +135,12 @@ def wait_era(histogram: DataFrame) -> DataFrame:
     all_hours = ["fee_era", *PLATFORM_SEGMENT, "wait_min"]
     by_hour = [*all_hours, "pickup_hour"]
     hour_scope = F.when(F.grouping("pickup_hour") == 0, "by_hour").otherwise("all_hours")
-    merged = histogram.groupingSets([by_hour, all_hours], *by_hour).agg(
-        *summed("trips"), hour_scope.alias("hour_scope")
+    # Grouping sets double their input, so it is shrunk to the hourly grain first.
+    merged = (
+        histogram.groupBy(*by_hour)
+        .agg(*summed("trips"))
+        .groupingSets([by_hour, all_hours], *by_hour)
+        .agg(*summed("trips"), hour_scope.alias("hour_scope"))
     )
     return wait_percentiles(merged, ["fee_era", "hour_scope", "pickup_hour", *PLATFORM_SEGMENT])
 

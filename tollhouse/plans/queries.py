@@ -60,7 +60,7 @@ def crz_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_platform_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily ride-hail trips, fares, waits and driver pay by platform and zone segment."""
-    return _stored("gold_platform_daily", gold.platform_daily(Views(spark, data_dir).daily_totals))
+    return _stored("gold_platform_daily", gold.platform_daily(Views(spark, data_dir).ride_hail_totals))
 
 
 def gold_daily_segment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +70,12 @@ def gold_daily_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_fee_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toll incidence, fares and driver share by month, era, platform and zone segment."""
-    return _stored("gold_fee_summary", Views(spark, data_dir).fee_summary)
+    return _stored("gold_fee_summary", gold.fee_summary(Views(spark, data_dir).daily_totals))
 
 
 def gold_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 90th percentile ride-hail wait per day, hour, platform and zone segment."""
-    return _stored("gold_wait_times", gold.wait_times(gold.wait_histogram(Views(spark, data_dir).segments)))
+    return _stored("gold_wait_times", gold.wait_times(gold.wait_histogram(Views(spark, data_dir).partial_segments)))
 
 
 def gold_wait_era(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans import gold, weather
-from tollhouse.plans.trips import TRIP_RULES, deduplicate, standardize_all, with_derived_columns
+from tollhouse.plans.trips import TRIP_RULES, deduplicate, is_ride_hail, standardize_all, with_derived_columns
 from tollhouse.plans.zones import derive_toll_zone, segment_trips
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.scratch import materialize
@@ -64,38 +64,46 @@ class Views:
 
     @cached_property
     def crz_zones(self) -> DataFrame:
-        return derive_toll_zone(self.trips, self.zones, self.study)
+        return derive_toll_zone(self.trips_within(self.study.zone_window), self.zones, self.study)
 
     @cached_property
     def segments(self) -> DataFrame:
-        return segment_trips(self.trips, self.crz_zones, self.zones, self.study)
+        """The study's trips with their zone segment. One scan and one shuffle serve both them and the toll zone."""
+        return self._with_own_toll_zone(self.trips_within(self.study.window))
 
     def stored_segments(self) -> DataFrame:
-        """What gold needs of ``segments``, de-duplicated once, for callers that make several passes."""
-        trips = materialize(self.trips_within(self.study.window).select(*GOLD_INPUT_COLUMNS))
-        return segment_trips(trips, derive_toll_zone(trips, self.zones, self.study), self.zones, self.study)
+        """What gold needs of ``segments``, de-duplicated once, for callers that run several jobs on them."""
+        return self._with_own_toll_zone(materialize(self.trips_within(self.study.window).select(*GOLD_INPUT_COLUMNS)))
+
+    @cached_property
+    def partial_segments(self) -> DataFrame:
+        """The same rows as ``segments``, for readers that filter them or use only their keys.
+
+        Such a reader's shuffle holds too little for the toll zone, which gets a pass over its own dates instead.
+        """
+        return segment_trips(self.trips, self.crz_zones, self.zones, self.study)
 
     @cached_property
     def daily_totals(self) -> DataFrame:
         return gold.daily_totals(self.segments, self.study)
 
+    @cached_property
+    def ride_hail_totals(self) -> DataFrame:
+        return gold.daily_totals(self.partial_segments.where(is_ride_hail()), self.study)
+
     @cached_property
     def segment_days(self) -> DataFrame:
         """Trips per day, service and zone segment."""
-        return gold.daily_trips(self.segments, self.study, by=["crz_segment"])
+        return gold.daily_trips(self.partial_segments, self.study, by=["crz_segment"])
 
     @cached_property
     def service_days(self) -> DataFrame:
         """Trips per day and service, in which the toll zone plays no part."""
         return gold.daily_trips(self.trips_within(self.study.window), self.study)
 
-    @cached_property
-    def fee_summary(self) -> DataFrame:
-        return gold.fee_summary(self.daily_totals)
-
     @cached_property
     def wait_era(self) -> DataFrame:
-        return gold.wait_era(gold.single_waits(self.segments))
+        return gold.wait_era(gold.single_waits(self.partial_segments))
 
     @cached_property
     def observations(self) -> DataFrame:
@@ -111,3 +119,6 @@ class Views:
     @cached_property
     def weather_demand(self) -> DataFrame:
         return gold.weather_demand(self.service_days, self.station_weather, self.study)
+
+    def _with_own_toll_zone(self, trips: DataFrame) -> DataFrame:
+        return segment_trips(trips, derive_toll_zone(trips, self.zones, self.study), self.zones, self.study)

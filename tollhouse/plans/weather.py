@@ -117,7 +117,11 @@ def _typed_one_by_one(elements: Column) -> Column:
 
 
 def _one_row_per_result(documents: DataFrame, fetched_at: Column, results: Column) -> DataFrame:
-    return documents.select("source_file", fetched_at.alias("fetched_at"), F.explode(results).alias("result")).select(
+    # For a plain explode, Spark adds a filter on the size of the array, which parses every document once more.
+    unfolded = documents.select(
+        "source_file", fetched_at.alias("fetched_at"), F.posexplode_outer(results).alias("position", "result")
+    )
+    return unfolded.where(F.isnotnull("position")).select(
         "source_file",
         "fetched_at",
         strict_date(F.substring("result.date", 1, len("yyyy-MM-dd"))).alias("obs_date"),

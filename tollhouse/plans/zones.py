@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows, share, sum_if
+from tollhouse.functions import count_rows, max_if, share, sum_if
 from tollhouse.operators.joins import broadcast_if_small
 from tollhouse.operators.ranking import first_rows
 from tollhouse.plans.trips import is_charged
@@ -38,11 +38,16 @@ def derive_toll_zone(trips: DataFrame, zones: DataFrame, study: Study = STUDY) -
 
     The tolled area has no published list of zones, but every trip that starts in it pays the fee. Trips are
     counted before the zones are joined, so the join sees one row per zone.
+
+    Trips outside the zone window are ignored rather than filtered out. No condition can then be pushed into
+    ``trips``, and a query that reads them for something else as well computes them only once.
     """
-    incidence = (
-        trips.where(study.zone_window.contains("pickup_date"))
-        .groupBy(F.expr("pu_zone_id AS zone_id"))
-        .agg(count_rows("pickups_2025"), share(F.count_if(is_charged()), F.count("*")).alias("fee_share"))
+    in_window = study.zone_window.contains("pickup_date")
+    pickups = F.count_if(in_window)
+    incidence = trips.groupBy("pu_zone_id").agg(
+        max_if("pu_zone_id", in_window).alias("zone_id"),
+        pickups.alias("pickups_2025"),
+        share(F.count_if(in_window & is_charged()), pickups).alias("fee_share"),
     )
     tolled = (F.col("pickups_2025") >= study.zone_min_pickups) & _nearly_all_charged(study)
     return incidence.join(zones, "zone_id").select(

@@ -66,5 +66,9 @@ class Study:
     weather_station: str = "USW00094728"
     wet_day_mm: float = 5.0
 
+    def __post_init__(self) -> None:
+        if not self.window.first <= self.zone_window.first <= self.zone_window.last <= self.window.last:
+            raise ValueError("the zone window must lie within the study's window")
+
 
 STUDY = Study()
