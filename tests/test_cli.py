@@ -90,6 +90,12 @@ def test_a_build_before_setup_says_what_is_missing(lake, capsys):
     assert "file_manifest" in capsys.readouterr().err
 
 
+def test_setup_can_take_over_the_history_of_an_extract(lake, awkward):
+    assert run(lake, "setup", "--restore", "release_log") == 1
+    assert run(lake, "--extract", awkward, "setup", "--restore", "release_log") == 0
+    assert (lake.read("release_log").count(), lake.read("file_manifest").count()) == (4, 0)
+
+
 def test_sql_sees_gold_as_the_reader_may(built, capsys):
     statement = "SELECT concat_ws('/', 'seen', sum(trips), sum(total_driver_pay), 'end') FROM gold_daily_segment"
     for reader, seen in ((OWNER, "seen/451/6750.0/end"), (ANALYST, "seen/10/end"), ("stranger", "seen/end")):
@@ -128,6 +134,7 @@ def test_weather_and_entitlement_changes_come_from_a_source_folder(lake, awkward
         (["live"], "yellow_tripdata_2025-01.parquet"),
         (["release"], '["2024-12", "2025-01"]'),
         (["tag", "gold_crz_zones", "zone", "sensitivity", "location"], "location"),
+        (["audit"], ANALYST),
         (["compact", "entitlements"], "_write="),
         (["tune", "--shuffle-partitions", "2", "--split-sizes", "1MB"], "sort-merge"),
         (["compare-layouts", "--zone", "161"], "clustered"),

@@ -36,7 +36,8 @@ def test_late_rows_rewrite_only_their_months_and_days(spark, lake, tmp_path):
 
     assert refresh_silver(lake, FIRST + LATE) == ["2009-01", "2024-12"]
     assert refresh_gold(lake)[DAILY] == ["2024-12-10", "2024-12-11"]
-    for name in ("silver_trips", *GOLD_TABLES):
+    assert lake.table("gold_crz_zones").version().number == 1
+    for name in ("silver_trips", "gold_crz_zones", *GOLD_TABLES):
         assert_same_table(lake.read(name), from_scratch.read(name))
 
     assert refresh_silver(lake, FIRST + LATE) == []
@@ -53,6 +54,15 @@ def test_a_change_of_the_toll_zone_restates_days_without_new_trips(lake):
     assert set(rows_of(lake.read(DAILY), "crz_segment")) == {"touches_zone"}
 
 
+def test_a_new_zone_list_reaches_the_toll_zone_without_restating_any_day(lake):
+    refresh_silver(lake, FIRST)
+    refresh_gold(lake, [DAILY])
+    write_text(lake.landing.zones_folder.path, "taxi_zone_lookup_2.csv", ZONE_CSV.replace("Midtown", "Centre"))
+    load_zones(lake)
+    assert refresh_gold(lake, [DAILY]) == {DAILY: []}
+    assert rows_of(lake.read("gold_crz_zones"), "zone") == ["Centre"]
+
+
 def test_a_table_that_a_stopped_refresh_missed_catches_up(lake):
     tables = [DAILY, "gold_platform_daily"]
     refresh_silver(lake, FIRST)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tollhouse.analysis.report import answers, data_profiles
 from tollhouse.governance import entitlements, tags
-from tollhouse.governance.policies import session_user
+from tollhouse.governance.policies import audit_access, session_user
 from tollhouse.governance.sql_access import open_gold
 from tollhouse.jobs import inventory, layouts, maintenance, tuning
 from tollhouse.jobs.build import QualityGateFailed, run_build
@@ -26,11 +26,12 @@ from tollhouse.jobs.weather_fetch import land_fetch
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.models.report import estimates
 from tollhouse.operators.rules import RuleViolation
-from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
+from tollhouse.plans import releases
+from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT, gate
 from tollhouse.session import start_session
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.files import UnreadablePath
-from tollhouse.sources.schemas import SchemaConflict
+from tollhouse.sources.schemas import OPERATIONS, SchemaConflict
 from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import MissingTable
 from tollhouse.streaming.live import refresh_live_tables
@@ -50,6 +51,7 @@ SHOWN_ROWS = 200
 
 def setup(lake: Lakehouse, args: Namespace) -> None:
     """Create whatever the environment lacks and load the zone list."""
+    lake.restore(*args.restore)
     zones = run_setup(lake, args.user or session_user(lake.spark))
     print(f"{zones.inserted_rows} zones loaded, {zones.distinct_ids} known")
 
@@ -139,6 +141,14 @@ def tag(lake: Lakehouse, args: Namespace) -> None:
     _show(tags.list_tags(lake, lake.table_names("gold_*")))
 
 
+def audit(lake: Lakehouse, args: Namespace) -> None:
+    """List the runs whose releases disagree with today's gate, and what each entitled user can see."""
+    release_log, checks = lake.read("release_log"), lake.read("reconciliation_log")
+    verdicts = gate(release_log, checks, lake.read("gold_crz_zones"), study=lake.study)
+    _show(releases.audit(verdicts, release_log).where("finding <> 'consistent'"))
+    _show(audit_access(lake.read("gold_daily_segment"), lake.read("entitlements")).orderBy("user_email"))
+
+
 def compact(lake: Lakehouse, args: Namespace) -> None:
     """Rewrite a fragmented table, and list the folders that its current version no longer uses."""
     table = lake.table(args.table)
@@ -199,6 +209,7 @@ def _add_load_commands(add_command: Callable[..., ArgumentParser]) -> None:
 
     command = add_command(setup)
     command.add_argument("--user", help="gets full access if they have no entitlement (default: the session's user)")
+    command.add_argument("--restore", nargs="+", default=[], choices=OPERATIONS, help="tables to start from --extract")
 
     command = add_command(build)
     command.add_argument("--run-id", **run_id)
@@ -256,6 +267,8 @@ def _add_admin_commands(add_command: Callable[..., ArgumentParser]) -> None:
     for name in ("table", "column", "name", "value"):
         command.add_argument(name)
 
+    add_command(audit)
+
     command = add_command(compact)
     command.add_argument("table")
 

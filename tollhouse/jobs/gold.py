@@ -37,7 +37,7 @@ class SourceState:
     """What a table was computed from. It is committed with the table, so a refresh can resume after a stop.
 
     Attributes:
-        definition: Stands for the study's settings and the toll zone. A change restates every day.
+        definition: Stands for the study's settings and the zones. A change restates every day.
         clean_rows_by_day: A change restates that day.
     """
 
@@ -50,12 +50,13 @@ def refresh_gold(lake: Lakehouse, names: Collection[str] = tuple(GOLD_TABLES)) -
 
     Returns the days that were rewritten in each.
     """
-    zones, study = lake.read("dim_zone"), lake.study
+    study = lake.study
     clean_rows_by_day = lake.table("silver_trips").get_property("clean_rows_by_day", {})
-    crz_zones = lake.publish("gold_crz_zones", derive_toll_zone(lake.trips_within(study.zone_window), zones, study))
+    crz_zones = _refresh_toll_zone(lake, clean_rows_by_day)
     (zone_fingerprint,) = crz_zones.where("in_crz").agg(F.bit_xor(F.xxhash64("zone_id"))).first()
+    segments = segment_trips(lake.trips_within(study.window), crz_zones, lake.read("dim_zone"), study)
     state = SourceState(f"{study!r}, toll zone {zone_fingerprint}", clean_rows_by_day)
-    return publish_gold(lake, segment_trips(lake.trips_within(study.window), crz_zones, zones, study), names, state)
+    return publish_gold(lake, segments, names, state)
 
 
 def publish_gold(
@@ -77,6 +78,16 @@ def roll_up(lake: Lakehouse, names: Collection[str], state: SourceState | None =
     return dict(zip(names, rewritten, strict=True))
 
 
+def _refresh_toll_zone(lake: Lakehouse, clean_rows_by_day: dict[str, int]) -> DataFrame:
+    """``gold_crz_zones``, derived again only if the zone list or the trips of the zone window have changed."""
+    table, zones, window = lake.table("gold_crz_zones"), lake.table("dim_zone"), lake.study.zone_window
+    rows_in_window = {day: clean_rows_by_day.get(day, 0) for day in map(str, window.days())}
+    state = asdict(SourceState(f"{lake.study!r}, zone list {zones.version().number}", rows_in_window))
+    if table.get_property("source_state") != state:
+        table.replace(derive_toll_zone(lake.trips_within(window), zones.read(), lake.study), source_state=state)
+    return table.read()
+
+
 def _plan(lake: Lakehouse, name: str) -> DataFrame:
     def weather_demand(totals: DataFrame) -> DataFrame:
         return gold.weather_demand(totals, lake.read("silver_weather_daily"), lake.study)

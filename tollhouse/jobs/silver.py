@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans.trips import deduplicate
-from tollhouse.plans.weather import daily_weather, stored_observations
+from tollhouse.plans.weather import daily_weather, latest_readings, merge_readings, stored_observations
 from tollhouse.session import map_concurrently
-from tollhouse.sources.schemas import CONFORMED_TRIP
+from tollhouse.sources.schemas import CONFORMED_TRIP, WEATHER_READING
 from tollhouse.sources.services import SERVICES, Service
+from tollhouse.streaming.batches import last_batch
 from tollhouse.streaming.ingest import ingest_trips, ingest_weather
 from tollhouse.streaming.validate import validate_trips
 from tollhouse.study import Study
@@ -52,12 +53,19 @@ def refresh_trips(lake: Lakehouse, clean: DataFrame) -> list[str]:
 
 
 def refresh_weather(lake: Lakehouse, run_id: str) -> None:
-    """Load new weather documents and, if there are any, recompute ``silver_weather_daily``: they may revise any day."""
+    """Load new weather documents and bring ``silver_weather_daily`` up to date. They may revise any day.
+
+    ``silver_weather_readings`` remembers the latest fetch of every reading, so older documents aren't read again.
+    """
     ingest_weather(lake, run_id)
-    bronze, daily = lake.table("bronze_weather"), lake.table("silver_weather_daily")
-    loaded = bronze.version().number
-    if daily.get_property("bronze_version") != loaded:
-        daily.replace(daily_weather(stored_observations(bronze.read())), bronze_version=loaded)
+    bronze, readings, daily = map(lake.table, ("bronze_weather", "silver_weather_readings", "silver_weather_daily"))
+    readings.create_if_missing(WEATHER_READING)
+    loaded, merged = last_batch(bronze), last_batch(readings)
+    if loaded > merged:
+        arrived = latest_readings(stored_observations(bronze.read().where(F.col("batch_id") > merged)))
+        readings.replace(merge_readings(readings.read(), arrived), last_batch=loaded)
+    if not daily.exists() or loaded > last_batch(daily):
+        daily.replace(daily_weather(readings.read()), last_batch=loaded)
 
 
 def changed_keys(now: Mapping[str, int], before: Mapping[str, int]) -> list[str]:

@@ -14,7 +14,7 @@ from tollhouse.sources.files import Location
 from tollhouse.sources.landing import Landing
 from tollhouse.sources.scratch import scratch_folder
 from tollhouse.sources.services import SERVICES
-from tollhouse.sources.tables import StreamTable, Table
+from tollhouse.sources.tables import MissingTable, StreamTable, Table
 from tollhouse.study import STUDY, DateRange, Study
 
 # The tables that Spark's file sink fills: the schema of each while it is empty, and its partition columns.
@@ -105,6 +105,8 @@ class Lakehouse:
     def restore(self, *names: str) -> None:
         """Start operations tables from their copies in the extract. Tables that exist are left alone."""
         missing = [name for name in names if not self.exists(name)]
+        if missing and not self.extract:
+            raise MissingTable(f"there is no extract to restore {', '.join(missing)} from")
         map_concurrently(self.spark, lambda name: self.table(name).replace(self.extract.read(name)), missing)
 
     def _any_table(self, name: str) -> Table | StreamTable:

@@ -43,7 +43,9 @@ ZONE_FILE = "LocationID bigint, Borough string, Zone string, service_zone string
 
 BRONZE_WEATHER = """
     source_file string, readable boolean, station string, start_date string, end_date string,
-    fetched_at string, n_results bigint, results string, ingested_at timestamp, ingest_run_id string"""
+    fetched_at string, n_results bigint, results string, ingested_at timestamp, ingest_run_id string, batch_id int"""
+
+WEATHER_READING = "obs_date date, station_id string, datatype string, fetched_at string, value double, versions bigint"
 
 # What both services deliver, under common names.
 DELIVERED_TRIP = """

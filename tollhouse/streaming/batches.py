@@ -30,4 +30,9 @@ def apply_new_batches(stream: DataFrame, table: Table, apply: Callable[[DataFram
 
 def has_batch(table: Table, batch_id: int) -> bool:
     """Whether the table already reflects this batch."""
-    return batch_id <= table.get_property("last_batch", -1)
+    return batch_id <= last_batch(table)
+
+
+def last_batch(table: Table) -> int:
+    """The id of the last batch that the table reflects; -1 before the first."""
+    return table.get_property("last_batch", -1)

@@ -32,7 +32,8 @@ def ingest_weather(lake: Lakehouse, run_id: str) -> None:
     bronze.create_if_missing(BRONZE_WEATHER)
 
     def append(documents: DataFrame, batch_id: int) -> None:
-        bronze.append(_stamped(parse_documents(spread_over_cores(documents)), run_id), last_batch=batch_id)
+        parsed = _stamped(parse_documents(spread_over_cores(documents)), run_id)
+        bronze.append(parsed.withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
 
     apply_new_batches(lake.landing.stream_weather(), bronze, append)
 

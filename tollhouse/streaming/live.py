@@ -1,7 +1,7 @@
 """Tables that are current after every batch, whatever order rows arrive in.
 
 None of them uses a watermark, which would drop late rows, or Spark's state store, which would then have
-to hold all history. What must be remembered lies in stored tables, and a batch touches only its months.
+to hold all history. What must be remembered lies in stored tables, and a batch touches only its own dates.
 """
 
 from pyspark.sql import DataFrame
@@ -15,12 +15,11 @@ from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
 from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, standardize_all
 from tollhouse.plans.weather import latest_readings, merge_readings, observations
 from tollhouse.session import run_concurrently
+from tollhouse.sources.schemas import WEATHER_READING
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches, has_batch
 
-LIVE_WEATHER = """
-    obs_date date, station_id string, datatype string, fetched_at string, value double, versions bigint,
-    period string"""
+LIVE_WEATHER = f"{WEATHER_READING}, period string"
 LIVE_DAILY_TRIPS = """
     pickup_date date, service string, platform_code string, trips bigint, total_miles double,
     total_passenger_fare double"""
@@ -73,9 +72,10 @@ def update_daily_trips(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
     totals = ["trips", "total_miles", "total_passenger_fare"]
 
     def count_new_trips(keys: DataFrame, batch_id: int) -> None:
-        if not has_batch(seen, batch_id):
-            seen.append(_unseen(keys, seen).withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
-        new = seen.read().where(F.col("batch_id") == batch_id)
+        if has_batch(seen, batch_id):
+            new = seen.read().where(F.col("batch_id") == batch_id)
+        else:
+            new = seen.append(_unseen(keys, seen).withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
         added = new.select(*day, F.lit(1), "trip_miles", "passenger_fare").toDF(*day, *totals)
         daily.replace(daily.read().union(added).groupBy(*day).agg(*summed(*totals)), last_batch=batch_id)
 
@@ -112,12 +112,13 @@ def update_quarantine_rates(lake: Lakehouse, delivered: DataFrame, max_pct: floa
 
 
 def _unseen(keys: DataFrame, seen: Table) -> DataFrame:
-    """The distinct trips among ``keys`` that the table lacks. Only the table's months that they fall into are read."""
+    """The distinct trips among ``keys`` that the table lacks. Only the days that they fall on are compared."""
     pickup_date = F.col("pickup_ts").cast("date")
-    calendar = {"pickup_date": pickup_date, "period": month_of(pickup_date)}
     arrived = keys.distinct().alias("arrived")
     if seen.exists():
-        known = seen.read().where(F.col("period").isin(distinct_values(keys, calendar["period"]))).alias("known")
-        same_trip = [F.col(f"arrived.{column}").eqNullSafe(F.col(f"known.{column}")) for column in TRIP_KEY]
+        days = distinct_values(keys, pickup_date.cast("string"))
+        months = {day[: len("yyyy-MM")] for day in days}
+        known = seen.read().where(F.col("period").isin(months) & F.col("pickup_date").isin(days)).alias("known")
+        same_trip = [F.expr(f"arrived.{column} <=> known.{column}") for column in TRIP_KEY]
         arrived = arrived.join(known, same_trip, "left_anti")
-    return arrived.withColumns(calendar)
+    return arrived.withColumns({"pickup_date": pickup_date, "period": month_of(pickup_date)})

@@ -25,7 +25,7 @@ def bronze_weather_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark, data_dir)
     for run_id in ("run_1", "run_2"):
         ingest_weather(lake, run_id)
-    return lake.read("bronze_weather").drop("results", *INGEST_COLUMNS)
+    return lake.read("bronze_weather").drop("results", "batch_id", *INGEST_COLUMNS)
 
 
 def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
