@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import nulls_last, physical_plan, rows_of
 from tests.made_up import frame
 from tollhouse.operators.frames import has_at_most, literal_rows, no_rows
-from tollhouse.operators.joins import broadcast_if_small, salted_merge_join
+from tollhouse.operators.joins import join_for, salted_join
 from tollhouse.operators.layout import Layout
 from tollhouse.operators.quantiles import quantile, with_ranks, with_ranks_in_bands
 from tollhouse.operators.ranking import first_rows, number_rows
@@ -82,18 +82,25 @@ def test_quantiles_of_a_histogram_are_exact(skewed, skewed_rows, rank):
     assert rows_of(found) == [expected(key) for key in ("a", "b", "hot", None)]
 
 
-def test_a_salted_join_equals_a_plain_one_and_spreads_the_hot_key(spark, skewed):
-    lookup = frame(spark, "key string, label string", [("hot", "x"), ("hot", "y"), ("a", None), (None, "z")])
-    joined = salted_merge_join(skewed, lookup, "key", salts=64)
-    assert rows_of(joined) == rows_of(skewed.join(lookup, "key"))
-    assert largest_task_share(joined) < 0.3
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("key", ["key", "value"])
+def test_a_salted_join_equals_a_plain_one(skewed, key, how):
+    lookup = skewed.where("id < 2000").groupBy(key).agg(F.max("id").alias("label"))
+    assert rows_of(salted_join(skewed, lookup, key, how)) == rows_of(skewed.join(lookup, key, how))
 
 
-@pytest.mark.parametrize(("max_rows", "strategy"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed, max_rows, strategy):
-    joined = skewed.join(broadcast_if_small(spark.range(10), max_rows=max_rows), "id")
-    assert strategy in physical_plan(joined)
-    assert joined.count() == 10
+@pytest.mark.parametrize("hot_key", [1, None])
+def test_a_salted_join_spreads_even_identical_rows(spark, hot_key):
+    identical = spark.range(4000, numPartitions=40).select(F.lit(hot_key).cast("bigint").alias("id"))
+    with using_settings(spark, {"spark.sql.shuffle.partitions": "32"}):
+        assert largest_task_share(salted_join(identical, spark.range(100), "id", "left")) < 0.25
+
+
+@pytest.mark.parametrize(("max_rows", "shuffles"), [(10, False), (9, True)])
+def test_a_lookup_is_broadcast_only_up_to_its_limit(spark, skewed, max_rows, shuffles):
+    lookup = spark.range(10)
+    joined = join_for(lookup, max_rows)(skewed, lookup, "id", "inner")
+    assert ("SortMergeJoin" in physical_plan(joined), joined.count()) == (shuffles, 10)
 
 
 def test_clustering_cuts_a_hot_key_and_keeps_ranges_apart(skewed):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import change_in_mean, count_rows, sum_if
-from tollhouse.operators.joins import broadcast_if_small, salted_merge_join
+from tollhouse.operators.joins import join_for, salted_join
 from tollhouse.operators.ranking import number_rows
 from tollhouse.plans.trips import TRIP_KEY
 from tollhouse.study import Comparison
@@ -20,12 +20,9 @@ def per_zone_and_day(trips: DataFrame) -> DataFrame:
 
 def with_pickup_zone(trips: DataFrame, zones: DataFrame, broadcast: bool = True) -> DataFrame:
     """Trips from listed zones with their zone's names. Without ``broadcast`` it is a salted sort-merge join."""
-    lookup = zones.withColumnRenamed("zone_id", "pu_zone_id")
     keys = trips.select(*TRIP_KEY, "pickup_date")
-    if broadcast:
-        joined = keys.join(broadcast_if_small(lookup), "pu_zone_id")
-    else:
-        joined = salted_merge_join(keys, lookup, "pu_zone_id")
+    join = join_for(zones) if broadcast else salted_join
+    joined = join(keys, zones.withColumnRenamed("zone_id", "pu_zone_id"), "pu_zone_id", "inner")
     return joined.select(*keys.columns, "borough", "zone", "service_zone")
 
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tollhouse.governance.policies import ALL_SCOPES
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import literal_rows
+from tollhouse.operators.frames import literal_rows, union_all
+from tollhouse.operators.joins import salted_join
 from tollhouse.sources.schemas import OPERATIONS
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches, has_batch
@@ -31,7 +32,7 @@ def set_access(table: Table, user: str, scope: str, can_see_sensitive: bool) ->
 
 def grant_if_absent(table: Table, users: DataFrame) -> DataFrame:
     """Give full access to each ``user_email`` that has no row, and return the added rows. No access is widened."""
-    absent = _with_full_access(users.select("user_email").dropna().subtract(table.read().select("user_email")))
+    absent = _with_full_access(users_of(users).join(users_of(table.read()), "user_email", "left_anti"))
     return absent if absent.isEmpty() else table.append(absent)
 
 
@@ -44,6 +45,11 @@ def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
     return changes.where(F.col("change_kind").isin(*kinds))
 
 
+def users_of(rows: DataFrame) -> DataFrame:
+    """Each ``user_email`` once. A null address names nobody."""
+    return rows.select("user_email").dropna().distinct()
+
+
 def replay(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
     """The entitlements after all changes, as if they had been applied one by one in order.
 
@@ -58,7 +64,7 @@ def replay(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
         .groupBy("user_email")
         .agg(F.min(F.struct("position", "change_kind")).alias("first"))
         .where(F.col("first.change_kind") == "ensure")
-        .join(entitlements.select("user_email").distinct(), "user_email", "left_anti")
+        .join(users_of(entitlements), "user_email", "left_anti")
         .select("user_email", "first.position")
     )
     last_updates = (
@@ -68,19 +74,16 @@ def replay(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
     came_later = F.isnull("position") | (F.col("last_update.position") > F.col("position"))
     is_updated = F.isnotnull("last_update") & came_later
     access = [F.when(is_updated, F.col(f"last_update.{name}")).otherwise(F.col(name)).alias(name) for name in ACCESS]
-    return (
-        entitlements.unionByName(inserted.unionByName(ensured), allowMissingColumns=True)
-        .join(last_updates, "user_email", "left")
-        .select("user_email", *access)
-    )
+    rows = union_all([entitlements, inserted, ensured], fill_missing=True)
+    return salted_join(rows, last_updates, "user_email", "left").select("user_email", *access)
 
 
 def follow_changes(lake: Lakehouse, changes: DataFrame) -> None:
     """Keep ``entitlements`` current from a stream of changes.
 
-    A change may arrive after later ones, so all are logged, and the users that a batch names are worked
-    out again from a baseline and the log. Other users' rows stay as they are. The baseline is the table as
-    the stream first found it, and is taken anew after any direct edit, so that a replay never undoes one.
+    A change may arrive after later ones, so all are logged, and each batch replays the log on a baseline.
+    The baseline is the table as the stream first found it. It is taken anew after any direct edit, so that
+    a replay never undoes one.
     """
     table = lake.table("entitlements")
     baseline, change_log = lake.table("entitlements_baseline"), lake.table("entitlement_change_log")
@@ -93,10 +96,7 @@ def follow_changes(lake: Lakehouse, changes: DataFrame) -> None:
             change_log.append(batch.withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
 
         logged = change_log.read().where(F.col("batch_id") >= baseline.get_property("first_batch"))
-        users = batch.select("user_email").distinct()
-        replayed = replay(*[rows.join(users, "user_email", "left_semi") for rows in (baseline.read(), logged)])
-        untouched = table.read().join(users, "user_email", "left_anti")
-        table.replace(untouched.unionByName(replayed), last_batch=batch_id, streamed_version=current.number + 1)
+        table.replace(replay(baseline.read(), logged), last_batch=batch_id, streamed_version=current.number + 1)
 
     apply_new_batches(changes, table, apply)
 

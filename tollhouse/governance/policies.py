@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tollhouse.functions import count_rows, sum_if, summed
 from tollhouse.governance.tags import FINANCIAL, PARTNER, governed_columns
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.joins import broadcast_if_small
+from tollhouse.operators.frames import has_at_most
+from tollhouse.operators.joins import MAX_BROADCAST_ROWS, join_for
 
 ALL_SCOPES = "*"
 
@@ -24,8 +25,8 @@ class Audience:
     def __init__(self, lake: Lakehouse, readers: Sequence[str]) -> None:
         self.lake = lake
         self.readers = list(dict.fromkeys(readers))
-        held = lake.read("entitlements").where(F.col("user_email").isin(self.readers))
-        self._grants = broadcast_if_small(held.distinct(), bounded_by=held)
+        grants = lake.read("entitlements").where(F.col("user_email").isin(self.readers)).distinct()
+        self._grants = F.broadcast(grants) if has_at_most(grants, MAX_BROADCAST_ROWS) else grants
 
     def read(self, table: str) -> DataFrame:
         """A table once per reader, as each may see it, with their address as the first column, ``reader``.
@@ -84,8 +85,9 @@ def audit_access(daily_segment: DataFrame, entitlements: DataFrame) -> DataFrame
     def visible(measure: str) -> Column:
         return F.when(sees_all, sum_if(measure, opens_all)).otherwise(F.sum(measure))
 
+    join = join_for(per_scope)
     return (
-        scopes_held.join(per_scope, "scope_value", "left")
+        join(scopes_held, per_scope, "scope_value", "left")
         .groupBy("user_email")
         .agg(
             sees_all.alias("sees_all"),

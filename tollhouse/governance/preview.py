@@ -18,6 +18,7 @@ READERS = ("owner@lake.example", "analyst@lake.example", "both@lake.example", "n
 def governed_lakehouse(spark: SparkSession, data_dir: str, *tables: str) -> Lakehouse:
     """A temporary lakehouse with the named gold tables, the standard tags and a copy of the entitlements."""
     lake, views = Lakehouse.temporary(spark, data_dir), Views(spark, data_dir)
+    # Only ride-hail trips have waits.
     only_ride_hail = all(GOLD_TABLES[table] == "summary_waits" for table in tables)
     segments = views.partial_segments if only_ride_hail else views.segments
     run_concurrently(spark, lambda: publish_gold(lake, segments, tables), lambda: lake.restore("entitlements"))

@@ -14,8 +14,10 @@ from tollhouse.governance.sql_access import define_access_functions
 from tollhouse.jobs.gold import publish_gold, roll_up
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
+from tollhouse.operators.joins import salted_join
 from tollhouse.plans import gold
 from tollhouse.plans.views import Views
+from tollhouse.sources.scratch import materialize
 
 
 def governed_platform_daily(spark: SparkSession, data_dir: str, readers: Sequence[str] = READERS) -> DataFrame:
@@ -80,15 +82,17 @@ def column_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the daily gold table every user with an entitlement can see."""
     views = Views(spark, data_dir)
-    return audit_access(gold.daily_segment(views.daily_totals), views.extract.read("entitlements"))
+    daily_segment = materialize(gold.daily_segment(views.daily_totals))
+    return audit_access(daily_segment, views.extract.read("entitlements"))
 
 
 def entitlement_grant_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entitlements after the pending 'ensure' changes, with the added rows marked."""
     lake = _with_entitlements(spark, data_dir)
     requests = entitlements.of_kind(lake.extract.read("entitlement_changes"), "ensure")
+    existing = lake.read("entitlements")
     added = entitlements.grant_if_absent(lake.table("entitlements"), requests)
-    return _mark_users(lake.read("entitlements"), added, "inserted")
+    return existing.withColumn("inserted", F.lit(False)).union(added.withColumn("inserted", F.lit(True)))
 
 
 def entitlement_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +100,8 @@ def entitlement_update(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _with_entitlements(spark, data_dir)
     changes = lake.extract.read("entitlement_changes")
     entitlements.apply_updates(lake.table("entitlements"), changes)
-    return _mark_users(lake.read("entitlements"), entitlements.of_kind(changes, "update"), "updated")
+    updated = entitlements.users_of(entitlements.of_kind(changes, "update")).withColumn("updated", F.lit(True))
+    return salted_join(lake.read("entitlements"), updated, "user_email", "left").fillna(False, "updated")
 
 
 def stream_entitlement_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +115,3 @@ def _with_entitlements(spark: SparkSession, data_dir: str) -> Lakehouse:
     lake = Lakehouse.temporary(spark, data_dir)
     lake.restore("entitlements")
     return lake
-
-
-def _mark_users(rows: DataFrame, among: DataFrame, mark: str) -> DataFrame:
-    users = among.select("user_email", F.lit(True).alias(mark)).distinct()
-    return rows.join(users, "user_email", "left").fillna(False, mark)

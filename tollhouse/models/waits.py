@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows
-from tollhouse.operators.joins import broadcast_if_small
+from tollhouse.operators.joins import join_for
 from tollhouse.plans.gold import with_weather
 from tollhouse.plans.trips import TRIP_KEY, has_valid_wait, is_ride_hail
 from tollhouse.sources.scratch import materialize
@@ -82,8 +82,8 @@ def score_last_month(trips: DataFrame, zones: DataFrame, weather: DataFrame, stu
 
 def with_factors(trips: DataFrame, zones: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
     """Add what the model may know about each trip of the study period, as text that is never null."""
-    boroughs = broadcast_if_small(zones.select("zone_id", "borough"))
-    placed = trips.join(boroughs, F.col("pu_zone_id") == F.col("zone_id"), "left")
+    join = join_for(zones)
+    placed = join(trips, zones.selectExpr("zone_id AS pu_zone_id", "zone_id", "borough"), "pu_zone_id", "left")
     known = with_weather(placed, "pickup_date", weather, study).withColumn("weekday", F.weekday("pickup_date"))
     factors = [F.col(source).cast("string").alias(factor) for factor, source in FACTORS.items()]
     return known.select(*trips.columns, *factors).fillna("unknown", [*FACTORS])

@@ -1,32 +1,43 @@
 """Joining many rows to a lookup table when one key may hold a large part of them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.operators.frames import has_at_most
 
 MAX_BROADCAST_ROWS = 100_000
+MAX_SALTS = 2000
 
+# Takes the rows, the lookup, the name of their common key, and 'inner' or 'left'.
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
-def broadcast_if_small(
-    lookup: DataFrame, bounded_by: DataFrame | None = None, max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Mark a join side for broadcast if it has at most ``max_rows`` rows.
 
-    A larger one is left to a shuffle join, whose hot keys adaptive execution splits. If the lookup is
-    expensive to compute, pass a cheap frame with at least as many rows as ``bounded_by``, to be counted instead.
-    """
-    counted = lookup if bounded_by is None else bounded_by
-    return F.broadcast(lookup) if has_at_most(counted, max_rows) else lookup
+def join_for(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Join:
+    """The join that suits this lookup, or any smaller one: a broadcast up to ``max_rows`` rows, salted beyond."""
+    return _broadcast_join if has_at_most(lookup, max_rows) else salted_join
 
 
-def salted_merge_join(rows: DataFrame, lookup: DataFrame, key: str, salts: int | None = None) -> DataFrame:
-    """An inner sort-merge join that spreads the rows of every key over ``salts`` tasks.
+def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A sort-merge join in which no task gets much more than its share of the rows, however large the lookup is.
 
-    The lookup is repeated once per salt; by default there is one for each shuffle partition. A row's salt
-    is a hash of its values, so a retried task sends it to the same place.
+    With n salts, the n most frequent keys are each spread over n tasks, and only their lookup rows are
+    repeated. Every other key has less than one n-th of the rows. A salt follows from a row's values and its
+    input partition, so equal rows are spread too, and a retried task sends each row to the same place.
     """
-    salts = salts or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(salts)))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(repeated.hint("merge"), [key, "_salt"]).drop("_salt")
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+    most_frequent = rows.groupBy(key).count().orderBy(F.desc("count"), key).limit(salts)
+    hot_keys = F.broadcast(most_frequent.select(key, F.lit(salts)).toDF("_hot_key", "_salts"))
+    own_salts = F.coalesce("_salts", F.lit(1))
+
+    def marked(side: DataFrame) -> DataFrame:
+        return side.join(hot_keys, F.col(key).eqNullSafe(F.col("_hot_key")), "left").drop("_hot_key")
+
+    salted = marked(rows).withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), own_salts))
+    repeated = marked(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), own_salts - 1)))
+    return salted.join(repeated.hint("merge"), [key, "_salt"], how).drop("_salt", "_salts")
+
+
+def _broadcast_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    return rows.join(F.broadcast(lookup), key, how)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import ColumnOrName, count_rows
-from tollhouse.operators.joins import broadcast_if_small
+from tollhouse.operators.joins import join_for
 from tollhouse.sources.scratch import materialize
 
 
@@ -54,8 +54,6 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str], nam
     pieces = placed.groupBy("_partition", *group).agg(count_rows("_size"), F.max("_place").alias("_last_place"))
     last_number = F.sum("_size").over(Window.partitionBy(*group).orderBy("_partition"))
     shifts = materialize(pieces.select(piece.alias("_piece"), (last_number - F.col("_last_place")).alias("_shift")))
-    return (
-        placed.withColumn("_piece", piece)
-        .join(broadcast_if_small(shifts), "_piece")
-        .select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
-    )
+    join = join_for(shifts)
+    shifted = join(placed.withColumn("_piece", piece), shifts, "_piece", "inner")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))

@@ -1 +1 @@
-"""What each table of the lakehouse holds, as functions from DataFrames to DataFrames. Nothing here writes."""
+"""What each table of the lakehouse holds, as functions from DataFrames to DataFrames. The jobs store them."""

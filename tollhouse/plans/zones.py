@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows, max_if, share, sum_if
-from tollhouse.operators.joins import broadcast_if_small
+from tollhouse.operators.joins import Join, join_for
 from tollhouse.operators.ranking import first_rows
 from tollhouse.plans.trips import is_charged
 from tollhouse.study import STUDY, Study
@@ -60,10 +60,9 @@ def segment_trips(trips: DataFrame, crz_zones: DataFrame, zones: DataFrame, stud
 
     The tolled zones are among ``zones``, so the size of that list decides whether they are broadcast.
     """
-    tolled = broadcast_if_small(crz_zones.where("in_crz").select("zone_id", F.lit("touches_zone")), bounded_by=zones)
-    in_study = trips.where(study.window.contains("pickup_date"))
-    segment = F.coalesce("at_pickup", "at_dropoff", F.lit("outside"))
-    return _look_up_both_ends(in_study, tolled).withColumn("crz_segment", segment).drop("at_pickup", "at_dropoff")
+    tolled = crz_zones.where("in_crz").select("zone_id", F.lit("touches_zone"))
+    placed = _look_up_both_ends(trips.where(study.window.contains("pickup_date")), tolled, join_for(zones))
+    return placed.selectExpr(*trips.columns, "coalesce(at_pickup, at_dropoff, 'outside') AS crz_segment")
 
 
 def threshold_sensitivity(
@@ -77,7 +76,7 @@ def threshold_sensitivity(
     candidates = crz_zones.where(_nearly_all_charged(study))
     in_study = trips.where(study.window.contains("pickup_date"))
     trips_by_pickups = (
-        _look_up_both_ends(in_study, broadcast_if_small(candidates.select("zone_id", "pickups_2025")))
+        _look_up_both_ends(in_study, candidates.select("zone_id", "pickups_2025"), join_for(candidates))
         .groupBy(F.greatest("at_pickup", "at_dropoff").alias("pickups_2025"))
         .agg(count_rows("trips"))
     )
@@ -103,8 +102,8 @@ def _nearly_all_charged(study: Study) -> Column:
     return F.col("fee_share") >= study.zone_min_fee_share
 
 
-def _look_up_both_ends(trips: DataFrame, lookup: DataFrame) -> DataFrame:
+def _look_up_both_ends(trips: DataFrame, lookup: DataFrame, join: Join) -> DataFrame:
     """Add ``at_pickup`` and ``at_dropoff`` from a lookup of (zone id, value); null for zones that it lacks."""
     for end, value in (("pu_zone_id", "at_pickup"), ("do_zone_id", "at_dropoff")):
-        trips = trips.join(lookup.toDF("_zone_id", value), F.expr(f"{end} = _zone_id"), "left").drop("_zone_id")
+        trips = join(trips, lookup.toDF(end, value), end, "left")
     return trips

@@ -16,6 +16,7 @@ from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, standardize_all
 from tollhouse.plans.weather import latest_readings, merge_readings, observations
 from tollhouse.session import run_concurrently
 from tollhouse.sources.schemas import WEATHER_READING
+from tollhouse.sources.scratch import materialize
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches, has_batch
 
@@ -46,14 +47,11 @@ def update_latest_weather(lake: Lakehouse, documents: DataFrame) -> DataFrame:
     period = F.coalesce(month_of("obs_date"), F.lit("undated"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        arrived = latest_readings(observations(spread_over_cores(batch))).persist()
-        try:
-            months = distinct_values(arrived, period)
-            stored = table.read().where(F.col("period").isin(months)).drop("period")
-            merged = merge_readings(stored, arrived).withColumn("period", period)
-            table.replace_slices(merged, "period", months, last_batch=batch_id)
-        finally:
-            arrived.unpersist()
+        arrived = materialize(latest_readings(observations(spread_over_cores(batch))))
+        months = distinct_values(arrived, period)
+        stored = table.read().where(F.col("period").isin(months)).drop("period")
+        merged = merge_readings(stored, arrived).withColumn("period", period)
+        table.replace_slices(merged, "period", months, last_batch=batch_id)
 
     apply_new_batches(documents, table, upsert)
     return table.read().drop("period")
