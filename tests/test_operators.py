@@ -110,6 +110,11 @@ def test_clustering_cuts_a_hot_key_and_keeps_ranges_apart(skewed):
     assert largest_task_share(arranged) < 0.25
 
 
+def test_a_hot_key_that_outgrows_the_advised_size_is_written_by_several_tasks(spark, skewed):
+    with using_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k"}):
+        assert largest_task_share(Layout(partition_by=("key",)).arrange(skewed)) < 0.25
+
+
 def test_literal_rows_keep_their_types_even_when_null_or_absent(spark):
     assert rows_of(literal_rows(spark, [(1, None), (None, "a")], "n bigint, text string")) == [(1, None), (None, "a")]
     nothing = no_rows(spark, "n bigint, day date")

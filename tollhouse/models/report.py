@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.analysis.trips import change_by_zone, speed_by_hour
+from tollhouse.analysis.waits import by_week_and_month
 from tollhouse.functions import count_rows, summed
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.models import demand, pay, waits, zones
@@ -29,6 +30,7 @@ def estimates(lake: Lakehouse) -> dict[str, DataFrame]:
         "Where did demand go?": change_by_zone(trips, listed, crz_zones, comparison).orderBy("pct_change"),
         "Did traffic get faster?": speed_by_hour(segments, comparison).orderBy("crz_segment", "pickup_hour"),
         "Do equal trips pay the same as before?": pay.pay_under_toll(segments),
+        "How did waits move week by week?": by_week_and_month(lake.read("summary_waits")).orderBy("period_start"),
         "How well can waits be predicted?": wait_errors,
         "How much of each zone is tolled?": zones.inside_shares(lake.trips_within(study.zone_window), listed),
         "Where do trips carry vehicles?": zones.flow_rank(trips).orderBy(F.desc("score")),

@@ -156,15 +156,19 @@ def deduplicate(clean: DataFrame, study: Study = STUDY) -> DataFrame:
     return with_derived_columns(trips, study)
 
 
-def delivery_counts(delivered: DataFrame) -> DataFrame:
-    """A stable SHA-256 of each business key, with how often and in how many files it was delivered.
+def row_key() -> Column:
+    """A stable id for a trip: the SHA-256 of its business key, in hex.
 
     Nulls are skipped in the hashed text, so keys that differ only in which column is null share a hash.
-    That is why de-duplication compares the columns themselves. Hashes are shuffled as bytes, at half the size.
+    That is why de-duplication compares the columns themselves.
     """
-    key_text = F.concat_ws("|", *[F.expr(f"string({column})") for column in TRIP_KEY])
+    return F.sha2(F.concat_ws("|", *[F.expr(f"string({column})") for column in TRIP_KEY]), 256)
+
+
+def delivery_counts(delivered: DataFrame) -> DataFrame:
+    """How often and in how many files each ``row_key`` was delivered. Keys are shuffled as bytes, at half the size."""
     return (
-        delivered.groupBy(F.unhex(F.sha2(key_text, 256)).alias("row_key"), "source_file")
+        delivered.groupBy(F.unhex(row_key()).alias("row_key"), "source_file")
         .agg(count_rows("copies"))
         .groupBy("row_key")
         .agg(*summed("copies"), count_rows("n_files"), F.min("source_file").alias("first_file"))
