@@ -132,7 +132,9 @@ def test_later_fetches_revise_and_withdraw_readings_but_omissions_do_not(spark,
     assert weather_after_refresh() == []
     first = [reading(day, "PRCP", 1), reading(day, "SNOW", 2), reading(day, "TMAX", 3)]
     write_text(folder, "first.json", document("2025-01-11T00:00:00+00:00", first, indent=2))
-    write_text(folder, "second.json", document("2025-01-12T00:00:00+00:00", [reading(day, "SNOW", None)]))
+    second = document("2025-01-12T00:00:00+00:00", [reading(day, "SNOW", None)])
+    write_parquet(Path(folder) / "bundle.parquet", arrow_table("weather_docs", [("second.json", second)]))
+    write_text(folder, "notes.txt", "not a document")
     # Deliberately cut off.
     write_text(folder, "broken.json", document("2025-01-13T00:00:00+00:00", [reading(day, "TMAX", 9)])[:-1])
     assert weather_after_refresh() == [(date(2025, 1, 10), 1.0, None, 3.0)]

@@ -55,7 +55,8 @@ def numbered(rows: list[tuple]) -> list[tuple]:
 
 
 def largest_task_share(rows) -> float:
-    sizes = Counter(rows_of(rows.select(F.spark_partition_id())))
+    """All columns are selected, so that partitions have their real size in bytes."""
+    sizes = Counter(row[0] for row in rows.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 

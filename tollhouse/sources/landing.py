@@ -18,7 +18,7 @@ from collections.abc import Collection
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -53,52 +53,57 @@ class Landing:
             folder.make_folder()
 
     def has_trips(self, service: Service) -> bool:
-        return bool(self._delivered(service) or self._extracted(service.extract_table))
+        return bool(self._deliveries(service) or self._extracted(service.extract_table))
 
     def trip_schema(self, service: Service) -> StructType:
         """All columns of the service's landed files, from their footers; the usual ones if there are no files."""
-        patterns = self._delivered(service) + self._extracted(service.extract_table)
-        if not patterns:
+        paths = [place.path for place in (*self._deliveries(service), *self._extracted(service.extract_table))]
+        if not paths:
             return StructType.fromDDL(INPUTS[service.extract_table])
         try:
-            return widen(self.spark.read.parquet(*patterns, mergeSchema=True).schema, LINEAGE)
+            return widen(self.spark.read.parquet(*paths, mergeSchema=True).schema, LINEAGE)
         except (Py4JJavaError, PySparkException) as error:
             if "CANNOT_MERGE" in str(error):
                 raise SchemaConflict(f"landed {service.dataset} files disagree on the type of a column") from error
             raise
 
     def trips(self, service: Service, schema: StructType | None = None, skip: Collection[str] = ()) -> DataFrame:
-        """Every landed row of the service. A ``schema`` picks columns and saves reading the footers first.
+        """Every landed row of the service, but for the deliveries named in ``skip``.
 
-        Deliveries named in ``skip`` are left out of the file listing, so they are never opened.
+        A ``schema`` picks columns and saves reading the footers first.
         """
         schema = schema or self.trip_schema(service)
         reader = self.spark.read.schema(schema)
-        wanted = ~_delivery_name(service).isin(list(skip))
-        delivered = [_with_lineage(reader.parquet(files).where(wanted), service) for files in self._delivered(service)]
-        parts = [*delivered, *map(reader.parquet, self._extracted(service.extract_table))]
+        parts = [reader.parquet(table.path) for table in self._extracted(service.extract_table)]
+        if paths := [delivery.path for delivery in self._deliveries(service) if delivery.name not in skip]:
+            parts.append(_with_lineage(reader.parquet(*paths), service))
         return union_all(parts) if parts else no_rows(self.spark, schema)
 
     def stream_trips(self, service: Service, schema: StructType | None = None) -> DataFrame:
         self.trips_folder.check_entry_names()
         reader = stream_reader(self.spark).schema(schema or self.trip_schema(service))
-        delivered = _with_lineage(reader.parquet(self.trips_folder.pattern(service.file_pattern)), service)
-        return union_all([delivered, *map(reader.parquet, self._extracted(service.extract_table, even_if_absent=True))])
+        parts = [_with_lineage(reader.parquet(self.trips_folder.pattern(service.file_pattern)), service)]
+        if self.extract:
+            parts.append(reader.parquet(self.extract.pattern(service.extract_table)))
+        return union_all(parts)
 
     def stream_weather(self) -> DataFrame:
         """``source_file`` and ``doc_text`` of every weather document."""
-        self.weather_folder.check_entry_names()
-        texts = [
-            stream_reader(self.spark).text(self.weather_folder.pattern("*.json"), wholetext=True),
-            stream_reader(self.spark).text(self.weather_folder.pattern("fetch-*")),
+        folder = self.weather_folder
+        folder.make_folder()
+        folder.check_entry_names()
+        parts = [
+            # There may be very many of these. With a pattern in the path, Spark would list each one separately.
+            as_documents(stream_reader(self.spark).text(folder.path, wholetext=True, pathGlobFilter="*.json")),
+            as_documents(stream_reader(self.spark).text(folder.pattern("fetch-*"))),
+            stream_reader(self.spark).schema(INPUTS["weather_docs"]).parquet(folder.pattern("*.parquet")),
         ]
-        bundles = [self.weather_folder.pattern("*.parquet"), *self._extracted("weather_docs", even_if_absent=True)]
-        reader = stream_reader(self.spark).schema(INPUTS["weather_docs"])
-        return union_all([*map(as_documents, texts), *map(reader.parquet, bundles)])
+        if self.extract:
+            parts.append(self.extract.stream("weather_docs"))
+        return union_all(parts)
 
     def zone_files(self) -> list[Location]:
-        extracted = [self.extract.location("zone_lookup")] if self._extracted("zone_lookup") else []
-        return extracted + self.zones_folder.glob("taxi_zone_lookup*.csv")
+        return self._extracted("zone_lookup") + self.zones_folder.glob("taxi_zone_lookup*.csv")
 
     def read_zone_file(self, file: Location) -> DataFrame:
         """The file's rows under its own header. Only the id is typed, so names survive unchanged."""
@@ -107,25 +112,20 @@ class Landing:
         rows = self.spark.read.options(**CSV_DIALECT).csv(file.path, mode="FAILFAST")
         return rows.withColumn("LocationID", F.col("LocationID").cast("bigint"))
 
-    def _delivered(self, service: Service) -> list[str]:
-        """The pattern of the service's files in the landing folder, if there are any."""
-        return [self.trips_folder.pattern(service.file_pattern)] if self.trips_folder.has(service.file_pattern) else []
+    def _deliveries(self, service: Service) -> list[Location]:
+        return self.trips_folder.glob(service.file_pattern)
 
-    def _extracted(self, table: str, even_if_absent: bool = False) -> list[str]:
-        """The pattern of a table in the extract, if there is one."""
-        present = self.extract and (even_if_absent or self.extract.location(table).exists())
-        return [self.extract.pattern(table)] if present else []
+    def _extracted(self, table: str) -> list[Location]:
+        """The table's place in the extract, if it has one."""
+        return self.extract.folder.glob(self.extract.location(table).name) if self.extract else []
 
 
-def _delivery_name(service: Service) -> Column:
-    """The name of a row's file or, for a part file, of its folder."""
+def _with_lineage(delivered: DataFrame, service: Service) -> DataFrame:
+    """Fill ``source_file`` with the name of the row's file or, for a part file, of its folder."""
     file = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return F.when(file.startswith(service.file_prefix), file).otherwise(folder)
-
-
-def _with_lineage(delivered: DataFrame, service: Service) -> DataFrame:
-    return delivered.withColumn("source_file", F.coalesce("source_file", _delivery_name(service)))
+    delivery = F.when(file.startswith(service.file_prefix), file).otherwise(folder)
+    return delivered.withColumn("source_file", F.coalesce("source_file", delivery))
 
 
 def as_documents(texts: DataFrame) -> DataFrame:
