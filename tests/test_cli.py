@@ -85,6 +85,15 @@ def test_a_failing_gate_records_every_reason_and_certifies_nothing(lake, capsys)
     assert (run(lake, "sla"), run(lake, "sla", "--at", TOMORROW)) == (0, 1)
 
 
+def test_a_month_that_balanced_but_failed_the_gate_can_be_certified_later(lake):
+    set_up(lake)
+    land_trips(lake, STREET_HAIL, "2025-01", [cab(), cab(trip_distance=None)])
+    assert run(lake, "build", "--run-id", "failed") == 1
+    assert run(lake, "build", "--run-id", "skipped", "--max-quarantine-pct", "50") == 0
+    assert run(lake, "build", "--run-id", "rechecked", "--max-quarantine-pct", "50", "--recheck", "2025-01") == 0
+    assert rows_of(lake.read("release_log"), "run_id", "periods") == [("rechecked", '["2025-01"]')]
+
+
 def test_a_build_before_setup_says_what_is_missing(lake, capsys):
     assert run(lake, "build") == 1
     assert "file_manifest" in capsys.readouterr().err

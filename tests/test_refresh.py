@@ -3,14 +3,20 @@
 from dataclasses import replace
 from datetime import date
 
-from tests.comparison import assert_same_table, rows_of
+from pyspark.errors import StreamingQueryException
+
+from tests.comparison import assert_same_table, rows_of, stated
 from tests.made_up import ZONE_CSV, frame, rides, write_text
 from tollhouse import STUDY, Lakehouse
 from tollhouse.jobs.gold import GOLD_TABLES, refresh_gold
+from tollhouse.jobs.inventory import published_sizes
+from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.silver import refresh_trips, refresh_weather
 from tollhouse.jobs.zone_load import load_zones
+from tollhouse.operators.frames import union_all
 from tollhouse.plans.trips import conform
-from tollhouse.sources.services import RIDE_HAIL
+from tollhouse.sources.services import RIDE_HAIL, SERVICES
+from tollhouse.sources.tables import Version
 
 DAILY = "gold_daily_segment"
 EVERY_DAY = [str(day) for day in STUDY.window.days()]
@@ -72,9 +78,34 @@ def test_a_table_that_a_stopped_refresh_missed_catches_up(lake):
     assert refresh_gold(lake, tables) == {DAILY: [], "gold_platform_daily": ["2024-12-10", "2024-12-11"]}
 
 
-def test_other_study_settings_restate_everything(spark, tmp_path):
+def test_another_start_of_the_toll_restates_everything(spark, tmp_path):
     for study, eras in ((STUDY, {"pre_toll", "toll"}), (replace(STUDY, toll_start=date(2024, 11, 1)), {"toll"})):
         lake = Lakehouse(spark, str(tmp_path), study=study)
         refresh_silver(lake, FIRST)
         refresh_gold(lake, [DAILY])
         assert set(rows_of(lake.read("silver_trips"), "fee_era")) == set(rows_of(lake.read(DAILY), "fee_era")) == eras
+
+
+def test_a_refresh_that_stops_after_every_commit_loses_and_doubles_nothing(spark, tmp_path, awkward, monkeypatch):
+    lake, commit = Lakehouse(spark, str(tmp_path), extract=awkward), Version.commit_next
+
+    def commit_and_stop(version, table, properties, **changes):
+        commit(version, table, properties, **changes)
+        if version.number < 2:
+            raise OSError("made-up outage")
+
+    def is_finished(run: int) -> bool:
+        try:
+            refresh_lakehouse(lake, f"run_{run}")
+        except (OSError, StreamingQueryException) as error:
+            assert "made-up outage" in str(error)
+            return False
+        return True
+
+    monkeypatch.setattr(Version, "commit_next", commit_and_stop)
+    assert next(filter(is_finished, range(30))) > 5
+    assert_same_table(published_sizes(lake), stated(awkward, "lakehouse_refresh"))
+    metrics = union_all(lake.read(service.metrics_table) for service in SERVICES)
+    assert_same_table(metrics, stated(awkward, "rule_metrics"))
+    for name in ("silver_trips", "silver_weather_daily", "gold_crz_zones", *GOLD_TABLES):
+        assert_same_table(lake.read(name), stated(awkward, name))

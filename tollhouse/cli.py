@@ -58,7 +58,7 @@ def setup(lake: Lakehouse, args: Namespace) -> None:
 
 def build(lake: Lakehouse, args: Namespace) -> None:
     """Take newly landed trip files to a certified release."""
-    run = run_build(lake, args.run_id, args.max_quarantine_pct)
+    run = run_build(lake, args.run_id, args.max_quarantine_pct, args.recheck)
     print(f"run {run.run_id}: {run.outcome}; {run.files_registered} files registered, months {run.periods}")
 
 
@@ -214,6 +214,7 @@ def _add_load_commands(add_command: Callable[..., ArgumentParser]) -> None:
     command = add_command(build)
     command.add_argument("--run-id", **run_id)
     command.add_argument("--max-quarantine-pct", type=float, default=MAX_QUARANTINE_PCT)
+    command.add_argument("--recheck", nargs="+", default=[], metavar="MONTH", help="months to check and gate again")
 
     command = add_command(refresh)
     command.add_argument("--run-id", **run_id)

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
@@ -56,13 +57,18 @@ class QualityGateFailed(RuntimeError):
         self.build = build
 
 
-def run_build(lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_QUARANTINE_PCT) -> Build:
+def run_build(
+    lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_QUARANTINE_PCT, recheck: Collection[str] = ()
+) -> Build:
     """Register, load, aggregate, reconcile, gate and certify. A run in which no month needs work writes nothing.
 
+    A month whose rows have balanced once needs no work, even if its run was never certified. Name it in
+    ``recheck`` to put it through the gate again.
+
     Raises:
         QualityGateFailed: The gate failed. An incident has been recorded instead of a release.
     """
-    build = prepare(lake, run_id)
+    build = prepare(lake, run_id, recheck)
     if not build.periods:
         return build
 
@@ -88,11 +94,11 @@ def attempt_build(lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_
         return failure.build
 
 
-def prepare(lake: Lakehouse, run_id: str) -> Build:
-    """Register new files and choose the months to work on: theirs, and those that never reconciled."""
+def prepare(lake: Lakehouse, run_id: str, recheck: Collection[str] = ()) -> Build:
+    """Register new files and choose the months to work on: theirs, those that never reconciled, and ``recheck``."""
     new_files = register_files(lake)
     unproven = reconciliation.unproven_periods(lake.read("file_manifest"), lake.read("reconciliation_log"))
-    periods = sorted({file.file_period for file in new_files}.union(distinct_values(unproven, "file_period")))
+    periods = sorted({*[file.file_period for file in new_files], *distinct_values(unproven, "file_period"), *recheck})
     log.info("run %s: %d new files, months %s", run_id, len(new_files), periods)
     return Build(run_id, len(new_files), periods)
 

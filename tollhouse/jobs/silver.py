@@ -41,13 +41,13 @@ def refresh_trips(lake: Lakehouse, clean: DataFrame) -> list[str]:
     table = lake.table("silver_trips")
     table.create_if_missing(CONFORMED_TRIP)
     by_month, by_day = _row_counts(clean, lake.study)
-    same_study = table.get_property("study") == repr(lake.study)
-    months = changed_keys(by_month, table.get_property("clean_rows_by_month") if same_study else {})
+    # Of the study's settings, only the toll's start shows in a trip.
+    state = {"toll_start": str(lake.study.toll_start), "clean_rows_by_month": by_month, "clean_rows_by_day": by_day}
+    same_toll = table.get_property("toll_start") == state["toll_start"]
+    months = changed_keys(by_month, table.get_property("clean_rows_by_month") if same_toll else {})
     if months:
         trips = deduplicate(clean.where(F.col("period").isin(months)), lake.study)
-        table.replace_slices(
-            trips, "period", months, study=repr(lake.study), clean_rows_by_month=by_month, clean_rows_by_day=by_day
-        )
+        table.replace_slices(trips, "period", months, **state)
     log.info("silver_trips: rewrote months %s", months)
     return months
 
