@@ -139,6 +139,7 @@ def test_weather_and_entitlement_changes_come_from_a_source_folder(lake, awkward
     [
         (["report", "--reader", OWNER], "-60.0"),
         (["profile"], "distance_0_to_200_mi"),
+        (["show", "silver_yellow_quarantine", "--where", "trip_miles < 0"], "[distance_0_to_200_mi]"),
         (["estimate"], "inside_share"),
         (["live"], "yellow_tripdata_2025-01.parquet"),
         (["release"], '["2024-12", "2025-01"]'),

@@ -11,6 +11,7 @@ from tests.comparison import rows_of
 from tests.made_up import AIRPORT, HARBOUR, MIDTOWN, UPTOWN, ZONES, cab, frame, ride, rides
 from tollhouse import STUDY
 from tollhouse.analysis.deliveries import feed_gaps
+from tollhouse.operators.joins import MAX_BROADCAST_ROWS
 from tollhouse.plans import gold
 from tollhouse.plans.trips import TRIP_RULES, conform, deduplicate, delivery_counts
 from tollhouse.plans.zones import derive_toll_zone, segment_trips
@@ -82,7 +83,9 @@ def test_a_zone_is_tolled_from_200_pickups_of_which_90_percent_are_charged(confo
     ]
 
 
-def test_either_end_makes_a_trip_of_the_study_touch_the_zone(spark, conformed, zones):
+@pytest.mark.parametrize("listed_zones", [265, MAX_BROADCAST_ROWS + 1])
+def test_either_end_makes_a_trip_of_the_study_touch_the_zone(spark, conformed, listed_zones):
+    zones = spark.range(listed_zones).toDF("zone_id")
     crz_zones = frame(spark, "zone_id bigint, in_crz boolean", [(MIDTOWN, True), (AIRPORT, False)])
     ends = [(AIRPORT, MIDTOWN), (AIRPORT, None), (MIDTOWN, MIDTOWN), (MIDTOWN, None)]
     rows = [ride("2024-11-01", pulocationid=start, dolocationid=end) for start, end in ends]

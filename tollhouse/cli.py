@@ -112,6 +112,11 @@ def profile(lake: Lakehouse, args: Namespace) -> None:
     _show_all(data_profiles(lake))
 
 
+def show(lake: Lakehouse, args: Namespace) -> None:
+    """Show the first rows of any stored table, such as incidents or a quarantine. No reader's policies apply."""
+    _show(lake.read(args.table).where(args.where))
+
+
 def estimate(lake: Lakehouse, args: Namespace) -> None:
     """Fit the models of the toll's effects to the stored trips. No reader's policies apply."""
     _show_all(estimates(lake))
@@ -249,6 +254,10 @@ def _add_read_commands(add_command: Callable[..., ArgumentParser]) -> None:
     add_command(profile)
     add_command(estimate)
 
+    command = add_command(show)
+    command.add_argument("table")
+    command.add_argument("--where", default="true", help="a SQL condition")
+
     command = add_command(sql)
     command.add_argument("--reader", help="default: the session's user")
     command.add_argument("statement")

@@ -12,6 +12,7 @@ from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import literal_rows, union_all
 from tollhouse.operators.joins import salted_join
 from tollhouse.sources.schemas import OPERATIONS
+from tollhouse.sources.scratch import materialize
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches, has_batch
 
@@ -32,8 +33,9 @@ def set_access(table: Table, user: str, scope: str, can_see_sensitive: bool) ->
 
 def grant_if_absent(table: Table, users: DataFrame) -> DataFrame:
     """Give full access to each ``user_email`` that has no row, and return the added rows. No access is widened."""
-    absent = _with_full_access(users_of(users).join(users_of(table.read()), "user_email", "left_anti"))
-    return absent if absent.isEmpty() else table.append(absent)
+    absent = users_of(users).join(users_of(table.read()), "user_email", "left_anti")
+    grants = _with_full_access(materialize(absent))
+    return grants if grants.isEmpty() else table.append(grants)
 
 
 def apply_updates(table: Table, changes: DataFrame) -> None:

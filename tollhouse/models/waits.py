@@ -15,17 +15,9 @@ from tollhouse.plans.trips import TRIP_KEY, has_valid_wait, is_ride_hail
 from tollhouse.sources.scratch import materialize
 from tollhouse.study import STUDY, Study
 
-# Each factor and the column it comes from. Unnamed platforms fall together, as do unlisted zones, so the
-# number of levels doesn't grow with the trips.
-FACTORS = {
-    "x_platform": "platform",
-    "x_zone": "zone_id",
-    "x_borough": "borough",
-    "x_hour": "pickup_hour",
-    "x_weekday": "weekday",
-    "x_era": "fee_era",
-    "x_weather": "weather_class",
-}
+# All that the model knows of a trip. Unnamed platforms fall together, as do unlisted zones, so the number of
+# levels doesn't grow with the trips.
+FACTORS = ["platform", "zone_id", "borough", "pickup_hour", "weekday", "fee_era", "weather_class"]
 
 # An effect seen in this many trips is believed by about half. Thin zones fall back on their borough.
 PRIOR_TRIPS = 10
@@ -53,22 +45,21 @@ class WaitModel:
         if not total_trips:
             return cls(regression=None)
 
-        levels = [f"{factor}_level" for factor in FACTORS]
-        indicators = [f"{factor}_indicator" for factor in FACTORS]
+        texts, levels, indicators = (_named(role) for role in ("text", "level", "indicator"))
         stages = [
-            StringIndexer(inputCols=[*FACTORS], outputCols=levels, handleInvalid="keep", stringOrderType="alphabetAsc"),
+            StringIndexer(inputCols=texts, outputCols=levels, handleInvalid="keep", stringOrderType="alphabetAsc"),
             OneHotEncoder(inputCols=levels, outputCols=indicators),
             VectorAssembler(inputCols=indicators, outputCol="features"),
             LinearRegression(weightCol="trips", regParam=PRIOR_TRIPS / total_trips, standardization=False),
         ]
-        return cls(Pipeline(stages=stages).fit(cells))
+        return cls(Pipeline(stages=stages).fit(_with_texts(cells)))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_wait_min``. A level that training never saw has no effect; an untrained model gives null."""
         if self.regression is None:
             return trips.withColumn("predicted_wait_min", F.lit(None).cast("double"))
         minutes = F.round(F.greatest(F.expm1("prediction"), F.lit(0.0)), 2)
-        return self.regression.transform(trips).select(*trips.columns, minutes.alias("predicted_wait_min"))
+        return self.regression.transform(_with_texts(trips)).select(*trips.columns, minutes.alias("predicted_wait_min"))
 
 
 def score_last_month(trips: DataFrame, zones: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
@@ -81,9 +72,17 @@ def score_last_month(trips: DataFrame, zones: DataFrame, weather: DataFrame, stu
 
 
 def with_factors(trips: DataFrame, zones: DataFrame, weather: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Add what the model may know about each trip of the study period, as text that is never null."""
+    """Add those of the ``FACTORS`` that a trip of the study period doesn't bring itself."""
     join = join_for(zones)
     placed = join(trips, zones.selectExpr("zone_id AS pu_zone_id", "zone_id", "borough"), "pu_zone_id", "left")
-    known = with_weather(placed, "pickup_date", weather, study).withColumn("weekday", F.weekday("pickup_date"))
-    factors = [F.col(source).cast("string").alias(factor) for factor, source in FACTORS.items()]
-    return known.select(*trips.columns, *factors).fillna("unknown", [*FACTORS])
+    return with_weather(placed, "pickup_date", weather, study).withColumn("weekday", F.weekday("pickup_date"))
+
+
+def _with_texts(rows: DataFrame) -> DataFrame:
+    """Add each factor as text that is never null, which is what the indexer takes."""
+    texts = [F.expr(f"ifnull(string({factor}), 'unknown')") for factor in FACTORS]
+    return rows.withColumns(dict(zip(_named("text"), texts, strict=True)))
+
+
+def _named(role: str) -> list[str]:
+    return [f"{factor}_{role}" for factor in FACTORS]

@@ -64,10 +64,6 @@ class Location:
     def make_folder(self) -> None:
         self.file_system.mkdirs(self.hadoop_path)
 
-    def has(self, names: str) -> bool:
-        """Whether any entry of this folder matches."""
-        return bool(self._matches(names))
-
     def glob(self, names: str) -> list["Location"]:
         """The entries of this folder whose names match, in order. A missing folder has none."""
         return [self / name for name in sorted(entry.getPath().getName() for entry in self._matches(names))]
