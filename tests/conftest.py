@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "2g",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

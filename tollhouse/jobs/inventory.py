@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import summed
+from tollhouse.functions import count_rows
 from tollhouse.jobs.gold import GOLD_TABLES
 from tollhouse.lakehouse import STREAM_TABLES, Lakehouse
 from tollhouse.operators.frames import literal_rows, union_all
@@ -25,21 +25,17 @@ PUBLISHED_TABLES = [
 
 def published_sizes(lake: Lakehouse) -> DataFrame:
     """``table_sizes`` of every published table."""
-    return table_sizes(lake, {name: lake.read(name) for name in PUBLISHED_TABLES})
+    return table_sizes({name: lake.read(name) for name in PUBLISHED_TABLES})
 
 
-def table_sizes(lake: Lakehouse, tables: Mapping[str, DataFrame]) -> DataFrame:
+def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each table's ``row_count``, and the ``trips`` its rows stand for where it has such a column."""
 
-    def single_rows(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(name), F.lit(1), "trips" if "trips" in rows.columns else F.lit(None))
+    def size(name: str, rows: DataFrame) -> DataFrame:
+        trips = "sum(trips)" if "trips" in rows.columns else "bigint(NULL)"
+        return rows.agg(F.lit(name).alias("table_name"), count_rows("row_count"), F.expr(f"{trips} AS trips"))
 
-    counted = literal_rows(
-        lake.spark, [(name, 0, None) for name in tables], "table_name string, row_count int, trips bigint"
-    )
-    for name, rows in tables.items():
-        counted = counted.union(single_rows(name, rows))
-    return counted.groupBy("table_name").agg(*summed("row_count", "trips"))
+    return union_all(size(name, rows) for name, rows in tables.items())
 
 
 def service_totals(lake: Lakehouse) -> DataFrame:

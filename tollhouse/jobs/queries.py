@@ -102,7 +102,7 @@ def setup_job(spark: SparkSession, data_dir: str, user: str = "deployer@lake.exa
     run_setup(lake, user)
     run_setup(lake, user)
     objects = {name: lake.read(name) for name in [*OPERATIONS, "ref_taxi_zone"]}
-    sizes = inventory.table_sizes(lake, objects | {STATUS_VIEW: expose_release_status(lake)})
+    sizes = inventory.table_sizes(objects | {STATUS_VIEW: expose_release_status(lake)})
     return sizes.select(F.col("table_name").alias("object_name"), "row_count")
 
 
