@@ -25,7 +25,7 @@ from tollhouse.sources.scratch import materialize
 LOTS_PER_SHARD = 1024
 # Moves that save at least this many cut links rank alike when room is short.
 TOP_GAIN = 8
-MOVE_LOT = ["source", "target", "gain", "lot"]
+MOVE_LOT = ["source", "target", "gain", "crowd", "lot"]
 
 
 def assign_shards(
@@ -43,11 +43,11 @@ def assign_shards(
         raise ValueError("there must be at least one shard")
     sizes = docs.select("doc_id", F.coalesce(F.col("size").cast("long"), F.lit(0)).alias("size"))
     edges = materialize(_both_ways(links))
-    has_links = edges.select("doc_id", F.lit(True).alias("linked")).distinct()
-    nodes = materialize(documents(sizes, content="size").join(has_links, "doc_id", "left"))
+    degrees = edges.groupBy("doc_id").agg(F.count("*").alias("degree"))
+    nodes = materialize(documents(sizes, content="size").join(degrees, "doc_id", "left"))
     capacity = math.ceil((nodes.agg(F.sum("size")).first()[0] or 0) / shards * (1 + slack))
 
-    placed, loads = _deal(nodes.where("linked"), [0] * shards)
+    placed, loads = _deal(nodes.where("degree > 0"), [0] * shards)
     placed, idle_passes = materialize(placed), 0
     for number in range(max_passes):
         better = materialize(_better_shards(placed, edges))
@@ -61,8 +61,8 @@ def assign_shards(
         if granted:
             placed = materialize(_move(placed, moves, granted))
 
-    unlinked, _ = _deal(nodes.where("linked IS NULL"), loads)
-    numbered = number_rows(placed.unionByName(unlinked), ["shard"], ["doc_id"], "slot")
+    unlinked, _ = _deal(nodes.where("degree IS NULL"), loads)
+    numbered = number_rows(placed.unionByName(unlinked).drop("degree"), ["shard"], ["doc_id"], "slot")
     return numbered.withColumn("slot", F.col("slot") - 1)
 
 
@@ -74,14 +74,15 @@ def group_links(docs: DataFrame, key: str) -> DataFrame:
 
 
 def grant_moves(lots: Sequence[Row], loads: Sequence[int], capacity: int) -> tuple[list[Row], list[int]]:
-    """The lots (source, target, gain, size) that may move, and the shards' loads afterwards.
+    """The lots (source, target, gain, crowd, size) that may move, and the shards' loads afterwards.
 
     A shard's quota is its free room plus whatever leaves it. So all moves are granted at first, and a shard
     that overflows turns back its least useful arrivals, which may in turn overflow the shard they came from.
+    Of equal gains, those that join a smaller crowd come first, so that a huge group doesn't break up small ones.
     """
     limits, loads = [max(load, capacity) for load in loads], list(loads)
     arrivals = defaultdict(list)
-    for lot in sorted(lots, key=lambda lot: (-lot.gain, lot.size, lot)):
+    for lot in sorted(lots, key=lambda lot: (-lot.gain, lot.crowd, lot.size, lot)):
         arrivals[lot.target].append(lot)
         loads[lot.source] -= lot.size
         loads[lot.target] += lot.size
@@ -114,15 +115,17 @@ def _deal(nodes: DataFrame, loads: Sequence[int]) -> tuple[DataFrame, list[int]]
         heapq.heapreplace(emptiest, (loads[shard], shard))
         chosen.append(shard)
     plan = pa.table({"lot": pa.array([lot for lot, _ in lots], pa.int64()), "shard": pa.array(chosen, pa.int32())})
-    dealt = in_lots.join(F.broadcast(nodes.sparkSession.createDataFrame(plan)), "lot")
-    return dealt.select("doc_id", "size", "shard"), loads
+    return in_lots.join(F.broadcast(nodes.sparkSession.createDataFrame(plan)), "lot").drop("lot"), loads
 
 
 def _better_shards(placed: DataFrame, edges: DataFrame) -> DataFrame:
     """For each document, the shards that hold more of its neighbours than its own, and how many more."""
-    neighbours = edges.join(placed.select(F.col("doc_id").alias("other_id"), F.col("shard").alias("target")), "other_id")
+    neighbours = edges.join(placed.selectExpr("doc_id AS other_id", "shard AS target", "degree"), "other_id")
     counted = neighbours.groupBy("doc_id", "target").agg(
-        F.count("*").alias("links"), F.min("other_id").alias("least_id"), F.max("other_id").alias("greatest_id")
+        F.count("*").alias("links"),
+        F.floor(F.log2(F.min("degree"))).alias("crowd"),
+        F.min("other_id").alias("least_id"),
+        F.max("other_id").alias("greatest_id"),
     )
     options = counted.join(placed.withColumnRenamed("shard", "source"), "doc_id")
     at_home = F.max(F.when(F.col("target") == F.col("source"), F.col("links")).otherwise(0))
@@ -132,8 +135,10 @@ def _better_shards(placed: DataFrame, edges: DataFrame) -> DataFrame:
 def _wanted_moves(better: DataFrame, shards: int, follow_smaller_ids: bool) -> DataFrame:
     """Each document's best move. A pass follows only smaller or only greater ids, or neighbours would swap for ever."""
     allowed = better.where("least_id < doc_id" if follow_smaller_ids else "greatest_id > doc_id")
+    preference = F.struct(-F.col("gain"), "least_id")
     best = allowed.groupBy("doc_id", "size", "source").agg(
-        F.min_by("target", F.struct(-F.col("gain"), "least_id")).alias("target"),
+        F.min_by("target", preference).alias("target"),
+        F.min_by("crowd", preference).alias("crowd"),
         F.least(F.max("gain"), F.lit(TOP_GAIN)).alias("gain"),
     )
     return best.withColumn("lot", bucket(math.ceil(LOTS_PER_SHARD / shards), "doc_id", "source"))
@@ -142,4 +147,4 @@ def _wanted_moves(better: DataFrame, shards: int, follow_smaller_ids: bool) -> D
 def _move(placed: DataFrame, moves: DataFrame, granted: Sequence[Row]) -> DataFrame:
     lots = placed.sparkSession.createDataFrame(pa.table({name: [lot[name] for lot in granted] for name in MOVE_LOT}))
     movers = moves.join(F.broadcast(lots), MOVE_LOT).select("doc_id", "target")
-    return placed.join(movers, "doc_id", "left").select("doc_id", "size", F.coalesce("target", "shard").alias("shard"))
+    return placed.join(movers, "doc_id", "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
