@@ -8,7 +8,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollhouse.llm import line_runs, packing, secret_scan, sharding, top_k
+from tollhouse.llm import (
+    decontamination,
+    language_id,
+    language_model,
+    line_runs,
+    near_duplicates,
+    packing,
+    secret_scan,
+    sharding,
+    substrings,
+    top_k,
+)
 from tollhouse.llm.corpus import documents, text_or_empty
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.scratch import materialize, scratch_folder
@@ -39,12 +50,39 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents are linked if their word pairs have a Jaccard similarity of 0.8."""
+    similarity = near_duplicates.Similarity(shingle_words=2, threshold=0.8)
+    return near_duplicates.find_near_duplicates(read_table(spark, data_dir, "documents"), similarity)
+
+
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth vector, the five others with the highest quantised inner product."""
     vectors = top_k.quantise(read_table(spark, data_dir, "embeddings"), scale=256)
     return top_k.search(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeats of 35 words or more, and a digest of those it keeps."""
+    cleaned = substrings.remove_repeats(read_table(spark, data_dir, "documents"), min_words=35)
+    single_spaced = F.trim(F.regexp_replace(text_or_empty(), r"\s{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds a copy or a near copy of a benchmark item."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.flag_documents(docs, leaks)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a classifier that never saw the held-out quarter of the documents."""
+    docs = documents(read_table(spark, data_dir, "documents")).withColumn("held_out", _fold(4) == 2)
+    identified = language_id.identify_languages(docs, language_id.train_classifier(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds credentials, scanned into a new ledger."""
     docs = documents(read_table(spark, data_dir, "documents"))
@@ -65,6 +103,17 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that never saw the held-out tenth of the documents."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = _fold(10) == 0
+    model = language_model.train_model(docs.where(~held_out))
+    train_tokens = F.lit(model.smoothing.tokens).cast("long").alias("train_tokens")
+    return language_model.score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the runs of three or more lines that came before."""
     return line_runs.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -87,3 +136,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.pack_documents(docs, tokenizer_file, END_ID, capacity=2048).select(
         "doc_id", "start", "length", crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
