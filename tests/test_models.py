@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of, stated
 from tests.made_up import frame, ride, rides
 from tollhouse import STUDY
-from tollhouse.models import demand, pay, queries, waits, zones
+from tollhouse.models import demand, pay, queries, waits
 from tollhouse.models.solvers import k_means
 from tollhouse.plans.trips import TRIP_KEY, conform
 from tollhouse.plans.views import Views
@@ -184,12 +184,6 @@ def test_inside_shares_equal_an_iteration_over_single_trips(spark, data_dir):
     assert rows_of(queries.zone_inside_share(spark, data_dir)) == shares_trip_by_trip(data_dir)
 
 
-def test_inside_shares_are_the_same_for_a_zone_list_too_long_for_one_task(spark, awkward):
-    views = Views(spark, awkward)
-    shares = zones.inside_shares(views.trips_within(STUDY.zone_window), views.zones, max_zones_in_one_task=1)
-    assert rows_of(shares) == shares_trip_by_trip(awkward)
-
-
 def test_flow_ranks_equal_powers_of_the_transition_matrix(spark, data_dir):
     trips = table(data_dir, "trip_segments").query("1 <= pu_zone_id <= 263 and 1 <= do_zone_id <= 263")
     expected = []

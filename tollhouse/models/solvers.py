@@ -39,18 +39,6 @@ def page_rank(
     return scores
 
 
-def noisy_or_shares(
-    here: np.ndarray, there: np.ndarray, charged: np.ndarray, ends: np.ndarray, start: float, iterations: int
-) -> np.ndarray:
-    """Expectation-maximisation of each node's chance to trigger a charge that either end can trigger."""
-    here, there, charged = here[charged > 0], there[charged > 0], charged[charged > 0]
-    shares = np.full(len(ends), start)
-    for _ in range(iterations):
-        own, other = shares[here], shares[there]
-        shares = np.bincount(here, charged * own / (own + other - own * other), len(ends)) / ends
-    return np.minimum(shares, 1)
-
-
 def k_means(points: np.ndarray, k: int, starts: int = 10) -> tuple[np.ndarray, np.ndarray]:
     """Each point's cluster and its distance to the centre: the best of several converged, seeded runs.
 

@@ -2,12 +2,11 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows, sum_if, summed
-from tollhouse.models.solvers import k_means, noisy_or_shares, page_rank
-from tollhouse.operators.frames import has_at_most
+from tollhouse.models.solvers import k_means, page_rank
 from tollhouse.plans.trips import KNOWN_ZONES, is_charged
 from tollhouse.sources.scratch import materialize
 
@@ -15,19 +14,19 @@ ITERATIONS = 20
 STARTING_SHARE = 0.5
 DAMPING = 0.85
 
-# Up to this many zones, all their pairs fit easily into one task.
-MAX_ZONES_IN_ONE_TASK = 1000
+# Iterations between two stored results, which keep plans short and bound what a lost executor costs.
+ITERATIONS_PER_CHECKPOINT = 5
 
 RHYTHM_CLUSTERS = 4
 RHYTHM_MIN_TRIPS = 200
 
 
-def inside_shares(trips: DataFrame, zones: DataFrame, max_zones_in_one_task: int = MAX_ZONES_IN_ONE_TASK) -> DataFrame:
+def inside_shares(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """How much of each zone lies in the tolled area, from trips under the toll.
 
     A trip is charged if either end is inside, so a zone's raw fee rate also reflects where its trips go.
     Each iteration splits the charges between the two ends by their current shares. The iterations run on
-    counts per route: in one task for a city's list of zones, as joins for a longer one.
+    counts per route, with one shuffle each.
     """
     routes = trips.groupBy("pu_zone_id", "do_zone_id").agg(
         count_rows("trips"), F.count_if(is_charged()).alias("charged")
@@ -35,43 +34,27 @@ def inside_shares(trips: DataFrame, zones: DataFrame, max_zones_in_one_task: int
     for end in ("pu_zone_id", "do_zone_id"):
         routes = routes.join(zones.select(F.col("zone_id").alias(end)), end)
     both_ways = F.stack(F.lit(2), "pu_zone_id", "do_zone_id", "do_zone_id", "pu_zone_id").alias("zone_id", "other_id")
-    ends = routes.select(both_ways, "trips", "charged")
-    return _shares_in_one_task(ends) if has_at_most(zones, max_zones_in_one_task) else _shares_by_joins(ends)
-
-
-def _shares_in_one_task(ends: DataFrame) -> DataFrame:
-    def iterate(pairs: pd.DataFrame) -> pd.DataFrame:
-        pairs = pairs.sort_values(["zone_id", "other_id", "charged"])
-        totals = pairs.groupby("zone_id").agg(trip_ends=("trips", "sum"), charged_ends=("charged", "sum"))
-        here, there = (totals.index.get_indexer(pairs[end]) for end in ("zone_id", "other_id"))
-        shares = noisy_or_shares(
-            here, there, pairs["charged"].to_numpy(), totals["trip_ends"].to_numpy(), STARTING_SHARE, ITERATIONS
-        )
-        return totals.assign(inside_share=shares).reset_index()
-
-    return ends.groupBy().applyInPandas(
-        iterate, "zone_id bigint, trip_ends bigint, charged_ends bigint, inside_share double"
-    )
-
-
-def _shares_by_joins(ends: DataFrame) -> DataFrame:
-    ends = materialize(ends)
-    charged, own, other = F.col("charged"), F.col("own"), F.col("other")
-    credits = F.zeroifnull(sum_if(charged * own / (own + other - own * other), charged > 0))
-    shares = ends.select("zone_id", F.lit(STARTING_SHARE).alias("inside_share")).distinct()
-    for _ in range(ITERATIONS):
-        current = shares.select("zone_id", "inside_share")
-        shares = materialize(
-            ends.join(current.toDF("other_id", "other"), "other_id")
-            .join(current.toDF("zone_id", "own"), "zone_id")
-            .groupBy("zone_id")
-            .agg(
-                F.sum("trips").alias("trip_ends"),
-                F.sum("charged").alias("charged_ends"),
-                F.least(credits / F.sum("trips"), F.lit(1.0)).alias("inside_share"),
-            )
-        )
-    return shares
+    ends = materialize(routes.select(both_ways, "trips", "charged"))
+    totals = ends.groupBy("zone_id").agg(F.sum("trips").alias("trip_ends"), F.sum("charged").alias("charged_ends"))
+
+    # A link carries the share of its other zone. A zone's link to itself, without trips, carries its own.
+    to_itself = totals.selectExpr("zone_id", "zone_id AS other_id", "0 AS trips", "0 AS charged")
+    links = ends.union(to_itself).withColumn("share", F.lit(STARTING_SHARE))
+    for iteration in range(1, ITERATIONS + 1):
+        links = _pass_on_shares(links)
+        if iteration % ITERATIONS_PER_CHECKPOINT == 0:
+            links = materialize(links)
+    return totals.join(links.where("trips = 0").selectExpr("zone_id", "share AS inside_share"), "zone_id")
+
+
+def _pass_on_shares(links: DataFrame) -> DataFrame:
+    """Work out each zone's next share, and turn every link around to hand it to the zone's neighbours."""
+    of_zone = Window.partitionBy("zone_id")
+    charged, own, other = F.col("charged"), F.col("own"), F.col("share")
+    credits = sum_if(charged * own / (own + other - own * other), charged > 0).over(of_zone)
+    share = F.least(F.coalesce(credits, F.lit(0)) / F.sum("trips").over(of_zone), F.lit(1.0))
+    informed = links.withColumn("own", F.max(F.when(F.col("trips") == 0, other)).over(of_zone))
+    return informed.select("other_id", "zone_id", "trips", "charged", share).toDF(*links.columns)
 
 
 def flow_rank(trips: DataFrame) -> DataFrame:
