@@ -35,5 +35,4 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tollhouse-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
