@@ -3,40 +3,56 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollhouse.functions import count_rows
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import no_rows
 from tollhouse.operators.ranking import first_rows
 from tollhouse.sources.scratch import temporary_folder
-from tollhouse.sources.services import Service
+from tollhouse.sources.services import SERVICES, Service
 
 ROWS_PER_FILE = 500
 
+# What leaves a folder, or what Spark and Hadoop misread in a path.
+UNSAFE_CHARACTERS = r"[/:\\*?\[\]{}\p{Cc}]"
+# File systems allow 255 bytes, and a checksum file adds five to the name.
+MAX_NAME_BYTES = 250
+
+
+class SliceConflict(RuntimeError):
+    """A file of that name has landed already, with another number of rows. Loads would never read it again."""
+
 
 def land_slices(target: Lakehouse, trips: DataFrame, service: Service, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Land the earliest rows of each source file in ``target``, under the file's name, and return them as landed.
 
-    A file that has landed there before is left as it is, so the job can be run again as new months arrive.
+    A slice of the same size that has landed before is left as it is, so the job can be run again as new months
+    arrive. One of another size raises ``SliceConflict`` before anything lands.
     """
     slices = first_rows(trips, ["source_file"], [service.pickup_column], rows_per_file)
 
-    # The ranking leaves each slice in one task, so each folder gets one file, which then takes the folder's name.
-    draft = temporary_folder(target.folder / "drafts") / "slices"
-    writer = slices.withColumn("slice", _file_name(service)).write.option("maxRecordsPerFile", 0)
+    # The ranking leaves each slice in one task, so each folder gets one file, which then takes the slice's name.
+    draft, name = temporary_folder(target.folder / "drafts") / "slices", _file_name(service)
+    writer = slices.withColumn("slice", F.sha1(name)).write.option("maxRecordsPerFile", 0)
     writer.partitionBy("slice").parquet(draft.path)
-
+    read = target.spark.read.schema(trips.schema).parquet
+    by_name = read(draft.path).groupBy(name.alias("name"), F.sha1(name).alias("slice"))
+    drafted = by_name.agg(count_rows("rows")).collect()
+
+    destinations = {cut: target.landing.trips_folder / cut.name for cut in drafted}
+    for cut, destination in destinations.items():
+        if destination.exists() and (rows := read(destination.path).count()) != cut.rows:
+            raise SliceConflict(f"{destination.path} has {rows} rows, not {cut.rows}: slice into a new environment")
     target.landing.make_folders()
-    landed = []
-    for folder in draft.glob("slice=*"):
-        (file,) = folder.glob("part-*")
-        destination = target.landing.trips_folder / folder.name.removeprefix("slice=")
+    for cut, destination in destinations.items():
         if not destination.exists():
+            (file,) = (draft / f"slice={cut.slice}").glob("part-*")
             file.move_to(destination)
-        landed.append(destination.path)
-    return target.spark.read.schema(trips.schema).parquet(*landed) if landed else no_rows(target.spark, trips.schema)
+    return read(*[place.path for place in destinations.values()]) if drafted else no_rows(target.spark, trips.schema)
 
 
 def _file_name(service: Service) -> Column:
-    """Names come from the data. One that could leave the folder, or pass for another service's, becomes a hash."""
+    """Names come from the data. One that is unsafe, hidden, or could pass for another service's becomes a hash."""
     name = F.col("source_file")
-    hashed = F.concat(F.lit(service.file_prefix), F.sha1(name), F.lit(".parquet"))
-    return F.when(name.rlike(rf"\A{service.dataset}_[A-Za-z0-9_.-]{{0,200}}\z"), name).otherwise(hashed)
+    foreign = "|".join(other.file_prefix for other in SERVICES if other != service)
+    is_safe = ~name.rlike(rf"{UNSAFE_CHARACTERS}|\A([._]|{foreign})") & F.octet_length(name).between(1, MAX_NAME_BYTES)
+    return F.when(is_safe, name).otherwise(F.concat(F.lit(service.file_prefix), F.sha1(name), F.lit(".parquet")))
