@@ -16,6 +16,8 @@ AMOUNTS = ["tips", "driver_pay", "cbd_congestion_fee"]
 
 # A day with less than this part of its weekday's usual trips is reported as a gap.
 GAP_SHARE = 0.5
+# Where fewer trips than this are usual, a thin or empty day is chance and no gap.
+MIN_USUAL_TRIPS = 10
 
 
 def duplicate_candidates(delivered: DataFrame) -> DataFrame:
@@ -54,15 +56,22 @@ def distinct_trip_estimates(delivered: DataFrame) -> DataFrame:
 def copy_conflicts(valid: DataFrame) -> DataFrame:
     """Per service, how many trips came more than once, and how much money depends on which copy is kept.
 
-    What is at stake in a trip is the difference between the greatest and the least amount among its copies.
+    Copies conflict if they differ in an amount, or if only some have it. What is at stake in a trip is the
+    difference between the greatest and the least amount among its copies, a missing one counting as 0.
     """
+
+    def disagree(amount: str) -> Column:
+        return (F.max(amount) > F.min(amount)) | F.count(amount).between(1, F.count("*") - 1)
+
     trips = valid.groupBy(*TRIP_KEY).agg(
-        count_rows("copies"), *[(F.max(amount) - F.min(amount)).alias(amount) for amount in AMOUNTS]
+        count_rows("copies"),
+        F.greatest(*map(disagree, AMOUNTS)).alias("conflicts"),
+        *[(F.max(F.zeroifnull(amount)) - F.min(F.zeroifnull(amount))).alias(amount) for amount in AMOUNTS],
     )
     return trips.groupBy("service").agg(
         count_rows("trips"),
         F.count_if(F.col("copies") > 1).alias("repeated_trips"),
-        F.count_if(F.greatest(*AMOUNTS) > 0).alias("conflicting_trips"),
+        F.count_if("conflicts").alias("conflicting_trips"),
         F.max("copies").alias("most_copies"),
         *[F.zeroifnull(F.sum(amount)).alias(f"{amount}_at_stake") for amount in AMOUNTS],
     )
@@ -93,11 +102,14 @@ def quarantine_breakdown(quarantined: DataFrame) -> DataFrame:
     )
 
 
-def feed_gaps(trips: DataFrame, dates: DateRange, gap_share: float = GAP_SHARE) -> DataFrame:
-    """Each named platform's trips on every one of the dates, beside the median of the same weekday.
+def feed_gaps(
+    trips: DataFrame, dates: DateRange, gap_share: float = GAP_SHARE, min_usual_trips: int = MIN_USUAL_TRIPS
+) -> DataFrame:
+    """Each named platform's trips on every one of the dates, beside what is usual for it on that weekday.
 
     Row checks prove that a file was loaded whole, not that its sender included every day. A missing or thin
-    day shows here as ``is_gap``.
+    day shows here as ``is_gap``. The usual level is the median of the days that have trips, so that a long outage
+    can't lower it; a weekday without any takes that of all weekdays. A platform that is always sparse has no gaps.
     """
     counts = (
         trips.where(dates.contains("pickup_date") & F.isnotnull("platform"))
@@ -108,17 +120,25 @@ def feed_gaps(trips: DataFrame, dates: DateRange, gap_share: float = GAP_SHARE)
         .agg(F.map_from_entries(F.collect_list(F.struct("pickup_date", "trips"))).alias("trips_by_day"))
     )
     same_weekday = Window.partitionBy("platform", F.weekday("service_date"))
+    median = F.median(F.when(F.col("trips") > 0, F.col("trips")))
+    usual = F.col("usual_trips")
     return (
         counts.withColumn("service_date", F.explode(F.sequence(F.lit(dates.first), F.lit(dates.last))))
         .select("platform", "service_date", F.zeroifnull(F.expr("trips_by_day[service_date]")).alias("trips"))
-        .withColumn("usual_trips", F.median("trips").over(same_weekday))
-        .withColumn("is_gap", F.col("trips") < F.col("usual_trips") * gap_share)
+        .withColumn("usual_trips", F.coalesce(median.over(same_weekday), median.over(Window.partitionBy("platform"))))
+        .withColumn("is_gap", (usual >= min_usual_trips) & (F.col("trips") < usual * gap_share))
     )
 
 
 def weather_revisions(observations: DataFrame) -> DataFrame:
-    """Per element, how many readings came more than once, changed their value, or were withdrawn in the end."""
-    readings = observations.groupBy(*READING_KEY).agg(
+    """Per element, how many readings were fetched more than once, changed between fetches, or were withdrawn.
+
+    A fetch that lists a reading twice stands for the greater value, as it does in the weather tables.
+    Observations without a date or a station can't be told apart, and are left out.
+    """
+    identified = observations.dropna(subset=["obs_date", "station_id"])
+    fetches = identified.groupBy(*READING_KEY, "fetched_at").agg(F.max("value").alias("value"))
+    readings = fetches.groupBy(*READING_KEY).agg(
         count_rows("versions"),
         (F.max("value") - F.min("value")).alias("spread"),
         F.max(F.struct("fetched_at", "value"))["value"].alias("latest"),

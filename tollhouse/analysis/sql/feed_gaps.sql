@@ -1,7 +1,8 @@
--- Each named platform's trips on every day of the study, against the weekday's median.
+-- Each named platform's trips on every day of the study, against the median of the weekday's deliveries.
 SELECT platform, service_date, count(service) AS trips,
-       median(count(service)) OVER (PARTITION BY platform, dayofweek(service_date)) AS usual_trips,
-       2 * trips < usual_trips AS is_gap
+       coalesce(median(nullif(count(service), 0)) OVER (PARTITION BY platform, dayofweek(service_date)),
+                median(nullif(count(service), 0)) OVER (PARTITION BY platform)) AS usual_trips,
+       usual_trips >= 10 AND 2 * trips < usual_trips AS is_gap
 FROM (
     SELECT platform, DATE '2024-11-01' + unnest(range(120))::INTEGER AS service_date
     FROM (SELECT DISTINCT platform FROM trip_segments WHERE platform IS NOT NULL)
