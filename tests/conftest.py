@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample() -> str:
     """An extract of about 45,000 trips."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    folder = os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01")
+    return str(Path(folder) / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,6 +1,8 @@
 """The jobs end to end, as a scheduler would call them."""
 
+import csv
 from datetime import UTC, datetime, timedelta
+from operator import itemgetter
 from pathlib import Path
 
 import pytest
@@ -9,6 +11,7 @@ from tests.comparison import rows_of
 from tests.made_up import AIRPORT, ZONE_CSV, cab, document, land_trips, reading, rides, write_text
 from tollhouse import Lakehouse
 from tollhouse.cli import main
+from tollhouse.governance.entitlements import grant_if_absent
 from tollhouse.jobs.build import prepare
 from tollhouse.jobs.dashboard import read_data_set
 from tollhouse.sources.services import RIDE_HAIL, STREET_HAIL
@@ -80,7 +83,8 @@ def test_a_failing_gate_records_every_reason_and_certifies_nothing(lake, capsys)
     assert run(lake, "build", "--run-id", "second") == 1
     ((run_id, reason),) = rows_of(lake.read("incidents"), "run_id", "reason")
     assert run_id == "second" and reason in capsys.readouterr().err
-    assert all(part in reason for part in ("mismatch: 1", "above 2.0: 2.439", "outside Manhattan: 1"))
+    objections = ("mismatch: 1", "above 2.0: 2.439", "outside Manhattan: 132 Airport (Queens)")
+    assert all(objection in reason for objection in objections)
     assert lake.read("release_log").isEmpty() and lake.read("release_status").isEmpty()
     assert (run(lake, "sla"), run(lake, "sla", "--at", TOMORROW)) == (0, 1)
 
@@ -94,6 +98,58 @@ def test_a_month_that_balanced_but_failed_the_gate_can_be_certified_later(lake):
     assert rows_of(lake.read("release_log"), "run_id", "periods") == [("rechecked", '["2025-01"]')]
 
 
+def test_a_run_stopped_by_an_implausible_zone_is_repaired_and_certified_once(lake, capsys):
+    set_up(lake)
+    land_trips(lake, RIDE_HAIL, "2025-01", rides("2025-01-15", 3, pulocationid=AIRPORT))
+    assert run(lake, "--zone-min-pickups", "1", "build", "--run-id", "doubted") == 1
+    land_trips(lake, RIDE_HAIL, "2025-02", rides("2025-02-15", 1))
+
+    assert [run(lake, "repair", run_id) for run_id in ("unknown", "doubted", "doubted")] == [1, 0, 0]
+    assert rows_of(lake.read("release_log"), "run_id", "periods") == [("doubted", '["2025-01"]')]
+    assert rows_of(lake.read("gold_daily_segment"), "crz_segment", "trips") == [("outside", 3)]
+    assert lake.read("reconciliation_log").count() == lake.read("incidents").count() == 1
+    capsys.readouterr()
+    assert run(lake, "audit", "--print") == 0 and "doubted" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "parquet"])
+def test_results_are_written_whole_and_in_order(spark, built, tmp_path, file_format):
+    statement = "SELECT id, array(id) AS ids FROM range(1000) ORDER BY id DESC"
+    assert run(built, "sql", "--out", str(tmp_path), "--format", file_format, statement) == 0
+    written = spark.read.load(str(tmp_path / "query"), file_format, header=True, inferSchema=True)
+    assert [row.id for row in written.collect()] == list(range(999, -1, -1))
+
+
+def test_an_audit_lists_every_user_and_a_report_every_answer(spark, built, capsys):
+    grant_if_absent(built, spark.range(300).selectExpr("concat('guest', id, '@lake.example') AS user_email"))
+    assert run(built, "audit") == run(built, "report", "--reader", OWNER) == 0
+    folders = {Path(line).name: line for line in capsys.readouterr().out.splitlines()}
+    assert len(folders) == 2 + 11
+    assert spark.read.csv(folders["access"], header=True).count() == 302
+    shares = spark.read.csv(folders["driver_share_by_era"], header=True).collect()
+    assert [(row.platform, row.fee_era) for row in shares] == [("Lyft", "toll"), ("Uber", "toll"), ("Uber", "pre_toll")]
+
+
+def test_describing_tables_matches_the_storage_and_changes_nothing(built, capsys):
+    before = stored_files(built)
+    assert run(built, "describe") == 0 and run(built, "describe", "no_such_table") == 1
+    described = {row["table_name"]: row for row in csv.DictReader(capsys.readouterr().out.splitlines())}
+    assert stored_files(built) == before
+
+    for name, rows in (("bronze_hvfhv_trips", 450), ("gold_daily_segment", 4)):
+        sizes = [file.stat().st_size for file in Path(built.location(name).path).rglob("part-*.parquet")]
+        figures = [int(described[name][figure]) for figure in ("row_count", "n_files", "size_bytes")]
+        assert figures == [rows, len(sizes), sum(sizes)]
+    assert described["dim_zone"]["column_types"] == "[zone_id bigint, borough string, zone string, service_zone string]"
+    rules = itemgetter("row_filter_column", "masked_columns", "rule_source")
+    assert [rules(described[name]) for name in ("gold_platform_daily", "gold_wait_era", "silver_trips")] == [
+        ("platform_code", "[avg_driver_share, total_driver_pay]", "table"),
+        ("platform_code", "[]", "tag"),
+        ("", "[]", ""),
+    ]
+    assert described["gold_wait_era"]["tags"] == "[platform_code:access_scope=partner]"
+
+
 def test_a_build_before_setup_says_what_is_missing(lake, capsys):
     assert run(lake, "build") == 1
     assert "file_manifest" in capsys.readouterr().err
@@ -108,7 +164,7 @@ def test_setup_can_take_over_the_history_of_an_extract(lake, awkward):
 def test_sql_sees_gold_as_the_reader_may(built, capsys):
     statement = "SELECT concat_ws('/', 'seen', sum(trips), sum(total_driver_pay), 'end') FROM gold_daily_segment"
     for reader, seen in ((OWNER, "seen/451/6750.0/end"), (ANALYST, "seen/10/end"), ("stranger", "seen/end")):
-        assert run(built, "sql", "--reader", reader, statement) == 0
+        assert run(built, "sql", "--print", "--reader", reader, statement) == 0
         assert seen in capsys.readouterr().out
 
 
@@ -137,14 +193,16 @@ def test_weather_and_entitlement_changes_come_from_a_source_folder(lake, awkward
 @pytest.mark.parametrize(
     ("arguments", "shown"),
     [
-        (["report", "--reader", OWNER], "-60.0"),
-        (["profile"], "distance_0_to_200_mi"),
+        (["report", "--print", "--reader", OWNER], "-60.0"),
+        (["profile", "--print"], "distance_0_to_200_mi"),
         (["show", "silver_yellow_quarantine", "--where", "trip_miles < 0"], "[distance_0_to_200_mi]"),
-        (["estimate"], "inside_share"),
+        (["estimate", "--print"], "inside_share"),
         (["live"], "yellow_tripdata_2025-01.parquet"),
-        (["release"], '["2024-12", "2025-01"]'),
+        (["release"], ',1,"[""2024-12"", ""2025-01""]"'),
         (["tag", "gold_crz_zones", "zone", "sensitivity", "location"], "location"),
-        (["audit"], ANALYST),
+        (["audit", "--print"], ANALYST),
+        (["maintain"], "silver_hvfhv_clean"),
+        (["replay", "--print", "--max-miles", "200"], "yellow_tripdata_2025-01.parquet,3,1,1,0,1,1,1"),
         (["compact", "entitlements"], "_write="),
         (["tune", "--shuffle-partitions", "2", "--split-sizes", "1MB"], "sort-merge"),
         (["compare-layouts", "--zone", "161"], "clustered"),

@@ -1,15 +1,18 @@
 """Row filters, masks, tags and edits of entitlements. All addresses are made up."""
 
 import random
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.comparison import nulls_last, rows_of
 from tests.made_up import arrow_table, awkward_changes, awkward_entitlements, frame, instant, write_parquet
+from tollhouse import Lakehouse
 from tollhouse.governance import entitlements, tags
 from tollhouse.governance.policies import read_as, session_user
 from tollhouse.governance.queries import column_tags
-from tollhouse.governance.sql_access import define_access_functions
+from tollhouse.governance.sql_access import ReaderSession, define_access_functions
 from tollhouse.sources.extract import Extract
 
 BONUSES = [("HV0003", 1.0), ("HV0005", 2.0), (None, 3.0)]
@@ -50,14 +53,14 @@ def test_a_filter_cannot_probe_a_masked_value(governed):
 
 
 def test_edits_take_effect_on_the_next_read_of_the_sessions_user(spark, governed):
-    table, me = governed.table("entitlements"), session_user(spark)
-    entitlements.set_access(table, me, "*", True)
+    me = session_user(spark)
+    entitlements.set_access(governed, me, "*", True)
     assert rows_of(read_as(governed, "gold_bonuses")) == []
-    entitlements.add_entitlement(table, me, "HV0003", False)
+    entitlements.add_entitlement(governed, me, "HV0003", False)
     assert rows_of(read_as(governed, "gold_bonuses")) == [("HV0003", None)]
-    entitlements.set_access(table, me, "*", True)
+    entitlements.set_access(governed, me, "*", True)
     assert rows_of(read_as(governed, "gold_bonuses")) == BONUSES
-    assert table.read().count() == len(awkward_entitlements()) + 1
+    assert governed.read("entitlements").count() == len(awkward_entitlements()) + 1
 
 
 def test_renaming_a_governed_column_closes_the_table_instead_of_opening_it(governed):
@@ -93,7 +96,7 @@ def test_tags_outlive_a_refresh(spark, awkward):
 
 def test_a_grant_never_widens_access_and_can_be_repeated(spark, governed):
     users = frame(spark, "user_email string", [("analyst@lake.example",), ("new@lake.example",), (None,)] * 2)
-    added = [rows_of(entitlements.grant_if_absent(governed.table("entitlements"), users)) for _ in range(2)]
+    added = [rows_of(entitlements.grant_if_absent(governed, users)) for _ in range(2)]
     assert added == [[("new@lake.example", "*", True)], []]
 
 
@@ -117,16 +120,80 @@ def test_a_replay_equals_applying_the_changes_one_by_one(spark, count):
     assert rows_of(replayed) == apply_one_by_one(start, changes)
 
 
-def test_a_streamed_change_never_undoes_a_direct_edit(spark, governed, tmp_path):
-    user, feed = "new@lake.example", Extract(spark, str(tmp_path))
+def stream_change(lake: Lakehouse, day: str, kind: str, user: str, scope: str, sees_pay: bool) -> None:
+    feed = Extract(lake.spark, (lake.folder / "feed").path)
+    folder = feed.location("entitlement_changes")
+    change_id = len(folder.glob("*.parquet"))
+    change = arrow_table("entitlement_changes", [(change_id, instant(day), kind, user, scope, sees_pay)])
+    write_parquet(Path(folder.path) / f"{change_id}.parquet", change)
+    entitlements.follow_changes(lake, feed.stream("entitlement_changes"))
 
-    def stream_insert(change_id: int, scope: str) -> None:
-        change = arrow_table("entitlement_changes", [(change_id, instant("2025-03-01"), "insert", user, scope, True)])
-        write_parquet(tmp_path / "entitlement_changes.parquet" / f"{change_id}.parquet", change)
-        entitlements.follow_changes(governed, feed.stream("entitlement_changes"))
 
-    stream_insert(1, "*")
-    entitlements.set_access(governed.table("entitlements"), user, "HV0005", False)
-    stream_insert(2, "YELLOW")
-    theirs = [row[1:] for row in rows_of(governed.read("entitlements")) if row[0] == user]
-    assert theirs == [("HV0005", False), ("YELLOW", True)]
+def access_of(lake: Lakehouse, user: str) -> list[tuple]:
+    return [row[1:] for row in rows_of(lake.read("entitlements")) if row[0] == user]
+
+
+def test_a_streamed_change_never_undoes_a_direct_edit(governed):
+    user = "new@lake.example"
+    stream_change(governed, "2025-03-01", "insert", user, "*", True)
+    entitlements.set_access(governed, user, "HV0005", False)
+    stream_change(governed, "2025-03-02", "update", user, "*", True)
+    stream_change(governed, "2999-01-01", "insert", user, "YELLOW", True)
+    assert access_of(governed, user) == [("HV0005", False), ("YELLOW", True)]
+
+    entitlements.set_access(governed, user, "HV0003", False)
+    assert access_of(governed, user) == [("HV0003", False)] * 2
+
+
+def test_edits_for_others_do_not_let_a_late_change_give_revoked_access_back(spark, governed):
+    user, other = "owner@lake.example", "analyst@lake.example"
+    stream_change(governed, "2025-03-10", "update", user, "HV0005", False)
+    entitlements.add_entitlement(governed, other, "*", True)
+    governed.publish("entitlements", governed.read("entitlements").where(f"user_email != '{other}'"))
+    stream_change(governed, "2025-03-01", "update", user, "*", True)
+    stream_change(governed, "2025-03-01", "update", other, "*", True)
+    assert (set(access_of(governed, user)), access_of(governed, other)) == ({("HV0005", False)}, [])
+
+
+def test_a_batch_replays_only_its_own_users(governed, monkeypatch):
+    replay, replayed = entitlements.replay, []
+
+    def spy(start, changes):
+        replayed.append({*rows_of(start, "user_email"), *rows_of(changes, "user_email")})
+        return replay(start, changes)
+
+    monkeypatch.setattr(entitlements, "replay", spy)
+    stream_change(governed, "2025-03-01", "insert", "owner@lake.example", "YELLOW", True)
+    stream_change(governed, "2025-03-02", "insert", "both@lake.example", "YELLOW", True)
+    assert replayed == [{"owner@lake.example"}, {"both@lake.example"}]
+
+
+def test_sql_policies_follow_each_edit_in_the_editing_an_open_and_a_new_session(spark, governed):
+    reader = "owner@lake.example"
+    functions = f"SELECT dev_may_see('{reader}', 'HV0003'), dev_mask_pay('{reader}', 9.0D)"
+    define_access_functions(governed)
+    kept_open = ReaderSession(governed, reader)
+    for access, answer, bonuses in [
+        (None, (True, 9.0), BONUSES),
+        (("HV0005", False), (False, None), [("HV0005", None)]),
+        (("*", True), (True, 9.0), BONUSES),
+    ]:
+        if access:
+            entitlements.set_access(governed, reader, *access)
+        assert rows_of(spark.sql(functions)) == [answer]
+        for session in (kept_open, ReaderSession(governed, reader)):
+            assert rows_of(session.sql(functions)) == [answer]
+            assert rows_of(session.sql("WITH own AS (FROM gold_bonuses) SELECT * FROM own;")) == bonuses
+
+
+def test_a_readers_session_offers_nothing_but_gold(governed):
+    session, files = ReaderSession(governed, "analyst@lake.example"), governed.location("gold_bonuses") / "data"
+    for statement in (
+        "SELECT * FROM entitlements",
+        f"SELECT * FROM parquet.`{files.path}`",
+        f"CREATE TEMPORARY VIEW leak USING parquet OPTIONS (path '{files.path}')",
+        "SET spark.sql.runSQLOnFiles = true",
+    ):
+        with pytest.raises(AnalysisException):
+            session.sql(statement)
+    assert set(rows_of(session.sql("SELECT user_email FROM dev_grants"))) == {"analyst@lake.example"}

@@ -23,7 +23,7 @@ from tests.made_up import (
     write_text,
 )
 from tollhouse import STUDY, Lakehouse
-from tollhouse.jobs.dev_slice import land_slices
+from tollhouse.jobs.dev_slice import SliceConflict, land_slices
 from tollhouse.jobs.silver import load_trips, refresh_weather
 from tollhouse.jobs.weather_fetch import land_fetch
 from tollhouse.jobs.zone_load import ZoneLoad, load_zones
@@ -146,10 +146,31 @@ def test_later_fetches_revise_and_withdraw_readings_but_omissions_do_not(spark,
     assert rows_of(lake.read("bronze_weather").groupBy("readable").count()) == [(False, 1), (True, 6)]
 
 
+def test_only_the_footers_of_new_deliveries_are_read(lake):
+    land_trips(lake, RIDE_HAIL, "2024-12", [ride()])
+    ingest_trips(lake, RIDE_HAIL, "first")
+    # Deliberately spoilt, so that opening it again would fail.
+    write_text(lake.landing.trips_folder.path, DECEMBER, "no longer Parquet")
+    land_trips(lake, RIDE_HAIL, "2025-01 (1+1)", [ride()])
+    ingest_trips(lake, RIDE_HAIL, "second")
+    loaded = rows_of(lake.read(RIDE_HAIL.bronze_table), "source_file")
+    assert loaded == [DECEMBER, "fhvhv_tripdata_2025-01 (1+1).parquet"]
+
+
 def test_slices_land_under_their_files_names_and_never_outside_the_folder(spark, lake):
-    trips = frame(spark, "hvfhv_trips", [*rides("2025-01-15", 5)[::-1], ride(source_file="../../outside")])
-    land_slices(lake, trips, RIDE_HAIL, rows_per_file=2)
-    landed = land_slices(lake, trips, RIDE_HAIL, rows_per_file=4)
-    assert [f"{moment:%H:%M}" for moment in rows_of(landed, "pickup_datetime")] == ["00:00", "00:01", "08:00"]
-    names = [file.name for file in lake.landing.trips_folder.glob(RIDE_HAIL.file_pattern)]
-    assert len(names) == 2 and JANUARY in names
+    harmless = ["fhvhv_tripdata_2025-01 (1).parquet", "fhvhv_tripdata_février 100%=#.parquet", "resend.parquet"]
+    unsafe = ["../../outside", "fhvhv_tripdata_[1].parquet", "yellow_tripdata_2025-01.parquet", ""]
+    others = [ride(source_file=name) for name in harmless + unsafe]
+    landed = land_slices(lake, frame(spark, "hvfhv_trips", rides("2025-01-15", 5)[::-1] + others), RIDE_HAIL, 2)
+    assert [f"{moment:%H:%M}" for moment in rows_of(landed, "pickup_datetime")] == ["00:00", "00:01", *["08:00"] * 7]
+    names = {file.name for file in Path(lake.landing.trips_folder.path).glob("[!.]*")}
+    assert len(names) == 8 and names > {JANUARY, *harmless} and names.isdisjoint(unsafe)
+
+
+def test_slicing_again_adds_new_files_but_refuses_another_size(spark, lake):
+    january, both = rides("2025-01-15", 5), rides("2025-01-15", 5) + rides("2024-12-15", 5)
+    land_slices(lake, frame(spark, "hvfhv_trips", january), RIDE_HAIL, rows_per_file=2)
+    with pytest.raises(SliceConflict, match="has 2 rows, not 4"):
+        land_slices(lake, frame(spark, "hvfhv_trips", both), RIDE_HAIL, rows_per_file=4)
+    landed = land_slices(lake, frame(spark, "hvfhv_trips", both), RIDE_HAIL, rows_per_file=2)
+    assert rows_of(landed, "source_file") == [DECEMBER] * 2 + [JANUARY] * 2

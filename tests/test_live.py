@@ -6,8 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparison import assert_same_table, stated
-from tests.made_up import arrow_table, awkward_entitlements, awkward_tables, frame, write_parquet
+from tests.comparison import assert_same_table, rows_of, stated
+from tests.made_up import (
+    arrow_table,
+    awkward_entitlements,
+    awkward_tables,
+    document,
+    frame,
+    reading,
+    write_parquet,
+    write_text,
+)
 from tollhouse.governance.entitlements import follow_changes
 from tollhouse.plans.trips import standardize_all
 from tollhouse.session import using_settings
@@ -80,3 +89,20 @@ def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(
 def test_live_tables_start_empty_while_nothing_has_landed(lake):
     live.refresh_live_tables(lake)
     assert all(lake.read(name).isEmpty() for name in ("live_daily_trips", "live_quarantine_rates", "live_weather"))
+
+
+def test_a_stations_document_reads_and_rewrites_only_its_own_shard(lake):
+    def fetch(name: str, days: list[str], stations: str) -> set[str]:
+        readings = [reading(day, "PRCP", 1, station) for day in days for station in stations]
+        write_text(lake.landing.weather_folder.path, f"{name}.json", document(name, readings))
+        live.update_latest_weather(lake, lake.landing.stream_weather())
+        return set(rows_of(lake.files("live_weather"), "file_path"))
+
+    before = fetch("first", ["2025-01-10", "2025-02-10"], "ABCDEFGHIJ")
+    after = fetch("second", ["2025-02-11"], "A")
+    assert len(before) > 8 and len(before - after) == len(after - before) == 1
+
+    # The other shards are deliberately spoilt, so that reading any of them would fail.
+    for file in before & after:
+        Path(file.removeprefix("file:")).write_text("spoilt for the test")
+    assert fetch("third", ["2025-02-12"], "A") > before & after

@@ -2,19 +2,22 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_table, rows_of, stated
-from tests.made_up import ZONE_CSV, frame, rides, write_text
+from tests.made_up import ZONE_CSV, frame, land_trips, rides, write_text
 from tollhouse import STUDY, Lakehouse
 from tollhouse.jobs.gold import GOLD_TABLES, refresh_gold
 from tollhouse.jobs.inventory import published_sizes
+from tollhouse.jobs.maintenance import TRIP_TABLES, maintain_trip_tables
 from tollhouse.jobs.refresh import refresh_lakehouse
-from tollhouse.jobs.silver import refresh_trips, refresh_weather
+from tollhouse.jobs.replay import replay_rules
+from tollhouse.jobs.silver import merge_trips, rebuild_trips, refresh_weather
 from tollhouse.jobs.zone_load import load_zones
 from tollhouse.operators.frames import union_all
-from tollhouse.plans.trips import conform
+from tollhouse.plans.trips import Limits, conform
 from tollhouse.sources.services import RIDE_HAIL, SERVICES
 from tollhouse.sources.tables import Version
 
@@ -27,27 +30,89 @@ FIRST = rides("2024-11-20", 3) + rides("2024-12-10", 3) + rides("2025-01-15", 19
 LATE = rides("2024-12-10", 1, source_file="earlier", tips=7.0) + rides("2024-12-11", 2) + rides("2009-01-01", 1)
 
 
-def refresh_silver(lake: Lakehouse, rows: list[dict]) -> list[str]:
+def refresh_silver(lake: Lakehouse, rows: list[dict]) -> list[str] | None:
     write_text(lake.landing.zones_folder.path, "taxi_zone_lookup.csv", ZONE_CSV)
     load_zones(lake)
-    return refresh_trips(lake, conform(frame(lake.spark, "hvfhv_trips", rows), RIDE_HAIL))
+    refresh = merge_trips if lake.exists("silver_trips") else rebuild_trips
+    return refresh(lake, conform(frame(lake.spark, "hvfhv_trips", rows), RIDE_HAIL))
 
 
-def test_late_rows_rewrite_only_their_months_and_days(spark, lake, tmp_path):
+def deliver(lake: Lakehouse, label: str, rows: list[dict]) -> None:
+    write_text(lake.landing.zones_folder.path, "taxi_zone_lookup.csv", ZONE_CSV)
+    land_trips(lake, RIDE_HAIL, label, rows)
+    refresh_lakehouse(lake, label)
+
+
+def files_of(lake: Lakehouse, table: str) -> set[str]:
+    return set(rows_of(lake.files(table), "file_path"))
+
+
+def spoil(files: set[str]) -> None:
+    """Deliberately overwrite data files, so that reading any of them would fail."""
+    for file in files:
+        Path(file.removeprefix("file:")).write_text("spoilt for the test")
+
+
+def test_late_rows_rewrite_only_the_day_of_a_displaced_copy(spark, lake, tmp_path):
     from_scratch = Lakehouse(spark, str(tmp_path), "from_scratch")
     for each, rows in ((lake, FIRST), (from_scratch, FIRST + LATE)):
         refresh_silver(each, rows)
         refresh_weather(each, "run")
         refresh_gold(each)
 
-    assert refresh_silver(lake, FIRST + LATE) == ["2009-01", "2024-12"]
+    assert refresh_silver(lake, LATE) == ["2024-12-10"]
     assert refresh_gold(lake)[DAILY] == ["2024-12-10", "2024-12-11"]
     assert lake.table("gold_crz_zones").version().number == 1
     for name in ("silver_trips", "gold_crz_zones", *GOLD_TABLES):
         assert_same_table(lake.read(name), from_scratch.read(name))
 
+    assert refresh_gold(lake) == dict.fromkeys(GOLD_TABLES, [])
     assert refresh_silver(lake, FIRST + LATE) == []
-    assert refresh_gold(lake, [DAILY]) == {DAILY: []}
+    assert_same_table(lake.read("silver_trips"), from_scratch.read("silver_trips"))
+
+
+def test_unseen_late_rows_rewrite_no_file_and_a_refresh_without_input_reads_no_trips(lake):
+    deliver(lake, "2025-01", FIRST)
+    before = files_of(lake, "silver_trips")
+    spoil(files_of(lake, RIDE_HAIL.bronze_table) | files_of(lake, RIDE_HAIL.clean_table))
+    deliver(lake, "2025-02", rides("2024-11-20", 5) + rides("2025-01-15", 1) + rides("2025-02-01", 4))
+    assert files_of(lake, "silver_trips") > before
+    assert rows_of(lake.read(DAILY), "trips") == [3, 4, 5, 199]
+
+    versions = {name: Version.latest(lake.location(name)).number for name in lake.table_names()}
+    for name in (RIDE_HAIL.bronze_table, *TRIP_TABLES, "summary_waits", "summary_daily_totals"):
+        spoil(files_of(lake, name))
+    refresh_lakehouse(lake, "nothing_new")
+    assert {name: Version.latest(lake.location(name)).number for name in lake.table_names()} == versions
+
+
+def test_maintenance_rewrites_only_touched_months_and_loads_carry_on_after_it(lake):
+    deliver(lake, "2025-01", FIRST)
+    assert maintain_trip_tables(lake) == [RIDE_HAIL.clean_table]
+    before = {name: files_of(lake, name) for name in (RIDE_HAIL.clean_table, "silver_trips")}
+    deliver(lake, "2024-12", rides("2024-12-10", 5, tips=7.0) + rides("2024-12-11", 1))
+    assert (maintain_trip_tables(lake), maintain_trip_tables(lake)) == (list(before), [])
+    for name, files in before.items():
+        assert {file.split("/")[-2] for file in files ^ files_of(lake, name)} == {"period=2024-12"}
+
+    deliver(lake, "2025-02", rides("2025-02-01", 1))
+    assert (lake.clean_trips().count(), lake.read("silver_trips").count()) == (212, 209)
+    assert lake.read("silver_trips").where("tips = 7").count() == 5
+
+
+def test_tuned_limits_restate_history_and_hold_for_later_loads(lake):
+    deliver(lake, "2025-01", rides("2025-01-15", 2, trip_time=45) + rides("2025-01-16", 1, trip_miles=150.0))
+    deliver(lake, "2025-02", rides("2025-01-15", 1))
+    bronze, limits = files_of(lake, RIDE_HAIL.bronze_table), Limits(min_seconds=30, max_miles=100)
+    spoil({file.path for file in lake.landing.deliveries(RIDE_HAIL)})
+
+    assert [row[2:] for row in rows_of(replay_rules(lake, limits))] == [(3, 2, 1, 2, 1, 2, 2), (1, 0, 0, 0, 1, 0, 2)]
+    assert [row[2:] for row in rows_of(replay_rules(lake, limits))] == [(3, 1, 1, 0, 2, 2, 2), (1, 0, 0, 0, 0, 0, 2)]
+    assert files_of(lake, RIDE_HAIL.bronze_table) == bronze
+
+    deliver(lake, "2025-03", rides("2025-01-17", 1, trip_time=30))
+    assert rows_of(lake.read(DAILY), "trips") == [1, 2]
+    assert rows_of(lake.quarantined_trips(), "quarantine_reasons") == [["distance_0_to_100_mi"]]
 
 
 def test_a_change_of_the_toll_zone_restates_days_without_new_trips(lake):
@@ -55,7 +120,7 @@ def test_a_change_of_the_toll_zone_restates_days_without_new_trips(lake):
     refresh_gold(lake, [DAILY])
     assert set(rows_of(lake.read(DAILY), "crz_segment")) == {"outside"}
 
-    assert refresh_silver(lake, FIRST + rides("2025-02-01", 1)) == ["2025-02"]
+    assert refresh_silver(lake, rides("2025-02-01", 1)) == []
     assert refresh_gold(lake, [DAILY]) == {DAILY: EVERY_DAY}
     assert set(rows_of(lake.read(DAILY), "crz_segment")) == {"touches_zone"}
 
@@ -73,7 +138,7 @@ def test_a_table_that_a_stopped_refresh_missed_catches_up(lake):
     tables = [DAILY, "gold_platform_daily"]
     refresh_silver(lake, FIRST)
     refresh_gold(lake, tables)
-    refresh_silver(lake, FIRST + LATE)
+    refresh_silver(lake, LATE)
     refresh_gold(lake, [DAILY])
     assert refresh_gold(lake, tables) == {DAILY: [], "gold_platform_daily": ["2024-12-10", "2024-12-11"]}
 
@@ -81,8 +146,7 @@ def test_a_table_that_a_stopped_refresh_missed_catches_up(lake):
 def test_another_start_of_the_toll_restates_everything(spark, tmp_path):
     for study, eras in ((STUDY, {"pre_toll", "toll"}), (replace(STUDY, toll_start=date(2024, 11, 1)), {"toll"})):
         lake = Lakehouse(spark, str(tmp_path), study=study)
-        refresh_silver(lake, FIRST)
-        refresh_gold(lake, [DAILY])
+        deliver(lake, "2025-01", FIRST)
         assert set(rows_of(lake.read("silver_trips"), "fee_era")) == set(rows_of(lake.read(DAILY), "fee_era")) == eras
 
 

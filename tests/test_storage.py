@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tests.comparison import rows_of
 from tests.made_up import frame
 from tollhouse import Lakehouse
-from tollhouse.jobs import maintenance
+from tollhouse.jobs import layouts, maintenance
 from tollhouse.jobs.queries import layout_read_cost
-from tollhouse.session import run_concurrently
+from tollhouse.session import run_concurrently, using_settings
 from tollhouse.sources.schemas import SchemaConflict
 from tollhouse.sources.scratch import materialize
 from tollhouse.sources.tables import MissingTable
@@ -96,6 +96,24 @@ def test_both_layouts_let_a_read_of_one_week_skip_most_files(spark, sample):
     assert [cost.bytes_read for cost in costs if cost.chosen] == [min(cost.bytes_read for cost in costs)]
 
 
+def test_with_many_files_per_day_a_read_of_one_zone_skips_most_of_silver(spark, lake):
+    trips = spark.range(8000).selectExpr(
+        "DATE '2025-01-13' + int(id % 2) AS pickup_date",
+        "id DIV 2 % 200 AS pu_zone_id",
+        "id / 7 AS trip_miles",
+        "sha1(string(id)) AS not_read",
+        "'2025-01' AS period",
+    )
+    table = lake.table("silver_trips")
+    with using_settings(spark, {"parquet.block.size": "1"}):
+        table.replace(trips, files=16)
+    cost = layouts.read_cost(table, layouts.pickups(zone=132)).first()
+    # On each of the two days, the zone may straddle two files.
+    assert (cost.table_files, cost.rows_matched) == (16, 40) and 2 <= cost.files_read <= 4
+    assert cost.table_row_groups > 64 and cost.row_groups_read <= 4 and cost.rows_read <= 400
+    assert cost.bytes_read / cost.rows_read < cost.table_bytes / 8000 / 4
+
+
 def test_intermediate_rows_go_to_the_shared_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

@@ -20,7 +20,7 @@ def incidence(fee_summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             F.round(percent(charged_trips, F.sum("trips")), 1).alias("pct_trips_with_fee"),
             F.round(F.try_divide(F.sum("total_cbd_fee"), charged_trips), 2).alias("avg_fee_when_charged"),
         )
-        .orderBy(*by, F.desc("trips"))
+        .orderBy(*by, F.desc("trips"), "platform")
     )
 
 

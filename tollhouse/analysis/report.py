@@ -1,38 +1,59 @@
 """The study's questions and the profiles of raw data, answered from a lakehouse's stored tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tollhouse.analysis import deliveries, demand, fees, profiles, trips, waits
 from tollhouse.governance.policies import Audience
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import union_all
 from tollhouse.plans.trips import standardize
 from tollhouse.plans.weather import stored_observations
 from tollhouse.sources.services import RIDE_HAIL, SERVICES
 
 
-def answers(lake: Lakehouse, reader: str) -> dict[str, DataFrame]:
-    """Each question with its answer, from what the reader may see of the gold tables. No trip is read."""
-    audience = Audience(lake, [reader])
+class Answer(NamedTuple):
+    """An answer's ``rows`` in reading order, the columns that name a row, and the one to look at first."""
+
+    rows: DataFrame
+    key: list[str]
+    headline: str
+
+
+def answers(lake: Lakehouse, reader: str | None) -> dict[str, Answer]:
+    """The study's answers from the gold tables as the reader may see them, or whole for None. No trip is read."""
+    audience = None if reader is None else Audience(lake, [reader])
 
     def gold(table: str) -> DataFrame:
-        return audience.read(table).drop("reader")
+        return audience.read(table).drop("reader") if audience else lake.read(table)
+
+    def by_platform(rows: DataFrame, within: str, key: list[str], headline: str) -> Answer:
+        return Answer(rows.orderBy("platform", within, F.desc("fee_era"), *key), key, headline)
 
     daily, fee_summary = gold("gold_daily_segment"), gold("gold_fee_summary")
     wait_era, weather = gold("gold_wait_era"), gold("gold_weather_demand")
+    windows, without_holidays = lake.study.comparison, lake.study.comparison_without_holidays
     return {
-        "Which zones make up the toll zone?": trips.toll_zone_list(gold("gold_crz_zones")),
-        "Did trips fall after the toll began?": demand.before_after(daily, lake.study.comparison),
-        "Did they fall more around the toll zone?": demand.gap(daily, lake.study.comparison),
-        "Does that hold without the holidays?": demand.gap(daily, lake.study.comparison_without_holidays),
-        "Did both segments move together before?": demand.weekly_zone_share(daily, lake.study.comparison),
-        "Who pays the toll?": fees.incidence(fee_summary),
-        "What happened to driver pay?": fees.driver_share_by_era(fee_summary),
-        "Did waits change?": waits.before_after(wait_era),
-        "At which hours?": waits.by_hour(wait_era),
-        "How many negative waits were left out?": waits.excluded(waits.all_hours(wait_era)),
-        "How much does weather move demand?": demand.by_weather(weather),
-        "How do wet and snowy days compare with dry ones?": demand.versus_dry_days(weather),
+        "demand_before_after": Answer(demand.before_after(daily, windows), ["service", "crz_segment"], "pct_change"),
+        "demand_gap": Answer(demand.gap(daily, windows), ["service"], "gap_pct_points"),
+        "demand_gap_without_holidays": Answer(demand.gap(daily, without_holidays), ["service"], "gap_pct_points"),
+        "crz_zone_list": Answer(trips.toll_zone_list(gold("gold_crz_zones")), ["zone_id"], "fee_share"),
+        "fee_incidence": Answer(fees.incidence(fee_summary), ["platform"], "avg_fee_when_charged"),
+        "driver_share_by_era": by_platform(
+            fees.driver_share_by_era(fee_summary), "crz_segment", ["platform", "crz_segment", "fee_era"], "driver_share"
+        ),
+        "wait_before_after": by_platform(
+            waits.before_after(wait_era), "crz_segment", ["platform_code", "crz_segment", "fee_era"], "p90_wait_min"
+        ),
+        "wait_by_hour": by_platform(
+            waits.by_hour(wait_era), "pickup_hour", ["pickup_hour", "platform_code", "fee_era"], "p90_wait_min"
+        ),
+        "negative_waits": Answer(waits.excluded(waits.all_hours(wait_era)), [], "pct"),
+        "demand_by_weather": Answer(demand.by_weather(weather), demand.WEATHER_GRAIN, "trips_per_day"),
+        "demand_vs_dry_days": Answer(
+            demand.versus_dry_days(weather), demand.WEATHER_GRAIN, "pct_vs_dry_days_same_month"
+        ),
     }
 
 
@@ -48,11 +69,10 @@ def data_profiles(lake: Lakehouse) -> dict[str, DataFrame]:
             f"{service.name}: duplicates": deliveries.duplicate_candidates(standardize(bronze, service)),
         }
     ride_hail, window = lake.read(RIDE_HAIL.bronze_table), lake.study.window
-    quarantined = union_all(lake.read(service.quarantine_table) for service in SERVICES)
     return found | {
         "platform codes": profiles.platform_codes(ride_hail),
         "duration and distance": profiles.tail_quantiles(ride_hail),
-        "quarantine": deliveries.quarantine_breakdown(quarantined),
+        "quarantine": deliveries.quarantine_breakdown(lake.quarantined_trips()),
         "conflicting copies": deliveries.copy_conflicts(lake.clean_trips()),
         "late rows": deliveries.lateness(lake.clean_trips()),
         "gaps in the feeds": deliveries.feed_gaps(lake.trips_within(window), window).where("is_gap"),

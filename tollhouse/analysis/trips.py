@@ -100,4 +100,4 @@ def speed_by_hour(segments: DataFrame, comparison: Comparison) -> DataFrame:
 def toll_zone_list(crz_zones: DataFrame) -> DataFrame:
     """The zones that make up the toll zone, by name, for a person to check against a map."""
     tolled = crz_zones.where("in_crz").drop("in_crz")
-    return tolled.withColumn("fee_share", F.col("fee_share").cast("decimal(5, 3)")).orderBy("zone")
+    return tolled.withColumn("fee_share", F.col("fee_share").cast("decimal(5, 3)")).orderBy("zone", "zone_id")

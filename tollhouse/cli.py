@@ -1,40 +1,48 @@
 """The command line: one command per job, for a scheduler or a person to call.
 
 A command exits with 1 when a quality gate, a rule or a health check fails, so that a scheduler can alert.
+Results are always whole: those that grow with the data are written as files, and short ones are printed as CSV.
 """
 
+import csv
 import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields, replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tollhouse.analysis.report import answers, data_profiles
 from tollhouse.governance import entitlements, tags
 from tollhouse.governance.policies import audit_access, session_user
-from tollhouse.governance.sql_access import open_gold
+from tollhouse.governance.sql_access import ReaderSession
 from tollhouse.jobs import inventory, layouts, maintenance, tuning
-from tollhouse.jobs.build import QualityGateFailed, run_build
+from tollhouse.jobs.build import QualityGateFailed, UnknownRun, repair_build, run_build
 from tollhouse.jobs.dashboard import refresh_dashboard
-from tollhouse.jobs.dev_slice import ROWS_PER_FILE, land_slices
+from tollhouse.jobs.dev_slice import ROWS_PER_FILE, SliceConflict, land_slices
 from tollhouse.jobs.refresh import refresh_lakehouse
-from tollhouse.jobs.release import SlaBreach, check_sla, expose_release_status, refresh_release_status
+from tollhouse.jobs.release import SlaBreach, check_sla, refresh_release_status
+from tollhouse.jobs.replay import replay_rules
+from tollhouse.jobs.results import FORMATS, write_results
 from tollhouse.jobs.setup import run_setup
 from tollhouse.jobs.weather_fetch import land_fetch
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.models.report import estimates
 from tollhouse.operators.rules import RuleViolation
 from tollhouse.plans import releases
-from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT, gate
+from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
+from tollhouse.plans.trips import Limits
 from tollhouse.session import start_session
 from tollhouse.sources.extract import Extract
-from tollhouse.sources.files import UnreadablePath
+from tollhouse.sources.files import Location, UnreadablePath
 from tollhouse.sources.schemas import OPERATIONS, SchemaConflict
 from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import MissingTable
 from tollhouse.streaming.live import refresh_live_tables
+from tollhouse.streaming.validate import limits_of
 from tollhouse.study import STUDY, DateRange
 
 EXPECTED_FAILURES = (
@@ -44,9 +52,10 @@ EXPECTED_FAILURES = (
     SchemaConflict,
     MissingTable,
     UnreadablePath,
+    UnknownRun,
+    SliceConflict,
     tags.TagRefused,
 )
-SHOWN_ROWS = 200
 
 
 def setup(lake: Lakehouse, args: Namespace) -> None:
@@ -62,21 +71,33 @@ def build(lake: Lakehouse, args: Namespace) -> None:
     print(f"run {run.run_id}: {run.outcome}; {run.files_registered} files registered, months {run.periods}")
 
 
+def repair(lake: Lakehouse, args: Namespace) -> None:
+    """Rebuild gold and put a failed run through the gate again, loading nothing."""
+    run = repair_build(lake, args.run_id, args.max_quarantine_pct)
+    print(f"run {run.run_id}: {run.outcome}; months {run.periods}")
+
+
+def replay(lake: Lakehouse, args: Namespace) -> None:
+    """Change the quality limits, judge all history again from the raw tables, and report what moved."""
+    given = {limit.name: value for limit in fields(Limits) if (value := getattr(args, limit.name)) is not None}
+    _deliver(lake, args, {"moved rows": replay_rules(lake, replace(limits_of(lake.table("rule_limits")), **given))})
+
+
 def refresh(lake: Lakehouse, args: Namespace) -> None:
     """Bring every table up to date without certifying a release, as after a weather fetch."""
     refresh_lakehouse(lake, args.run_id)
-    _show(inventory.published_sizes(lake).orderBy("table_name"))
+    _print(inventory.published_sizes(lake).orderBy("table_name"))
 
 
 def live(lake: Lakehouse, args: Namespace) -> None:
     """Update the live tables, and list the files whose quarantine rate is over the limit."""
     refresh_live_tables(lake)
-    _show(lake.read("live_quarantine_rates").where("over_limit"))
+    _print(lake.read("live_quarantine_rates").where("over_limit"))
 
 
 def release(lake: Lakehouse, args: Namespace) -> None:
     """Rebuild the release status from the release log."""
-    _show(refresh_release_status(lake, args.source, args.target))
+    _print(refresh_release_status(lake, args.source, args.target))
 
 
 def sla(lake: Lakehouse, args: Namespace) -> None:
@@ -99,40 +120,48 @@ def dev_slice(lake: Lakehouse, args: Namespace) -> None:
 
 def dashboard(lake: Lakehouse, args: Namespace) -> None:
     """Store the dashboard's data sets for each viewer."""
-    _show(refresh_dashboard(lake, args.readers).orderBy("reader", "data_set"))
+    _print(refresh_dashboard(lake, args.readers).orderBy("reader", "data_set"))
 
 
 def report(lake: Lakehouse, args: Namespace) -> None:
     """Answer the study's questions from the gold tables, as one reader may see them."""
-    _show_all(answers(lake, args.reader or session_user(lake.spark)))
+    found = answers(lake, args.reader or session_user(lake.spark))
+    _deliver(lake, args, {name: answer.rows for name, answer in found.items()})
 
 
 def profile(lake: Lakehouse, args: Namespace) -> None:
     """Profile the raw, clean and quarantine tables."""
-    _show_all(data_profiles(lake))
+    _deliver(lake, args, data_profiles(lake))
 
 
 def show(lake: Lakehouse, args: Namespace) -> None:
     """Show the first rows of any stored table, such as incidents or a quarantine. No reader's policies apply."""
-    _show(lake.read(args.table).where(args.where))
+    lake.read(args.table).where(args.where).show(args.rows, truncate=False)
+
+
+def describe(lake: Lakehouse, args: Namespace) -> None:
+    """List the columns, rows, files, bytes, tags and access rules of tables, changing nothing."""
+    names = args.tables or [name for name in lake.table_names() if lake.exists(name)]
+    if not names:
+        raise MissingTable(f"there are no tables in {lake.folder.path}")
+    _print(inventory.describe(lake, names).orderBy("table_name"))
 
 
 def estimate(lake: Lakehouse, args: Namespace) -> None:
     """Fit the models of the toll's effects to the stored trips. No reader's policies apply."""
-    _show_all(estimates(lake))
+    _deliver(lake, args, estimates(lake))
 
 
 def sql(lake: Lakehouse, args: Namespace) -> None:
     """Run a SQL statement on the gold tables, as one reader may see them."""
-    open_gold(lake, args.reader or session_user(lake.spark))
-    expose_release_status(lake)
-    _show(lake.spark.sql(args.statement))
+    session = ReaderSession(lake, args.reader or session_user(lake.spark))
+    _deliver(lake, args, {"query": session.sql(args.statement)})
 
 
 def entitle(lake: Lakehouse, args: Namespace) -> None:
     """Add an entitlement, or with --update set all those a user has."""
     edit = entitlements.set_access if args.update else entitlements.add_entitlement
-    edit(lake.table("entitlements"), args.user, args.scope, args.pay)
+    edit(lake, args.user, args.scope, args.pay)
 
 
 def apply_changes(lake: Lakehouse, args: Namespace) -> None:
@@ -143,22 +172,28 @@ def apply_changes(lake: Lakehouse, args: Namespace) -> None:
 def tag(lake: Lakehouse, args: Namespace) -> None:
     """Tag a column, then list the tags of all gold tables."""
     tags.set_tag(lake, args.table, args.column, tags.Tag(args.name, args.value))
-    _show(tags.list_tags(lake, lake.table_names("gold_*")))
+    _print(tags.list_tags(lake, lake.table_names("gold_*")))
 
 
 def audit(lake: Lakehouse, args: Namespace) -> None:
-    """List the runs whose releases disagree with today's gate, and what each entitled user can see."""
-    release_log, checks = lake.read("release_log"), lake.read("reconciliation_log")
-    verdicts = gate(release_log, checks, lake.read("gold_crz_zones"), study=lake.study)
-    _show(releases.audit(verdicts, release_log).where("finding <> 'consistent'"))
-    _show(audit_access(lake.read("gold_daily_segment"), lake.read("entitlements")).orderBy("user_email"))
+    """List the runs whose releases disagree with their gate, and what each entitled user can see."""
+    recorded = lake.read("run_verdicts") if lake.exists("run_verdicts") else None
+    runs = releases.audit(lake.read("reconciliation_log"), lake.read("release_log"), recorded)
+    access = audit_access(lake.read("gold_daily_segment"), lake.read("entitlements"))
+    findings = runs.where("finding <> 'consistent'").orderBy("run_id")
+    _deliver(lake, args, {"releases": findings, "access": access.orderBy("user_email")})
+
+
+def maintain(lake: Lakehouse, args: Namespace) -> None:
+    """Cluster and compact the months of the trip tables that deliveries have touched."""
+    print("rewritten:", ", ".join(maintenance.maintain_trip_tables(lake)) or "nothing")
 
 
 def compact(lake: Lakehouse, args: Namespace) -> None:
     """Rewrite a fragmented table, and list the folders that its current version no longer uses."""
     table = lake.table(args.table)
     maintenance.compact(table)
-    _show(maintenance.file_summary(table))
+    _print(maintenance.file_summary(table))
     for folder in table.unused_folders():
         print(folder.path)
 
@@ -172,17 +207,27 @@ def tune(lake: Lakehouse, args: Namespace) -> None:
 def compare_layouts(lake: Lakehouse, args: Namespace) -> None:
     """Store one month of trips partitioned and clustered, and show what a selective read costs under each."""
     tables = layouts.store_both(lake, lake.trips_within(lake.study.focus_month))
-    _show(layouts.compare_costs(tables, layouts.pickups(args.zone, DateRange(args.start, args.end))))
+    _print(layouts.compare_costs(tables, layouts.pickups(args.zone, DateRange(args.start, args.end))))
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=False)
+def _print(rows: DataFrame) -> None:
+    """Print every row as CSV, fetching one partition at a time."""
+    by_place = rows.toDF(*[f"column_{place}" for place in range(len(rows.columns))])
+    as_text = by_place.select([F.col(name).cast("string") for name in by_place.columns])
+    lines = csv.writer(sys.stdout, lineterminator="\n")
+    lines.writerow(rows.columns)
+    lines.writerows(as_text.toLocalIterator())
 
 
-def _show_all(results: Mapping[str, DataFrame]) -> None:
-    for title, rows in results.items():
-        print(title)
-        _show(rows)
+def _deliver(lake: Lakehouse, args: Namespace, results: Mapping[str, DataFrame]) -> None:
+    if args.print:
+        for title, rows in results.items():
+            print(f"# {title}")
+            _print(rows)
+        return
+    default = lake.folder / "results" / f"{args.job.__name__}-{datetime.now(UTC):%Y%m%dT%H%M%S%fZ}"
+    for place in write_results(results, Location(lake.spark, args.out) if args.out else default, args.format).values():
+        print(place.path)
 
 
 def _instant(text: str) -> datetime:
@@ -195,11 +240,16 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--root", required=True, help="folder or URI that holds all environments")
     parser.add_argument("--env", default="dev", help="the environment to work in (default: dev)")
     parser.add_argument("--extract", help="folder of Parquet tables that count as landed; the same in every run")
+    parser.add_argument("--zone-min-pickups", type=int, default=STUDY.zone_min_pickups, help="for a zone to be tolled")
     subparsers = parser.add_subparsers(required=True, metavar="command")
 
-    def add_command(job: Callable[[Lakehouse, Namespace], None]) -> ArgumentParser:
+    def add_command(job: Callable[[Lakehouse, Namespace], None], has_results: bool = False) -> ArgumentParser:
         command = subparsers.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
+        if has_results:
+            command.add_argument("--out", help="folder for the results (default: a new one in <root>/<env>/results)")
+            command.add_argument("--format", choices=FORMATS, default="csv")
+            command.add_argument("--print", action="store_true", help="print all rows instead of writing files")
         return command
 
     _add_load_commands(add_command)
@@ -221,6 +271,14 @@ def _add_load_commands(add_command: Callable[..., ArgumentParser]) -> None:
     command.add_argument("--max-quarantine-pct", type=float, default=MAX_QUARANTINE_PCT)
     command.add_argument("--recheck", nargs="+", default=[], metavar="MONTH", help="months to check and gate again")
 
+    command = add_command(repair)
+    command.add_argument("run_id")
+    command.add_argument("--max-quarantine-pct", type=float, help="default: the run's own limit")
+
+    command = add_command(replay, has_results=True)
+    for limit in fields(Limits):
+        command.add_argument(f"--{limit.name.replace('_', '-')}", type=limit.type, help="default: as it is")
+
     command = add_command(refresh)
     command.add_argument("--run-id", **run_id)
 
@@ -248,17 +306,21 @@ def _add_read_commands(add_command: Callable[..., ArgumentParser]) -> None:
     command = add_command(dashboard)
     command.add_argument("readers", nargs="+")
 
-    command = add_command(report)
+    command = add_command(report, has_results=True)
     command.add_argument("--reader", help="default: the session's user")
 
-    add_command(profile)
-    add_command(estimate)
+    add_command(profile, has_results=True)
+    add_command(estimate, has_results=True)
 
     command = add_command(show)
     command.add_argument("table")
     command.add_argument("--where", default="true", help="a SQL condition")
+    command.add_argument("--rows", type=int, default=20)
+
+    command = add_command(describe)
+    command.add_argument("tables", nargs="*", help="default: all")
 
-    command = add_command(sql)
+    command = add_command(sql, has_results=True)
     command.add_argument("--reader", help="default: the session's user")
     command.add_argument("statement")
 
@@ -277,7 +339,9 @@ def _add_admin_commands(add_command: Callable[..., ArgumentParser]) -> None:
     for name in ("table", "column", "name", "value"):
         command.add_argument(name)
 
-    add_command(audit)
+    add_command(audit, has_results=True)
+
+    add_command(maintain)
 
     command = add_command(compact)
     command.add_argument("table")
@@ -297,8 +361,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tollhouse").setLevel(logging.INFO)
+    study = replace(STUDY, zone_min_pickups=args.zone_min_pickups)
     try:
-        args.job(Lakehouse(spark or start_session(), args.root, args.env, args.extract), args)
+        args.job(Lakehouse(spark or start_session(), args.root, args.env, args.extract, study), args)
     except EXPECTED_FAILURES as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -2,45 +2,71 @@
 
 Changes are ordered by ``changed_at``, then ``change_id``. Their outcome is worked out from aggregates per
 user, so no task ever has to hold or sort all changes of a busy user.
+
+A change may arrive after later ones. So every change is logged, direct edits included, and a user's rows are
+their log replayed on a baseline: the table as it was before its first change. A direct edit is timed after all
+that its user has had, so that a late change from before can't undo it.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollhouse.governance.policies import ALL_SCOPES
+from tollhouse.governance.sql_access import follow_entitlements
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import literal_rows, union_all
-from tollhouse.operators.joins import salted_join
-from tollhouse.sources.schemas import OPERATIONS
+from tollhouse.operators.joins import broadcast_if_small, salted_join
+from tollhouse.sources.schemas import INPUTS, OPERATIONS
 from tollhouse.sources.scratch import materialize
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches, has_batch
 
 ACCESS = ["scope_value", "can_see_sensitive"]
+CHANGE_LOG = "entitlement_change_log"
 
 
-def add_entitlement(table: Table, user: str, scope: str, can_see_sensitive: bool) -> None:
+def add_entitlement(lake: Lakehouse, user: str, scope: str, can_see_sensitive: bool) -> None:
     """Add one row, whatever the user holds already."""
-    table.append(literal_rows(table.spark, [(user, scope, can_see_sensitive)], OPERATIONS["entitlements"]))
+    _edit(lake, "insert", literal_rows(lake.spark, [(user, scope, can_see_sensitive)], OPERATIONS["entitlements"]))
 
 
-def set_access(table: Table, user: str, scope: str, can_see_sensitive: bool) -> None:
+def set_access(lake: Lakehouse, user: str, scope: str, can_see_sensitive: bool) -> None:
     """Set all of one user's existing rows. A user without rows gets none."""
-    theirs = F.col("user_email") == user
-    values = zip(ACCESS, (scope, can_see_sensitive), strict=True)
-    table.replace(table.read().withColumns({name: F.when(theirs, new).otherwise(F.col(name)) for name, new in values}))
+    _edit(lake, "update", literal_rows(lake.spark, [(user, scope, can_see_sensitive)], OPERATIONS["entitlements"]))
 
 
-def grant_if_absent(table: Table, users: DataFrame) -> DataFrame:
+def grant_if_absent(lake: Lakehouse, users: DataFrame) -> DataFrame:
     """Give full access to each ``user_email`` that has no row, and return the added rows. No access is widened."""
-    absent = users_of(users).join(users_of(table.read()), "user_email", "left_anti")
+    absent = users_of(users).join(users_of(lake.read("entitlements")), "user_email", "left_anti")
     grants = _with_full_access(materialize(absent))
-    return grants if grants.isEmpty() else table.append(grants)
+    if not grants.isEmpty():
+        _edit(lake, "ensure", grants)
+    return grants
+
+
+def apply_changes(lake: Lakehouse, changes: DataFrame, batch_id: int | None = None) -> None:
+    """Log timed changes and replay the users that they name, all at once for readers. Other users' rows stay."""
+    table, baseline, change_log = map(lake.table, ("entitlements", "entitlements_baseline", CHANGE_LOG))
+    progress = {} if batch_id is None else {"last_batch": batch_id}
+    version = table.version()
+    if not baseline.exists():
+        baseline.replace(table.read())
+    elif version.properties.get("replayed_version", version.number) != version.number:
+        _adopt_outside_edits(table, baseline, change_log)
+    if batch_id is None or not has_batch(change_log, batch_id):
+        changes = change_log.append(changes.to(StructType.fromDDL(INPUTS["entitlement_changes"])), **progress)
+
+    users = broadcast_if_small(materialize(users_of(changes)))
+    start, history = (source.read().join(users, "user_email", "left_semi") for source in (baseline, change_log))
+    rows = table.read().join(users, "user_email", "left_anti").union(replay(start, history))
+    table.replace(rows, replayed_version=table.version().number + 1, **progress)
+    follow_entitlements(lake)
 
 
-def apply_updates(table: Table, changes: DataFrame) -> None:
-    """Set each user's rows to the latest of their 'update' changes, all at once for readers."""
-    table.replace(replay(table.read(), of_kind(changes, "update")))
+def follow_changes(lake: Lakehouse, changes: DataFrame) -> None:
+    """Keep ``entitlements`` current from a stream of changes."""
+    apply_new_batches(changes, lake.table("entitlements"), lambda batch, batch_id: apply_changes(lake, batch, batch_id))
 
 
 def of_kind(changes: DataFrame, *kinds: str) -> DataFrame:
@@ -80,27 +106,24 @@ def replay(entitlements: DataFrame, changes: DataFrame) -> DataFrame:
     return salted_join(rows, last_updates, "user_email", "left").select("user_email", *access)
 
 
-def follow_changes(lake: Lakehouse, changes: DataFrame) -> None:
-    """Keep ``entitlements`` current from a stream of changes.
-
-    A change may arrive after later ones, so all are logged, and each batch replays the log on a baseline.
-    The baseline is the table as the stream first found it. It is taken anew after any direct edit, so that
-    a replay never undoes one.
-    """
-    table = lake.table("entitlements")
-    baseline, change_log = lake.table("entitlements_baseline"), lake.table("entitlement_change_log")
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        current = table.version()
-        if current.properties.get("streamed_version") != current.number:
-            baseline.replace(table.read(), first_batch=batch_id)
-        if not has_batch(change_log, batch_id):
-            change_log.append(batch.withColumn("batch_id", F.lit(batch_id)), last_batch=batch_id)
-
-        logged = change_log.read().where(F.col("batch_id") >= baseline.get_property("first_batch"))
-        table.replace(replay(baseline.read(), logged), last_batch=batch_id, streamed_version=current.number + 1)
-
-    apply_new_batches(changes, table, apply)
+def _edit(lake: Lakehouse, kind: str, rows: DataFrame) -> None:
+    """Apply rows as changes made now, or right after their user's last change if some clock ran ahead."""
+    change_log = lake.table(CHANGE_LOG)
+    change_log.create_if_missing(INPUTS["entitlement_changes"])
+    ahead = change_log.read().where("changed_at >= now()").groupBy("user_email").agg(F.max("changed_at").alias("last"))
+    changed_at = F.coalesce(F.timestamp_micros(F.unix_micros("last") + 1), F.now())
+    stamp = {"change_id": F.lit(0), "changed_at": changed_at, "change_kind": F.lit(kind)}
+    apply_changes(lake, rows.join(ahead, "user_email", "left").withColumns(stamp))
+
+
+def _adopt_outside_edits(table: Table, baseline: Table, change_log: Table) -> None:
+    """Someone wrote to the table without logging it. Users whose rows changed start anew from those; no other does."""
+    actual, expected = table.read(), materialize(replay(baseline.read(), change_log.read()))
+    edited = materialize(users_of(actual.exceptAll(expected).union(expected.exceptAll(actual))))
+    others = baseline.read().join(edited, "user_email", "left_anti")
+    baseline.replace(others.union(actual.join(edited, "user_email", "left_semi")))
+    change_log.replace(change_log.read().join(edited, "user_email", "left_anti"))
+    table.set_properties(replayed_version=table.version().number + 1)
 
 
 def _with_full_access(users: DataFrame) -> DataFrame:

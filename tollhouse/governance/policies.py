@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from tollhouse.functions import count_rows, sum_if, summed
 from tollhouse.governance.tags import FINANCIAL, PARTNER, governed_columns
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.operators.frames import has_at_most
-from tollhouse.operators.joins import MAX_BROADCAST_ROWS, join_for
+from tollhouse.operators.joins import broadcast_if_small, join_for
 
 ALL_SCOPES = "*"
 
@@ -26,7 +25,7 @@ class Audience:
         self.lake = lake
         self.readers = list(dict.fromkeys(readers))
         grants = lake.read("entitlements").where(F.col("user_email").isin(self.readers)).distinct()
-        self._grants = F.broadcast(grants) if has_at_most(grants, MAX_BROADCAST_ROWS) else grants
+        self._grants = broadcast_if_small(grants)
 
     def read(self, table: str) -> DataFrame:
         """A table once per reader, as each may see it, with their address as the first column, ``reader``.

@@ -91,16 +91,16 @@ def entitlement_grant_absent(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _with_entitlements(spark, data_dir)
     requests = entitlements.of_kind(lake.extract.read("entitlement_changes"), "ensure")
     existing = lake.read("entitlements")
-    added = entitlements.grant_if_absent(lake.table("entitlements"), requests)
+    added = entitlements.grant_if_absent(lake, requests)
     return existing.withColumn("inserted", F.lit(False)).union(added.withColumn("inserted", F.lit(True)))
 
 
 def entitlement_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entitlements after the pending 'update' changes, with the rows they set marked."""
     lake = _with_entitlements(spark, data_dir)
-    changes = lake.extract.read("entitlement_changes")
-    entitlements.apply_updates(lake.table("entitlements"), changes)
-    updated = entitlements.users_of(entitlements.of_kind(changes, "update")).withColumn("updated", F.lit(True))
+    updates = entitlements.of_kind(lake.extract.read("entitlement_changes"), "update")
+    entitlements.apply_changes(lake, updates)
+    updated = entitlements.users_of(updates).withColumn("updated", F.lit(True))
     return salted_join(lake.read("entitlements"), updated, "user_email", "left").fillna(False, "updated")
 
 

@@ -1,6 +1,10 @@
 """The gold tables and their access rules for people who write SQL."""
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from tollhouse.governance.policies import ALL_SCOPES, Audience
+from tollhouse.jobs.release import expose_release_status
 from tollhouse.lakehouse import Lakehouse
 
 # Each subquery is correlated by equalities alone, so Spark runs it as a hash join.
@@ -13,22 +17,70 @@ PAY_MASK = """
     RETURN if((SELECT bool_or(can_see_sensitive) FROM {entitlements} WHERE user_email = reader), amount, NULL)"""
 
 
-def open_gold(lake: Lakehouse, reader: str) -> list[str]:
-    """Create a session view for each built gold table, as the reader may see it now. Returns their names."""
-    audience = Audience(lake, [reader])
-    names = [name for name in lake.table_names("gold_*") if lake.exists(name)]
-    for name in names:
-        audience.read(name).drop("reader").createOrReplaceTempView(name)
-    return names
+class ReaderSession:
+    """A Spark session of one reader's own, in which they query the gold tables and the release status by name.
+
+    Before each query the views are pointed at the tables' current versions, so the row filter and the pay mask
+    follow every edit of the entitlements, whoever made it. The access functions are there too, and know this
+    reader's entitlements alone. No other table can be named, nor any path.
+    """
+
+    def __init__(self, lake: Lakehouse, reader: str) -> None:
+        self.reader = reader
+        self._lake = Lakehouse(_session_without_files(lake.spark), lake.folder.parent.path, lake.environment)
+        self._versions: dict[str, int] = {}
+
+    def sql(self, query: str) -> DataFrame:
+        """The result of a query. Statements that define or change something are refused as errors of syntax."""
+        self._catch_up()
+        return self._lake.spark.sql(f"({query.rstrip().removesuffix(';')}\n)")
+
+    def _catch_up(self) -> None:
+        lake = self._lake
+        gold = [name for name in lake.table_names("gold_*") if lake.exists(name)]
+        versions = {name: lake.table(name).version().number for name in (*gold, "entitlements", "release_status")}
+        if versions == self._versions:
+            return
+        audience = Audience(lake, [self.reader])
+        for name in gold:
+            audience.read(name).drop("reader").createOrReplaceTempView(name)
+        _define_functions(lake, lake.read("entitlements").where(F.col("user_email") == self.reader))
+        if lake.exists("release_status"):
+            expose_release_status(lake)
+        self._versions = versions
 
 
 def define_access_functions(lake: Lakehouse) -> None:
-    """Define the two policies as SQL functions of the session, over the entitlements as they are now.
+    """Define the two policies as SQL functions of the session. They follow the edits that it makes from then on.
 
     For the environment 'dev' they are ``dev_may_see(reader, scope)`` and ``dev_mask_pay(reader, amount)``.
     They govern results that aren't stored, and so have no tags.
     """
-    view = f"{lake.environment}_entitlements"
-    lake.read("entitlements").createOrReplaceTempView(view)
+    _define_functions(lake, lake.read("entitlements"))
+
+
+def follow_entitlements(lake: Lakehouse) -> None:
+    """If the session has the access functions, let them see the entitlements as they are now."""
+    if lake.spark.catalog.tableExists(_grants_view(lake)):
+        define_access_functions(lake)
+
+
+def _grants_view(lake: Lakehouse) -> str:
+    return f"{lake.environment}_grants"
+
+
+def _define_functions(lake: Lakehouse, grants: DataFrame) -> None:
+    view = _grants_view(lake)
+    grants.createOrReplaceTempView(view)
     for definition in (ROW_FILTER, PAY_MASK):
         lake.spark.sql(definition.format(environment=lake.environment, entitlements=view, all_scopes=ALL_SCOPES))
+
+
+def _session_without_files(spark: SparkSession) -> SparkSession:
+    """A session with the same settings but no views, in which SQL can't read a path."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.runSQLOnFiles", "false")
+    return session

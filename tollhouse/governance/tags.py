@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import literal_rows
+from tollhouse.sources.tables import Version
 
 
 class Tag(NamedTuple):
@@ -63,7 +64,7 @@ def apply_standard_tags(lake: Lakehouse) -> None:
 
 def tags_of(lake: Lakehouse, table: str) -> list[tuple[str, Tag]]:
     """The (column, tag) pairs stored with a table."""
-    stored = lake.table(table).get_property("tags", {})
+    stored = Version.latest(lake.location(table)).properties.get("tags", {})
     return [(column, Tag(name, value)) for column, tags in stored.items() for name, value in tags.items()]
 
 

@@ -2,13 +2,14 @@
 
 import json
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollhouse.jobs.gold import refresh_gold
 from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.release import refresh_release_status
 from tollhouse.lakehouse import Lakehouse
@@ -16,7 +17,7 @@ from tollhouse.operators.frames import distinct_values, literal_rows
 from tollhouse.plans import reconciliation
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
 from tollhouse.sources.landing import LINEAGE
-from tollhouse.sources.schemas import OPERATIONS
+from tollhouse.sources.schemas import OPERATIONS, RUN_VERDICT
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ class Verdict:
     checks: int
     mismatches: int
     quarantine_pct: float
-    bad_zones: int
+    misplaced_zones: list[str]
     gate: str
     reasons: str
 
@@ -57,6 +58,10 @@ class QualityGateFailed(RuntimeError):
         self.build = build
 
 
+class UnknownRun(LookupError):
+    """No run of that id got as far as its row checks."""
+
+
 def run_build(
     lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_QUARANTINE_PCT, recheck: Collection[str] = ()
 ) -> Build:
@@ -73,23 +78,38 @@ def run_build(
         return build
 
     refresh_lakehouse(lake, run_id)
-    row_checks = reconcile(lake, run_id, build.periods)
-    build = replace(build, row_checks=row_checks, verdict=judge(lake, run_id, row_checks, max_quarantine_pct))
-    log.info("run %s: %s", run_id, build.verdict)
+    return _conclude(lake, replace(build, row_checks=reconcile(lake, run_id, build.periods)), max_quarantine_pct)
 
-    if build.outcome == "fail":
-        failure = QualityGateFailed(build)
-        _append(lake, "incidents", [(run_id, str(failure), F.current_timestamp())])
-        raise failure
-    _append(lake, "release_log", [(run_id, json.dumps(build.periods), F.current_timestamp(), "passed quality gate")])
-    refresh_release_status(lake)
-    return build
 
+def repair_build(lake: Lakehouse, run_id: str, max_quarantine_pct: float | None = None) -> Build:
+    """Put an earlier run through the gate again, once the cause of its incident is mended.
+
+    The toll zone and the gold tables are brought in line with the lakehouse's study. The run keeps its months,
+    rows and checks, and by default its limit: nothing is registered, loaded or reconciled. It is certified at
+    most once.
 
-def attempt_build(lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_QUARANTINE_PCT) -> Build:
-    """As ``run_build``, for callers that carry on after a failing gate, such as a backfill."""
+    Raises:
+        QualityGateFailed: The gate failed again, and another incident has been recorded.
+        UnknownRun: The run left neither a verdict nor a row check.
+    """
+    is_own = F.col("run_id") == run_id
+    row_checks = lake.read("reconciliation_log").where(is_own)
+    last = lake.exists("run_verdicts") and lake.read("run_verdicts").where(is_own).orderBy(F.desc("judged_at")).first()
+    periods = last.periods if last else sorted(distinct_values(row_checks, "file_period"))
+    if not periods:
+        raise UnknownRun(f"run {run_id} left nothing to repair")
+    if max_quarantine_pct is None:
+        max_quarantine_pct = last.max_quarantine_pct if last else MAX_QUARANTINE_PCT
+    refresh_gold(lake)
+    return _conclude(lake, Build(run_id, 0, periods, row_checks), max_quarantine_pct)
+
+
+def attempt_build(
+    lake: Lakehouse, run_id: str, max_quarantine_pct: float = MAX_QUARANTINE_PCT, job: Callable[..., Build] = run_build
+) -> Build:
+    """As ``run_build`` or ``repair_build``, for callers that carry on after a failing gate, such as a backfill."""
     try:
-        return run_build(lake, run_id, max_quarantine_pct)
+        return job(lake, run_id, max_quarantine_pct)
     except QualityGateFailed as failure:
         return failure.build
 
@@ -143,7 +163,26 @@ def judge(lake: Lakehouse, run_id: str, row_checks: DataFrame, max_quarantine_pc
     """Put one run's row checks and the current toll zone through the quality gate."""
     run = literal_rows(lake.spark, [(run_id,)], "run_id string")
     verdict = reconciliation.gate(run, row_checks, lake.read("gold_crz_zones"), max_quarantine_pct, lake.study)
-    return Verdict(**verdict.drop("run_id").first().asDict())
+    return Verdict(**verdict.drop("run_id", "bad_zones").first().asDict())
+
+
+def _conclude(lake: Lakehouse, build: Build, max_quarantine_pct: float) -> Build:
+    """Judge a run and record the verdict with its limit. Then certify the run, or record an incident and fail."""
+    run_id, now = build.run_id, F.current_timestamp()
+    build = replace(build, verdict=judge(lake, run_id, build.row_checks, max_quarantine_pct))
+    log.info("run %s: %s", run_id, build.verdict)
+    record = (run_id, build.periods, max_quarantine_pct, build.outcome, build.verdict.reasons, now)
+    lake.table("run_verdicts").append(literal_rows(lake.spark, [record], RUN_VERDICT))
+
+    if build.outcome == "fail":
+        failure = QualityGateFailed(build)
+        _append(lake, "incidents", [(run_id, str(failure), now)])
+        raise failure
+    periods = json.dumps(build.periods)
+    if lake.read("release_log").where((F.col("run_id") == run_id) & (F.col("periods") == periods)).isEmpty():
+        _append(lake, "release_log", [(run_id, periods, now, "passed quality gate")])
+    refresh_release_status(lake)
+    return build
 
 
 def _append(lake: Lakehouse, table: str, rows: list[tuple]) -> None:

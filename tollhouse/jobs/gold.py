@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.jobs.silver import changed_keys
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.plans import gold
 from tollhouse.plans.zones import derive_toll_zone, segment_trips
 from tollhouse.session import map_concurrently
+from tollhouse.study import DateRange
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +37,12 @@ class SourceState:
     """What a table was computed from. It is committed with the table, so a refresh can resume after a stop.
 
     Attributes:
-        definition: Stands for the study's settings and the zones. A change restates every day.
-        clean_rows_by_day: A change restates that day.
+        definition: Stands for the study's settings, silver's last rebuild and the zones. A change restates every day.
+        delivered_at: The version of silver at which each day got rows since. A change restates that day.
     """
 
     definition: str
-    clean_rows_by_day: dict[str, int]
+    delivered_at: dict[str, int]
 
 
 def refresh_gold(lake: Lakehouse, names: Collection[str] = tuple(GOLD_TABLES)) -> dict[str, list[str]]:
@@ -50,13 +50,10 @@ def refresh_gold(lake: Lakehouse, names: Collection[str] = tuple(GOLD_TABLES)) -
 
     Returns the days that were rewritten in each.
     """
-    study = lake.study
-    clean_rows_by_day = lake.table("silver_trips").get_property("clean_rows_by_day", {})
-    crz_zones = _refresh_toll_zone(lake, clean_rows_by_day)
+    study, crz_zones = lake.study, _refresh_toll_zone(lake)
     (zone_fingerprint,) = crz_zones.where("in_crz").agg(F.bit_xor(F.xxhash64("zone_id"))).first()
     segments = segment_trips(lake.trips_within(study.window), crz_zones, lake.read("dim_zone"), study)
-    state = SourceState(f"{study!r}, toll zone {zone_fingerprint}", clean_rows_by_day)
-    return publish_gold(lake, segments, names, state)
+    return publish_gold(lake, segments, names, _state(lake, study.window, f"toll zone {zone_fingerprint}"))
 
 
 def publish_gold(
@@ -78,11 +75,17 @@ def roll_up(lake: Lakehouse, names: Collection[str], state: SourceState | None =
     return dict(zip(names, rewritten, strict=True))
 
 
-def _refresh_toll_zone(lake: Lakehouse, clean_rows_by_day: dict[str, int]) -> DataFrame:
+def _state(lake: Lakehouse, dates: DateRange, zones: str) -> SourceState:
+    silver = lake.table("silver_trips").version().properties
+    delivered_at = silver.get("delivered_at", {})
+    within_dates = {day: delivered_at[day] for day in map(str, dates.days()) if day in delivered_at}
+    return SourceState(f"{lake.study!r}, silver {silver.get('rebuilt_at')}, {zones}", within_dates)
+
+
+def _refresh_toll_zone(lake: Lakehouse) -> DataFrame:
     """``gold_crz_zones``, derived again only if the zone list or the trips of the zone window have changed."""
     table, zones, window = lake.table("gold_crz_zones"), lake.table("dim_zone"), lake.study.zone_window
-    rows_in_window = {day: clean_rows_by_day.get(day, 0) for day in map(str, window.days())}
-    state = asdict(SourceState(f"{lake.study!r}, zone list {zones.version().number}", rows_in_window))
+    state = asdict(_state(lake, window, f"zone list {zones.version().number}"))
     if table.get_property("source_state") != state:
         table.replace(derive_toll_zone(lake.trips_within(window), zones.read(), lake.study), source_state=state)
     return table.read()
@@ -107,12 +110,16 @@ def _store(lake: Lakehouse, name: str, rows: DataFrame, state: SourceState | Non
     """Write the days of ``rows`` that are out of date in the table, and return them."""
     table = lake.table(name)
     stored = table.get_property("source_state")
+    if state and name == "gold_weather_demand":
+        weather = lake.table("silver_weather_daily").version().number
+        state = replace(state, definition=f"{state.definition}, weather {weather}")
+    if state and stored == asdict(state):
+        return []
     if not (state and stored and name in REFRESHED_BY_DAY and stored["definition"] == state.definition):
         table.replace(rows, source_state=asdict(state) if state else None)
         return [str(day) for day in lake.study.window.days()]
 
-    days = changed_keys(state.clean_rows_by_day, stored["clean_rows_by_day"])
-    if days:
-        table.replace_slices(rows, "service_date", days, source_state=asdict(state))
+    days = sorted(day for day, version in state.delivered_at.items() if stored["delivered_at"].get(day) != version)
+    table.replace_slices(rows, "service_date", days, source_state=asdict(state))
     log.info("%s: rewrote %d days", name, len(days))
     return days

@@ -1,11 +1,12 @@
 """What a lakehouse holds. Each report keeps the table versions of the moment it was asked for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows
+from tollhouse.governance import tags
 from tollhouse.jobs.gold import GOLD_TABLES
 from tollhouse.lakehouse import STREAM_TABLES, Lakehouse
 from tollhouse.operators.frames import literal_rows, union_all
@@ -14,6 +15,8 @@ from tollhouse.sources.services import SERVICES
 # The tables that a refresh maintains for readers, as opposed to its own summaries and metrics.
 PUBLISHED_TABLES = [
     *STREAM_TABLES,
+    *[service.clean_table for service in SERVICES],
+    *[service.quarantine_table for service in SERVICES],
     "bronze_weather",
     "dim_zone",
     "silver_trips",
@@ -38,6 +41,21 @@ def table_sizes(tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(size(name, rows) for name, rows in tables.items())
 
 
+def describe(lake: Lakehouse, names: Iterable[str] = tuple(PUBLISHED_TABLES)) -> DataFrame:
+    """Each table's rows, columns, files, tags and access rules, as they are stored. Nothing is written."""
+    tables = {name: lake.read(name) for name in names}
+    facts = literal_rows(
+        lake.spark,
+        [(name, list(map(" ".join, rows.dtypes)), *_access_rules(lake, name)) for name, rows in tables.items()],
+        """table_name string, column_types array<string>, tags array<string>, row_filter_column string,
+        masked_columns array<string>, rule_source string""",
+    )
+    files = union_all(lake.files(name).withColumn("table_name", F.lit(name)) for name in tables)
+    storage = files.groupBy("table_name").agg(count_rows("n_files"), F.sum("file_size").alias("size_bytes"))
+    described = facts.join(table_sizes(tables), "table_name").join(storage, "table_name", "left").fillna(0)
+    return described.select("table_name", "row_count", "column_types", "n_files", "size_bytes", *facts.columns[2:])
+
+
 def service_totals(lake: Lakehouse) -> DataFrame:
     """Per service, the rows at each stage from raw to de-duplicated, and the fares of the last."""
     every_service = literal_rows(lake.spark, [(service.name,) for service in SERVICES], "service string")
@@ -61,6 +79,15 @@ def lakehouse_totals(lake: Lakehouse) -> DataFrame:
     return rows.agg(*_count_stages(*trip_stages, "crz_zones"))
 
 
+def _access_rules(lake: Lakehouse, table: str) -> tuple[list[str], str | None, list[str], str | None]:
+    """A table's tags, the columns that filter its rows, those under the pay mask, and where these rules come from."""
+    governed = tags.governed_columns(lake, table)
+    scoped, masked = sorted(governed[tags.PARTNER]), sorted(governed[tags.FINANCIAL])
+    listed = sorted(f"{column}:{tag.name}={tag.value}" for column, tag in tags.tags_of(lake, table))
+    source = "table" if table in tags.OWN_RULES else "tag" if scoped or masked else None
+    return listed, ", ".join(scoped) or None, masked, source
+
+
 def _trips_by_stage(lake: Lakehouse) -> DataFrame:
     """``service`` and ``stage`` of every stored trip row; de-duplicated ones also bring their ``passenger_fare``."""
     no_fare = F.lit(None).cast("double").alias("passenger_fare")
@@ -72,6 +99,7 @@ def _trips_by_stage(lake: Lakehouse) -> DataFrame:
             ("clean_rows", service.clean_table),
             ("quarantined_rows", service.quarantine_table),
         )
+        if table in STREAM_TABLES or lake.exists(table)
     ]
     if lake.exists("silver_trips"):
         trips = lake.read("silver_trips")

@@ -1,6 +1,6 @@
 """Storing the same trips in two layouts, to see which one a selective read can skip more of."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from functools import reduce
 from operator import and_
@@ -8,16 +8,14 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows, percent, sum_if, summed
+from tollhouse.functions import count_rows, percent, sum_if
 from tollhouse.jobs.maintenance import file_summary
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import union_all
+from tollhouse.sources.footers import Bounds, row_groups
 from tollhouse.sources.tables import Table
 from tollhouse.study import DateRange
 
-# The least and the greatest value that a read asks for, per column.
-Bounds = Mapping[str, tuple[int, int] | tuple[date, date]]
-
 # A typical selective read: one zone for one week.
 SAMPLE_ZONE = 132
 SAMPLE_WEEK = DateRange(date(2025, 1, 13), date(2025, 1, 19))
@@ -55,33 +53,33 @@ def compare_costs(tables: Mapping[str, Table], bounds: Bounds) -> DataFrame:
     return costs.withColumn("chosen", F.row_number().over(Window.orderBy("bytes_read", "files_read", "layout")) == 1)
 
 
-def read_cost(table: Table, bounds: Bounds) -> DataFrame:
-    """One row that says how many files, bytes and rows a read within the bounds cannot skip.
+def read_cost(table: Table, bounds: Bounds, columns: Collection[str] = ("trip_miles",)) -> DataFrame:
+    """One row that says how many files, row groups, rows and bytes a read of the columns within the bounds needs.
 
-    A file is skipped if its range of some column misses the bounds, which Spark learns from the folder
-    name or the Parquet footer. Skipping row groups inside a file can only lower these figures.
+    A row group is skipped if its folder's name or its statistics rule out the bounds. Of the others, only the
+    bytes of the wanted and the bounded columns count. All but ``rows_matched`` comes from the footers.
     """
-    overlaps = _all_of((F.min(name) <= high) & (F.max(name) >= low) for name, (low, high) in bounds.items())
-    files = (
-        table.read(with_files=True)
-        .groupBy("file_path", "file_size")
+    files = table.files()
+    in_folders = {name: ends for name, ends in bounds.items() if name in files.columns}
+    folders = files.select("file_path", _is_within(in_folders).alias("folder_matches"))
+    is_read = (F.col("may_match") & F.col("folder_matches")).eqNullSafe(True)
+    size = {name: F.lit(value).cast("bigint") for name, value in file_summary(table).first().asDict().items()}
+    return (
+        row_groups(files, bounds, {*columns, *bounds})
+        .join(folders, "file_path")
         .agg(
-            count_rows("file_rows"),
-            F.count_if(_is_within(bounds)).alias("rows_matched"),
-            overlaps.eqNullSafe(True).alias("opened"),
+            size["table_files"].alias("table_files"),
+            F.count_distinct(F.when(is_read, F.col("file_path"))).alias("files_read"),
+            count_rows("table_row_groups"),
+            F.count_if(is_read).alias("row_groups_read"),
+            size["table_bytes"].alias("table_bytes"),
+            sum_if("bytes", is_read).alias("bytes_read"),
+            F.round(percent(sum_if("bytes", is_read), size["table_bytes"]), 1).alias("pct_bytes_read"),
+            sum_if("rows", is_read).alias("rows_read"),
         )
+        .withColumn("rows_matched", table.read().where(_is_within(bounds)).agg(F.count("*")).scalar())
+        .fillna(0)
     )
-    opened = F.col("opened")
-    return files.agg(
-        count_rows("table_files"),
-        F.count_if(opened).alias("files_read"),
-        F.count_if(~opened).alias("files_skipped"),
-        F.sum("file_size").alias("table_bytes"),
-        sum_if("file_size", opened).alias("bytes_read"),
-        F.round(percent(sum_if("file_size", opened), F.sum("file_size")), 1).alias("pct_bytes_read"),
-        sum_if("file_rows", opened).alias("rows_read"),
-        *summed("rows_matched"),
-    ).fillna(0)
 
 
 def _is_within(bounds: Bounds) -> Column:
@@ -89,4 +87,4 @@ def _is_within(bounds: Bounds) -> Column:
 
 
 def _all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions)
+    return reduce(and_, conditions, F.lit(True))

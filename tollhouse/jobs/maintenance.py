@@ -1,33 +1,65 @@
 """Looking after a table's files: how many there are, and compaction."""
 
 import math
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows
+from tollhouse.lakehouse import Lakehouse
+from tollhouse.session import map_concurrently
+from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import Table
 
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
 
+TRIP_TABLES = [*[service.clean_table for service in SERVICES], "silver_trips"]
+
 
 def file_summary(table: Table) -> DataFrame:
     """One row with ``table_files`` and ``table_bytes`` of the table's current data files."""
-    files = table.read(with_files=True).select("file_path", "file_size").distinct()
-    return files.agg(count_rows("table_files"), F.zeroifnull(F.sum("file_size")).alias("table_bytes"))
+    return table.files().agg(count_rows("table_files"), F.zeroifnull(F.sum("file_size")).alias("table_bytes"))
+
+
+def maintain_trip_tables(lake: Lakehouse) -> list[str]:
+    """Cluster and compact the clean tables and ``silver_trips``, and return those that needed it.
+
+    Loads keep their progress, so this can run between any two deliveries.
+    """
+    rewritten = map_concurrently(lake.spark, lambda name: compact(lake.table(name)), TRIP_TABLES)
+    return [name for name, was_rewritten in zip(TRIP_TABLES, rewritten, strict=True) if was_rewritten]
 
 
 def compact(table: Table) -> bool:
-    """Rewrite the table into well-sized files in its own layout, if it needs it. No row changes.
+    """Rewrite what needs it into well-sized files in the table's own layout. No row changes.
 
-    Files are as large as they can be while every core still gets one to read. A table made of several
-    writes is always rewritten, because their key ranges overlap and they may hold replaced rows.
+    Several writes always need it, because their key ranges overlap and they may hold replaced rows. Of a
+    partitioned table, only the partitions concerned are rewritten.
     """
+    column, writes = table.layout.first_partition, table.version().writes
+    if all(column in write.slices for write in writes):
+        return _compact_partitions(table, column)
     files, size = file_summary(table).first()
-    bytes_per_core = size / table.spark.sparkContext.defaultParallelism
-    wanted_files = max(1, math.ceil(size / min(max(bytes_per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)))
-    fragmented = len(table.version().writes) > 1 or (files > wanted_files and not table.layout.partition_by)
+    wanted_files = _wanted_files(table, size)
+    fragmented = len(writes) > 1 or not writes[0].arranged or (files > wanted_files and not column)
     if fragmented:
         table.replace(table.read(), files=wanted_files)
     return fragmented
+
+
+def _compact_partitions(table: Table, column: str) -> bool:
+    pieces = [(value, write) for write in table.version().writes for value in write.live_slices(column)]
+    writes_of = Counter(value for value, _ in pieces)
+    untidy = {value for value, write in pieces if writes_of[value] > 1 or not write.arranged}
+    if untidy:
+        (size,) = table.files().where(F.col(column).isin(untidy)).agg(F.sum("file_size")).first()
+        table.replace_slices(table.read(), column, untidy, files=_wanted_files(table, size))
+    return bool(untidy)
+
+
+def _wanted_files(table: Table, size: int) -> int:
+    """Files are as large as they can be while every core still gets one to read."""
+    bytes_per_core = size / table.spark.sparkContext.defaultParallelism
+    return max(1, math.ceil(size / min(max(bytes_per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)))

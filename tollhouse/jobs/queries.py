@@ -4,12 +4,14 @@ Every function returns a report on what the job left in storage.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows, summed
+from tollhouse.analysis.report import answers
+from tollhouse.functions import count_rows, sum_if, summed
 from tollhouse.governance.preview import READERS
 from tollhouse.governance.tags import apply_standard_tags
 from tollhouse.jobs import build, inventory, layouts, maintenance
@@ -18,15 +20,19 @@ from tollhouse.jobs.dev_slice import ROWS_PER_FILE, land_slices
 from tollhouse.jobs.gold import publish_gold
 from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.release import STATUS_VIEW, expose_release_status, refresh_release_status
+from tollhouse.jobs.replay import replay_rules
+from tollhouse.jobs.results import with_file_order, write_results
 from tollhouse.jobs.setup import create_operations_tables, run_setup
 from tollhouse.jobs.silver import load_trips, refresh_weather
 from tollhouse.jobs.weather_fetch import describe_fetch, land_fetch
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import literal_rows, no_rows, union_all
-from tollhouse.operators.ranking import row_number
+from tollhouse.operators.ranking import number_rows, row_number
 from tollhouse.plans import gold, releases
 from tollhouse.plans.reconciliation import CHECK_COLUMNS
+from tollhouse.plans.trips import Limits
 from tollhouse.plans.views import Views
+from tollhouse.plans.zones import touches_zone
 from tollhouse.session import map_concurrently, run_concurrently
 from tollhouse.sources.extract import Extract
 from tollhouse.sources.schemas import OPERATIONS
@@ -38,11 +44,21 @@ from tollhouse.study import STUDY, DateRange
 # No quarantine rate is this low, so a build with this limit rehearses the incident path.
 DRILL_LIMIT = -1.0
 
+ATTEMPT_COLUMNS = """
+    attempt_no int, gate string, bad_zones array<string>, touching_trips bigint, checks bigint, incidents bigint,
+    certified_releases bigint"""
+
 HEALTH_CHECK_DATES = DateRange(date(2022, 1, 1), date(2025, 2, 28))
 HEALTH_CHECK_TIME = time(23, 30)
 
 FALLBACK_FETCHED_AT = datetime(2025, 4, 1, tzinfo=UTC)
 
+# Limits that admit shorter trips and reject longer ones than the usual.
+TUNED_LIMITS = Limits(min_seconds=30, max_miles=100)
+
+# What the report and the dashboard read, besides the toll zone.
+REPORTED_TABLES = ["gold_daily_segment", "gold_fee_summary", "gold_wait_era", "gold_weather_demand"]
+
 
 def build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One build. Returns its row checks, with its gate and the number of releases afterwards."""
@@ -88,6 +104,31 @@ def build_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_incident_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A build for which one charged pickup makes a tolled zone, and its repair if it fails. Returns each outcome."""
+    lake = _lakehouse_with_history(spark, data_dir)
+    credulous = Lakehouse(spark, lake.folder.parent.path, extract=data_dir, study=replace(STUDY, zone_min_pickups=1))
+
+    def report(number: int, run: build.Build) -> DataFrame:
+        verdict = [(number, run.outcome, run.verdict.misplaced_zones)]
+        touching = lake.read("gold_daily_segment").agg(F.zeroifnull(sum_if("trips", touches_zone())))
+        return literal_rows(spark, verdict, "attempt_no int, gate string, bad_zones array<string>").select(
+            "*",
+            touching.scalar().alias("touching_trips"),
+            _row_count(lake.read("reconciliation_log").where(F.col("run_id") == run.run_id), "checks"),
+            _row_count(lake.read("incidents"), "incidents"),
+            _certified_releases(lake),
+        )
+
+    first = build.attempt_build(credulous, "run_1")
+    if first.outcome == "skipped":
+        return no_rows(spark, ATTEMPT_COLUMNS)
+    outcome = report(1, first)
+    if first.outcome == "pass":
+        return outcome
+    return outcome.union(report(2, build.attempt_build(lake, first.run_id, job=build.repair_build)))
+
+
 def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """A refresh of every raw, validated and aggregate table. Returns the size of each."""
     lake = Lakehouse.temporary(spark, data_dir)
@@ -95,6 +136,46 @@ def lakehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.published_sizes(lake)
 
 
+def describe_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, rows, files, tags and access rules of every table after a refresh."""
+    lake = Lakehouse.temporary(spark, data_dir)
+    refresh_lakehouse(lake, "run_1")
+    apply_standard_tags(lake)
+    return inventory.describe(lake)
+
+
+def rule_change_replay(spark: SparkSession, data_dir: str, limits: Limits = TUNED_LIMITS) -> DataFrame:
+    """A refresh, after which all history is judged again under other limits. Returns what moved in each file."""
+    lake = Lakehouse.temporary(spark, data_dir)
+    refresh_lakehouse(lake, "run_1")
+    return replay_rules(lake, limits)
+
+
+def study_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's answers, written from stored gold. Returns the label and the headline figure of every written row."""
+    lake, views = Lakehouse.temporary(spark), Views(spark, data_dir)
+    segments, *_ = run_concurrently(
+        spark,
+        views.stored_segments,
+        lambda: lake.publish("silver_weather_daily", views.station_weather),
+        lambda: lake.publish("gold_crz_zones", views.crz_zones),
+    )
+    publish_gold(lake, segments, REPORTED_TABLES)
+    report = answers(lake, reader=None)
+    places = write_results({name: answer.rows for name, answer in report.items()}, lake.folder / "results", "parquet")
+
+    lines = union_all(
+        with_file_order(spark.read.schema(answer.rows.schema).parquet(places[name].path)).select(
+            F.lit(name).alias("answer"),
+            F.array_join(F.array(*[F.col(column).cast("string") for column in answer.key]), "|", "").alias("row_label"),
+            F.col(answer.headline).cast("double").alias("headline"),
+            "file_order",
+        )
+        for name, answer in report.items()
+    )
+    return number_rows(lines, ["answer"], ["file_order"], "row_no").select("answer", "row_no", "row_label", "headline")
+
+
 def setup_job(spark: SparkSession, data_dir: str, user: str = "deployer@lake.example") -> DataFrame:
     """Setup, run twice on an environment that is already in use. Returns the size of each object."""
     lake = Lakehouse.temporary(spark, data_dir)
@@ -187,7 +268,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, readers: Sequence[str]
         lambda: lake.publish("silver_weather_daily", views.station_weather),
         prepare_access_and_status,
     )
-    publish_gold(lake, segments, ["gold_daily_segment", "gold_fee_summary", "gold_wait_era", "gold_weather_demand"])
+    publish_gold(lake, segments, REPORTED_TABLES)
     return refresh_dashboard(lake, readers)
 
 
@@ -231,7 +312,11 @@ def _lakehouse_with_history(spark: SparkSession, data_dir: str) -> Lakehouse:
 
 
 def _certified_releases(lake: Lakehouse) -> Column:
-    return lake.read("release_log").agg(F.count("*")).scalar().alias("certified_releases")
+    return _row_count(lake.read("release_log"), "certified_releases")
+
+
+def _row_count(rows: DataFrame, name: str) -> Column:
+    return rows.agg(F.count("*")).scalar().alias(name)
 
 
 def _trips_and_miles() -> list[Column]:

@@ -12,7 +12,7 @@ def refresh_lakehouse(lake: Lakehouse, run_id: str) -> None:
 
     def trips_to_silver() -> None:
         load_trips(lake, run_id)
-        refresh_trips(lake, lake.clean_trips())
+        refresh_trips(lake)
 
     run_concurrently(lake.spark, trips_to_silver, lambda: refresh_weather(lake, run_id), lambda: load_zones(lake))
     refresh_gold(lake)

@@ -18,7 +18,7 @@ def run_setup(lake: Lakehouse, user: str) -> ZoneLoad:
     lake.landing.make_folders()
     create_operations_tables(lake)
     expose_release_status(lake)
-    grant_if_absent(lake.table("entitlements"), literal_rows(lake.spark, [(user,)], "user_email string"))
+    grant_if_absent(lake, literal_rows(lake.spark, [(user,)], "user_email string"))
     apply_standard_tags(lake)
     define_access_functions(lake)
     return load_zones(lake)

@@ -1,22 +1,23 @@
 """Keeping the silver tables in step with what has landed."""
 
 import logging
-from collections import Counter
-from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.plans.trips import deduplicate
+from tollhouse.operators.frames import distinct_values, union_all
+from tollhouse.operators.joins import broadcast_if_small
+from tollhouse.plans.trips import TRIP_KEY, copies, deduplicate, is_on_days
 from tollhouse.plans.weather import daily_weather, latest_readings, merge_readings, stored_observations
 from tollhouse.session import map_concurrently
-from tollhouse.sources.schemas import CONFORMED_TRIP, WEATHER_READING
+from tollhouse.sources.schemas import WEATHER_READING
+from tollhouse.sources.scratch import materialize
 from tollhouse.sources.services import SERVICES, Service
 from tollhouse.streaming.batches import last_batch
 from tollhouse.streaming.ingest import ingest_trips, ingest_weather
 from tollhouse.streaming.validate import validate_trips
-from tollhouse.study import Study
 
 log = logging.getLogger(__name__)
 
@@ -31,25 +32,54 @@ def load_trips(lake: Lakehouse, run_id: str) -> None:
     map_concurrently(lake.spark, load, SERVICES)
 
 
-def refresh_trips(lake: Lakehouse, clean: DataFrame) -> list[str]:
-    """Make ``silver_trips`` hold each trip of ``clean`` once. Returns the months that were rewritten.
+def refresh_trips(lake: Lakehouse) -> None:
+    """Make ``silver_trips`` hold each trip of the clean tables once. Only batches that it hasn't merged are read.
 
-    All copies of a trip share its pickup time, so each month can be de-duplicated on its own. Clean rows
-    are only ever appended, so a month has changed exactly if its row count has. The counts are committed
-    with the trips; those per day tell the gold refresh what is left for it to do.
+    It is built anew when the quality limits or the start of the toll have changed.
     """
     table = lake.table("silver_trips")
-    table.create_if_missing(CONFORMED_TRIP)
-    by_month, by_day = _row_counts(clean, lake.study)
-    # Of the study's settings, only the toll's start shows in a trip.
-    state = {"toll_start": str(lake.study.toll_start), "clean_rows_by_month": by_month, "clean_rows_by_day": by_day}
-    same_toll = table.get_property("toll_start") == state["toll_start"]
-    months = changed_keys(by_month, table.get_property("clean_rows_by_month") if same_toll else {})
-    if months:
-        trips = deduplicate(clean.where(F.col("period").isin(months)), lake.study)
-        table.replace_slices(trips, "period", months, **state)
-    log.info("silver_trips: rewrote months %s", months)
-    return months
+    clean = {service.name: lake.table(service.clean_table) for service in SERVICES}
+    definition = [str(lake.study.toll_start), *[source.get_property("limits") for source in clean.values()]]
+    loaded, merged = {name: last_batch(source) for name, source in clean.items()}, table.get_property("merged_batches")
+    if table.get_property("definition") != definition:
+        rebuild_trips(lake, lake.clean_trips(), definition=definition, merged_batches=loaded)
+    elif loaded != merged:
+        new_rows = union_all(source.read(after_batch=merged[name]) for name, source in clean.items())
+        merge_trips(lake, new_rows, merged_batches=loaded)
+
+
+def rebuild_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> None:
+    """Replace ``silver_trips`` by the trips of ``clean``."""
+    table = lake.table("silver_trips")
+    table.replace(deduplicate(clean, lake.study), rebuilt_at=table.version().number, delivered_at={}, **progress)
+
+
+def merge_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> list[str]:
+    """Add the unseen trips of ``clean`` to ``silver_trips``. Returns the days that had to be rewritten.
+
+    All copies of a trip share its pickup time, so new rows are compared with their own days alone. A stored
+    day is rewritten only if a new copy displaces the kept one. Merging the same rows again changes none, so
+    a stop between the two writes does no harm. ``delivered_at``, the table version at which each day last got
+    rows, tells the gold refresh what is left for it to do.
+    """
+    table = lake.table("silver_trips")
+    arrived = materialize(deduplicate(clean, lake.study))
+    days = _days(arrived, "pickup_date")
+    delivered_at = table.get_property("delivered_at") | dict.fromkeys(days, table.version().number)
+
+    stored = table.read().where(is_on_days(days))
+    late = broadcast_if_small(copies(arrived.where(is_on_days(_days(stored, "pickup_date"))), "offered"))
+    known = materialize(copies(stored, "kept").join(late, "trip").selectExpr("trip", "offered < kept AS displaces"))
+    rewritten = _days(known.where("displaces"), "trip.pickup_ts")
+    if rewritten:
+        contested = stored.union(arrived).where(is_on_days(rewritten))
+        table.replace_slices(deduplicate(contested, lake.study), "pickup_date", rewritten, delivered_at=delivered_at)
+
+    is_known = F.struct(*TRIP_KEY) == F.col("trip")
+    unseen = arrived.where(~is_on_days(rewritten)).join(broadcast_if_small(known), is_known, "left_anti")
+    table.append(unseen, delivered_at=delivered_at, **progress)
+    log.info("silver_trips: rows arrived for %d days, of which %d were rewritten", len(days), len(rewritten))
+    return rewritten
 
 
 def refresh_weather(lake: Lakehouse, run_id: str) -> None:
@@ -62,23 +92,12 @@ def refresh_weather(lake: Lakehouse, run_id: str) -> None:
     readings.create_if_missing(WEATHER_READING)
     loaded, merged = last_batch(bronze), last_batch(readings)
     if loaded > merged:
-        arrived = latest_readings(stored_observations(bronze.read().where(F.col("batch_id") > merged)))
+        new_documents = bronze.read(after_batch=merged).where(F.col("batch_id") > merged)
+        arrived = latest_readings(stored_observations(new_documents))
         readings.replace(merge_readings(readings.read(), arrived), last_batch=loaded)
     if not daily.exists() or loaded > last_batch(daily):
         daily.replace(daily_weather(readings.read()), last_batch=loaded)
 
 
-def changed_keys(now: Mapping[str, int], before: Mapping[str, int]) -> list[str]:
-    """The keys whose count differs."""
-    return sorted(key for key in now.keys() | before.keys() if now.get(key) != before.get(key))
-
-
-def _row_counts(clean: DataFrame, study: Study) -> tuple[dict[str, int], dict[str, int]]:
-    """Rows per calendar month, and per day of the study, from a scan of the date column alone."""
-    study_day = F.when(study.window.contains("pickup_date"), F.col("pickup_date"))
-    by_month, by_day = Counter(), {}
-    for month, day, rows in clean.groupBy("period", study_day).count().collect():
-        by_month[month] += rows
-        if day:
-            by_day[str(day)] = rows
-    return dict(by_month), by_day
+def _days(rows: DataFrame, moment: str) -> list[str]:
+    return sorted(distinct_values(rows, F.col(moment).cast("date").cast("string")))

@@ -17,20 +17,18 @@ from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import MissingTable, StreamTable, Table
 from tollhouse.study import STUDY, DateRange, Study
 
-# The tables that Spark's file sink fills: the schema of each while it is empty, and its partition columns.
-STREAM_TABLES = {
-    **{service.bronze_table: (schemas.INPUTS[service.extract_table], ()) for service in SERVICES},
-    **{service.clean_table: (schemas.CONFORMED_TRIP, ("period",)) for service in SERVICES},
-    **{service.quarantine_table: (schemas.QUARANTINED_TRIP, ()) for service in SERVICES},
-}
+# The tables that Spark's file sink fills, with the schema of each while it is empty.
+STREAM_TABLES = {service.bronze_table: schemas.INPUTS[service.extract_table] for service in SERVICES}
 
 # Tables that aren't listed are written as they come.
 LAYOUTS = {
-    "silver_trips": Layout(partition_by=("period",), sort_by=("pickup_date", "pu_zone_id")),
+    **{service.clean_table: Layout(("period",), ("pickup_date",), clustered=True) for service in SERVICES},
+    "silver_trips": Layout(partition_by=("period",), sort_by=("pickup_date", "pu_zone_id"), clustered=True),
     "gold_platform_daily": Layout(sort_by=("service_date",)),
     "gold_daily_segment": Layout(sort_by=("service_date",)),
     "gold_wait_times": Layout(sort_by=("service_date",)),
     "live_trip_keys": Layout(partition_by=("period",), sort_by=("pickup_date",)),
+    "live_weather": Layout(partition_by=("shard",)),
     "trips_partitioned": Layout(partition_by=("pickup_date",)),
     "trips_clustered": Layout(sort_by=("pickup_date", "pu_zone_id"), clustered=True),
 }
@@ -76,7 +74,7 @@ class Lakehouse:
         return Table(self.location(name), LAYOUTS.get(name))
 
     def stream_table(self, name: str) -> StreamTable:
-        return StreamTable(self.location(name), *STREAM_TABLES[name])
+        return StreamTable(self.location(name), STREAM_TABLES[name])
 
     def table_names(self, pattern: str = "*") -> list[str]:
         return [table.name for table in (self.folder / "tables").glob(pattern)]
@@ -88,6 +86,10 @@ class Lakehouse:
         """A whole table, unfiltered and unmasked. People read through ``governance.policies.read_as``."""
         return self._any_table(name).read()
 
+    def files(self, name: str) -> DataFrame:
+        """``file_path`` and ``file_size`` of a table's current data files."""
+        return self._any_table(name).files().select("file_path", "file_size")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         table = self.table(name)
@@ -98,6 +100,10 @@ class Lakehouse:
         """The valid trips of both services, before de-duplication."""
         return union_all(self.read(service.clean_table) for service in SERVICES)
 
+    def quarantined_trips(self) -> DataFrame:
+        """The invalid trips of both services, with their reasons."""
+        return union_all(self.read(service.quarantine_table) for service in SERVICES)
+
     def trips_within(self, dates: DateRange) -> DataFrame:
         """The de-duplicated trips picked up on these dates. Only the folders of their months are read."""
         return self.read("silver_trips").where(F.col("period").isin(dates.months()) & dates.contains("pickup_date"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tollhouse.analysis.demand import weekly_zone_share
 from tollhouse.analysis.trips import change_by_zone, speed_by_hour
 from tollhouse.analysis.waits import by_week_and_month
 from tollhouse.functions import count_rows, summed
@@ -25,6 +26,7 @@ def estimates(lake: Lakehouse) -> dict[str, DataFrame]:
     )
     return {
         "How sure is the demand gap?": demand.gap_interval(days, comparison),
+        "Did both segments move together before?": weekly_zone_share(lake.read("gold_daily_segment"), comparison),
         "What is left of it after weekday and weather?": demand.toll_effect(days_with_weather, comparison),
         "What do rain and snow do to demand?": demand.weather_effect(lake.read("gold_weather_demand")),
         "Where did demand go?": change_by_zone(trips, listed, crz_zones, comparison).orderBy("pct_change"),

@@ -19,6 +19,11 @@ def join_for(lookup: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Join:
     return _broadcast_join if has_at_most(lookup, max_rows) else salted_join
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """For joins on keys that aren't hot: the rows marked for a broadcast if a count shows that they are few."""
+    return F.broadcast(rows) if has_at_most(rows, MAX_BROADCAST_ROWS) else rows
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """A sort-merge join in which no task gets much more than its share of the rows, however large the lookup is.
 

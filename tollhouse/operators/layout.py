@@ -22,6 +22,10 @@ class Layout:
     sort_by: tuple[str, ...] = ()
     clustered: bool = False
 
+    @property
+    def first_partition(self) -> str | None:
+        return self.partition_by[0] if self.partition_by else None
+
     def arrange(self, rows: DataFrame, files: int | None = None) -> DataFrame:
         """Distribute and order rows for writing. A hot key is cut into several files, never left to one task.
 

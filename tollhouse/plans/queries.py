@@ -125,9 +125,10 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's verdict on every run that left a row check or a release."""
     views = Views(spark, data_dir)
     read = views.extract.read
-    return reconciliation.gate(read("release_log"), read("reconciliation_log"), views.crz_zones)
+    return reconciliation.gate(read("release_log"), read("reconciliation_log"), views.crz_zones).drop("misplaced_zones")
 
 
 def release_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs that were certified without earning it, more than once, or not at all although they passed."""
-    return releases.audit(quality_gate(spark, data_dir), Extract(spark, data_dir).read("release_log"))
+    read = Extract(spark, data_dir).read
+    return releases.audit(read("reconciliation_log"), read("release_log"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows, percent, summed
 from tollhouse.operators.frames import union_all
-from tollhouse.plans.zones import is_misplaced
+from tollhouse.plans.zones import misplaced_zones
 from tollhouse.sources.services import SERVICES, Service
 from tollhouse.study import STUDY, Study
 
@@ -97,13 +97,16 @@ def balance(manifest: DataFrame, bronze: RowsOf, clean: RowsOf, quarantined: Row
 def gate(
     runs: DataFrame,
     checks: DataFrame,
-    crz_zones: DataFrame,
+    crz_zones: DataFrame | None,
     max_quarantine_pct: float = MAX_QUARANTINE_PCT,
     study: Study = STUDY,
 ) -> DataFrame:
-    """For each ``run_id`` of ``runs`` or of ``checks``, whether it may be published and, if not, every reason why."""
+    """For each ``run_id`` of ``runs`` or of ``checks``, whether it may be published and, if not, every reason why.
+
+    Without ``crz_zones`` a run is judged by its own checks alone.
+    """
     quarantine_pct = F.zeroifnull(percent(F.sum("quarantined_rows"), F.greatest(F.sum("bronze_rows"), F.lit(1))))
-    misplaced_zones = crz_zones.agg(F.count_if(F.col("in_crz") & is_misplaced(study)))
+    offenders = F.array().cast("array<string>") if crz_zones is None else misplaced_zones(crz_zones, study).scalar()
     figures = (
         checks.unionByName(runs.select("run_id"), allowMissingColumns=True)
         .groupBy("run_id")
@@ -113,7 +116,8 @@ def gate(
             F.round(quarantine_pct, 3).alias("quarantine_pct"),
             (quarantine_pct > max_quarantine_pct).alias("over_limit"),
         )
-        .withColumn("bad_zones", misplaced_zones.scalar())
+        .withColumn("misplaced_zones", offenders)
+        .withColumn("bad_zones", F.size("misplaced_zones").cast("bigint"))
     )
     objections = _objections(max_quarantine_pct, study)
     passed = objections == ""
@@ -125,13 +129,14 @@ def gate(
 def _objections(max_quarantine_pct: float, study: Study) -> Column:
     """Every failed condition of the gate in words; empty text if there is none."""
 
-    def because(failed: Column, text: str, figure: str) -> Column:
-        return F.when(failed, F.concat(F.lit(f"{text}: "), F.col(figure).cast("string")))
+    def because(failed: Column, text: str, figure: Column) -> Column:
+        return F.when(failed, F.concat(F.lit(f"{text}: "), figure.cast("string")))
 
+    offenders = F.array_join("misplaced_zones", ", ")
     return F.concat_ws(
         "; ",
         F.when(F.col("checks") == 0, "the run has no row checks"),
-        because(F.col("mismatches") > 0, "row checks with a mismatch", "mismatches"),
-        because(F.col("over_limit"), f"quarantine percentage above {max_quarantine_pct}", "quarantine_pct"),
-        because(F.col("bad_zones") > 0, f"tolled zones outside {study.toll_borough}", "bad_zones"),
+        because(F.col("mismatches") > 0, "row checks with a mismatch", F.col("mismatches")),
+        because(F.col("over_limit"), f"quarantine percentage above {max_quarantine_pct}", F.col("quarantine_pct")),
+        because(F.col("bad_zones") > 0, f"tolled zones outside {study.toll_borough}", offenders),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import count_rows
+from tollhouse.plans.reconciliation import gate
 from tollhouse.study import DateRange
 
 # How long a registered file may wait for a certified release.
@@ -26,12 +27,17 @@ def release_status(releases: DataFrame) -> DataFrame:
     )
 
 
-def audit(verdicts: DataFrame, releases: DataFrame) -> DataFrame:
+def audit(checks: DataFrame, releases: DataFrame, recorded: DataFrame | None = None) -> DataFrame:
     """Each run's gate beside its releases, with a ``finding`` where the two logs disagree.
 
-    ``verdicts`` comes from ``reconciliation.gate``. A run that stops between its checks and its release is
-    never carried over, because its months did reconcile; this is where it shows.
+    A run is judged as of its own time: by its last ``recorded`` verdict, or else by its own row checks under the
+    default limit. Today's toll zone says nothing about it. A run that stops between its checks and its release
+    is never carried over, because its months did reconcile; this is where it shows.
     """
+    verdicts = gate(releases, checks, crz_zones=None)
+    if recorded is not None:
+        last = recorded.groupBy("run_id").agg(F.max_by("gate", "judged_at").alias("recorded_gate"))
+        verdicts = verdicts.join(last, "run_id", "left").withColumn("gate", F.coalesce("recorded_gate", "gate"))
     certified = releases.groupBy("run_id").agg(count_rows("releases"), F.max("certified_at").alias("certified_at"))
     passed, times = F.col("gate") == "pass", F.col("releases")
     finding = (

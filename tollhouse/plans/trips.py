@@ -1,6 +1,7 @@
 """From delivered trip rows to one valid row per trip."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,16 +68,41 @@ COPY = """
 # Zone ids above 263 stand for "unknown".
 KNOWN_ZONES = "pu_zone_id BETWEEN 1 AND 263 AND do_zone_id BETWEEN 1 AND 263"
 
-# The quality rules and their limits. Refunds, unknown zones and clock glitches are real trips, so they only warn.
-TRIP_RULES = RuleSet(
-    Rule("has_source_file", "fail", "source_file IS NOT NULL"),
-    Rule("dropoff_after_pickup", "drop", "dropoff_ts > pickup_ts"),
-    Rule("duration_1_to_360_min", "drop", "trip_time_s BETWEEN 60 AND 21600"),
-    Rule("distance_0_to_200_mi", "drop", "trip_miles BETWEEN 0 AND 200"),
-    Rule("known_zones", "warn", KNOWN_ZONES),
-    Rule("fare_non_negative", "warn", "passenger_fare >= 0"),
-    Rule("wait_non_negative", "warn", "pickup_ts >= request_ts"),
-)
+
+@dataclass(frozen=True)
+class Limits:
+    """The durations and distances of plausible trips. Both ends of a range are allowed."""
+
+    min_seconds: int = 60
+    max_seconds: int = 21600
+    min_miles: float = 0
+    max_miles: float = 200
+
+    def __post_init__(self) -> None:
+        if not (self.min_seconds <= self.max_seconds and self.min_miles <= self.max_miles):
+            raise ValueError(f"no trip could meet {self}")
+
+    def rules(self) -> RuleSet:
+        """The quality rules. Refunds, unknown zones and clock glitches are real trips, so they only warn."""
+        minutes = f"{self.min_seconds / 60:g}_to_{self.max_seconds / 60:g}".replace(".", "p")
+        miles = f"{self.min_miles:g}_to_{self.max_miles:g}".replace(".", "p")
+        return RuleSet(
+            Rule("has_source_file", "fail", "source_file IS NOT NULL"),
+            Rule("dropoff_after_pickup", "drop", "dropoff_ts > pickup_ts"),
+            Rule(f"duration_{minutes}_min", "drop", f"trip_time_s BETWEEN {self.min_seconds} AND {self.max_seconds}"),
+            Rule(f"distance_{miles}_mi", "drop", f"trip_miles BETWEEN {self.min_miles} AND {self.max_miles}"),
+            Rule("known_zones", "warn", KNOWN_ZONES),
+            Rule("fare_non_negative", "warn", "passenger_fare >= 0"),
+            Rule("wait_non_negative", "warn", "pickup_ts >= request_ts"),
+        )
+
+
+TRIP_RULES = Limits().rules()
+
+
+def is_on_days(days: Collection[str]) -> Column:
+    """Picked up on one of the ISO dates. Their months are named too, so that other months' folders are skipped."""
+    return F.col("period").isin({day.rpartition("-")[0] for day in days}) & F.col("pickup_date").isin(list(days))
 
 
 def is_ride_hail() -> Column:
@@ -156,6 +182,11 @@ def deduplicate(clean: DataFrame, study: Study = STUDY) -> DataFrame:
     return with_derived_columns(trips, study)
 
 
+def copies(trips: DataFrame, name: str) -> DataFrame:
+    """Each row's ``trip``, a key in which nulls equal nulls, and under ``name`` what ranks it among its copies."""
+    return trips.select(F.struct(*TRIP_KEY).alias("trip"), F.expr(COPY).alias(name))
+
+
 def row_key() -> Column:
     """A stable id for a trip: the SHA-256 of its business key, in hex.
 

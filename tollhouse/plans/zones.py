@@ -24,6 +24,13 @@ def is_misplaced(study: Study) -> Column:
     return F.col("borough") != study.toll_borough
 
 
+def misplaced_zones(crz_zones: DataFrame, study: Study = STUDY) -> DataFrame:
+    """One row, whose ``misplaced_zones`` lists the tolled zones in other boroughs by id, as 'id name (borough)'."""
+    label = F.format_string("%s %s (%s)", "zone_id", F.coalesce("zone", F.lit("")), "borough")
+    by_id = F.sort_array(F.collect_list(F.struct("zone_id", label.alias("label"))))
+    return crz_zones.where(F.col("in_crz") & is_misplaced(study)).agg(by_id["label"].alias("misplaced_zones"))
+
+
 def zone_dimension(loaded: DataFrame) -> DataFrame:
     """One row per zone id of the loaded zone files. Where a file lists an id again, the newest wins."""
     zones = loaded.select("LocationID", "Borough", "Zone", "service_zone", "file_number").toDF(

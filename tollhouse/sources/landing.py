@@ -18,7 +18,7 @@ from collections.abc import Collection
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -52,14 +52,23 @@ class Landing:
         for folder in (self.trips_folder, self.zones_folder, self.weather_folder):
             folder.make_folder()
 
+    def deliveries(self, service: Service) -> list[Location]:
+        return self.trips_folder.glob(service.file_pattern)
+
     def has_trips(self, service: Service) -> bool:
-        return bool(self._deliveries(service) or self._extracted(service.extract_table))
+        return bool(self.deliveries(service) or self._extracted(service.extract_table))
 
-    def trip_schema(self, service: Service) -> StructType:
-        """All columns of the service's landed files, from their footers; the usual ones if there are no files."""
-        paths = [place.path for place in (*self._deliveries(service), *self._extracted(service.extract_table))]
-        if not paths:
+    def trip_schema(self, service: Service, skip: Collection[str] = ()) -> StructType:
+        """All columns of the service's landed files, from their footers; the usual ones if there are no files.
+
+        The deliveries named in ``skip`` aren't opened.
+        """
+        if not self.has_trips(service):
             return StructType.fromDDL(INPUTS[service.extract_table])
+        deliveries = [delivery for delivery in self.deliveries(service) if delivery.name not in skip]
+        paths = [place.path for place in (*deliveries, *self._extracted(service.extract_table))]
+        if not paths:
+            return LINEAGE
         try:
             return widen(self.spark.read.parquet(*paths, mergeSchema=True).schema, LINEAGE)
         except (Py4JJavaError, PySparkException) as error:
@@ -75,7 +84,7 @@ class Landing:
         schema = schema or self.trip_schema(service)
         reader = self.spark.read.schema(schema)
         parts = [reader.parquet(table.path) for table in self._extracted(service.extract_table)]
-        if paths := [delivery.path for delivery in self._deliveries(service) if delivery.name not in skip]:
+        if paths := [delivery.path for delivery in self.deliveries(service) if delivery.name not in skip]:
             parts.append(_with_lineage(reader.parquet(*paths), service))
         return union_all(parts) if parts else no_rows(self.spark, schema)
 
@@ -112,9 +121,6 @@ class Landing:
         rows = self.spark.read.options(**CSV_DIALECT).csv(file.path, mode="FAILFAST")
         return rows.withColumn("LocationID", F.col("LocationID").cast("bigint"))
 
-    def _deliveries(self, service: Service) -> list[Location]:
-        return self.trips_folder.glob(service.file_pattern)
-
     def _extracted(self, table: str) -> list[Location]:
         """The table's place in the extract, if it has one."""
         return self.extract.folder.glob(self.extract.location(table).name) if self.extract else []
@@ -125,9 +131,14 @@ def _with_lineage(delivered: DataFrame, service: Service) -> DataFrame:
     file = F.col("_metadata.file_name")
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     delivery = F.when(file.startswith(service.file_prefix), file).otherwise(folder)
-    return delivered.withColumn("source_file", F.coalesce("source_file", delivery))
+    return delivered.withColumn("source_file", F.coalesce("source_file", _unescaped(delivery)))
 
 
 def as_documents(texts: DataFrame) -> DataFrame:
     """Rows of Spark's text source as ``source_file`` and ``doc_text``."""
-    return texts.select("_metadata.file_name", "value").toDF("source_file", "doc_text")
+    return texts.select(_unescaped(F.col("_metadata.file_name")), "value").toDF("source_file", "doc_text")
+
+
+def _unescaped(name: Column) -> Column:
+    """Spark reports a file's name as part of a URI, in which a plus sign is itself and not a space."""
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)

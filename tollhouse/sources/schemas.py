@@ -39,6 +39,9 @@ OPERATIONS = {
     "entitlements": "user_email string, scope_value string, can_see_sensitive boolean",
 }
 
+RUN_VERDICT = """
+    run_id string, periods array<string>, max_quarantine_pct double, gate string, reasons string, judged_at timestamp"""
+
 ZONE_FILE = "LocationID bigint, Borough string, Zone string, service_zone string"
 
 BRONZE_WEATHER = """

@@ -40,21 +40,28 @@ class Write:
 
     Attributes:
         id: The name of the folder.
-        slices: The values of the table's slice column that it was written for, if only some.
-        replaced: The values of that column whose rows a later write has replaced.
+        batch: The latest stream batch that its rows can come from.
+        arranged: Whether its rows lie in the table's layout, rather than as they came.
+        slices: For some columns, all the values that it was written for.
+        replaced: For some columns, the values whose rows a later write has replaced.
     """
 
     id: str
-    slices: list[str] | None = None
-    replaced: list[str] = field(default_factory=list)
+    batch: int = -1
+    arranged: bool = True
+    slices: dict[str, list[str]] = field(default_factory=dict)
+    replaced: dict[str, list[str]] = field(default_factory=dict)
 
-    def without(self, slices: Collection[str]) -> "Write":
-        hit = set(slices) if self.slices is None else set(slices) & set(self.slices)
-        return dataclasses.replace(self, replaced=sorted(hit | set(self.replaced)))
+    def without(self, column: str, values: Collection[str]) -> "Write":
+        gone = set(values) & set(self.slices.get(column, values)) | set(self.replaced.get(column, []))
+        return dataclasses.replace(self, replaced=self.replaced | {column: sorted(gone)}) if gone else self
+
+    def live_slices(self, column: str) -> list[str]:
+        return sorted(set(self.slices[column]) - set(self.replaced.get(column, [])))
 
     @property
     def is_live(self) -> bool:
-        return self.slices is None or self.slices != self.replaced
+        return all(map(self.live_slices, self.slices))
 
 
 @dataclass(frozen=True)
@@ -64,7 +71,6 @@ class Version:
     number: int = 0
     columns: dict[str, Any] | None = None
     writes: list[Write] = field(default_factory=list)
-    slice_column: str | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -116,53 +122,63 @@ class Table:
             columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             current.commit_next(self.location, {}, columns=columns.jsonValue())
 
-    def read(self, with_files: bool = False) -> DataFrame:
-        """The current rows; ``with_files`` adds the ``file_path`` and ``file_size`` of each row's file."""
+    def read(self, with_files: bool = False, after_batch: int | None = None) -> DataFrame:
+        """The current rows; ``with_files`` adds the ``file_path`` and ``file_size`` of each row's file.
+
+        ``after_batch`` leaves out the folders that hold only earlier batches. A compacted folder holds both.
+        """
         version = self.version()
         if version.columns is None:
             raise MissingTable(f"there is no table at {self.location.path}")
         schema = widen(version.schema, StructType.fromDDL(FILE_COLUMNS)) if with_files else version.schema
-        if not version.writes:
+        writes = [write for write in version.writes if after_batch is None or write.batch > after_batch]
+        if not writes:
             return no_rows(self.spark, schema)
 
-        rows = self._scan(version.schema, version.writes)
-        for write in version.writes:
-            if write.replaced:
-                stale = (F.col("_write") == write.id) & F.col(version.slice_column).isin(write.replaced)
-                rows = rows.where(~stale.eqNullSafe(True))
+        rows = self._scan(version.schema, writes)
+        for write in writes:
+            for column, values in write.replaced.items():
+                rows = rows.where(~((F.col("_write") == write.id) & F.col(column).isin(values)).eqNullSafe(True))
         if with_files:
             rows = rows.select("*", "_metadata.file_path", "_metadata.file_size")
         return rows.to(schema.toNullable())
 
+    def files(self) -> DataFrame:
+        """``file_path``, ``file_size`` and the partition values of the current data files. None is opened."""
+        return _list_files(self._data, self._paths(self.version().writes))
+
     def replace(self, rows: DataFrame, files: int | None = None, **properties: Any) -> None:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         current = self.version()
-        writes = [self._write(rows, files)]
-        current.commit_next(
-            self.location, properties, columns=rows.schema.jsonValue(), writes=writes, slice_column=None
-        )
+        write = self._write(self.layout.arrange(rows, files), current.properties | properties)
+        current.commit_next(self.location, properties, columns=rows.schema.jsonValue(), writes=[write])
 
-    def append(self, rows: DataFrame, **properties: Any) -> DataFrame:
-        """Add rows, and return just those as stored. New columns are accepted, and are null in the older rows."""
+    def append(self, rows: DataFrame, arrange: bool = True, **properties: Any) -> DataFrame:
+        """Add rows, and return just those as stored. New columns are accepted, and are null in the older rows.
+
+        Without ``arrange`` nothing is shuffled, and it is left to compaction to put the rows in order.
+        """
         current = self.version()
         schema = widen(current.schema, rows.schema)
-        write = self._write(rows)
-        current.commit_next(self.location, properties, columns=schema.jsonValue(), writes=[*current.writes, write])
+        write = self._write(self.layout.arrange(rows) if arrange else rows, current.properties | properties)
+        writes = [*current.writes, dataclasses.replace(write, arranged=arrange)]
+        current.commit_next(self.location, properties, columns=schema.jsonValue(), writes=writes)
         return self._scan(schema, [write]).to(schema.toNullable())
 
-    def replace_slices(self, rows: DataFrame, column: str, values: Collection[str], **properties: Any) -> None:
+    def replace_slices(
+        self, rows: DataFrame, column: str, values: Collection[str], files: int | None = None, **properties: Any
+    ) -> None:
         """Replace only the rows whose ``column`` is among ``values``. No other row is computed or written.
 
         The values are given as text, such as ISO dates. Spark casts them to the column's type.
         """
         current = self.version()
-        if current.slice_column not in (None, column):
-            raise ValueError(f"the table is sliced by {current.slice_column}, not by {column}")
-        schema = widen(current.schema, rows.schema)
-        slices = sorted(set(values))
-        new = dataclasses.replace(self._write(rows.where(F.col(column).isin(slices))), slices=slices)
-        writes = [write for write in (*[old.without(slices) for old in current.writes], new) if write.is_live]
-        current.commit_next(self.location, properties, columns=schema.jsonValue(), writes=writes, slice_column=column)
+        schema, slices = widen(current.schema, rows.schema), sorted(set(values))
+        chosen = self.layout.arrange(rows.where(F.col(column).isin(slices)), files)
+        new = self._write(chosen, current.properties | properties)
+        new = dataclasses.replace(new, slices={column: slices} | new.slices)
+        writes = [write for write in (*[old.without(column, slices) for old in current.writes], new) if write.is_live]
+        current.commit_next(self.location, properties, columns=schema.jsonValue(), writes=writes)
 
     def unused_folders(self) -> list[Location]:
         """Data folders that the current version doesn't use, for a retention policy to act on."""
@@ -173,29 +189,46 @@ class Table:
         # Named like a partition, so that Spark reads many writes in one scan.
         return self._data / f"_write={write.id}"
 
-    def _scan(self, schema: StructType, writes: Sequence[Write]) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self._data.path)
-        return reader.parquet(*[self._folder(write).path for write in writes])
+    def _paths(self, writes: Sequence[Write]) -> list[str]:
+        """The folders of the writes, without partitions that have been replaced."""
+
+        def folders(write: Write) -> list[Location]:
+            column = self.layout.first_partition
+            if column in write.slices and column in write.replaced:
+                return [self._folder(write) / f"{column}={value}" for value in write.live_slices(column)]
+            return [self._folder(write)]
 
-    def _write(self, rows: DataFrame, files: int | None = None) -> Write:
-        write = Write(f"w{uuid.uuid4().hex}")
-        self.layout.arrange(rows, files).write.partitionBy(*self.layout.partition_by).parquet(self._folder(write).path)
+        return [folder.path for write in writes for folder in folders(write)]
+
+    def _scan(self, schema: StructType, writes: Sequence[Write]) -> DataFrame:
+        return self.spark.read.schema(schema).option("basePath", self._data.path).parquet(*self._paths(writes))
+
+    def _write(self, rows: DataFrame, properties: dict[str, Any]) -> Write:
+        write = Write(f"w{uuid.uuid4().hex}", properties.get("last_batch", -1))
+        rows.write.partitionBy(*self.layout.partition_by).parquet(self._folder(write).path)
+        if column := self.layout.first_partition:
+            values = [folder.name.partition("=")[2] for folder in self._folder(write).glob(f"{column}=*")]
+            # The folder of a null or of an escaped value doesn't spell that value.
+            if not any(value.startswith("__") or "%" in value for value in values):
+                return dataclasses.replace(write, slices={column: values})
         return write
 
 
 class StreamTable:
     """An append-only table that one stream fills. Until then it reads as empty, with ``initial_schema``."""
 
-    def __init__(self, location: Location, initial_schema: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(self, location: Location, initial_schema: str) -> None:
         self.spark = location.spark
         self.location = location
         self.initial_schema = initial_schema
-        self.partition_by = partition_by
         self._data = location / "data"
 
     def exists(self) -> bool:
         return self._data.exists()
 
+    def get_property(self, name: str, default: Any = None) -> Any:
+        return Version.latest(self.location).properties.get(name, default)
+
     def recorded_schema(self) -> StructType:
         """Every column that the stream has brought so far."""
         return Version.latest(self.location).schema
@@ -207,21 +240,34 @@ class StreamTable:
         schema = self.recorded_schema()
         return self.spark.read.schema(schema).parquet(self._data.path).to(schema)
 
+    def files(self) -> DataFrame:
+        """``file_path`` and ``file_size`` of the committed data files."""
+        return _list_files(self._data, [self._data.path] if self.exists() else [])
+
     def read_stream(self) -> DataFrame:
         """The committed rows as a stream, for the next table downstream."""
         return stream_reader(self.spark).schema(self.recorded_schema()).parquet(self._data.path)
 
-    def load(self, stream: DataFrame) -> None:
-        """Append whatever the stream holds beyond the stored progress, then stop. New columns are recorded first."""
+    def load(self, stream: DataFrame, **properties: Any) -> None:
+        """Append whatever the stream holds beyond the stored progress, then stop.
+
+        New columns are recorded first, together with the properties.
+        """
         current = Version.latest(self.location)
         schema = widen(current.schema, stream.schema.toNullable())
-        if schema != current.schema:
-            current.commit_next(self.location, {}, columns=schema.jsonValue())
+        if schema != current.schema or current.properties | properties != current.properties:
+            current.commit_next(self.location, properties, columns=schema.jsonValue())
         (
             stream.writeStream.format("parquet")
-            .partitionBy(*self.partition_by)
             .option("checkpointLocation", (self.location / "checkpoint").path)
             .trigger(availableNow=True)
             .start(self._data.path)
             .awaitTermination()
         )
+
+
+def _list_files(base: Location, paths: Sequence[str]) -> DataFrame:
+    if not paths:
+        return no_rows(base.spark, FILE_COLUMNS)
+    listed = base.spark.read.format("binaryFile").option("basePath", base.path).load(list(paths))
+    return listed.drop("content", "modificationTime").withColumnsRenamed({"path": "file_path", "length": "file_size"})

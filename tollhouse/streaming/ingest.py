@@ -16,14 +16,16 @@ INGEST_COLUMNS = ["ingested_at", "ingest_run_id"]
 def ingest_trips(lake: Lakehouse, service: Service, run_id: str) -> None:
     """Append the service's new files to its raw table.
 
-    A file stream keeps the schema it starts with, so the landed footers are read first. A new column
-    widens the table without reloading older files; a changed type raises ``SchemaConflict``.
+    A file stream keeps the schema it starts with, so the footers of new deliveries are read first. A new
+    column widens the table without reloading older files; a changed type raises ``SchemaConflict``.
     """
     if not lake.landing.has_trips(service):
         return
     bronze = lake.stream_table(service.bronze_table)
-    schema = widen(bronze.recorded_schema(), lake.landing.trip_schema(service))
-    bronze.load(_stamped(lake.landing.stream_trips(service, schema), run_id))
+    landed = [delivery.name for delivery in lake.landing.deliveries(service)]
+    known = bronze.get_property("inspected", [])
+    schema = widen(bronze.recorded_schema(), lake.landing.trip_schema(service, skip=set(known)))
+    bronze.load(_stamped(lake.landing.stream_trips(service, schema), run_id), inspected=landed)
 
 
 def ingest_weather(lake: Lakehouse, run_id: str) -> None:

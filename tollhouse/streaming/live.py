@@ -12,7 +12,7 @@ from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import distinct_values
 from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans.reconciliation import MAX_QUARANTINE_PCT
-from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, standardize_all
+from tollhouse.plans.trips import TRIP_KEY, TRIP_RULES, is_on_days, standardize_all
 from tollhouse.plans.weather import latest_readings, merge_readings, observations
 from tollhouse.session import run_concurrently
 from tollhouse.sources.schemas import WEATHER_READING
@@ -20,7 +20,10 @@ from tollhouse.sources.scratch import materialize
 from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches, has_batch
 
-LIVE_WEATHER = f"{WEATHER_READING}, period string"
+# A month of live weather is stored in this many shards, by a hash of the station.
+STATION_BUCKETS = 8
+
+LIVE_WEATHER = f"{WEATHER_READING}, shard string"
 LIVE_DAILY_TRIPS = """
     pickup_date date, service string, platform_code string, trips bigint, total_miles double,
     total_passenger_fare double"""
@@ -41,20 +44,24 @@ def refresh_live_tables(lake: Lakehouse) -> None:
 
 
 def update_latest_weather(lake: Lakehouse, documents: DataFrame) -> DataFrame:
-    """Upsert a stream of weather documents into ``live_weather`` by reading, and return that table."""
+    """Upsert a stream of weather documents into ``live_weather`` by reading, and return that table.
+
+    A batch reads and rewrites only the shards of its own months and stations.
+    """
     table = lake.table("live_weather")
     table.create_if_missing(LIVE_WEATHER)
-    period = F.coalesce(month_of("obs_date"), F.lit("undated"))
+    month = F.coalesce(month_of("obs_date"), F.lit("undated"))
+    shard = F.concat_ws("_", month, F.pmod(F.hash("station_id"), F.lit(STATION_BUCKETS)))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(latest_readings(observations(spread_over_cores(batch))))
-        months = distinct_values(arrived, period)
-        stored = table.read().where(F.col("period").isin(months)).drop("period")
-        merged = merge_readings(stored, arrived).withColumn("period", period)
-        table.replace_slices(merged, "period", months, last_batch=batch_id)
+        shards = distinct_values(arrived, shard)
+        stored = table.read().where(F.col("shard").isin(shards)).drop("shard")
+        merged = merge_readings(stored, arrived).withColumn("shard", shard)
+        table.replace_slices(merged, "shard", shards, last_batch=batch_id)
 
     apply_new_batches(documents, table, upsert)
-    return table.read().drop("period")
+    return table.read().drop("shard")
 
 
 def update_daily_trips(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
@@ -115,8 +122,7 @@ def _unseen(keys: DataFrame, seen: Table) -> DataFrame:
     arrived = keys.distinct().alias("arrived")
     if seen.exists():
         days = distinct_values(keys, pickup_date.cast("string"))
-        months = {day[: len("yyyy-MM")] for day in days}
-        known = seen.read().where(F.col("period").isin(months) & F.col("pickup_date").isin(days)).alias("known")
+        known = seen.read().where(is_on_days(days)).alias("known")
         same_trip = [F.expr(f"arrived.{column} <=> known.{column}") for column in TRIP_KEY]
         arrived = arrived.join(known, same_trip, "left_anti")
     return arrived.withColumns({"pickup_date": pickup_date, "period": month_of(pickup_date)})

@@ -36,7 +36,7 @@ def silver_clean_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         trips = conform(lake.extract.stream_trips(service), service)
         run_concurrently(
             spark,
-            lambda: load_clean(trips, lake.stream_table(service.clean_table)),
+            lambda: load_clean(trips, lake.table(service.clean_table)),
             lambda: record_rule_metrics(trips, lake.table(service.metrics_table)),
         )
 
@@ -49,7 +49,7 @@ def silver_quarantine_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Lakehouse.temporary(spark, data_dir)
 
     def load(service: Service) -> DataFrame:
-        table = lake.stream_table(service.quarantine_table)
+        table = lake.table(service.quarantine_table)
         load_quarantine(conform(lake.extract.stream_trips(service), service), table)
         return table.read()
 

@@ -1,47 +1,75 @@
 """Bronze into silver: each new raw row goes to the clean table or to quarantine, and is counted."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame
 
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.plans.trips import TRIP_RULES, conform
-from tollhouse.session import run_concurrently
+from tollhouse.operators.rules import RuleSet
+from tollhouse.plans.trips import TRIP_RULES, Limits, conform
+from tollhouse.session import map_concurrently, run_concurrently
+from tollhouse.sources.schemas import CONFORMED_TRIP, QUARANTINED_TRIP
 from tollhouse.sources.services import Service
-from tollhouse.sources.tables import StreamTable, Table
+from tollhouse.sources.tables import Table
 from tollhouse.streaming.batches import apply_new_batches
 
+FILE = ["service", "source_file"]
+
 
 def validate_trips(lake: Lakehouse, service: Service) -> None:
-    """Work off the service's new bronze rows. Each of the three streams keeps its own progress."""
-    bronze = lake.stream_table(service.bronze_table)
+    """Work off the service's new bronze rows. Each of the three streams keeps its own progress.
+
+    A table that was filled under other limits than the environment's is then replaced, from all of bronze.
+    """
+    bronze, limits = lake.stream_table(service.bronze_table), limits_of(lake.table("rule_limits"))
+    clean, quarantine, metrics = map(lake.table, (service.clean_table, service.quarantine_table, service.metrics_table))
+    clean.create_if_missing(CONFORMED_TRIP)
+    quarantine.create_if_missing(QUARANTINED_TRIP)
     if not bronze.exists():
         return
-    trips = conform(bronze.read_stream(), service, lake.study)
+    trips, rules = conform(bronze.read_stream(), service, lake.study), limits.rules()
     run_concurrently(
         lake.spark,
-        lambda: load_clean(trips, lake.stream_table(service.clean_table)),
-        lambda: load_quarantine(trips, lake.stream_table(service.quarantine_table)),
-        lambda: record_rule_metrics(trips, lake.table(service.metrics_table)),
+        lambda: load_clean(trips, clean, rules),
+        lambda: load_quarantine(trips, quarantine, rules),
+        lambda: record_rule_metrics(trips, metrics, rules),
     )
 
+    plans = {clean: rules.clean, quarantine: rules.quarantine, metrics: lambda rows: rules.metrics(rows, by=FILE)}
+
+    def restate(table: Table) -> None:
+        table.replace(plans[table](conform(bronze.read(), service, lake.study)), limits=asdict(limits))
+
+    map_concurrently(lake.spark, restate, [table for table in plans if limits_of(table) != limits])
 
-def load_clean(trips: DataFrame, table: StreamTable) -> None:
+
+def limits_of(table: Table) -> Limits:
+    """The limits that a table's rows were judged by. Those of ``rule_limits`` are the environment's."""
+    return Limits(**table.get_property("limits", {}))
+
+
+def load_clean(trips: DataFrame, table: Table, rules: RuleSet = TRIP_RULES) -> None:
     """Append the valid trips. A row without lineage raises ``RuleViolation`` and voids its whole batch."""
-    with TRIP_RULES.reporting_violations():
-        table.load(TRIP_RULES.clean(trips))
+    with rules.reporting_violations():
+        _append_batches(rules.clean(trips), table)
 
 
-def load_quarantine(trips: DataFrame, table: StreamTable) -> None:
+def load_quarantine(trips: DataFrame, table: Table, rules: RuleSet = TRIP_RULES) -> None:
     """Append the invalid trips, each with the rules it broke."""
-    with TRIP_RULES.reporting_violations():
-        table.load(TRIP_RULES.quarantine(trips))
+    with rules.reporting_violations():
+        _append_batches(rules.quarantine(trips), table)
 
 
-def record_rule_metrics(trips: DataFrame, table: Table) -> None:
+def record_rule_metrics(trips: DataFrame, table: Table, rules: RuleSet = TRIP_RULES) -> None:
     """Append each batch's passed and failed rows per file and rule."""
-    file = ["service", "source_file"]
 
     def append(outcomes: DataFrame, batch_id: int) -> None:
-        table.append(TRIP_RULES.count_outcomes(outcomes, by=file), last_batch=batch_id)
+        table.append(rules.count_outcomes(outcomes, by=FILE), last_batch=batch_id)
 
     # The rules are tested in the stream, because Spark doesn't prune columns across a batch callback.
-    apply_new_batches(TRIP_RULES.outcomes(trips, keep=file), table, append)
+    apply_new_batches(rules.outcomes(trips, keep=FILE), table, append)
+
+
+def _append_batches(rows: DataFrame, table: Table) -> None:
+    table.create_if_missing(rows.schema)
+    apply_new_batches(rows, table, lambda batch, batch_id: table.append(batch, arrange=False, last_batch=batch_id))
