@@ -15,7 +15,8 @@ def benchmark(spark, items):
 
 def test_a_leak_is_located_whatever_its_case_and_punctuation(spark):
     items = {1: "Wie groß ist die Summe von zwei und drei?", 2: "too short", 3: None, 4: ""}
-    texts = {10: "a b c WIE GROSS ist | die\nSumme, von zwei und drei d", 11: "too short", 12: "die Summe von zwei", 13: None}
+    leaking = "a b c WIE GROSS ist | die\nSumme, von zwei und drei d"
+    texts = {10: leaking, 11: "too short", 12: "die Summe von zwei", 13: None}
     docs = corpus(spark, texts)
     leaks = find_leaks(docs, benchmark(spark, items))
     assert rows_of(leaks) == [(10, 1, 3, 9, 1.0)]
@@ -26,14 +27,16 @@ def test_a_leak_is_located_whatever_its_case_and_punctuation(spark):
 def test_leaks_equal_those_of_comparing_every_window_with_every_item(spark, width):
     writer = Writer(width)
     template = writer.text(12)
-    questions = [writer.text(length) for length in (5, 14, 40, 60, 90)] + [f"{template} {writer.text(20)}" for _ in range(5)]
+    questions = [writer.text(length) for length in (5, 14, 40, 60, 90)]
+    questions += [f"{template} {writer.text(20)}" for _ in range(5)]
     questions += [questions[2], "la di da " * 8]
     planted = [writer.edited(question, edits) for question in questions for edits in (0, 1, 1, 2, 4)]
     planted += [question.rsplit(" ", 2)[0] for question in questions] + [template, " ".join(questions)]
     hosts = [f"{writer.text(writer.randint(0, 20))} {text} {writer.text(writer.randint(0, 3))}" for text in planted]
     texts, items = numbered([*ODD_TEXTS, *hosts, *planted[::5], writer.text(50_000)]), numbered(questions)
 
-    found = rows_of(find_leaks(corpus(spark, texts), benchmark(spark, items), Matching(width)), "doc_id", "item_id", "similarity")
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, items), Matching(width))
+    found = rows_of(leaks, "doc_id", "item_id", "similarity")
     expected = plain.leaks(texts, items, width, 0.8)
     assert sum(similarity < 1 for similarity in expected.values()) > 10
     assert {(doc_id, item_id): similarity for doc_id, item_id, similarity in found} == pytest.approx(expected)

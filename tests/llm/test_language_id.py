@@ -19,7 +19,7 @@ def classifier(spark):
 
 
 def test_families_are_told_first_and_close_languages_within_them(spark, classifier):
-    assert {family: choice.names for family, choice in classifier.within.items()} == {"en": ("en", "nl"), "es": ("es", "fr")}
+    assert [choice.names for choice in classifier.within.values()] == [("en", "nl"), ("es", "fr")]
     unseen = identify_languages(labelled(spark, list(SYLLABLES) * 100, seed=1), classifier)
     verdicts = by_id(unseen, "lang", "lang_pred", "score", "rejected").values()
     assert sum(truth == guess and not rejected for truth, guess, _, rejected in verdicts) >= 396

@@ -26,7 +26,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(tokenizer_dir, file):
 
 def test_sequences_give_back_every_document_and_have_little_padding(spark, tokenizer_dir):
     file, writer = os.path.join(tokenizer_dir, "byte_bpe_50k.json"), Writer(1)
-    texts = numbered([*ODD_TEXTS, *[writer.text(writer.randint(1, 60), "fr") for _ in range(300)], *["a copy"] * 150, " a" * 127])
+    varied, one_sequence = [writer.text(writer.randint(1, 60), "fr") for _ in range(300)], " a" * 127
+    texts = numbered([*ODD_TEXTS, *varied, *["a copy"] * 150, one_sequence])
     pieces = pack_documents(corpus(spark, texts), file, end_id=1, capacity=128)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, pad_id=-1, capacity=128).collect()}
 

@@ -39,7 +39,7 @@ def plain_spans(text: str | None) -> list[tuple]:
 
 
 def test_spans_equal_those_of_pythons_regular_expressions(spark, ledger):
-    parts = ["token", "PassWord", "api_key", "ſecret", "=", ":", " ", "'", "😀", "\n", "AKIA", "ABCD1234", "0123456789ab"]
+    parts = ["token", "PassWord", "api_key", "ſecret", *"=: '😀\n", "AKIA", "ABCD1234", "0123456789ab"]
     chance = random.Random(0)
     soup = ["".join(chance.choices(parts, k=60)) for _ in range(300)]
     texts = numbered([*ODD_TEXTS, *soup, *soup[:9], "token:token:abcdefg", "é token=abcdef " * 20_000])

@@ -97,7 +97,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
 
 def flag_documents(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For every document: whether it is ``contaminated``, ``n_items`` that it holds, and the best ``similarity`` or 0."""
+    """For every document: whether it is ``contaminated``, the ``n_items`` in it, and the best ``similarity`` or 0."""
     found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     flagged = documents(docs).select("doc_id").join(found, "doc_id", "left").fillna(0, ["n_items", "similarity"])
     return flagged.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")

@@ -51,7 +51,8 @@ class LanguageClassifier:
     def classify(self, texts: pa.Array, min_score: float) -> pa.StructArray:
         languages, scores, has_letters = map(np.concatenate, zip(*map(self._choose, features(texts)), strict=True))
         rejected = ~has_letters | ((scores < min_score) & bool(self.within))
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), scores, rejected], ["lang", "score", "rejected"])
+        columns = [pa.array(languages, pa.string()), scores, rejected]
+        return pa.StructArray.from_arrays(columns, ["lang", "score", "rejected"])
 
     def _choose(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         languages, scores, has_letters = np.full(len(rows), UNDETERMINED, object), np.zeros(len(rows)), rows.any(axis=1)
@@ -128,7 +129,8 @@ def _sample(labelled: DataFrame, rows_per_language: int, max_languages: int) ->
         return pa.concat_arrays(parts)
 
     described = usable.select("doc_id", "lang", "draw", packed_features("text").alias("features"))
-    return described.withColumn("rank", row_number(["lang"], ["draw", "doc_id"])).where(F.col("rank") <= rows_per_language)
+    ranked = described.withColumn("rank", row_number(["lang"], ["draw", "doc_id"]))
+    return ranked.where(F.col("rank") <= rows_per_language)
 
 
 def _fit_machines(sample: DataFrame, contests: Sequence[Contest], rows_per_side: int) -> list[np.ndarray]:

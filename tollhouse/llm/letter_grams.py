@@ -74,7 +74,7 @@ def fit_machine(rows: np.ndarray, sides: np.ndarray, cost: float = 10.0, max_epo
 
 @dataclass(frozen=True)
 class OneVersusOne:
-    """Chooses among ``names`` by a machine for each pair, in the order of ``combinations``. Positive means the first."""
+    """Chooses among ``names`` by a machine for each pair, in the order of ``combinations``. Positive is the first."""
 
     names: tuple[str, ...]
     machines: np.ndarray

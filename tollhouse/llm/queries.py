@@ -1,4 +1,4 @@
-"""Each operator applied to the whole of its table in a folder, reduced to figures and digests that are easy to compare."""
+"""Each operator applied to the whole of its table in a folder, with digests in place of bulky results."""
 
 import os
 import zlib
@@ -93,7 +93,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
     def listed(findings: Column | str) -> Column:
-        return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"])), ",")
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one["kind"], one["start"], one["end"]))
+        return F.array_join(spans, ",")
 
     return scanned.select(
         "doc_id",

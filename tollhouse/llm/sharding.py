@@ -31,7 +31,7 @@ MOVE_LOT = ["source", "target", "gain", "crowd", "lot"]
 def assign_shards(
     docs: DataFrame, links: DataFrame, shards: int = 8, slack: float = 0.01, max_passes: int = 10
 ) -> DataFrame:
-    """Put each document (``doc_id``, ``size``) into one of the shards, cutting few ``links`` (``doc_id``, ``other_id``).
+    """Put each document (``doc_id``, ``size``) into a shard, cutting few ``links`` (``doc_id``, ``other_id``).
 
     No move fills a shard beyond ``1 + slack`` times the mean size, so a linked group that is larger than that
     is split. Returns ``doc_id``, ``size``, ``shard`` and ``slot``, which numbers a shard's documents from 0 in
@@ -54,7 +54,8 @@ def assign_shards(
         if better.isEmpty():
             break
         moves = _wanted_moves(better, shards, follow_smaller_ids=number % 2 == 0)
-        granted, loads = grant_moves(moves.groupBy(MOVE_LOT).agg(F.sum("size").alias("size")).collect(), loads, capacity)
+        lots = moves.groupBy(MOVE_LOT).agg(F.sum("size").alias("size")).collect()
+        granted, loads = grant_moves(lots, loads, capacity)
         idle_passes = 0 if granted else idle_passes + 1
         if idle_passes == 2:
             break

@@ -70,7 +70,8 @@ def likeliest_partners(min_agreement: int, batches: Batches) -> Iterator[pa.Reco
         for earlier, later, agreement in _alike(batch, batch["doc_id"].to_numpy(), min_agreement):
             wins = agreement >= best[later]
             partner[later[wins]], best[later[wins]] = earlier[wins], agreement[wins]
-        found = pa.record_batch([batch["doc_id"], batch["doc_id"].take(partner), best], ["doc_id", "partner", "agreement"])
+        ids = batch["doc_id"]
+        found = pa.record_batch({"doc_id": ids, "partner": ids.take(partner), "agreement": best})
         yield found.filter(best > 0)
 
 
@@ -93,13 +94,14 @@ def confirmed_links(width: int, threshold: Fraction, batches: Batches) -> Iterat
             shingles, bounds = shingle_sets(batch["text"][first : tiles[some.stop]], width)
             for start, end in pairwise(tiles[some.start : some.stop + 1]):
                 own = bounds[start - first : end - first + 1]
-                roots[start:end] = start + _first_reachable(_linked(shingles[own[0] : own[-1]], np.diff(own), threshold))
+                linked = _linked(shingles[own[0] : own[-1]], np.diff(own), threshold)
+                roots[start:end] = start + _first_reachable(linked)
         links = pa.record_batch([components, components[roots]], ["doc_id", "other_id"])
         yield links.filter(components != components[roots])
 
 
 def _alike(batch: pa.RecordBatch, labels: np.ndarray, min_agreement: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows of one tile with different labels and enough equal tokens. All tiles advance together, a distance at a time."""
+    """Rows of one tile with different labels and enough equal tokens, for all tiles at once and by their distance."""
     tile, tokens = batch["tile"].to_numpy(), unpack(batch["tokens"], np.uint16)[0].reshape(-1, TOKENS)
     later = np.arange(len(batch))
     for distance in count(1):

@@ -5,7 +5,7 @@ WITH RECURSIVE split AS (
     FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(CASE WHEN len(words) < 2 THEN words
-        ELSE list_transform(list_zip(words[:-2], words[2:]), pair -> pair[1] || ' ' || pair[2]) END) AS shingle
+        ELSE list_transform(list_zip(words[:-2], words[2:]), lambda pair: pair[1] || ' ' || pair[2]) END) AS shingle
     FROM split
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -1,10 +1,10 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT asking.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum(list_transform(list_zip(asking.weights, other.weights), pair -> pair[1] * pair[2])), 0) AS score
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(asking.weights, other.weights)]), 0) AS score
     FROM vectors AS asking JOIN vectors AS other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % 50 = 0
 )

@@ -10,7 +10,8 @@ WITH split AS (
 ), repeats AS (
     SELECT doc_id, place, passage FROM passages QUALIFY count(*) OVER (PARTITION BY passage) > 1
 ), judged AS (
-    SELECT doc_id, place, word, count(passage) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 0 AS removed
+    SELECT doc_id, place, word,
+           count(passage) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) > 0 AS removed
     FROM placed LEFT JOIN repeats USING (doc_id, place)
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

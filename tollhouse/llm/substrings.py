@@ -20,7 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tollhouse.llm.arrays import GOLDEN, bounds_of, mix, owners, pack, ranges, run_bounds, small_batches, unpack, whole_groups
+from tollhouse.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    mix,
+    owners,
+    pack,
+    ranges,
+    run_bounds,
+    small_batches,
+    unpack,
+    whole_groups,
+)
 from tollhouse.llm.corpus import bucket, documents
 from tollhouse.llm.words import Words, gram_hashes, split_words, word_hashes
 from tollhouse.sources.scratch import materialize
@@ -146,7 +157,7 @@ class Winnowing:
             yield pa.record_batch(columns, ["doc_id", "start", "end", "open_window"])
 
     def _extensions(self, seeds: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each way to grow each seed to a window: the seed, the window's place in the flanks, and a hash of its words."""
+        """Each way to grow each seed to a window: the seed, the window's place in the flanks, and its hash."""
         flanks, bounds = unpack(seeds["flanks"], np.uint32)
         sizes = np.diff(bounds)
         distance_from_anchor = ranges(-seeds["behind"].to_numpy(), sizes).view(np.uint64)
