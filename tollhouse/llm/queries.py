@@ -40,7 +40,7 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
             "doc_id",
             (F.octet_length(text_or_empty()).cast("long") + 1).alias("size"),
             F.crc32(text_or_empty()).alias("text_crc32"),
-            F.unhex(F.sha2("text", 256)).alias("content"),
+            F.unhex(F.sha2(text_or_empty(), 256)).alias("content"),
         )
     )
     placed = sharding.assign_shards(facts, sharding.group_links(facts, "content"), shards=8)

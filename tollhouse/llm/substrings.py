@@ -70,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 8)
     seed_columns = "doc_id long, start long, anchor long, parts long, behind long, flanks binary"
     seeds = texts.join(wanted, "doc_id").mapInArrow(winnowing.seeds, seed_columns)
     group = F.col("anchor").bitwiseXOR(bucket(F.col("parts"), "doc_id", "start"))
-    grouped = seeds.repartition(group).withColumn("group", group).sortWithinPartitions("group")
+    grouped = seeds.repartition(group).withColumn("group", group).sortWithinPartitions("group", "doc_id", "start")
     matches = _across_parts(grouped.mapInArrow(winnowing.extend, "doc_id long, start long, end long, open_window long"))
 
     repeats = matches.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("matches"))
