@@ -28,7 +28,8 @@ def test_groups_equal_those_of_all_pairs(spark, width):
     assert groups_of(spark, texts, Similarity(width)) == plain.near_duplicates(texts, width)
 
 
-def test_a_dense_group_around_the_threshold_is_branched_and_tiled_without_losing_links(spark, monkeypatch):
+@pytest.mark.parametrize("leaf_size", [1, 12])
+def test_a_dense_group_around_the_threshold_is_branched_and_tiled_without_losing_links(spark, monkeypatch, leaf_size):
     monkeypatch.setattr(shared, "MAX_BROADCAST_KEYS", -1)
     writer = Writer(2)
     base, passage = writer.text(100), writer.text(60)
@@ -36,7 +37,7 @@ def test_a_dense_group_around_the_threshold_is_branched_and_tiled_without_losing
     texts = numbered(dense + [f"{passage} {writer.text(writer.randint(4, 30))}" for _ in range(80)])
     expected = plain.near_duplicates(texts, 2)
     assert 20 < len({component for _, component in expected.values()}) < 180
-    assert groups_of(spark, texts, Similarity(2, leaf_size=12)) == expected
+    assert groups_of(spark, texts, Similarity(2, leaf_size=leaf_size)) == expected
 
 
 def test_pairs_right_at_the_threshold_are_found_and_those_just_below_are_not(spark):

@@ -8,7 +8,8 @@ confirmed on the full sets.
 
 Only components are wanted, so a group of n near copies need not cost n squared. Each set is first linked to
 its likeliest partner, which gathers nearly all of a group. The exhaustive search then skips all pairs, and
-whole nodes, that already lie in one component.
+whole nodes, that already lie in one component, and compares the nodes that a group leaves in different trees as
+one. What remains is the product of a group's size and the number of texts that narrowly fail to join it.
 """
 
 import math
@@ -16,11 +17,12 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tollhouse.functions import sum_if
 from tollhouse.llm import shingle_sets
 from tollhouse.llm.components import connected_components
 from tollhouse.llm.corpus import bucket, documents, lookup_side
@@ -105,7 +107,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     components = labels.select("digest", "component")
     labelled = sketches.select("doc_id", "n_shingles", "digest").join(components, "digest", "left")
     component = F.coalesce("component", "doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    kept = component == F.col("doc_id")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
 
 
 def _grow(members: DataFrame, trees: int, similarity: Similarity) -> DataFrame:
@@ -135,7 +138,8 @@ def _in_tiles(members: DataFrame, compare: Callable, columns: str) -> DataFrame:
 def _likeliest_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A tile of two for each set: itself, and the most alike of the earlier sets that it meets in any tree."""
     part = bucket(F.ceil(F.col("members") / similarity.leaf_size), "node", "doc_id")
-    parts = members.select(F.xxhash64("node", part).alias("tile"), "doc_id").join(sets.select("doc_id", "tokens"), "doc_id")
+    sketched = members.join(sets.select("doc_id", "tokens"), "doc_id")
+    parts = sketched.select(F.xxhash64("node", part).alias("tile"), "doc_id", "tokens")
     choose = partial(shingle_sets.likeliest_partners, similarity.min_agreement)
     offers = _in_tiles(parts, choose, "doc_id long, partner long, agreement long")
     pairs = offers.groupBy("doc_id").agg(F.min_by("partner", F.struct(-F.col("agreement"), "partner")).alias("partner"))
@@ -145,32 +149,50 @@ def _likeliest_pairs(members: DataFrame, sets: DataFrame, similarity: Similarity
 
 def _remaining_tiles(members: DataFrame, sets: DataFrame, labels: DataFrame, similarity: Similarity) -> DataFrame:
     """Branch the nodes that span several components down to leaves, and keep the members that may link two."""
-    tokens, leaves = sets.select("doc_id", "tokens"), []
+    tokens, leaf_size, tiles = sets.select("doc_id", "tokens"), similarity.leaf_size, []
     weighed = labels.select("doc_id", "component", F.ceil(F.col("n_shingles") / SHINGLES_PER_WEIGHT).alias("weight"))
     members = members.select("node", "doc_id", F.lit(math.inf).alias("parent_size"))
-    while True:
-        members = materialize(members.join(weighed, "doc_id"))
-        nodes = materialize(_mixed_nodes(members, similarity.leaf_size))
-        placed = members.join(nodes, "node")
-        leaves.append(_tiles(placed.where("is_leaf"), similarity.leaf_size))
-        if nodes.where("NOT is_leaf").isEmpty():
+    for depth in count():
+        pooled, apart = _pool(_in_mixed_nodes(members.join(weighed, "doc_id"), leaf_size), depth, similarity)
+        tiles += [_tiles(pooled, leaf_size), _tiles(apart.where("is_leaf"), leaf_size)]
+        large = apart.where("NOT is_leaf").select("node", "doc_id", F.col("size").alias("parent_size"))
+        if large.isEmpty():
             break
-        large = placed.where("NOT is_leaf").select("node", "doc_id", F.col("size").alias("parent_size"))
         members = _grow(large.join(tokens, "doc_id"), SUBTREES, similarity)
     screen = partial(shingle_sets.possibly_linked, similarity.min_agreement)
-    return _in_tiles(union_all(leaves).join(tokens, "doc_id"), screen, "tile long, doc_id long, component long")
+    return _in_tiles(union_all(tiles).join(tokens, "doc_id"), screen, "tile long, doc_id long, component long")
 
 
-def _mixed_nodes(members: DataFrame, leaf_size: int) -> DataFrame:
-    """The nodes with ``outsiders``: members outside the ``core``, which is the component that weighs most there."""
-    parts = members.groupBy("node", "parent_size", "component").agg(F.sum("weight").alias("weight"))
-    nodes = parts.groupBy("node", "parent_size").agg(
+def _in_mixed_nodes(members: DataFrame, leaf_size: int) -> DataFrame:
+    """The members of nodes that have ``outsiders``: weight outside the ``core``, their heaviest component."""
+    members = materialize(members)
+    parts = members.groupBy("node", "component").agg(F.sum("weight").alias("weight"))
+    nodes = parts.groupBy("node").agg(
         F.min_by("component", F.struct(-F.col("weight"), "component")).alias("core"),
         F.sum("weight").alias("size"),
         (F.sum("weight") - F.max("weight")).alias("outsiders"),
     )
     is_leaf = (F.col("outsiders") <= leaf_size) | (F.col("size") > STALLED_SHARE * F.col("parent_size"))
-    return nodes.where("outsiders > 0").withColumn("is_leaf", is_leaf).drop("parent_size")
+    return materialize(members.join(lookup_side(nodes.where("outsiders > 0")), "node").withColumn("is_leaf", is_leaf))
+
+
+def _pool(members: DataFrame, depth: int, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Unite nodes that have the same core into one leaf, wherever that moves fewer rows than keeping them apart.
+
+    Returns the members of the united leaves, and those of all other nodes.
+    """
+    tiles_per_member = F.ceil(F.col("outsiders") / similarity.leaf_size)
+    copies = F.when(F.col("is_leaf"), tiles_per_member).otherwise(SUBTREES / similarity.threshold**LEVELS)
+    keyed = members.withColumn("pool", F.xxhash64("core", F.col("size") > similarity.leaf_size, F.lit(depth)))
+    distinct = keyed.groupBy("pool", "core", "doc_id", "component", "weight")
+    united = materialize(distinct.agg(F.sum(copies).alias("copies")))
+    pools = united.groupBy("pool").agg(
+        F.sum("weight").alias("size"),
+        sum_if("weight", F.col("component") != F.col("core")).alias("outsiders"),
+        F.sum(F.col("weight") * F.col("copies")).alias("cost_apart"),
+    )
+    cheaper = lookup_side(pools.where(F.col("size") * tiles_per_member <= F.col("cost_apart")).drop("cost_apart"))
+    return united.join(cheaper, "pool").withColumnRenamed("pool", "node"), keyed.join(cheaper, "pool", "left_anti")
 
 
 def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
@@ -189,7 +211,8 @@ def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
 
 
 def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    compare = partial(shingle_sets.confirmed_links, similarity.shingle_words, Fraction(similarity.threshold).limit_denominator())
+    threshold = Fraction(similarity.threshold).limit_denominator()
+    compare = partial(shingle_sets.confirmed_links, similarity.shingle_words, threshold)
     return _in_tiles(texts.join(lookup_side(tiles), "doc_id"), compare, "doc_id long, other_id long")
 
 
