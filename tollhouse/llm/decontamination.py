@@ -58,8 +58,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
 
     Returns ``doc_id``, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, and its ``similarity``.
     Of equally good windows the first wins. Null texts and texts shorter than a shingle match nothing, on either
-    side, and what a window lacks beyond the end of its text counts against it. Odd ids, other columns and
-    empty tables are treated as the package says, on both sides.
+    side, and what a window lacks beyond the end of its text counts against it. On both sides, rows without an id
+    take no part, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     """
     item_texts = documents(benchmark.select("item_id", "text"), "item_id")
     item_shingles = materialize(_shingles(item_texts, "item_id", matching.shingle_words))

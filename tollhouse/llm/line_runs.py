@@ -23,9 +23,10 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     input. Lines are compared without the white space around them. Blank lines neither count nor interrupt a
     run, and go only from within a repeated window. A block that repeats back to back keeps its first copy.
 
-    Returns every document with all its columns, ``text`` being what is left, and with ``n_lines``,
-    ``n_removed`` and ``removed_lines`` (numbered from 0), which replace columns of those names. A null text
-    stays null, and like an empty one has no lines. Odd ids and empty tables are treated as the package says.
+    Returns every document with all its columns, ``text`` being what is left, and with ``n_lines``, ``n_removed``
+    and ``removed_lines`` (numbered from 0), which replace columns of those names. A null text stays null, and like
+    an empty one has no lines. Rows without an id take no part, rows that share one count once, and an empty table
+    gives no rows.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

@@ -89,9 +89,9 @@ class Similarity:
 def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Each document's ``n_shingles``, its ``component_id`` and whether it is ``kept`` as that group's first.
 
-    The component is the smallest id that links reach. A text with fewer words than a shingle is one shingle.
-    A null, empty or blank text has none and is linked with nothing, not even its like. Odd ids, other columns
-    and empty tables are treated as the package says.
+    The component is the smallest id that links reach. A text with fewer words than a shingle is one shingle. A
+    null, empty or blank text has none and is linked with nothing, not even its like. Rows without an id take no
+    part, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     """
     texts = documents(docs.select(F.col("doc_id").cast("long"), "text"))
     sketch = partial(shingle_sets.sketch, similarity.shingle_words)

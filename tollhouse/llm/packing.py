@@ -43,9 +43,10 @@ class Pattern(NamedTuple):
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Tokenize the documents and give every piece a place in a sequence of at most ``capacity`` tokens.
 
-    A document is its ids followed by ``end_id``, so a null or empty text is that id alone. Only a document
-    longer than a sequence is cut, into full sequences and a rest. The tokenizer file is read where the
-    application starts. Odd ids, other columns and empty tables are treated as the package says.
+    A document is its ids followed by ``end_id``, so a null or empty text is that id alone. Only a document longer
+    than a sequence is cut, into full sequences and a rest. The tokenizer file is read where the application starts.
+    Rows without an id take no part, rows that share one count once, other columns are ignored, and an empty table
+    gives no rows.
 
     Returns a row per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``token_ids``,
     ``doc_tokens``, and ``sequence_id`` and ``offset``, both gapless from 0.

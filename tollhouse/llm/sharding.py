@@ -33,11 +33,11 @@ def assign_shards(
 ) -> DataFrame:
     """Put each document (``doc_id``, ``size``) into a shard, cutting few ``links`` (``doc_id``, ``other_id``).
 
-    No move fills a shard beyond ``1 + slack`` times the mean size, so a linked group that is larger than that
-    is split. Returns ``doc_id``, ``size``, ``shard`` and ``slot``, which numbers a shard's documents from 0 in
-    order of id. A null size is 0. Links have no direction; repeated links, links of a document to itself and
-    links to unknown or null ids are ignored. Odd ids, other columns and empty tables are treated as the
-    package says.
+    No move fills a shard beyond ``1 + slack`` times the mean size, so a linked group that is larger than that is
+    split. Returns ``doc_id``, ``size``, ``shard`` and ``slot``, which numbers a shard's documents from 0 in order
+    of id. A null size is 0. Links have no direction; repeated links, links of a document to itself and links to
+    unknown or null ids are ignored. Rows without an id take no part, rows that share one count once, other columns
+    are ignored, and an empty table gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

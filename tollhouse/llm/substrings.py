@@ -52,8 +52,9 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, anchor_words: int = 8)
     as they are, and the white space between them is ignored. ``anchor_words`` affects only the cost.
 
     Returns each document's ``doc_id``, the ``text`` that is left with its own white space, ``n_words``,
-    ``n_removed``, and the removed ``spans`` (start, end) in words from 0, ends exclusive. A null text has no
-    words and stays null. Odd ids, other columns and empty tables are treated as the package says.
+    ``n_removed``, and the removed ``spans`` (start, end) in words from 0, ends exclusive. A null text has no words
+    and stays null. Rows without an id take no part, rows that share one count once, other columns are ignored, and
+    an empty table gives no rows.
     """
     if min(min_words, anchor_words) < 1:
         raise ValueError("windows and anchors must have at least one word")

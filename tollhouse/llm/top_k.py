@@ -40,11 +40,11 @@ def quantise(vectors: DataFrame, scale: int = 256) -> DataFrame:
 def search(queries: DataFrame, candidates: DataFrame, k: int = 5, block_rows: int = 8192) -> DataFrame:
     """Each query's ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both sides have a ``vec_id`` and ``terms``, an array of integer (term, weight) with each term at most once.
-    A missing term has weight 0, so vectors may differ in length, and an empty one scores 0 with all. Ties go
-    to the smaller id, and a candidate with the query's own id is skipped. Scores stop at the ends of the 64-bit
-    range. Rows with null terms take no part. Odd ids, other columns and empty tables are treated as the
-    package says.
+    Both sides have a ``vec_id`` and ``terms``, an array of integer (term, weight) with each term at most once. A
+    missing term has weight 0, so vectors may differ in length, and an empty one scores 0 with all. Ties go to the
+    smaller id, and a candidate with the query's own id is skipped. Scores stop at the ends of the 64-bit range.
+    Rows with a null id or null terms take no part, rows that share one count once, other columns are ignored, and
+    an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
