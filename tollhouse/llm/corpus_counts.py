@@ -57,9 +57,10 @@ class CorpusCounts:
         schema = f"doc_id long, {columns}"
         if self.size > max_broadcast_bytes:
             return self._by_shuffle(texts, summary, schema)
-        stored = self.table.select("shard", "data").toArrow().sort_by("shard")
-        data, bounds = unpack(stored["data"])
-        bounds = bounds[np.searchsorted(stored["shard"].to_numpy(), np.arange(self.shards + 1))]
+        stored = self.table.select("shard", "data").toArrow()
+        blocks = {shard.as_py(): data.as_buffer() for shard, data in zip(*stored.columns, strict=True)}
+        in_order = [blocks.get(shard, b"") for shard in range(self.shards)]
+        data, bounds = np.frombuffer(b"".join(in_order), np.uint8), bounds_of(np.array(list(map(len, in_order))))
         shared = texts.sparkSession.sparkContext.broadcast((data, bounds))
         return texts.mapInArrow(partial(_look_up, self.keys_of, self.encoding, shared, summary), schema)
 
@@ -99,11 +100,13 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, encoding: Encoding, expected_k
         for batch in batches:
             keys, place = np.unique(np.append(keys, unpack(batch["keys"], keys.dtype)[0]), return_inverse=True)
             counts = np.bincount(place, np.append(counts, unpack(batch["counts"], np.uint32)[0])).astype(np.int64)
-        row = {"shard": shard[0].as_py(), "data": encoding.encode(keys, counts), "distinct": len(keys), "total": counts.sum()}
+        figures = {"distinct": len(keys), "total": counts.sum()}
+        row = {"shard": shard[0].as_py(), "data": encoding.encode(keys, counts)} | figures
         yield pa.RecordBatch.from_pylist([row])
 
-    partial_counts = texts.mapInArrow(partial(_count, keys_of, encoding, shards), "shard long, keys binary, counts binary")
-    table = materialize(partial_counts.groupBy("shard").applyInArrow(merge, "shard long, data binary, distinct long, total long"))
+    counted = texts.mapInArrow(partial(_count, keys_of, encoding, shards), "shard long, keys binary, counts binary")
+    merged = counted.groupBy("shard").applyInArrow(merge, "shard long, data binary, distinct long, total long")
+    table = materialize(merged)
     sums = table.agg(F.sum("distinct"), F.sum("total"), F.sum(F.octet_length("data"))).first()
     return CorpusCounts(keys_of, encoding, shards, table, *[value or 0 for value in sums])
 
@@ -143,8 +146,8 @@ def _look_up(
         shard = _shard_of(keys, len(bounds) - 1)
         return encoding.read(data, bounds[shard], np.diff(bounds)[shard], keys.astype(encoding.key_type))
 
-    for batch in small_batches(batches):
-        yield pa.record_batch(_summarise(keys_of, summary, batch, counts_of))
+    for bundle in small_batches(batches, BUNDLE_BYTES):
+        yield pa.record_batch(_summarise(keys_of, summary, bundle, counts_of))
 
 
 def _answer(encoding: Encoding, batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -5,11 +5,16 @@ each key the start and the size of the shard that it belongs to.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
-from tollhouse.llm.arrays import GOLDEN, mix, ranges
+from tollhouse.llm.arrays import mix, ranges
+
+# A probe tests this many bits of one 64-bit word, so that it costs a single access to memory.
+BITS_PER_PROBE = 4
 
 
 @dataclass(frozen=True)
@@ -34,17 +39,17 @@ class ExactCounts:
 class LogFrequencyFilter:
     """A Bloom filter that holds a key once for each level up to that of its count (Talbot and Osborne, 2007).
 
-    A count's level is one more than its logarithm, so most keys take a single entry of ``probes / ln 2`` bits.
+    A count's level is one more than its logarithm, so most keys take a single entry, of about six bits per probe.
     Reading asks for level after level until one is missing. That never gives too low a level, and one too high
-    with a chance of about ``2 ** -probes``.
+    with a chance of about ``0.075 ** probes``.
 
     Attributes:
         base: The ratio between the counts of two levels.
-        probes: The bits that an entry sets.
+        probes: The words of the filter in which an entry sets bits.
     """
 
     base: int = 2
-    probes: int = 7
+    probes: int = 2
 
     # A shard has around a million keys, so within it 32 bits confuse far fewer keys than the filter itself.
     key_type = np.uint32
@@ -61,11 +66,10 @@ class LogFrequencyFilter:
     def encode(self, keys: np.ndarray, counts: np.ndarray) -> bytes:
         levels = np.searchsorted(self.level_starts, counts, side="right")
         entries = _entries(np.repeat(keys, levels), ranges(1, levels))
-        bits = np.zeros(64 * math.ceil(len(entries) * self.probes / math.log(2) / 64), bool)
-        for _ in range(self.probes):
-            bits[_bit(entries, len(bits))] = True
-            entries *= GOLDEN
-        return np.packbits(bits, bitorder="little").tobytes()
+        words = np.zeros(math.ceil(len(entries) * self.probes * BITS_PER_PROBE / math.log(2) / 64), np.uint64)
+        for word, bits in self._probes(entries, len(words)):
+            np.bitwise_or.at(words, word, bits)
+        return words.tobytes()
 
     def read(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """For each key, the middle of the counts that its level stands for, or 0."""
@@ -73,23 +77,23 @@ class LogFrequencyFilter:
         for level, least in enumerate(self.level_starts, 1):
             if not len(present):
                 break
-            entries, start, bits = _entries(keys[present], level), starts[present], 8 * sizes[present]
-            all_set = np.ones(len(present), np.uint8)
-            for _ in range(self.probes):
-                bit = _bit(entries, bits)
-                all_set &= data[start + (bit >> 3)] >> (bit & 7).astype(np.uint8)
-                entries *= GOLDEN
-            present = present[all_set.view(bool)]
+            first_word, all_set = starts[present] >> 3, np.ones(len(present), bool)
+            for word, bits in self._probes(_entries(keys[present], level), sizes[present] >> 3):
+                all_set &= data.view(np.uint64).take(first_word + word) & bits == bits
+            present = present[all_set]
             counts[present] = (least * (1 + self.base) - 1) / 2
         return counts
 
-
-def _entries(keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
-    return mix(keys.astype(np.uint64) | np.asarray(levels, np.uint64) << 32)
+    def _probes(self, entries: np.ndarray, words: np.ndarray | int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each probe, every entry's word among that many, and its bits in the word."""
+        for _ in range(self.probes):
+            entries = mix(entries)
+            bits = reduce(np.bitwise_or, (1 << (entries >> 6 * bit & 63) for bit in range(BITS_PER_PROBE)))
+            yield (entries >> 32).view(np.int64) * words >> 32, bits
 
 
-def _bit(entries: np.ndarray, bits: np.ndarray | int) -> np.ndarray:
-    return (entries >> 32).view(np.int64) * bits >> 32
+def _entries(keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+    return keys.astype(np.uint64) | np.asarray(levels, np.uint64) << 32
 
 
 Encoding = ExactCounts | LogFrequencyFilter

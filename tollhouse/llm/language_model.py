@@ -1,6 +1,6 @@
 """Scoring texts with an n-gram language model whose counts are quantised in a log-frequency Bloom filter.
 
-Every n-gram of the training texts is counted, and takes about 11 bits in the filter. A text's tokens are its
+Every n-gram of the training texts is counted, and takes about 12 bits in the filter. A text's tokens are its
 words, with A to Z lower-cased, and one end token. Each order is smoothed with the next lower one::
 
     p(word | context) = (count(context, word) + weight * p(word | shorter context)) / (count(context) + weight)
@@ -63,7 +63,9 @@ class LanguageModel:
     smoothing: Smoothing
 
 
-def train_model(docs: DataFrame, order: int = 2, bloom_filter: LogFrequencyFilter = LogFrequencyFilter()) -> LanguageModel:
+def train_model(
+    docs: DataFrame, order: int = 2, bloom_filter: LogFrequencyFilter = LogFrequencyFilter()
+) -> LanguageModel:
     """Count the n-grams up to ``order`` of all documents. None is pruned, so the filter grows with the corpus."""
     if order < 1:
         raise ValueError("the order must be at least 1")
