@@ -2,11 +2,12 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Row
 
-from tests.llm.made_up import by_id
-from tollhouse.llm.sharding import assign_shards, grant_moves, group_links
+from tests.llm.made_up import by_id, corpus
+from tollhouse.llm.sharding import assign_shards, grant_moves, group_links, write_shards
 
 
 def shards_and_loads(placed):
@@ -43,6 +44,13 @@ def test_propagation_cuts_far_fewer_links_than_chance_when_all_documents_are_lin
     assert sum(shard[one] != shard[other] for one, other in links) < 0.15 * len(links)
 
 
+def test_shard_files_hold_their_documents_in_slot_order(spark, tmp_path):
+    docs = corpus(spark, {doc_id: f"text {doc_id}" for doc_id in range(30)}, shard=["own"] * 30)
+    write_shards(docs, docs.selectExpr("doc_id", "doc_id % 3 AS shard", "9 - doc_id DIV 3 AS slot"), f"{tmp_path}/out")
+    texts = pq.read_table(tmp_path / "out" / "shard=1")["text"].to_pylist()
+    assert texts == [f"text {doc_id}" for doc_id in range(28, 0, -3)]
+
+
 def test_full_shards_may_swap_and_turn_back_their_least_useful_arrivals():
     lot = Row("source", "target", "gain", "crowd", "size")
     there, back, too_much = lot(0, 1, 3, 0, 5), lot(1, 0, 1, 0, 5), lot(2, 1, 1, 0, 2)

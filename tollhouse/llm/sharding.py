@@ -74,6 +74,16 @@ def group_links(docs: DataFrame, key: str) -> DataFrame:
     return docs.select("doc_id", key).join(firsts, key).where("doc_id != other_id").drop(key)
 
 
+def write_shards(docs: DataFrame, placed: DataFrame, folder: str) -> None:
+    """Write the placed documents to a new folder with a subfolder per shard, whose files hold them in slot order.
+
+    Columns of the documents that are called ``shard`` or ``slot`` are replaced.
+    """
+    rows = documents(docs).drop("shard", "slot").join(placed.select("doc_id", "shard", "slot"), "doc_id")
+    in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(folder)
+
+
 def grant_moves(lots: Sequence[Row], loads: Sequence[int], capacity: int) -> tuple[list[Row], list[int]]:
     """The lots (source, target, gain, crowd, size) that may move, and the shards' loads afterwards.
 
