@@ -54,7 +54,7 @@ class Similarity:
 
     shingle_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.999
+    recall: float = 0.9999
     leaf_size: int = 128
 
     def __post_init__(self) -> None:
