@@ -6,6 +6,7 @@ import pytest
 
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, Writer, by_id, corpus, numbered
+from tollhouse.llm import corpus_counts
 from tollhouse.llm.count_encodings import LogFrequencyFilter
 from tollhouse.llm.language_model import PRIOR, score_documents, train_model
 
@@ -43,7 +44,8 @@ def phrases(writer: Writer, count: int) -> list[str]:
 
 
 @pytest.mark.parametrize(("order", "max_broadcast_bytes"), [(2, 1 << 30), (3, 0)])
-def test_scores_equal_those_from_a_dictionary_of_counts(spark, order, max_broadcast_bytes):
+def test_scores_equal_those_from_a_dictionary_of_counts(spark, monkeypatch, order, max_broadcast_bytes):
+    monkeypatch.setattr(corpus_counts, "BLOCK_BYTES", 2000)
     writer = Writer(order)
     training = [*ODD_TEXTS, *phrases(writer, 60)]
     texts = numbered([*ODD_TEXTS, *phrases(writer, 10), writer.text(30), training[-1].upper()])

@@ -26,6 +26,8 @@ BUNDLE_BYTES = 4 << 20
 KEYS_PER_SHARD = 1 << 20
 MIN_SHARDS = 512
 MAX_BROADCAST_BYTES = 128 << 20
+# Counts are fetched and broadcast in blocks of about this size, one at a time.
+BLOCK_BYTES = 16 << 20
 
 # Gives the 64-bit keys of some texts, with a column per token, and the bounds of each text's columns.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -57,12 +59,17 @@ class CorpusCounts:
         schema = f"doc_id long, {columns}"
         if self.size > max_broadcast_bytes:
             return self._by_shuffle(texts, summary, schema)
-        stored = self.table.select("shard", "data").toArrow()
-        blocks = {shard.as_py(): data.as_buffer() for shard, data in zip(*stored.columns, strict=True)}
-        in_order = [blocks.get(shard, b"") for shard in range(self.shards)]
-        data, bounds = np.frombuffer(b"".join(in_order), np.uint8), bounds_of(np.array(list(map(len, in_order))))
-        shared = texts.sparkSession.sparkContext.broadcast((data, bounds))
-        return texts.mapInArrow(partial(_look_up, self.keys_of, self.encoding, shared, summary), schema)
+        step = max(self.shards * BLOCK_BYTES // max(self.size, BLOCK_BYTES), 1)
+        blocks = [self._broadcast(range(first, first + step)) for first in range(0, self.shards, step)]
+        return texts.mapInArrow(partial(_look_up, self.keys_of, self.encoding, self.shards, blocks, summary), schema)
+
+    def _broadcast(self, shards: range) -> Broadcast:
+        """Some consecutive shards, their data end to end, and its bounds."""
+        stored = self.table.where(F.col("shard").between(shards[0], shards[-1]))
+        data = dict(stored.select("shard", "data").collect())
+        in_order = [data.get(shard, b"") for shard in shards]
+        block = shards, np.frombuffer(b"".join(in_order), np.uint8), bounds_of(np.array(list(map(len, in_order))))
+        return self.table.sparkSession.sparkContext.broadcast(block)
 
     def _by_shuffle(self, texts: DataFrame, summary: Summary, schema: str) -> DataFrame:
         keys_of, encoding, shards = self.keys_of, self.encoding, self.shards
@@ -138,13 +145,15 @@ def _summarise(
 
 
 def _look_up(
-    keys_of: KeysOf, encoding: Encoding, shared: Broadcast, summary: Summary, batches: Batches
+    keys_of: KeysOf, encoding: Encoding, shards: int, blocks: list[Broadcast], summary: Summary, batches: Batches
 ) -> Iterator[pa.RecordBatch]:
-    data, bounds = shared.value
-
     def counts_of(keys: np.ndarray) -> np.ndarray:
-        shard = _shard_of(keys, len(bounds) - 1)
-        return encoding.read(data, bounds[shard], np.diff(bounds)[shard], keys.astype(encoding.key_type))
+        shard, counts = _shard_of(keys, shards), []
+        for held, data, bounds in (block.value for block in blocks):
+            own = slice(*np.searchsorted(shard, [held.start, held.stop]))
+            place, own_keys = shard[own] - held.start, keys[own].astype(encoding.key_type)
+            counts.append(encoding.read(data, bounds[place], np.diff(bounds)[place], own_keys))
+        return np.concatenate(counts)
 
     for bundle in small_batches(batches, BUNDLE_BYTES):
         yield pa.record_batch(_summarise(keys_of, summary, bundle, counts_of))

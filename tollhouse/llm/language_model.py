@@ -79,10 +79,10 @@ def train_model(
 def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Each document's log10 probability as ``score``, its ``perplexity`` per token, and the baseline's figures.
 
-    Those are ``n_tokens``, ``n_known`` (seen in training) and ``base_score``. A null or empty text is the end
-    token alone. A model of no documents gives every token probability 1. The filter is broadcast up to
-    ``max_broadcast_bytes``, and probed where it is stored beyond that. Odd ids, other columns and empty tables
-    are treated as the package says.
+    Those are ``n_tokens``, ``n_known`` (seen in training) and ``base_score``. A null or empty text is the end token
+    alone. A model of no documents gives every token probability 1. The filter is broadcast up to
+    ``max_broadcast_bytes``, and probed where it is stored beyond that. Rows without an id take no part, rows that
+    share one count once, other columns are ignored, and an empty table gives no rows.
     """
     texts, smoothing = documents(docs.select(F.col("doc_id").cast("long"), "text")), model.smoothing
     baseline_columns = "n_tokens long, n_known long, base_score double"
