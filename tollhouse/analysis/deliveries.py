@@ -109,7 +109,7 @@ def feed_gaps(
 
     Row checks prove that a file was loaded whole, not that its sender included every day. A missing or thin
     day shows here as ``is_gap``. The usual level is the median of the days that have trips, so that a long outage
-    can't lower it; a weekday without any takes that of all weekdays. A platform that is always sparse has no gaps.
+    can't lower it. A weekday on which a platform is always sparse, or never runs, has no gaps.
     """
     counts = (
         trips.where(dates.contains("pickup_date") & F.isnotnull("platform"))
@@ -125,7 +125,7 @@ def feed_gaps(
     return (
         counts.withColumn("service_date", F.explode(F.sequence(F.lit(dates.first), F.lit(dates.last))))
         .select("platform", "service_date", F.zeroifnull(F.expr("trips_by_day[service_date]")).alias("trips"))
-        .withColumn("usual_trips", F.coalesce(median.over(same_weekday), median.over(Window.partitionBy("platform"))))
+        .withColumn("usual_trips", F.coalesce(median.over(same_weekday), F.lit(0.0)))
         .withColumn("is_gap", (usual >= min_usual_trips) & (F.col("trips") < usual * gap_share))
     )
 
