@@ -1,11 +1,13 @@
 """What all operators agree on about their input, and the few DataFrame steps that they share."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tollhouse.operators.ranking import first_rows
+from tollhouse.session import using_settings
 from tollhouse.sources.scratch import materialize
 
 # Rows of two or three numbers. This many take about 64 MB as a hash table.
@@ -38,6 +40,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def arrow_batches_of(spark: SparkSession, megabytes: int) -> AbstractContextManager:
+    """Jobs that run inside hand Python no more than this at a time. Each side holds several copies of a batch."""
+    return using_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": f"{megabytes}m"})
+
+
 def lookup_side(keys: DataFrame) -> DataFrame:
     """Narrow rows, stored and ready to be joined to many others.
 

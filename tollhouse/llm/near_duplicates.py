@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tollhouse.functions import sum_if
 from tollhouse.llm import shingle_sets
 from tollhouse.llm.components import connected_components
-from tollhouse.llm.corpus import bucket, documents, lookup_side
+from tollhouse.llm.corpus import arrow_batches_of, bucket, documents, lookup_side
 from tollhouse.llm.shingle_sets import TOKENS
 from tollhouse.operators.frames import union_all
 from tollhouse.sources.scratch import materialize
@@ -95,20 +95,24 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     texts = documents(docs.select(F.col("doc_id").cast("long"), "text"))
     sketch = partial(shingle_sets.sketch, similarity.shingle_words)
-    sketches = materialize(texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, tokens binary"))
+    with arrow_batches_of(docs.sparkSession, megabytes=4):
+        sketches = materialize(texts.mapInArrow(sketch, "doc_id long, n_shingles long, digest binary, tokens binary"))
+        components = _components(sketches, texts, similarity)
+    labelled = sketches.select("doc_id", "n_shingles", "digest").join(components, "digest", "left")
+    component = F.coalesce("component", "doc_id")
+    kept = component == F.col("doc_id")
+    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+
+
+def _components(sketches: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``component`` of each ``digest``. The first document with a set stands for all that have it."""
     distinct = sketches.where("n_shingles > 0").groupBy("digest", "n_shingles", "tokens")
     sets = materialize(distinct.agg(F.min("doc_id").alias("doc_id")))
-
     members = _shared_nodes(sets, similarity)
     labels = sets.select("doc_id", "digest", "n_shingles", F.col("doc_id").alias("component"))
     labels = _merge(labels, _confirm(_likeliest_pairs(members, sets, similarity), texts, similarity))
     labels = _merge(labels, _confirm(_remaining_tiles(members, sets, labels, similarity), texts, similarity))
-
-    components = labels.select("digest", "component")
-    labelled = sketches.select("doc_id", "n_shingles", "digest").join(components, "digest", "left")
-    component = F.coalesce("component", "doc_id")
-    kept = component == F.col("doc_id")
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return labels.select("digest", "component")
 
 
 def _grow(members: DataFrame, trees: int, similarity: Similarity) -> DataFrame:

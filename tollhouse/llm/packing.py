@@ -19,11 +19,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tollhouse.llm.arrays import bounds_of, owners, pack, ranges, unpack
-from tollhouse.llm.corpus import documents
+from tollhouse.llm.corpus import arrow_batches_of, documents
 from tollhouse.llm.tokens import Encoder
 from tollhouse.operators.ranking import number_rows
 from tollhouse.sources.scratch import materialize
 
+# Larger batches repeat more of their words, which are then encoded only once.
+BATCH_MEGABYTES = 16
+
+PIECE = "doc_id long, start long, length long, doc_tokens long, ids binary"
 PLACE_COLUMNS = ["length", "repeats", "first_rank", "last_rank", "first_sequence", "first_offset"]
 
 
@@ -57,7 +61,8 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     cut = partial(_pieces, spark.sparkContext.broadcast(definition), end_id, capacity, id_type)
     texts = documents(docs.select(F.col("doc_id").cast("long"), "text"))
-    pieces = materialize(texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary"))
+    with arrow_batches_of(spark, BATCH_MEGABYTES):
+        pieces = materialize(texts.mapInArrow(cut, PIECE))
 
     histogram = dict(pieces.groupBy("length").count().collect())
     places = spark.createDataFrame(_places(plan_patterns(histogram, capacity)))
@@ -131,6 +136,7 @@ def _pieces(
             packed = pack(np.insert(ids, bounds[1:], end_id).astype(id_type), bounds_of(length))
             columns = [batch["doc_id"][rows].take(doc), start, length, doc_tokens[doc], packed]
             yield pa.record_batch(columns, ["doc_id", "start", "length", "doc_tokens", "ids"])
+        pa.default_memory_pool().release_unused()
 
 
 def _as_array(packed: str, id_type: np.dtype) -> Column:
