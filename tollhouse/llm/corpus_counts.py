@@ -17,17 +17,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.llm.arrays import bounds_of, pack, run_bounds, small_batches, unpack
-from tollhouse.llm.corpus import bucket
+from tollhouse.llm.arrays import bounds_of, pack, run_bounds, unpack
+from tollhouse.llm.corpus import arrow_batches_of, bucket
 from tollhouse.llm.count_encodings import Encoding
 from tollhouse.sources.scratch import materialize
 
-BUNDLE_BYTES = 4 << 20
+BUNDLE_MEGABYTES = 3
 KEYS_PER_SHARD = 1 << 20
 MIN_SHARDS = 512
 MAX_BROADCAST_BYTES = 128 << 20
 # Counts are fetched and broadcast in blocks of about this size, one at a time.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 12 << 20
 
 # Gives the 64-bit keys of some texts, with a column per token, and the bounds of each text's columns.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
@@ -54,14 +54,19 @@ class CorpusCounts:
         """Each document's ``doc_id`` and the ``columns`` that ``summary`` makes of the counts of its keys.
 
         Counts that fit the limit are broadcast, and no text moves. Beyond it the keys travel to their shards and
-        the counts back. Both ways give the same result.
+        the counts back. Both ways give the same result, which is stored so that the counts can be let go.
         """
         schema = f"doc_id long, {columns}"
         if self.size > max_broadcast_bytes:
-            return self._by_shuffle(texts, summary, schema)
+            return materialize(self._by_shuffle(texts, summary, schema))
         step = max(self.shards * BLOCK_BYTES // max(self.size, BLOCK_BYTES), 1)
         blocks = [self._broadcast(range(first, first + step)) for first in range(0, self.shards, step)]
-        return texts.mapInArrow(partial(_look_up, self.keys_of, self.encoding, self.shards, blocks, summary), schema)
+        look_up = partial(_look_up, self.keys_of, self.encoding, self.shards, blocks, summary)
+        with arrow_batches_of(texts.sparkSession, BUNDLE_MEGABYTES):
+            summaries = materialize(texts.mapInArrow(look_up, schema))
+        for block in blocks:
+            block.destroy()
+        return summaries
 
     def _broadcast(self, shards: range) -> Broadcast:
         """Some consecutive shards, their data end to end, and its bounds."""
@@ -73,7 +78,7 @@ class CorpusCounts:
 
     def _by_shuffle(self, texts: DataFrame, summary: Summary, schema: str) -> DataFrame:
         keys_of, encoding, shards = self.keys_of, self.encoding, self.shards
-        bundles = math.ceil(text_volume(texts)[1] / BUNDLE_BYTES) or 1
+        bundles = math.ceil(text_volume(texts)[1] / (BUNDLE_MEGABYTES << 20)) or 1
         bundled = texts.withColumn("bundle", bucket(bundles, "doc_id")).groupBy("bundle")
 
         def ask(bundle: pa.Table) -> pa.Table:
@@ -113,7 +118,8 @@ def count_keys(texts: DataFrame, keys_of: KeysOf, encoding: Encoding, expected_k
 
     counted = texts.mapInArrow(partial(_count, keys_of, encoding, shards), "shard long, keys binary, counts binary")
     merged = counted.groupBy("shard").applyInArrow(merge, "shard long, data binary, distinct long, total long")
-    table = materialize(merged)
+    with arrow_batches_of(texts.sparkSession, BUNDLE_MEGABYTES):
+        table = materialize(merged)
     sums = table.agg(F.sum("distinct"), F.sum("total"), F.sum(F.octet_length("data"))).first()
     return CorpusCounts(keys_of, encoding, shards, table, *[value or 0 for value in sums])
 
@@ -130,7 +136,7 @@ def _by_shard(keys: np.ndarray, encoding: Encoding, shards: int) -> tuple[dict[s
 
 
 def _count(keys_of: KeysOf, encoding: Encoding, shards: int, batches: Batches) -> Iterator[pa.RecordBatch]:
-    for bundle in small_batches(batches, BUNDLE_BYTES):
+    for bundle in batches:
         keys, counts = np.unique(keys_of(bundle["text"])[0], return_counts=True)
         rows, bounds = _by_shard(keys, encoding, shards)
         yield pa.record_batch(rows | {"counts": pack(counts.astype(np.uint32), bounds)})
@@ -155,7 +161,7 @@ def _look_up(
             counts.append(encoding.read(data, bounds[place], np.diff(bounds)[place], own_keys))
         return np.concatenate(counts)
 
-    for bundle in small_batches(batches, BUNDLE_BYTES):
+    for bundle in batches:
         yield pa.record_batch(_summarise(keys_of, summary, bundle, counts_of))
 
 

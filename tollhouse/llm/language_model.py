@@ -23,7 +23,6 @@ from tollhouse.llm.corpus import documents
 from tollhouse.llm.corpus_counts import MAX_BROADCAST_BYTES, CorpusCounts, count_keys, text_volume
 from tollhouse.llm.count_encodings import ExactCounts, LogFrequencyFilter
 from tollhouse.llm.words import split_words, word_hashes
-from tollhouse.sources.scratch import materialize
 
 ADDED_COUNT = 0.1
 PRIOR = 100.0
@@ -86,7 +85,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_broadcast_bytes:
     """
     texts, smoothing = documents(docs.select(F.col("doc_id").cast("long"), "text")), model.smoothing
     baseline_columns = "n_tokens long, n_known long, base_score double"
-    baseline = materialize(model.words.summarise(texts, smoothing.baseline, baseline_columns, max_broadcast_bytes))
+    baseline = model.words.summarise(texts, smoothing.baseline, baseline_columns, max_broadcast_bytes)
     scores = model.ngrams.summarise(texts, smoothing.score, "score double", max_broadcast_bytes)
     return baseline.join(scores, "doc_id").withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
