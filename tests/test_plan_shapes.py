@@ -57,8 +57,9 @@ def test_trips_are_not_shuffled_by_zone_to_find_their_segment(spark, awkward):
     assert len(re.findall(r"BroadcastHashJoin \[(?:pu|do)_zone_id", plan)) == 2
 
 
-def test_the_toll_zone_and_the_daily_totals_share_one_scan_of_the_trips(spark, awkward):
-    totals = Views(spark, awkward).daily_totals
+@pytest.mark.parametrize("view", ["daily_totals", "segment_days"])
+def test_the_toll_zone_and_the_daily_totals_share_one_scan_of_the_trips(spark, awkward, view):
+    totals = getattr(Views(spark, awkward), view)
     totals.collect()
     as_executed, _ = physical_plan(totals).split("== Initial Plan ==")
     assert as_executed.count("FileScan parquet [hvfhs_license_num") == 1

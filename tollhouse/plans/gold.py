@@ -47,6 +47,11 @@ def daily_trips(trips: DataFrame, study: Study = STUDY, by: Sequence[str] = ())
     return _per_day(trips, by, study, count_rows("trips"))
 
 
+def segment_days(routes: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Trips per day, service and zone segment, from rows that count their ``trips``."""
+    return _per_day(routes, ["crz_segment"], study, *summed("trips"))
+
+
 def wait_histogram(segments: DataFrame, study: Study = STUDY) -> DataFrame:
     """Ride-hail trips per day, hour, platform, zone segment and wait. Waits are whole seconds."""
     grain = ["pickup_hour", "platform_code", "crz_segment", "wait_min"]

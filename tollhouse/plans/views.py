@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tollhouse.functions import count_rows
 from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans import gold, weather
 from tollhouse.plans.trips import TRIP_RULES, deduplicate, is_ride_hail, standardize_all, with_derived_columns
@@ -93,8 +94,10 @@ class Views:
 
     @cached_property
     def segment_days(self) -> DataFrame:
-        """Trips per day, service and zone segment."""
-        return gold.daily_trips(self.partial_segments, self.study, by=["crz_segment"])
+        """Trips per day, service and zone segment. They and the toll zone come from one count per day and route."""
+        route = ["service", "pickup_date", "pu_zone_id", "do_zone_id", "cbd_congestion_fee"]
+        routes = self.trips_within(self.study.window).groupBy(route).agg(count_rows("trips"))
+        return gold.segment_days(self._with_own_toll_zone(routes, weight="trips"), self.study)
 
     @cached_property
     def service_days(self) -> DataFrame:
@@ -120,5 +123,5 @@ class Views:
     def weather_demand(self) -> DataFrame:
         return gold.weather_demand(self.service_days, self.station_weather, self.study)
 
-    def _with_own_toll_zone(self, trips: DataFrame) -> DataFrame:
-        return segment_trips(trips, derive_toll_zone(trips, self.zones, self.study), self.zones, self.study)
+    def _with_own_toll_zone(self, trips: DataFrame, weight: str | None = None) -> DataFrame:
+        return segment_trips(trips, derive_toll_zone(trips, self.zones, self.study, weight), self.zones, self.study)

@@ -40,21 +40,26 @@ def zone_dimension(loaded: DataFrame) -> DataFrame:
     return first_rows(zones, ["zone_id"], newest_first).drop("file_number")
 
 
-def derive_toll_zone(trips: DataFrame, zones: DataFrame, study: Study = STUDY) -> DataFrame:
+def derive_toll_zone(trips: DataFrame, zones: DataFrame, study: Study = STUDY, weight: str | None = None) -> DataFrame:
     """Fee incidence per pickup zone, and whether it is high enough to count the zone as tolled.
 
     The tolled area has no published list of zones, but every trip that starts in it pays the fee. Trips are
-    counted before the zones are joined, so the join sees one row per zone.
+    counted before the zones are joined, so the join sees one row per zone. If rows stand for several trips each,
+    ``weight`` names the column with their number.
 
     Trips outside the zone window are ignored rather than filtered out. No condition can then be pushed into
     ``trips``, and a query that reads them for something else as well computes them only once.
     """
     in_window = study.zone_window.contains("pickup_date")
-    pickups = F.count_if(in_window)
+
+    def count(condition: Column) -> Column:
+        return F.zeroifnull(sum_if(weight, condition)) if weight else F.count_if(condition)
+
+    pickups = count(in_window)
     incidence = trips.groupBy("pu_zone_id").agg(
         max_if("pu_zone_id", in_window).alias("zone_id"),
         pickups.alias("pickups_2025"),
-        share(F.count_if(in_window & is_charged()), pickups).alias("fee_share"),
+        share(count(in_window & is_charged()), pickups).alias("fee_share"),
     )
     tolled = (F.col("pickups_2025") >= study.zone_min_pickups) & _nearly_all_charged(study)
     return incidence.join(zones, "zone_id").select(
