@@ -26,6 +26,7 @@ from tollhouse.functions import sum_if
 from tollhouse.llm import shingle_sets
 from tollhouse.llm.components import connected_components
 from tollhouse.llm.corpus import arrow_batches_of, bucket, documents, lookup_side
+from tollhouse.llm.id_joins import join_by_id
 from tollhouse.llm.shingle_sets import TOKENS
 from tollhouse.operators.frames import union_all
 from tollhouse.sources.scratch import materialize
@@ -217,7 +218,7 @@ def _tiles(leaves: DataFrame, leaf_size: int) -> DataFrame:
 def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     threshold = Fraction(similarity.threshold).limit_denominator()
     compare = partial(shingle_sets.confirmed_links, similarity.shingle_words, threshold)
-    return _in_tiles(texts.join(lookup_side(tiles), "doc_id"), compare, "doc_id long, other_id long")
+    return _in_tiles(join_by_id(texts, tiles), compare, "doc_id long, other_id long")
 
 
 def _merge(labels: DataFrame, links: DataFrame) -> DataFrame:
