@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tollhouse.llm.corpus import documents, let
+from tollhouse.llm.id_joins import join_by_id
 from tollhouse.sources.scratch import materialize
 
 PADDING = " \t\v\f\r"
@@ -35,7 +36,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
     matches = materialize(_extend(fingerprints.join(shared, "fingerprint"), min_lines))
 
-    marked = docs.select("doc_id", F.struct("*").alias("doc")).join(_later_lines(matches), "doc_id", "left")
+    marked = join_by_id(docs.select("doc_id", F.struct("*").alias("doc")), _later_lines(matches), keep_all=True)
     text, removed = F.col("doc.text"), F.coalesce("removed_lines", F.array().cast("array<int>"))
     cleaned = (
         F.col("doc")
