@@ -3,15 +3,22 @@
 Each stage takes a session, the documents that its predecessor kept, and the folder of the input tables. All but
 the last return the columns that they were given, whatever those are called. Rows without an id go, rows that
 share an id become one, and an empty table passes through every stage.
+
+``run`` returns where each document's pieces go. Run as a script, the pipeline stores the sequences themselves.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tollhouse.llm import decontamination, language_id, line_runs, near_duplicates
+from tollhouse.llm import decontamination, language_id, line_runs, near_duplicates, runs
 from tollhouse.llm.corpus import documents, without
-from tollhouse.llm.queries import packing_manifest, read_table
+from tollhouse.llm.queries import END_ID, packing_manifest, read_table
+from tollhouse.session import start_session
+from tollhouse.sources.files import Location
 from tollhouse.sources.scratch import materialize
+from tollhouse.sources.tables import Table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,6 +70,31 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare(
+    spark: SparkSession, sf_dir: str, out_dir: str, tokenizer_file: str, end_id: int = END_ID, pad_id: int = 0
+) -> list[Table]:
+    """Store what each filtering stage keeps, and then the padded ``sequences``. Finished tables aren't made again."""
+    out = Location(spark, out_dir)
+    kept = runs.store_stages(STAGES[:-1], sf_dir, out, side_tables=["benchmark"])
+    return [*kept, runs.store_sequences(kept[-1], out / "sequences", tokenizer_file, end_id, pad_id)]
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into training sequences. Run it again to resume.")
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="the folder for each stage's table")
+    parser.add_argument("--tokenizer", required=True, help="a tokenizers file")
+    parser.add_argument("--end-id", type=int, default=END_ID, help="the id that follows each document")
+    parser.add_argument("--pad-id", type=int, default=0, help="the id that fills up a sequence")
+    given = parser.parse_args()
+    for table in prepare(start_session(), given.data, given.out, given.tokenizer, given.end_id, given.pad_id):
+        print(f"{table.read().count():>15,} rows in {table.location.path}")
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The id and the text beside the whole ``row``, whose columns are thus safe from an operator's own."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
