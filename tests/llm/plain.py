@@ -2,7 +2,7 @@
 
 import re
 import string
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Sequence
 from itertools import combinations
 
@@ -72,6 +72,28 @@ def without_later_runs(texts: Texts, width: int) -> dict[int, str | None]:
     return cleaned
 
 
+def without_later_lines(texts: Texts, width: int, min_words: int, min_documents: int) -> dict[int, str | None]:
+    """Like ``without_later_runs``, and also without the later copies of shorter runs that are long or common."""
+    places, removed = defaultdict(list), defaultdict(set)
+    lines = {doc_id: list(enumerate((text or "").split("\n"))) for doc_id, text in sorted(texts.items())}
+    for doc_id, own in lines.items():
+        filled = [(number, content) for number, line in own if (content := line.strip(string.whitespace))]
+        for size in range(1, width + 1):
+            for window in windows(filled, size):
+                numbers, contents = zip(*window, strict=True)
+                places[contents].append((doc_id, range(numbers[0], numbers[-1] + 1)))
+    for contents, copies in places.items():
+        run = "\n".join(contents)
+        is_common = len(dict(copies)) >= min_documents and re.search(r"[^\W\d_]{2}", run)
+        if len(contents) == width or len(words_of(run)) >= min_words or is_common:
+            for doc_id, numbers in copies[1:]:
+                removed[doc_id].update(numbers)
+    return {
+        doc_id: texts[doc_id] and "\n".join(line for number, line in own if number not in removed[doc_id])
+        for doc_id, own in lines.items()
+    }
+
+
 def leaks(texts: Texts, items: Texts, width: int, threshold: float) -> dict[tuple[int, int], float]:
     """The best weighted similarity of any item-sized window, for each document and item that reach the threshold."""
 

@@ -25,3 +25,22 @@ def test_winnowing_finds_every_repeated_run(spark, min_lines):
     texts = numbered([*ODD_TEXTS, *short, very_long])
     found = by_id(remove_repeated_runs(corpus(spark, texts), min_lines), "text")
     assert found == plain.without_later_runs(texts, min_lines)
+
+
+def test_one_or_two_lines_go_if_they_are_long_or_common(spark):
+    eight, seven, pair = "a b c d e f g h", "a b c d e f g", "i j k l\n\nm n o p"
+    texts = {1: eight, 2: f" {eight}\r", 3: seven, 4: seven, 5: f"{pair}\nown\n{pair}", 6: "Yes\nno\nYes"}
+    texts |= {doc_id: f"Share this\ntext {doc_id}\n}}" for doc_id in range(10, 20)}
+    texts |= {doc_id: f"Yes\ntext {doc_id}" for doc_id in range(20, 28)}
+    shortened = {2: "", 5: f"{pair}\nown"} | {doc_id: f"text {doc_id}\n}}" for doc_id in range(11, 20)}
+    assert by_id(remove_repeated_runs(corpus(spark, texts)), "text") == texts | shortened
+
+
+def test_short_and_long_runs_together_equal_those_of_counting_every_run(spark):
+    writer = Writer(4)
+    lines = ["", "}", *[writer.text(writer.randint(1, 10)) for _ in range(150)]]
+    odds = [1 / rank for rank in range(1, len(lines) + 1)]
+    short = ["\n".join(writer.choices(lines, odds, k=writer.randint(1, 9))) for _ in range(200)]
+    texts = numbered([*ODD_TEXTS, *short])
+    found = by_id(remove_repeated_runs(corpus(spark, texts)), "text")
+    assert found == plain.without_later_lines(texts, 3, 8, 10) != plain.without_later_runs(texts, 3)

@@ -129,7 +129,8 @@ def test_language_model(spark, odd):
 
 def test_lines(spark, odd):
     cleaned = queries.repeated_lines_removed(spark, odd)
-    assert by_id(cleaned, "text") == plain.without_later_runs(TEXTS, 3) and "Python" not in physical_plan(cleaned)
+    assert by_id(cleaned, "text") == plain.without_later_runs(TEXTS, 3) | {COPY: ""}
+    assert "Python" not in physical_plan(cleaned)
 
 
 def test_packing(spark, odd):
@@ -149,8 +150,8 @@ def test_each_stage_of_the_pipeline_drops_what_it_should_and_nothing_else(spark,
 
     without_letters = {doc_id for doc_id, text in TEXTS.items() if not any(map(str.isalpha, text or ""))}
     assert without_letters <= dropped.pop("language_id") <= set(range(len(ODD_TEXTS)))
-    assert dropped.pop("near_dedup") - set(range(len(ODD_TEXTS))) == {COPY, NEAR_COPY}
-    assert dropped == {"line_dedup": {ONLY_FOOTER}, "decontamination": {LEAK}}
+    assert dropped.pop("near_dedup") - set(range(len(ODD_TEXTS))) == {NEAR_COPY}
+    assert dropped == {"line_dedup": {COPY, ONLY_FOOTER}, "decontamination": {LEAK}}
     first_line = TEXTS[LATER_FOOTER].partition("\n")[0]
     assert by_id(docs, "text", "n_chars", "score", "row")[LATER_FOOTER] == (first_line, len(first_line), "own", "own")
     assert set(rows_of(corpus_pipeline.pack(spark, docs, odd), "doc_id")) == kept

@@ -5,8 +5,13 @@ that long are certain to share one (Schleimer, Wilkerson and Aiken, 2003). Posit
 fingerprints and extended backwards and forwards to the full window. All positions with the same extension
 are one match, so a run with a million copies costs a million rows and not a million squared. Overlapping
 matches then add up to the whole repeated run.
+
+Shorter runs fill no window, so all of them are counted by their hashes. Their words and the number of
+documents that share them tell boilerplate and copied paragraphs from what repeats by chance.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +20,15 @@ from tollhouse.llm.id_joins import join_by_id
 from tollhouse.sources.scratch import materialize
 
 PADDING = " \t\v\f\r"
+# Lines without two letters in a row, such as braces, bullets and list numbers, are common without being copied.
+WORDING = r"\p{L}[\p{L}\p{M}]"
+
 
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 8, min_documents: int = 10) -> DataFrame:
+    """The documents without each run of lines that also starts earlier in the corpus, chance repeats apart.
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """The documents without each run of ``min_lines`` or more lines that also starts earlier in the corpus.
+    A run of ``min_lines`` or more lines always goes. A shorter one, down to a single line, goes if it has
+    ``min_words`` words, or if ``min_documents`` documents hold it and it has two letters in a row.
 
     Earlier means in a document with a smaller id, or further up in the same one, and runs are judged on the
     input. Lines are compared without the white space around them. Blank lines neither count nor interrupt a
@@ -29,14 +39,18 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     an empty one has no lines. Rows without an id take no part, rows that share one count once, and an empty table
     gives no rows.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min(min_lines, min_words, min_documents) < 1:
+        raise ValueError("min_lines, min_words and min_documents must be at least 1")
     docs = documents(docs)
-    fingerprints = materialize(_fingerprints(docs, min_lines))
+    hashed = materialize(_hashed_lines(docs, min_words))
+    fingerprints = materialize(_fingerprints(hashed, min_lines))
     shared = materialize(fingerprints.groupBy("fingerprint").count().where("count > 1").drop("count"))
     matches = materialize(_extend(fingerprints.join(shared, "fingerprint"), min_lines))
+    later = _later_windows(matches)
+    if min_lines > 1:
+        later = later.union(_later_short_runs(_short_runs(hashed, min_lines), min_words, min_documents))
 
-    marked = join_by_id(docs.select("doc_id", F.struct("*").alias("doc")), _later_lines(matches), keep_all=True)
+    marked = join_by_id(docs.select("doc_id", F.struct("*").alias("doc")), _lines_of(later), keep_all=True)
     text, removed = F.col("doc.text"), F.coalesce("removed_lines", F.array().cast("array<int>"))
     cleaned = (
         F.col("doc")
@@ -48,12 +62,24 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     return marked.select(cleaned.alias("doc")).select("doc.*")
 
 
-def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
-    """Each window minimum once, with the lines ``around`` it that a window through it can reach."""
+def _hashed_lines(docs: DataFrame, enough_words: int) -> DataFrame:
+    """Each document's non-blank ``lines``. The words of a line are counted until there are enough."""
+
+    def described(content: Column, number: Column) -> Column:
+        line = F.struct(
+            F.xxhash64(content).alias("hash"),
+            number.alias("number"),
+            F.size(F.split(content, r"\s+", enough_words)).alias("words"),
+            content.rlike(WORDING).alias("has_wording"),
+        )
+        return F.when(content != "", line)
+
+    contents = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(PADDING)))
+    return docs.select("doc_id", F.array_compact(F.transform(contents, described)).alias("lines"))
 
-    def numbered(line: Column, number: Column) -> Column:
-        content = F.btrim(line, F.lit(PADDING))
-        return F.when(content != "", F.struct(F.xxhash64(content).alias("hash"), number.alias("number")))
+
+def _fingerprints(hashed: DataFrame, window: int) -> DataFrame:
+    """Each window minimum once, with the lines ``around`` it that a window through it can reach."""
 
     def winnow(lines: Column) -> Column:
         def minimum(start: Column) -> Column:
@@ -67,8 +93,8 @@ def _fingerprints(docs: DataFrame, window: int) -> DataFrame:
 
         return F.transform(F.array_distinct(F.transform(_window_starts(lines, window), minimum)), fingerprint)
 
-    lines = F.array_compact(F.transform(F.split("text", "\n"), numbered))
-    return docs.select("doc_id", F.inline(let(lines, winnow)))
+    lines = F.transform("lines", lambda line: line.dropFields("words", "has_wording"))
+    return hashed.select("doc_id", F.inline(let(lines, winnow)))
 
 
 def _window_starts(lines: Column, window: int) -> Column:
@@ -87,13 +113,56 @@ def _extend(positions: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _later_lines(matches: DataFrame) -> DataFrame:
-    """For each document, the lines of the matches that have an earlier position."""
-    position = F.struct("doc_id", "first_line")
-    counted = matches.groupBy("match").agg(F.min(position).alias("earliest"), F.count("*").alias("positions"))
-    repeated = materialize(counted.where("positions > 1").drop("positions"))
-    later = matches.join(repeated, "match").where(position > F.col("earliest"))
-    lines = later.select("doc_id", F.explode(F.sequence("first_line", "last_line")).alias("line"))
+def _short_runs(hashed: DataFrame, window: int) -> DataFrame:
+    """Every run of fewer lines than a window."""
+
+    def of_width(width: int) -> DataFrame:
+        def run(start: Column) -> Column:
+            lines = [F.element_at("lines", start + shift) for shift in range(width)]
+            return F.struct(
+                F.xxhash64(*[line["hash"] for line in lines]).alias("match"),
+                lines[0]["number"].alias("first_line"),
+                lines[-1]["number"].alias("last_line"),
+                sum(line["words"] for line in lines).alias("words"),
+                F.array_max(F.array(*[line["has_wording"] for line in lines])).alias("has_wording"),
+            )
+
+        return hashed.select("doc_id", F.inline(F.transform(_window_starts(F.col("lines"), width), run)))
+
+    return reduce(DataFrame.union, map(of_width, range(1, window)))
+
+
+def _later_windows(matches: DataFrame) -> DataFrame:
+    """The matches that have an earlier position."""
+    counted = matches.groupBy("match").agg(F.min(_position()).alias("earliest"), F.count("*").alias("positions"))
+    return _after_earliest(matches, counted.where("positions > 1"))
+
+
+def _later_short_runs(runs: DataFrame, min_words: int, min_documents: int) -> DataFrame:
+    """The runs that have an earlier position, and too many words or documents for that to be chance."""
+    is_long = F.col("words") >= min_words
+    runs = runs.where(is_long | F.col("has_wording"))
+    in_documents = runs.groupBy("match", "words", "doc_id").agg(
+        F.min("first_line").alias("first_line"), F.count("*").alias("positions")
+    )
+    counted = in_documents.groupBy("match", "words").agg(
+        F.min(_position()).alias("earliest"), F.sum("positions").alias("positions"), F.count("*").alias("documents")
+    )
+    return _after_earliest(runs, counted.where("positions > 1").where(is_long | (F.col("documents") >= min_documents)))
+
+
+def _position() -> Column:
+    return F.struct("doc_id", "first_line")
+
+
+def _after_earliest(runs: DataFrame, repeated: DataFrame) -> DataFrame:
+    copies = runs.join(materialize(repeated.select("match", "earliest")), "match")
+    return copies.where(_position() > F.col("earliest")).select("doc_id", "first_line", "last_line")
+
+
+def _lines_of(runs: DataFrame) -> DataFrame:
+    """For each document, the lines of its runs."""
+    lines = runs.select("doc_id", F.explode(F.sequence("first_line", "last_line")).alias("line"))
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
 
 

@@ -116,7 +116,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that came before."""
+    """Each document without the lines that came before: runs of three or more, and shorter ones if long or common."""
     return line_runs.remove_repeated_runs(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
