@@ -95,7 +95,7 @@ def without_later_lines(texts: Texts, width: int, min_words: int, min_documents:
 
 
 def leaks(texts: Texts, items: Texts, width: int, threshold: float) -> dict[tuple[int, int], float]:
-    """The best weighted similarity of any item-sized window, for each document and item that reach the threshold."""
+    """The best weighted similarity of the item-sized windows that are like an item, or contain enough of its words."""
 
     def shingles(text: str | None) -> list[tuple]:
         return windows(re.findall(r"[^\W_]+", (text or "").upper()), width)
@@ -106,11 +106,25 @@ def leaks(texts: Texts, items: Texts, width: int, threshold: float) -> dict[tupl
     def weight(bag: Counter) -> int:
         return sum(copies * (len(wanted) // max(holders[shingle], 1)).bit_length() for shingle, copies in bag.items())
 
-    found = {}
+    def covered(own: Sequence, other: Sequence) -> set[int]:
+        common = set(own) & set(other)
+        return {start + shift for start, shingle in enumerate(own) if shingle in common for shift in range(width)}
+
+    def contains(window: Sequence, item: Sequence) -> bool:
+        words = range(len(item) + width - 1)
+        if len(covered(window, item)) / len(words) < threshold:
+            return False
+        weights = [min(weight(Counter([one])) for one in item[max(word - width + 1, 0) : word + 1]) for word in words]
+        return sum(weights[word] for word in covered(item, window)) / sum(weights) >= threshold
+
+    found, in_order = {}, {item_id: shingles(text) for item_id, text in items.items()}
     for doc_id, text in texts.items():
         own = shingles(text)
         for item_id, item in wanted.items():
             if not item.keys().isdisjoint(own):
-                bags = map(Counter, windows(own + [None] * (item.total() - len(own)), item.total()))
-                found[doc_id, item_id] = max(weight(bag & item) / weight(bag | item) for bag in bags)
-    return {pair: similarity for pair, similarity in found.items() if similarity >= threshold}
+                for window in windows(own + [None] * (item.total() - len(own)), item.total()):
+                    bag = Counter(window)
+                    similarity = weight(bag & item) / weight(bag | item)
+                    if similarity >= threshold or contains(window, in_order[item_id]):
+                        found[doc_id, item_id] = max(similarity, found.get((doc_id, item_id), 0))
+    return found

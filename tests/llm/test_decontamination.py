@@ -19,8 +19,21 @@ def test_a_leak_is_located_whatever_its_case_and_punctuation(spark):
     texts = {10: leaking, 11: "too short", 12: "die Summe von zwei", 13: None}
     docs = corpus(spark, texts)
     leaks = find_leaks(docs, benchmark(spark, items))
-    assert rows_of(leaks) == [(10, 1, 3, 9, 1.0)]
-    assert by_id(flag_documents(docs, leaks), "contaminated") == {10: True, 11: False, 12: False, 13: False}
+    assert rows_of(leaks) == [(10, 1, 3, 9, 1.0), (11, 2, 0, 2, 1.0)]
+    assert by_id(flag_documents(docs, leaks), "contaminated") == {10: True, 11: True, 12: False, 13: False}
+
+
+def test_edited_partly_quoted_and_very_short_items_are_found(spark):
+    # The items and their corrupted copies are made up for the test.
+    short, long = [f"s{number}" for number in range(15)], [f"l{number}" for number in range(59)]
+    template = " ".join(f"t{number}" for number in range(17))
+    items = {1: " ".join(short), 2: " ".join(long), 3: "one two three four", 4: "Zyx"}
+    items |= {10 + number: f"{template} a{number} b c d" for number in range(16)}
+    quotes = [[*short[:7], "other", *short[8:]], long[4:54], long[:47], short[:8], [template]]
+    quotes += [["One, two three four"], ["one two three"], ["zyx zyx"]]
+    texts = {doc_id: " ".join(["before", *quote, "after"]) for doc_id, quote in enumerate(quotes)}
+    leaks = find_leaks(corpus(spark, texts), benchmark(spark, items))
+    assert rows_of(leaks) == [(0, 1, 1, 15, 6 / 16), (1, 2, 1, 59, 46 / 64), (5, 3, 1, 4, 1.0), (7, 4, 1, 1, 1.0)]
 
 
 @pytest.mark.parametrize("width", [3, 5])

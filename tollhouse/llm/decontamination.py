@@ -9,10 +9,14 @@ then decides.
 A shingle that no item has casts no vote, and weighs as much as the rarest feature in the exact similarity. Two
 kinds of window are therefore skipped at no loss: those with too few features to reach the threshold, and those
 that don't start on a feature, since the window from the next feature on is at least as similar.
+
+One changed word spoils a whole row of shingles, and a partial quote is charged both for what it lacks and for
+what stands in its place. So a window also counts if its shingles contain enough of the item's words. Those
+windows are found exactly, by a join on the item's rarer shingles. An item shorter than a shingle is looked up whole.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -33,7 +37,9 @@ class Matching:
 
     Attributes:
         shingle_words: Words per shingle. Words are runs of letters and digits, in either case.
-        threshold: The least weighted Jaccard similarity of the two multisets of shingles.
+        threshold: The least weighted Jaccard similarity of the two multisets of shingles, or else the least
+            share of both the item's and the window's words that lie in shingles which the two have in common.
+            An item's word weighs as much as its lightest shingle, so a template of many items counts for little.
         radius: The most bits in which their fingerprints may differ. At a similarity of 0.8 they differ in
             about 7, give or take 2.5.
         blocks: The blocks of a fingerprint. Each is searched within ``radius // blocks`` bits.
@@ -52,13 +58,20 @@ class Matching:
         """The most shingles that a window with this many features can have and still reach the threshold."""
         return F.floor(features / self.threshold + 1e-9).cast("int")
 
+    def words_in(self, shingles: Column | int) -> Column | int:
+        return shingles + self.shingle_words - 1
+
+    def is_enough(self, part: Column, whole: Column | int) -> Column:
+        return part / whole >= self.threshold
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """One row for each document and each item (``item_id``, ``text``) that it holds, with the best window.
 
     Returns ``doc_id``, ``item_id``, the window's ``first_word`` (from 0) and ``n_words``, and its ``similarity``.
-    Of equally good windows the first wins. Null texts and texts shorter than a shingle match nothing, on either
-    side, and what a window lacks beyond the end of its text counts against it. On both sides, rows without an id
+    That is the Jaccard similarity, and is below the threshold for a window that counts by its words alone.
+    Of equally good windows the first wins. An item shorter than a shingle must occur whole, a text without words
+    matches nothing, and what a window lacks beyond its text's end counts against it. On both sides, rows without an id
     take no part, rows that share one count once, other columns are ignored, and an empty table gives no rows.
     """
     item_texts = documents(benchmark.select("item_id", "text"), "item_id")
@@ -74,26 +87,33 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
         .agg(
             F.count("*").cast("int").alias("size"),
             _simhash(F.sum).alias("item_fingerprint"),
-            F.collect_list("shingle").alias("item_shingles"),
+            F.sort_array(F.collect_list(F.struct("position", "shingle", "weight"))).alias("item_features"),
             F.sum("weight").alias("item_weight"),
         )
+        .withColumns({"item_shingles": F.col("item_features.shingle"), "word_weights": _word_weights(matching)})
     )
 
-    features = _shingles(documents(docs), "doc_id", matching.shingle_words).join(weights, "shingle")
+    docs = documents(docs)
+    features = _shingles(docs, "doc_id", matching.shingle_words).join(weights, "shingle")
     places = materialize(_stretches(features, shortest, longest, matching))
-    stretches = places.select("stretch", "features").dropDuplicates(["stretch"])
-    candidates = within_radius(_windows(stretches, shortest, longest, matching), items, matching)
+    stretches = materialize(places.select("stretch", "features").dropDuplicates(["stretch"]))
+    dense = stretches.where(matching.largest_window(F.size("features")) >= shortest)
+    near = within_radius(_windows(dense, shortest, longest, matching), items, matching).drop("fingerprint")
+    containing = _containing(stretches, items, longest, matching).withColumn("contains", F.lit(True))
+    candidates = near.withColumn("contains", F.lit(False)).unionByName(containing)
     compared = candidates.join(stretches, "stretch").join(items.drop("size"), "item_id")
     similarity = _similarity(unknown_weight=item_count.bit_length()).alias("similarity")
-    verified = compared.select("stretch", "start", "size", "item_id", similarity)
+    scored = compared.select("stretch", "start", "size", "item_id", "contains", similarity)
+    verified = scored.where(F.col("contains") | (F.col("similarity") >= matching.threshold))
 
-    found = places.join(materialize(verified.where(F.col("similarity") >= matching.threshold)), "stretch")
+    found = places.join(materialize(_best_windows(verified)), "stretch")
     first_word = F.col("origin") + F.col("start")
-    return found.groupBy("doc_id", "item_id").agg(
+    leaks = found.groupBy("doc_id", "item_id").agg(
         F.min_by(first_word, F.struct(-F.col("similarity"), first_word)).cast("long").alias("first_word"),
-        (F.max("size") + matching.shingle_words - 1).cast("long").alias("n_words"),
+        matching.words_in(F.max("size")).cast("long").alias("n_words"),
         F.max("similarity").alias("similarity"),
     )
+    return reduce(DataFrame.union, _short_item_leaks(docs, item_texts, matching.shingle_words), leaks)
 
 
 def flag_documents(docs: DataFrame, leaks: DataFrame) -> DataFrame:
@@ -123,9 +143,22 @@ def within_radius(windows: DataFrame, items: DataFrame, matching: Matching) -> D
     return near.where(distance <= matching.radius).select(*windows.columns, "item_id").distinct()
 
 
-def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
+def _short_item_leaks(docs: DataFrame, items: DataFrame, width: int) -> Iterator[DataFrame]:
+    """For each length under ``width`` that items have, their leaks. Such an item is one shingle of that length."""
+    short = items.withColumn("length", F.size(_words())).where(F.col("length").between(1, width - 1))
+    for (length,) in short.select("length").distinct().collect():
+        wanted = lookup_side(_shingles(short.where(F.col("length") == length), "item_id", length).drop("position"))
+        found = _shingles(docs, "doc_id", length).join(wanted, "shingle")
+        yield found.groupBy("doc_id", "item_id").agg(F.min("position"), F.lit(length), F.lit(1.0))
+
+
+def _words() -> Column:
     # Upper case, because it also makes letters equal that have no capital of their own, like the sharp s.
-    split = texts.select(key, F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0).alias("words"))
+    return F.regexp_extract_all(F.upper("text"), F.lit(WORD), 0)
+
+
+def _shingles(texts: DataFrame, key: str, width: int) -> DataFrame:
+    split = texts.select(key, _words().alias("words"))
     count = F.greatest(F.size("words") - width + 1, F.lit(0))
     shingles = F.arrays_zip(*[F.slice("words", 1 + shift, count) for shift in range(width)])
     placed = split.select(key, F.posexplode(shingles).alias("position", "words"))
@@ -147,7 +180,8 @@ def _stretches(features: DataFrame, shortest: int, longest: int, matching: Match
     """
     in_order = Window.partitionBy("doc_id").orderBy("position")
     gap = F.col("position") - F.lag("position").over(in_order) - 1
-    opens = F.coalesce(gap > math.ceil((1 - matching.threshold) * longest), F.lit(True))
+    widest_gap = math.ceil((1 - matching.threshold) * matching.words_in(longest)) + matching.shingle_words - 1
+    opens = F.coalesce(gap > widest_gap, F.lit(True))
     dense = features.withColumn("opening", F.when(opens, F.col("position")))
     dense = dense.withColumn("opening", F.max("opening").over(in_order))
 
@@ -155,7 +189,8 @@ def _stretches(features: DataFrame, shortest: int, longest: int, matching: Match
     cut = dense.withColumn("origin", F.explode(F.array(own, own - longest))).where("origin >= opening")
     feature = F.struct((F.col("position") - F.col("origin")).alias("offset"), "shingle", "weight")
     stretches = cut.groupBy("doc_id", "origin").agg(F.sort_array(F.collect_list(feature)).alias("features"))
-    large_enough = stretches.where(matching.largest_window(F.size("features")) >= shortest)
+    most_words = _covered_count(F.col("features.offset"), matching.shingle_words)
+    large_enough = stretches.where(matching.is_enough(most_words, matching.words_in(shortest)))
     return large_enough.withColumn("stretch", F.unhex(F.sha2(F.col("features").cast("string"), 256)))
 
 
@@ -180,6 +215,66 @@ def _windows(stretches: DataFrame, shortest: int, longest: int, matching: Matchi
     return sized.drop("least", "most")
 
 
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + value)
+
+
+def _covered(starts: Column, width: int) -> Column:
+    """The words of the shingles that start at these places."""
+    return F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + width - 1))))
+
+
+def _covered_count(starts: Column, width: int) -> Column:
+    return F.size(_covered(starts, width))
+
+
+def _word_weights(matching: Matching) -> Column:
+    """For each word of an item, the least weight of the shingles through it."""
+
+    def lightest(word: Column) -> Column:
+        first = F.greatest(word - matching.shingle_words + 1, F.lit(1))
+        return F.array_min(F.slice("item_features", first, word - first + 1)["weight"])
+
+    return F.transform(F.sequence(F.lit(1), matching.words_in(F.col("size"))), lightest)
+
+
+def _containing(stretches: DataFrame, items: DataFrame, longest: int, matching: Matching) -> DataFrame:
+    """Every window and item of one size whose common shingles hold enough of the words of both.
+
+    No word outweighs a shingle through it. So the heaviest common shingle is one up to whose weight the item
+    has enough words, and only such shingles are joined. Those of a template pair no stretch with all its items.
+    """
+    width, weights, in_item = matching.shingle_words, F.col("word_weights"), F.col("item_shingles")
+
+    def can_be_heaviest(feature: Column) -> Column:
+        return matching.is_enough(_sum(F.filter(weights, lambda weight: weight <= feature["weight"])), _sum(weights))
+
+    def covers_item(shingles: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.col("size") - 1), lambda at: F.array_contains(shingles, in_item[at]))
+        return matching.is_enough(_sum(F.transform(_covered(starts, width), lambda word: weights[word])), _sum(weights))
+
+    def covers_both(inside: Column) -> Column:
+        common = F.filter(inside, lambda feature: F.array_contains(in_item, feature["shingle"]))
+        covers_window = matching.is_enough(_covered_count(common["offset"], width), matching.words_in(F.col("size")))
+        return covers_window & let(inside["shingle"], covers_item)
+
+    keys = F.array_distinct(F.filter("item_features", can_be_heaviest)["shingle"])
+    index = lookup_side(items.select("item_id", F.explode(keys).alias("shingle")))
+    held = stretches.select("stretch", F.explode(F.array_distinct("features.shingle")).alias("shingle"))
+    pairs = held.join(index, "shingle").select("stretch", "item_id").distinct()
+    likely = pairs.join(stretches, "stretch").join(items, "item_id").where(let(F.col("features.shingle"), covers_item))
+    starts = likely.withColumn("start", F.explode("features.offset")).where(F.col("start") < longest)
+    return starts.where(let(_inside(F.col("size")), covers_both)).select("stretch", "start", "size", "item_id")
+
+
+def _best_windows(verified: DataFrame) -> DataFrame:
+    """One window for each stretch and item, so that a stretch with many copies costs one row a copy."""
+    return verified.groupBy("stretch", "item_id", "size").agg(
+        F.min_by("start", F.struct(-F.col("similarity"), "start")).alias("start"),
+        F.max("similarity").alias("similarity"),
+    )
+
+
 def _similarity(unknown_weight: int) -> Column:
     """The weight that a window and an item share, over the weight that either has."""
 
