@@ -1,9 +1,12 @@
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
 from tests.llm.made_up import ODD_TEXTS, Writer, by_id, corpus, numbered
 from tollhouse.llm import substrings
 from tollhouse.llm.substrings import remove_repeats
+from tollhouse.llm.words import split_words, word_hashes
 
 
 def assert_equals_plain_version(spark, texts, width, anchor_words=8):
@@ -39,3 +42,14 @@ def test_frequent_anchors_are_split_without_losing_matches_between_their_parts(s
     writer = Writer(2)
     texts = numbered(" ".join(writer.choices("ab", k=writer.randint(5, 40))) for _ in range(120))
     assert_equals_plain_version(spark, texts, width, anchor_words)
+
+
+def test_words_whose_hashes_agree_in_32_bits_are_told_apart(spark):
+    values = np.array([f"v{number}" for number in range(400_000)])
+    low_bits = word_hashes(split_words(pa.array([" ".join(values)]))).astype(np.uint32)
+    kinds, copies = np.unique(low_bits, return_counts=True)
+    twins = values[low_bits == kinds[copies > 1][0]]
+    writer = Writer(3)
+    templates = [writer.text(34) for _ in range(5)]
+    texts = numbered(f"{template} {value}" for template in templates for value in twins)
+    assert by_id(remove_repeats(corpus(spark, texts)), "text") == texts

@@ -7,7 +7,7 @@ of an anchor are extended together: two of them match over a whole window exactl
 backwards and the rest forwards. So a passage with n copies costs n rows, not n squared, and no match between
 any two of them is lost. Overlapping matches then merge into maximal repeats.
 
-Anchors are compared by 64-bit hashes, and the words of their flanks by 32 bits each.
+Anchors and the words of their flanks are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -137,7 +137,7 @@ class Winnowing:
                     "anchor": anchors.hashes[chosen],
                     "parts": wanted.field("parts"),
                     "behind": positions - first,
-                    "flanks": pack(hashes[flanks].astype(np.uint32), bounds_of(sizes)),
+                    "flanks": pack(hashes[flanks], bounds_of(sizes)),
                 }
             )
 
@@ -159,7 +159,7 @@ class Winnowing:
 
     def _extensions(self, seeds: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each way to grow each seed to a window: the seed, the window's place in the flanks, and its hash."""
-        flanks, bounds = unpack(seeds["flanks"], np.uint32)
+        flanks, bounds = unpack(seeds["flanks"], np.uint64)
         sizes = np.diff(bounds)
         distance_from_anchor = ranges(-seeds["behind"].to_numpy(), sizes).view(np.uint64)
         running = np.insert(np.cumsum(mix(flanks + distance_from_anchor * GOLDEN)), 0, 0).view(np.int64)
