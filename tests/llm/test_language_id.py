@@ -45,6 +45,17 @@ def test_no_label_or_only_one(spark, label, expected):
     assert found == {1: expected, 2: ("und", 0, True)}
 
 
+def test_the_rarest_of_over_a_hundred_labels_is_learned(spark):
+    # Each made-up language is written in one letter of its own.
+    languages = {f"l{number:03d}": chr(0x4E00 + number) * 9 for number in range(102)}
+    labels = [*languages, *list(languages)[:100]]
+    docs = corpus(spark, dict(enumerate(map(languages.get, labels))), lang=labels)
+    classifier = train_classifier(docs, families={f"f{first}": list(languages)[first::10] for first in range(10)})
+    assert {name for choice in classifier.within.values() for name in choice.names} == languages.keys()
+    rarest = identify_languages(docs.where("lang >= 'l100'"), classifier)
+    assert by_id(rarest, "lang_pred") == {100: "l100", 101: "l101"}
+
+
 def test_features_depend_neither_on_neighbours_nor_on_where_a_text_is_sliced(monkeypatch):
     texts = ["ab", "Çà et là, 3 fois", None, "x" * 30]
     alone = np.vstack([next(letter_grams.features(pa.array([text], pa.string()))) for text in texts])

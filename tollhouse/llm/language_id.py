@@ -68,16 +68,15 @@ class LanguageClassifier:
 def train_classifier(
     labelled: DataFrame,
     rows_per_language: int = 1000,
-    max_languages: int = 100,
     families: Mapping[str, Iterable[str]] = FAMILIES,
 ) -> LanguageClassifier:
     """Learn from the ``text`` and ``lang`` of a bounded sample of the documents.
 
-    The sample is up to ``rows_per_language`` documents, picked by a hash of their ids, of each of the
-    ``max_languages`` most frequent labels. Rows without a label or without letters teach nothing. If there are no
-    others, the classifier knows no language.
+    The sample is up to ``rows_per_language`` documents, picked by a hash of their ids, of every label. Rows
+    without a label or without letters teach nothing. If there are no others, the classifier knows no language.
+    There is a machine for each two families and each two languages of a family, so many labels need ``families``.
     """
-    sample = materialize(_sample(labelled, rows_per_language, max_languages))
+    sample = materialize(_sample(labelled, rows_per_language))
     family_of = {language: ("family", name) for name, languages in families.items() for language in languages}
     members = defaultdict(list)
     for (language,) in sorted(sample.select("lang").distinct().collect()):
@@ -116,10 +115,10 @@ def identify_languages(docs: DataFrame, classifier: LanguageClassifier, min_scor
     return judged.select(doc.alias("doc")).select("doc.*")
 
 
-def _sample(labelled: DataFrame, rows_per_language: int, max_languages: int) -> DataFrame:
+def _sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
     """The ``features`` of the sampled documents, each with its ``lang`` and its ``rank`` in that language."""
     rows = documents(labelled.select("doc_id", "text", "lang")).where("lang IS NOT NULL")
-    sizes = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages)
+    sizes = rows.groupBy("lang").count()
     drawn = rows.join(F.broadcast(sizes), "lang").withColumn("draw", bucket(F.col("count"), "doc_id"))
     usable = drawn.where(F.when(F.col("draw") < 2 * rows_per_language, F.col("text").rlike(r"\p{L}")))
 
