@@ -5,15 +5,25 @@ from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tollhouse.functions import count_rows
 from tollhouse.lakehouse import Lakehouse
-from tollhouse.session import map_concurrently
+from tollhouse.operators.frames import union_all
+from tollhouse.operators.merging import file_spans, read_in_ranges
+from tollhouse.plans.clustering import trips_in_ranges
+from tollhouse.session import map_concurrently, sharing_settings
+from tollhouse.sources.schemas import CONFORMED_TRIP
 from tollhouse.sources.services import SERVICES
 from tollhouse.sources.tables import Table
 
 MIN_FILE_BYTES = 4 * 2**20
 MAX_FILE_BYTES = 256 * 2**20
+# One task sorts the rows of a clustered file, which take over ten times its size in memory.
+MAX_CLUSTERED_FILE_BYTES = 32 * 2**20
+
+# Spark would otherwise run a union of single partitions as one task.
+TASK_PER_RANGE = {"spark.sql.unionOutputPartitioning": "false"}
 
 TRIP_TABLES = [*[service.clean_table for service in SERVICES], "silver_trips"]
 
@@ -55,11 +65,39 @@ def _compact_partitions(table: Table, column: str) -> bool:
     untidy = {value for value, write in pieces if writes_of[value] > 1 or not write.arranged}
     if untidy:
         (size,) = table.files().where(F.col(column).isin(untidy)).agg(F.sum("file_size")).first()
-        table.replace_slices(table.read(), column, untidy, files=_wanted_files(table, size))
+        if table.layout.clustered and table.version().schema.names == StructType.fromDDL(CONFORMED_TRIP).names:
+            _compact_trips(table, column, untidy, _file_bytes(table, size))
+        else:
+            table.replace_slices(table.read(), column, untidy, files=_wanted_files(table, size))
     return bool(untidy)
 
 
+def _compact_trips(table: Table, column: str, months: set[str], file_bytes: int) -> None:
+    """Months that are mostly clustered take in their late rows range by range. Only the others are shuffled."""
+    keys, rows = table.layout.sort_by, table.read(with_files=True)
+    arranged = [write.id for write in table.version().writes if write.arranged]
+    pieces, scattered = [], {}
+    for month, files in file_spans(rows.where(F.col(column).isin(months)), column, keys).items():
+        size = sum(file.size for file in files)
+        in_order = sum(file.size for file in files if any(write in file.path for write in arranged))
+        ranges = 2 * in_order > size and read_in_ranges(rows.where(F.col(column) == month), keys, files, file_bytes)
+        if ranges:
+            pieces.append(union_all(ranges).drop("file_path", "file_size"))
+        else:
+            scattered[month] = size
+    if scattered or not pieces:
+        wanted_files = max(1, math.ceil(sum(scattered.values()) / file_bytes))
+        pieces.append(trips_in_ranges(rows.where(F.col(column).isin(list(scattered))), keys, wanted_files))
+    with sharing_settings(table.spark, TASK_PER_RANGE):
+        table.for_ranged_rows().replace_slices(union_all(pieces), column, months)
+
+
 def _wanted_files(table: Table, size: int) -> int:
+    return max(1, math.ceil(size / _file_bytes(table, size)))
+
+
+def _file_bytes(table: Table, size: int) -> int:
     """Files are as large as they can be while every core still gets one to read."""
     bytes_per_core = size / table.spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(size / min(max(bytes_per_core, MIN_FILE_BYTES), MAX_FILE_BYTES)))
+    largest = MAX_CLUSTERED_FILE_BYTES if table.layout.clustered else MAX_FILE_BYTES
+    return math.ceil(min(max(bytes_per_core, MIN_FILE_BYTES), largest))

@@ -152,8 +152,8 @@ def conform(raw: DataFrame, service: Service, study: Study = STUDY) -> DataFrame
     return with_derived_columns(standardize(raw, service), study)
 
 
-def with_derived_columns(standardized: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Add each trip's platform name, date, hour, month, toll era and wait."""
+def with_derived_columns(standardized: DataFrame, study: Study = STUDY, keep_era: bool = False) -> DataFrame:
+    """Add each trip's platform name, date, hour, month, wait and, unless it is to keep its own, toll era."""
     day = F.expr("date(pickup_ts)")
     derived = {
         "platform": F.expr(PLATFORM_NAME),
@@ -162,6 +162,8 @@ def with_derived_columns(standardized: DataFrame, study: Study = STUDY) -> DataF
         **day_labels(day, study),
         "wait_min": elapsed_seconds("request_ts", "pickup_ts") / 60,
     }
+    if keep_era:
+        del derived["fee_era"]
     return standardized.withColumns(derived).to(StructType.fromDDL(CONFORMED_TRIP))
 
 

@@ -1,8 +1,9 @@
 """Starting a Spark session, and running independent Spark jobs side by side in one."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -22,6 +23,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For settings in shared use: the number of blocks that are inside, and what restores the earlier values.
+_shared: dict[tuple, tuple[int, ExitStack]] = {}
+_sharing = threading.Lock()
+
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line and the tests. The library itself works in any session."""
@@ -45,6 +50,26 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def sharing_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """``using_settings`` for concurrent steps: the first to enter changes them, and the last to leave restores them."""
+    key = (spark, *settings.items())
+    with _sharing:
+        inside, restore = _shared.get(key, (0, ExitStack()))
+        if not inside:
+            restore.enter_context(using_settings(spark, settings))
+        _shared[key] = inside + 1, restore
+    try:
+        yield
+    finally:
+        with _sharing:
+            inside, _ = _shared.pop(key)
+            if inside > 1:
+                _shared[key] = inside - 1, restore
+            else:
+                restore.close()
+
+
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one job's tail doesn't leave the cluster idle.
 

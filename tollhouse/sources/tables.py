@@ -29,6 +29,9 @@ from tollhouse.sources.schemas import widen
 
 FILE_COLUMNS = "file_path string, file_size bigint"
 
+# Even at its fastest level, Zstandard makes trip files about a fifth smaller than Snappy.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 
 class MissingTable(LookupError):
     """A table was read before any job created it."""
@@ -104,6 +107,10 @@ class Table:
         self.layout = layout or Layout()
         self._data = location / "data"
 
+    def for_ranged_rows(self) -> "Table":
+        """The same table, for a writer that has cut its rows into the layout's ranges itself."""
+        return Table(self.location, dataclasses.replace(self.layout, ranged=True))
+
     def version(self) -> Version:
         return Version.latest(self.location)
 
@@ -205,7 +212,7 @@ class Table:
 
     def _write(self, rows: DataFrame, properties: dict[str, Any]) -> Write:
         write = Write(f"w{uuid.uuid4().hex}", properties.get("last_batch", -1))
-        rows.write.partitionBy(*self.layout.partition_by).parquet(self._folder(write).path)
+        rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.layout.partition_by).parquet(self._folder(write).path)
         if column := self.layout.first_partition:
             values = [folder.name.partition("=")[2] for folder in self._folder(write).glob(f"{column}=*")]
             # The folder of a null or of an escaped value doesn't spell that value.
@@ -259,6 +266,7 @@ class StreamTable:
             current.commit_next(self.location, properties, columns=schema.jsonValue())
         (
             stream.writeStream.format("parquet")
+            .options(**PARQUET_OPTIONS)
             .option("checkpointLocation", (self.location / "checkpoint").path)
             .trigger(availableNow=True)
             .start(self._data.path)
