@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, rows_of
 from tests.made_up import frame, ride
 from tollhouse.jobs import maintenance
-from tollhouse.plans.trips import conform
+from tollhouse.jobs.silver import load_trips, rebuild_trips
+from tollhouse.plans.trips import conform, deduplicate
+from tollhouse.session import using_settings
 from tollhouse.sources.services import RIDE_HAIL
 
 
@@ -81,3 +83,21 @@ def test_compaction_keeps_every_bit_of_unusual_values(spark, lake):
     assert maintenance.compact(table)
     assert sorted(map(repr, table.read().collect())) == sorted(map(repr, trips.collect()))
     assert rows_of(maintenance.file_summary(table), "table_files") == [2]
+
+
+def test_one_shuffle_both_removes_copies_and_clusters(spark, lake):
+    clean = many_trips(spark, 0, 3000).union(many_trips(spark, 0, 3000, 3, source_file="earlier", tips=7.0))
+    with costs(spark) as spent, using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rebuild_trips(lake, clean)
+    assert (spent["shuffled"], spent["written"]) == (4000, 3000)
+    assert_clustered(lake.table("silver_trips"), least_files=8)
+    assert_same_table(lake.read("silver_trips"), deduplicate(clean))
+
+
+def test_judging_history_again_shuffles_no_trips(spark, lake):
+    many_rides(spark, 0, 3000).write.parquet((lake.landing.trips_folder / "fhvhv_tripdata_2025-01.parquet").path)
+    load_trips(lake, "first")
+    lake.table("rule_limits").set_properties(limits={"min_seconds": 30})
+    with costs(spark) as spent:
+        load_trips(lake, "second")
+    assert spent["written"] >= 3000 and spent["shuffled"] < 100

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import distinct_values, union_all
 from tollhouse.operators.joins import broadcast_if_small
+from tollhouse.plans.clustering import distinct_trips_in_ranges
 from tollhouse.plans.trips import TRIP_KEY, copies, deduplicate, is_on_days
 from tollhouse.plans.weather import daily_weather, latest_readings, merge_readings, stored_observations
 from tollhouse.session import map_concurrently
@@ -50,8 +51,8 @@ def refresh_trips(lake: Lakehouse) -> None:
 
 def rebuild_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> None:
     """Replace ``silver_trips`` by the trips of ``clean``."""
-    table = lake.table("silver_trips")
-    table.replace(deduplicate(clean, lake.study), rebuilt_at=table.version().number, delivered_at={}, **progress)
+    table, trips = lake.table("silver_trips").for_ranged_rows(), distinct_trips_in_ranges(clean, lake.study)
+    table.replace(trips, rebuilt_at=table.version().number, delivered_at={}, **progress)
 
 
 def merge_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> list[str]:

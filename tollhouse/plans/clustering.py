@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tollhouse.plans.trips import with_derived_columns
+from tollhouse.plans.trips import deduplicate, with_derived_columns
 from tollhouse.sources.schemas import DELIVERED_TRIP
+from tollhouse.study import STUDY, Study
 
 # SQL from a value to a small whole number, and back. Only its reciprocal tells a negative zero from zero.
 WHOLE = "{0}", "{0}"
@@ -30,7 +31,17 @@ def trips_in_ranges(stored: DataFrame, keys: tuple[str, ...], files: int) -> Dat
     cuts = [_pickup_date() if key == "pickup_date" else key for key in keys]
     packed = pack(stored.select(*_delivered_columns(), "fee_era"))
     ranged = unpack(packed.repartitionByRange(files, *cuts, F.hash(*packed.columns)))
-    return with_derived_columns(ranged, keep_era=True)
+    return with_derived_columns(ranged, keep=["fee_era"])
+
+
+def distinct_trips_in_ranges(clean: DataFrame, study: Study = STUDY) -> DataFrame:
+    """Each trip once, in ranges of pickup date and zone. One shuffle does both, because copies share a range.
+
+    Pickup time cuts a hot day and zone further. Only rows that agree on all three go to one task.
+    """
+    packed = pack(clean.select(*_delivered_columns()))
+    ranged = unpack(packed.repartitionByRange(_pickup_date(), "pu_zone_id", "pickup_ts"))
+    return deduplicate(ranged.withColumn("pickup_date", _pickup_date()), study, ["pickup_date", "pu_zone_id"])
 
 
 def pack(trips: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From delivered trip rows to one valid row per trip."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -152,8 +152,8 @@ def conform(raw: DataFrame, service: Service, study: Study = STUDY) -> DataFrame
     return with_derived_columns(standardize(raw, service), study)
 
 
-def with_derived_columns(standardized: DataFrame, study: Study = STUDY, keep_era: bool = False) -> DataFrame:
-    """Add each trip's platform name, date, hour, month, wait and, unless it is to keep its own, toll era."""
+def with_derived_columns(standardized: DataFrame, study: Study = STUDY, keep: Collection[str] = ()) -> DataFrame:
+    """Add each trip's platform name, date, hour, month, toll era and wait. Those in ``keep`` stay as they come."""
     day = F.expr("date(pickup_ts)")
     derived = {
         "platform": F.expr(PLATFORM_NAME),
@@ -162,9 +162,8 @@ def with_derived_columns(standardized: DataFrame, study: Study = STUDY, keep_era
         **day_labels(day, study),
         "wait_min": elapsed_seconds("request_ts", "pickup_ts") / 60,
     }
-    if keep_era:
-        del derived["fee_era"]
-    return standardized.withColumns(derived).to(StructType.fromDDL(CONFORMED_TRIP))
+    added = {name: value for name, value in derived.items() if name not in keep}
+    return standardized.withColumns(added).to(StructType.fromDDL(CONFORMED_TRIP))
 
 
 def day_labels(day: Column, study: Study) -> dict[str, Column]:
@@ -172,16 +171,19 @@ def day_labels(day: Column, study: Study) -> dict[str, Column]:
     return {"period": month_of(day), "fee_era": F.when(day >= study.toll_start, "toll").otherwise("pre_toll")}
 
 
-def deduplicate(clean: DataFrame, study: Study = STUDY) -> DataFrame:
+def deduplicate(clean: DataFrame, study: Study = STUDY, ordered_by: Sequence[str] = ()) -> DataFrame:
     """One whole conformed row per trip, the same one whatever order its copies arrive in.
 
     As an aggregate, this merges each task's copies before the shuffle, however many there are. It also lets
     Spark skip choosing a copy when a reader wants only key columns. Derived columns are cheaper to compute
     afterwards than to shuffle. Pickup time leads the key because it tells nearly all trips apart at once.
+
+    ``ordered_by`` names columns on which all copies agree. The sort that finds the copies then also serves a
+    writer that wants this order.
     """
-    key = ["pickup_ts", *[column for column in TRIP_KEY if column != "pickup_ts"]]
+    key = dict.fromkeys([*ordered_by, "pickup_ts", *TRIP_KEY])
     trips = clean.groupBy(*key).agg(F.expr(f"min({COPY}) AS kept")).select("*", "kept.*")
-    return with_derived_columns(trips, study)
+    return with_derived_columns(trips, study, keep=ordered_by)
 
 
 def copies(trips: DataFrame, name: str) -> DataFrame:

@@ -154,11 +154,12 @@ class Table:
         """``file_path``, ``file_size`` and the partition values of the current data files. None is opened."""
         return _list_files(self._data, self._paths(self.version().writes))
 
-    def replace(self, rows: DataFrame, files: int | None = None, **properties: Any) -> None:
-        """Make ``rows`` the whole table. They may be computed from the table itself."""
+    def replace(self, rows: DataFrame, files: int | None = None, arrange: bool = True, **properties: Any) -> None:
+        """Make ``rows`` the whole table. They may be computed from the table itself. See ``append`` for ``arrange``."""
         current = self.version()
-        write = self._write(self.layout.arrange(rows, files), current.properties | properties)
-        current.commit_next(self.location, properties, columns=rows.schema.jsonValue(), writes=[write])
+        write = self._write(self.layout.arrange(rows, files) if arrange else rows, current.properties | properties)
+        writes = [dataclasses.replace(write, arranged=arrange)]
+        current.commit_next(self.location, properties, columns=rows.schema.jsonValue(), writes=writes)
 
     def append(self, rows: DataFrame, arrange: bool = True, **properties: Any) -> DataFrame:
         """Add rows, and return just those as stored. New columns are accepted, and are null in the older rows.

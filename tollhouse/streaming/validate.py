@@ -38,7 +38,7 @@ def validate_trips(lake: Lakehouse, service: Service) -> None:
     plans = {clean: rules.clean, quarantine: rules.quarantine, metrics: lambda rows: rules.metrics(rows, by=FILE)}
 
     def restate(table: Table) -> None:
-        table.replace(plans[table](conform(bronze.read(), service, lake.study)), limits=asdict(limits))
+        table.replace(plans[table](conform(bronze.read(), service, lake.study)), arrange=False, limits=asdict(limits))
 
     map_concurrently(lake.spark, restate, [table for table in plans if limits_of(table) != limits])
 
