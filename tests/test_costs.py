@@ -101,3 +101,11 @@ def test_judging_history_again_shuffles_no_trips(spark, lake):
     with costs(spark) as spent:
         load_trips(lake, "second")
     assert spent["written"] >= 3000 and spent["shuffled"] < 100
+
+
+def test_a_load_of_several_months_holds_no_trips_in_memory(spark, lake):
+    many_rides(spark, 0, 30000, 10).write.parquet((lake.landing.trips_folder / "fhvhv_tripdata_2025-01.parquet").path)
+    with costs(spark) as spent:
+        load_trips(lake, "first")
+    assert (lake.clean_trips().count(), spent["copying_memory"]) == (3000, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"

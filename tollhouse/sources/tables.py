@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from tollhouse.operators.frames import no_rows
 from tollhouse.operators.layout import Layout
+from tollhouse.session import sharing_settings
 from tollhouse.sources.files import Location, stream_reader
 from tollhouse.sources.schemas import widen
 
@@ -32,6 +33,10 @@ FILE_COLUMNS = "file_path string, file_size bigint"
 # Even at its fastest level, Zstandard makes trip files about a fifth smaller than Snappy.
 PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
+# By default a task sorts all its rows by partition before it writes one. With a file open for each month that it
+# meets, rows pass straight through. Beyond that many months Spark sorts the rest, and can spill it.
+FILE_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 class MissingTable(LookupError):
     """A table was read before any job created it."""
@@ -213,7 +218,9 @@ class Table:
 
     def _write(self, rows: DataFrame, properties: dict[str, Any]) -> Write:
         write = Write(f"w{uuid.uuid4().hex}", properties.get("last_batch", -1))
-        rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.layout.partition_by).parquet(self._folder(write).path)
+        writer = rows.write.options(**PARQUET_OPTIONS).partitionBy(*self.layout.partition_by)
+        with sharing_settings(rows.sparkSession, FILE_PER_PARTITION if self.layout.clustered else {}):
+            writer.parquet(self._folder(write).path)
         if column := self.layout.first_partition:
             values = [folder.name.partition("=")[2] for folder in self._folder(write).glob(f"{column}=*")]
             # The folder of a null or of an escaped value doesn't spell that value.
