@@ -16,6 +16,7 @@ from tollhouse.jobs.silver import load_trips, rebuild_trips
 from tollhouse.plans.trips import conform, deduplicate
 from tollhouse.session import using_settings
 from tollhouse.sources.services import RIDE_HAIL
+from tollhouse.streaming.validate import load_clean
 
 
 @contextmanager
@@ -109,3 +110,18 @@ def test_a_load_of_several_months_holds_no_trips_in_memory(spark, lake):
         load_trips(lake, "first")
     assert (lake.clean_trips().count(), spent["copying_memory"]) == (3000, 0)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_the_clean_stream_sorts_nothing_and_takes_any_number_of_months(spark, lake, tmp_path):
+    table, folder = lake.table(RIDE_HAIL.clean_table), str(tmp_path / "trips")
+
+    def load(trips: DataFrame) -> Counter:
+        trips.coalesce(1).write.parquet(folder, mode="append")
+        with costs(spark) as spent:
+            load_clean(spark.readStream.schema(trips.schema).parquet(folder), table)
+        return spent
+
+    few_months, eight_years = many_trips(spark, 0, 30000, 100), many_trips(spark, 0, 840_000, 4000)
+    assert load(few_months)["copying_memory"] == 0
+    load(eight_years)
+    assert_same_table(table.read(), few_months.union(eight_years))
