@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_table, rows_of
 from tests.made_up import frame, ride
 from tollhouse.jobs import maintenance
+from tollhouse.jobs.dev_slice import land_slices
 from tollhouse.jobs.silver import load_trips, rebuild_trips
 from tollhouse.plans.trips import conform, deduplicate
 from tollhouse.session import using_settings
@@ -32,10 +33,22 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
     context.listenerBus().waitUntilEmpty()
     for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
         spent.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords(), read=stage.inputRecords())
+        spent.update(spilled=stage.diskBytesSpilled())
         if stage.inputRecords() and stage.outputRecords():
             spent.update(copying_memory=stage.peakExecutionMemory())
 
 
+@contextmanager
+def sorting_at_most(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Make every sort of more rows spill, so that it shows in the counters."""
+    settings, name = spark.sparkContext._jsc.sc().env().conf(), "spark.shuffle.spill.numElementsForceSpillThreshold"
+    settings.set(name, str(rows))
+    try:
+        yield
+    finally:
+        settings.remove(name)
+
+
 def many_rides(spark: SparkSession, start: int, stop: int, step: int = 1, **changes: object) -> DataFrame:
     """Raw trips, numbered from New Year in steps of five minutes. Every seventh has no pickup zone."""
     pickup = F.expr("TIMESTAMP_NTZ '2025-01-01 00:00:00' + id * INTERVAL 5 MINUTES")
@@ -125,3 +138,15 @@ def test_the_clean_stream_sorts_nothing_and_takes_any_number_of_months(spark, la
     assert load(few_months)["copying_memory"] == 0
     load(eight_years)
     assert_same_table(table.read(), few_months.union(eight_years))
+
+
+def test_a_slice_sorts_only_the_first_hours_and_fills_up_with_rows_without_a_time(spark, lake):
+    undated = [ride(source_file=name, pickup_datetime=None) for name in ("large", "short", "undated") * 30]
+    others = frame(spark, "hvfhv_trips", [*undated, ride(source_file="short")])
+    trips = many_rides(spark, 0, 6000, source_file="large").union(others)
+    with costs(spark) as spent, sorting_at_most(spark, 1000):
+        landed = land_slices(lake, trips, RIDE_HAIL, rows_per_file=20)
+    assert spent["spilled"] == 0
+    sizes = landed.groupBy("source_file").agg(F.count("*").alias("rows"), F.count("pickup_datetime").alias("dated"))
+    assert rows_of(sizes) == [("large", 20, 20), ("short", 20, 1), ("undated", 20, 0)]
+    assert_same_table(landed.where("source_file = 'large'"), many_rides(spark, 0, 20, source_file="large"))

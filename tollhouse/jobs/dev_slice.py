@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tollhouse.functions import count_rows
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import no_rows
-from tollhouse.operators.ranking import first_rows
+from tollhouse.operators.ranking import earliest_rows
 from tollhouse.sources.scratch import temporary_folder
 from tollhouse.sources.services import SERVICES, Service
 
@@ -28,7 +28,7 @@ def land_slices(target: Lakehouse, trips: DataFrame, service: Service, rows_per_
     A slice of the same size that has landed before is left as it is, so the job can be run again as new months
     arrive. One of another size raises ``SliceConflict`` before anything lands.
     """
-    slices = first_rows(trips, ["source_file"], [service.pickup_column], rows_per_file)
+    slices = earliest_rows(trips, "source_file", service.pickup_column, rows_per_file)
 
     # The ranking leaves each slice in one task, so each folder gets one file, which then takes the slice's name.
     draft, name = temporary_folder(target.folder / "drafts") / "slices", _file_name(service)

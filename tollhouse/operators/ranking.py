@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import ColumnOrName, count_rows
-from tollhouse.operators.joins import join_for
+from tollhouse.operators.joins import broadcast_if_small, join_for
 from tollhouse.sources.scratch import materialize
 
 
@@ -31,6 +31,26 @@ def first_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrNa
     return _up_to_rank(rows, group, order, count)
 
 
+def earliest_rows(rows: DataFrame, group: str, moment: str, count: int) -> DataFrame:
+    """``first_rows`` by a timestamp, nulls last, without sorting the rows that can't be among them.
+
+    Rows per group and hour, which the calendar bounds, show in which hour a group reaches ``count``. Only the
+    rows up to that hour are ranked. A group that never reaches it keeps all its rows, those without a time too.
+    """
+    hour = F.unix_date(F.col(moment).cast("date")).cast("bigint") * 24 + F.hour(moment)
+    hours = rows.groupBy(F.col(group).alias("_group"), hour.alias("_hour")).agg(count_rows("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy("_group").orderBy(F.asc_nulls_last("_hour")))
+    last_hours = (
+        hours.withColumn("_so_far", so_far)
+        .where(F.col("_so_far") >= count)
+        .groupBy("_group")
+        .agg(F.min("_hour").alias("_last_hour"))
+    )
+    limited = rows.join(broadcast_if_small(materialize(last_hours)), F.col(group).eqNullSafe(F.col("_group")), "left")
+    early = limited.where(F.isnull("_last_hour") | (hour <= F.col("_last_hour"))).drop("_group", "_last_hour")
+    return first_rows(early, [group], [moment], count)
+
+
 def _up_to_rank(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:
     return rows.withColumn("_rank", row_number(group, order)).where(F.col("_rank") <= count).drop("_rank")
 
