@@ -1,5 +1,6 @@
 """What storing trips shuffles, sorts and writes, on made-up trips, by Spark's own counters."""
 
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,29 +14,39 @@ from tests.comparison import assert_same_table, rows_of
 from tests.made_up import frame, ride
 from tollhouse.jobs import maintenance
 from tollhouse.jobs.dev_slice import land_slices
-from tollhouse.jobs.silver import load_trips, rebuild_trips
+from tollhouse.jobs.silver import load_trips, merge_trips, rebuild_trips
 from tollhouse.plans.trips import conform, deduplicate
 from tollhouse.session import using_settings
+from tollhouse.sources.scratch import scratch_folder
 from tollhouse.sources.services import RIDE_HAIL
 from tollhouse.streaming.validate import load_clean
 
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
-    """Totals of the stages that run inside the block, filled in when it ends."""
-    context, spent = spark.sparkContext._jsc.sc(), Counter()
-
-    def next_stage() -> int:
-        return context.dagScheduler().nextStageId()
-
-    first = next_stage()
-    yield spent
+    """Totals of the tasks that run inside the block, filled in from their event log when it ends."""
+    context, folder, spent = spark.sparkContext._jsc.sc(), scratch_folder(spark), Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = spark._jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", context.applicationAttemptId(), folder.hadoop_path.toUri(), plain, context.hadoopConfiguration()
+    )
     context.listenerBus().waitUntilEmpty()
-    for stage in map(context.statusStore().lastStageAttempt, range(first, next_stage())):
-        spent.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords(), read=stage.inputRecords())
-        spent.update(spilled=stage.diskBytesSpilled())
-        if stage.inputRecords() and stage.outputRecords():
-            spent.update(copying_memory=stage.peakExecutionMemory())
+    log.start()
+    context.addSparkListener(log)
+    try:
+        yield spent
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert tasks
+    for task in tasks:
+        written, shuffled = task["Output Metrics"]["Records Written"], task["Shuffle Write Metrics"]
+        spent.update(shuffled=shuffled["Shuffle Records Written"], written=written, spilled=task["Disk Bytes Spilled"])
+        if written and task["Input Metrics"]["Records Read"]:
+            spent.update(copying_memory=task["Peak Execution Memory"])
 
 
 @contextmanager
@@ -150,3 +161,13 @@ def test_a_slice_sorts_only_the_first_hours_and_fills_up_with_rows_without_a_tim
     sizes = landed.groupBy("source_file").agg(F.count("*").alias("rows"), F.count("pickup_datetime").alias("dated"))
     assert rows_of(sizes) == [("large", 20, 20), ("short", 20, 1), ("undated", 20, 0)]
     assert_same_table(landed.where("source_file = 'large'"), many_rides(spark, 0, 20, source_file="large"))
+
+
+def test_a_new_month_with_strays_on_every_day_leaves_the_stored_trips_where_they_are(spark, lake):
+    january = many_trips(spark, 0, 8000).union(many_trips(spark, 9000, 11000, 100))
+    february = many_trips(spark, 9000, 11000).union(many_trips(spark, 0, 8000, 100, trip_miles=9.5))
+    rebuild_trips(lake, january)
+    with costs(spark) as spent:
+        assert merge_trips(lake, february) == []
+    assert spent["written"] < 2500
+    assert_same_table(lake.read("silver_trips"), deduplicate(january.union(february)))

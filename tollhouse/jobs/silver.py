@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.frames import distinct_values, union_all
-from tollhouse.operators.joins import broadcast_if_small
 from tollhouse.plans.clustering import distinct_trips_in_ranges
-from tollhouse.plans.trips import TRIP_KEY, copies, deduplicate, is_on_days
+from tollhouse.plans.late_trips import shared_seconds, split_by_seconds, winning_copies
+from tollhouse.plans.trips import is_on_days, with_derived_columns
 from tollhouse.plans.weather import daily_weather, latest_readings, merge_readings, stored_observations
 from tollhouse.session import map_concurrently
 from tollhouse.sources.schemas import WEATHER_READING
@@ -58,27 +58,26 @@ def rebuild_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> None:
 def merge_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> list[str]:
     """Add the unseen trips of ``clean`` to ``silver_trips``. Returns the days that had to be rewritten.
 
-    All copies of a trip share its pickup time, so new rows are compared with their own days alone. A stored
-    day is rewritten only if a new copy displaces the kept one. Merging the same rows again changes none, so
+    All copies of a trip share its pickup time, so only rows of the seconds that both sides have are compared. A
+    stored day is rewritten only if a new copy displaces the kept one. Merging the same rows again changes none, so
     a stop between the two writes does no harm. ``delivered_at``, the table version at which each day last got
     rows, tells the gold refresh what is left for it to do.
     """
-    table = lake.table("silver_trips")
-    arrived = materialize(deduplicate(clean, lake.study))
-    days = _days(arrived, "pickup_date")
+    table = lake.table("silver_trips").for_ranged_rows()
+    days = _days(clean, "pickup_date")
     delivered_at = table.get_property("delivered_at") | dict.fromkeys(days, table.version().number)
 
     stored = table.read().where(is_on_days(days))
-    late = broadcast_if_small(copies(arrived.where(is_on_days(_days(stored, "pickup_date"))), "offered"))
-    known = materialize(copies(stored, "kept").join(late, "trip").selectExpr("trip", "offered < kept AS displaces"))
-    rewritten = _days(known.where("displaces"), "trip.pickup_ts")
+    seconds = materialize(shared_seconds(stored, clean))
+    (rivals, _), (late, unrivalled) = split_by_seconds(stored, seconds), split_by_seconds(clean, seconds)
+    winners = materialize(winning_copies(rivals, late))
+    rewritten = _days(winners.where("displaces"), "pickup_ts")
     if rewritten:
-        contested = stored.union(arrived).where(is_on_days(rewritten))
-        table.replace_slices(deduplicate(contested, lake.study), "pickup_date", rewritten, delivered_at=delivered_at)
+        contested = distinct_trips_in_ranges(stored.unionByName(clean).where(is_on_days(rewritten)), lake.study)
+        table.replace_slices(contested, "pickup_date", rewritten, delivered_at=delivered_at)
 
-    is_known = F.struct(*TRIP_KEY) == F.col("trip")
-    unseen = arrived.where(~is_on_days(rewritten)).join(broadcast_if_small(known), is_known, "left_anti")
-    table.append(unseen, delivered_at=delivered_at, **progress)
+    unseen = unrivalled.unionByName(with_derived_columns(winners, lake.study)).where(~is_on_days(rewritten))
+    table.append(distinct_trips_in_ranges(unseen, lake.study), delivered_at=delivered_at, **progress)
     log.info("silver_trips: rows arrived for %d days, of which %d were rewritten", len(days), len(rewritten))
     return rewritten
 

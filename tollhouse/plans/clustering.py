@@ -29,7 +29,7 @@ NOT_PACKED = 2**BITS - 1
 def trips_in_ranges(stored: DataFrame, keys: tuple[str, ...], files: int) -> DataFrame:
     """Conformed trips, unchanged, in ``files`` ranges of the keys. A hot key is spread over several."""
     cuts = [_pickup_date() if key == "pickup_date" else key for key in keys]
-    packed = pack(stored.select(*_delivered_columns(), "fee_era"))
+    packed = pack(stored.select(*delivered_columns(), "fee_era"))
     ranged = unpack(packed.repartitionByRange(files, *cuts, F.hash(*packed.columns)))
     return with_derived_columns(ranged, keep=["fee_era"])
 
@@ -39,7 +39,7 @@ def distinct_trips_in_ranges(clean: DataFrame, study: Study = STUDY) -> DataFram
 
     Pickup time cuts a hot day and zone further. Only rows that agree on all three go to one task.
     """
-    packed = pack(clean.select(*_delivered_columns()))
+    packed = pack(clean.select(*delivered_columns()))
     ranged = unpack(packed.repartitionByRange(_pickup_date(), "pu_zone_id", "pickup_ts"))
     return deduplicate(ranged.withColumn("pickup_date", _pickup_date()), study, ["pickup_date", "pu_zone_id"])
 
@@ -77,7 +77,7 @@ def _pickup_date() -> Column:
     return F.expr("date(pickup_ts)")
 
 
-def _delivered_columns() -> list[str]:
+def delivered_columns() -> list[str]:
     """Texts come last, where they and the columns that packing has emptied compress as one run."""
     fields = StructType.fromDDL(DELIVERED_TRIP).fields
     return [field.name for field in sorted(fields, key=lambda field: field.dataType.typeName() == "string")]

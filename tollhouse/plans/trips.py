@@ -186,11 +186,6 @@ def deduplicate(clean: DataFrame, study: Study = STUDY, ordered_by: Sequence[str
     return with_derived_columns(trips, study, keep=ordered_by)
 
 
-def copies(trips: DataFrame, name: str) -> DataFrame:
-    """Each row's ``trip``, a key in which nulls equal nulls, and under ``name`` what ranks it among its copies."""
-    return trips.select(F.struct(*TRIP_KEY).alias("trip"), F.expr(COPY).alias(name))
-
-
 def row_key() -> Column:
     """A stable id for a trip: the SHA-256 of its business key, in hex.
 
