@@ -171,3 +171,14 @@ def test_a_new_month_with_strays_on_every_day_leaves_the_stored_trips_where_they
         assert merge_trips(lake, february) == []
     assert spent["written"] < 2500
     assert_same_table(lake.read("silver_trips"), deduplicate(january.union(february)))
+
+
+def test_trips_delivered_again_are_shuffled_once_and_leave_the_table_as_it_is(spark, lake):
+    trips = many_trips(spark, 0, 100).crossJoin(spark.range(30)).withColumn("do_zone_id", F.col("id")).drop("id")
+    rebuild_trips(lake, trips)
+    files = rows_of(lake.files("silver_trips"))
+    again = trips.where("pickup_hour = 0").withColumn("source_file", F.concat("source_file", F.lit(".again")))
+    with costs(spark) as spent:
+        assert merge_trips(lake, again) == []
+    assert spent["shuffled"] < 3 * 360 and spent["written"] < 36
+    assert rows_of(lake.files("silver_trips")) == files
