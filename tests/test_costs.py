@@ -10,14 +10,15 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_table, rows_of
+from tests.comparison import assert_same_table, physical_plan, rows_of
 from tests.made_up import frame, ride
 from tollhouse.jobs import maintenance
 from tollhouse.jobs.dev_slice import land_slices
 from tollhouse.jobs.silver import load_trips, merge_trips, rebuild_trips
+from tollhouse.plans.clustering import distinct_trips_in_ranges
 from tollhouse.plans.trips import conform, deduplicate
 from tollhouse.session import using_settings
-from tollhouse.sources.scratch import scratch_folder
+from tollhouse.sources.scratch import materialize, scratch_folder
 from tollhouse.sources.services import RIDE_HAIL
 from tollhouse.streaming.validate import load_clean
 
@@ -182,3 +183,17 @@ def test_trips_delivered_again_are_shuffled_once_and_leave_the_table_as_it_is(sp
         assert merge_trips(lake, again) == []
     assert spent["shuffled"] < 3 * 360 and spent["written"] < 36
     assert rows_of(lake.files("silver_trips")) == files
+
+
+def test_the_sort_that_finds_copies_also_orders_the_files(spark, lake):
+    layout = lake.table("silver_trips").for_ranged_rows().layout
+    plan = physical_plan(layout.arrange(distinct_trips_in_ranges(materialize(many_trips(spark, 0, 100)))))
+    assert (plan.count("- Exchange "), plan.count("Sort [")) == (1, 1)
+
+
+def test_both_ways_of_removing_copies_treat_zeros_nulls_and_nans_alike(spark):
+    amounts = [None, -0.0, 0.0, float("nan"), float("inf"), 1e300, 2.5, 2.501, 2.502]
+    rows = [ride(base_passenger_fare=fare, tips=tips) for fare in amounts for tips in (None, float("nan"), 1.0)]
+    clean = conform(frame(spark, "hvfhv_trips", [*rows, ride(trip_miles=-0.0)]), RIDE_HAIL)
+    ranged, aggregated = distinct_trips_in_ranges(clean).collect(), deduplicate(clean).collect()
+    assert len(ranged) == 9 and sorted(map(repr, ranged)) == sorted(map(repr, aggregated))

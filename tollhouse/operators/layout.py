@@ -36,7 +36,7 @@ class Layout:
         """
         keys = [*self.partition_by, *self.sort_by]
         if self.ranged:
-            return rows.sortWithinPartitions(*keys)
+            return rows.sortWithinPartitions(*self.sort_by)
         if self.clustered:
             ranges = [*keys, F.hash(*rows.columns)]
             ranged = rows.repartitionByRange(files, *ranges) if files else rows.repartitionByRange(*ranges)

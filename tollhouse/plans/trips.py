@@ -178,14 +178,27 @@ def deduplicate(clean: DataFrame, study: Study = STUDY, ordered_by: Sequence[str
     Spark skip choosing a copy when a reader wants only key columns. Derived columns are cheaper to compute
     afterwards than to shuffle. Pickup time leads the key because it tells nearly all trips apart at once.
 
-    ``ordered_by`` names columns on which all copies agree. The sort that finds the copies then also serves a
-    writer that wants this order.
+    ``ordered_by`` is for rows that are distributed by these columns and pickup time already; all copies must agree
+    on them. One sort then finds the copies and leaves the trips in that order.
     """
-    key = dict.fromkeys([*ordered_by, "pickup_ts", *TRIP_KEY])
-    trips = clean.groupBy(*key).agg(F.expr(f"min({COPY}) AS kept")).select("*", "kept.*")
+    key, kept = [*dict.fromkeys([*ordered_by, "pickup_ts", *TRIP_KEY])], [f"min({COPY}) AS kept"]
+    # With a double in the key, Spark would sort again between the two halves of the aggregate.
+    for amount in ("trip_miles", "passenger_fare") if ordered_by else ():
+        stand_ins = _exact_stand_ins(amount)
+        clean = clean.withColumns(stand_ins)
+        key = [*[column for column in key if column != amount], *stand_ins]
+        kept.append(f"first({amount}) + 0D AS {amount}")
+    trips = clean.groupBy(*key).agg(*map(F.expr, kept)).select("*", "kept.*")
     return with_derived_columns(trips, study, keep=ordered_by)
 
 
+def _exact_stand_ins(amount: str) -> dict[str, Column]:
+    """Two columns that agree just when the doubles do: hundredths or, where those lose something, the text."""
+    hundredths = f"try_cast(rint({amount} * 100) AS bigint)"
+    text = f"if({hundredths} / 100D = {amount}, NULL, string({amount}))"
+    return {f"_{amount}_hundredths": F.expr(hundredths), f"_{amount}_text": F.expr(text)}
+
+
 def row_key() -> Column:
     """A stable id for a trip: the SHA-256 of its business key, in hex.
 
