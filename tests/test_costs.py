@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_table, physical_plan, rows_of
-from tests.made_up import frame, ride
+from tests.made_up import ZONE_CSV, frame, ride, write_text
 from tollhouse.jobs import maintenance
 from tollhouse.jobs.dev_slice import land_slices
+from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.silver import load_trips, merge_trips, rebuild_trips
 from tollhouse.plans.clustering import distinct_trips_in_ranges
 from tollhouse.plans.trips import conform, deduplicate
@@ -197,3 +198,12 @@ def test_both_ways_of_removing_copies_treat_zeros_nulls_and_nans_alike(spark):
     clean = conform(frame(spark, "hvfhv_trips", [*rows, ride(trip_miles=-0.0)]), RIDE_HAIL)
     ranged, aggregated = distinct_trips_in_ranges(clean).collect(), deduplicate(clean).collect()
     assert len(ranged) == 9 and sorted(map(repr, ranged)) == sorted(map(repr, aggregated))
+
+
+def test_a_whole_refresh_shuffles_each_trip_once(spark, lake):
+    trips = many_rides(spark, 0, 10).crossJoin(spark.range(500)).withColumn("dolocationid", F.col("id")).drop("id")
+    trips.write.parquet((lake.landing.trips_folder / "fhvhv_tripdata_2025-01.parquet").path)
+    write_text(lake.landing.zones_folder.path, "taxi_zone_lookup.csv", ZONE_CSV)
+    with costs(spark) as spent:
+        refresh_lakehouse(lake, "first")
+    assert lake.read("silver_trips").count() == 5000 <= spent["shuffled"] < 5500
