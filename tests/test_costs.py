@@ -23,6 +23,9 @@ from tollhouse.sources.scratch import materialize, scratch_folder
 from tollhouse.sources.services import RIDE_HAIL
 from tollhouse.streaming.validate import load_clean
 
+# A session that would give a whole table to one task.
+LARGE_TASKS = {"spark.sql.files.maxPartitionBytes": "1g", "spark.sql.files.minPartitionNum": "1"}
+
 
 @contextmanager
 def costs(spark: SparkSession) -> Iterator[Counter]:
@@ -47,6 +50,7 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
     for task in tasks:
         written, shuffled = task["Output Metrics"]["Records Written"], task["Shuffle Write Metrics"]
         spent.update(shuffled=shuffled["Shuffle Records Written"], written=written, spilled=task["Disk Bytes Spilled"])
+        spent["most_rows_read"] = max(spent["most_rows_read"], task["Input Metrics"]["Records Read"])
         if written and task["Input Metrics"]["Records Read"]:
             spent.update(copying_memory=task["Peak Execution Memory"])
 
@@ -153,6 +157,17 @@ def test_the_clean_stream_sorts_nothing_and_takes_any_number_of_months(spark, la
     assert_same_table(table.read(), few_months.union(eight_years))
 
 
+def test_the_clean_stream_cuts_a_long_history_into_tasks_that_hold_no_trips(spark, lake, tmp_path):
+    table, folder = lake.table(RIDE_HAIL.clean_table), str(tmp_path / "trips")
+    eight_years = many_trips(spark, 0, 840_000, 1000)
+    eight_years.repartitionByRange(120, "pickup_ts").write.parquet(folder)
+    with costs(spark) as spent, using_settings(spark, LARGE_TASKS):
+        load_clean(spark.readStream.schema(eight_years.schema).parquet(folder), table)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "1g"
+    assert spent["copying_memory"] == 0 and spent["most_rows_read"] < 840 / 2
+    assert_same_table(table.read(), eight_years)
+
+
 def test_a_slice_sorts_only_the_first_hours_and_fills_up_with_rows_without_a_time(spark, lake):
     undated = [ride(source_file=name, pickup_datetime=None) for name in ("large", "short", "undated") * 30]
     others = frame(spark, "hvfhv_trips", [*undated, ride(source_file="short")])

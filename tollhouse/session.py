@@ -3,7 +3,7 @@
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 from typing import Any, TypeVar
 
@@ -23,6 +23,14 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Spark sizes tasks by compressed bytes, and trips take about ten times as many in memory. A low cost of opening
+# a file keeps the tiny files of stray months from getting tasks of their own.
+TASK_BYTES = {
+    "spark.sql.files.maxPartitionBytes": 32 * 2**20,
+    "spark.sql.files.openCostInBytes": 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 * 2**20,
+}
+
 # For settings in shared use: the number of blocks that are inside, and what restores the earlier values.
 _shared: dict[tuple, tuple[int, ExitStack]] = {}
 _sharing = threading.Lock()
@@ -70,6 +78,16 @@ def sharing_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 restore.close()
 
 
+def small_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """Cut the work of a ``with`` block by ``TASK_BYTES``, or by the session's own sizes where those are smaller.
+
+    What one task holds then doesn't grow with the input, and no long last task keeps the other cores waiting.
+    """
+    as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    sizes = {name: str(min(most, as_bytes(spark.conf.get(name)))) for name, most in TASK_BYTES.items()}
+    return sharing_settings(spark, sizes)
+
+
 def run_concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at the same time, so that one job's tail doesn't leave the cluster idle.
 

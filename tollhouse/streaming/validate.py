@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.rules import RuleSet
 from tollhouse.plans.trips import TRIP_RULES, Limits, conform
-from tollhouse.session import map_concurrently, run_concurrently
+from tollhouse.session import map_concurrently, run_concurrently, small_tasks
 from tollhouse.sources.schemas import CONFORMED_TRIP, QUARANTINED_TRIP
 from tollhouse.sources.services import Service
 from tollhouse.sources.tables import Table
@@ -40,7 +40,8 @@ def validate_trips(lake: Lakehouse, service: Service) -> None:
     def restate(table: Table) -> None:
         table.replace(plans[table](conform(bronze.read(), service, lake.study)), arrange=False, limits=asdict(limits))
 
-    map_concurrently(lake.spark, restate, [table for table in plans if limits_of(table) != limits])
+    with small_tasks(lake.spark):
+        map_concurrently(lake.spark, restate, [table for table in plans if limits_of(table) != limits])
 
 
 def limits_of(table: Table) -> Limits:
@@ -72,4 +73,5 @@ def record_rule_metrics(trips: DataFrame, table: Table, rules: RuleSet = TRIP_RU
 
 def _append_batches(rows: DataFrame, table: Table) -> None:
     table.create_if_missing(rows.schema)
-    apply_new_batches(rows, table, lambda batch, batch_id: table.append(batch, arrange=False, last_batch=batch_id))
+    with small_tasks(table.spark):
+        apply_new_batches(rows, table, lambda batch, batch_id: table.append(batch, arrange=False, last_batch=batch_id))
