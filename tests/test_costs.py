@@ -15,12 +15,14 @@ from tests.made_up import ZONE_CSV, frame, ride, write_text
 from tollhouse.jobs import maintenance
 from tollhouse.jobs.dev_slice import land_slices
 from tollhouse.jobs.refresh import refresh_lakehouse
-from tollhouse.jobs.silver import load_trips, merge_trips, rebuild_trips
+from tollhouse.jobs.silver import load_trips, merge_trips, rebuild_trips, refresh_trips
 from tollhouse.plans.clustering import distinct_trips_in_ranges
+from tollhouse.plans.late_trips import winning_copies
 from tollhouse.plans.trips import conform, deduplicate
 from tollhouse.session import using_settings
 from tollhouse.sources.scratch import materialize, scratch_folder
 from tollhouse.sources.services import RIDE_HAIL
+from tollhouse.streaming.ingest import ingest_trips
 from tollhouse.streaming.validate import load_clean
 
 # A session that would give a whole table to one task.
@@ -201,6 +203,41 @@ def test_trips_delivered_again_are_shuffled_once_and_leave_the_table_as_it_is(sp
     assert rows_of(lake.files("silver_trips")) == files
 
 
+def test_no_task_of_a_load_takes_a_whole_delivery(spark, lake):
+    delivery = lake.landing.trips_folder / "fhvhv_tripdata_2025-01.parquet"
+    many_rides(spark, 0, 800).repartition(80).write.parquet(delivery.path)
+    with costs(spark) as spent, using_settings(spark, LARGE_TASKS):
+        ingest_trips(lake, RIDE_HAIL, "first")
+    assert spent["written"] == 800 and spent["most_rows_read"] < 800 / 2
+
+
+def test_no_task_of_a_silver_refresh_takes_the_whole_clean_table(spark, lake):
+    load_trips(lake, "nothing")
+    lake.table(RIDE_HAIL.clean_table).append(many_trips(spark, 0, 800).repartition(80), arrange=False)
+    with costs(spark) as spent, using_settings(spark, LARGE_TASKS):
+        refresh_trips(lake)
+    assert spent["written"] == 800 and spent["most_rows_read"] < 800 / 2
+
+
+def test_one_sort_and_no_aggregate_chooses_among_stored_and_offered_copies(spark):
+    stored = materialize(many_trips(spark, 0, 30, source_file="b"))
+    better, unseen = many_trips(spark, 0, 10, source_file="a"), many_trips(spark, 30, 40, source_file="c")
+    equal, worse = many_trips(spark, 10, 20, source_file="b"), many_trips(spark, 0, 40, source_file="d")
+    winners = winning_copies(stored, materialize(better.union(unseen).union(equal).union(worse)))
+    assert rows_of(winners.groupBy("source_file", "displaces").count()) == [("a", True, 10), ("c", False, 10)]
+    for plan in map(physical_plan, (winners, distinct_trips_in_ranges(stored))):
+        assert (plan.count("Sort ["), plan.count("Aggregate")) == (1, 0)
+
+
+def test_trips_of_any_zone_id_and_year_come_out_in_order(spark):
+    zones = [2**40, 2**15, 2**15 - 1, 7, 0, -1, -(2**40), None]
+    moments = [datetime(year, 3, 9, hour, 0, 0, micro) for year in (2025, 1969) for hour in (23, 0) for micro in (5, 0)]
+    rows = [ride(moment, pulocationid=zone) for zone in zones for moment in moments]
+    trips = distinct_trips_in_ranges(conform(frame(spark, "hvfhv_trips", rows * 2), RIDE_HAIL))
+    found = trips.collect()
+    assert len(found) == len(rows) and found == trips.orderBy("pickup_date", "pu_zone_id", "pickup_ts").collect()
+
+
 def test_the_sort_that_finds_copies_also_orders_the_files(spark, lake):
     layout = lake.table("silver_trips").for_ranged_rows().layout
     plan = physical_plan(layout.arrange(distinct_trips_in_ranges(materialize(many_trips(spark, 0, 100)))))

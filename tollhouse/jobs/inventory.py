@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tollhouse.functions import count_rows
+from tollhouse.functions import count_rows, sum_if
 from tollhouse.governance import tags
 from tollhouse.jobs.gold import GOLD_TABLES
 from tollhouse.lakehouse import STREAM_TABLES, Lakehouse
@@ -73,9 +73,9 @@ def service_totals(lake: Lakehouse) -> DataFrame:
 def lakehouse_totals(lake: Lakehouse) -> DataFrame:
     """One row: raw, quarantined and de-duplicated trips, and tolled zones. Tables not built yet count 0."""
     trip_stages = ["bronze_rows", "quarantined_rows", "silver_trips"]
-    rows = _trips_by_stage(lake).where(F.col("stage").isin(trip_stages)).select("stage")
+    rows = _trips_by_stage(lake).where(F.col("stage").isin(trip_stages)).select("stage", "row_count")
     if lake.exists("gold_crz_zones"):
-        rows = rows.union(lake.read("gold_crz_zones").where("in_crz").select(F.lit("crz_zones")))
+        rows = rows.union(lake.read("gold_crz_zones").where("in_crz").select(F.lit("crz_zones"), F.lit(1)))
     return rows.agg(*_count_stages(*trip_stages, "crz_zones"))
 
 
@@ -89,10 +89,10 @@ def _access_rules(lake: Lakehouse, table: str) -> tuple[list[str], str | None, l
 
 
 def _trips_by_stage(lake: Lakehouse) -> DataFrame:
-    """``service`` and ``stage`` of every stored trip row; de-duplicated ones also bring their ``passenger_fare``."""
-    no_fare = F.lit(None).cast("double").alias("passenger_fare")
+    """The ``row_count`` of each ``service`` and ``stage``; de-duplicated trips also sum their ``passenger_fare``."""
+    size, no_fare = count_rows("row_count"), F.lit(None).cast("double").alias("passenger_fare")
     stages = [
-        lake.read(table).select(F.lit(service.name).alias("service"), F.lit(stage).alias("stage"), no_fare)
+        lake.read(table).agg(F.lit(service.name).alias("service"), F.lit(stage).alias("stage"), size, no_fare)
         for service in SERVICES
         for stage, table in (
             ("bronze_rows", service.bronze_table),
@@ -102,10 +102,10 @@ def _trips_by_stage(lake: Lakehouse) -> DataFrame:
         if table in STREAM_TABLES or lake.exists(table)
     ]
     if lake.exists("silver_trips"):
-        trips = lake.read("silver_trips")
-        stages.append(trips.select("service", F.lit("silver_trips").alias("stage"), "passenger_fare"))
+        trips = lake.read("silver_trips").groupBy("service").agg(size, F.sum("passenger_fare").alias("passenger_fare"))
+        stages.append(trips.withColumn("stage", F.lit("silver_trips")))
     return union_all(stages)
 
 
 def _count_stages(*stages: str) -> list[Column]:
-    return [F.count_if(F.col("stage") == stage).alias(stage) for stage in stages]
+    return [F.zeroifnull(sum_if("row_count", F.col("stage") == stage)).alias(stage) for stage in stages]

@@ -89,7 +89,7 @@ def _compact_trips(table: Table, column: str, months: set[str], file_bytes: int)
         wanted_files = max(1, math.ceil(sum(scattered.values()) / file_bytes))
         pieces.append(trips_in_ranges(rows.where(F.col(column).isin(list(scattered))), keys, wanted_files))
     with sharing_settings(table.spark, TASK_PER_RANGE):
-        table.for_ranged_rows().replace_slices(union_all(pieces), column, months)
+        table.for_ranged_rows().replace_slices(union_all(pieces).sortWithinPartitions(*keys), column, months)
 
 
 def _wanted_files(table: Table, size: int) -> int:

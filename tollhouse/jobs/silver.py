@@ -12,7 +12,7 @@ from tollhouse.plans.clustering import distinct_trips_in_ranges
 from tollhouse.plans.late_trips import shared_seconds, split_by_seconds, winning_copies
 from tollhouse.plans.trips import is_on_days, with_derived_columns
 from tollhouse.plans.weather import daily_weather, latest_readings, merge_readings, stored_observations
-from tollhouse.session import map_concurrently
+from tollhouse.session import map_concurrently, sharing_settings, small_tasks
 from tollhouse.sources.schemas import WEATHER_READING
 from tollhouse.sources.scratch import materialize
 from tollhouse.sources.services import SERVICES, Service
@@ -22,6 +22,9 @@ from tollhouse.streaming.validate import validate_trips
 
 log = logging.getLogger(__name__)
 
+# Spark would spell a long list of days out case by case, in a method too large for the JVM to compile.
+DAYS_AS_SET = {"spark.sql.optimizer.inSetSwitchThreshold": "0"}
+
 
 def load_trips(lake: Lakehouse, run_id: str) -> None:
     """Append newly landed trips of both services to their raw, clean and quarantine tables."""
@@ -42,11 +45,12 @@ def refresh_trips(lake: Lakehouse) -> None:
     clean = {service.name: lake.table(service.clean_table) for service in SERVICES}
     definition = [str(lake.study.toll_start), *[source.get_property("limits") for source in clean.values()]]
     loaded, merged = {name: last_batch(source) for name, source in clean.items()}, table.get_property("merged_batches")
-    if table.get_property("definition") != definition:
-        rebuild_trips(lake, lake.clean_trips(), definition=definition, merged_batches=loaded)
-    elif loaded != merged:
-        new_rows = union_all(source.read(after_batch=merged[name]) for name, source in clean.items())
-        merge_trips(lake, new_rows, merged_batches=loaded)
+    with small_tasks(lake.spark), sharing_settings(lake.spark, DAYS_AS_SET):
+        if table.get_property("definition") != definition:
+            rebuild_trips(lake, lake.clean_trips(), definition=definition, merged_batches=loaded)
+        elif loaded != merged:
+            new_rows = union_all(source.read(after_batch=merged[name]) for name, source in clean.items())
+            merge_trips(lake, new_rows, merged_batches=loaded)
 
 
 def rebuild_trips(lake: Lakehouse, clean: DataFrame, **progress: Any) -> None:

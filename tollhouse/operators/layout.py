@@ -16,7 +16,7 @@ class Layout:
             Rows with the same value of the first one are also written by the same tasks.
         clustered: Cut the files at ranges of all ``sort_by`` columns, so that they overlap only at their ends.
             This costs one more pass over the rows, in which Spark samples the ranges.
-        ranged: The rows come cut into such ranges already, one to a task, and are only put in order.
+        ranged: The rows come cut into such ranges already, one to a task and in order, and are left so.
     """
 
     partition_by: tuple[str, ...] = ()
@@ -36,7 +36,7 @@ class Layout:
         """
         keys = [*self.partition_by, *self.sort_by]
         if self.ranged:
-            return rows.sortWithinPartitions(*self.sort_by)
+            return rows
         if self.clustered:
             ranges = [*keys, F.hash(*rows.columns)]
             ranged = rows.repartitionByRange(files, *ranges) if files else rows.repartitionByRange(*ranges)

@@ -4,19 +4,34 @@ A shuffle spends eight bytes on every number, though nearly all of a trip's are
 Those travel four to a bigint. Any value that wouldn't come back exactly travels in its own column as it is.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tollhouse.functions import elapsed_seconds
 from tollhouse.plans.trips import deduplicate, with_derived_columns
 from tollhouse.sources.schemas import DELIVERED_TRIP
 from tollhouse.study import STUDY, Study
 
-# SQL from a value to a small whole number, and back. Only its reciprocal tells a negative zero from zero.
-WHOLE = "{0}", "{0}"
-HUNDREDTHS = "if(pow({0}, -1) > 0, rint({0} * 100), NULL)", "{0} / 100D"
-SECONDS_BEFORE = "bigint(try_subtract(pickup_ts, {0}))", "pickup_ts - cast({0} AS INTERVAL SECOND)"
-SECONDS_AFTER = "bigint(try_subtract({0}, pickup_ts))", "pickup_ts + cast({0} AS INTERVAL SECOND)"
+
+@dataclass(frozen=True)
+class Coding:
+    """SQL from a value to what is measured of it, from that to a small whole number, and back over both steps."""
+
+    measure: str = "{0}"
+    encode: str = "{0}"
+    decode: str = "{0}"
+    restore: str = "{0}"
+
+
+# Only its reciprocal tells a negative zero from zero.
+WHOLE = Coding()
+HUNDREDTHS = Coding(encode="if({0} > 0 OR pow({0}, -1) > 0, rint({0} * 100), NULL)", decode="{0} / 100D")
+SECONDS = Coding(encode="bigint({0})", decode="cast({0} AS INTERVAL SECOND)")
+SECONDS_BEFORE = replace(SECONDS, measure="try_subtract(pickup_ts, {0})", restore="pickup_ts - {0}")
+SECONDS_AFTER = replace(SECONDS, measure="try_subtract({0}, pickup_ts)", restore="pickup_ts + {0}")
 
 PACKED = {
     "_route": {"request_ts": SECONDS_BEFORE, "dropoff_ts": SECONDS_AFTER, "trip_time_s": WHOLE, "do_zone_id": WHOLE},
@@ -35,13 +50,14 @@ def trips_in_ranges(stored: DataFrame, keys: tuple[str, ...], files: int) -> Dat
 
 
 def distinct_trips_in_ranges(clean: DataFrame, study: Study = STUDY) -> DataFrame:
-    """Each trip once, in ranges of pickup date and zone. One shuffle does both, because copies share a range.
+    """Each trip once, in sorted ranges of pickup date and zone. One shuffle does both, because copies share a range.
 
     Pickup time cuts a hot day and zone further. Only rows that agree on all three go to one task.
     """
     packed = pack(clean.select(*delivered_columns()))
     ranged = unpack(packed.repartitionByRange(_pickup_date(), "pu_zone_id", "pickup_ts"))
-    return deduplicate(ranged.withColumn("pickup_date", _pickup_date()), study, ["pickup_date", "pu_zone_id"])
+    placed = ranged.withColumn("pickup_date", _pickup_date()).withColumn("_place", _place())
+    return deduplicate(placed, study, ["_place", "pickup_date", "pu_zone_id"])
 
 
 def pack(trips: DataFrame) -> DataFrame:
@@ -50,16 +66,20 @@ def pack(trips: DataFrame) -> DataFrame:
     others = [name for name in trips.columns if name not in columns]
 
     def code(name: str) -> str:
-        exact = f"_{name} BETWEEN 0 AND {NOT_PACKED} AND {columns[name][1].format(f'_{name}')} = {name}"
+        exact = f"_{name} BETWEEN 0 AND {NOT_PACKED} AND {columns[name].decode.format(f'_{name}')} = _{name}_measure"
         return f"if({exact}, _{name}, {NOT_PACKED}) AS _{name}"
 
-    numbers = [f"try_cast({encode.format(name)} AS bigint) AS _{name}" for name, (encode, _) in columns.items()]
+    def number(name: str) -> str:
+        return f"try_cast({columns[name].encode.format(f'_{name}_measure')} AS bigint) AS _{name}"
+
+    measures = [f"{coding.measure.format(name)} AS _{name}_measure" for name, coding in columns.items()]
     words = [
         " | ".join(f"shiftleft(_{name}, {place * BITS})" for place, name in enumerate(members)) + f" AS {word}"
         for word, members in PACKED.items()
     ]
     rest = [f"if(_{name} = {NOT_PACKED}, {name}, NULL) AS {name}" for name in columns]
-    coded = trips.selectExpr("*", *numbers).selectExpr(*trips.columns, *map(code, columns))
+    numbered = trips.selectExpr("*", *measures).selectExpr("*", *map(number, columns))
+    coded = numbered.selectExpr(*trips.columns, *map(code, columns))
     return coded.selectExpr(*words, "pickup_ts", *[name for name in others if name != "pickup_ts"], *rest)
 
 
@@ -67,9 +87,10 @@ def unpack(packed: DataFrame) -> DataFrame:
     """The rows that were given to ``pack``."""
     values = {}
     for word, members in PACKED.items():
-        for place, (name, (_, decode)) in enumerate(members.items()):
+        for place, (name, coding) in enumerate(members.items()):
             code = f"(shiftright({word}, {place * BITS}) & {NOT_PACKED})"
-            values[name] = F.expr(f"if({code} = {NOT_PACKED}, {name}, {decode.format(code)})")
+            value = coding.restore.format(coding.decode.format(code))
+            values[name] = F.expr(f"if({code} = {NOT_PACKED}, {name}, {value})")
     return packed.withColumns(values).drop(*PACKED)
 
 
@@ -77,6 +98,16 @@ def _pickup_date() -> Column:
     return F.expr("date(pickup_ts)")
 
 
+def _place() -> Column:
+    """One number that never falls as pickup date, zone and time rise. Zone ids beyond 15 bits share a day's ends.
+
+    A sort has only its first column at hand, and has to fetch both rows from memory wherever that one ties.
+    """
+    zone, second = F.col("pu_zone_id"), elapsed_seconds(F.col("pickup_date").cast("timestamp_ntz"), "pickup_ts")
+    within_day = F.when(zone >= 2**15, 2**32 - 1).when(zone >= 0, F.shiftleft(zone, 17) + second).otherwise(0)
+    return F.shiftleft(F.unix_date("pickup_date").cast("bigint"), 32) + within_day
+
+
 def delivered_columns() -> list[str]:
     """Texts come last, where they and the columns that packing has emptied compress as one run."""
     fields = StructType.fromDDL(DELIVERED_TRIP).fields

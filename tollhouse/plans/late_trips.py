@@ -1,11 +1,11 @@
 """Comparing a delivery with the stored trips, without moving those that it can't repeat."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tollhouse.functions import elapsed_seconds
 from tollhouse.plans.clustering import delivered_columns, pack, unpack
-from tollhouse.plans.trips import COPY, TRIP_KEY
+from tollhouse.plans.trips import copies_in_order, is_first, with_comparable_key
 
 
 def shared_seconds(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -28,12 +28,10 @@ def split_by_seconds(trips: DataFrame, seconds: DataFrame) -> tuple[DataFrame, D
 def winning_copies(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The best offered copy of each trip that isn't stored, or whose stored copy it ``displaces``."""
     together = unpack(pack(_both(stored, offered)).repartition("pickup_ts", "pu_zone_id"))
-    best = together.groupBy(*dict.fromkeys(["pickup_ts", *TRIP_KEY])).agg(
-        F.expr(f"min({COPY}) FILTER (WHERE is_new) AS offered"),
-        F.expr(f"min({COPY}) FILTER (WHERE NOT is_new) AS kept"),
-    )
-    winners = best.where("kept IS NULL OR offered < kept").selectExpr("*", "offered.*", "kept IS NOT NULL AS displaces")
-    return winners.select(*delivered_columns(), "displaces")
+    copies = copies_in_order(ties=["is_new"])
+    all_new = F.bool_and("is_new").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    marked = with_comparable_key(together).withColumns({"is_best": is_first(copies), "displaces": ~all_new})
+    return marked.where("is_best AND is_new").select(*delivered_columns(), "displaces")
 
 
 def _both(stored: DataFrame, offered: DataFrame) -> DataFrame:

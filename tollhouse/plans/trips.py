@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,10 +60,10 @@ TRIP_KEY = [
 ]
 
 # All that copies can differ in, in the order that decides which one is kept. Where a valid row can have a null,
-# a flag sorts it last.
-COPY = """
-    struct(source_file, isnull(request_ts), request_ts, trip_time_s, isnull(tips), tips,
-           isnull(driver_pay), driver_pay, cbd_congestion_fee)"""
+# it sorts last; in the struct, a flag sees to that.
+COPY_COLUMNS = ["source_file", "request_ts", "trip_time_s", "tips", "driver_pay", "cbd_congestion_fee"]
+NULLS_LAST = {"request_ts", "tips", "driver_pay"}
+COPY = f"struct({', '.join(f'isnull({name}), {name}' if name in NULLS_LAST else name for name in COPY_COLUMNS)})"
 
 # Zone ids above 263 stand for "unknown".
 KNOWN_ZONES = "pu_zone_id BETWEEN 1 AND 263 AND do_zone_id BETWEEN 1 AND 263"
@@ -179,24 +179,32 @@ def deduplicate(clean: DataFrame, study: Study = STUDY, ordered_by: Sequence[str
     afterwards than to shuffle. Pickup time leads the key because it tells nearly all trips apart at once.
 
     ``ordered_by`` is for rows that are distributed by these columns and pickup time already; all copies must agree
-    on them. One sort then finds the copies and leaves the trips in that order.
+    on them. One sort then finds the copies and leaves the trips in that order, and nothing is aggregated.
     """
-    key, kept = [*dict.fromkeys([*ordered_by, "pickup_ts", *TRIP_KEY])], [f"min({COPY}) AS kept"]
-    # With a double in the key, Spark would sort again between the two halves of the aggregate.
-    for amount in ("trip_miles", "passenger_fare") if ordered_by else ():
-        stand_ins = _exact_stand_ins(amount)
-        clean = clean.withColumns(stand_ins)
-        key = [*[column for column in key if column != amount], *stand_ins]
-        kept.append(f"first({amount}) + 0D AS {amount}")
-    trips = clean.groupBy(*key).agg(*map(F.expr, kept)).select("*", "kept.*")
+    if ordered_by:
+        marked = with_comparable_key(clean).withColumn("_is_best", is_first(copies_in_order(ordered_by)))
+        trips = marked.where("_is_best").sortWithinPartitions(*ordered_by)
+    else:
+        key = dict.fromkeys(["pickup_ts", *TRIP_KEY])
+        trips = clean.groupBy(*key).agg(F.expr(f"min({COPY}) AS kept")).select("*", "kept.*")
     return with_derived_columns(trips, study, keep=ordered_by)
 
 
-def _exact_stand_ins(amount: str) -> dict[str, Column]:
-    """Two columns that agree just when the doubles do: hundredths or, where those lose something, the text."""
-    hundredths = f"try_cast(rint({amount} * 100) AS bigint)"
-    text = f"if({hundredths} / 100D = {amount}, NULL, string({amount}))"
-    return {f"_{amount}_hundredths": F.expr(hundredths), f"_{amount}_text": F.expr(text)}
+def with_comparable_key(trips: DataFrame) -> DataFrame:
+    """Leave one zero and one NaN in the amounts of ``TRIP_KEY``, as grouping by them does."""
+    amounts = ("trip_miles", "passenger_fare")
+    return trips.withColumns({amount: F.expr(f"nanvl({amount} + 0D, double('NaN'))") for amount in amounts})
+
+
+def copies_in_order(leading: Sequence[str] = (), ties: Sequence[str] = ()) -> WindowSpec:
+    """The copies of each trip, best first and then by ``ties``. Trips are sorted by ``leading`` and pickup time."""
+    best_first = [F.asc_nulls_last(name) if name in NULLS_LAST else F.asc(name) for name in COPY_COLUMNS]
+    return Window.partitionBy(*dict.fromkeys([*leading, "pickup_ts", *TRIP_KEY])).orderBy(*best_first, *ties)
+
+
+def is_first(copies: WindowSpec) -> Column:
+    """No copy comes before this one. With a filter on a row number, Spark would compare every key twice."""
+    return F.lag(F.lit(True)).over(copies).isNull()
 
 
 def row_key() -> Column:

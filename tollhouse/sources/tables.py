@@ -113,7 +113,7 @@ class Table:
         self._data = location / "data"
 
     def for_ranged_rows(self) -> "Table":
-        """The same table, for a writer that has cut its rows into the layout's ranges itself."""
+        """The same table, for a writer that has cut its rows into the layout's ranges and sorted them itself."""
         return Table(self.location, dataclasses.replace(self.layout, ranged=True))
 
     def version(self) -> Version:

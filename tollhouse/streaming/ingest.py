@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tollhouse.lakehouse import Lakehouse
 from tollhouse.operators.layout import spread_over_cores
 from tollhouse.plans.weather import parse_documents
+from tollhouse.session import small_tasks
 from tollhouse.sources.schemas import BRONZE_WEATHER, widen
 from tollhouse.sources.services import Service
 from tollhouse.streaming.batches import apply_new_batches
@@ -25,7 +26,8 @@ def ingest_trips(lake: Lakehouse, service: Service, run_id: str) -> None:
     landed = [delivery.name for delivery in lake.landing.deliveries(service)]
     known = bronze.get_property("inspected", [])
     schema = widen(bronze.recorded_schema(), lake.landing.trip_schema(service, skip=set(known)))
-    bronze.load(_stamped(lake.landing.stream_trips(service, schema), run_id), inspected=landed)
+    with small_tasks(lake.spark):
+        bronze.load(_stamped(lake.landing.stream_trips(service, schema), run_id), inspected=landed)
 
 
 def ingest_weather(lake: Lakehouse, run_id: str) -> None:
