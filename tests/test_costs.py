@@ -14,8 +14,10 @@ from tests.comparison import assert_same_table, physical_plan, rows_of
 from tests.made_up import ZONE_CSV, frame, ride, write_text
 from tollhouse.jobs import maintenance
 from tollhouse.jobs.dev_slice import land_slices
+from tollhouse.jobs.gold import refresh_gold
 from tollhouse.jobs.refresh import refresh_lakehouse
 from tollhouse.jobs.silver import load_trips, merge_trips, rebuild_trips, refresh_trips
+from tollhouse.jobs.zone_load import load_zones
 from tollhouse.plans.clustering import distinct_trips_in_ranges
 from tollhouse.plans.late_trips import winning_copies
 from tollhouse.plans.trips import conform, deduplicate
@@ -259,3 +261,13 @@ def test_a_whole_refresh_shuffles_each_trip_once(spark, lake):
     with costs(spark) as spent:
         refresh_lakehouse(lake, "first")
     assert lake.read("silver_trips").count() == 5000 <= spent["shuffled"] < 5500
+
+
+def test_no_task_of_a_gold_refresh_takes_all_trips(spark, lake):
+    write_text(lake.landing.zones_folder.path, "taxi_zone_lookup.csv", ZONE_CSV)
+    load_zones(lake)
+    lake.table("silver_trips").replace(many_trips(spark, 0, 8000, 10), files=80)
+    with costs(spark) as spent, using_settings(spark, LARGE_TASKS):
+        refresh_gold(lake, ["gold_daily_segment"])
+    assert spent["most_rows_read"] < 800 / 2
+    assert lake.read("gold_daily_segment").agg(F.sum("trips")).first()[0] == 800
